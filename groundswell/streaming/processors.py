@@ -1,0 +1,178 @@
+"""The state that scoring streams keep per key.
+
+Processors never see single answers. Their input is one row per key and batch, with `batch_no`,
+`yes_rows` and `last_mtime`, so their work does not grow with a key's popularity.
+"""
+
+import math
+from collections.abc import Iterable, Iterator
+
+from pyspark.sql import Row
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
+from pyspark.sql.types import ArrayType, BooleanType, StructType
+
+from groundswell.functions.decay import ScoreRule
+from groundswell.schema import DOUBLE, LONG, TEXT, struct
+
+STATE_NAME = "score"
+
+
+class BatchFolder(StatefulProcessor):
+    """Folds a key's batches, oldest first, into one value of state.
+
+    What a call emits goes back as one row holding a list, which is far cheaper than a row each.
+    """
+
+    INPUT: tuple[str, ...]
+    STATE: StructType
+    EMITS: StructType
+    TIME_MODE = "none"
+
+    def __init__(self, rule: ScoreRule):
+        self.rule = rule
+
+    @classmethod
+    def output_schema(cls) -> StructType:
+        return struct(key=TEXT, emitted=ArrayType(cls.EMITS))
+
+    def fold(self, batches: list[Row]) -> Iterable[tuple]:
+        """Update the state from batches laid out as `INPUT`, and give tuples like `EMITS`."""
+        raise NotImplementedError
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState(STATE_NAME, self.STATE)
+
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
+    ) -> Iterator[Row]:
+        return _emit(key, self.fold(sorted(rows, key=lambda row: row[1])))
+
+
+class ScoreKeeper(BatchFolder):
+    """Emits the score after every batch, and never forgets a key. Topics are carried as JSON."""
+
+    INPUT = ("batch_no", "yes_rows", "last_mtime", "topics")
+    STATE = struct(topics=TEXT, score=DOUBLE, last_mtime=LONG, yes_count=LONG)
+    EMITS = struct(
+        batch_no=LONG,
+        topics=TEXT,
+        score=DOUBLE,
+        last_mtime=LONG,
+        yes_count=LONG,
+        is_late=BooleanType(),
+    )
+
+    def fold(self, batches: list[Row]) -> Iterable[tuple]:
+        topics, score, clock, count = self.state.get() or (None, 0.0, None, 0)
+        for _, batch_no, rows, newest, topics in batches:
+            is_late = clock is not None and newest < clock
+            score, clock = self.rule.advance(score, clock, rows, newest)
+            count += rows
+            yield batch_no, topics, score, clock, count, is_late
+        self.state.update((topics, score, clock, count))
+
+    def handleInitialState(self, key: tuple, initialState: Row, timerValues: TimerValues) -> None:
+        self.state.update(tuple(initialState[name] for name in self.STATE.names))
+
+
+class TriggerScoreKeeper(ScoreKeeper):
+    """Takes all that a trigger brings as one batch. Its input is one partial total per task."""
+
+    INPUT = ("first_arrival", *ScoreKeeper.INPUT)
+
+    def fold(self, batches: list[Row]) -> Iterable[tuple]:
+        first = batches[0]
+        rows = sum(part.yes_rows for part in batches)
+        newest = max(part.last_mtime for part in batches)
+        return super().fold([(first[0], first.batch_no, rows, newest, first.topics)])
+
+
+class ForgetfulFolder(BatchFolder):
+    """Drops a key's state once the arrival clock reaches the batch that `expiry_batch` names."""
+
+    TIME_MODE = "eventTime"
+
+    def expiry_batch(self, state: tuple) -> int:
+        raise NotImplementedError
+
+    def last_words(self) -> list[tuple]:
+        """What to emit when the state is dropped."""
+        return []
+
+    def store(self, before: tuple | None, after: tuple) -> None:
+        if before:
+            self.handle.deleteTimer(self.expiry_batch(before) * self.rule.batch_ms)
+        self.state.update(after)
+        self.handle.registerTimer(self.expiry_batch(after) * self.rule.batch_ms)
+
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[Row]:
+        emitted = self.last_words()
+        self.state.clear()
+        return _emit(key, emitted)
+
+
+class LifeKeeper(ForgetfulFolder):
+    """Forgets a key after `silent_batches` without answers, and emits each life when it ends."""
+
+    INPUT = ("batch_no", "yes_rows", "last_mtime")
+    STATE = EMITS = struct(
+        first_batch=LONG, last_batch=LONG, score=DOUBLE, last_mtime=LONG, yes_count=LONG
+    )
+
+    def __init__(self, rule: ScoreRule, silent_batches: int):
+        super().__init__(rule)
+        self.silent_batches = silent_batches
+
+    def expiry_batch(self, state: tuple) -> int:
+        return state[1] + self.silent_batches + 1
+
+    def last_words(self) -> list[tuple]:
+        return [tuple(self.state.get())]
+
+    def fold(self, batches: list[Row]) -> Iterable[tuple]:
+        life = stored = self.state.get()
+        for _, batch_no, rows, newest in batches:
+            if life and batch_no >= self.expiry_batch(life):
+                yield tuple(life)
+                life = None
+            first_batch, _, score, clock, count = life or (batch_no, None, 0.0, None, 0)
+            score, clock = self.rule.advance(score, clock, rows, newest)
+            life = (first_batch, batch_no, score, clock, count + rows)
+        self.store(stored, life)
+
+
+class FadingScoreKeeper(ForgetfulFolder):
+    """Decays by one period per batch, and forgets a key once that costs less than `tolerance`."""
+
+    INPUT = ("batch_no", "yes_rows")
+    STATE = struct(batch_no=LONG, score=DOUBLE)
+    EMITS = struct(batch_no=LONG, yes_rows=LONG, score_estimate=DOUBLE)
+
+    def __init__(self, rule: ScoreRule, tolerance: float):
+        if not (rule.decay > 0 and 0 < tolerance <= rule.weight):
+            raise ValueError("fading needs some decay, and a tolerance within one answer's weight")
+        super().__init__(rule)
+        self.tolerance = tolerance
+
+    def expiry_batch(self, state: tuple) -> int:
+        # Half the tolerance leaves room for what remains of earlier scores that were dropped.
+        batch_no, score = state
+        return batch_no + math.ceil(math.log(self.tolerance / 2 / score, 1 - self.rule.decay))
+
+    def fold(self, batches: list[Row]) -> Iterable[tuple]:
+        stored = self.state.get()
+        last_batch, score = stored or (batches[0].batch_no, 0.0)
+        for _, batch_no, rows in batches:
+            score *= (1 - self.rule.decay) ** (batch_no - last_batch)
+            last_batch, score = batch_no, score + self.rule.weight * rows
+            yield batch_no, rows, score
+        self.store(stored, (last_batch, score))
+
+
+def _emit(key: tuple, tuples: Iterable[tuple]) -> Iterator[Row]:
+    emitted = list(tuples)
+    return iter([Row(key=key[0], emitted=emitted)] if emitted else [])
