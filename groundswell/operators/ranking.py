@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundswell.functions.decay import ranking_value
+from groundswell.operators.skew import salt_of
 
 
 def by_score(score: str, tie_breaker: str) -> list[Column]:
@@ -21,3 +22,16 @@ def top(rows: DataFrame, size: int, per: Sequence[str], order: Sequence[Column |
     place = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
     others = [name for name in rows.columns if name not in per]
     return rows.select(*per, place.alias("place"), *others).where(F.col("place") <= size)
+
+
+def with_overall_place(rows: DataFrame, count: str, identifier: str) -> DataFrame:
+    """Add every row's `place` by falling `count`; ties go by a hash of `identifier`.
+
+    Only a histogram of the counts is ordered in one task. Rows are numbered within its bins.
+    """
+    binned = rows.withColumn("_bin", salt_of(identifier))
+    size = F.count("*")
+    ahead = F.sum(size).over(Window.orderBy(F.desc(count), "_bin")) - size
+    bins = binned.groupBy(count, "_bin").agg(ahead.alias("_ahead"))
+    place = F.col("_ahead") + F.row_number().over(Window.partitionBy(count, "_bin").orderBy(identifier))
+    return binned.join(bins, [count, "_bin"]).select(*rows.columns, place.alias("place"))

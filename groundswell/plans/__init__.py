@@ -1,6 +1,6 @@
 """Whole jobs over a folder of tables, each a function of `(spark, data_dir)`.
 
 A job that writes takes an `output` folder, and without one uses the shared working space. A job on
-a stream replays its table in arrival order. A `.sql` file beside a job states its result in DuckDB's
-dialect, for the tests.
+a stream replays its table in arrival order. The `sql` module beside the jobs states their results
+plainly, in DuckDB's dialect, for the tests to compare with.
 """

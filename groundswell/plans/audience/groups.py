@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.functions.records import has, is_yes
+from groundswell.functions.times import MINUTE_MS
+from groundswell.learning.recommender import recommend
 from groundswell.operators.overlap import overlapping_pairs
 from groundswell.operators.propagation import propagate_labels
 from groundswell.operators.skew import with_group_size
@@ -45,6 +47,16 @@ def group_communities(spark: SparkSession, data_dir: str, iterations: int = 10)
     return sizes.join(communities, "group_id")
 
 
+def recommend_groups(
+    spark: SparkSession, data_dir: str, size: int = 5, held_out_ms: int = 30 * MINUTE_MS
+) -> DataFrame:
+    """Recommend new groups to every member, learning from all but the last `held_out_ms`."""
+    answers = load_answers(spark, data_dir)
+    end_us = answers.agg(F.max(F.unix_micros("arrived_at"))).first()[0] or 0
+    cutoff = F.timestamp_micros(F.lit(end_us - held_out_ms * 1000))
+    return recommend(answers.where(F.col("arrived_at") < cutoff), size)
+
+
 def _audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group with each member who has said yes to it."""
     answers = load_answers(spark, data_dir).where(is_yes() & has("group_id", "member_id"))

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from groundswell.functions.records import has, is_scorable
 from groundswell.functions.times import MINUTE_MS, floor_div
-from groundswell.operators.components import connected_components
-from groundswell.operators.skew import lookup, with_group_size
-from groundswell.schema import SERVICES
+from groundswell.operators.identity import persons
+from groundswell.operators.skew import with_group_size
 from groundswell.sources.tables import load_answers
 from groundswell.storage import materialize
 
@@ -34,24 +33,8 @@ def rapid_responders(
 
 def linked_member_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group member accounts into persons, through identifiers that they share at other services."""
-    members = load_answers(spark, data_dir).where(has("member_id"))
-    account = ["service", "identifier"]
-    claims = materialize(
-        members.unpivot("member_id", list(SERVICES), *account)
-        .where("trim(identifier) != ''")
-        .distinct()
-    )
-    # Linking each claimant to the least one connects them as well as linking every pair would.
-    shared = claims.groupBy(*account).agg(F.min("member_id").alias("least"), F.count("*").alias("n"))
-    links = lookup(claims, shared.where("n > 1"), account, spread_by="member_id")
-    roots = connected_components(links.select("member_id", "least")).toDF("member_id", "root")
-    persons = (
-        members.select("member_id")
-        .distinct()
-        .join(roots, "member_id", "left")
-        .selectExpr("member_id", "coalesce(root, member_id) AS person_id")
-    )
-    return with_group_size(persons, "person_id", "account_count", spread_by="member_id")
+    accounts = materialize(persons(load_answers(spark, data_dir)))
+    return with_group_size(accounts, "person_id", "account_count", spread_by="member_id")
 
 
 def _events_per_window(answers: DataFrame, window_ms: int) -> DataFrame:

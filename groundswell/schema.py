@@ -79,8 +79,10 @@ SAVED_SCORES = struct(
 STORED_OFFSETS = struct(consumer_name=TEXT, partition_no=LONG, offset_no=LONG, stored_at=INSTANT)
 
 
-def prune(schema: StructType, paths: Iterable[str]) -> StructType:
+def prune(schema: DataType, paths: Iterable[str]) -> DataType:
     """The part of `schema` that the dotted `paths` name, in the order of `schema`."""
+    if isinstance(schema, ArrayType):
+        return ArrayType(prune(schema.elementType, paths))
     paths = list(paths)
     kept = {}
     for field in schema:

@@ -52,8 +52,9 @@ def stream_folder(
 
 
 def stream_text(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """The lines of the text files that land in a folder, as `body`."""
-    return spark.readStream.options(**_rate_limit(max_files)).text(folder).toDF("body")
+    """The lines of the text files that land in a folder, as `body`, arriving with their file."""
+    lines = spark.readStream.options(**_rate_limit(max_files)).text(folder)
+    return lines.selectExpr("_metadata.file_modification_time AS arrived_at", "value AS body")
 
 
 def _address(data_dir: str, name: str) -> str:

@@ -161,15 +161,13 @@ class StreamJob:
         self.catch_up()
         self.finish()
 
-    def run_until_stopped(self) -> None:
-        """Block until a query fails or the process is interrupted. Open batches stay in state."""
-        try:
-            while not any(query.awaitTermination(1) for query in self.queries):
-                self._report_too_late()
-        finally:
-            self.stop()
+    def keeps_running(self, seconds: int = 1) -> bool:
+        """Wait a while and say whether all queries still run; raises if one has failed."""
+        self._report_too_late()
+        return bool(self.queries) and not any(q.awaitTermination(seconds) for q in self.queries)
 
     def stop(self) -> None:
+        """Stop where the job can be restarted; open batches stay in its state."""
         while self.queries:
             self.queries.pop().stop()
 

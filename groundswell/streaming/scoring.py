@@ -6,13 +6,18 @@ shuffle, and where triggers fall makes no difference. A processor then folds the
 into the key's state.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.functions.decay import DEFAULT_RULE, ScoreRule
-from groundswell.functions.records import each_topic, has, is_scorable, is_yes, unscorable_reason
+from groundswell.functions.records import (
+    arrival_order,
+    each_topic,
+    has,
+    is_scorable,
+    is_yes,
+    unscorable_reason,
+)
 from groundswell.functions.times import floor_div
 from groundswell.operators.answers import to_answers
 from groundswell.operators.combining import combine_in_tasks, first_per_key
@@ -28,26 +33,29 @@ from groundswell.streaming.processors import (
     TriggerScoreKeeper,
 )
 
-SCORED_FIELDS = ("response", "mtime", "event.event_id", "group.group_topics")
-ARCHIVE_ORDER = ("arrived_at", "message_id")
-LOG_ORDER = ("arrived_at", "partition_no", "offset_no")
-
+_ARRIVAL = ("arrived_at", "message_id")
 _SCORES_QUERY = "scores"
 
 
+def answers_to_score(messages: DataFrame) -> DataFrame:
+    """What scoring reads of each message; its place in the log serves as `message_id`."""
+    fields = ("response", "mtime", "event.event_id", "group.group_topics.topic_name")
+    answers = with_decoded_fields(messages, *fields)
+    return answers.withColumn("message_id", F.struct("partition_no", "offset_no"))
+
+
 def event_scores(
     answers: DataFrame,
     job: StreamJob,
     rule: ScoreRule = DEFAULT_RULE,
     saved_scores: DataFrame | None = None,
-    order: Sequence[str] = ARCHIVE_ORDER,
 ) -> DataFrame:
     """The stream of each event's score after each of its batches.
 
     `saved_scores` seed the state of a new checkpoint; a restart does not apply them again.
     """
-    topics = F.to_json(F.min_by("topic_names", F.struct(*order))).alias("topics")
-    usable = answers.where(is_scorable()).select(*order, "event_id", "mtime", "topic_names")
+    topics = F.to_json(F.min_by("topic_names", arrival_order())).alias("topics")
+    usable = answers.where(is_scorable()).select(*_ARRIVAL, "event_id", "mtime", "topic_names")
     batches = _closed_batches(usable, "event_id", job, rule, *batch_totals(), topics)
     if saved_scores is not None:
         saved_scores = saved_scores.withColumn("topics", F.to_json("event_topics"))
@@ -61,10 +69,9 @@ def score_events(
     rule: ScoreRule = DEFAULT_RULE,
     saved_scores: DataFrame | None = None,
     run_no: int = 1,
-    order: Sequence[str] = ARCHIVE_ORDER,
 ) -> OutputFolder:
     """Append `event_scores` to a folder, stamped with the `run_no` that emits them."""
-    scores = event_scores(answers, job, rule, saved_scores, order)
+    scores = event_scores(answers, job, rule, saved_scores)
     return job.append(_SCORES_QUERY, scores.withColumn("run_no", F.lit(run_no)), output)
 
 
@@ -77,8 +84,7 @@ def score_messages(
     saved_scores: DataFrame | None = None,
 ) -> OutputFolder:
     """Score the message log. Invalid payloads and unscorable yes answers go to `quarantine`."""
-    answers = with_decoded_fields(messages, *SCORED_FIELDS)
-    scores = score_events(answers, output, job, rule, saved_scores, order=LOG_ORDER)
+    scores = score_events(answers_to_score(messages), output, job, rule, saved_scores)
     job.append("quarantine", unusable_messages(messages), quarantine)
     return scores
 
@@ -100,7 +106,7 @@ def score_each_trigger(
     depend on where triggers fall. `emitted_at` is the trigger's wall-clock time.
     """
     rows = (
-        with_decoded_fields(messages, *SCORED_FIELDS)
+        answers_to_score(messages)
         .where(is_scorable())
         .selectExpr(
             "event_id",
@@ -131,9 +137,9 @@ def score_distinct_members(
 ) -> OutputFolder:
     """Score events by the first yes of each member alone, so that repeats cannot push them up."""
     pair = ["event_id", "member_id"]
-    usable = answers.where(is_scorable() & has("member_id")).select(*pair, *ARCHIVE_ORDER, "mtime")
+    usable = answers.where(is_scorable() & has("member_id")).select(*pair, *_ARRIVAL, "mtime")
     # Within a trigger `dropDuplicates` would keep any one row, so it is shown only the first.
-    firsts = first_per_key(usable, pair, ARCHIVE_ORDER).dropDuplicates(pair)
+    firsts = first_per_key(usable, pair, _ARRIVAL).dropDuplicates(pair)
     scores = _plain_scores(firsts, "event_id", job, rule)
     return job.append(_SCORES_QUERY, scores.withColumnRenamed("yes_count", "member_count"), output)
 
