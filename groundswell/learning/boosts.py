@@ -3,7 +3,7 @@
 A burst is one minute of one event. Each of its accounts may show any of these signs:
 
 - `linked`: another account of the same person is in the burst.
-- `lockstep`: it also shares a burst of another event with at least two others from this one.
+- `lockstep`: with several others from this burst, it is also in one burst of another event.
 - `rapid`: it says yes to many events in this minute.
 - `repeating`: it says yes to this event again and again in this minute.
 
@@ -26,6 +26,7 @@ from groundswell.storage import materialize
 
 SIGNS = ("linked", "lockstep", "rapid", "repeating")
 LEAST_ACCOMPLICES = 3
+HERD_CHANCE = 1e-4
 RAPID_EVENTS = 5
 REPEATED_ROWS = 3
 # A size class needs this many bursts before it is taken to show what is natural.
@@ -93,17 +94,34 @@ def _accounts_with_signs(answers: DataFrame) -> DataFrame:
     visits = lookup(visits, members.join(persons(answers), "member_id"), ["member_id"], "event_id")
     visits = materialize(visits.selectExpr(*_BURST, "member_id", "person_id", "yes_rows", witness))
 
-    marked = visits.withColumn("repeating", F.col("yes_rows") >= REPEATED_ROWS)
-    for sign, keys, least, spread_by in (
-        ("linked", [*_BURST, "person_id"], 2, "member_id"),
-        ("lockstep", [*_BURST, "witness"], LEAST_ACCOMPLICES, "member_id"),
-        ("rapid", ["member_id", "minute_no"], RAPID_EVENTS, "event_id"),
-    ):
-        crowds = visits.groupBy(*keys).count().where(F.col("count") >= least)
-        marked = lookup(marked, crowds.select(*keys, F.lit(True).alias(sign)), keys, spread_by, "left")
+    crowds = {
+        "linked": visits.groupBy(*_BURST, "person_id").count().where("count > 1"),
+        "lockstep": _herds(visits),
+        "rapid": visits.groupBy("member_id", "minute_no").count().where(f"count >= {RAPID_EVENTS}"),
+    }
+    marked = visits.withColumns(
+        {"repeating": F.col("yes_rows") >= REPEATED_ROWS, "visit": F.hash("event_id", "member_id")}
+    )
+    for sign, crowd in crowds.items():
+        keys = crowd.drop("count")
+        marked = lookup(marked, keys.withColumn(sign, F.lit(True)), keys.columns, "visit", "left")
     return marked.fillna(False, list(SIGNS))
 
 
+def _herds(visits: DataFrame) -> DataFrame:
+    """The witnesses that more of a burst's accounts name than the sizes of the two would explain."""
+    herds = visits.groupBy(*_BURST, "witness").count().where(F.col("count") >= LEAST_ACCOMPLICES)
+    sizes = visits.groupBy(*_BURST).agg(F.count("*").alias("accounts"))
+    everyone = visits.agg(F.count_distinct("member_id")).scalar()
+    namers = visits.groupBy("witness").agg(F.count_distinct("member_id").alias("namers"))
+    return (
+        herds.join(sizes, _BURST)
+        .join(namers.withColumn("rate", F.col("namers") / everyone), "witness")
+        .where(_surprise(F.col("count"), F.col("accounts"), F.col("rate")) > -math.log(HERD_CHANCE))
+        .select(*herds.columns)
+    )
+
+
 def _natural_rates(bursts: DataFrame) -> tuple[int, dict[str, Column]]:
     """The number of bursts, and per sign the share of a burst's accounts that is natural.
 

@@ -1,9 +1,9 @@
 """Vectors for topics, close together where topics share groups and members.
 
-This is a spectral embedding by subspace iteration. Vectors start at random. Each pass averages them
-along the walk topic - group - member - group - topic, which wipes out all but the broad structure,
-and then spreads them out again by whitening. Averages are partial sums, so neither a popular topic
-nor a busy member is a hot spot, and no pairs of topics are formed.
+Vectors start at random. Each pass averages them along the walk topic - group - member - group -
+topic, so a topic ends up with a random projection of where such walks lead from it (Chen et al.,
+"Fast and Accurate Network Embeddings via Very Sparse Random Projection", 2019). Averages are partial
+sums, so neither a popular topic nor a busy member is a hot spot, and no pairs of topics are formed.
 """
 
 from collections.abc import Iterator
@@ -18,8 +18,8 @@ from groundswell.operators.propagation import Links
 from groundswell.operators.ranking import top
 from groundswell.storage import materialize
 
-DIMENSIONS = 24
-PASSES = 3
+DIMENSIONS = 32
+PASSES = 2
 MOST_SUBJECTS = 10_000
 
 
@@ -27,23 +27,34 @@ def embed_topics(answers: DataFrame, dimensions: int = DIMENSIONS, passes: int =
     """Each `topic` that a group lists, with an `embedding` of length 1."""
     answers = answers.where(has("group_id"))
     listings = materialize(answers.select(each_topic(), "group_id").distinct())
-    yes_answers = answers.where(is_yes() & has("member_id"))
-    audiences = materialize(yes_answers.select("group_id", "member_id").distinct())
-    to_groups, to_topics = _both_ways(listings)
-    to_members, from_members = _both_ways(audiences)
-    mean = F.array(*(F.avg(F.col("vector")[n]) for n in range(dimensions))).alias("vector")
-
-    def averaged(vectors: DataFrame) -> DataFrame:
-        return vectors.groupBy("node").agg(mean)
-
-    noise = F.expr(f"transform(sequence(1, {dimensions}), n -> xxhash64(node, n) / pow(2, 63))")
-    topics = listings.selectExpr("topic AS node").distinct().withColumn("vector", noise)
-    for _ in range(passes):
-        groups = averaged(to_groups.carry(topics))
-        by_audience = averaged(from_members.carry(averaged(to_members.carry(groups))))
-        smoothed = averaged(to_topics.carry(groups.union(by_audience)))
-        topics = _whitened(materialize(smoothed), dimensions)
-    return topics.select(F.col("node").alias("topic"), _unit("vector").alias("embedding"))
+    members = answers.where(is_yes() & has("member_id")).select("group_id", "member_id")
+    # Each group is also its own visitor, so that walks go on from groups without members.
+    hosts = listings.selectExpr("group_id", "group_id AS host")
+    visits = members.unionByName(hosts, allowMissingColumns=True).distinct()
+    visits = materialize(visits.select("group_id", F.xxhash64("member_id", F.isnull("host"), "host")))
+    walk = [
+        Links(listings.toDF("node", "target")),
+        Links(visits.toDF("node", "target")),
+        Links(visits.toDF("target", "node")),
+        Links(listings.toDF("target", "node")),
+    ]
+    axes = [f"axis_{n}" for n in range(dimensions)]
+    means = [F.avg(axis).alias(axis) for axis in axes]
+    noise = (f"xxhash64(topic, '{axis}') / pow(2, 63) AS {axis}" for axis in axes)
+    vectors = listings.select("topic").distinct().selectExpr("topic AS node", *noise)
+    for links in walk * passes:
+        vectors = links.carry(vectors).groupBy("node").agg(*means)
+    vectors = materialize(vectors)
+
+    # What all walks have in common tells topics apart no more than their vectors' lengths do.
+    common = vectors.agg(*means).fillna(0).first()
+    centred = F.array(*(F.col(axis) - common[axis] for axis in axes))
+    length = "sqrt(aggregate(centred, 0D, (total, x) -> total + x * x))"
+    return (
+        vectors.select("node", centred.alias("centred"))
+        .withColumn("length", F.expr(length))
+        .selectExpr("node AS topic", "transform(centred, x -> nvl(try_divide(x, length), 0D)) embedding")
+    )
 
 
 def nearest_topics(embeddings: DataFrame, subjects: DataFrame, size: int = 5) -> DataFrame:
@@ -56,7 +67,8 @@ def nearest_topics(embeddings: DataFrame, subjects: DataFrame, size: int = 5) ->
     def best_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches if len(names) else ():
             batch = batch.sort_by("topic")
-            cosines = (vectors @ _matrix(batch["embedding"]).T).round(9)
+            others = batch["embedding"].flatten().to_numpy().reshape(len(batch), -1)
+            cosines = (vectors @ others.T).round(9)
             best = np.argsort(-cosines, axis=1, kind="stable")[:, : size + 1]
             subject = np.repeat(np.arange(len(names)), best.shape[1])
             found = [names.take(subject), batch["topic"].take(best.ravel())]
@@ -66,44 +78,3 @@ def nearest_topics(embeddings: DataFrame, subjects: DataFrame, size: int = 5) ->
 
     pairs = embeddings.mapInArrow(best_in_batch, "topic string, related string, cosine double")
     return top(pairs.where("topic != related"), size, ["topic"], [F.desc("cosine"), "related"])
-
-
-def _both_ways(pairs: DataFrame) -> tuple[Links, Links]:
-    return Links(pairs.toDF("node", "target")), Links(pairs.toDF("target", "node"))
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
-
-
-def _unit(vector: str) -> Column:
-    length = f"sqrt(aggregate({vector}, 0D, (total, x) -> total + x * x))"
-    return F.expr(f"transform({vector}, value -> nvl(try_divide(value, {length}), 0D))")
-
-
-def _whitened(topics: DataFrame, dimensions: int) -> DataFrame:
-    """Centre the vectors and make their axes uncorrelated and equally spread."""
-
-    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = np.column_stack([np.ones(len(batch)), _matrix(batch["vector"])])
-            products = (rows.T @ rows).ravel()
-            yield pa.record_batch({"cell": np.arange(len(products)), "product": products})
-
-    totals = np.zeros((dimensions + 1, dimensions + 1))
-    cells = topics.mapInArrow(moments, "cell long, product double").groupBy("cell").sum("product")
-    for cell, total in cells.collect():
-        totals.flat[cell] = total
-    totals /= max(totals[0, 0], 1)
-    mean = totals[0, 1:]
-    spreads, axes = np.linalg.eigh(totals[1:, 1:] - np.outer(mean, mean))
-    if spreads.max() < 1e-12:
-        return topics
-    whitener = axes / np.sqrt(np.maximum(spreads, spreads.max() * 1e-6)) @ axes.T
-
-    @F.arrow_udf("array<double>")
-    def whiten(vectors: pa.Array) -> pa.Array:
-        values = ((_matrix(vectors) - mean) @ whitener).ravel()
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * dimensions, values)
-
-    return topics.withColumn("vector", whiten("vector"))
