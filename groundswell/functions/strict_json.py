@@ -1,97 +1,104 @@
-"""Strict JSON decoding, as SQL expressions over Spark's variant type.
+"""Strict JSON decoding: one wrong type, at any depth, rejects the whole text.
 
-`from_json` is too forgiving for a gatekeeper: it takes a number for a string, refuses a quoted
-number and ignores whatever follows the first object. Parsing to a variant keeps each value's JSON
-type, so the record schema can be enforced without leaving the JVM.
-
-Functions here take and return SQL text, because the expressions are generated from the schema.
+`from_json` alone is no gatekeeper. It takes a number for a string, refuses a quoted number and
+ignores whatever follows the first object. So its result is trusted only where none of that can have
+happened, which holds for nearly all of a healthy feed. Just the remaining texts leave the JVM, to
+be judged value by value.
 """
 
-from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+import json
+import re
+from decimal import Decimal, InvalidOperation
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+from groundswell.schema import DOUBLE, LONG, RECORD, TEXT, leaves, struct
 
-from groundswell.schema import DOUBLE, TEXT, struct
+_ENVELOPE = struct(_items=ArrayType(RECORD), _corrupt=TEXT)
+_OPTIONS = {
+    "columnNameOfCorruptRecord": "_corrupt",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+_VERDICT = struct(record=RECORD, reason=TEXT)
 
-# A JSON number, with groups for its whole part, fraction and exponent.
-NUMBER = r"r'^-?(0|[1-9]\d*)(?:\.(\d+))?(?:[eE]([+-]?\d+))?\z'"
-NEGATIVE_ZERO_VALUE = r"""r'([a-z]"\s*:\s*-0\.0+)(?=\s*[,}])'"""
+_TEXT_NAMES = {path.rpartition(".")[2] for path, kind in leaves(RECORD).items() if kind == TEXT}
+_GUARDED_NAMES = "|".join([*sorted(_TEXT_NAMES), "_items"])
+_NO_STRING_UNDER_GUARDED_NAME = rf':(?=\s*+[^"n])(?<=(?:{_GUARDED_NAMES})":|\s:)'
+_ESCAPED_LETTER = r"\\u00[5-7]"
+_NUMBER = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 
 
-def sealed_parse(text: str) -> str:
-    """Parse `[text, hash of text]`.
+def parse_sealed(text: Column) -> Column:
+    """Parse `text` as the first item of a list whose second item holds a hash of the text.
 
-    The parser stops after one value, so trailing text would go unnoticed; the hash is the second
-    element only if `text` is exactly one value. A variant stores -0.0 as an unsigned decimal
-    unless it has an exponent, so it is given one.
+    The hash is found in second place only if the text is exactly one value.
     """
-    signed = f"regexp_replace({text}, {NEGATIVE_ZERO_VALUE}, '$1e0')"
-    body = f"if(contains({text}, '-0.0'), {signed}, {text})"
-    return f"try_parse_json(concat('[', {body}, ',', string(xxhash64({text})), ']'))"
-
-
-def sole_object(text: str, sealed: str) -> str:
-    """The variant of `text`, given its `sealed_parse`; null unless it is exactly one object."""
-    is_sole = f"try_variant_get({sealed}, '$[1]', 'bigint') = xxhash64({text})"
-    is_object = rf"startswith(ltrim(' \t\r\n', {text}), '{{')"
-    return f"if({is_sole} AND {is_object}, variant_get({sealed}, '$[0]'), NULL)"
-
-
-def with_variant_leaves(data_type: DataType) -> DataType:
-    """The same nesting, with every scalar left as a variant."""
-    if isinstance(data_type, StructType):
-        return struct(**{f.name: with_variant_leaves(f.dataType) for f in data_type})
-    if isinstance(data_type, ArrayType):
-        return ArrayType(with_variant_leaves(data_type.elementType))
-    return VariantType()
-
-
-def typed(node: str, data_type: DataType) -> str:
-    """A tree with variant leaves as `data_type`; a numeric field is null if it is no fit."""
-    if isinstance(data_type, StructType):
-        fields = (f"'{f.name}', {typed(f'{node}.`{f.name}`', f.dataType)}" for f in data_type)
-        return f"if({node} IS NULL, NULL, named_struct({', '.join(fields)}))"
-    if isinstance(data_type, ArrayType):
-        return f"transform({node}, item -> {typed('item', data_type.elementType)})"
-    text = f"string({node})"
-    if data_type == TEXT:
-        return text
-    number = f"try_cast({text} AS DOUBLE)" if data_type == DOUBLE else _whole_number(text)
-    return f"if({text} RLIKE {NUMBER}, {number}, NULL)"
-
-
-def conforms(node: str, data_type: DataType, document: str, path: str = "$") -> str:
-    """Whether every value in the tree `node`, cut from `document` at `path`, has its JSON type."""
-    if isinstance(data_type, StructType):
-        inside = " AND ".join(
-            conforms(f"{node}.`{f.name}`", f.dataType, document, f"{path}.{f.name}")
-            for f in data_type
-        )
-    elif isinstance(data_type, ArrayType):
-        item = conforms("item", data_type.elementType, document, path)
-        inside = f"forall({node}, item -> item IS NOT NULL AND {item})"
-    elif data_type == TEXT:
-        return f"({node} IS NULL OR schema_of_variant({node}) IN ('STRING', 'VOID'))"
-    else:
-        is_absent = f"{node} IS NULL OR is_variant_null({node})"
-        return f"({is_absent} OR {typed(node, data_type)} IS NOT NULL)"
-    # A missing container and one of the wrong type are both null in the tree.
-    return f"if({node} IS NULL, variant_get({document}, '{path}', 'string') IS NULL, {inside})"
-
-
-def json_type(variant: str) -> str:
-    """The JSON name for the type of a value."""
-    return f"""
-        CASE substring_index(schema_of_variant({variant}), '<', 1)
-            WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'STRING' THEN 'string'
-            WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null' ELSE 'number'
-        END"""
-
-
-def _whole_number(text: str) -> str:
-    """A number's text as a bigint; null if it has a fraction, however small, or overflows."""
-    whole, fraction, exponent = (f"regexp_extract({text}, {NUMBER}, {n})" for n in (1, 2, 3))
-    last_digit = f"length(rtrim('0', concat({whole}, {fraction})))"
-    point = f"length({whole}) + coalesce(try_cast({exponent} AS DOUBLE), 0)"
-    spelled_out = f"try_cast(try_cast({text} AS DECIMAL(20)) AS BIGINT)"
-    return f"""coalesce(
-        try_cast({text} AS BIGINT),
-        CASE WHEN {last_digit} = 0 THEN 0 WHEN {last_digit} <= {point} THEN {spelled_out} END)"""
+    seal = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit('{"_items":['), text, F.lit(',{"rsvp_id":'), seal, F.lit("}]}"))
+    return F.from_json(envelope, _ENVELOPE, _OPTIONS)
+
+
+def undoubted_record(text: Column, sealed: Column) -> Column:
+    """The record from `parse_sealed(text)` if strict decoding must agree with it, else null."""
+    record, seal = F.get(sealed["_items"], 0), F.get(sealed["_items"], 1)
+    topics = record["group"]["group_topics"]
+    is_undoubted = (
+        sealed["_corrupt"].isNull()
+        & (seal["rsvp_id"] == F.xxhash64(text))
+        & ~F.exists(topics, F.isnull).eqNullSafe(True)
+        & ~text.rlike(_ESCAPED_LETTER)
+        & ~text.rlike(_NO_STRING_UNDER_GUARDED_NAME)
+    )
+    return F.when(is_undoubted, record)
+
+
+def verdict(text: Column) -> Column:
+    """A struct of either the `record` or the `reason` why there is none; null for a null text."""
+
+    @F.arrow_udf(_VERDICT)
+    def judge_texts(texts: pa.Array) -> pa.Array:
+        verdicts = [None if text is None else _judge(text) for text in texts.to_pylist()]
+        return pa.array(verdicts, to_arrow_type(_VERDICT))
+
+    return judge_texts(text)
+
+
+class _BareNumber(str):
+    """The digits of a number that stood without quotes."""
+
+
+def _judge(text: str) -> tuple[dict | None, str | None]:
+    try:
+        # `int` refuses NaN and Infinity, which the parser would otherwise let through.
+        value = json.loads(text, parse_int=_BareNumber, parse_float=_BareNumber, parse_constant=int)
+    except (ValueError, RecursionError):
+        value = None
+    if not isinstance(value, dict):
+        return None, "malformed" if text.strip(" \t\r\n") else "blank"
+    try:
+        return _typed(value, RECORD), None
+    except (TypeError, InvalidOperation):
+        return None, "wrong_type"
+
+
+def _typed(value: object, data_type: DataType) -> object:
+    if value is None:
+        return None
+    if isinstance(data_type, StructType) and isinstance(value, dict):
+        return {field.name: _typed(value.get(field.name), field.dataType) for field in data_type}
+    if isinstance(data_type, ArrayType) and isinstance(value, list) and None not in value:
+        return [_typed(item, data_type.elementType) for item in value]
+    if data_type == TEXT and type(value) is str:
+        return value.encode(errors="replace")
+    if isinstance(value, str) and _NUMBER.fullmatch(value):
+        if data_type == DOUBLE:
+            return float(value)
+        number = Decimal(value)
+        if data_type == LONG and -(2**63) <= number < 2**63 and number == int(number):
+            return int(number)
+    raise TypeError(f"not a {data_type.typeName()}")

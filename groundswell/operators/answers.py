@@ -7,11 +7,10 @@ on answers; Spark prunes the leaves that they do not read.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
 
 from groundswell.functions.decay import is_finite
 from groundswell.functions.records import is_scorable, joined, unscorable_reason
-from groundswell.schema import ARCHIVE_COLUMNS, SERVICES
+from groundswell.schema import ARCHIVE_COLUMNS, SERVICES, leaves
 
 _COLUMN_NAMES = {
     "event.time": "event_time",
@@ -47,11 +46,11 @@ def archive_columns() -> list[Column]:
 
 def to_answers(records: DataFrame) -> DataFrame:
     """Replace `record` by its leaves, and keep the other columns."""
-    leaves = [
+    fields = [
         f"record.{path} AS {_COLUMN_NAMES.get(path, path.rpartition('.')[2])}"
-        for path in _leaf_paths(records.schema["record"].dataType)
+        for path in leaves(records.schema["record"].dataType)
     ]
-    return records.selectExpr(*(name for name in records.columns if name != "record"), *leaves)
+    return records.selectExpr(*(name for name in records.columns if name != "record"), *fields)
 
 
 def with_lists_as_text(answers: DataFrame) -> DataFrame:
@@ -87,11 +86,3 @@ def to_json_lines(records: DataFrame) -> DataFrame:
         degrees = F.col(f"record.{path}")
         record = record.withField(path, F.when(is_finite(degrees), degrees))
     return records.select(F.to_json(record, {"ignoreNullFields": "true"}).alias("value"))
-
-
-def _leaf_paths(data_type: DataType, path: str = "") -> list[str]:
-    if isinstance(data_type, ArrayType):
-        return _leaf_paths(data_type.elementType, path)
-    if isinstance(data_type, StructType):
-        return [leaf for f in data_type for leaf in _leaf_paths(f.dataType, f"{path}.{f.name}")]
-    return [path.lstrip(".")]

@@ -11,38 +11,30 @@ from groundswell.operators.answers import to_answers, wire_record
 from groundswell.schema import RECORD
 
 
-def parse_objects(rows: DataFrame, text: str = "body") -> DataFrame:
-    """Add `document`: the text as a variant, null unless it is exactly one JSON object."""
-    return _fence(_with_document(rows, text), "document")
-
-
 def decode_json(rows: DataFrame, text: str = "body") -> DataFrame:
     """Add `record` and `reason`, of which exactly one is null.
 
     The reason is 'blank', 'malformed' (not exactly one JSON object) or 'wrong_type' (some known
     field, at any depth). Unknown names are ignored, and of a repeated name the last counts.
     """
-    leaves = strict_json.with_variant_leaves(RECORD)
-    reason = rf"""
-        CASE WHEN document IS NULL THEN if(ltrim(' \t\r\n', {text}) = '', 'blank', 'malformed')
-             WHEN NOT {strict_json.conforms("tree", RECORD, "document")} THEN 'wrong_type'
-        END"""
-    judged = (
-        _with_document(rows, text)
-        .withColumn("tree", F.col("document").try_cast(leaves))
-        .select(*rows.columns, "tree", F.expr(reason).alias("reason"))
+    body, undoubted = F.coalesce(text, F.lit("")), F.col("_undoubted")
+    decoded = (
+        rows.withColumn("_sealed", strict_json.parse_sealed(body))
+        .withColumn("_undoubted", strict_json.undoubted_record(body, F.col("_sealed")))
+        .withColumn("_verdict", strict_json.verdict(F.when(undoubted.isNull(), body)))
+        .withColumn("record", F.coalesce(undoubted, "_verdict.record"))
+        .select(*rows.columns, "record", "_verdict.reason")
     )
-    record = f"if(reason IS NULL, {strict_json.typed('tree', RECORD)}, NULL)"
-    return _fence(judged, "tree", "reason").withColumn("record", F.expr(record)).drop("tree")
+    return fence(decoded, "record", "reason")
 
 
 def decode_avro(messages: DataFrame, fields: Iterable[str] = RECORD.names) -> DataFrame:
     """Add `record`, with the dotted paths in `fields`; it is null where `payload` is invalid."""
-    return _fence(messages.withColumn("record", from_payload("payload", fields)), "record")
+    return fence(messages.withColumn("record", from_payload("payload", fields)), "record")
 
 
 def with_decoded_fields(messages: DataFrame, *fields: str) -> DataFrame:
-    """Add the dotted paths in `fields` as flat columns; they are null where `payload` is invalid."""
+    """Add the dotted paths in `fields` as flat columns, null where `payload` is invalid."""
     return to_answers(decode_avro(messages, fields))
 
 
@@ -62,15 +54,7 @@ def record_fingerprint() -> Column:
     return F.xxhash64(F.to_json(wire_record()))
 
 
-def _with_document(rows: DataFrame, text: str) -> DataFrame:
-    # Spark reads this when it plans the query, so it has to stay set.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    sealed = rows.withColumn("sealed", F.expr(strict_json.sealed_parse(text)))
-    document = F.expr(strict_json.sole_object(text, "sealed"))
-    return sealed.select(*rows.columns, document.alias("document"))
-
-
-def _fence(rows: DataFrame, *names: str) -> DataFrame:
+def fence(rows: DataFrame, *names: str) -> DataFrame:
     """Keep filters on costly columns from being pushed down, where they would decode again."""
     others = [name for name in rows.columns if name not in names]
     return rows.select(*others, F.inline(F.array(F.struct(*names))))

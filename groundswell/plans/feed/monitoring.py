@@ -1,17 +1,13 @@
 """What the producer loses or ignores without a word."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
 
 from groundswell.functions.records import has
-from groundswell.functions.strict_json import json_type
-from groundswell.operators.decoding import decode_json, parse_objects
+from groundswell.operators.decoding import decode_json
+from groundswell.operators.drift import unknown_fields
 from groundswell.operators.framing import complete_objects, cut_pieces, unfinished_pieces
 from groundswell.operators.ordered import with_previous
-from groundswell.schema import RECORD
 from groundswell.sources.tables import load_for_decoding, load_table
 from groundswell.storage import materialize
 
@@ -51,35 +47,4 @@ def feed_connection_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields that the feed sends but the record lacks, by JSON type and time seen."""
-    lines = parse_objects(load_for_decoding(spark, data_dir, "feed_lines")).where(has("document"))
-    unknown = f"array_distinct(flatten(array_compact(array({', '.join(_unknown_fields(RECORD))}))))"
-    return (
-        lines.select("arrived_at", F.inline(F.expr(unknown)))
-        .groupBy("field_path", "json_type")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.min("arrived_at").alias("first_seen"),
-            F.max("arrived_at").alias("last_seen"),
-        )
-    )
-
-
-def _unknown_fields(data_type: DataType, path: tuple[str, ...] = ()) -> Iterator[str]:
-    """For each struct of the record, SQL for the list of names there that it does not know."""
-    location = ".".join(("$", *path))
-    if isinstance(data_type, ArrayType):
-        found = f"try_variant_get(document, '{location}', 'array<map<string, variant>>')"
-        data_type = data_type.elementType
-    elif isinstance(data_type, StructType):
-        found = f"array(try_variant_get(document, '{location}', 'map<string, variant>'))"
-    else:
-        return
-    entries = f"flatten(transform(array_compact({found}), object -> map_entries(object)))"
-    known = ", ".join(f"'{name}'" for name in data_type.names)
-    prefix = "".join(f"{name}." for name in path)
-    yield f"""transform(
-        filter({entries}, entry -> entry.key NOT IN ({known})),
-        entry -> struct('{prefix}' || entry.key AS field_path, {json_type("entry.value")} AS json_type)
-    )"""
-    for field in data_type:
-        yield from _unknown_fields(field.dataType, (*path, field.name))
+    return unknown_fields(load_for_decoding(spark, data_dir, "feed_lines"))

@@ -16,7 +16,7 @@ from groundswell.sources.replay import replay_answers
 from groundswell.sources.tables import load_answers
 from groundswell.streaming.boards import BOARD_SIZE, publish_top_events, publish_top_topics
 
-_SCORED = ("response", "mtime", "event_id", "topic_names")
+_SCORED = ("response", "mtime", "event_id")
 
 
 def trending_events_stream(
@@ -33,7 +33,7 @@ def trending_topics_stream(
     spark: SparkSession, data_dir: str, size: int = BOARD_SIZE, rule: ScoreRule = DEFAULT_RULE
 ) -> DataFrame:
     """Publish the hottest topics of every batch, from the scores of their events."""
-    with replay_answers(spark, data_dir, "top-topics", *_SCORED) as replay:
+    with replay_answers(spark, data_dir, "top-topics", *_SCORED, "topic_names") as replay:
         boards = publish_top_topics(replay.stream, replay.folder("boards"), replay.job, size, rule)
         replay.play()
     return boards.read()

@@ -11,7 +11,7 @@ from groundswell.sources.replay import Replay, replay_answers
 from groundswell.sources.tables import load_for_decoding, load_table
 from groundswell.streaming import scoring
 
-_SCORED = ("response", "mtime", "event_id", "topic_names")
+_SCORED = ("response", "mtime", "event_id")
 _STATE = ("score", "last_mtime", "yes_count")
 
 
@@ -46,7 +46,7 @@ def trend_scores_restart(
     spark: SparkSession, data_dir: str, rule: ScoreRule = DEFAULT_RULE
 ) -> DataFrame:
     """Score the stream in two runs on one checkpoint; every row is emitted exactly once."""
-    with replay_answers(spark, data_dir, "restart", *_SCORED) as replay:
+    with replay_answers(spark, data_dir, "restart", *_SCORED, "topic_names") as replay:
         output = replay.folder("scores")
         scoring.score_events(replay.stream, output, replay.job, rule, run_no=1)
         replay.play_half()
@@ -82,7 +82,7 @@ def trend_state_snapshot(
     spark: SparkSession, data_dir: str, rule: ScoreRule = DEFAULT_RULE, output: str | None = None
 ) -> DataFrame:
     """Score the stream to its end, and export its state as a table that a warm start can load."""
-    with replay_answers(spark, data_dir, "snapshot", *_SCORED) as replay:
+    with replay_answers(spark, data_dir, "snapshot", *_SCORED, "topic_names") as replay:
         scoring.score_events(replay.stream, replay.folder("scores"), replay.job, rule)
         replay.play()
     table = VersionedTable(spark, output or replay.folder("saved_scores"))
@@ -94,7 +94,7 @@ def trend_scores_expiring(
     spark: SparkSession, data_dir: str, rule: ScoreRule = DEFAULT_RULE
 ) -> DataFrame:
     """Score the stream but forget events after five silent minutes; one row per life of an event."""
-    with replay_answers(spark, data_dir, "expiring", "response", "mtime", "event_id") as replay:
+    with replay_answers(spark, data_dir, "expiring", *_SCORED) as replay:
         lives = scoring.score_lives(replay.stream, replay.folder("lives"), replay.job, rule)
         replay.play()
     return lives.read()

@@ -79,6 +79,18 @@ SAVED_SCORES = struct(
 STORED_OFFSETS = struct(consumer_name=TEXT, partition_no=LONG, offset_no=LONG, stored_at=INSTANT)
 
 
+def leaves(data_type: DataType, path: str = "") -> dict[str, DataType]:
+    """The type of every scalar field by its dotted path, which leaves out list positions."""
+    if isinstance(data_type, ArrayType):
+        return leaves(data_type.elementType, path)
+    if not isinstance(data_type, StructType):
+        return {path.lstrip("."): data_type}
+    found = {}
+    for field in data_type:
+        found |= leaves(field.dataType, f"{path}.{field.name}")
+    return found
+
+
 def prune(schema: DataType, paths: Iterable[str]) -> DataType:
     """The part of `schema` that the dotted `paths` name, in the order of `schema`."""
     if isinstance(schema, ArrayType):

@@ -12,6 +12,7 @@ from groundswell.storage import SharedPath, work_folder
 from groundswell.streaming.job import StreamJob
 
 ROWS_PER_TASK = 1_000_000
+ROWS_PER_STATE_BUCKET = 2_000
 LEAST_SLICES = 2
 MOST_SLICES_UNSHUFFLED = 8
 
@@ -32,6 +33,7 @@ class TimeSlices:
     start_us: int
     length_us: int
     count: int
+    row_count: int
 
     @classmethod
     def of(cls, rows: DataFrame, column: str = "arrived_at", count: int | None = None) -> Self:
@@ -39,7 +41,8 @@ class TimeSlices:
         start, end, row_count = rows.agg(F.min(micros), F.max(micros), F.count("*")).first()
         capacity = rows.sparkSession.sparkContext.defaultParallelism * ROWS_PER_TASK
         count = count or max(LEAST_SLICES, math.ceil(row_count / capacity))
-        return cls(column, start or 0, (end - start) // count + 1 if row_count else 1, count)
+        length_us = (end - start) // count + 1 if row_count else 1
+        return cls(column, start or 0, length_us, count, row_count)
 
     def slice_no(self) -> Column:
         return F.expr(f"(unix_micros({self.column}) - {self.start_us}L) div {self.length_us}L")
@@ -65,7 +68,8 @@ class Replay:
         self.spark = rows.sparkSession
         self._root = SharedPath(self.spark, work_folder(self.spark, purpose))
         self._staged, self._landed = self._root / "staged", self._root / "landed"
-        self._waiting = self._stage(rows, TimeSlices.of(rows, by, slices))
+        self._slices = TimeSlices.of(rows, by, slices)
+        self._waiting = self._stage(rows)
         self._jobs: list[StreamJob] = []
         self._landed.make_folder()
         self.stream = stream_folder(self.spark, self._landed.address, rows.schema)
@@ -95,6 +99,7 @@ class Replay:
             trigger_seconds=0,
             lateness_ms=lateness_ms,
             idle_triggers=False,
+            state_buckets=max(4 * partitions, self._slices.row_count // ROWS_PER_STATE_BUCKET),
             settings=settings,
         )
         self._jobs.append(job)
@@ -113,9 +118,9 @@ class Replay:
         self.job.flush()
         self.job.stop()
 
-    def _stage(self, rows: DataFrame, slices: TimeSlices) -> list[int]:
-        sliced = rows.withColumn("slice", slices.slice_no())
-        if slices.count > MOST_SLICES_UNSHUFFLED:
+    def _stage(self, rows: DataFrame) -> list[int]:
+        sliced = rows.withColumn("slice", self._slices.slice_no())
+        if self._slices.count > MOST_SLICES_UNSHUFFLED:
             sliced = sliced.hint("rebalance", "slice")
         sliced.write.partitionBy("slice").parquet(self._staged.address)
         if not self._staged.numbers("slice"):
@@ -134,4 +139,5 @@ class Replay:
 
 def replay_answers(spark: SparkSession, data_dir: str, purpose: str, *fields: str) -> Replay:
     """A replay of every row of the archive, with just the `fields` that the job reads."""
-    return Replay(load_answers(spark, data_dir).select("message_id", "arrived_at", *fields), purpose)
+    answers = load_answers(spark, data_dir).select("message_id", "arrived_at", *fields)
+    return Replay(answers, purpose)

@@ -29,7 +29,7 @@ def publish_top_events(
         entries = events.select("batch_no", "event_id", "score", "heat")
         return top(entries, size, ["batch_no"], by_score("heat", "event_id"))
 
-    return _publish_boards(answers, output, job, rule, rank)
+    return _publish_boards(answers.drop("topic_names"), output, job, rule, rank)
 
 
 def publish_top_topics(

@@ -54,7 +54,8 @@ class StreamJob:
     Starting a job again on the same `checkpoint` and outputs resumes it. `lateness_ms` is how far
     a row's `arrived_at` may lie behind that of rows in earlier triggers; a batch or window is held
     open that much longer. Without `idle_triggers`, what one trigger closes is emitted only by the
-    next that has input.
+    next that has input. `state_buckets` lets keys share rows of state, which is faster when most
+    keys are active in each trigger; a checkpoint keeps the number that it was started with.
     """
 
     spark: SparkSession
@@ -62,6 +63,7 @@ class StreamJob:
     trigger_seconds: float = 10
     lateness_ms: int = 10_000
     idle_triggers: bool = True
+    state_buckets: int | None = None
     settings: Mapping[str, str] = field(default_factory=dict)
     queries: list[StreamingQuery] = field(default_factory=list, init=False)
     too_late_rows: int = field(default=0, init=False)
@@ -85,14 +87,20 @@ class StreamJob:
         columns. Aggregate next, without filtering: that row's own window never closes.
         """
         self._signals.make_folder()
-        end = (
-            stream_text(self.spark, self._signals.address)
-            .where(F.col("body") == _END_OF_STREAM)
-            .select(F.timestamp_millis(F.lit(_END_OF_TIME_MS)).alias("arrived_at"))
-        )
+        # The column must be nullable, or the state's schema would depend on which input came first.
+        end_ms = F.when(F.col("body") == _END_OF_STREAM, _END_OF_TIME_MS)
+        signals = stream_text(self.spark, self._signals.address)
+        end = signals.select(F.timestamp_millis(end_ms).alias("arrived_at")).dropna()
         clocked = rows.unionByName(end, allowMissingColumns=True)
         return clocked.withWatermark("arrived_at", f"{self.lateness_ms} milliseconds")
 
+    def pinned_state_buckets(self) -> int | None:
+        """The `state_buckets` of the checkpoint's first run; another would lose every state."""
+        root = SharedPath(self.spark, self.checkpoint)
+        if not root.numbers("state_buckets"):
+            (root / f"state_buckets={self.state_buckets or 0}").make_folder()
+        return root.numbers("state_buckets")[0] or None
+
     def start(self, name: str, writer: DataStreamWriter) -> None:
         """Start one query, with the subfolder `name` of the checkpoint."""
         idle = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.idle_triggers).lower()}

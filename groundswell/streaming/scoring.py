@@ -2,8 +2,8 @@
 
 They share two steps. A windowed aggregate reduces answers to one row per key and batch, and
 releases that row once, when the arrival clock has passed the batch; so hot keys shrink before the
-shuffle, and where triggers fall makes no difference. A processor then folds the released batches
-into the key's state.
+shuffle, and where triggers fall makes no difference. A fold then applies the released batches
+to the key's state.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,15 +23,9 @@ from groundswell.operators.answers import to_answers
 from groundswell.operators.combining import combine_in_tasks, first_per_key
 from groundswell.operators.decoding import decode_avro, with_decoded_fields
 from groundswell.operators.scoring import batch_totals
+from groundswell.streaming.folds import FadingScore, Fold, RunningScore, ScoreLives, TriggerScore
 from groundswell.streaming.job import OutputFolder, StreamJob
-from groundswell.streaming.processors import (
-    STATE_NAME,
-    BatchFolder,
-    FadingScoreKeeper,
-    LifeKeeper,
-    ScoreKeeper,
-    TriggerScoreKeeper,
-)
+from groundswell.streaming.state import fold_stream, read_states
 
 _ARRIVAL = ("arrived_at", "message_id")
 _SCORES_QUERY = "scores"
@@ -52,14 +46,13 @@ def event_scores(
 ) -> DataFrame:
     """The stream of each event's score after each of its batches.
 
+    If the answers have `topic_names`, each row carries those of its batch's first answer.
     `saved_scores` seed the state of a new checkpoint; a restart does not apply them again.
     """
-    topics = F.to_json(F.min_by("topic_names", arrival_order())).alias("topics")
-    usable = answers.where(is_scorable()).select(*_ARRIVAL, "event_id", "mtime", "topic_names")
-    batches = _closed_batches(usable, "event_id", job, rule, *batch_totals(), topics)
     if saved_scores is not None:
         saved_scores = saved_scores.withColumn("topics", F.to_json("event_topics"))
-    return _with_topic_names(_fold(batches, "event_id", ScoreKeeper(rule), saved_scores))
+    usable = answers.where(is_scorable())
+    return _with_topic_names(_running_scores(usable, "event_id", job, rule, saved_scores))
 
 
 def score_events(
@@ -119,9 +112,9 @@ def score_each_trigger(
     )
     totals = {"yes_rows": "sum", "last_mtime": "max"}
     partial = combine_in_tasks(rows, ["event_id"], ["first_arrival"], totals)
-    scores = _with_topic_names(_fold(partial, "event_id", TriggerScoreKeeper(rule)))
+    scores = fold_stream(partial, "event_id", TriggerScore(rule), job.pinned_state_buckets())
     stamped = scores.withColumn("emitted_at", F.timestamp_millis("batch_no")).drop("batch_no")
-    return job.append(_SCORES_QUERY, stamped, output)
+    return job.append(_SCORES_QUERY, _with_topic_names(stamped), output)
 
 
 def score_topics(
@@ -129,7 +122,8 @@ def score_topics(
 ) -> OutputFolder:
     """Keep the score per topic; a yes counts once for each of its topics."""
     mentions = answers.where(is_yes() & has("mtime")).select("arrived_at", "mtime", each_topic())
-    return job.append(_SCORES_QUERY, _plain_scores(mentions, "topic", job, rule), output)
+    scores = _running_scores(mentions, "topic", job, rule).drop("topics", "is_late")
+    return job.append(_SCORES_QUERY, scores, output)
 
 
 def score_distinct_members(
@@ -140,7 +134,7 @@ def score_distinct_members(
     usable = answers.where(is_scorable() & has("member_id")).select(*pair, *_ARRIVAL, "mtime")
     # Within a trigger `dropDuplicates` would keep any one row, so it is shown only the first.
     firsts = first_per_key(usable, pair, _ARRIVAL).dropDuplicates(pair)
-    scores = _plain_scores(firsts, "event_id", job, rule)
+    scores = _running_scores(firsts, "event_id", job, rule).drop("topics", "is_late")
     return job.append(_SCORES_QUERY, scores.withColumnRenamed("yes_count", "member_count"), output)
 
 
@@ -153,8 +147,8 @@ def score_lives(
 ) -> OutputFolder:
     """Forget events after `silent_batches` without a yes, and append each life that has ended."""
     usable = answers.where(is_scorable()).select("arrived_at", "event_id", "mtime")
-    batches = _closed_batches(usable, "event_id", job, rule, *batch_totals())
-    return job.append("lives", _fold(batches, "event_id", LifeKeeper(rule, silent_batches)), output)
+    lives = _fold_batches(usable, "event_id", job, ScoreLives(rule, silent_batches), batch_totals())
+    return job.append(_SCORES_QUERY, lives, output)
 
 
 def score_with_fading_state(
@@ -166,9 +160,9 @@ def score_with_fading_state(
 ) -> OutputFolder:
     """Score on the batch clock, within `tolerance`, keeping state only for active events."""
     usable = answers.where(is_yes() & has("event_id")).select("arrived_at", "event_id")
-    batches = _closed_batches(usable, "event_id", job, rule, F.count("*").alias("yes_rows"))
-    estimates = _fold(batches, "event_id", FadingScoreKeeper(rule, tolerance))
-    return job.append("estimates", estimates, output)
+    totals = [F.count("*").alias("yes_rows")]
+    estimates = _fold_batches(usable, "event_id", job, FadingScore(rule, tolerance), totals)
+    return job.append(_SCORES_QUERY, estimates, output)
 
 
 def read_score_state(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -176,45 +170,42 @@ def read_score_state(spark: SparkSession, checkpoint: str) -> DataFrame:
 
     It covers the closed batches, which after `StreamJob.finish` are all of them.
     """
-    location = f"{checkpoint}/{_SCORES_QUERY}"
-    operators = spark.read.format("state-metadata").load(location)
-    keeper = operators.where(F.col("operatorName").startswith("transformWithState")).first()
-    reader = spark.read.format("statestore")
-    state = reader.options(operatorId=keeper.operatorId, stateVarName=STATE_NAME).load(location)
-    return state.selectExpr(
-        "key.event_id",
-        "from_json(value.topics, 'array<string>') AS event_topics",
-        "value.score",
-        "value.last_mtime",
-        "value.yes_count",
+    return read_states(spark, f"{checkpoint}/{_SCORES_QUERY}").select(
+        F.col("key").alias("event_id"),
+        F.from_json("topics", "array<string>").alias("event_topics"),
+        "score",
+        "last_mtime",
+        "yes_count",
     )
 
 
-def _closed_batches(
-    rows: DataFrame, key: str, job: StreamJob, rule: ScoreRule, *totals: Column
+def _running_scores(
+    rows: DataFrame, key: str, job: StreamJob, rule: ScoreRule, start: DataFrame | None = None
 ) -> DataFrame:
-    batch = F.window("arrived_at", f"{rule.batch_ms} milliseconds")
-    batch_no = floor_div(F.unix_millis("window.start"), rule.batch_ms)
-    closed = job.on_arrival_clock(rows).groupBy(batch, key).agg(*totals)
-    return closed.withColumn("batch_no", batch_no)
+    needed, topics = ["arrived_at", key, "mtime"], F.lit(None).cast("string")
+    if "topic_names" in rows.columns:
+        needed += ["message_id", "topic_names"]
+        topics = F.to_json(F.min_by("topic_names", arrival_order()))
+    totals = [*batch_totals(), topics.alias("topics")]
+    return _fold_batches(rows.select(*needed), key, job, RunningScore(rule), totals, start)
 
 
-def _fold(
-    batches: DataFrame, key: str, folder: BatchFolder, start: DataFrame | None = None
+def _fold_batches(
+    rows: DataFrame,
+    key: str,
+    job: StreamJob,
+    fold: Fold,
+    totals: list[Column],
+    start: DataFrame | None = None,
 ) -> DataFrame:
-    initial = None if start is None else start.select(key, *folder.STATE.names).groupBy(key)
-    folded = (
-        batches.select(key, *folder.INPUT)
-        .groupBy(key)
-        .transformWithState(folder, folder.output_schema(), "append", folder.TIME_MODE, initial)
+    batch_ms = fold.rule.batch_ms
+    closed = (
+        job.on_arrival_clock(rows)
+        .groupBy(F.window("arrived_at", f"{batch_ms} milliseconds"), key)
+        .agg(*totals)
+        .withColumn("batch_no", floor_div(F.unix_millis("window.start"), batch_ms))
     )
-    return folded.select(F.col("key").alias(key), F.inline("emitted"))
-
-
-def _plain_scores(rows: DataFrame, key: str, job: StreamJob, rule: ScoreRule) -> DataFrame:
-    batches = _closed_batches(rows, key, job, rule, *batch_totals())
-    without_topics = batches.withColumn("topics", F.lit(None).cast("string"))
-    return _fold(without_topics, key, ScoreKeeper(rule)).drop("topics", "is_late")
+    return fold_stream(closed, key, fold, job.pinned_state_buckets(), start)
 
 
 def _with_topic_names(scores: DataFrame) -> DataFrame:
