@@ -39,7 +39,7 @@ def embed_topics(answers: DataFrame, dimensions: int = DIMENSIONS, passes: int =
         Links(listings.toDF("target", "node")),
     ]
     axes = [f"axis_{n}" for n in range(dimensions)]
-    means = [F.avg(axis).alias(axis) for axis in axes]
+    means = [(F.sum(axis) / F.count("*")).alias(axis) for axis in axes]
     noise = (f"xxhash64(topic, '{axis}') / pow(2, 63) AS {axis}" for axis in axes)
     vectors = listings.select("topic").distinct().selectExpr("topic AS node", *noise)
     for links in walk * passes:

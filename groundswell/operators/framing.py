@@ -77,7 +77,8 @@ def cut_pieces(chunks: DataFrame, segment_chunks: int = SEGMENT_CHUNKS) -> DataF
         .sortWithinPartitions(*_SEGMENT)
         .mapInArrow(_walk_summaries, _ENTRY)
     )
-    return segments.join(entries, _SEGMENT).mapInArrow(_cut_segments, _PIECE)
+    # The hint brings the entries to the bytes, which Spark's size estimate might get the wrong way.
+    return segments.join(entries.hint("shuffle_hash"), _SEGMENT).mapInArrow(_cut_segments, _PIECE)
 
 
 def complete_objects(pieces: DataFrame) -> DataFrame:

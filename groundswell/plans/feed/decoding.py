@@ -46,10 +46,11 @@ def export_json_feed(spark: SparkSession, data_dir: str, output: str | None = No
     archive = archive_records(load_for_decoding(spark, data_dir, "rsvps"))
     to_json_lines(archive).write.text(f"{output}/lines")
     records = decode_json(stream_text(spark, f"{output}/lines")).where(~has("reason"))
+    answers = with_lists_as_text(to_answers(records.select("record")))
     with StreamJob(spark, f"{output}/checkpoint", trigger_seconds=0) as job:
-        decoded = job.append("decode", records.select("record"), f"{output}/decoded")
+        decoded = job.append("decode", answers, f"{output}/decoded")
         job.drain()
-    return with_lists_as_text(to_answers(decoded.read()))
+    return decoded.read()
 
 
 def _rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Parquet tables that change by adding a folder, in one rename.
 
-A reader sees a write whole or not at all, and nothing is ever overwritten or removed: superseded
-folders are left to the storage's retention policy. Each table has one writer at a time.
+A reader sees a write whole or not at all, and nothing is ever overwritten. Each table has one writer
+at a time.
 """
 
 from collections.abc import Callable
@@ -9,8 +9,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from groundswell.storage import SharedPath, work_folder
+from groundswell.storage import OwnFolders, SharedPath, work_folder
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -18,9 +19,8 @@ Merge = Callable[[DataFrame], DataFrame]
 def write_once(rows: DataFrame, target: SharedPath) -> DataFrame:
     """Write the folder `target`, unless an earlier attempt has, and return what it holds."""
     if not target.exists():
-        draft = target.draft()
-        rows.write.parquet(draft.address)
-        draft.move_to(target)
+        with target.drafted() as draft:
+            rows.write.parquet(draft.address)
     return target.spark.read.schema(rows.schema).parquet(target.address)
 
 
@@ -57,14 +57,17 @@ class KeyedTable:
 
     An upsert stores only its own rows, so its cost follows the increment and not the table. `merge`
     reduces the stored rows of a key, which carry their `increment_no`, to the current ones. It is
-    applied on reading, and for good once `most_parts` parts have piled up.
+    applied on reading, and for good once `most_parts` parts have piled up. Parts that this object
+    wrote are removed one such compaction later, so that a reader has time to finish.
     """
 
     def __init__(self, spark: SparkSession, address: str, merge: Merge, most_parts: int = 16):
         self._root = SharedPath(spark, address)
         self._merge = merge
         self._most_parts = most_parts
-        self._reader = spark.read
+        self._layout: StructType | None = None
+        self._own = OwnFolders()
+        self._superseded: list[SharedPath] = []
 
     def exists(self) -> bool:
         return bool(self._parts())
@@ -76,33 +79,43 @@ class KeyedTable:
         """Apply already merged `rows`, unless this increment or a later one has been applied."""
         if self.has_applied(increment_no):
             return
-        self._reader.schema(rows.schema)
+        self._layout = rows.schema
         parts = self._parts()
-        is_whole = not parts or len(parts) >= self._most_parts
-        if parts and is_whole:
-            rows = self._merged({**self._read_parts(parts), increment_no: rows})
-        write_once(rows, self._root / f"{'whole' if is_whole else 'changes'}={increment_no}")
+        if 0 < len(parts) < self._most_parts:
+            write_once(rows, self._own.claim(self._root / f"changes={increment_no}"))
+            return
+        whole = self._merged({**self._read_parts(parts), increment_no: rows})
+        write_once(whole, self._own.claim(self._root / f"whole={increment_no}"))
+        for folder in self._superseded:
+            self._own.release(folder)
+        self._superseded = list(parts.values())
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with `matching`, only those that agree with one of its rows of keys."""
-        if not self.exists():
+        parts = self._parts()
+        if not parts:
             raise FileNotFoundError(f"no table at {self._root.address}")
-        return self._merged(self._read_parts(self._parts()), matching)
+        return self._merged(self._read_parts(parts), matching)
 
-    def _parts(self) -> dict[int, str]:
+    def _parts(self) -> dict[int, SharedPath]:
         """The folders that make up the table now, by increment."""
         wholes = self._root.numbers("whole")
         if not wholes:
             return {}
-        changes = {n: f"changes={n}" for n in self._root.numbers("changes") if n > wholes[-1]}
-        return {wholes[-1]: f"whole={wholes[-1]}", **changes}
+        base = wholes[-1]
+        later = (number for number in self._root.numbers("changes") if number > base)
+        names = {base: f"whole={base}"} | {number: f"changes={number}" for number in later}
+        return {number: self._root / name for number, name in names.items()}
 
-    def _read_parts(self, parts: dict[int, str]) -> dict[int, DataFrame]:
-        return {n: self._reader.parquet((self._root / name).address) for n, name in parts.items()}
+    def _read_parts(self, parts: dict[int, SharedPath]) -> dict[int, DataFrame]:
+        reader = self._root.spark.read
+        if self._layout is not None:
+            reader = reader.schema(self._layout)
+        return {number: reader.parquet(folder.address) for number, folder in parts.items()}
 
     def _merged(self, parts: dict[int, DataFrame], matching: DataFrame | None = None) -> DataFrame:
         numbered = (part.withColumn("increment_no", F.lit(n)) for n, part in parts.items())
-        rows = reduce(DataFrame.unionByName, numbered)
+        rows = reduce(lambda some, more: some.unionByName(more), numbered)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         return (self._merge(rows) if len(parts) > 1 else rows).drop("increment_no")

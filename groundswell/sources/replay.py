@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.sources.tables import load_answers, stream_folder
-from groundswell.storage import SharedPath, work_folder
+from groundswell.storage import OwnFolders, SharedPath, work_folder
 from groundswell.streaming.job import StreamJob
 
 ROWS_PER_TASK = 1_000_000
@@ -59,7 +59,8 @@ class Replay:
 
     The rows are written out once, unchanged, in slices of time. `play` moves one slice after the
     other into the folder that `stream` watches, and each becomes a trigger. The cuts pay no regard
-    to batches, windows or JSON objects. Leaving the `with` block stops whatever still runs.
+    to batches, windows or JSON objects. Leaving the `with` block stops whatever still runs, and
+    removes the copy of the rows.
     """
 
     def __init__(
@@ -67,7 +68,9 @@ class Replay:
     ):
         self.spark = rows.sparkSession
         self._root = SharedPath(self.spark, work_folder(self.spark, purpose))
-        self._staged, self._landed = self._root / "staged", self._root / "landed"
+        self._own = OwnFolders()
+        self._copy = self._own.claim(self._root / "input")
+        self._staged, self._landed = self._copy / "staged", self._copy / "landed"
         self._slices = TimeSlices.of(rows, by, slices)
         self._waiting = self._stage(rows)
         self._jobs: list[StreamJob] = []
@@ -81,6 +84,9 @@ class Replay:
     def __exit__(self, *_: object) -> None:
         for job in self._jobs:
             job.stop()
+        self._own.release(self._copy)
+        if lost := sum(job.too_late_rows for job in self._jobs):
+            raise RuntimeError(f"the replay lost {lost} rows that came after their window closed")
 
     def folder(self, name: str) -> str:
         """An address in this run's working folder."""

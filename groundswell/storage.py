@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,10 +44,13 @@ class SharedPath:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def draft(self) -> "SharedPath":
-        """A fresh sibling that Spark's readers skip, to fill and then move here."""
+    @contextmanager
+    def drafted(self) -> Iterator["SharedPath"]:
+        """A fresh sibling to fill, which readers skip and which takes this place when complete."""
         parent = self._path.getParent().toString()
-        return SharedPath(self.spark, f"{parent}/_draft-{uuid.uuid4().hex}")
+        draft = SharedPath(self.spark, f"{parent}/_draft-{uuid.uuid4().hex}")
+        yield draft
+        draft.move_to(self)
 
     def move_to(self, target: "SharedPath") -> None:
         """Rename in one step; the target must not exist."""
@@ -53,12 +58,29 @@ class SharedPath:
             raise OSError(f"cannot move {self.address} to {target.address}")
 
     def write_text(self, text: str) -> None:
-        """Create the file; it must not exist."""
-        stream = self._files.create(self._path, False)
-        try:
+        """Create the file in one step; it must not exist."""
+        with self.drafted() as draft, closing(self._files.create(draft._path, False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
+
+
+class OwnFolders:
+    """Keeps track of the folders that one run has made, and removes no others."""
+
+    def __init__(self) -> None:
+        self._made: set[str] = set()
+
+    def claim(self, folder: SharedPath) -> SharedPath:
+        """Note a folder that the caller is about to make."""
+        if folder.exists():
+            raise FileExistsError(folder.address)
+        self._made.add(folder.address)
+        return folder
+
+    def release(self, folder: SharedPath) -> None:
+        """Remove the folder if this run made it."""
+        if folder.address in self._made:
+            self._made.remove(folder.address)
+            folder._files.delete(folder._path, True)
 
 
 def shared_root(spark: SparkSession) -> str:

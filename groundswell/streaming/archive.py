@@ -1,12 +1,16 @@
 """Streams that build and clean the typed archive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.functions.records import arrival_order, has
+from groundswell.functions.records import has
 from groundswell.functions.times import LATEST_MS, MINUTE_MS, utc_day, utc_hour
 from groundswell.operators.answers import archive_columns
 from groundswell.operators.decoding import decode_avro
+from groundswell.sinks.tables import KeyedTable, append_once
+from groundswell.storage import SharedPath
 from groundswell.streaming.job import OutputFolder, StreamJob
 
 RESEND_WINDOW_MS = 10 * MINUTE_MS
@@ -44,18 +48,46 @@ def drop_resends(
     """Append archive rows whole, except those that repeat one at most `window_ms` before.
 
     Sendings of one answer (`rsvp_id`, `mtime`, `response`) that follow each other that closely form
-    a session. Its first row is appended, and its state dropped, when no more can join it. A message
+    a session, and a row is appended in the trigger in which it opens one. Between triggers only the
+    answers' last sendings are remembered, for as long as another could still follow. A message
     lacking `rsvp_id` or `mtime` matches only its own copies.
     """
-    same_answer = [
-        "rsvp_id",
-        "mtime",
-        "response",
-        F.when(~has("rsvp_id", "mtime"), F.col("message_id")).alias("lone_message"),
-    ]
-    firsts = (
-        job.on_arrival_clock(rsvps)
-        .groupBy(*same_answer, F.session_window("arrived_at", f"{window_ms} milliseconds"))
-        .agg(F.min_by(F.struct(*rsvps.columns), arrival_order()).alias("first"))
+    forget = partial(_recent_sendings, horizon_ms=window_ms + job.lateness_ms)
+    memory = KeyedTable(job.spark, f"{job.checkpoint}/sendings", forget)
+    lone_message = F.when(~has("rsvp_id", "mtime"), F.col("message_id")).alias("lone_message")
+    answer = F.struct("rsvp_id", "mtime", "response", lone_message).alias("answer")
+
+    def append_firsts(rows: DataFrame, trigger_no: int) -> None:
+        sendings = rows.select(answer, "arrived_at", F.struct(*rsvps.columns).alias("row"))
+        latest = _last_sendings(sendings)
+        if memory.exists():
+            remembered = memory.read(latest.select("answer"))
+            sendings = sendings.unionByName(remembered, allowMissingColumns=True)
+        append_once(_session_openers(sendings, window_ms), output, trigger_no)
+        memory.upsert(trigger_no, latest)
+
+    SharedPath(job.spark, output).make_folder()
+    job.start("dedupe", rsvps.writeStream.foreachBatch(append_firsts))
+    return OutputFolder(job.spark, output, rsvps.schema)
+
+
+def _session_openers(sendings: DataFrame, window_ms: int) -> DataFrame:
+    """The first `row` of each session, unless it holds a remembered sending, which has no row."""
+    return (
+        sendings.groupBy("answer", F.session_window("arrived_at", f"{window_ms} milliseconds"))
+        .agg(
+            F.min_by("row", F.struct("arrived_at", "row.message_id")).alias("first"),
+            F.bool_and(has("row")).alias("is_new"),
+        )
+        .where("is_new")
+        .select("first.*")
     )
-    return job.append("dedupe", firsts.select("first.*"), output)
+
+
+def _last_sendings(sendings: DataFrame) -> DataFrame:
+    return sendings.groupBy("answer").agg(F.max("arrived_at").alias("arrived_at"))
+
+
+def _recent_sendings(sendings: DataFrame, horizon_ms: int) -> DataFrame:
+    now_ms = sendings.agg(F.max(F.unix_millis("arrived_at"))).scalar()
+    return _last_sendings(sendings.where(F.unix_millis("arrived_at") >= now_ms - horizon_ms))

@@ -181,10 +181,7 @@ class StreamJob:
 
     def _signal(self, word: str) -> None:
         if self._signals.exists():
-            target = self._signals / uuid.uuid4().hex
-            draft = target.draft()
-            draft.write_text(word)
-            draft.move_to(target)
+            (self._signals / uuid.uuid4().hex).write_text(word)
             self.catch_up()
 
     def _report_too_late(self) -> None:
