@@ -39,6 +39,16 @@ ANSWER_STREAMS = {
     "frequent-topics": (frequent.summarise_topics, ["summary"]),
 }
 
+# Those of the streams whose first folder is a table of upserts, which `export` can read.
+KEYED_OUTPUTS = {
+    "current-rsvps": attendance.current_rsvps_table,
+    "headcounts": attendance.headcounts_table,
+    "cancellations": attendance.cancellations_table,
+    "sliding-counts": windows.sliding_counts_table,
+    "event-activity": windows.activity_table,
+    "frequent-topics": frequent.summary_table,
+}
+
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the landed feed as keyed Avro messages."""
@@ -54,7 +64,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 def score(spark: SparkSession, args: Namespace) -> None:
     """Keep a trend score per event from the message log, and append it after every batch."""
     with _job(spark, args) as job:
-        _start_scorer(spark, args, _messages(spark, args), job)
+        _start_scorer(args, _messages(spark, args), job)
         _run(args, job)
 
 
@@ -62,7 +72,7 @@ def trends(spark: SparkSession, args: Namespace) -> None:
     """Run `publish` and `score` together, joined by a folder of messages."""
     with _job(spark, args, "/producer") as publisher, _job(spark, args, "/scorer") as scorer:
         log = _start_producer(spark, args, f"{args.output}/log", publisher)
-        _start_scorer(spark, args, log.follow(), scorer)
+        _start_scorer(args, log.follow(), scorer)
         _run(args, publisher, scorer)
 
 
@@ -111,6 +121,13 @@ def follow(spark: SparkSession, args: Namespace) -> None:
         _run(args, job)
 
 
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Write the current rows of a table that `follow` keeps by upserts, as plain Parquet."""
+    _, (folder, *_) = ANSWER_STREAMS[args.stream]
+    table = KEYED_OUTPUTS[args.stream](spark, f"{args.source}/{folder}")
+    VersionedTable(spark, args.output).replace(table.read())
+
+
 def dump(spark: SparkSession, args: Namespace) -> None:
     """Decode the whole message log, from its earliest offsets, into a table."""
     if args.broker:
@@ -159,7 +176,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def command(handler: Callable, *groups: Callable) -> argparse.ArgumentParser:
-        own = commands.add_parser(handler.__name__, help=handler.__doc__, description=handler.__doc__)
+        summary = handler.__doc__
+        own = commands.add_parser(handler.__name__, help=summary, description=summary)
         own.set_defaults(handler=handler)
         for add_options in groups:
             add_options(own)
@@ -175,6 +193,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(ingest, _log_options, _stream_options)
     command(dedupe, _source_option, _stream_options)
     command(follow, _source_option, _stream_options).add_argument("stream", choices=ANSWER_STREAMS)
+    exporting = command(export, _output_option)
+    exporting.add_argument("stream", choices=KEYED_OUTPUTS)
+    exporting.add_argument("--source", required=True, help="the output folder of `follow`")
     command(dump, _log_options, _output_option)
     command(snapshot, _output_option).add_argument("--checkpoint", required=True)
     command(backfill, _tables_option, _output_option, _rule_options)
@@ -235,7 +256,15 @@ def _stream_options(parser: argparse.ArgumentParser) -> None:
     _output_option(parser)
     parser.add_argument("--checkpoint", required=True, help="where progress and state are kept")
     parser.add_argument("--trigger-seconds", type=float, default=StreamJob.trigger_seconds)
-    parser.add_argument("--lateness-ms", type=int, default=StreamJob.lateness_ms)
+    parser.add_argument(
+        "--lateness-ms",
+        type=int,
+        default=StreamJob.lateness_ms,
+        help="how long a batch is held open for messages that are read out of order",
+    )
+    parser.add_argument(
+        "--state-buckets", type=int, help="share rows of state; aim for 1,000 keys in each"
+    )
     parser.add_argument("--limit", type=int, help="the most files or messages per trigger")
     parser.add_argument(
         "--until",
@@ -256,7 +285,7 @@ def _rule_options(parser: argparse.ArgumentParser) -> None:
 def _scorer_options(parser: argparse.ArgumentParser) -> None:
     _rule_options(parser)
     _console_option(parser)
-    parser.add_argument("--saved-scores", help="Parquet with the scores to start from")
+    parser.add_argument("--saved-scores", help="a snapshot, or other Parquet, to start from")
 
 
 def _rule(args: Namespace) -> ScoreRule:
@@ -264,7 +293,13 @@ def _rule(args: Namespace) -> ScoreRule:
 
 
 def _job(spark: SparkSession, args: Namespace, subfolder: str = "") -> StreamJob:
-    return StreamJob(spark, args.checkpoint + subfolder, args.trigger_seconds, args.lateness_ms)
+    return StreamJob(
+        spark,
+        args.checkpoint + subfolder,
+        trigger_seconds=args.trigger_seconds,
+        lateness_ms=args.lateness_ms,
+        state_buckets=args.state_buckets,
+    )
 
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -280,12 +315,20 @@ def _start_producer(spark: SparkSession, args: Namespace, log: str, job: StreamJ
     if args.format == "lines":
         lines = stream_folder(spark, args.source, schema.FEED_LINES, args.limit)
     else:
-        lines = stream_text(spark, args.source, args.limit).withColumn("line_id", F.xxhash64("body"))
+        texts = stream_text(spark, args.source, args.limit)
+        lines = texts.withColumn("line_id", F.xxhash64("body"))
     return producer.publish_lines(lines, log, job)
 
 
-def _start_scorer(spark: SparkSession, args: Namespace, messages: DataFrame, job: StreamJob) -> None:
-    saved = read_folder(spark, args.saved_scores, schema.SAVED_SCORES) if args.saved_scores else None
+def _saved_scores(spark: SparkSession, folder: str) -> DataFrame:
+    snapshots = VersionedTable(spark, folder)
+    if snapshots.version():
+        return snapshots.read()
+    return read_folder(spark, folder, schema.SAVED_SCORES)
+
+
+def _start_scorer(args: Namespace, messages: DataFrame, job: StreamJob) -> None:
+    saved = _saved_scores(job.spark, args.saved_scores) if args.saved_scores else None
     folders = f"{args.output}/scores", f"{args.output}/quarantine"
     scores = scoring.score_messages(messages, *folders, job, _rule(args), saved)
     if args.console:

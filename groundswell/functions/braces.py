@@ -2,36 +2,39 @@
 
 An object runs from '{' to its matching '}'. Inside it, braces within double-quoted strings do not
 count, and a backslash in a string escapes the next byte. Outside objects only '{' means anything.
+
+Array operations work out what the quotes between each two braces do, so that a scan only has to
+step from brace to brace.
 """
 
-import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
-OUTSIDE, IN_OBJECT, IN_STRING, AFTER_BACKSLASH = range(4)
+import numpy as np
 
-_STRING_BODY = rb'[^"\\]*+(?:\\.[^"\\]*+)*+'
-_REST_OF_STRING = re.compile(_STRING_BODY, re.DOTALL)
-_UP_TO_BRACE = re.compile(rb'[^{}"]*+(?:"' + _STRING_BODY + rb'"[^{}"]*+)*+', re.DOTALL)
+OUTSIDE, IN_OBJECT, IN_STRING, AFTER_BACKSLASH = range(4)
 
 # The mode and brace depth in which a scan ends, and the number of objects it closed.
 Outcome = tuple[int, int, int]
 
 
-def spans(
-    data: bytes, mode: int = OUTSIDE, depth: int = 0, at: int = 0
-) -> Iterator[tuple[int, int, int, int]]:
-    """Each object or part of one, as its start and end, and the mode and depth after it."""
-    while True:
-        start = at
-        if mode == OUTSIDE:
-            start = data.find(b"{", at)
-            if start < 0:
-                return
-            at, mode, depth = start + 1, IN_OBJECT, 1
-        at, mode, depth = _run_to_close(data, at, mode, depth)
-        yield start, at, mode, depth
-        if mode != OUTSIDE:
-            return
+class Span(NamedTuple):
+    """An object or part of one, with the mode and depth of the scan after it."""
+
+    start: int
+    end: int
+    mode: int
+    depth: int
+
+
+def spans(data: bytes, mode: int = OUTSIDE, depth: int = 0) -> Iterator[Span]:
+    """The objects in `data`, and parts of objects at either end, for a scan that enters it so."""
+    braces, index = _Braces(data, mode == AFTER_BACKSLASH), 0
+    if mode != OUTSIDE:
+        index, mode, depth = braces.run_to_close(0, mode != IN_OBJECT, depth)
+        yield Span(0, braces.ends[index - 1], mode, depth)
+    for first, index, mode, depth in braces.objects_from(index):
+        yield Span(braces.ends[first] - 1, braces.ends[index - 1], mode, depth)
 
 
 def outcomes(data: bytes) -> list[list[Outcome]]:
@@ -40,17 +43,10 @@ def outcomes(data: bytes) -> list[list[Outcome]]:
     There is one list per mode, with one entry per depth from 1. The last entry stands for all
     depths too great for `data` to close.
     """
-    known: dict[int, Outcome] = {}
-    table = [[_outcome_from_outside(data, 0, known)]]
-    for entry_mode in (IN_OBJECT, IN_STRING, AFTER_BACKSLASH):
-        by_depth = []
-        at, mode, depth = _run_to_close(data, 0, entry_mode, 1)
-        while mode == OUTSIDE:
-            exit_mode, exit_depth, closed = _outcome_from_outside(data, at, known)
-            by_depth.append((exit_mode, exit_depth, closed + 1))
-            at, mode, depth = _run_to_close(data, at, IN_OBJECT, 1)
-        table.append([*by_depth, (mode, depth, 0)])
-    return table
+    braces = _Braces(data)
+    table = [[braces.outcome_from_outside(0)], braces.by_depth(False), braces.by_depth(True)]
+    backslash_matters = data[:1] in (b"", b"\\", b'"')
+    return [*table, _Braces(data, True).by_depth(True) if backslash_matters else table[IN_STRING]]
 
 
 def outcome_of(table: list[list[Outcome]], mode: int, depth: int) -> Outcome:
@@ -59,37 +55,84 @@ def outcome_of(table: list[list[Outcome]], mode: int, depth: int) -> Outcome:
     return exit_mode, exit_depth + depth - listed_depth, closed
 
 
-def _run_to_close(data: bytes, at: int, mode: int, depth: int) -> tuple[int, int, int]:
-    """Scan from inside an object until it closes or the bytes end."""
-    while at < len(data):
-        if mode == AFTER_BACKSLASH:
-            at, mode = at + 1, IN_STRING
-        at = (_UP_TO_BRACE if mode == IN_OBJECT else _REST_OF_STRING).match(data, at).end()
-        stop = data[at : at + 1]
-        at += len(stop)
-        if stop == b"{":
-            depth += 1
-        elif stop == b"}":
-            depth -= 1
-            if depth == 0:
-                return at, OUTSIDE, 0
-        elif stop == b'"':
-            mode = IN_STRING if mode == IN_OBJECT else IN_OBJECT
-        elif stop == b"\\":
-            mode = AFTER_BACKSLASH
-    return at, mode, depth
-
-
-def _outcome_from_outside(data: bytes, at: int, known: dict[int, Outcome]) -> Outcome:
-    """Scans from different places soon meet at some object's start, so each is scanned once."""
-    exit_mode, exit_depth, closed = OUTSIDE, 0, 0
-    visited = []
-    for start, _, exit_mode, exit_depth in spans(data, at=at):
-        if start in known:
-            exit_mode, exit_depth, closed = known[start]
-            break
-        visited.append((start, exit_mode == OUTSIDE))
-    for start, is_closed in reversed(visited):
-        closed += is_closed
-        known[start] = (exit_mode, exit_depth, closed)
-    return exit_mode, exit_depth, closed
+class _Braces:
+    """The braces of some bytes, in order, and one last entry for the end of the bytes."""
+
+    def __init__(self, data: bytes, after_backslash: bool = False):
+        raw = np.frombuffer(data, np.uint8)
+        found = np.flatnonzero((raw == ord("{")) | (raw == ord("}")))
+        is_escaped = _escaped_bytes(raw, after_backslash)
+        self.ends = [*(found + 1).tolist(), len(raw)]
+        self._steps = [*np.where(raw[found] == ord("{"), 1, -1).tolist(), 0]
+        self._in_string = _string_changes(raw, is_escaped, np.append(found, len(raw)))
+        self._last_string_mode = AFTER_BACKSLASH if is_escaped[-1] else IN_STRING
+        self._known: dict[int, Outcome] = {}
+
+    def run_to_close(self, first: int, in_string: bool, depth: int) -> tuple[int, int, int]:
+        """Scan an object until it closes or the bytes end; give the next index, mode and depth."""
+        steps, changes = self._steps, self._in_string
+        for index in range(first, len(steps)):
+            in_string = changes[in_string][index]
+            if not in_string:
+                depth += steps[index]
+                if not depth:
+                    return index + 1, OUTSIDE, 0
+        return len(steps), self._last_string_mode if in_string else IN_OBJECT, depth
+
+    def objects_from(self, index: int) -> Iterator[tuple[int, int, int, int]]:
+        """From outside, each object's first brace and the result of `run_to_close`."""
+        while index < len(self._steps):
+            first, index = index, index + 1
+            if self._steps[first] > 0:
+                index, mode, depth = self.run_to_close(index, False, 1)
+                yield first, index, mode, depth
+
+    def outcome_from_outside(self, index: int) -> Outcome:
+        """Scans from different places soon meet at some object's start, so each is scanned once."""
+        mode, depth, closed = OUTSIDE, 0, 0
+        visited = []
+        for first, _, mode, depth in self.objects_from(index):
+            if first in self._known:
+                mode, depth, closed = self._known[first]
+                break
+            visited.append((first, mode == OUTSIDE))
+        for first, is_closed in reversed(visited):
+            closed += is_closed
+            self._known[first] = (mode, depth, closed)
+        return mode, depth, closed
+
+    def by_depth(self, in_string: bool) -> list[Outcome]:
+        """The outcomes of entering inside an object at depth 1, 2 and so on."""
+        found = []
+        index, mode, depth = self.run_to_close(0, in_string, 1)
+        while mode == OUTSIDE:
+            exit_mode, exit_depth, closed = self.outcome_from_outside(index)
+            found.append((exit_mode, exit_depth, closed + 1))
+            index, mode, depth = self.run_to_close(index, False, 1)
+        return [*found, (mode, depth, 0)]
+
+
+def _escaped_bytes(raw: np.ndarray, after_backslash: bool) -> np.ndarray:
+    """For each byte, and one past the last, whether an odd run of backslashes precedes it."""
+    follow = np.flatnonzero(np.append(after_backslash, raw == ord("\\")))
+    run_start = np.maximum.accumulate(np.where(np.diff(follow, prepend=-2) > 1, follow, 0))
+    is_escaped = np.zeros(len(raw) + 1, bool)
+    is_escaped[follow[(follow - run_start) % 2 == 0]] = True
+    return is_escaped
+
+
+def _string_changes(
+    raw: np.ndarray, is_escaped: np.ndarray, stops: np.ndarray
+) -> tuple[list[bool], list[bool]]:
+    """Whether each stop is in a string, if the stop before was not and if it was.
+
+    A plain quote enters or leaves a string. After an escaped one a scan is in a string either way.
+    """
+    quotes = np.flatnonzero(raw == ord('"'))
+    passed = np.searchsorted(quotes, stops)
+    passed_before = np.append(0, passed[:-1])
+    escaped_no = np.append(0, np.where(is_escaped[quotes], np.arange(len(quotes)) + 1, 0))
+    last_escaped = np.maximum.accumulate(escaped_no)[passed]
+    is_settled = last_escaped > passed_before
+    if_inside = (passed - np.maximum(last_escaped, passed_before)) % 2 == 0
+    return (if_inside == is_settled).tolist(), if_inside.tolist()

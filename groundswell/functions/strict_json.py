@@ -1,60 +1,48 @@
 """Strict JSON decoding: one wrong type, at any depth, rejects the whole text.
 
 `from_json` alone is no gatekeeper. It takes a number for a string, refuses a quoted number and
-ignores whatever follows the first object. So its result is trusted only where none of that can have
-happened, which holds for nearly all of a healthy feed. Just the remaining texts leave the JVM, to
-be judged value by value.
+ignores whatever follows the first object. So it is given the texts of the regular shape, in which
+none of that can happen and which are nearly all of a healthy feed. Just the remaining texts leave
+the JVM, to be judged value by value.
 """
 
 import json
 import re
+from collections.abc import Callable
 from decimal import Decimal, InvalidOperation
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from groundswell.schema import DOUBLE, LONG, RECORD, TEXT, leaves, struct
+from groundswell.schema import DOUBLE, LONG, RECORD, TEXT, struct
 
-_ENVELOPE = struct(_items=ArrayType(RECORD), _corrupt=TEXT)
-_OPTIONS = {
-    "columnNameOfCorruptRecord": "_corrupt",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
+_CORRUPT = StructField("_corrupt", TEXT)
+_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT.name, "allowSingleQuotes": "false"}
 _VERDICT = struct(record=RECORD, reason=TEXT)
-
-_TEXT_NAMES = {path.rpartition(".")[2] for path, kind in leaves(RECORD).items() if kind == TEXT}
-_GUARDED_NAMES = "|".join([*sorted(_TEXT_NAMES), "_items"])
-_NO_STRING_UNDER_GUARDED_NAME = rf':(?=\s*+[^"n])(?<=(?:{_GUARDED_NAMES})":|\s:)'
-_ESCAPED_LETTER = r"\\u00[5-7]"
 _NUMBER = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 
 
-def parse_sealed(text: Column) -> Column:
-    """Parse `text` as the first item of a list whose second item holds a hash of the text.
+def has_regular_shape(text: Column) -> Column:
+    """Whether a text is one object with only known names, each holding null or its JSON type.
 
-    The hash is found in second place only if the text is exactly one value.
+    Commas, digits and escapes are left for the parser to check.
     """
-    seal = F.xxhash64(text).cast("string")
-    envelope = F.concat(F.lit('{"_items":['), text, F.lit(',{"rsvp_id":'), seal, F.lit("}]}"))
-    return F.from_json(envelope, _ENVELOPE, _OPTIONS)
+    return text.rlike(rf"\A[ \t\r\n]*+{_shape(RECORD)}[ \t\r\n]*+\z")
+
 
+def parse_regular(text: Column) -> Column:
+    """Spark's reading of a text of the regular shape, for `clean_record`; null for other texts."""
+    parsed = F.from_json(text, StructType([*RECORD, _CORRUPT]), _OPTIONS)
+    return F.when(has_regular_shape(text), parsed)
 
-def undoubted_record(text: Column, sealed: Column) -> Column:
-    """The record from `parse_sealed(text)` if strict decoding must agree with it, else null."""
-    record, seal = F.get(sealed["_items"], 0), F.get(sealed["_items"], 1)
-    topics = record["group"]["group_topics"]
-    is_undoubted = (
-        sealed["_corrupt"].isNull()
-        & (seal["rsvp_id"] == F.xxhash64(text))
-        & ~F.exists(topics, F.isnull).eqNullSafe(True)
-        & ~text.rlike(_ESCAPED_LETTER)
-        & ~text.rlike(_NO_STRING_UNDER_GUARDED_NAME)
-    )
-    return F.when(is_undoubted, record)
+
+def clean_record(parsed: Column) -> Column:
+    """The record from `parse_regular`; null if the parser had any complaint."""
+    return F.when(parsed[_CORRUPT.name].isNull(), parsed.dropFields(_CORRUPT.name))
 
 
 def verdict(text: Column) -> Column:
@@ -62,17 +50,28 @@ def verdict(text: Column) -> Column:
 
     @F.arrow_udf(_VERDICT)
     def judge_texts(texts: pa.Array) -> pa.Array:
-        verdicts = [None if text is None else _judge(text) for text in texts.to_pylist()]
+        convert = _converter(RECORD)
+        verdicts = [None if text is None else _judge(text, convert) for text in texts.to_pylist()]
         return pa.array(verdicts, to_arrow_type(_VERDICT))
 
     return judge_texts(text)
 
 
+def _shape(data_type: DataType) -> str:
+    """A pattern for values of the type. It never backtracks, so it takes linear time."""
+    if isinstance(data_type, StructType):
+        members = (rf'{f.name}"\s*+:\s*+(?>{_shape(f.dataType)}|null)' for f in data_type)
+        return rf'\{{\s*+(?:"(?>{"|".join(members)})[,\s]*+)*+\}}'
+    if isinstance(data_type, ArrayType):
+        return rf"\[\s*+(?:{_shape(data_type.elementType)}[,\s]*+)*+\]"
+    return r'"[^"\\]*+(?:\\.[^"\\]*+)*+"' if data_type == TEXT else r"[-0-9][-+.0-9eE]*+"
+
+
 class _BareNumber(str):
     """The digits of a number that stood without quotes."""
 
 
-def _judge(text: str) -> tuple[dict | None, str | None]:
+def _judge(text: str, convert: Callable) -> tuple[dict | None, str | None]:
     try:
         # `int` refuses NaN and Infinity, which the parser would otherwise let through.
         value = json.loads(text, parse_int=_BareNumber, parse_float=_BareNumber, parse_constant=int)
@@ -81,24 +80,48 @@ def _judge(text: str) -> tuple[dict | None, str | None]:
     if not isinstance(value, dict):
         return None, "malformed" if text.strip(" \t\r\n") else "blank"
     try:
-        return _typed(value, RECORD), None
+        return convert(value), None
     except (TypeError, InvalidOperation):
         return None, "wrong_type"
 
 
-def _typed(value: object, data_type: DataType) -> object:
-    if value is None:
-        return None
-    if isinstance(data_type, StructType) and isinstance(value, dict):
-        return {field.name: _typed(value.get(field.name), field.dataType) for field in data_type}
-    if isinstance(data_type, ArrayType) and isinstance(value, list) and None not in value:
-        return [_typed(item, data_type.elementType) for item in value]
-    if data_type == TEXT and type(value) is str:
-        return value.encode(errors="replace")
-    if isinstance(value, str) and _NUMBER.fullmatch(value):
-        if data_type == DOUBLE:
-            return float(value)
-        number = Decimal(value)
-        if data_type == LONG and -(2**63) <= number < 2**63 and number == int(number):
-            return int(number)
-    raise TypeError(f"not a {data_type.typeName()}")
+def _converter(data_type: DataType) -> Callable:
+    """A function from a parsed value to a value of the type; it raises TypeError on a mismatch."""
+    if isinstance(data_type, StructType):
+        fields = {field.name: _converter(field.dataType) for field in data_type}
+        return lambda value: {
+            name: fields[name](inner)
+            for name, inner in _expect(dict, value).items()
+            if name in fields and inner is not None
+        }
+    if isinstance(data_type, ArrayType):
+        convert = _converter(data_type.elementType)
+        return lambda value: [convert(item) for item in _expect(list, value)]
+    return {TEXT: _to_text, DOUBLE: _to_double, LONG: _to_long}[data_type]
+
+
+def _expect(kind: type, value: Any) -> Any:
+    if type(value) is not kind:
+        raise TypeError(f"not a {kind.__name__}")
+    return value
+
+
+def _digits(value: object) -> str:
+    if not (isinstance(value, str) and _NUMBER.fullmatch(value)):
+        raise TypeError("not a number")
+    return value
+
+
+def _to_text(value: object) -> bytes:
+    return _expect(str, value).encode(errors="replace")
+
+
+def _to_double(value: object) -> float:
+    return float(_digits(value))
+
+
+def _to_long(value: object) -> int:
+    number = Decimal(_digits(value))
+    if not (-(2**63) <= number < 2**63 and number == int(number)):
+        raise TypeError("not a whole number of 64 bits")
+    return int(number)

@@ -45,7 +45,7 @@ def find_boosts(
     from accounts with any sign. The bar is set so that natural bursts, all together, are expected
     to raise at most `false_alarms` flags.
     """
-    is_suspect = F.expr(" OR ".join(SIGNS))
+    suspect_rows = F.when(F.expr(" OR ".join(SIGNS)), F.col("yes_rows")).otherwise(0)
     bursts = materialize(
         _accounts_with_signs(answers)
         .groupBy(*_BURST)
@@ -53,7 +53,7 @@ def find_boosts(
             F.count("*").alias("accounts"),
             F.floor(F.log2(F.count("*"))).alias("size_class"),
             (rule.weight * F.sum("yes_rows")).alias("added_score"),
-            (rule.weight * F.sum(F.col("yes_rows") * is_suspect.cast("int"))).alias("suspect_score"),
+            (rule.weight * F.sum(suspect_rows)).alias("suspect_score"),
             *(F.count_if(sign).alias(sign) for sign in SIGNS),
         )
     )
@@ -109,7 +109,7 @@ def _accounts_with_signs(answers: DataFrame) -> DataFrame:
 
 
 def _herds(visits: DataFrame) -> DataFrame:
-    """The witnesses that more of a burst's accounts name than the sizes of the two would explain."""
+    """The witnesses that more of a burst's accounts name than the sizes of the two explain."""
     herds = visits.groupBy(*_BURST, "witness").count().where(F.col("count") >= LEAST_ACCOMPLICES)
     sizes = visits.groupBy(*_BURST).agg(F.count("*").alias("accounts"))
     everyone = visits.agg(F.count_distinct("member_id")).scalar()

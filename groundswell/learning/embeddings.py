@@ -2,79 +2,108 @@
 
 Vectors start at random. Each pass averages them along the walk topic - group - member - group -
 topic, so a topic ends up with a random projection of where such walks lead from it (Chen et al.,
-"Fast and Accurate Network Embeddings via Very Sparse Random Projection", 2019). Averages are partial
-sums, so neither a popular topic nor a busy member is a hot spot, and no pairs of topics are formed.
+"Fast and Accurate Network Embeddings via Very Sparse Random Projection", 2019). Averages are
+partial sums, so neither a popular topic nor a busy member is a hot spot, and no pairs of topics are
+formed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.records import each_topic, has, is_yes
 from groundswell.operators.propagation import Links
 from groundswell.operators.ranking import top
-from groundswell.storage import materialize
+from groundswell.session import fixed_partitioning
+from groundswell.storage import materialize, measure
 
 DIMENSIONS = 32
 PASSES = 2
 MOST_SUBJECTS = 10_000
+SUBJECTS_AT_A_TIME = 256
 
 
-def embed_topics(answers: DataFrame, dimensions: int = DIMENSIONS, passes: int = PASSES) -> DataFrame:
+def embed_topics(
+    answers: DataFrame, dimensions: int = DIMENSIONS, passes: int = PASSES
+) -> DataFrame:
     """Each `topic` that a group lists, with an `embedding` of length 1."""
     answers = answers.where(has("group_id"))
-    listings = materialize(answers.select(each_topic(), "group_id").distinct())
+    listings = measure(answers.select(each_topic(), "group_id").distinct())
+    visits = measure(_visits(answers, listings.rows))
+    axes = [f"axis_{n}" for n in range(dimensions)]
+    means = [F.expr(f"sum({axis}) / count(*) AS {axis}") for axis in axes]
+    noise = (f"xxhash64(topic, '{axis}') / pow(2, 63) AS {axis}" for axis in axes)
+    vectors = listings.rows.select("topic").distinct().selectExpr("topic AS node", *noise)
+    with fixed_partitioning(answers.sparkSession, max(listings.row_count, visits.row_count)):
+        walk = [
+            Links(listings.rows.toDF("node", "target")),
+            Links(visits.rows.toDF("node", "target")),
+            Links(visits.rows.toDF("target", "node")),
+            Links(listings.rows.toDF("target", "node")),
+        ]
+        for _ in range(passes):
+            for links in walk:
+                vectors = links.carry(vectors).groupBy("node").agg(*means)
+            vectors = materialize(vectors)
+    return _as_directions(vectors, axes)
+
+
+def nearest_topics(embeddings: DataFrame, subjects: DataFrame, size: int = 5) -> DataFrame:
+    """For each `topic` of `subjects`, the `size` most similar of all topics, found exactly.
+
+    The subjects' vectors go to every task, which keeps only its own best for each.
+    """
+    wanted = embeddings.join(subjects, "topic", "left_semi").limit(MOST_SUBJECTS + 1).toArrow()
+    if len(wanted) > MOST_SUBJECTS:
+        raise ValueError(f"neighbours can be found for at most {MOST_SUBJECTS} topics at a time")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            by_name = batch.sort_by("topic")
+            for some in wanted.to_batches(SUBJECTS_AT_A_TIME):
+                # One more than asked for, as a subject also finds itself.
+                yield from _best_matches(some, by_name, size + 1)
+
+    pairs = embeddings.mapInArrow(search, "topic string, related string, cosine double")
+    return top(pairs.where("topic != related"), size, ["topic"], [F.desc("cosine"), "related"])
+
+
+def _visits(answers: DataFrame, listings: DataFrame) -> DataFrame:
+    """Groups and their visitors. Each is also its own, so walks go on where it has no members."""
     members = answers.where(is_yes() & has("member_id")).select("group_id", "member_id")
-    # Each group is also its own visitor, so that walks go on from groups without members.
     hosts = listings.selectExpr("group_id", "group_id AS host")
     visits = members.unionByName(hosts, allowMissingColumns=True).distinct()
-    visits = materialize(visits.select("group_id", F.xxhash64("member_id", F.isnull("host"), "host")))
-    walk = [
-        Links(listings.toDF("node", "target")),
-        Links(visits.toDF("node", "target")),
-        Links(visits.toDF("target", "node")),
-        Links(listings.toDF("target", "node")),
-    ]
-    axes = [f"axis_{n}" for n in range(dimensions)]
-    means = [(F.sum(axis) / F.count("*")).alias(axis) for axis in axes]
-    noise = (f"xxhash64(topic, '{axis}') / pow(2, 63) AS {axis}" for axis in axes)
-    vectors = listings.select("topic").distinct().selectExpr("topic AS node", *noise)
-    for links in walk * passes:
-        vectors = links.carry(vectors).groupBy("node").agg(*means)
-    vectors = materialize(vectors)
+    return visits.selectExpr("group_id", "xxhash64(member_id, host IS NULL, host) AS visitor")
+
 
-    # What all walks have in common tells topics apart no more than their vectors' lengths do.
-    common = vectors.agg(*means).fillna(0).first()
+def _as_directions(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Take away what all vectors have in common, and scale the rest to length 1."""
+    common = vectors.agg(*(F.avg(axis).alias(axis) for axis in axes)).fillna(0).first()
     centred = F.array(*(F.col(axis) - common[axis] for axis in axes))
-    length = "sqrt(aggregate(centred, 0D, (total, x) -> total + x * x))"
+    length = F.expr("sqrt(aggregate(centred, 0D, (total, x) -> total + x * x))")
+    scaled = "transform(centred, x -> nvl(try_divide(x, length), 0D))"
     return (
         vectors.select("node", centred.alias("centred"))
-        .withColumn("length", F.expr(length))
-        .selectExpr("node AS topic", "transform(centred, x -> nvl(try_divide(x, length), 0D)) embedding")
+        .withColumn("length", length)
+        .selectExpr("node AS topic", f"{scaled} AS embedding")
     )
 
 
-def nearest_topics(embeddings: DataFrame, subjects: DataFrame, size: int = 5) -> DataFrame:
-    """For each `topic` of `subjects`, the `size` most similar of all topics, found exactly."""
-    wanted = embeddings.join(subjects, "topic", "left_semi").limit(MOST_SUBJECTS + 1).toArrow()
-    if len(wanted) > MOST_SUBJECTS:
-        raise ValueError(f"neighbours can be found for at most {MOST_SUBJECTS} topics at a time")
-    names, vectors = wanted["topic"].combine_chunks(), np.array(wanted["embedding"].to_pylist())
-
-    def best_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches if len(names) else ():
-            batch = batch.sort_by("topic")
-            others = batch["embedding"].flatten().to_numpy().reshape(len(batch), -1)
-            cosines = (vectors @ others.T).round(9)
-            best = np.argsort(-cosines, axis=1, kind="stable")[:, : size + 1]
-            subject = np.repeat(np.arange(len(names)), best.shape[1])
-            found = [names.take(subject), batch["topic"].take(best.ravel())]
-            yield pa.record_batch(
-                [*found, cosines[subject, best.ravel()]], ["topic", "related", "cosine"]
-            )
-
-    pairs = embeddings.mapInArrow(best_in_batch, "topic string, related string, cosine double")
-    return top(pairs.where("topic != related"), size, ["topic"], [F.desc("cosine"), "related"])
+def _best_matches(
+    subjects: pa.RecordBatch, others: pa.RecordBatch, size: int
+) -> Iterator[pa.RecordBatch]:
+    """Every subject's best match, then its second best, and so on; of equals, the earlier row."""
+    if not (len(subjects) and len(others)):
+        return
+    left, right = (
+        side["embedding"].flatten().to_numpy().reshape(len(side), -1) for side in (subjects, others)
+    )
+    cosines, each = (left @ right.T).round(9), np.arange(len(subjects))
+    for _ in range(min(size, len(others))):
+        best = cosines.argmax(axis=1)
+        found = [subjects["topic"], others["topic"].take(best), cosines[each, best]]
+        yield pa.record_batch(found, ["topic", "related", "cosine"])
+        cosines[each, best] = -np.inf

@@ -59,7 +59,7 @@ def _weighted_mean() -> Column:
 
 def _summary(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The mean and weight of each cell of the finest grid that has few enough occupied cells."""
-    grids = [F.expr(f"array(floor(x / {s}), floor(y / {s}), floor(z / {s}))") for s in _CELL_SIDES_KM]
+    grids = [F.array(*(F.floor(F.col(axis) / side) for axis in _AXES)) for side in _CELL_SIDES_KM]
     occupied = points.agg(*(F.approx_count_distinct(F.xxhash64(g), 0.1) for g in grids)).first()
     grid = next((g for g, cells in zip(grids, occupied) if cells <= SUMMARY_CELLS), grids[-1])
     cells = sorted(points.groupBy(grid).agg(_weighted_mean(), F.sum("weight")).collect())
@@ -96,7 +96,8 @@ def _squared_distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def _best_start(cells: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> np.ndarray:
     random = np.random.default_rng(seed)
-    starts = [_refine(cells, weights, _seed(cells, weights, clusters, random)) for _ in range(SEEDINGS)]
+    seedings = (_seed(cells, weights, clusters, random) for _ in range(SEEDINGS))
+    starts = [_refine(cells, weights, centres) for centres in seedings]
     return min(starts, key=lambda centres: weights @ _squared_distances(cells, centres).min(axis=1))
 
 

@@ -24,7 +24,8 @@ def fit_chance(rows: DataFrame, features: Sequence[Column], label: str) -> Colum
     total, true = rows.agg(F.count("*"), F.count_if(label)).first()
     if true in (0, total):
         return F.lit((true + 1) / (total + 2))
-    model = LogisticRegression(regParam=RIDGE, tol=1e-4).fit(rows.select(*_example(features, label)))
+    examples = rows.select(*_example(features, label))
+    model = LogisticRegression(regParam=RIDGE, tol=1e-4).fit(examples)
     return 1 / (1 + F.exp(-_linear(features, model.coefficients, model.intercept)))
 
 

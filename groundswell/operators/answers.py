@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.decay import is_finite
-from groundswell.functions.records import is_scorable, joined, unscorable_reason
+from groundswell.functions.records import has, is_scorable, is_yes, joined, unscorable_reason
 from groundswell.schema import ARCHIVE_COLUMNS, SERVICES, leaves
 
 _COLUMN_NAMES = {
@@ -69,8 +69,10 @@ def short_records(answers: DataFrame) -> DataFrame:
 
 
 def unscorable(answers: DataFrame) -> DataFrame:
-    """The yes answers that cannot be scored, with the `reason`."""
-    return answers.withColumn("reason", unscorable_reason()).where("reason IS NOT NULL")
+    """The yes answers that cannot be scored, with the `reason` and the ids that trace them."""
+    ids = ("message_id", "arrived_at", "rsvp_id", "member_id", "group_id", "event_id", "mtime")
+    incomplete = answers.where(is_yes() & ~has("mtime", "event_id"))
+    return incomplete.select(*ids, unscorable_reason().alias("reason"))
 
 
 def wire_record() -> Column:

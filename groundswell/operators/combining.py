@@ -1,40 +1,55 @@
 """Aggregation within each task, for streams in which a `groupBy` would keep state."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+# The Arrow batches, of 10,000 rows by default, that a task reduces at a time.
+BATCHES_IN_MEMORY = 50
 
-def combine_in_tasks(
+
+def partial_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, str]
 ) -> DataFrame:
-    """Reduce each task's rows to one per key.
+    """Reduce each stretch of a task's rows to one per key, without a shuffle.
 
     `totals` maps columns to 'sum', 'min' or 'max'; the others come from the first row by `order`.
     """
-    functions = {name: totals.get(name, "first") for name in rows.columns if name not in keys}
-
-    def reduced(table: pa.Table) -> pa.Table:
-        keep_nulls = pc.ScalarAggregateOptions(skip_nulls=False)
-        groups = table.sort_by([(name, "ascending") for name in order]).group_by(
-            list(keys), use_threads=False
-        )
-        result = groups.aggregate([(name, f, keep_nulls) for name, f in functions.items()])
-        renamed = result.rename_columns({f"{name}_{f}": name for name, f in functions.items()})
-        return renamed.select(table.column_names)
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [reduced(pa.table(batch)) for batch in batches]
-        if parts:
-            yield from reduced(pa.concat_tables(parts)).to_batches()
+        for stretch in batched(batches, BATCHES_IN_MEMORY):
+            yield from _reduced(pa.Table.from_batches(stretch), keys, order, totals).to_batches()
 
-    return rows.mapInArrow(combine, rows.schema)
+    return rows.mapInArrow(combine, rows.schema.toNullable())
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key in each trigger. A hot key is reduced before the shuffle."""
-    return combine_in_tasks(
-        combine_in_tasks(rows, keys, order, {}).repartition(*keys), keys, order, {}
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if candidates := list(batches):
+            yield from _reduced(pa.Table.from_batches(candidates), keys, order, {}).to_batches()
+
+    candidates = partial_totals(rows, keys, order, {}).repartition(*keys)
+    return candidates.mapInArrow(pick, candidates.schema)
+
+
+def _reduced(
+    table: pa.Table, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, str]
+) -> pa.Table:
+    ranked = pc.sort_indices(table, [(name, "ascending") for name in order])
+    ranks = np.empty(len(table), np.int64)
+    ranks[ranked.to_numpy()] = np.arange(len(table))
+    groups = table.append_column("_rank", [ranks]).group_by(list(keys), use_threads=False)
+    summary = groups.aggregate([("_rank", "min"), *totals.items()])
+    firsts = table.take(ranked.take(summary["_rank_min"]))
+    return pa.table(
+        {
+            name: summary[f"{name}_{totals[name]}"] if name in totals else firsts[name]
+            for name in table.column_names
+        }
     )

@@ -6,7 +6,7 @@ few passes even for long chains.
 """
 
 from collections.abc import Iterator
-from itertools import islice
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,28 +15,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.operators.skew import lookup
-from groundswell.storage import materialize
+from groundswell.storage import materialize, materialize_as_table
 
 # The Arrow batches of links that a task holds in memory at once.
 BATCHES_IN_MEMORY = 100
 
 
-def connected_components(links: DataFrame, batches_in_memory: int = BATCHES_IN_MEMORY) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """From a table of two columns, each linked `node` with the least node of its component, `root`.
 
     Roots themselves get no row.
     """
-
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while some := list(islice(batches, batches_in_memory)):
-            yield from _local_stars(pa.Table.from_batches(some)).to_batches()
-
     links = links.toDF("node", "root")
     while True:
-        links = materialize(links.distinct().mapInArrow(contract, links.schema.toNullable()))
+        links = materialize(links.distinct().mapInArrow(_contract, links.schema.toNullable()))
         if _is_settled(links):
             return links
-        links = _small_star(materialize(_large_star(links)))
+        links = _small_star(materialize_as_table(_large_star(links)))
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for stretch in batched(batches, BATCHES_IN_MEMORY):
+        yield from _local_stars(pa.Table.from_batches(stretch)).to_batches()
 
 
 def _local_stars(links: pa.Table) -> pa.Table:

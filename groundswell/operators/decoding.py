@@ -10,6 +10,9 @@ from groundswell.functions.avro import from_payload, to_payload
 from groundswell.operators.answers import to_answers, wire_record
 from groundswell.schema import RECORD
 
+# Headers that other producers put before an Avro record: the bytes they start with, and their size.
+FOREIGN_HEADERS = {"registry_header": (b"\x00", 5), "single_object_header": (b"\xc3\x01", 10)}
+
 
 def decode_json(rows: DataFrame, text: str = "body") -> DataFrame:
     """Add `record` and `reason`, of which exactly one is null.
@@ -17,12 +20,13 @@ def decode_json(rows: DataFrame, text: str = "body") -> DataFrame:
     The reason is 'blank', 'malformed' (not exactly one JSON object) or 'wrong_type' (some known
     field, at any depth). Unknown names are ignored, and of a repeated name the last counts.
     """
-    body, undoubted = F.coalesce(text, F.lit("")), F.col("_undoubted")
+    body, clean = F.coalesce(text, F.lit("")), F.col("_clean")
     decoded = (
-        rows.withColumn("_sealed", strict_json.parse_sealed(body))
-        .withColumn("_undoubted", strict_json.undoubted_record(body, F.col("_sealed")))
-        .withColumn("_verdict", strict_json.verdict(F.when(undoubted.isNull(), body)))
-        .withColumn("record", F.coalesce(undoubted, "_verdict.record"))
+        fence(rows, text)
+        .withColumn("_parsed", strict_json.parse_regular(body))
+        .withColumn("_clean", strict_json.clean_record(F.col("_parsed")))
+        .withColumn("_verdict", strict_json.verdict(F.when(clean.isNull(), body)))
+        .withColumn("record", F.coalesce(clean, "_verdict.record"))
         .select(*rows.columns, "record", "_verdict.reason")
     )
     return fence(decoded, "record", "reason")
@@ -33,6 +37,34 @@ def decode_avro(messages: DataFrame, fields: Iterable[str] = RECORD.names) -> Da
     return fence(messages.withColumn("record", from_payload("payload", fields)), "record")
 
 
+def decode_foreign(messages: DataFrame) -> DataFrame:
+    """Try other formats on payloads that are not plain Avro; add `payload_format` and `record`.
+
+    The format is one of `FOREIGN_HEADERS` or 'json'; without a record, 'empty' or 'unreadable'.
+    """
+    payload = F.col("payload")
+
+    def behind(header: str) -> Column:
+        magic, size = FOREIGN_HEADERS[header]
+        rest = F.substr(payload, F.lit(size + 1))
+        found = F.struct(F.lit(header).alias("name"), rest.alias("rest"))
+        return F.when(F.substring(payload, 1, len(magic)) == F.lit(magic), found)
+
+    headed = F.coalesce(*map(behind, FOREIGN_HEADERS))
+    tried = decode_json(messages.withColumn("body", F.make_valid_utf8(payload.cast("string"))))
+    payload_format = (
+        F.when(F.isnotnull("_unwrapped"), headed["name"])
+        .when(F.isnotnull("record"), "json")
+        .when(F.octet_length(payload) > 0, "unreadable")
+        .otherwise("empty")
+    )
+    return tried.withColumn("_unwrapped", from_payload(headed["rest"])).select(
+        *messages.columns,
+        payload_format.alias("payload_format"),
+        F.coalesce("_unwrapped", "record").alias("record"),
+    )
+
+
 def with_decoded_fields(messages: DataFrame, *fields: str) -> DataFrame:
     """Add the dotted paths in `fields` as flat columns, null where `payload` is invalid."""
     return to_answers(decode_avro(messages, fields))
@@ -55,6 +87,9 @@ def record_fingerprint() -> Column:
 
 
 def fence(rows: DataFrame, *names: str) -> DataFrame:
-    """Keep filters on costly columns from being pushed down, where they would decode again."""
+    """The same rows, but Spark moves no work on the columns `names` below this point.
+
+    It would copy a costly expression into every filter on its result, and every branch of a union.
+    """
     others = [name for name in rows.columns if name not in names]
     return rows.select(*others, F.inline(F.array(F.struct(*names))))

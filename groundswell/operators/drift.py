@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from groundswell.functions.strict_json import has_regular_shape
+from groundswell.operators.decoding import fence
 from groundswell.schema import RECORD
 from groundswell.session import temporary_settings
 from groundswell.storage import materialize
@@ -24,11 +26,13 @@ def unknown_fields(lines: DataFrame) -> DataFrame:
     """Per `field_path` and `json_type` of an unknown name, how many lines have it and when.
 
     Every line that is exactly one JSON object counts, even if a known field has the wrong type.
+    Lines of the regular shape have no unknown names, so they are not parsed at all.
     """
+    irregular = fence(lines, "body").where(~has_regular_shape(F.col("body")))
     findings = F.array_distinct(F.flatten(F.array_compact(F.array(*_findings(RECORD)))))
     with temporary_settings(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
         return materialize(
-            _with_document(lines)
+            _with_document(irregular)
             .select("arrived_at", F.inline(findings))
             .groupBy("field_path", "json_type")
             .agg(

@@ -10,25 +10,32 @@ feed. So connections are split into segments that are scanned in parallel:
    shuffled again.
 """
 
-from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import ArrayType, BooleanType
 
 from groundswell.functions import braces
 from groundswell.functions.times import floor_div
 from groundswell.schema import BYTES, INSTANT, INT, LONG, struct
 from groundswell.storage import materialize
 
-SEGMENT_CHUNKS = 256
+SEGMENT_CHUNKS = 1024
 
 _SEGMENT = ["connection_id", "segment_no"]
 _OBJECT = ["connection_id", "object_no"]
+_SUMMARY = struct(
+    connection_id=LONG,
+    segment_no=LONG,
+    objects_before=LONG,
+    size=LONG,
+    outcomes=ArrayType(ArrayType(ArrayType(LONG))),
+)
 _ENTRY = struct(
     connection_id=LONG, segment_no=LONG, mode=INT, depth=LONG, object_no=LONG, start_byte=LONG
 )
@@ -55,30 +62,22 @@ def cut_pieces(chunks: DataFrame, segment_chunks: int = SEGMENT_CHUNKS) -> DataF
     `opens` and `closes` say whether a piece holds the object's first and last byte. To continue a
     connection, give one of its first rows an `objects_before`, from which numbering goes on.
     """
-    objects_before = F.max("objects_before") if "objects_before" in chunks.columns else F.lit(0)
-    segments = (
-        chunks.withColumn("segment_no", floor_div(F.col("chunk_no"), segment_chunks))
-        .repartition(*_SEGMENT)
-        .groupBy(*_SEGMENT)
-        .agg(
-            F.expr("sort_array(collect_list(struct(chunk_no, arrived_at, body))) AS chunks"),
-            objects_before.alias("objects_before"),
-        )
-    )
-
-    @F.udf("struct<size: long, outcomes: array<array<array<long>>>>", useArrow=True)
-    def summarise(bodies: list[bytes]) -> tuple:
-        data = b"".join(bodies)
-        return len(data), [[list(outcome) for outcome in row] for row in braces.outcomes(data)]
-
+    objects_before = F.col("objects_before") if "objects_before" in chunks.columns else F.lit(0)
+    segments = chunks.select(
+        "connection_id",
+        floor_div(F.col("chunk_no"), segment_chunks).alias("segment_no"),
+        "chunk_no",
+        "arrived_at",
+        "body",
+        objects_before.cast("long").alias("objects_before"),
+    ).groupBy(*_SEGMENT)
     entries = (
-        segments.select(*_SEGMENT, "objects_before", summarise("chunks.body").alias("summary"))
+        segments.applyInArrow(_summarise_segment, _SUMMARY)
         .repartition("connection_id")
         .sortWithinPartitions(*_SEGMENT)
         .mapInArrow(_walk_summaries, _ENTRY)
     )
-    # The hint brings the entries to the bytes, which Spark's size estimate might get the wrong way.
-    return segments.join(entries.hint("shuffle_hash"), _SEGMENT).mapInArrow(_cut_segments, _PIECE)
+    return segments.cogroup(entries.groupBy(*_SEGMENT)).applyInArrow(_cut_segment, _PIECE)
 
 
 def complete_objects(pieces: DataFrame) -> DataFrame:
@@ -111,8 +110,8 @@ def frame_texts(rows: DataFrame, text: str = "body") -> DataFrame:
 
     @F.udf("array<string>", useArrow=True)
     def objects_in(data: bytes) -> list[str]:
-        closed = (span for span in braces.spans(data) if span[2] == braces.OUTSIDE)
-        return [data[start:end].decode(errors="replace") for start, end, _, _ in closed]
+        closed = (span for span in braces.spans(data) if span.mode == braces.OUTSIDE)
+        return [data[span.start : span.end].decode(errors="replace") for span in closed]
 
     others = [name for name in rows.columns if name != text]
     objects = F.posexplode(objects_in(F.col(text).cast("binary"))).alias("index", "object_text")
@@ -124,47 +123,44 @@ def _closing_pieces(pieces: DataFrame) -> DataFrame:
     return pieces.where("closes AND NOT opens").select(*_OBJECT)
 
 
+def _summarise_segment(chunks: pa.Table) -> pa.Table:
+    data = b"".join(chunks.sort_by("chunk_no")["body"].to_pylist())
+    summary = {name: chunks[name][:1] for name in _SEGMENT} | {
+        "objects_before": [pc.max(chunks["objects_before"])],
+        "size": [len(data)],
+        "outcomes": [braces.outcomes(data)],
+    }
+    return pa.table(summary, schema=to_arrow_schema(_SUMMARY))
+
+
 def _walk_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     connection = None
     for batch in batches:
         entries = []
         for segment in batch.to_pylist():
             if segment["connection_id"] != connection:
-                connection = segment["connection_id"]
+                connection, object_no = segment["connection_id"], segment["objects_before"] + 1
                 mode, depth, start_byte = braces.OUTSIDE, 0, 0
-                object_no = (segment["objects_before"] or 0) + 1
             entries.append((connection, segment["segment_no"], mode, depth, object_no, start_byte))
-            mode, depth, closed = braces.outcome_of(segment["summary"]["outcomes"], mode, depth)
+            mode, depth, closed = braces.outcome_of(segment["outcomes"], mode, depth)
             object_no += closed
-            start_byte += segment["summary"]["size"]
-        yield _record_batch(entries, _ENTRY)
-
-
-def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for index in range(batch.num_rows):
-            (segment,) = batch.slice(index, 1).to_pylist()
-            yield _record_batch(list(_cut_segment(segment)), _PIECE)
-
-
-def _cut_segment(segment: dict) -> Iterator[tuple]:
-    chunks = segment["chunks"]
-    data = b"".join(chunk["body"] for chunk in chunks)
-    chunk_ends = list(accumulate(len(chunk["body"]) for chunk in chunks))
-    spans = braces.spans(data, segment["mode"], segment["depth"])
-    for index, (start, end, mode_after, _) in enumerate(spans):
-        last_chunk = chunks[bisect_left(chunk_ends, end)]
-        yield (
-            segment["connection_id"],
-            segment["object_no"] + index,
-            segment["start_byte"] + start,
-            data[start:end],
-            last_chunk["chunk_no"],
-            last_chunk["arrived_at"],
-            index > 0 or segment["mode"] == braces.OUTSIDE,
-            mode_after == braces.OUTSIDE,
-        )
-
-
-def _record_batch(rows: list[tuple], schema: StructType) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(to_arrow_schema(schema))))
+            start_byte += segment["size"]
+        yield pa.RecordBatch.from_struct_array(pa.array(entries, to_arrow_type(_ENTRY)))
+
+
+def _cut_segment(chunks: pa.Table, entries: pa.Table) -> pa.Table:
+    chunks, (entry,) = chunks.sort_by("chunk_no"), entries.to_pylist()
+    data = b"".join(chunks["body"].to_pylist())
+    spans = list(braces.spans(data, entry["mode"], entry["depth"]))
+    starts, ends, modes_after, _ = np.array(spans, np.int64).reshape(-1, 4).T
+    chunk_ends = pc.binary_length(chunks["body"]).to_numpy().cumsum()
+    last_chunks = chunks.drop_columns("body").take(np.searchsorted(chunk_ends, ends))
+    index = np.arange(len(spans))
+    pieces = {name: last_chunks[name] for name in ("connection_id", "chunk_no", "arrived_at")} | {
+        "object_no": entry["object_no"] + index,
+        "start_byte": entry["start_byte"] + starts,
+        "body": [data[span.start : span.end] for span in spans],
+        "opens": (index > 0) | (entry["mode"] == braces.OUTSIDE),
+        "closes": modes_after == braces.OUTSIDE,
+    }
+    return pa.table(pieces, schema=to_arrow_schema(_PIECE))

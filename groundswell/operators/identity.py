@@ -18,8 +18,10 @@ def persons(answers: DataFrame) -> DataFrame:
     listed = members.unpivot("member_id", list(SERVICES), *_ACCOUNT)
     claims = materialize(listed.where("trim(identifier) != ''").distinct())
     # Linking each claimant to the least one connects them as well as linking every pair would.
-    owners = claims.groupBy(*_ACCOUNT).agg(F.min("member_id").alias("least"), F.count("*").alias("n"))
-    links = lookup(claims, owners.where("n > 1"), _ACCOUNT, spread_by="member_id")
+    owners = claims.groupBy(*_ACCOUNT).agg(
+        F.min("member_id").alias("least"), F.count("*").alias("claimants")
+    )
+    links = lookup(claims, owners.where("claimants > 1"), _ACCOUNT, spread_by="member_id")
     roots = connected_components(links.select("member_id", "least")).toDF("member_id", "root")
     return (
         members.select("member_id")

@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.records import has
-from groundswell.operators.skew import fits_broadcast, lookup
+from groundswell.functions.times import HOUR_MS
+from groundswell.operators.ordered import with_previous, with_running_total
+from groundswell.operators.skew import BROADCAST_BYTES, lookup
 from groundswell.schema import STORED_OFFSETS
+from groundswell.storage import materialize, measure
+
+_READER = ["consumer_name", "partition_no"]
 
 
 def positions(stored_offsets: DataFrame) -> DataFrame:
@@ -44,10 +49,10 @@ def lag(messages: DataFrame, stored_offsets: DataFrame) -> DataFrame:
             F.min("arrived_at").alias("oldest"),
         )
     )
-    consumers = stored_offsets.select("consumer_name").distinct()
-    if not fits_broadcast(consumers):
+    consumers = measure(stored_offsets.select("consumer_name").distinct())
+    if consumers.byte_count > BROADCAST_BYTES:
         raise ValueError("too many consumers to list each of them for every partition")
-    everyone = consumers.agg(F.collect_list("consumer_name")).scalar()
+    everyone = consumers.rows.agg(F.collect_list("consumer_name")).scalar()
     is_pending = F.expr("stored_offset IS NULL OR end > stored_offset")
     return (
         stretches.withColumn("everyone", everyone)
@@ -62,6 +67,36 @@ def lag(messages: DataFrame, stored_offsets: DataFrame) -> DataFrame:
     )
 
 
+def rewinds(messages: DataFrame, stored_offsets: DataFrame) -> DataFrame:
+    """Each step back of a consumer's position, with the messages that it must handle again.
+
+    Offsets have gaps, so those are counted: as the difference of the two positions' ranks.
+    """
+    steps = materialize(
+        stored_offsets.where(has("offset_no"))
+        .groupBy(*_READER, F.unix_micros("stored_at").alias("stored_us"))
+        .agg(F.max("offset_no").alias("offset_no"))
+    )
+    ends = materialize(
+        with_previous(steps, _READER, "stored_us", "offset_no", width=HOUR_MS * 1000)
+        .where("offset_no < previous.offset_no")
+        .withColumn("offset_no", F.explode(F.array("offset_no", "previous.offset_no")))
+    )
+    place = ["partition_no", "offset_no"]
+    points = messages.selectExpr(*place, "1L AS messages").union(ends.selectExpr(*place, "0L"))
+    counted = points.groupBy(*place).agg(F.sum("messages").alias("messages"))
+    ranks = with_running_total(counted, ["partition_no"], "offset_no", "messages", "rank")
+    return (
+        ends.join(ranks, place)
+        .groupBy(*_READER, F.timestamp_micros("stored_us").alias("rewound_at"))
+        .agg(
+            F.max("offset_no").alias("from_offset"),
+            F.min("offset_no").alias("to_offset"),
+            (F.max("rank") - F.min("rank")).alias("replayed_messages"),
+        )
+    )
+
+
 def advance(stored_offsets: DataFrame, handled: DataFrame, consumer: str) -> DataFrame:
     """The stored offsets, and a row for the last handled message of each partition.
 

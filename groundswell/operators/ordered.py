@@ -47,6 +47,21 @@ def with_row_number(
     return _carry(rows, keys, order, width, rows_before, position.alias(name))
 
 
+def with_running_total(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    value: str,
+    name: str,
+    width: int = BLOCK_WIDTH,
+) -> DataFrame:
+    """Add `name`: the sum of `value`, which has no nulls, up to and including the row."""
+    blocks, in_block = _windows(keys, order)
+    total_before = F.sum(F.sum(value)).over(blocks) - F.sum(value)
+    total_so_far = F.col("_carried") + F.sum(value).over(in_block)
+    return _carry(rows, keys, order, width, total_before, total_so_far.alias(name))
+
+
 def with_running_max(
     rows: DataFrame,
     keys: Sequence[str],

@@ -1,9 +1,9 @@
 """Exact overlaps between sets, without pairing up all the sets that share an element.
 
-Input is a stored table of distinct memberships, `set_id` and `element`. `overlapping_pairs` uses prefix
-filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008): a set that
-must share k elements with a partner can ignore its k - 1 most common ones when looking for it. So
-an element that a large share of all sets have in common proposes no pairs by itself.
+Input is a stored table of distinct memberships, `set_id` and `element`. `overlapping_pairs` uses
+prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008): a
+set that must share k elements with a partner can ignore its k - 1 most common ones when looking for
+it. So an element that a large share of all sets have in common proposes no pairs by itself.
 """
 
 from fractions import Fraction
@@ -58,8 +58,11 @@ def neighbour_counts(memberships: DataFrame) -> DataFrame:
     its other elements are followed, to find neighbours beyond those.
     """
     ranked = _with_element_rank(memberships)
-    commonest = ranked.groupBy("set_id").agg(F.expr("max(struct(frequency, element)) AS most"))
-    commonest = commonest.selectExpr("set_id", "most.element AS main", "most.frequency - 1 AS count")
+    commonest = (
+        ranked.groupBy("set_id")
+        .agg(F.expr("max(struct(frequency, element)) AS most"))
+        .selectExpr("set_id", "most.element AS main", "most.frequency - 1 AS count")
+    )
     others = lookup(memberships, commonest.drop("count"), ["set_id"], spread_by="element")
     neighbours = memberships.selectExpr("set_id AS neighbour", "element")
     beyond = (

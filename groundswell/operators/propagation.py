@@ -3,50 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.operators.skew import lookup, salt_of, with_group_size
+from groundswell.operators.skew import HotKeys, lookup, with_group_size
+from groundswell.session import fixed_partitioning
 from groundswell.storage import materialize
 
-LINKS_PER_SALT = 250_000
-MOST_SALTED_NODES = 10_000
 ITERATIONS_PER_CHECKPOINT = 5
 
 
 class Links:
-    """A stored table of links from `node` to `target`, with those of the busiest nodes salted."""
-
-    def __init__(self, links: DataFrame, links_per_salt: int = LINKS_PER_SALT):
-        salts = links.groupBy("node").agg(F.ceil(F.count("*") / links_per_salt).alias("salts"))
-        busiest = salts.where("salts > 1").orderBy(F.desc("salts"), "node").limit(MOST_SALTED_NODES)
-        busiest = materialize(busiest)
-        self._busiest = None if busiest.isEmpty() else F.broadcast(busiest)
-        self._links = links
-        if self.is_skewed:
-            salted = self._with_salts(links)
-            self._links = salted.withColumn("salt", salt_of("target", F.col("salts"))).drop("salts")
-
-    @property
-    def is_skewed(self) -> bool:
-        return self._busiest is not None
+    """Links from `node` to `target`, stored by node, with those of the busiest nodes salted.
+
+    Made and used under `fixed_partitioning`, the links are shuffled once; only values move later.
+    """
+
+    def __init__(self, links: DataFrame):
+        self._hot = HotKeys(links, ["node"])
+        salted = self._hot.spread(links, by="target")
+        self._links = materialize(salted.repartition(*self._hot.join_keys))
 
     def carry(self, values: DataFrame) -> DataFrame:
         """Send each node's row along its links; `node` in the result is where it arrives."""
-        keys = ["node"]
-        if self.is_skewed:
-            each_salt = F.explode(F.sequence(F.lit(0), F.col("salts").cast("int") - 1))
-            values = self._with_salts(values).withColumn("salt", each_salt).drop("salts")
-            keys.append("salt")
-        arrived = self._links.join(values.hint("shuffle_hash"), keys)
+        keys = self._hot.join_keys
+        arrived = self._links.join(self._hot.copy(values).hint("shuffle_hash"), keys)
         return arrived.drop(*keys).withColumnRenamed("target", "node")
 
-    def _with_salts(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._busiest, "node", "left").fillna(1, ["salts"])
-
 
 def co_membership_rank(
-    memberships: DataFrame,
-    iterations: int = 20,
-    damping: float = 0.85,
-    links_per_salt: int = LINKS_PER_SALT,
+    memberships: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """The PageRank, `rank`, of each `node`, where a link weighs as many `hub`s as two nodes share.
 
@@ -60,50 +43,60 @@ def co_membership_rank(
             F.count_if(F.col("hub_size") > 1).alias("hubs"),
         )
     )
-    node_count, lone_count = nodes.agg(F.count("*"), F.count_if(F.col("hubs") == 0)).first()
+    counts = nodes.selectExpr("count(*)", "count_if(hubs = 0)", "coalesce(sum(hubs), 0)").first()
+    node_count, lone_count, link_count = counts
     linked = nodes.where("hubs > 0")
-    # A private hub per node, drawn with a negative weight, takes the node's own payments back.
-    shared = lookup(sized.where("hub_size > 1"), linked.drop("hubs"), ["node"], spread_by="hub")
-    private = linked.selectExpr("node", "strength", "node AS owner", "-hubs AS draws")
-    ties = materialize(
-        shared.unionByName(private, allowMissingColumns=True).selectExpr(
-            "node", "struct(hub, owner) AS hub", "1 / strength AS pays", "nvl(draws, 1) AS draws"
-        )
-    )
-    paying = Links(ties.selectExpr("node", "hub AS target", "pays"), links_per_salt)
-    drawing = Links(ties.selectExpr("hub AS node", "node AS target", "draws"), links_per_salt)
+    ties = materialize(_ties(sized.where("hub_size > 1"), linked))
 
     even_share = 1 / max(node_count, 1)
     # Nodes without links all hold the same rank, which is also what every node gets for nothing.
     base = even_share
     ranks = linked.select("node", F.lit(base).alias("rank"))
-    for iteration in range(1, iterations + 1):
-        base = even_share * (1 - damping + damping * lone_count * base)
-        totals = paying.carry(ranks).groupBy("node").agg(F.expr("sum(rank * pays) AS total"))
-        rank = base + damping * F.expr("sum(total * draws)")
-        ranks = drawing.carry(totals).groupBy("node").agg(rank.alias("rank"))
-        if iteration % ITERATIONS_PER_CHECKPOINT == 0:
-            ranks = materialize(ranks)
+    with fixed_partitioning(memberships.sparkSession, link_count):
+        paying = Links(ties.selectExpr("node", "hub AS target", "pays"))
+        drawing = Links(ties.selectExpr("hub AS node", "node AS target", "draws"))
+        for iteration in range(1, iterations + 1):
+            base = even_share * (1 - damping + damping * lone_count * base)
+            totals = paying.carry(ranks).groupBy("node").agg(F.expr("sum(rank * pays) AS total"))
+            rank = base + damping * F.expr("sum(total * draws)")
+            ranks = drawing.carry(totals).groupBy("node").agg(rank.alias("rank"))
+            if _is_checkpoint_due(iteration, iterations):
+                ranks = materialize(ranks)
     return ranks.union(nodes.where("hubs = 0").select("node", F.lit(base)))
 
 
-def propagate_labels(
-    memberships: DataFrame, iterations: int = 10, links_per_salt: int = LINKS_PER_SALT
-) -> DataFrame:
+def propagate_labels(memberships: DataFrame, iterations: int = 10) -> DataFrame:
     """The `label` of each `hub` after nodes and hubs have taken turns to adopt the commonest one.
 
     Hubs start with their own id. Ties go to the greatest label.
     """
-    to_nodes = Links(memberships.selectExpr("hub AS node", "node AS target"), links_per_salt)
-    to_hubs = Links(memberships.selectExpr("node", "hub AS target"), links_per_salt)
     labels = memberships.selectExpr("hub AS node", "hub AS label").distinct()
-    for iteration in range(1, iterations + 1):
-        labels = _commonest(to_hubs.carry(_commonest(to_nodes.carry(labels))))
-        if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
-            labels = materialize(labels)
+    with fixed_partitioning(memberships.sparkSession, memberships.count()):
+        to_nodes = Links(memberships.selectExpr("hub AS node", "node AS target"))
+        to_hubs = Links(memberships.selectExpr("node", "hub AS target"))
+        for iteration in range(1, iterations + 1):
+            labels = _commonest(to_hubs.carry(_commonest(to_nodes.carry(labels))))
+            if _is_checkpoint_due(iteration, iterations):
+                labels = materialize(labels)
     return labels.withColumnRenamed("node", "hub")
 
 
+def _ties(memberships: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The share of its rank that a node `pays` into each hub, and how often it `draws` the total.
+
+    A private hub per node, drawn with a negative weight, takes the node's own payments back.
+    """
+    shared = lookup(memberships, nodes.drop("hubs"), ["node"], spread_by="hub")
+    private = nodes.selectExpr("node", "strength", "node AS owner", "-hubs AS draws")
+    return shared.unionByName(private, allowMissingColumns=True).selectExpr(
+        "node", "struct(hub, owner) AS hub", "1 / strength AS pays", "nvl(draws, 1) AS draws"
+    )
+
+
+def _is_checkpoint_due(iteration: int, iterations: int) -> bool:
+    return iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations
+
+
 def _commonest(votes: DataFrame) -> DataFrame:
     tally = votes.groupBy("node", "label").count()
     return tally.groupBy("node").agg(F.expr("max(struct(count, label)).label AS label"))

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from groundswell.functions.decay import ranking_value
 from groundswell.operators.skew import salt_of
 
+# Rows with the same count are spread over this many bins.
+_TIE_BINS = 1024
+
 
 def by_score(score: str, tie_breaker: str) -> list[Column]:
     """Highest score first; scores equal to nine digits go by `tie_breaker`."""
@@ -29,9 +32,10 @@ def with_overall_place(rows: DataFrame, count: str, identifier: str) -> DataFram
 
     Only a histogram of the counts is ordered in one task. Rows are numbered within its bins.
     """
-    binned = rows.withColumn("_bin", salt_of(identifier))
+    binned = rows.withColumn("_bin", salt_of(identifier, _TIE_BINS))
     size = F.count("*")
     ahead = F.sum(size).over(Window.orderBy(F.desc(count), "_bin")) - size
     bins = binned.groupBy(count, "_bin").agg(ahead.alias("_ahead"))
-    place = F.col("_ahead") + F.row_number().over(Window.partitionBy(count, "_bin").orderBy(identifier))
+    in_bin = Window.partitionBy(count, "_bin").orderBy(identifier)
+    place = F.col("_ahead") + F.row_number().over(in_bin)
     return binned.join(bins, [count, "_bin"]).select(*rows.columns, place.alias("place"))

@@ -37,7 +37,8 @@ def event_history() -> WindowSpec:
 def gap(rule: ScoreRule) -> Column:
     """The periods by which each batch of a rollup moves its event's clock; null for the first."""
     if rule.clamp:
-        before = F.max("last_mtime").over(event_history().rowsBetween(Window.unboundedPreceding, -1))
+        earlier_batches = event_history().rowsBetween(Window.unboundedPreceding, -1)
+        before = F.max("last_mtime").over(earlier_batches)
         return rule.gap(before, F.greatest(before, "last_mtime"))
     return rule.gap(F.lag("last_mtime").over(event_history()), F.col("last_mtime"))
 

@@ -5,65 +5,84 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.storage import materialize
+from groundswell.storage import measure
 
-SALTS = 1024
 BROADCAST_BYTES = 32 << 20
+ROWS_PER_SALT = 250_000
+# A key that is not among so many of the busiest has too small a share to hold up a stage.
+MOST_HOT_KEYS = 10_000
 TILE_ROWS = 1024
 
 
-def salt_of(column: str, salts: Column | int = SALTS) -> Column:
+def salt_of(column: str, salts: Column | int) -> Column:
     """A number below `salts` that depends on `column` alone, so a retried task draws the same."""
     return F.pmod(F.xxhash64(column), F.lit(salts)).cast("int")
 
 
-def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> bool:
-    """Measure whether `rows` are small enough to send to every executor."""
-    row_bytes = F.octet_length(F.to_json(F.struct(*rows.columns)))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit_bytes
+class HotKeys:
+    """The keys that have too many of some rows for one task, each with its number of salts.
+
+    To join, `spread` those rows, `copy` the other side, and match them on `join_keys`. Only hashes
+    of the hot keys are broadcast, so that takes at most 12 bytes times `MOST_HOT_KEYS`.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._hash = F.xxhash64(*(F.col(key).cast(dict(rows.dtypes)[key]) for key in keys))
+        salts = F.ceil(F.count("*") / ROWS_PER_SALT).cast("int").alias("_salts")
+        crowded = rows.groupBy(self._hash.alias("_hash")).agg(salts).where("_salts > 1")
+        self._hot = measure(crowded.orderBy(F.desc("_salts"), "_hash").limit(MOST_HOT_KEYS))
+        self.join_keys = [*keys, "_salt"] if self._hot.row_count else list(keys)
+
+    def spread(self, rows: DataFrame, by: str) -> DataFrame:
+        """Put each row in one of its key's salts."""
+        return self._salted(rows, salt_of(by, F.col("_salts")))
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Put each row in all of its key's salts."""
+        return self._salted(rows, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        if not self._hot.row_count:
+            return rows
+        return (
+            rows.withColumn("_hash", self._hash)
+            .join(F.broadcast(self._hot.rows), "_hash", "left")
+            .fillna(1, ["_salts"])
+            .select(*rows.columns, salt.alias("_salt"))
+        )
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    how: str = "inner",
-    limit_bytes: int = BROADCAST_BYTES,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join `rows` to a `table` that has few rows per key.
 
-    A table measured to be small is broadcast. Otherwise the rows of each key are salted by
-    `spread_by`, and the table's rows are copied to just those salts that occur.
+    A table measured to be small is broadcast. Otherwise both sides are shuffled, with the rows of
+    hot keys salted by `spread_by`.
     """
-    table = materialize(table)
-    if fits_broadcast(table, limit_bytes):
-        return rows.join(F.broadcast(table), list(keys), how)
-    salted = rows.withColumn("_salt", salt_of(spread_by))
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    stored = measure(table)
+    if stored.byte_count <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(stored.rows), list(keys), how)
+    hot = HotKeys(rows, keys)
+    joined = hot.spread(rows, spread_by).join(hot.copy(stored.rows), hot.join_keys, how)
+    return joined.drop("_salt")
 
 
 def tiled_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    left_id: str,
-    right_id: str,
-    tile_rows: int = TILE_ROWS,
+    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str
 ) -> DataFrame:
-    """A many-to-many join in which a key's matches are cut into tiles of about `tile_rows` a side."""
+    """A many-to-many join that cuts a key's matches into tiles of about `TILE_ROWS` a side."""
     sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
-    grids = sides.groupBy(key).agg(
-        F.ceil(F.count_if("is_left") / tile_rows).alias("_rows"),
-        F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("_columns"),
+    sizes = sides.groupBy(key).agg(
+        F.ceil(F.count_if("is_left") / TILE_ROWS).alias("_rows"),
+        F.ceil(F.count_if(~F.col("is_left")) / TILE_ROWS).alias("_columns"),
     )
-    grids = materialize(grids.where("_rows * _columns > 1"))
-    if grids.isEmpty():
+    grids = measure(sizes.where("_rows * _columns > 1"))
+    if not grids.row_count:
         return left.join(right, key)
 
     def on_tiles(rows: DataFrame, row_id: str, own: str, across: str) -> DataFrame:
-        gridded = lookup(rows, grids, [key], row_id, "left").fillna(1, ["_rows", "_columns"])
+        gridded = lookup(rows, grids.rows, [key], row_id, "left").fillna(1, ["_rows", "_columns"])
         placed = gridded.withColumn(own, salt_of(row_id, F.col(own)).cast("long"))
         return placed.withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
 

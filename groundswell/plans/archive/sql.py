@@ -39,7 +39,8 @@ EVENT_CATALOG = f"""
 WITH {ANSWERS}
 SELECT event_id,
        arg_max(
-           COLUMNS(['event_name', 'event_time', 'event_url', 'venue_name', 'group_id', 'group_name']),
+           COLUMNS(['event_name', 'event_time', 'event_url',
+                    'venue_name', 'group_id', 'group_name']),
            (mtime, arrival)
        ),
        min(mtime) AS first_mtime, max(mtime) AS last_mtime

@@ -7,7 +7,7 @@ from groundswell.functions.records import arrival_order, has, joined, topic_set
 from groundswell.operators.ordered import with_next, with_previous, with_row_number
 from groundswell.sinks.event_catalog import EventCatalog
 from groundswell.sinks.tables import VersionedTable, output_folder
-from groundswell.sources.replay import Replay, TimeSlices
+from groundswell.sources.replay import Replay
 from groundswell.sources.tables import load_answers, load_for_decoding
 from groundswell.storage import materialize
 from groundswell.streaming.archive import drop_resends
@@ -38,11 +38,12 @@ def current_rsvps_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_catalog_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Build the table of event names, times and places from increments of the archive."""
-    answers = load_answers(spark, data_dir)
+    """Build the table of event names, times and places from increments of the archive.
+
+    Run again on the same `output`, it merges just the answers that have arrived since.
+    """
     catalog = EventCatalog(spark, output_folder(spark, output, "event-catalog"))
-    for increment_no, increment in enumerate(TimeSlices.of(answers).split(answers), start=1):
-        catalog.upsert(increment_no, increment)
+    catalog.catch_up(load_answers(spark, data_dir))
     return catalog.read()
 
 

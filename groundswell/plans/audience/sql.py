@@ -48,7 +48,8 @@ reach AS (
     SELECT r.member_id, b.member_id FROM reach r JOIN claims a ON a.member_id = r.other
     JOIN claims b ON b.service = a.service AND b.account = a.account
 )
-SELECT member_id, min(other) AS person_id, count(*) AS account_count FROM reach GROUP BY member_id"""
+SELECT member_id, min(other) AS person_id, count(*) AS account_count
+FROM reach GROUP BY member_id"""
 
 SIMILAR_GROUPS = f"""
 WITH {ANSWERS}, {_AUDIENCES}

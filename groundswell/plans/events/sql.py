@@ -32,7 +32,8 @@ GROUP BY event_id, minute_start"""
 EVENT_RUSHES = f"""
 WITH {ANSWERS},
 silences AS (
-    SELECT event_id, mtime, mtime - lag(mtime) OVER (PARTITION BY event_id ORDER BY mtime) AS silence
+    SELECT event_id, mtime,
+           mtime - lag(mtime) OVER (PARTITION BY event_id ORDER BY mtime) AS silence
     FROM scorable
 ),
 numbered AS (

@@ -1,17 +1,15 @@
 """Writing and reading the Avro messages of the log."""
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundswell.functions.avro import avro_schema
 from groundswell.functions.records import has, is_yes
 from groundswell.functions.times import hour_label
 from groundswell.operators import offsets
 from groundswell.operators.answers import archive_records, to_answers, with_lists_as_text
 from groundswell.operators.decoding import (
     decode_avro,
+    decode_foreign,
     encode_messages,
     payload_digest,
     record_fingerprint,
@@ -21,6 +19,7 @@ from groundswell.sources.replay import Replay
 from groundswell.sources.tables import load_for_decoding, load_table
 from groundswell.storage import SharedPath
 from groundswell.streaming.archive import archive_messages
+from groundswell.streaming.producer import write_avro_schema
 
 
 def message_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +28,14 @@ def message_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_lists_as_text(to_answers(records.select("partition_no", "offset_no", "record")))
 
 
+def recover_invalid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say what each invalid payload holds, and win back the records in JSON or behind a header."""
+    decoded = decode_avro(load_for_decoding(spark, data_dir, "rsvp_messages"), ["rsvp_id"])
+    recovered = to_answers(decode_foreign(decoded.where(~has("record")).drop("record")))
+    fields = ["rsvp_id", "event_id", "response", "mtime"]
+    return recovered.select("partition_no", "offset_no", "payload_format", *fields)
+
+
 def message_log_resume(
     spark: SparkSession, data_dir: str, consumer: str = "trend_scorer", output: str | None = None
 ) -> DataFrame:
@@ -55,9 +62,7 @@ def encode_avro_messages(
 ) -> DataFrame:
     """Republish the archive as keyed Avro messages, with their schema, and check the round trip."""
     output = output_folder(spark, output, "republish")
-    schema_file = SharedPath(spark, output) / "rsvp.avsc"
-    if not schema_file.exists():
-        schema_file.write_text(json.dumps(avro_schema(), indent=2))
+    write_avro_schema(SharedPath(spark, output) / "rsvp.avsc")
     messages = encode_messages(archive_records(load_for_decoding(spark, data_dir, "rsvps")))
     fingerprinted = messages.withColumn("fingerprint", record_fingerprint()).drop("record")
     written = VersionedTable(spark, f"{output}/messages").replace(fingerprinted)

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.functions.records import has
-from groundswell.operators.decoding import decode_avro
-from groundswell.operators.offsets import lag
+from groundswell.operators.decoding import decode_avro, with_decoded_fields
+from groundswell.operators.offsets import lag, rewinds
 from groundswell.operators.ordered import with_previous
 from groundswell.sources.tables import load_for_decoding, load_table
 
+# The fields by which a producer might key its messages, in place of the random key.
+CANDIDATE_KEYS = ("rsvp_id", "member.member_id", "event.event_id", "group.group_id")
+
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many messages each consumer has yet to handle in each partition, and how old."""
@@ -16,6 +19,37 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return lag(messages, load_table(spark, data_dir, "stored_offsets"))
 
 
+def offset_rewind_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each time a consumer's offset went back, and how many messages it got twice for it."""
+    messages = load_table(spark, data_dir, "rsvp_messages")
+    return rewinds(messages, load_table(spark, data_dir, "stored_offsets"))
+
+
+def message_key_balance(spark: SparkSession, data_dir: str, partitions: int = 64) -> DataFrame:
+    """Show how evenly the log would fill `partitions` under each choice of message key.
+
+    A key from the record keeps its messages in order, which the random key gives up. `imbalance` is
+    the price: the busiest partition's load over the mean. Keyless messages go round by offset.
+    """
+    messages = load_for_decoding(spark, data_dir, "rsvp_messages")
+    names = ["message_key", *(path.rpartition(".")[2] for path in CANDIDATE_KEYS)]
+    keys = [F.col(name).cast("string").alias(name) for name in names]
+    target = F.pmod(F.coalesce(F.crc32("key"), "offset_no"), F.lit(partitions))
+    return (
+        with_decoded_fields(messages, *CANDIDATE_KEYS)
+        .unpivot("offset_no", keys, "key_field", "key")
+        .groupBy("key_field", target)
+        .agg(F.count("*").alias("load"), F.count_if(~has("key")).alias("keyless"))
+        .groupBy("key_field")
+        .agg(
+            F.sum("keyless").alias("keyless_messages"),
+            (partitions - F.count("*")).alias("idle_partitions"),
+            F.max("load").alias("busiest_load"),
+            (F.max("load") * partitions / F.sum("load")).alias("imbalance"),
+        )
+    )
+
+
 def message_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit each partition for size, offset gaps, clock steps back, retries and bad payloads."""
     messages = load_table(spark, data_dir, "rsvp_messages")

@@ -46,17 +46,19 @@ def nearby_trending_events(
     )
     distance = great_circle_km(F.col("centre"), F.col("venue")).alias("distance_km")
     entries = nearby.select(*_CITY, "event_id", "heat", distance)
-    return top(entries.where(f"distance_km <= {radius_km}"), size, _CITY, by_score("heat", "event_id"))
+    in_reach = entries.where(F.col("distance_km") <= radius_km)
+    return top(in_reach, size, _CITY, by_score("heat", "event_id"))
 
 
 def trend_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the heat of yes answers on grids at three zoom levels, by venue or else by group."""
     finest = max(CELLS_PER_DEGREE)
     place = F.coalesce(position("lat", "lon"), position("group_lat", "group_lon"))
+    fine_cell = [F.floor(place[axis] * finest).alias(axis) for axis in ("lat", "lon")]
     fine_cells = (
         _with_answer_heat(load_answers(spark, data_dir))
         .where(place.isNotNull())
-        .groupBy("event_id", *(F.floor(place[axis] * finest).alias(axis) for axis in ("lat", "lon")))
+        .groupBy("event_id", *fine_cell)
         .agg(F.count("*").alias("yes_rows"), F.sum("heat").alias("heat"))
     )
     cell = [

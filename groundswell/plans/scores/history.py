@@ -11,7 +11,6 @@ from groundswell.operators.recurrence import with_recurrences
 from groundswell.operators.scoring import event_history, gap, roll_up, score_history
 from groundswell.sinks.score_table import ScoreTable
 from groundswell.sinks.tables import VersionedTable, output_folder
-from groundswell.sources.replay import TimeSlices
 from groundswell.sources.tables import load_answers, load_table
 
 
@@ -45,12 +44,13 @@ def trend_scores_backfill(
 def trend_table_upsert(
     spark: SparkSession, data_dir: str, rule: ScoreRule = DEFAULT_RULE, output: str | None = None
 ) -> DataFrame:
-    """Merge increments of the archive into a table of current scores that starts as saved."""
-    answers = load_answers(spark, data_dir)
+    """Merge increments of the archive into a table of current scores that starts as saved.
+
+    Run again on the same `output`, it merges just the answers that have arrived since.
+    """
     table = ScoreTable(spark, output_folder(spark, output, "score-table"), rule)
     table.create(load_table(spark, data_dir, "saved_scores"))
-    for increment_no, increment in enumerate(TimeSlices.of(answers).split(answers), start=1):
-        table.upsert(increment_no, increment)
+    table.catch_up(load_answers(spark, data_dir))
     topics = joined("event_topics").alias("topics")
     return table.read().select("event_id", topics, "score", "last_mtime", "yes_count", "outcome")
 

@@ -1,6 +1,6 @@
 """What the scoring jobs return, in DuckDB's dialect."""
 
-from groundswell.plans.sql import ANSWERS, floored, nine_digits
+from groundswell.plans.sql import ANSWERS, floored, instant, nine_digits
 
 _NO_SAVED_SCORES = "(FROM saved_scores LIMIT 0)"
 
@@ -81,7 +81,8 @@ SELECT event_id, topics, score, last_mtime, yes_count,
 FROM scores WHERE step = steps
 UNION ALL
 SELECT event_id,
-       if(event_topics IS NULL, NULL, coalesce(list_aggregate(event_topics, 'string_agg', '|'), '')),
+       if(event_topics IS NULL, NULL,
+          coalesce(list_aggregate(event_topics, 'string_agg', '|'), '')),
        score, last_mtime, yes_count, 'kept'
 FROM saved_scores ANTI JOIN scores USING (event_id)"""
 
@@ -120,7 +121,9 @@ FROM scores GROUP BY scores.event_id"""
 
 WEIGHTED_MEAN_RATES = f"""
 WITH {ANSWERS},
-counts AS (SELECT event_id, batch_no, count(*) AS n FROM yes WHERE event_id IS NOT NULL GROUP BY ALL),
+counts AS (
+    SELECT event_id, batch_no, count(*) AS n FROM yes WHERE event_id IS NOT NULL GROUP BY ALL
+),
 sums AS (
     SELECT t.event_id, t.batch_no, t.n AS yes_rows, min(b.batch_no) AS first_batch,
            sum(b.n * pow(0.5, t.batch_no - b.batch_no)) AS weighted
@@ -167,6 +170,31 @@ SELECT event_id, period_ms, decay_percent, arg_max(score, step) AS score,
        max(score) FILTER (NOT isnan(score)) AS peak_score
 FROM scores GROUP BY ALL"""
 
+SCORES_BY_BATCH_LENGTH = " UNION ALL ".join(
+    f"""(
+WITH RECURSIVE {ANSWERS},
+recut AS (
+    SELECT * REPLACE (floor(epoch_us(arrived_at) / {batch_ms}e3)::BIGINT AS batch_no) FROM scorable
+),
+{_batches("recut")}, {_scores()}
+SELECT event_id, {batch_ms} AS batch_ms, count(*) AS batch_count, arg_max(score, step) AS score,
+       max(score) FILTER (NOT isnan(score)) AS peak_score
+FROM scores GROUP BY event_id
+)"""
+    for batch_ms in (2_000, 10_000, 60_000)
+)
+
+STATE_SIZES = f"""
+WITH {ANSWERS},
+active AS (SELECT DISTINCT event_id, {floored("batch_no", 6)} // 6 AS minute_no FROM scorable),
+minutes AS (SELECT DISTINCT minute_no AS now FROM active)
+SELECT {instant("now * 60000")} AS minute_start,
+       count(*) FILTER (minute_no = now) AS active_events,
+       count(DISTINCT event_id) - count(DISTINCT event_id) FILTER (minute_no < now) AS new_events,
+       count(DISTINCT event_id) AS held_for_ever,
+       count(DISTINCT event_id) FILTER (minute_no > now - 5) AS held_with_expiry
+FROM minutes JOIN active ON minute_no <= now GROUP BY now"""
+
 LATE_BATCHES = f"""{_HISTORY}, {_scores("clamped", clock="greatest(b.newest, s.last_mtime)")}
 SELECT event_id, count(*) AS batch_count, count(*) FILTER (s.gap < 0) AS late_batches,
        min(s.gap) AS least_gap, max(s.score) FILTER (NOT isnan(s.score)) AS peak_score,

@@ -36,7 +36,8 @@ def live_broker_trend_console(
     triggers fall; the counts do not.
     """
     with Replay(load_for_decoding(spark, data_dir, "rsvp_messages"), "watch", slices=4) as replay:
-        scores = scoring.score_each_trigger(replay.stream, replay.folder("scores"), replay.job, rule)
+        output = replay.folder("scores")
+        scores = scoring.score_each_trigger(replay.stream, output, replay.job, rule)
         replay.job.show(scores.follow())
         replay.play()
     return scores.read().select("emitted_at", "event_id", _topics(), *_STATE)
@@ -93,7 +94,7 @@ def trend_state_snapshot(
 def trend_scores_expiring(
     spark: SparkSession, data_dir: str, rule: ScoreRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Score the stream but forget events after five silent minutes; one row per life of an event."""
+    """Score the stream but forget events after five silent minutes; one row for each life."""
     with replay_answers(spark, data_dir, "expiring", *_SCORED) as replay:
         lives = scoring.score_lives(replay.stream, replay.folder("lives"), replay.job, rule)
         replay.play()

@@ -1,18 +1,22 @@
-"""Evidence for choosing the settings of the score. Each job tries all its settings in one pass."""
+"""Evidence for choosing the settings of the score. Each job reads the archive once for all."""
 
 from dataclasses import replace
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groundswell.functions.decay import DEFAULT_RULE, ScoreRule
-from groundswell.functions.records import each_topic, is_yes
-from groundswell.functions.times import arrival_slot
+from groundswell.functions.records import each_topic, is_scorable, is_yes
+from groundswell.functions.times import MINUTE_MS, arrival_slot, floor_div, slot_start
 from groundswell.operators.recurrence import with_recurrences
-from groundswell.operators.scoring import gap, roll_up, score_terms
+from groundswell.operators.scoring import gap, roll_up, score_history, score_terms
 from groundswell.sources.tables import load_answers
+from groundswell.storage import materialize
 
+# Each is a multiple of the first.
+SWEPT_BATCHES_MS = (2_000, 10_000, 60_000)
 SWEPT_PERIODS_MS = (10_000, 60_000, 600_000)
 SWEPT_DECAY_PERCENTS = (10, 30, 50)
 ALPHA_PERCENTS = (1, 2, 5, 10, 20, 30, 50, 70, 90)
@@ -46,6 +50,61 @@ def decay_setting_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def batch_length_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each event's last and highest score under three batch lengths.
+
+    Scores depend on the length: nothing decays within a batch, nor between batches less than a
+    period apart. So this shows what a change of the trigger interval would do to the boards.
+    """
+    shortest = SWEPT_BATCHES_MS[0]
+    finest = materialize(roll_up(load_answers(spark, data_dir), rule=ScoreRule(batch_ms=shortest)))
+
+    def scores_at(batch_ms: int) -> DataFrame:
+        batch_no = floor_div(F.col("batch_no"), batch_ms // shortest).alias("batch_no")
+        rollup = finest.groupBy("event_id", batch_no).agg(
+            F.sum("yes_rows").alias("yes_rows"), F.max("last_mtime").alias("last_mtime")
+        )
+        return (
+            score_history(rollup)
+            .groupBy("event_id")
+            .agg(
+                F.lit(batch_ms).alias("batch_ms"),
+                F.count("*").alias("batch_count"),
+                F.max_by("score", "batch_no").alias("score"),
+                _peak("score").alias("peak_score"),
+            )
+        )
+
+    return reduce(lambda some, more: some.union(more), map(scores_at, SWEPT_BATCHES_MS))
+
+
+def score_state_growth(spark: SparkSession, data_dir: str, kept_minutes: int = 5) -> DataFrame:
+    """Count by minute the events in the scoring state: if kept for ever, and if kept a while.
+
+    The gap between the two is what expiry after `kept_minutes` would save.
+    """
+    minute_no, history = F.col("minute_no"), Window.partitionBy("event_id").orderBy("minute_no")
+    kept_until = F.least(F.lead(minute_no).over(history), minute_no + kept_minutes)
+    changes = (
+        load_answers(spark, data_dir)
+        .where(is_scorable())
+        .select("event_id", arrival_slot(MINUTE_MS).alias("minute_no"))
+        .distinct()
+        .withColumns({"new": F.lag(minute_no).over(history).isNull(), "until": kept_until})
+        .selectExpr("stack(2, minute_no, 1, new, until, -1, false) AS (minute_no, change, is_new)")
+    )
+    # By now there is one row per minute, however large the archive.
+    so_far = Window.orderBy("minute_no")
+    minutes = changes.groupBy("minute_no").agg(
+        slot_start(minute_no, MINUTE_MS).alias("minute_start"),
+        F.count_if(F.col("change") > 0).alias("active_events"),
+        F.count_if("is_new").alias("new_events"),
+        F.sum(F.count_if("is_new")).over(so_far).alias("held_for_ever"),
+        F.sum(F.sum("change")).over(so_far).alias("held_with_expiry"),
+    )
+    return minutes.where("active_events > 0").drop("minute_no")
+
+
 def late_batch_audit(
     spark: SparkSession, data_dir: str, rule: ScoreRule = DEFAULT_RULE
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from groundswell.storage import materialize
 
 
 def suggest_missing_topics(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
-    """Suggest topics for events that have none, and for the held-out events of every fifth group."""
+    """Suggest topics for events that have none, and for every fifth group's held-out events."""
     description = F.struct("event_name", "group_id", "topic_names")
     events = materialize(
         load_answers(spark, data_dir)

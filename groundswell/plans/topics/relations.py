@@ -1,4 +1,4 @@
-"""Which topics are listed together."""
+"""Which topics are listed together, or are one topic under several names."""
 
 from fractions import Fraction
 
@@ -9,7 +9,7 @@ from groundswell.functions.records import each_topic, has, is_yes
 from groundswell.operators.components import connected_components
 from groundswell.operators.overlap import neighbour_counts, overlapping_pairs
 from groundswell.operators.propagation import co_membership_rank
-from groundswell.operators.skew import with_group_size
+from groundswell.operators.skew import lookup, with_group_size
 from groundswell.sources.tables import load_answers
 from groundswell.storage import materialize
 
@@ -46,6 +46,28 @@ def topic_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_group_size(topics, "family", "family_size", spread_by="topic")
 
 
+def topic_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the topics that differ only in case and white space, which splits their trend.
+
+    Each gets the `usual_spelling`, the one with most yes answers, and the total of all spellings.
+    """
+    plain_form = F.lower(F.trim(F.regexp_replace("topic", r"[ \t\r\n]+", " ")))
+    topics = materialize(
+        load_answers(spark, data_dir)
+        .where(is_yes())
+        .select(each_topic())
+        .groupBy("topic")
+        .agg(F.count("*").alias("yes_rows"), plain_form.alias("plain_form"))
+    )
+    spellings = topics.groupBy("plain_form").agg(
+        F.min_by("topic", F.struct(-F.col("yes_rows"), "topic")).alias("usual_spelling"),
+        F.count("*").alias("spelling_count"),
+        F.sum("yes_rows").alias("total_mentions"),
+    )
+    variants = lookup(topics, spellings.where("spelling_count > 1"), ["plain_form"], "topic")
+    return variants.drop("plain_form")
+
+
 def _listings(answers: DataFrame, lister: str) -> DataFrame:
     """Each topic, `set_id`, with each event or group, `element`, that has ever listed it."""
     mentions = answers.where(has(lister)).select(each_topic(), lister)

@@ -54,7 +54,8 @@ FROM gains WHERE gain > 0 QUALIFY place <= 10"""
 TOPIC_BURSTS = f"""
 WITH {ANSWERS},
 counts AS (
-    SELECT topic, {floored("batch_no", 6)} // 6 AS minute_no, count(*) AS n FROM mentions GROUP BY ALL
+    SELECT topic, {floored("batch_no", 6)} // 6 AS minute_no, count(*) AS n
+    FROM mentions GROUP BY ALL
 )
 SELECT c.topic, {instant("c.minute_no * 60000")} AS minute_start, c.n AS yes_rows,
        coalesce(sum(p.n * pow(0.5, c.minute_no - p.minute_no)), 0) AS baseline
@@ -104,3 +105,12 @@ reach AS (
 )
 SELECT topic, size AS group_count, min(other) AS family, count(*) AS family_size
 FROM reach JOIN sizes USING (topic) GROUP BY ALL"""
+
+SPELLING_VARIANTS = rf"""
+WITH {ANSWERS},
+counts AS (SELECT topic, count(*) AS yes_rows FROM mentions GROUP BY topic)
+SELECT *, first(topic ORDER BY yes_rows DESC, topic) OVER alike AS usual_spelling,
+       count(*) OVER alike AS spelling_count, (sum(yes_rows) OVER alike)::BIGINT AS total_mentions
+FROM counts
+WINDOW alike AS (PARTITION BY lower(trim(regexp_replace(topic, '[ \t\r\n]+', ' ', 'g'), ' ')))
+QUALIFY spelling_count > 1"""

@@ -1,10 +1,20 @@
-"""Creating a Spark session and changing its settings for a while."""
+"""Creating a Spark session, changing its settings for a while, and sizing its work."""
 
+import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+LEAST_ROWS_PER_TASK = 12_500
+MOST_ROWS_PER_TASK = 1_000_000
+
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -13,8 +23,7 @@ def build_session(
     builder = SparkSession.builder.appName("groundswell")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager
@@ -31,3 +40,21 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def tasks_for(spark: SparkSession, row_count: float) -> int:
+    """How many tasks so many rows are worth, where adaptive execution cannot decide it."""
+    cores = spark.sparkContext.defaultParallelism
+    busy_cores = min(cores, math.ceil(row_count / LEAST_ROWS_PER_TASK))
+    return max(1, busy_cores, math.ceil(row_count / MOST_ROWS_PER_TASK))
+
+
+def fixed_partitioning(spark: SparkSession, row_count: int) -> AbstractContextManager[None]:
+    """Within the block, all shuffles have one size, which suits `row_count` rows.
+
+    A table that is partitioned and stored there keeps its partitioning, so that a loop can join it
+    again and again without moving it. Adaptive execution would forget the partitioning.
+    """
+    partitions = str(tasks_for(spark, row_count))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": partitions}
+    return temporary_settings(spark, settings)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.functions.records import has
-from groundswell.sinks.tables import KeyedTable
+from groundswell.sinks.tables import FIRST_INCREMENT, KeyedTable
+from groundswell.sources.replay import increments
 
 DETAILS = ("event_name", "event_time", "event_url", "venue_name", "group_id", "group_name")
 
@@ -19,12 +20,17 @@ class EventCatalog:
     def __init__(self, spark: SparkSession, address: str):
         self._table = KeyedTable(spark, address, _newest_details)
 
+    def catch_up(self, answers: DataFrame) -> None:
+        """Apply what has arrived since the last run, in increments numbered by arrival time."""
+        for last_arrival_us, increment in increments(answers, self._table.last_increment()):
+            self.upsert(last_arrival_us, increment)
+        if not self._table.exists():
+            self.upsert(FIRST_INCREMENT, answers)
+
     def upsert(self, increment_no: int, answers: DataFrame) -> None:
         """Apply increments by rising number. A number counts only once."""
-        versioned = (
-            f"if({name} IS NULL, NULL, struct(mtime, arrived_at, message_id, {name} AS value)) {name}"
-            for name in DETAILS
-        )
+        version = "mtime, arrived_at, message_id"
+        versioned = (f"nvl2({n}, struct({version}, {n} AS value), NULL) AS {n}" for n in DETAILS)
         rows = answers.where(has("event_id", "mtime")).selectExpr(
             "event_id", *versioned, "mtime AS first_mtime", "mtime AS last_mtime"
         )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from groundswell.functions.decay import DEFAULT_RULE, ScoreRule
 from groundswell.operators.scoring import event_history, roll_up, score_history
-from groundswell.sinks.tables import KeyedTable, newest_increment
+from groundswell.sinks.tables import FIRST_INCREMENT, KeyedTable, newest_increment
+from groundswell.sources.replay import increments
 
 _SCORE = "struct<score: double, last_mtime: bigint, yes_count: bigint>"
 _BATCH = "struct<batch_no: bigint, yes_rows: bigint>"
@@ -34,10 +35,15 @@ class ScoreTable:
             f"CAST(NULL AS {_BATCH}) AS last_batch",
             f"CAST(struct(score, last_mtime, yes_count) AS {_SCORE}) AS before",
         )
-        self._table.upsert(0, rows)
+        self._table.upsert(FIRST_INCREMENT, rows)
+
+    def catch_up(self, answers: DataFrame) -> None:
+        """Apply what has arrived since the last run, in increments numbered by arrival time."""
+        for last_arrival_us, increment in increments(answers, self._table.last_increment()):
+            self.upsert(last_arrival_us, increment)
 
     def upsert(self, increment_no: int, answers: DataFrame) -> None:
-        """Apply increments in arrival order, numbered from 1. A number counts only once."""
+        """Apply increments in arrival order, by rising number. A number counts only once."""
         batches = roll_up(answers, "topic_names", rule=self._rule)
         stored = self._table.read(batches.select("event_id").distinct())
         history = score_history(_continue_from(stored, batches), self._rule)

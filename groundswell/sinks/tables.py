@@ -1,7 +1,7 @@
 """Parquet tables that change by adding a folder, in one rename.
 
-A reader sees a write whole or not at all, and nothing is ever overwritten. Each table has one writer
-at a time.
+A reader sees a write whole or not at all, and nothing is ever overwritten. Each table has one
+writer at a time.
 """
 
 from collections.abc import Callable
@@ -15,6 +15,9 @@ from groundswell.storage import OwnFolders, SharedPath, work_folder
 
 Merge = Callable[[DataFrame], DataFrame]
 
+# The number of an increment that precedes every other, for the rows that a table starts with.
+FIRST_INCREMENT = -(2**63)
+
 
 def write_once(rows: DataFrame, target: SharedPath) -> DataFrame:
     """Write the folder `target`, unless an earlier attempt has, and return what it holds."""
@@ -72,6 +75,10 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self._parts())
 
+    def last_increment(self) -> int | None:
+        """The number of the newest increment after `FIRST_INCREMENT`, if there is one."""
+        return max(self._parts().keys() - {FIRST_INCREMENT}, default=None)
+
     def has_applied(self, increment_no: int) -> bool:
         return any(number >= increment_no for number in self._parts())
 

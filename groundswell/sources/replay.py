@@ -1,25 +1,26 @@
-"""Feeding a stored table to a streaming job, in arrival order."""
+"""Feeding a stored table to a job bit by bit, in arrival order."""
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groundswell.session import MOST_ROWS_PER_TASK, tasks_for
 from groundswell.sources.tables import load_answers, stream_folder
 from groundswell.storage import OwnFolders, SharedPath, work_folder
 from groundswell.streaming.job import StreamJob
 
-ROWS_PER_TASK = 1_000_000
-ROWS_PER_STATE_BUCKET = 2_000
-LEAST_SLICES = 2
-MOST_SLICES_UNSHUFFLED = 8
+ROWS_PER_STATE_BUCKET = 25_000
+# Each slice revisits what the earlier ones have stored, so a larger table gets larger slices.
+SLICE_COUNTS = (2, 4, 8)
 
-_LOCAL_CHECKPOINT_SETTINGS = {
+LOCAL_CHECKPOINT_SETTINGS = {
     # Without Hadoop's native library, the defaults start several processes per checkpoint file.
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
@@ -27,31 +28,40 @@ _LOCAL_CHECKPOINT_SETTINGS = {
 
 @dataclass(frozen=True)
 class TimeSlices:
-    """Equal stretches of a table's time span, enough that the cluster handles one at a go."""
+    """Stretches of a table's time span that hold about equally many rows."""
 
     column: str
-    start_us: int
-    length_us: int
-    count: int
+    ends_us: list[int]
     row_count: int
 
     @classmethod
     def of(cls, rows: DataFrame, column: str = "arrived_at", count: int | None = None) -> Self:
-        micros = F.unix_micros(column)
-        start, end, row_count = rows.agg(F.min(micros), F.max(micros), F.count("*")).first()
-        capacity = rows.sparkSession.sparkContext.defaultParallelism * ROWS_PER_TASK
-        count = count or max(LEAST_SLICES, math.ceil(row_count / capacity))
-        length_us = (end - start) // count + 1 if row_count else 1
-        return cls(column, start or 0, length_us, count, row_count)
+        """Without `count`, as few slices as let the cluster take each in one wave of tasks."""
+        micros, finest = F.unix_micros(column), count or max(SLICE_COUNTS)
+        quantiles = F.percentile_approx(micros, [n / finest for n in range(finest)], 1000)
+        starts, end, row_count = rows.agg(quantiles, F.max(micros), F.count("*")).first()
+        if not row_count:
+            return cls(column, [], 0)
+        wave = rows.sparkSession.sparkContext.defaultParallelism * MOST_ROWS_PER_TASK
+        count = count or next((n for n in SLICE_COUNTS if n * wave >= row_count), finest)
+        return cls(column, sorted({*starts[:: finest // count][1:], end}), row_count)
 
     def slice_no(self) -> Column:
-        return F.expr(f"(unix_micros({self.column}) - {self.start_us}L) div {self.length_us}L")
+        micros = F.unix_micros(self.column)
+        return sum(((micros > end).cast("int") for end in self.ends_us[:-1]), F.lit(0))
 
-    def split(self, rows: DataFrame) -> list[DataFrame]:
-        """The rows of each slice, oldest first, by filters that reach the scan."""
-        edges = [self.start_us + n * self.length_us for n in range(self.count + 1)]
-        instants, time = [F.timestamp_micros(F.lit(edge)) for edge in edges], F.col(self.column)
-        return [rows.where((time >= a) & (time < b)) for a, b in zip(instants, instants[1:])]
+
+def increments(rows: DataFrame, after_us: int | None) -> Iterator[tuple[int, DataFrame]]:
+    """The rows that arrived after `after_us`, in slices by time, each with its last arrival."""
+
+    def arrived_after(micros: int | None) -> Column:
+        if micros is None:
+            return F.lit(True)
+        return F.col("arrived_at") > F.timestamp_micros(F.lit(micros))
+
+    for end_us in TimeSlices.of(rows.where(arrived_after(after_us))).ends_us:
+        yield end_us, rows.where(arrived_after(after_us) & ~arrived_after(end_us))
+        after_us = end_us
 
 
 class Replay:
@@ -73,6 +83,7 @@ class Replay:
         self._staged, self._landed = self._copy / "staged", self._copy / "landed"
         self._slices = TimeSlices.of(rows, by, slices)
         self._waiting = self._stage(rows)
+        self._tasks = tasks_for(self.spark, self._slices.row_count / len(self._waiting))
         self._jobs: list[StreamJob] = []
         self._landed.make_folder()
         self.stream = stream_folder(self.spark, self._landed.address, rows.schema)
@@ -94,18 +105,16 @@ class Replay:
 
     def add_job(self, name: str, lateness_ms: int = 1) -> StreamJob:
         """A job with its own checkpoint that triggers as soon as, and only when, input lands."""
-        configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        partitions = min(configured, self.spark.sparkContext.defaultParallelism)
-        settings = {"spark.sql.shuffle.partitions": str(partitions)}
+        settings = {"spark.sql.shuffle.partitions": str(self._tasks)}
         if self._root.is_local():
-            settings |= _LOCAL_CHECKPOINT_SETTINGS
+            settings |= LOCAL_CHECKPOINT_SETTINGS
         job = StreamJob(
             self.spark,
             self.folder(name),
             trigger_seconds=0,
             lateness_ms=lateness_ms,
             idle_triggers=False,
-            state_buckets=max(4 * partitions, self._slices.row_count // ROWS_PER_STATE_BUCKET),
+            state_buckets=max(4 * self._tasks, self._slices.row_count // ROWS_PER_STATE_BUCKET),
             settings=settings,
         )
         self._jobs.append(job)
@@ -121,15 +130,13 @@ class Replay:
     def play_half(self) -> None:
         """Feed the started job half of what is left, and stop it where it can be restarted."""
         self._feed(len(self._waiting) // 2)
-        self.job.flush()
         self.job.stop()
 
     def _stage(self, rows: DataFrame) -> list[int]:
-        sliced = rows.withColumn("slice", self._slices.slice_no())
-        if self._slices.count > MOST_SLICES_UNSHUFFLED:
-            sliced = sliced.hint("rebalance", "slice")
-        sliced.write.partitionBy("slice").parquet(self._staged.address)
-        if not self._staged.numbers("slice"):
+        if self._slices.row_count:
+            sliced = rows.withColumn("slice", self._slices.slice_no())
+            sliced.write.partitionBy("slice").parquet(self._staged.address)
+        else:
             rows.write.parquet((self._staged / "slice=0").address)
         return self._staged.numbers("slice")
 

@@ -4,8 +4,11 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 
 class SharedPath:
@@ -105,3 +108,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared working space, where they outlive any executor."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but Spark learns the true size.
+
+    A checkpoint inherits the estimate of its plan, which a loop of self-joins squares every time.
+    """
+    folder = work_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+class Measured(NamedTuple):
+    rows: DataFrame
+    row_count: int
+    byte_count: int
+
+
+def measure(rows: DataFrame) -> Measured:
+    """`materialize` the rows, and count them and their bytes in memory on the way."""
+    row_bytes = sum(map(_field_bytes, rows.schema), F.lit(8).cast("long"))
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.count("*").alias("n"), F.sum(row_bytes).alias("b")))
+    return Measured(stored, seen.get["n"], seen.get["b"] or 0)
+
+
+def _field_bytes(field: StructField) -> Column | int:
+    if isinstance(field.dataType, StringType | BinaryType):
+        return 8 + F.zeroifnull(F.octet_length(field.name))
+    if isinstance(field.dataType, AtomicType):
+        return 8
+    return 8 + F.zeroifnull(F.octet_length(F.to_json(field.name)))

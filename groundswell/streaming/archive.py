@@ -11,10 +11,12 @@ from groundswell.operators.answers import archive_columns
 from groundswell.operators.decoding import decode_avro
 from groundswell.sinks.tables import KeyedTable, append_once
 from groundswell.storage import SharedPath
-from groundswell.streaming.job import OutputFolder, StreamJob
+from groundswell.streaming.job import OutputFolder, StreamJob, cached
 
 RESEND_WINDOW_MS = 10 * MINUTE_MS
 
+_ANSWER = ["rsvp_id", "mtime", "response", "lone_message"]
+
 
 def archive_messages(
     messages: DataFrame, archive: str, quarantine: str, job: StreamJob
@@ -53,41 +55,37 @@ def drop_resends(
     lacking `rsvp_id` or `mtime` matches only its own copies.
     """
     forget = partial(_recent_sendings, horizon_ms=window_ms + job.lateness_ms)
-    memory = KeyedTable(job.spark, f"{job.checkpoint}/sendings", forget)
+    memory = KeyedTable(job.spark, f"{job.checkpoint}/sendings", forget, most_parts=1)
     lone_message = F.when(~has("rsvp_id", "mtime"), F.col("message_id")).alias("lone_message")
-    answer = F.struct("rsvp_id", "mtime", "response", lone_message).alias("answer")
 
     def append_firsts(rows: DataFrame, trigger_no: int) -> None:
-        sendings = rows.select(answer, "arrived_at", F.struct(*rsvps.columns).alias("row"))
-        latest = _last_sendings(sendings)
+        if memory.has_applied(trigger_no):
+            return
+        row = F.struct(*rsvps.columns).alias("row")
+        sendings = rows.select("rsvp_id", "mtime", "response", lone_message, "arrived_at", row)
         if memory.exists():
-            remembered = memory.read(latest.select("answer"))
-            sendings = sendings.unionByName(remembered, allowMissingColumns=True)
-        append_once(_session_openers(sendings, window_ms), output, trigger_no)
-        memory.upsert(trigger_no, latest)
+            sendings = sendings.unionByName(memory.read(), allowMissingColumns=True)
+        with cached(_sessions(sendings, window_ms)) as sessions:
+            append_once(sessions.where("is_new").select("first.*"), output, trigger_no)
+            memory.upsert(trigger_no, forget(sessions))
 
     SharedPath(job.spark, output).make_folder()
-    job.start("dedupe", rsvps.writeStream.foreachBatch(append_firsts))
+    job.for_each_trigger("dedupe", rsvps, append_firsts)
     return OutputFolder(job.spark, output, rsvps.schema)
 
 
-def _session_openers(sendings: DataFrame, window_ms: int) -> DataFrame:
-    """The first `row` of each session, unless it holds a remembered sending, which has no row."""
-    return (
-        sendings.groupBy("answer", F.session_window("arrived_at", f"{window_ms} milliseconds"))
-        .agg(
-            F.min_by("row", F.struct("arrived_at", "row.message_id")).alias("first"),
-            F.bool_and(has("row")).alias("is_new"),
-        )
-        .where("is_new")
-        .select("first.*")
+def _sessions(sendings: DataFrame, window_ms: int) -> DataFrame:
+    """Each session's `first` row and last arrival. It `is_new` without remembered sendings."""
+    session = F.session_window("arrived_at", f"{window_ms} milliseconds")
+    return sendings.groupBy(*_ANSWER, session).agg(
+        F.min_by("row", F.struct("arrived_at", "row.message_id")).alias("first"),
+        F.bool_and(has("row")).alias("is_new"),
+        F.max("arrived_at").alias("arrived_at"),
     )
 
 
-def _last_sendings(sendings: DataFrame) -> DataFrame:
-    return sendings.groupBy("answer").agg(F.max("arrived_at").alias("arrived_at"))
-
-
 def _recent_sendings(sendings: DataFrame, horizon_ms: int) -> DataFrame:
+    """The last sending of each answer that was sent within `horizon_ms` of the newest."""
     now_ms = sendings.agg(F.max(F.unix_millis("arrived_at"))).scalar()
-    return _last_sendings(sendings.where(F.unix_millis("arrived_at") >= now_ms - horizon_ms))
+    recent = sendings.where(F.unix_millis("arrived_at") >= now_ms - horizon_ms)
+    return recent.groupBy(*_ANSWER).agg(F.max("arrived_at").alias("arrived_at"))

@@ -1,6 +1,6 @@
 """Streams that follow answers as members change them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groundswell.functions.records import has, version_order
@@ -24,16 +24,31 @@ _SEAT = ["event_id", "member_id"]
 _COUNTS = ["yes_members", "no_members", "other_members", "guest_total"]
 
 
+def current_rsvps_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The output of `keep_current_rsvps`."""
+    return KeyedTable(spark, folder, _newest_versions)
+
+
+def headcounts_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The output of `keep_headcounts`."""
+    return KeyedTable(spark, folder, newest_increment("event_id"))
+
+
+def cancellations_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The output of `match_cancellations`."""
+    return KeyedTable(spark, folder, newest_increment("rsvp_id", "no_mtime"))
+
+
 def keep_current_rsvps(
     answers: DataFrame, output: str, quarantine: str, job: StreamJob
 ) -> KeyedTable:
     """Keep the newest version of every RSVP, in whatever order its versions arrive."""
-    table = KeyedTable(job.spark, output, _newest_versions)
+    table = current_rsvps_table(job.spark, output)
 
     def upsert(rows: DataFrame, trigger_no: int) -> None:
         usable = has("rsvp_id", "mtime")
-        append_once(rows.where(~usable), quarantine, trigger_no)
         versions = rows.where(usable).withColumn("first_mtime", F.col("mtime"))
+        append_once(rows.where(~usable), quarantine, trigger_no)
         table.upsert(trigger_no, _newest_versions(versions))
 
     job.for_each_trigger("upsert", answers, upsert)
@@ -47,7 +62,7 @@ def keep_headcounts(answers: DataFrame, output: str, job: StreamJob) -> KeyedTab
     the cluster. A trigger takes back what its members counted for before, and adds what they count
     for now; the event's other members are not added up again.
     """
-    headcounts = KeyedTable(job.spark, output, newest_increment("event_id"))
+    headcounts = headcounts_table(job.spark, output)
     seats = KeyedTable(job.spark, f"{job.checkpoint}/seats", _current_answers)
 
     def update(rows: DataFrame, trigger_no: int) -> None:
@@ -58,7 +73,7 @@ def keep_headcounts(answers: DataFrame, output: str, job: StreamJob) -> KeyedTab
         before = F.max(F.when(F.col("is_stored"), F.col("answer"))).alias("before")
         compared = rows.groupBy(*_SEAT).agg(before, F.max("answer").alias("answer"))
         with cached(compared.where("NOT before <=> answer")) as changes:
-            # The counts go first: should the trigger be repeated, the seats still yield its changes.
+            # The counts go first, so that the seats still yield the changes to a repeated trigger.
             headcounts.upsert(trigger_no, _changed_headcounts(changes, headcounts))
             seats.upsert(trigger_no, changes.drop("before"))
 
@@ -87,7 +102,7 @@ def match_cancellations(
         .agg(F.collect_set(F.struct("mtime", is_no.alias("is_no"))).alias("answers"))
         .where("array_contains(answers.is_no, true) AND array_contains(answers.is_no, false)")
     )
-    matches = KeyedTable(job.spark, output, newest_increment("rsvp_id", "no_mtime"))
+    matches = cancellations_table(job.spark, output)
 
     def match(touched: DataFrame, trigger_no: int) -> None:
         so_far = Window.partitionBy("rsvp_id", "slot_no").orderBy("mtime", F.desc("is_no"))

@@ -12,6 +12,7 @@ from groundswell.sinks.tables import append_once
 from groundswell.storage import SharedPath
 from groundswell.streaming.job import OutputFolder, StreamJob
 from groundswell.streaming.scoring import event_scores
+from groundswell.streaming.state import Closing
 
 BOARD_SIZE = 10
 
@@ -56,7 +57,8 @@ def _publish_boards(
 
     Ranking is by heat at the batch's start, which undoes the inflation of a late batch.
     """
-    events = with_heat(event_scores(answers, job, rule), F.col("batch_no") * rule.batch_ms, rule)
+    scores = event_scores(answers, job, rule, Closing.IN_STEP)
+    events = with_heat(scores, F.col("batch_no") * rule.batch_ms, rule)
     SharedPath(job.spark, output).make_folder()
     job.for_each_trigger("boards", events, lambda rows, n: append_once(rank(rows), output, n))
     return OutputFolder(job.spark, output, rank(events).schema)

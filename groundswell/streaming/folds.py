@@ -7,35 +7,48 @@ popularity. States and emitted rows are tuples, laid out as the fold's `STATE` a
 import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
-import pandas as pd
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 from groundswell.functions.decay import ScoreRule
 from groundswell.schema import DOUBLE, LONG, TEXT, struct
 
+# The number of the batch, before all others, that brings what an earlier run saved.
+SAVED_BATCH = -(2**63)
+
 # The new state, and the row to emit, if any.
 Step = tuple[tuple, tuple | None]
 
 
+class Batch(NamedTuple):
+    """One key's answers in a batch, or in part of one. The first four fields are its first's."""
+
+    arrived_us: int
+    partition_no: int
+    message_id: int
+    topics: str
+    yes_rows: int
+    last_mtime: int
+    saved_score: float
+
+    def merge(self, other: "Batch") -> "Batch":
+        yes_rows, newest = self.yes_rows + other.yes_rows, max(self.last_mtime, other.last_mtime)
+        return Batch(*min(self, other)[:4], yes_rows, newest, self.saved_score + other.saved_score)
+
+
 @dataclass(frozen=True)
 class Fold(ABC):
     """A fold whose state is kept for ever."""
 
-    INPUT: ClassVar[tuple[str, ...]]
     STATE: ClassVar[StructType]
     EMITS: ClassVar[StructType]
 
     rule: ScoreRule
 
-    def in_order(self, batches: pd.DataFrame) -> pd.DataFrame:
-        """The rows that a trigger brings for some keys, in the order in which to apply them."""
-        return batches.sort_values("batch_no")
-
     @abstractmethod
-    def step(self, state: tuple | None, batch: tuple) -> Step:
-        """Apply one batch, laid out as `INPUT`; `state` is None for a new key."""
+    def step(self, state: tuple | None, batch_no: int, batch: Batch) -> Step:
+        """Apply one whole batch; `state` is None for a new key."""
 
 
 class ExpiringFold(Fold):
@@ -45,7 +58,7 @@ class ExpiringFold(Fold):
     def expiry_batch(self, state: tuple) -> int:
         """The first batch for which `state` is no longer needed."""
 
-    def last_words(self, state: tuple) -> tuple | None:
+    def on_expiry(self, state: tuple) -> tuple | None:
         """The row to emit when `state` is dropped, if any."""
         return None
 
@@ -53,45 +66,23 @@ class ExpiringFold(Fold):
 class RunningScore(Fold):
     """Emits the score after every batch. Topics are carried along as JSON."""
 
-    INPUT = ("batch_no", "yes_rows", "last_mtime", "topics")
     STATE = struct(topics=TEXT, score=DOUBLE, last_mtime=LONG, yes_count=LONG)
-    EMITS = struct(
-        batch_no=LONG,
-        topics=TEXT,
-        score=DOUBLE,
-        last_mtime=LONG,
-        yes_count=LONG,
-        is_late=BooleanType(),
-    )
+    EMITS = StructType([*struct(batch_no=LONG), *STATE, *struct(is_late=BooleanType())])
 
-    def step(self, state: tuple | None, batch: tuple) -> Step:
-        batch_no, rows, newest, topics = batch
+    def step(self, state: tuple | None, batch_no: int, batch: Batch) -> Step:
+        if batch_no == SAVED_BATCH:
+            return (batch.topics, batch.saved_score, batch.last_mtime, batch.yes_rows), None
         _, score, clock, count = state or (None, 0.0, None, 0)
-        is_late = clock is not None and newest < clock
-        state = (topics, *self.rule.advance(score, clock, rows, newest), count + rows)
+        is_late = clock is not None and batch.last_mtime < clock
+        score, clock = self.rule.advance(score, clock, batch.yes_rows, batch.last_mtime)
+        state = (batch.topics, score, clock, count + batch.yes_rows)
         return state, (batch_no, *state, is_late)
 
 
-class TriggerScore(RunningScore):
-    """Takes all that a trigger brings as one batch. Its input is one partial total per task."""
-
-    INPUT = (*RunningScore.INPUT, "first_arrival")
-
-    def in_order(self, batches: pd.DataFrame) -> pd.DataFrame:
-        parts = batches.groupby("key")
-        totals = batches.assign(
-            yes_rows=parts["yes_rows"].transform("sum"),
-            last_mtime=parts["last_mtime"].transform("max"),
-        )
-        firsts = totals.sort_values("first_arrival").drop_duplicates("key")
-        return firsts.drop(columns="first_arrival")
-
-
 @dataclass(frozen=True)
 class ScoreLives(ExpiringFold):
     """Forgets a key after `silent_batches` without answers, and emits each life when it ends."""
 
-    INPUT = ("batch_no", "yes_rows", "last_mtime")
     STATE = EMITS = struct(
         first_batch=LONG, last_batch=LONG, score=DOUBLE, last_mtime=LONG, yes_count=LONG
     )
@@ -102,24 +93,22 @@ class ScoreLives(ExpiringFold):
         _, last_batch, *_ = state
         return last_batch + self.silent_batches + 1
 
-    def last_words(self, state: tuple) -> tuple:
+    def on_expiry(self, state: tuple) -> tuple:
         return state
 
-    def step(self, state: tuple | None, batch: tuple) -> Step:
-        batch_no, rows, newest = batch
+    def step(self, state: tuple | None, batch_no: int, batch: Batch) -> Step:
         ended = None
         if state and batch_no >= self.expiry_batch(state):
             ended, state = state, None
         first_batch, _, score, clock, count = state or (batch_no, None, 0.0, None, 0)
-        score, clock = self.rule.advance(score, clock, rows, newest)
-        return (first_batch, batch_no, score, clock, count + rows), ended
+        score, clock = self.rule.advance(score, clock, batch.yes_rows, batch.last_mtime)
+        return (first_batch, batch_no, score, clock, count + batch.yes_rows), ended
 
 
 @dataclass(frozen=True)
 class FadingScore(ExpiringFold):
     """Decays by one period per batch, and forgets a key once that costs less than `tolerance`."""
 
-    INPUT = ("batch_no", "yes_rows")
     STATE = struct(batch_no=LONG, score=DOUBLE)
     EMITS = struct(batch_no=LONG, yes_rows=LONG, score_estimate=DOUBLE)
 
@@ -134,8 +123,38 @@ class FadingScore(ExpiringFold):
         batch_no, score = state
         return batch_no + math.ceil(math.log(self.tolerance / 2 / score, 1 - self.rule.decay))
 
-    def step(self, state: tuple | None, batch: tuple) -> Step:
-        batch_no, rows = batch
+    def step(self, state: tuple | None, batch_no: int, batch: Batch) -> Step:
         last_batch, score = state or (batch_no, 0.0)
-        score = score * (1 - self.rule.decay) ** (batch_no - last_batch) + self.rule.weight * rows
-        return (batch_no, score), (batch_no, rows, score)
+        score *= (1 - self.rule.decay) ** (batch_no - last_batch)
+        score += self.rule.weight * batch.yes_rows
+        return (batch_no, score), (batch_no, batch.yes_rows, score)
+
+
+@dataclass(frozen=True)
+class BurstAlerts(ExpiringFold):
+    """Emits a batch that has `least_rows`, and `ratio` times the decayed rows of those before.
+
+    The state lists the rows of the last `memory` batches, newest first.
+    """
+
+    STATE = struct(batch_no=LONG, recent_rows=ArrayType(LONG))
+    EMITS = struct(batch_no=LONG, yes_rows=LONG, baseline=DOUBLE)
+
+    least_rows: int
+    ratio: float
+    memory: int
+
+    def expiry_batch(self, state: tuple) -> int:
+        batch_no, _ = state
+        return batch_no + self.memory + 1
+
+    def step(self, state: tuple | None, batch_no: int, batch: Batch) -> Step:
+        last_batch, recent = state or (batch_no, [])
+        earlier = ([0] * min(batch_no - last_batch - 1, self.memory) + recent)[: self.memory]
+        state = (batch_no, [batch.yes_rows, *earlier][: self.memory])
+        if batch.yes_rows < self.least_rows:
+            return state, None
+        kept = 1 - self.rule.decay
+        baseline = math.fsum(rows * kept**age for age, rows in enumerate(earlier, start=1))
+        is_burst = batch.yes_rows >= self.ratio * baseline
+        return state, (batch_no, batch.yes_rows, baseline) if is_burst else None

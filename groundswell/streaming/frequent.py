@@ -7,7 +7,7 @@ all mentions.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groundswell.functions.records import each_topic, has, is_yes
@@ -17,18 +17,26 @@ from groundswell.streaming.job import StreamJob
 COUNTERS = 2000
 
 
+def summary_table(spark: SparkSession, folder: str, counters: int = COUNTERS) -> KeyedTable:
+    """The output of `summarise_topics`."""
+    return KeyedTable(spark, folder, partial(_shrink, counters=counters), most_parts=1)
+
+
 def summarise_topics(
     answers: DataFrame, output: str, job: StreamJob, counters: int = COUNTERS
 ) -> KeyedTable:
     """Keep the summary as a table of `topic` and `mentions`; a null topic has the exact total."""
-    shrink = partial(_shrink, counters=counters)
-    summary = KeyedTable(job.spark, output, shrink, most_parts=1)
+    summary = summary_table(job.spark, output, counters)
     mentions = (
         answers.where(is_yes())
         .select(each_topic())
         .selectExpr("explode(array(topic, NULL)) AS topic", "1L AS mentions")
     )
-    job.for_each_trigger("summary", mentions, lambda rows, n: summary.upsert(n, shrink(rows)))
+
+    def merge(rows: DataFrame, trigger_no: int) -> None:
+        summary.upsert(trigger_no, _shrink(rows, counters))
+
+    job.for_each_trigger("summary", mentions, merge)
     return summary
 
 

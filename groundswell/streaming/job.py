@@ -6,14 +6,14 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from groundswell.functions.times import DAY_MS, LATEST_MS
 from groundswell.session import temporary_settings
-from groundswell.sinks.tables import KeyedTable
+from groundswell.sinks.tables import KeyedTable, write_once
 from groundswell.sources.tables import read_folder, stream_folder, stream_text
 from groundswell.storage import SharedPath
 
@@ -26,6 +26,7 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
@@ -83,16 +84,32 @@ class StreamJob:
     def on_arrival_clock(self, rows: DataFrame) -> DataFrame:
         """Put a watermark on `arrived_at` that `finish` can move past every window.
 
-        The end of the stream comes in as one row at the end of time, with nulls in all other
-        columns. Aggregate next, without filtering: that row's own window never closes.
+        The end of the stream comes in as one row at the end of time, which only moves the clock.
         """
         self._signals.make_folder()
         # The column must be nullable, or the state's schema would depend on which input came first.
         end_ms = F.when(F.col("body") == _END_OF_STREAM, _END_OF_TIME_MS)
         signals = stream_text(self.spark, self._signals.address)
         end = signals.select(F.timestamp_millis(end_ms).alias("arrived_at")).dropna()
-        clocked = rows.unionByName(end, allowMissingColumns=True)
-        return clocked.withWatermark("arrived_at", f"{self.lateness_ms} milliseconds")
+        return (
+            rows.unionByName(end, allowMissingColumns=True)
+            .withWatermark("arrived_at", f"{self.lateness_ms} milliseconds")
+            .where(F.unix_millis("arrived_at") < _END_OF_TIME_MS)
+        )
+
+    def at_first_start(self, query: str, rows: DataFrame | None) -> DataFrame | None:
+        """A stream that brings `rows` once, in the first trigger that `query` ever runs.
+
+        A restart gets the same stream, already used up, whatever rows it offers.
+        """
+        root = SharedPath(self.spark, self.checkpoint)
+        folder = root / f"{query}-start"
+        if rows is not None and not (root / query).exists():
+            write_once(rows, folder)
+        if not folder.exists():
+            return None
+        layout = self.spark.read.parquet(folder.address).schema
+        return stream_folder(self.spark, folder.address, layout)
 
     def pinned_state_buckets(self) -> int | None:
         """The `state_buckets` of the checkpoint's first run; another would lose every state."""
@@ -125,11 +142,15 @@ class StreamJob:
         mode: str = "append",
     ) -> None:
         """Hand each trigger's rows and number to `handle`, which must tolerate a repeat."""
+        may_be_repeat = (SharedPath(self.spark, self.checkpoint) / name).exists()
 
         def run(trigger_rows: DataFrame, trigger_no: int) -> None:
-            # State is saved only if the rows are computed, also when a repeat has nothing to do.
-            with cached(trigger_rows):
-                handle(trigger_rows, trigger_no)
+            nonlocal may_be_repeat
+            if may_be_repeat:
+                # State is saved only if the rows are computed, and a repeat may not need them.
+                trigger_rows.write.format("noop").mode("append").save()
+                may_be_repeat = False
+            handle(trigger_rows, trigger_no)
 
         self.start(name, rows.writeStream.outputMode(mode).foreachBatch(run))
 
@@ -194,11 +215,26 @@ class StreamJob:
                     _log.warning("%d rows came after their window closed; raise lateness", dropped)
 
 
+def has_ended(watermark_ms: int) -> bool:
+    """Whether `StreamJob.finish` has moved this watermark; the last input may come with it."""
+    return watermark_ms > LATEST_MS
+
+
+def on_same_clock(clocked: DataFrame, time: Column, name: str) -> Column:
+    """`time` as the column that the watermark of `clocked` is compared with."""
+    return time.alias(name, metadata=clocked.schema["arrived_at"].metadata)
+
+
+def with_nothing_late(clocked: DataFrame) -> DataFrame:
+    """Blank `arrived_at`, so that the watermark still fires timeouts but drops no row."""
+    undated = on_same_clock(clocked, F.lit(None).cast("timestamp"), "arrived_at")
+    return clocked.select(*(name for name in clocked.columns if name != "arrived_at"), undated)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute `rows` once for several uses within a trigger."""
     try:
-        rows.persist().write.format("noop").mode("append").save()
-        yield rows
+        yield rows.persist()
     finally:
         rows.unpersist()

@@ -4,9 +4,12 @@ Messages go to a folder in the layout of the message log. Consumers can read it
 `forward_to_broker` sends it on.
 """
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.functions.avro import avro_schema
 from groundswell.functions.records import has
 from groundswell.operators.decoding import decode_avro, decode_json, encode_messages
 from groundswell.operators.framing import complete_objects, cut_pieces, unfinished_pieces
@@ -16,6 +19,9 @@ from groundswell.sources.broker import Broker
 from groundswell.storage import SharedPath
 from groundswell.streaming.job import OutputFolder, StreamJob, cached
 
+# Readers of the folder skip a name that starts with an underscore.
+SCHEMA_FILE = "_rsvp.avsc"
+
 _CHUNK = ["connection_id", "chunk_no", "arrived_at", "body"]
 
 
@@ -23,6 +29,7 @@ def publish_lines(
     lines: DataFrame, destination: str, job: StreamJob, run_no: int = 1
 ) -> OutputFolder:
     """Publish each line that is one valid record, at the offset of its `line_id`."""
+    write_avro_schema(SharedPath(job.spark, destination) / SCHEMA_FILE)
     texts = lines.selectExpr("0L AS partition_no", "line_id AS offset_no", "arrived_at", "body")
     return job.append("publish", _messages(texts).withColumn("run_no", F.lit(run_no)), destination)
 
@@ -46,17 +53,24 @@ def publish_chunks(chunks: DataFrame, destination: str, job: StreamJob) -> Outpu
             append_once(_object_messages(pieces), destination, trigger_no)
             tails.upsert(trigger_no, _tails_after(pending, pieces))
 
-    SharedPath(job.spark, destination).make_folder()
+    write_avro_schema(SharedPath(job.spark, destination) / SCHEMA_FILE)
     job.for_each_trigger("publish", chunks.select(*_CHUNK), publish)
     return OutputFolder(job.spark, destination, PUBLISHED_MESSAGES)
 
 
+def write_avro_schema(file: SharedPath) -> None:
+    """Payloads carry no schema, so consumers in other languages need it beside them."""
+    if not file.exists():
+        file.write_text(json.dumps(avro_schema(), indent=2))
+
+
 def show_records(messages: OutputFolder, job: StreamJob) -> None:
     """Print the records as they are published."""
     job.show(decode_avro(messages.follow()).select("record.*"))
 
 
 def forward_to_broker(messages: OutputFolder, broker: Broker, job: StreamJob) -> None:
+    """Send the published messages on to a broker, at least once."""
     job.start("forward", broker.writer(messages.follow()))
 
 

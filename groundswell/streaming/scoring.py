@@ -1,58 +1,43 @@
 """Streams that keep a decayed score per event or topic.
 
-They share two steps. A windowed aggregate reduces answers to one row per key and batch, and
-releases that row once, when the arrival clock has passed the batch; so hot keys shrink before the
-shuffle, and where triggers fall makes no difference. A fold then applies the released batches
-to the key's state.
+Each chooses the answers that count and a fold from `folds`; `state` runs the fold.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.functions.decay import DEFAULT_RULE, ScoreRule
-from groundswell.functions.records import (
-    arrival_order,
-    each_topic,
-    has,
-    is_scorable,
-    is_yes,
-    unscorable_reason,
-)
-from groundswell.functions.times import floor_div
+from groundswell.functions.records import each_topic, has, is_scorable, is_yes, unscorable_reason
 from groundswell.operators.answers import to_answers
-from groundswell.operators.combining import combine_in_tasks, first_per_key
+from groundswell.operators.combining import first_per_key
 from groundswell.operators.decoding import decode_avro, with_decoded_fields
-from groundswell.operators.scoring import batch_totals
-from groundswell.streaming.folds import FadingScore, Fold, RunningScore, ScoreLives, TriggerScore
+from groundswell.streaming.folds import FadingScore, RunningScore, ScoreLives
 from groundswell.streaming.job import OutputFolder, StreamJob
-from groundswell.streaming.state import fold_stream, read_states
+from groundswell.streaming.state import Closing, fold_batches, read_states
 
-_ARRIVAL = ("arrived_at", "message_id")
 _SCORES_QUERY = "scores"
 
 
 def answers_to_score(messages: DataFrame) -> DataFrame:
-    """What scoring reads of each message; its place in the log serves as `message_id`."""
+    """What scoring reads of each message. Within a partition, the offset is the `message_id`."""
     fields = ("response", "mtime", "event.event_id", "group.group_topics.topic_name")
-    answers = with_decoded_fields(messages, *fields)
-    return answers.withColumn("message_id", F.struct("partition_no", "offset_no"))
+    return with_decoded_fields(messages, *fields).withColumnRenamed("offset_no", "message_id")
 
 
 def event_scores(
     answers: DataFrame,
     job: StreamJob,
     rule: ScoreRule = DEFAULT_RULE,
-    saved_scores: DataFrame | None = None,
+    closing: Closing = Closing.PROMPTLY,
+    saved: DataFrame | None = None,
 ) -> DataFrame:
     """The stream of each event's score after each of its batches.
 
     If the answers have `topic_names`, each row carries those of its batch's first answer.
-    `saved_scores` seed the state of a new checkpoint; a restart does not apply them again.
     """
-    if saved_scores is not None:
-        saved_scores = saved_scores.withColumn("topics", F.to_json("event_topics"))
     usable = answers.where(is_scorable())
-    return _with_topic_names(_running_scores(usable, "event_id", job, rule, saved_scores))
+    scores = fold_batches(usable, "event_id", RunningScore(rule), job, closing, saved)
+    return scores.withColumn("topic_names", _topic_names()).drop("topics")
 
 
 def score_events(
@@ -63,8 +48,11 @@ def score_events(
     saved_scores: DataFrame | None = None,
     run_no: int = 1,
 ) -> OutputFolder:
-    """Append `event_scores` to a folder, stamped with the `run_no` that emits them."""
-    scores = event_scores(answers, job, rule, saved_scores)
+    """Append `event_scores` to a folder, stamped with the `run_no` that emits them.
+
+    `saved_scores` seed the state of a new checkpoint; a restart does not apply them again.
+    """
+    scores = event_scores(answers, job, rule, saved=job.at_first_start(_SCORES_QUERY, saved_scores))
     return job.append(_SCORES_QUERY, scores.withColumn("run_no", F.lit(run_no)), output)
 
 
@@ -95,26 +83,12 @@ def score_each_trigger(
 ) -> OutputFolder:
     """Score with each trigger as one batch, and emit the touched events at once.
 
-    Nothing waits for a batch to close and no message is ever too late, at the price of scores that
-    depend on where triggers fall. `emitted_at` is the trigger's wall-clock time.
+    Nothing waits for a batch to close, at the price of scores that depend on where triggers fall.
+    `emitted_at` is the trigger's wall-clock time.
     """
-    rows = (
-        answers_to_score(messages)
-        .where(is_scorable())
-        .selectExpr(
-            "event_id",
-            "unix_micros(arrived_at) AS first_arrival",
-            "unix_millis(current_timestamp()) AS batch_no",
-            "1L AS yes_rows",
-            "mtime AS last_mtime",
-            "to_json(topic_names) AS topics",
-        )
-    )
-    totals = {"yes_rows": "sum", "last_mtime": "max"}
-    partial = combine_in_tasks(rows, ["event_id"], ["first_arrival"], totals)
-    scores = fold_stream(partial, "event_id", TriggerScore(rule), job.pinned_state_buckets())
+    scores = event_scores(answers_to_score(messages), job, rule, Closing.WITH_TRIGGER)
     stamped = scores.withColumn("emitted_at", F.timestamp_millis("batch_no")).drop("batch_no")
-    return job.append(_SCORES_QUERY, _with_topic_names(stamped), output)
+    return job.append(_SCORES_QUERY, stamped, output)
 
 
 def score_topics(
@@ -122,7 +96,7 @@ def score_topics(
 ) -> OutputFolder:
     """Keep the score per topic; a yes counts once for each of its topics."""
     mentions = answers.where(is_yes() & has("mtime")).select("arrived_at", "mtime", each_topic())
-    scores = _running_scores(mentions, "topic", job, rule).drop("topics", "is_late")
+    scores = fold_batches(mentions, "topic", RunningScore(rule), job).drop("topics", "is_late")
     return job.append(_SCORES_QUERY, scores, output)
 
 
@@ -130,11 +104,11 @@ def score_distinct_members(
     answers: DataFrame, output: str, job: StreamJob, rule: ScoreRule = DEFAULT_RULE
 ) -> OutputFolder:
     """Score events by the first yes of each member alone, so that repeats cannot push them up."""
-    pair = ["event_id", "member_id"]
-    usable = answers.where(is_scorable() & has("member_id")).select(*pair, *_ARRIVAL, "mtime")
+    pair, arrival = ["event_id", "member_id"], ["arrived_at", "message_id"]
+    usable = answers.where(is_scorable() & has("member_id")).select(*pair, *arrival, "mtime")
     # Within a trigger `dropDuplicates` would keep any one row, so it is shown only the first.
-    firsts = first_per_key(usable, pair, _ARRIVAL).dropDuplicates(pair)
-    scores = _running_scores(firsts, "event_id", job, rule).drop("topics", "is_late")
+    firsts = first_per_key(usable, pair, arrival).dropDuplicates(pair)
+    scores = fold_batches(firsts, "event_id", RunningScore(rule), job).drop("topics", "is_late")
     return job.append(_SCORES_QUERY, scores.withColumnRenamed("yes_count", "member_count"), output)
 
 
@@ -147,7 +121,7 @@ def score_lives(
 ) -> OutputFolder:
     """Forget events after `silent_batches` without a yes, and append each life that has ended."""
     usable = answers.where(is_scorable()).select("arrived_at", "event_id", "mtime")
-    lives = _fold_batches(usable, "event_id", job, ScoreLives(rule, silent_batches), batch_totals())
+    lives = fold_batches(usable, "event_id", ScoreLives(rule, silent_batches), job)
     return job.append(_SCORES_QUERY, lives, output)
 
 
@@ -160,8 +134,7 @@ def score_with_fading_state(
 ) -> OutputFolder:
     """Score on the batch clock, within `tolerance`, keeping state only for active events."""
     usable = answers.where(is_yes() & has("event_id")).select("arrived_at", "event_id")
-    totals = [F.count("*").alias("yes_rows")]
-    estimates = _fold_batches(usable, "event_id", job, FadingScore(rule, tolerance), totals)
+    estimates = fold_batches(usable, "event_id", FadingScore(rule, tolerance), job)
     return job.append(_SCORES_QUERY, estimates, output)
 
 
@@ -172,41 +145,12 @@ def read_score_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     """
     return read_states(spark, f"{checkpoint}/{_SCORES_QUERY}").select(
         F.col("key").alias("event_id"),
-        F.from_json("topics", "array<string>").alias("event_topics"),
+        _topic_names().alias("event_topics"),
         "score",
         "last_mtime",
         "yes_count",
     )
 
 
-def _running_scores(
-    rows: DataFrame, key: str, job: StreamJob, rule: ScoreRule, start: DataFrame | None = None
-) -> DataFrame:
-    needed, topics = ["arrived_at", key, "mtime"], F.lit(None).cast("string")
-    if "topic_names" in rows.columns:
-        needed += ["message_id", "topic_names"]
-        topics = F.to_json(F.min_by("topic_names", arrival_order()))
-    totals = [*batch_totals(), topics.alias("topics")]
-    return _fold_batches(rows.select(*needed), key, job, RunningScore(rule), totals, start)
-
-
-def _fold_batches(
-    rows: DataFrame,
-    key: str,
-    job: StreamJob,
-    fold: Fold,
-    totals: list[Column],
-    start: DataFrame | None = None,
-) -> DataFrame:
-    batch_ms = fold.rule.batch_ms
-    closed = (
-        job.on_arrival_clock(rows)
-        .groupBy(F.window("arrived_at", f"{batch_ms} milliseconds"), key)
-        .agg(*totals)
-        .withColumn("batch_no", floor_div(F.unix_millis("window.start"), batch_ms))
-    )
-    return fold_stream(closed, key, fold, job.pinned_state_buckets(), start)
-
-
-def _with_topic_names(scores: DataFrame) -> DataFrame:
-    return scores.withColumn("topic_names", F.from_json("topics", "array<string>")).drop("topics")
+def _topic_names() -> Column:
+    return F.from_json(F.nullif("topics", F.lit("null")), "array<string>")

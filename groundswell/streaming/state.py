@@ -1,117 +1,201 @@
 """Running a fold over a stream, with its states in Spark's state store.
 
-A call from Python to the state store costs milliseconds, while a step of a fold costs microseconds.
-So keys are hashed into buckets, and the states of a bucket are read and written together. A job
-whose input has a known size sets `StreamJob.state_buckets` from it; in an open-ended job every key
-has a bucket to itself.
+Each task first reduces its answers to one row per key and batch, so a hot key shrinks before the
+only shuffle. The stateful step adds these parts up, holds a batch open until the arrival clock has
+passed it, and then folds it into its key's state. So where triggers fall makes no difference. An
+answer whose batch has closed all the same is not lost: it counts in the oldest batch still open.
+
+A call into Python costs milliseconds, while a step of a fold costs microseconds. So keys are hashed
+into buckets, and the states of a bucket are read and written together. A job whose input has a
+known size sets `StreamJob.state_buckets` from it; otherwise every key has a bucket to itself.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from enum import Enum, auto
 
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from groundswell.schema import DOUBLE, TEXT, struct
-from groundswell.streaming.folds import ExpiringFold, Fold
+from groundswell.functions.times import arrival_slot
+from groundswell.operators.combining import partial_totals
+from groundswell.schema import DOUBLE, LONG, TEXT, struct
+from groundswell.streaming.folds import SAVED_BATCH, Batch, ExpiringFold, Fold
+from groundswell.streaming.job import StreamJob, has_ended, with_nothing_late
 
-_STATE_NAME = "states"
+_SPARK_TYPES = {int: LONG, float: DOUBLE, str: TEXT}
+_BATCH_FIELDS = {name: _SPARK_TYPES[kind] for name, kind in Batch.__annotations__.items()}
+_PART = struct(batch_no=LONG, key=TEXT, **_BATCH_FIELDS)
 
 
-def fold_stream(
-    batches: DataFrame, key: str, fold: Fold, buckets: int | None, start: DataFrame | None = None
+class Closing(Enum):
+    """When a batch is taken to be complete."""
+
+    # As soon as a bucket has seen an arrival late enough, or else when the watermark passes.
+    PROMPTLY = auto()
+    # When the watermark passes. That is a trigger later, but the same trigger for all keys.
+    IN_STEP = auto()
+    # Each trigger is one batch, numbered by its wall-clock time in milliseconds.
+    WITH_TRIGGER = auto()
+
+
+def fold_batches(
+    answers: DataFrame,
+    key: str,
+    fold: Fold,
+    job: StreamJob,
+    closing: Closing = Closing.PROMPTLY,
+    saved: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows that `fold` emits for each `key`. `start` holds the states of a new checkpoint."""
-    processor, initial = _BucketProcessor(fold), None
-    if start is not None:
-        initial = _by_bucket(start.select(key, *fold.STATE.names), key, buckets)
-    emitted = _by_bucket(batches.select(key, *fold.INPUT), key, buckets).transformWithStateInPandas(
-        processor,
-        processor.output,
-        outputMode="append",
-        timeMode="eventTime" if isinstance(fold, ExpiringFold) else "none",
-        initialState=initial,
+    """The rows that `fold` emits for each `key`.
+
+    `mtime` and `topic_names` are totalled if the answers have them. `saved` is a stream shaped like
+    `saved_scores` that brings all its rows in the first trigger.
+    """
+    is_clocked = closing != Closing.WITH_TRIGGER
+    trigger_ms = F.unix_millis(F.current_timestamp())
+    parts = _parts(answers, key, arrival_slot(fold.rule.batch_ms) if is_clocked else trigger_ms)
+    if saved is not None:
+        parts = parts.union(_saved_parts(saved))
+    if is_clocked:
+        dated = parts.withColumn("arrived_at", F.timestamp_micros("arrived_us"))
+        parts = with_nothing_late(job.on_arrival_clock(dated))
+    lateness_ms, buckets = job.lateness_ms, job.pinned_state_buckets()
+    emits = StructType([_PART["key"], *fold.EMITS])
+
+    def update(
+        _: tuple, frames: Iterable[pd.DataFrame], stored: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        bucket = _Bucket(fold, stored, closing, lateness_ms)
+        for frame in () if stored.hasTimedOut else frames:
+            bucket.add(frame)
+        rows = bucket.advance()
+        bucket.save()
+        if rows:
+            yield pd.DataFrame(rows, columns=emits.names)
+
+    bucket_no = F.pmod(F.xxhash64("key"), F.lit(buckets)) if buckets else F.xxhash64("key")
+    timeouts = GroupStateTimeout.EventTimeTimeout if is_clocked else GroupStateTimeout.NoTimeout
+    emitted = (
+        parts.withColumn("bucket_no", bucket_no)
+        .groupBy("bucket_no")
+        .applyInPandasWithState(update, emits, _Bucket.layout(fold), "append", timeouts)
     )
     # A score that has overflowed to NaN comes back from pandas as null.
-    scores = (field.name for field in fold.EMITS if field.dataType == DOUBLE)
-    restored = emitted.withColumns({name: F.coalesce(name, F.lit(math.nan)) for name in scores})
-    return restored.withColumnRenamed("key", key)
+    scores = [field.name for field in fold.EMITS if field.dataType == DOUBLE]
+    return emitted.fillna(math.nan, scores).withColumnRenamed("key", key)
 
 
 def read_states(spark: SparkSession, query_checkpoint: str) -> DataFrame:
-    """Each `key` with its state, as of the last trigger of a query that runs `fold_stream`."""
-    operators = spark.read.format("state-metadata").load(query_checkpoint)
-    folding = operators.where(F.col("operatorName").startswith("transformWithState")).first()
-    reader = spark.read.format("statestore")
-    reader = reader.options(operatorId=folding.operatorId, stateVarName=_STATE_NAME)
-    return reader.load(query_checkpoint).selectExpr("inline(arrays_zip(value.*))")
-
-
-def _by_bucket(rows: DataFrame, key: str, buckets: int | None) -> GroupedData:
-    bucket = F.pmod(F.xxhash64("key"), F.lit(buckets)) if buckets else F.xxhash64("key")
-    return rows.withColumnRenamed(key, "key").select(bucket.alias("bucket"), "*").groupBy("bucket")
-
-
-def _keyed_tuples(frame: pd.DataFrame) -> Iterator[tuple[str, tuple]]:
-    return ((row[1], row[2:]) for row in frame.itertuples(index=False, name=None))
-
-
-class _BucketProcessor(StatefulProcessor):
-    """Keeps the states of a bucket as one value, with a list for each field."""
-
-    def __init__(self, fold: Fold):
-        self.output = StructType([StructField("key", TEXT), *fold.EMITS])
-        self._fold = fold
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        lists = {field.name: ArrayType(field.dataType) for field in self._fold.STATE}
-        self._handle = handle
-        self._stored = handle.getValueState(_STATE_NAME, struct(key=ArrayType(TEXT), **lists))
-
-    def handleInitialState(
-        self, key: tuple, initialState: pd.DataFrame, timerValues: TimerValues
-    ) -> None:
-        self._store(self._load() | dict(_keyed_tuples(initialState)))
-
-    def handleInputRows(
-        self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
-    ) -> Iterator[pd.DataFrame]:
-        states, emitted = self._load(), []
-        for name, batch in _keyed_tuples(self._fold.in_order(pd.concat(rows, ignore_index=True))):
-            states[name], row = self._fold.step(states.get(name), batch)
-            emitted.append((name, row))
-        self._store(states)
-        return self._frames(emitted)
-
-    def handleExpiredTimer(
-        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
-    ) -> Iterator[pd.DataFrame]:
-        states, now = self._load(), timerValues.getCurrentWatermarkInMs()
-        expired = [name for name, state in states.items() if self._expiry_ms(state) <= now]
-        emitted = [(name, self._fold.last_words(states.pop(name))) for name in expired]
-        self._store(states)
-        return self._frames(emitted)
-
-    def _load(self) -> dict[str, tuple]:
-        names, *fields = self._stored.get() or ([],)
-        return dict(zip(names, zip(*fields)))
-
-    def _store(self, states: dict[str, tuple]) -> None:
-        if not states:
-            self._stored.clear()
+    """Each `key` with its state, as of the last trigger of a query whose only state is a fold's."""
+    stored = spark.read.format("statestore").load(query_checkpoint)
+    return stored.selectExpr("inline(arrays_zip(value.groupState.states.*))")
+
+
+def _parts(answers: DataFrame, key: str, batch_no: Column) -> DataFrame:
+    """Each task's totals per key and batch. Only columns that the answers have are reduced."""
+    columns = {
+        "key": F.col(key),
+        "batch_no": batch_no,
+        "arrived_us": F.unix_micros("arrived_at"),
+        "yes_rows": F.lit(1).cast("long"),
+    }
+    order, totals = ["arrived_us"], {"yes_rows": "sum"}
+    if "mtime" in answers.columns:
+        columns["last_mtime"], totals["last_mtime"] = F.col("mtime"), "max"
+    if "topic_names" in answers.columns:
+        tie_breakers = [name for name in ("partition_no", "message_id") if name in answers.columns]
+        columns |= {"topics": F.to_json("topic_names"), **{n: F.col(n) for n in tie_breakers}}
+        order += tie_breakers
+    rows = answers.select(*(column.alias(name) for name, column in columns.items()))
+    return _filled(partial_totals(rows, ["key", "batch_no"], order, totals))
+
+
+def _saved_parts(saved: DataFrame) -> DataFrame:
+    names = {"event_id": "key", "yes_count": "yes_rows", "score": "saved_score"}
+    added = {"batch_no": F.lit(SAVED_BATCH), "topics": F.to_json("event_topics")}
+    return _filled(saved.withColumnsRenamed(names).withColumns(added))
+
+
+def _filled(parts: DataFrame) -> DataFrame:
+    """Give every field a value, because pandas would turn integers with nulls into doubles."""
+
+    def value(field: StructField) -> Column:
+        blank = F.lit("null" if field.dataType == TEXT else 0).cast(field.dataType)
+        return F.coalesce(field.name, blank) if field.name in parts.columns else blank
+
+    return parts.select(*(value(field).alias(field.name) for field in _PART))
+
+
+class _Bucket:
+    """The states and the open batches of the keys in one bucket, during one call."""
+
+    def __init__(self, fold: Fold, stored: GroupState, closing: Closing, lateness_ms: int):
+        self._fold, self._stored = fold, stored
+        self._closing, self._lateness_ms = closing, lateness_ms
+        states, open_batches = stored.getOption or ((), ())
+        self._states = {row[0]: row[1:] for row in zip(*states)}
+        self._open = {row[:2]: Batch._make(row[2:]) for row in zip(*open_batches)}
+        # Batches before the first have been emitted; those before the second are complete.
+        self._first_unemitted = self._first_incomplete = SAVED_BATCH
+        if closing == Closing.WITH_TRIGGER:
+            self._first_incomplete = math.inf
+        elif watermark_ms := stored.getCurrentWatermarkMs():
+            self._first_incomplete = watermark_ms // fold.rule.batch_ms
+            if not has_ended(watermark_ms):
+                self._first_unemitted = self._first_incomplete
+
+    @staticmethod
+    def layout(fold: Fold) -> StructType:
+        """States and open batches have one list per field, which is the quickest to convert."""
+
+        def as_lists(fields: Iterable[StructField]) -> StructType:
+            return struct(**{field.name: ArrayType(field.dataType) for field in fields})
+
+        return struct(states=as_lists([_PART["key"], *fold.STATE]), open=as_lists(_PART))
+
+    def add(self, parts: pd.DataFrame) -> None:
+        batch_nos = parts["batch_no"].to_numpy().clip(min=self._first_unemitted).tolist()
+        totals = map(Batch._make, zip(*(parts[name].tolist() for name in Batch._fields)))
+        for slot, part in zip(zip(batch_nos, parts["key"].tolist()), totals):
+            known = self._open.get(slot)
+            self._open[slot] = part if known is None else known.merge(part)
+        if self._closing == Closing.PROMPTLY:
+            clock_ms = int(parts["arrived_us"].max()) // 1000 - self._lateness_ms
+            reached = clock_ms // self._fold.rule.batch_ms
+            self._first_incomplete = max(self._first_incomplete, reached)
+
+    def advance(self) -> list[tuple]:
+        """Fold the complete batches, drop the expired states, and return what they emit."""
+        fold, states, now, emitted = self._fold, self._states, self._first_incomplete, []
+        for slot in sorted(slot for slot in self._open if slot[0] < now):
+            batch_no, key = slot
+            states[key], row = fold.step(states.get(key), batch_no, self._open.pop(slot))
+            emitted.append((key, row))
+        if isinstance(fold, ExpiringFold):
+            expired = [key for key, state in states.items() if fold.expiry_batch(state) <= now]
+            emitted += [(key, fold.on_expiry(states.pop(key))) for key in expired]
+        return [(key, *row) for key, row in emitted if row]
+
+    def save(self) -> None:
+        """Store what is left, and ask to be called when a batch can close or a state expire."""
+        if not (self._states or self._open):
+            self._stored.remove()
             return
-        self._stored.update((list(states), *map(list, zip(*states.values()))))
+        states = [(key, *state) for key, state in self._states.items()]
+        open_batches = [(*slot, *batch) for slot, batch in self._open.items()]
+        self._stored.update(
+            (_as_lists(states, 1 + len(self._fold.STATE)), _as_lists(open_batches, len(_PART)))
+        )
+        due = [batch_no + 1 for batch_no, _ in self._open]
         if isinstance(self._fold, ExpiringFold):
-            # Timers that have become too early are left to fire; they find nothing to drop.
-            self._handle.registerTimer(min(map(self._expiry_ms, states.values())))
+            due += map(self._fold.expiry_batch, self._states.values())
+        if due:
+            self._stored.setTimeoutTimestamp(max(min(due) * self._fold.rule.batch_ms - 1, 1))
 
-    def _expiry_ms(self, state: tuple) -> int:
-        return self._fold.expiry_batch(state) * self._fold.rule.batch_ms
 
-    def _frames(self, emitted: list[tuple[str, tuple | None]]) -> Iterator[pd.DataFrame]:
-        rows = [(name, *row) for name, row in emitted if row]
-        return iter([pd.DataFrame(rows, columns=self.output.names)] if rows else [])
+def _as_lists(rows: Sequence[tuple], width: int) -> tuple[list, ...]:
+    return tuple([row[index] for row in rows] for index in range(width))

@@ -1,16 +1,29 @@
 """Streams that count answers in windows of time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from groundswell.functions.decay import ScoreRule
 from groundswell.functions.records import each_topic, has, is_scorable, is_yes
 from groundswell.functions.times import MINUTE_MS, floor_div, slot_start
 from groundswell.sinks.tables import KeyedTable, newest_increment
-from groundswell.streaming.job import OutputFolder, StreamJob
+from groundswell.streaming.folds import BurstAlerts
+from groundswell.streaming.job import OutputFolder, StreamJob, on_same_clock
+from groundswell.streaming.state import fold_batches
 
 RUSH_SILENCE_MS = MINUTE_MS
 
 
+def sliding_counts_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The output of `count_topics_sliding`."""
+    return KeyedTable(spark, folder, newest_increment("topic", "window_start"))
+
+
+def activity_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The output of `track_activity`."""
+    return KeyedTable(spark, folder, newest_increment("event_id", "slot_no"))
+
+
 def count_event_minutes(
     answers: DataFrame, output: str, late_output: str, job: StreamJob, grace_ms: int = 2 * MINUTE_MS
 ) -> OutputFolder:
@@ -26,8 +39,7 @@ def count_event_minutes(
     clocked = job.on_arrival_clock(
         used.where(on_time).select("arrived_at", "event_id", "mtime", "response")
     )
-    # Taking over the clock column's metadata makes the watermark release and evict by closing time.
-    deadline = closes_at.alias("closes_at", metadata=clocked.schema["arrived_at"].metadata)
+    deadline = on_same_clock(clocked, closes_at, "closes_at")
     yes_rows, no_rows = F.count_if(is_yes()), F.count_if(F.col("response") == "no")
     timed = clocked.select(deadline, "event_id", minute_start.alias("minute_start"), "response")
     counts = timed.groupBy("closes_at", "event_id", "minute_start").agg(
@@ -47,29 +59,15 @@ def alert_on_topic_bursts(
     ratio: float = 4.0,
     memory_minutes: int = 10,
 ) -> OutputFolder:
-    """Append an alert for each minute of arrival in which a topic reaches `ratio` times its baseline.
+    """Append an alert for each minute of arrival in which a topic has `ratio` times its baseline.
 
-    The baseline halves the weight of each of the `memory_minutes` before. Each closed minute is
-    credited to the sliding windows that contain it; a window ends with the minute that it judges.
+    The baseline adds up the `memory_minutes` before, halving the weight with each minute back.
     """
+    fold = BurstAlerts(ScoreRule(batch_ms=MINUTE_MS), least_rows, ratio, memory_minutes)
     mentions = answers.where(is_yes()).select("arrived_at", each_topic())
-    minutes = (
-        job.on_arrival_clock(mentions)
-        .groupBy(F.window("arrived_at", "1 minute").alias("minute"), "topic")
-        .agg(F.count("*").alias("rows"))
-    )
-    stretch = F.window("minute", f"{memory_minutes + 1} minutes", "1 minute").alias("stretch")
-    credited = minutes.select(stretch, "topic", "rows", F.unix_millis("minute.end").alias("end_ms"))
-    age = (F.unix_millis("stretch.end") - F.col("end_ms")) / MINUTE_MS
-    judged = credited.groupBy("stretch", "topic").agg(
-        F.sum(F.when(age == 0, F.col("rows"))).alias("yes_rows"),
-        F.sum(F.when(age > 0, F.col("rows") * F.pow(0.5, age)).otherwise(0.0)).alias("baseline"),
-    )
-    is_burst = F.col("yes_rows") >= F.greatest(F.lit(least_rows), ratio * F.col("baseline"))
-    minute_start = F.timestamp_millis(F.unix_millis("stretch.end") - MINUTE_MS)
-    alerts = judged.where(is_burst).select(
-        "topic", minute_start.alias("minute_start"), "yes_rows", "baseline"
-    )
+    minute_start = slot_start(F.col("batch_no"), MINUTE_MS).alias("minute_start")
+    bursts = fold_batches(mentions, "topic", fold, job)
+    alerts = bursts.select("topic", minute_start, "yes_rows", "baseline")
     return job.append("alerts", alerts, output)
 
 
@@ -90,8 +88,7 @@ def count_topics_sliding(
         .withColumn("first_step", slot_start(F.col("first_step"), slide_ms))
         .withColumnRenamed("first_step", "window_start")
     )
-    table = KeyedTable(job.spark, output, newest_increment("topic", "window_start"))
-    return job.upsert_changes("counts", counts, table)
+    return job.upsert_changes("counts", counts, sliding_counts_table(job.spark, output))
 
 
 def track_activity(
@@ -111,8 +108,7 @@ def track_activity(
             F.count("*").alias("yes_rows"),
         )
     )
-    table = KeyedTable(job.spark, output, newest_increment("event_id", "slot_no"))
-    return job.upsert_changes("activity", slots, table)
+    return job.upsert_changes("activity", slots, activity_table(job.spark, output))
 
 
 def rushes(activity: DataFrame, silence_ms: int = RUSH_SILENCE_MS) -> DataFrame:
