@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from groundswell.operators import skew
 from groundswell.session import build_session
 from tests.support.samples import write_awkward_tables, write_tables
 
@@ -12,6 +13,9 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # The tables are small, so the JVM's optimising compiler would cost more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Far from UTC, so that any job that leans on the session's time zone fails.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
@@ -44,3 +48,11 @@ def empty_dir(tmp_path_factory):
 def data_dir(request):
     """The shared tables, and small made-up ones that are dense with edge cases."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Lowers the limits so far that small tables are salted and tiled like huge ones."""
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 8)
+    monkeypatch.setattr(skew, "TILE_ROWS", 3)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)

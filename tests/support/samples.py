@@ -33,15 +33,16 @@ ODD_LINES = [
     *(
         f'{{"mtime": {number}}}'
         for bare in (
-            *("12", "-0", "1.0", "1.5", "1e3", "1.5E+1", "15e-1", "100e-2", "0e99", "1e-30", "1e19"),
+            *("12", "-0", "1.0", "1.5", "1e3", "1.5E+1", "15e-1", "100e-2", "0e99", "1e-30"),
+            *("1e19", "+1", " 1", "1."),
             *("9223372036854775807", "9223372036854775808", "-9223372036854775808", "true", "[1]"),
-            *("9223372036854775807.0", "1.0000000000000000000001", "1" + "0" * 45, "+1", " 1", "1."),
+            *("9223372036854775807.0", "1.0000000000000000000001", "1" + "0" * 45),
         )
         for number in (bare, f'"{bare}"')
     ),
     *(
         f'{{"venue": {{"lat": {number}}}}}'
-        for number in ("-0.0", '"-0.0"', "7", "1e-7", '"2.5"', '"NaN"', '""', '"1d"', '"1\\n"', "0.1")
+        for number in '-0.0 "-0.0" 7 1e-7 "2.5" "NaN" "" "1d" "1\\n" 0.1'.split()
     ),
     *(
         f'{{"group": {{"group_topics": {topics}}}}}'
@@ -49,7 +50,8 @@ ODD_LINES = [
     ),
     '{"member": {"other_services": {"twitter": {"identifier": 7}, "other": {"identifier": null}}}}',
     '{"event": {"a.b": null, "": true, "Time": 1.5}, "group": {"group_topics": [[], {"y": "z"}]}}',
-    '[{"rsvp_id": 1}, {"rsvp_id": "x"}, {}, {"rsvp_id": 2, "response": "}"}] {"rsvp_id": 3, "a": {}',
+    '[{"rsvp_id": 1}, {"rsvp_id": "x"}, {}, {"rsvp_id": 2, "response": "}"}]'
+    ' {"rsvp_id": 3, "a": {}',
 ]
 
 
@@ -173,7 +175,11 @@ def _archive_row(random, message_id):
         "rsvp_id": skewed(10, range(-5, 150)),
         "mtime": maybe(mtime),
         "event": maybe(
-            {"event_name": maybe(random.choice(ODD_TEXTS)), "event_id": event_id, "time": event_time}
+            {
+                "event_name": maybe(random.choice(ODD_TEXTS)),
+                "event_id": event_id,
+                "time": event_time,
+            }
         ),
         "grp": maybe(group),
     }
@@ -183,7 +189,8 @@ def _resends(random, rsvps):
     resent = []
     for row in random.sample(rsvps, 60):
         for _ in range(random.randrange(1, 4)):
-            wait = timedelta(microseconds=random.choice([0, 1, 4 * 10**8, 6 * 10**8, 6 * 10**8 + 1]))
+            wait_us = random.choice([0, 1, 4 * 10**8, 6 * 10**8, 6 * 10**8 + 1])
+            wait = timedelta(microseconds=wait_us)
             row = row | {"message_id": -100 - len(resent), "arrived_at": row["arrived_at"] + wait}
             resent.append(row)
     return resent
@@ -196,7 +203,8 @@ def _json(random, row):
 def _messages(random, rsvps):
     for row, offset in zip(rsvps, random.sample(range(-600, 600), len(rsvps))):
         good = to_avro(archived_record(row))
-        odd = [None, b"", good[:-1], good + b"\0", b"{}", bytes(9), good.replace(b"key", b"\xffe\xc3")]
+        not_utf8 = good.replace(b"key", b"\xffe\xc3")
+        odd = [None, b"", good[:-1], good + b"\0", b"{}", bytes(9), not_utf8]
         yield {
             "partition_no": random.choice([0, 0, 0, 1, 2, 3]),
             "offset_no": 2**31 + offset,

@@ -76,7 +76,8 @@ def test_delay_quantiles_have_the_right_rank(spark, data_dir):
 
 def test_fading_state_costs_less_than_its_tolerance(spark, data_dir):
     counts = exact(
-        data_dir, "SELECT event_id, batch_no, count(*) FROM yes WHERE event_id NOT NULL GROUP BY ALL"
+        data_dir,
+        "SELECT event_id, batch_no, count(*) FROM yes WHERE event_id NOT NULL GROUP BY ALL",
     )
     estimates = {row[:2]: row[2:] for row in small_state_trends_stream(spark, data_dir).collect()}
     assert estimates.keys() == counts.keys()

@@ -16,6 +16,7 @@ from groundswell.plans.scores import boards, history, streams, tuning
 from groundswell.plans.scores import sql as scores_sql
 from groundswell.plans.topics import movement, relations
 from groundswell.plans.topics import sql as topics_sql
+from groundswell.sources import replay
 from tests.support.compare import assert_same_rows, run_sql
 
 STATEMENTS = {
@@ -35,6 +36,7 @@ STATEMENTS = {
     event_streams.event_minute_counts_stream: events_sql.EVENT_MINUTE_COUNTS,
     event_streams.event_rushes_stream: events_sql.EVENT_RUSHES,
     monitoring.consumer_lag: log_sql.CONSUMER_LAG,
+    monitoring.offset_rewind_audit: log_sql.OFFSET_REWINDS,
     reports.nearby_trending_events: places_sql.NEARBY_TOP_EVENTS,
     reports.trend_heat_map: places_sql.HEAT_MAP,
     reports.place_rollup: places_sql.PLACE_TOTALS,
@@ -56,6 +58,8 @@ STATEMENTS = {
     boards.current_top_events: scores_sql.TOP_EVENTS_NOW,
     boards.country_top_topics: scores_sql.TOP_TOPICS_PER_COUNTRY,
     tuning.decay_setting_sweep: scores_sql.SCORES_BY_SETTING,
+    tuning.batch_length_sweep: scores_sql.SCORES_BY_BATCH_LENGTH,
+    tuning.score_state_growth: scores_sql.STATE_SIZES,
     tuning.late_batch_audit: scores_sql.LATE_BATCHES,
     tuning.fit_smoothing_factor: scores_sql.BEST_SMOOTHING_FACTORS,
     movement.trending_spells: topics_sql.TRENDING_SPELLS,
@@ -65,6 +69,7 @@ STATEMENTS = {
     relations.topic_pair_affinity: topics_sql.TOPIC_PAIR_LIFTS,
     relations.topic_centrality: topics_sql.TOPIC_PAGE_RANKS,
     relations.topic_families: topics_sql.TOPIC_FAMILIES,
+    relations.topic_spelling_variants: topics_sql.SPELLING_VARIANTS,
 }
 each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
@@ -79,3 +84,40 @@ def test_result_is_as_stated(spark, data_dir, job):
 @each_job
 def test_empty_tables_are_no_error(spark, empty_dir, job):
     assert_same_rows(job(spark, empty_dir), run_sql(empty_dir, STATEMENTS[job]))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        members.linked_member_accounts,
+        groups.similar_groups_approx,
+        groups.group_communities,
+        monitoring.consumer_lag,
+        reports.nearby_trending_events,
+        relations.topic_pair_affinity,
+        relations.topic_centrality,
+    ],
+    ids=lambda job: job.__name__,
+)
+@pytest.mark.usefixtures("as_if_large")
+def test_plans_for_large_tables_give_the_same_result(spark, awkward_dir, job):
+    assert_same_rows(job(spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[job]))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        upkeep.dedupe_rsvps_stream,
+        event_streams.event_headcount_stream,
+        event_streams.event_minute_counts_stream,
+        history.trend_table_upsert,
+        streams.trend_scores_expiring,
+        streams.unique_member_trend_stream,
+        boards.trending_topics_stream,
+        movement.topic_burst_alerts_stream,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_more_cuts_give_the_same_result(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(replay, "SLICE_COUNTS", (5,))
+    assert_same_rows(job(spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[job]))

@@ -5,12 +5,14 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from hashlib import sha256
 from itertools import pairwise
+from zlib import crc32
 
 from groundswell.functions.avro import avro_schema
 from groundswell.plans.log import messages, monitoring
 from groundswell.plans.scores import streams
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.samples import at, write_tables
 
 
 def decoded_log(data_dir):
@@ -110,6 +112,55 @@ def test_audit(spark, data_dir):
     assert_same_rows(monitoring.message_log_audit(spark, data_dir), expected)
 
 
+def test_invalid_messages_are_recovered(spark, tmp_path):
+    # The payloads, intact and damaged, are made up for the test.
+    record = {"rsvp_id": 7, "response": "yes", "mtime": 5, "event": {"event_id": "é"}}
+    avro, text = plain.to_avro(record), json.dumps(record).encode()
+    formats = {
+        avro: None,
+        b"\0\0\0\0\7" + avro: "registry_header",
+        b"\xc3\x01" + bytes(range(8)) + avro: "single_object_header",
+        text: "json",
+        None: "empty",
+        b"": "empty",
+        **dict.fromkeys([avro[:-1], text[:-1], b"\0\0\0\0\7", b"\xff"], "unreadable"),
+    }
+    log = [
+        {"partition_no": 0, "offset_no": offset_no, "arrived_at": at(0), "payload": payload}
+        for offset_no, payload in enumerate(formats)
+    ]
+    found = {"rsvp_id": 7, "event_id": "é", "response": "yes", "mtime": 5}
+    expected = [
+        address(message)
+        | {"payload_format": kind}
+        | (dict.fromkeys(found) if kind in ("empty", "unreadable") else found)
+        for message, kind in zip(log, formats.values())
+        if kind
+    ]
+    recovered = messages.recover_invalid_messages(spark, write_tables(tmp_path, rsvp_messages=log))
+    assert_same_rows(recovered, expected)
+
+
+def test_key_balance(spark, data_dir):
+    log, expected = decoded_log(data_dir), []
+    for path in ("message_key", *(f"record.{path}" for path in monitoring.CANDIDATE_KEYS)):
+        keys = [plain.field(message, path) for message in log]
+        loads = Counter(
+            (message["offset_no"] if key is None else crc32(str(key).encode())) % 64
+            for message, key in zip(log, keys)
+        )
+        expected.append(
+            {
+                "key_field": path.rpartition(".")[2],
+                "keyless_messages": keys.count(None),
+                "idle_partitions": 64 - len(loads),
+                "busiest_load": max(loads.values()),
+                "imbalance": max(loads.values()) * 64 / len(log),
+            }
+        )
+    assert_same_rows(monitoring.message_key_balance(spark, data_dir), expected)
+
+
 def test_log_is_scored(spark, data_dir):
     assert_same_rows(streams.trend_scores_stream(spark, data_dir), expected_scores(data_dir))
 

@@ -88,7 +88,8 @@ def test_cancellations_are_labelled(spark, data_dir):
     expected = select(
         data_dir,
         """SELECT rsvp_id, rsvp_id % 5 = 0 AS is_test, coalesce(
-                      max(mtime) FILTER (response = 'no') > min(mtime) FILTER (response = 'yes'), false
+                      max(mtime) FILTER (response = 'no') > min(mtime) FILTER (response = 'yes'),
+                      false
                   ) AS cancelled
            FROM answers WHERE rsvp_id IS NOT NULL AND mtime IS NOT NULL
            GROUP BY rsvp_id HAVING bool_or(response = 'yes')""",
@@ -158,7 +159,8 @@ def test_hotspots_are_a_fixed_point(spark, data_dir):
     venues = pd.DataFrame(rows_of(hotspots))
     count = min(20, len(venues.drop_duplicates(["lat", "lon"])))
     assert set(venues.hotspot_no) == set(range(1, count + 1))
-    points, centres = in_space(venues.lat, venues.lon), in_space(venues.centre_lat, venues.centre_lon)
+    points = in_space(venues.lat, venues.lon)
+    centres = in_space(venues.centre_lat, venues.centre_lon)
     distances = np.linalg.norm(points[:, None] - centres[None], axis=2)
     assert (distances.diagonal() <= distances.min(axis=1) + 0.001).all()
     for own in venues.groupby("hotspot_no").indices.values():
@@ -170,7 +172,8 @@ def test_hotspots_find_light_regions_beside_heavy_ones(spark, tmp_path):
     random, rows = Random(2), []
     for region in range(20):
         for venue_id in range(10 * region, 10 * region + 5):
-            lat, lon = 7.0 * region - 70 + random.random() / 10, 179.95 - 17 * region + random.random() / 10
+            lat = 7.0 * region - 70 + random.random() / 10
+            lon = 179.95 - 17 * region + random.random() / 10
             venue = {"venue_id": venue_id, "lat": lat, "lon": (lon + 180) % 360 - 180}
             rows += [answer(len(rows) + n, 0, venue=venue) for n in range(100 if region < 2 else 1)]
     venues = venue_hotspots(spark, write_tables(tmp_path, rsvps=rows)).collect()
@@ -209,7 +212,8 @@ def test_suggestions_beat_the_commonest_topics(spark, large_dir):
     commonest = {topic for topic, _ in counts.most_common(3)}
     baseline = sum(len(commonest & {*e["own"]}) for e in events.values() if e["is_test"])
     suggestions = rows_of(suggest_missing_topics(spark, large_dir))
-    assert sum(row["topic"] in events[row["event_id"]]["own"] for row in suggestions) >= 2 * baseline
+    hits = sum(row["topic"] in events[row["event_id"]]["own"] for row in suggestions)
+    assert hits >= 2 * baseline
 
 
 def test_embeddings_relate_topics_that_only_members_connect(spark, tmp_path):
@@ -240,14 +244,15 @@ def test_staged_bursts_are_flagged_and_natural_ones_are_not(spark, tmp_path):
             rows.append(answer(len(rows), arrival_ms, event_id, member_id=member_id, **details))
 
     for number in range(300):
-        burst(f"natural {number}", number % 60, random.sample(range(3000), random.choice([1, 3, 25])))
+        crowd = random.sample(range(3000), random.choice([1, 3, 25]))
+        burst(f"natural {number}", number % 60, crowd)
     burst("viral", 7, random.sample(range(3000), 200))
     burst("puppets", 20, range(5000, 5012), twitter="one person")
     burst("ring a", 30, range(6000, 6015))
     burst("ring b", 45, range(6000, 6015))
     boosts = detect_coordinated_boosts(spark, write_tables(tmp_path, rsvps=rows))
-    flagged = {row.event_id: (row.sign, row.suspect_score) for row in boosts.collect() if row.is_flagged}
-    assert flagged == {
+    flagged = boosts.where("is_flagged").collect()
+    assert {row.event_id: (row.sign, row.suspect_score) for row in flagged} == {
         "puppets": ("linked", 6.0),
         "ring a": ("lockstep", 7.5),
         "ring b": ("lockstep", 7.5),
