@@ -18,7 +18,7 @@ from groundswell.functions.records import each_topic, has, is_yes
 from groundswell.operators.propagation import Links
 from groundswell.operators.ranking import top
 from groundswell.session import fixed_partitioning
-from groundswell.storage import materialize, measure
+from groundswell.storage import materialize
 
 DIMENSIONS = 32
 PASSES = 2
@@ -31,18 +31,18 @@ def embed_topics(
 ) -> DataFrame:
     """Each `topic` that a group lists, with an `embedding` of length 1."""
     answers = answers.where(has("group_id"))
-    listings = measure(answers.select(each_topic(), "group_id").distinct())
-    visits = measure(_visits(answers, listings.rows))
+    listings = materialize(answers.select(each_topic(), "group_id").distinct())
+    visits = materialize(_visits(answers, listings))
     axes = [f"axis_{n}" for n in range(dimensions)]
     means = [F.expr(f"sum({axis}) / count(*) AS {axis}") for axis in axes]
     noise = (f"xxhash64(topic, '{axis}') / pow(2, 63) AS {axis}" for axis in axes)
-    vectors = listings.rows.select("topic").distinct().selectExpr("topic AS node", *noise)
-    with fixed_partitioning(answers.sparkSession, max(listings.row_count, visits.row_count)):
+    vectors = listings.select("topic").distinct().selectExpr("topic AS node", *noise)
+    with fixed_partitioning(answers.sparkSession, max(listings.count(), visits.count())):
         walk = [
-            Links(listings.rows.toDF("node", "target")),
-            Links(visits.rows.toDF("node", "target")),
-            Links(visits.rows.toDF("target", "node")),
-            Links(listings.rows.toDF("target", "node")),
+            Links(listings.toDF("node", "target")),
+            Links(visits.toDF("node", "target")),
+            Links(visits.toDF("target", "node")),
+            Links(listings.toDF("target", "node")),
         ]
         for _ in range(passes):
             for links in walk:

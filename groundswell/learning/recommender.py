@@ -1,9 +1,12 @@
 """Recommending groups to members.
 
-The model has two sparse factors with topics between them. A member is a mix of a few interests, the
-topics most common among their groups. An interest has a few favourites, the groups that members
-with that interest also answer. Popularity adds a little to every group's affinity, so that each
-member can be served.
+The model has sparse factors with topics between them. A group is described by the topics that it
+lists most often. A member is a mix of a few interests, the topics most common among their groups.
+An interest has a few favourites, the groups that members with that interest also answer. Popularity
+adds a little to every group's affinity, so that each member can be served.
+
+Under this model the best groups are found exactly, without pairing members with all groups: any
+group that is not a favourite has its popularity as affinity, and is reached in that order.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -14,6 +17,7 @@ from groundswell.operators.ranking import top, with_overall_place
 from groundswell.operators.skew import lookup, with_group_size
 from groundswell.storage import materialize
 
+TOPICS_PER_GROUP = 20
 INTERESTS_PER_MEMBER = 6
 FAVOURITES_PER_INTEREST = 10
 # An interest with few votes is trusted less, as if this many more had gone elsewhere.
@@ -26,7 +30,7 @@ def recommend(answers: DataFrame, size: int = 5) -> DataFrame:
     answers = answers.where(is_yes() & has("member_id", "group_id"))
     joined = materialize(answers.select("member_id", "group_id").distinct())
     joined = materialize(with_group_size(joined, "member_id", "own_groups", spread_by="group_id"))
-    listings = materialize(answers.select("group_id", each_topic()).distinct())
+    listings = materialize(_descriptions(answers))
     groups = joined.groupBy("group_id").agg(F.count("*").alias("members"))
     popularity = F.col("members") * POPULARITY_WEIGHT / max(joined.count(), 1)
     groups = materialize(groups.withColumn("popularity", popularity))
@@ -45,6 +49,13 @@ def recommend(answers: DataFrame, size: int = 5) -> DataFrame:
     return top(affinities, size, ["member_id"], [F.desc("affinity"), "group_id"])
 
 
+def _descriptions(answers: DataFrame) -> DataFrame:
+    """Of a fixed length, so a crowded group with ever new topics costs no more per member."""
+    mentions = answers.select("group_id", each_topic()).groupBy("group_id", "topic").count()
+    usual = top(mentions, TOPICS_PER_GROUP, ["group_id"], [F.desc("count"), "topic"])
+    return usual.select("group_id", "topic")
+
+
 def _interests(joined: DataFrame, listings: DataFrame) -> DataFrame:
     """Of equally frequent topics the more widely listed wins, as more is known about it."""
     listings = with_group_size(listings, "topic", "listers", spread_by="group_id")

@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from groundswell.storage import measure
+from groundswell.storage import materialize
 
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_SALT = 250_000
@@ -19,6 +20,12 @@ def salt_of(column: str, salts: Column | int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(salts)).cast("int")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Count the bytes that `rows` take in memory, and say if every executor can have a copy."""
+    row_bytes = sum(map(_field_bytes, rows.schema), F.lit(8).cast("long"))
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
 class HotKeys:
     """The keys that have too many of some rows for one task, each with its number of salts.
 
@@ -30,8 +37,9 @@ class HotKeys:
         self._hash = F.xxhash64(*(F.col(key).cast(dict(rows.dtypes)[key]) for key in keys))
         salts = F.ceil(F.count("*") / ROWS_PER_SALT).cast("int").alias("_salts")
         crowded = rows.groupBy(self._hash.alias("_hash")).agg(salts).where("_salts > 1")
-        self._hot = measure(crowded.orderBy(F.desc("_salts"), "_hash").limit(MOST_HOT_KEYS))
-        self.join_keys = [*keys, "_salt"] if self._hot.row_count else list(keys)
+        hot = materialize(crowded.orderBy(F.desc("_salts"), "_hash").limit(MOST_HOT_KEYS))
+        self._hot = None if hot.isEmpty() else hot
+        self.join_keys = list(keys) if self._hot is None else [*keys, "_salt"]
 
     def spread(self, rows: DataFrame, by: str) -> DataFrame:
         """Put each row in one of its key's salts."""
@@ -42,11 +50,11 @@ class HotKeys:
         return self._salted(rows, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
 
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
-        if not self._hot.row_count:
+        if self._hot is None:
             return rows
         return (
             rows.withColumn("_hash", self._hash)
-            .join(F.broadcast(self._hot.rows), "_hash", "left")
+            .join(F.broadcast(self._hot), "_hash", "left")
             .fillna(1, ["_salts"])
             .select(*rows.columns, salt.alias("_salt"))
         )
@@ -60,12 +68,11 @@ def lookup(
     A table measured to be small is broadcast. Otherwise both sides are shuffled, with the rows of
     hot keys salted by `spread_by`.
     """
-    stored = measure(table)
-    if stored.byte_count <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(stored.rows), list(keys), how)
+    table = materialize(table)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
     hot = HotKeys(rows, keys)
-    joined = hot.spread(rows, spread_by).join(hot.copy(stored.rows), hot.join_keys, how)
-    return joined.drop("_salt")
+    return hot.spread(rows, spread_by).join(hot.copy(table), hot.join_keys, how).drop("_salt")
 
 
 def tiled_join(
@@ -77,12 +84,12 @@ def tiled_join(
         F.ceil(F.count_if("is_left") / TILE_ROWS).alias("_rows"),
         F.ceil(F.count_if(~F.col("is_left")) / TILE_ROWS).alias("_columns"),
     )
-    grids = measure(sizes.where("_rows * _columns > 1"))
-    if not grids.row_count:
+    grids = materialize(sizes.where("_rows * _columns > 1"))
+    if grids.isEmpty():
         return left.join(right, key)
 
     def on_tiles(rows: DataFrame, row_id: str, own: str, across: str) -> DataFrame:
-        gridded = lookup(rows, grids.rows, [key], row_id, "left").fillna(1, ["_rows", "_columns"])
+        gridded = lookup(rows, grids, [key], row_id, "left").fillna(1, ["_rows", "_columns"])
         placed = gridded.withColumn(own, salt_of(row_id, F.col(own)).cast("long"))
         return placed.withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
 
@@ -97,3 +104,11 @@ def with_group_size(rows: DataFrame, key: str, name: str, spread_by: str) -> Dat
     """Add `name`: the number of rows with the same `key`."""
     sizes = rows.groupBy(key).agg(F.count("*").alias(name))
     return lookup(rows, sizes, [key], spread_by).select(*rows.columns, name)
+
+
+def _field_bytes(field: StructField) -> Column | int:
+    if isinstance(field.dataType, StringType | BinaryType):
+        return 8 + F.zeroifnull(F.octet_length(field.name))
+    if isinstance(field.dataType, AtomicType):
+        return 8
+    return 8 + F.zeroifnull(F.octet_length(F.to_json(field.name)))

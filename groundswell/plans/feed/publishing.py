@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from groundswell.operators.decoding import payload_digest, with_decoded_fields
 from groundswell.operators.ordered import with_running_max
 from groundswell.operators.ranking import top
+from groundswell.operators.skew import lookup
 from groundswell.sources.replay import Replay
 from groundswell.sources.tables import load_for_decoding, load_table
-from groundswell.storage import materialize
 from groundswell.streaming.producer import publish_chunks, publish_lines
 from groundswell.streaming.scoring import score_messages
 
@@ -58,8 +58,12 @@ def feed_to_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _chunks_as_readable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chunks with `readable_at`: when they and all before them in the connection had come."""
-    chunks = load_table(spark, data_dir, "feed_chunks")
-    return materialize(
-        with_running_max(chunks, ["connection_id"], "chunk_no", "arrived_at", "readable_at")
-    )
+    """The chunks with `readable_at`: when they and all before them in the connection had come.
+
+    That is their own arrival for all but a few, which are found without moving any bytes.
+    """
+    chunks, chunk = load_table(spark, data_dir, "feed_chunks"), ["connection_id", "chunk_no"]
+    timed = with_running_max(chunks, ["connection_id"], "chunk_no", "arrived_at", "readable_at")
+    held_back = timed.where("readable_at > arrived_at").select(*chunk, "readable_at")
+    marked = lookup(chunks, held_back, chunk, spread_by="chunk_no", how="left")
+    return marked.withColumn("readable_at", F.coalesce("readable_at", "arrived_at"))

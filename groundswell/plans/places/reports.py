@@ -78,19 +78,19 @@ def trend_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def place_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total yes answers, events and members by city, country and world."""
-    level = F.element_at(F.lit(["city", "country", None, "world"]), F.grouping_id().cast("int") + 1)
-    totals = (
-        load_answers(spark, data_dir)
-        .where(is_yes())
-        .rollup(*_CITY)
-        .agg(
-            level.alias("place_level"),
-            F.count("*").alias("yes_rows"),
-            F.count_distinct("event_id").alias("event_count"),
-            F.count_distinct("member_id").alias("member_count"),
-        )
+    answers = load_answers(spark, data_dir).where(is_yes())
+    totals = [
+        F.count("*").alias("yes_rows"),
+        F.count_distinct("event_id").alias("event_count"),
+        F.count_distinct("member_id").alias("member_count"),
+    ]
+    level = F.when(F.grouping("group_city") == 0, "city").otherwise("country").alias("place_level")
+    places = answers.groupingSets([_CITY, _CITY[:1]], *_CITY).agg(level, *totals)
+    # As a third grouping set, the world would have no row when nobody has said yes.
+    world = answers.agg(F.lit("world").alias("place_level"), *totals)
+    return places.unionByName(world, allowMissingColumns=True).select(
+        "place_level", *_CITY, "yes_rows", "event_count", "member_count"
     )
-    return totals.select("place_level", *_CITY, "yes_rows", "event_count", "member_count")
 
 
 def topic_city_spread(spark: SparkSession, data_dir: str) -> DataFrame:

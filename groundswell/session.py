@@ -55,6 +55,10 @@ def fixed_partitioning(spark: SparkSession, row_count: int) -> AbstractContextMa
     A table that is partitioned and stored there keeps its partitioning, so that a loop can join it
     again and again without moving it. Adaptive execution would forget the partitioning.
     """
-    partitions = str(tasks_for(spark, row_count))
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": partitions}
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(tasks_for(spark, row_count)),
+        # Lets the equal stages of a loop share their compiled code.
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
     return temporary_settings(spark, settings)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from groundswell.functions.records import has
 from groundswell.sinks.tables import FIRST_INCREMENT, KeyedTable
-from groundswell.sources.replay import increments
+from groundswell.sources.slices import increments
 
 DETAILS = ("event_name", "event_time", "event_url", "venue_name", "group_id", "group_name")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from groundswell.functions.decay import DEFAULT_RULE, ScoreRule
 from groundswell.operators.scoring import event_history, roll_up, score_history
 from groundswell.sinks.tables import FIRST_INCREMENT, KeyedTable, newest_increment
-from groundswell.sources.replay import increments
+from groundswell.sources.slices import increments
 
 _SCORE = "struct<score: double, last_mtime: bigint, yes_count: bigint>"
 _BATCH = "struct<batch_no: bigint, yes_rows: bigint>"

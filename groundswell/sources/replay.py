@@ -1,20 +1,16 @@
-"""Feeding a stored table to a job bit by bit, in arrival order."""
+"""Feeding a stored table to a streaming job, in arrival order."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from groundswell.session import MOST_ROWS_PER_TASK, tasks_for
+from groundswell.session import tasks_for
+from groundswell.sources.slices import TimeSlices
 from groundswell.sources.tables import load_answers, stream_folder
 from groundswell.storage import OwnFolders, SharedPath, work_folder
 from groundswell.streaming.job import StreamJob
 
 ROWS_PER_STATE_BUCKET = 25_000
-# Each slice revisits what the earlier ones have stored, so a larger table gets larger slices.
-SLICE_COUNTS = (2, 4, 8)
 
 LOCAL_CHECKPOINT_SETTINGS = {
     # Without Hadoop's native library, the defaults start several processes per checkpoint file.
@@ -26,44 +22,6 @@ LOCAL_CHECKPOINT_SETTINGS = {
 }
 
 
-@dataclass(frozen=True)
-class TimeSlices:
-    """Stretches of a table's time span that hold about equally many rows."""
-
-    column: str
-    ends_us: list[int]
-    row_count: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, column: str = "arrived_at", count: int | None = None) -> Self:
-        """Without `count`, as few slices as let the cluster take each in one wave of tasks."""
-        micros, finest = F.unix_micros(column), count or max(SLICE_COUNTS)
-        quantiles = F.percentile_approx(micros, [n / finest for n in range(finest)], 1000)
-        starts, end, row_count = rows.agg(quantiles, F.max(micros), F.count("*")).first()
-        if not row_count:
-            return cls(column, [], 0)
-        wave = rows.sparkSession.sparkContext.defaultParallelism * MOST_ROWS_PER_TASK
-        count = count or next((n for n in SLICE_COUNTS if n * wave >= row_count), finest)
-        return cls(column, sorted({*starts[:: finest // count][1:], end}), row_count)
-
-    def slice_no(self) -> Column:
-        micros = F.unix_micros(self.column)
-        return sum(((micros > end).cast("int") for end in self.ends_us[:-1]), F.lit(0))
-
-
-def increments(rows: DataFrame, after_us: int | None) -> Iterator[tuple[int, DataFrame]]:
-    """The rows that arrived after `after_us`, in slices by time, each with its last arrival."""
-
-    def arrived_after(micros: int | None) -> Column:
-        if micros is None:
-            return F.lit(True)
-        return F.col("arrived_at") > F.timestamp_micros(F.lit(micros))
-
-    for end_us in TimeSlices.of(rows.where(arrived_after(after_us))).ends_us:
-        yield end_us, rows.where(arrived_after(after_us) & ~arrived_after(end_us))
-        after_us = end_us
-
-
 class Replay:
     """One run of a streaming job over a table, in a working folder of its own.
 

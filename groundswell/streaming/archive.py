@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.records import has
-from groundswell.functions.times import LATEST_MS, MINUTE_MS, utc_day, utc_hour
+from groundswell.functions.times import LATEST_MS, MINUTE_MS, floor_div, utc_day, utc_hour
 from groundswell.operators.answers import archive_columns
 from groundswell.operators.decoding import decode_avro
 from groundswell.sinks.tables import KeyedTable, append_once
@@ -49,10 +49,9 @@ def drop_resends(
 ) -> OutputFolder:
     """Append archive rows whole, except those that repeat one at most `window_ms` before.
 
-    Sendings of one answer (`rsvp_id`, `mtime`, `response`) that follow each other that closely form
-    a session, and a row is appended in the trigger in which it opens one. Between triggers only the
-    answers' last sendings are remembered, for as long as another could still follow. A message
-    lacking `rsvp_id` or `mtime` matches only its own copies.
+    A row repeats another if it sends the same answer: `rsvp_id`, `mtime` and `response`. A message
+    lacking one of the first two matches only its own copies. Between triggers only the answers'
+    last sendings are remembered, for as long as another could still follow.
     """
     forget = partial(_recent_sendings, horizon_ms=window_ms + job.lateness_ms)
     memory = KeyedTable(job.spark, f"{job.checkpoint}/sendings", forget, most_parts=1)
@@ -61,31 +60,45 @@ def drop_resends(
     def append_firsts(rows: DataFrame, trigger_no: int) -> None:
         if memory.has_applied(trigger_no):
             return
-        row = F.struct(*rsvps.columns).alias("row")
-        sendings = rows.select("rsvp_id", "mtime", "response", lone_message, "arrived_at", row)
+        sent_us, row = F.unix_micros("arrived_at").alias("sent_us"), F.struct("*").alias("row")
+        sendings = rows.select("rsvp_id", "mtime", "response", lone_message, sent_us, row)
         if memory.exists():
             sendings = sendings.unionByName(memory.read(), allowMissingColumns=True)
-        with cached(_sessions(sendings, window_ms)) as sessions:
-            append_once(sessions.where("is_new").select("first.*"), output, trigger_no)
-            memory.upsert(trigger_no, forget(sessions))
+        with cached(_slots(sendings, window_ms * 1000)) as slots:
+            append_once(slots.where("is_new").select("first.*"), output, trigger_no)
+            memory.upsert(trigger_no, forget(slots))
 
     SharedPath(job.spark, output).make_folder()
     job.for_each_trigger("dedupe", rsvps, append_firsts)
     return OutputFolder(job.spark, output, rsvps.schema)
 
 
-def _sessions(sendings: DataFrame, window_ms: int) -> DataFrame:
-    """Each session's `first` row and last arrival. It `is_new` without remembered sendings."""
-    session = F.session_window("arrived_at", f"{window_ms} milliseconds")
-    return sendings.groupBy(*_ANSWER, session).agg(
-        F.min_by("row", F.struct("arrived_at", "row.message_id")).alias("first"),
-        F.bool_and(has("row")).alias("is_new"),
-        F.max("arrived_at").alias("arrived_at"),
+def _slots(sendings: DataFrame, window_us: int) -> DataFrame:
+    """Per answer and slot of one window, its last sending, its `first` row and if that `is_new`.
+
+    A slot's other rows repeat the first, so even a flood of resends shrinks before the shuffle. The
+    time of each sending is also filed in the next slot, to judge the first row there. Remembered
+    sendings have only a time.
+    """
+    slot_no = floor_div(F.col("sent_us"), window_us)
+    own = F.struct(slot_no.alias("slot_no"), "row")
+    following = F.struct((slot_no + 1).alias("slot_no"), F.lit(None).alias("row"))
+    arrival = F.when(has("row"), F.struct("sent_us", "row.message_id"))
+    first_us, before_us = (F.when(test, F.col("sent_us")) for test in (has("row"), ~has("row")))
+    is_repeat = F.coalesce(F.min(first_us) - F.max(before_us) <= window_us, F.lit(False))
+    return (
+        sendings.select(*_ANSWER, "sent_us", F.inline(F.array(own, following)))
+        .groupBy(*_ANSWER, "slot_no")
+        .agg(
+            F.max("sent_us").alias("sent_us"),
+            F.min_by("row", arrival).alias("first"),
+            (F.bool_or(has("row")) & ~is_repeat).alias("is_new"),
+        )
     )
 
 
 def _recent_sendings(sendings: DataFrame, horizon_ms: int) -> DataFrame:
     """The last sending of each answer that was sent within `horizon_ms` of the newest."""
-    now_ms = sendings.agg(F.max(F.unix_millis("arrived_at"))).scalar()
-    recent = sendings.where(F.unix_millis("arrived_at") >= now_ms - horizon_ms)
-    return recent.groupBy(*_ANSWER).agg(F.max("arrived_at").alias("arrived_at"))
+    now_us = sendings.agg(F.max("sent_us")).scalar()
+    recent = sendings.where(F.col("sent_us") >= now_us - horizon_ms * 1000)
+    return recent.groupBy(*_ANSWER).agg(F.max("sent_us").alias("sent_us"))
