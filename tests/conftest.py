@@ -1,21 +1,28 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from copy import deepcopy
+from random import Random
 
 import pytest
 
 from groundswell.operators import skew
 from groundswell.session import build_session
+from groundswell.sources import slices
+from tests.support.compare import rows_of
 from tests.support.samples import write_awkward_tables, write_tables
 
+JOBS_AT_A_TIME = 5
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "6g",
-        "spark.ui.showConsoleProgress": "false",
-        # The tables are small, so the JVM's optimising compiler would cost more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any job that leans on the session's time zone fails.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
@@ -36,6 +43,7 @@ def large_dir():
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
+    """Small made-up tables that are dense with edge cases."""
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
@@ -44,15 +52,54 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["shared", "awkward"])
-def data_dir(request):
-    """The shared tables, and small made-up ones that are dense with edge cases."""
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="session")
+def rows(spark):
+    """One key has a third of the rows; `step` is unique and has gaps."""
+    random = Random(9)
+    values = [
+        ("hot" if n % 3 == 0 else f"k{random.randrange(20)}", step, random.randrange(-9, 99))
+        for n, step in enumerate(random.sample(range(-1000, 1000), 600))
+    ]
+    return spark.createDataFrame(values, "key string, step long, value long").cache()
+
+
+@pytest.fixture
+def data_dir(request, tables):
+    """The folder of the tables that `runs` names."""
+    return request.getfixturevalue(f"{tables}_dir")
 
 
 @pytest.fixture
-def as_if_large(monkeypatch):
-    """Lowers the limits so far that small tables are salted and tiled like huge ones."""
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 8)
-    monkeypatch.setattr(skew, "TILE_ROWS", 3)
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+def result(module_results, job, tables):
+    """The rows of the job that `runs` names; raises if it failed."""
+    return deepcopy(module_results[job, tables].result())
+
+
+@pytest.fixture(scope="module")
+def module_results(spark, request):
+    """On small tables a job mostly waits for planning, so a module's jobs run side by side."""
+
+    def run(job, folder):
+        return rows_of(job(spark.newSession(), folder))
+
+    wanted = dict.fromkeys(
+        (test.callspec.params["job"], test.callspec.params["tables"])
+        for test in request.session.items
+        if test.module is request.module and "result" in test.fixturenames
+    )
+    with ThreadPoolExecutor(JOBS_AT_A_TIME) as pool:
+        return {
+            (job, tables): pool.submit(run, job, request.getfixturevalue(f"{tables}_dir"))
+            for job, tables in wanted
+        }
+
+
+@pytest.fixture(scope="module")
+def as_if_large():
+    """Lowers the limits so far that small tables are salted, tiled and sliced like huge ones."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "ROWS_PER_SALT", 8)
+        patch.setattr(skew, "TILE_ROWS", 3)
+        patch.setattr(skew, "BROADCAST_BYTES", -1)
+        patch.setattr(slices, "SLICE_COUNTS", (5,))
+        yield

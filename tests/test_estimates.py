@@ -10,7 +10,8 @@ from groundswell.plans.topics.movement import frequent_topics_stream, topic_reac
 from groundswell.sources.replay import Replay
 from groundswell.sources.tables import load_answers
 from groundswell.streaming.frequent import summarise_topics
-from tests.support.compare import rows_of, run_sql
+from tests.support.compare import run_sql
+from tests.support.jobs import runs
 
 
 def exact(data_dir, select):
@@ -19,7 +20,8 @@ def exact(data_dir, select):
     return {row[:-1]: row[-1] for row in rows}
 
 
-def test_reach_is_close(spark, data_dir):
+@runs(topic_reach_approx)
+def test_reach_is_close(result, data_dir):
     truth = exact(
         data_dir,
         """SELECT topic, span, count(DISTINCT member_id) FROM (
@@ -28,19 +30,20 @@ def test_reach_is_close(spark, data_dir):
                FROM mentions WHERE member_id IS NOT NULL
            ) GROUP BY ALL""",
     )
-    estimates = {row[:2]: row[2] for row in topic_reach_approx(spark, data_dir).collect()}
+    estimates = {(r["topic"], r["time_span"]): r["member_estimate"] for r in result}
     assert estimates.keys() == truth.keys()
     assert all(abs(estimates[key] - true) <= max(2, 0.05 * true) for key, true in truth.items())
 
 
-def test_frequent_topics_are_reported(spark, data_dir):
+@runs(frequent_topics_stream)
+def test_frequent_topics_are_reported(result, data_dir):
     truth = exact(data_dir, "SELECT topic, count(*) FROM mentions GROUP BY topic")
     total = sum(truth.values())
-    reported = {(row.topic,): row for row in frequent_topics_stream(spark, data_dir).collect()}
+    reported = {(row["topic"],): row for row in result}
     assert {topic for topic, count in truth.items() if count >= 0.005 * total} <= reported.keys()
     for topic, row in reported.items():
-        assert row.total_mentions == total and truth[topic] >= 0.004 * total
-        assert 0 <= truth[topic] - row.row_estimate <= 0.001 * total
+        assert row["total_mentions"] == total and truth[topic] >= 0.004 * total
+        assert 0 <= truth[topic] - row["row_estimate"] <= 0.001 * total
 
 
 def test_topic_summary_keeps_its_size_and_bound(spark, shared_dir):
@@ -56,15 +59,15 @@ def test_topic_summary_keeps_its_size_and_bound(spark, shared_dir):
         assert 0 <= count - summary.get(topic, 0) <= total / (counters + 1)
 
 
-def test_delay_quantiles_have_the_right_rank(spark, data_dir):
+@runs(arrival_delay_quantiles)
+def test_delay_quantiles_have_the_right_rank(result, data_dir):
     truth = exact(
         data_dir,
         """SELECT batch_no // 60 * 600, list_sort(list(epoch_us(arrived_at) // 1000 - mtime))
            FROM answers WHERE mtime IS NOT NULL GROUP BY ALL""",
     )
-    windows = rows_of(arrival_delay_quantiles(spark, data_dir))
-    assert len(windows) == len(truth)
-    for row in windows:
+    assert len(result) == len(truth)
+    for row in result:
         delays = truth[(row["window_start"].timestamp(),)]
         size = len(delays)
         assert (row["row_count"], row["min_ms"], row["max_ms"]) == (size, delays[0], delays[-1])
@@ -74,16 +77,17 @@ def test_delay_quantiles_have_the_right_rank(spark, data_dir):
             assert delays[low - 1] <= row[f"p{percent}_ms"] <= delays[high - 1]
 
 
-def test_fading_state_costs_less_than_its_tolerance(spark, data_dir):
+@runs(small_state_trends_stream)
+def test_fading_state_costs_less_than_its_tolerance(result, data_dir):
     counts = exact(
         data_dir,
         "SELECT event_id, batch_no, count(*) FROM yes WHERE event_id NOT NULL GROUP BY ALL",
     )
-    estimates = {row[:2]: row[2:] for row in small_state_trends_stream(spark, data_dir).collect()}
+    estimates = {(row.pop("event_id"), row.pop("batch_no")): row for row in result}
     assert estimates.keys() == counts.keys()
     earlier = defaultdict(list)
     for (event_id, batch_no), rows in sorted(counts.items()):
         earlier[event_id].append((batch_no, rows))
         true = sum(0.5 * n * 0.5 ** (batch_no - then) for then, n in earlier[event_id])
-        yes_rows, estimate = estimates[event_id, batch_no]
+        yes_rows, estimate = estimates[event_id, batch_no].values()
         assert yes_rows == rows and estimate >= 0.5 * rows and abs(estimate - true) <= 0.001

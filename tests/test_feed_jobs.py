@@ -10,7 +10,8 @@ from pyspark.sql.types import ArrayType, StructType
 from groundswell.plans.feed import decoding, monitoring, publishing
 from groundswell.schema import RECORD
 from tests.support import plain
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows
+from tests.support.jobs import runs
 
 
 def decoded_lines(data_dir):
@@ -34,37 +35,40 @@ def receipt(record):
     }
 
 
-def without_random_keys(messages):
-    rows = rows_of(messages)
+def without_random_keys(rows):
     keys = {row.pop("message_key") for row in rows}
     assert len(keys) == len(rows) and {len(key) for key in keys} == {36}
     return rows
 
 
-def test_objects_are_framed(spark, data_dir):
+@runs(decoding.frame_json_objects)
+def test_objects_are_framed(result, data_dir):
     expected = list(plain.framed_objects(plain.read_table(data_dir, "feed_chunks")))
-    assert_same_rows(decoding.frame_json_objects(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_valid_lines_are_decoded(spark, data_dir):
+@runs(decoding.decode_json_records)
+def test_valid_lines_are_decoded(result, data_dir):
     expected = [
         {"line_id": line["line_id"], **plain.flat(record)}
         for line, record, reason in decoded_lines(data_dir)
         if not reason
     ]
-    assert_same_rows(decoding.decode_json_records(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_other_lines_are_rejected_with_a_reason(spark, data_dir):
+@runs(decoding.decode_json_rejects)
+def test_other_lines_are_rejected_with_a_reason(result, data_dir):
     expected = [
         {"line_id": line["line_id"], "reason": reason, "body": line["body"]}
         for line, _, reason in decoded_lines(data_dir)
         if reason
     ]
-    assert_same_rows(decoding.decode_json_rejects(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_rejected_lines_are_recovered(spark, data_dir):
+@runs(decoding.recover_rejected_lines)
+def test_rejected_lines_are_recovered(result, data_dir):
     expected = []
     for line, _, reason in decoded_lines(data_dir):
         data = line["body"].encode() if reason else b""
@@ -75,25 +79,28 @@ def test_rejected_lines_are_recovered(spark, data_dir):
                 fields = {name: row[name] for name in ("rsvp_id", "event_id", "response", "mtime")}
                 expected.append({"line_id": line["line_id"], "object_no": object_no, **fields})
     assert expected
-    assert_same_rows(decoding.recover_rejected_lines(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_export_loses_nothing(spark, data_dir):
+@runs(decoding.export_json_feed)
+def test_export_loses_nothing(result, data_dir):
     records = map(plain.archived_record, plain.read_table(data_dir, "rsvps"))
-    assert_same_rows(decoding.export_json_feed(spark, data_dir), list(map(plain.flat, records)))
+    assert_same_rows(result, list(map(plain.flat, records)))
 
 
-def test_valid_objects_are_published(spark, data_dir):
+@runs(publishing.feed_publish_stream)
+def test_valid_objects_are_published(result, data_dir):
     expected = [
         {"connection_id": found["connection_id"], "object_no": found["object_no"]}
         | {"log_name": "rsvp_events", **receipt(record)}
         for found, record in decoded_objects(data_dir)
     ]
-    assert_same_rows(without_random_keys(publishing.feed_publish_stream(spark, data_dir)), expected)
+    assert_same_rows(without_random_keys(result), expected)
 
 
-def test_lines_are_published_once_across_a_restart(spark, data_dir):
-    published = without_random_keys(publishing.feed_publish_restart(spark, data_dir))
+@runs(publishing.feed_publish_restart)
+def test_lines_are_published_once_across_a_restart(result, data_dir):
+    published = without_random_keys(result)
     assert {row.pop("run_no") for row in published} == {1, 2}
     expected = [
         {"line_id": line["line_id"], **receipt(record)}
@@ -103,15 +110,17 @@ def test_lines_are_published_once_across_a_restart(spark, data_dir):
     assert_same_rows(published, expected)
 
 
-def test_feed_reaches_the_scores(spark, data_dir):
+@runs(publishing.feed_to_trends_stream)
+def test_feed_reaches_the_scores(result, data_dir):
     arrivals = ((found["arrived_at"], record) for found, record in decoded_objects(data_dir))
     latest = {row["event_id"]: row for row in plain.score_history(arrivals)}
     for row in latest.values():
         del row["topics"]
-    assert_same_rows(publishing.feed_to_trends_stream(spark, data_dir), list(latest.values()))
+    assert_same_rows(result, list(latest.values()))
 
 
-def test_connection_health(spark, data_dir):
+@runs(monitoring.feed_connection_health)
+def test_connection_health(result, data_dir):
     expected = []
     connections = plain.by_connection(plain.read_table(data_dir, "feed_chunks"))
     for connection_id, chunks in connections.items():
@@ -130,7 +139,7 @@ def test_connection_health(spark, data_dir):
                 "longest_silence_ms": max([timedelta(), *rises]) // timedelta(milliseconds=1),
             }
         )
-    assert_same_rows(monitoring.feed_connection_health(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def unknown_fields(value, data_type, prefix=""):
@@ -146,7 +155,8 @@ def unknown_fields(value, data_type, prefix=""):
                 yield prefix + name, kinds.get(type(inner), "null")
 
 
-def test_schema_drift(spark, data_dir):
+@runs(monitoring.feed_schema_drift)
+def test_schema_drift(result, data_dir):
     seen = defaultdict(list)
     for line in plain.read_table(data_dir, "feed_lines"):
         for finding in set(unknown_fields(plain.parse_object(line["body"]), RECORD)):
@@ -156,4 +166,4 @@ def test_schema_drift(spark, data_dir):
         | {"first_seen": min(times), "last_seen": max(times)}
         for (path, kind), times in seen.items()
     ]
-    assert_same_rows(monitoring.feed_schema_drift(spark, data_dir), expected)
+    assert_same_rows(result, expected)

@@ -1,7 +1,5 @@
 """Every job whose result SQL can state is compared with that statement."""
 
-import pytest
-
 from groundswell.plans.archive import quality, upkeep, views
 from groundswell.plans.archive import sql as archive_sql
 from groundswell.plans.audience import groups, members
@@ -16,8 +14,8 @@ from groundswell.plans.scores import boards, history, streams, tuning
 from groundswell.plans.scores import sql as scores_sql
 from groundswell.plans.topics import movement, relations
 from groundswell.plans.topics import sql as topics_sql
-from groundswell.sources import replay
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.jobs import runs
 
 STATEMENTS = {
     views.timestamp_view: archive_sql.ANSWER_TIMESTAMPS,
@@ -71,53 +69,24 @@ STATEMENTS = {
     relations.topic_families: topics_sql.TOPIC_FAMILIES,
     relations.topic_spelling_variants: topics_sql.SPELLING_VARIANTS,
 }
-each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
 
-@each_job
-def test_result_is_as_stated(spark, data_dir, job):
-    expected = run_sql(data_dir, STATEMENTS[job])
-    assert expected
-    assert_same_rows(job(spark, data_dir).drop("run_no"), expected)
+def assert_as_stated(result, job, data_dir):
+    rows = [{name: value for name, value in row.items() if name != "run_no"} for row in result]
+    assert_same_rows(rows, run_sql(data_dir, STATEMENTS[job]))
 
 
-@each_job
-def test_empty_tables_are_no_error(spark, empty_dir, job):
-    assert_same_rows(job(spark, empty_dir), run_sql(empty_dir, STATEMENTS[job]))
+@runs(*STATEMENTS)
+def test_result_is_as_stated(result, job, data_dir):
+    assert result
+    assert_as_stated(result, job, data_dir)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        members.linked_member_accounts,
-        groups.similar_groups_approx,
-        groups.group_communities,
-        monitoring.consumer_lag,
-        reports.nearby_trending_events,
-        relations.topic_pair_affinity,
-        relations.topic_centrality,
-    ],
-    ids=lambda job: job.__name__,
-)
-@pytest.mark.usefixtures("as_if_large")
-def test_plans_for_large_tables_give_the_same_result(spark, awkward_dir, job):
-    assert_same_rows(job(spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[job]))
+@runs(*STATEMENTS, on=["empty"])
+def test_empty_tables_are_no_error(result, job, data_dir):
+    assert_as_stated(result, job, data_dir)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        upkeep.dedupe_rsvps_stream,
-        event_streams.event_headcount_stream,
-        event_streams.event_minute_counts_stream,
-        history.trend_table_upsert,
-        streams.trend_scores_expiring,
-        streams.unique_member_trend_stream,
-        boards.trending_topics_stream,
-        movement.topic_burst_alerts_stream,
-    ],
-    ids=lambda job: job.__name__,
-)
-def test_more_cuts_give_the_same_result(spark, awkward_dir, monkeypatch, job):
-    monkeypatch.setattr(replay, "SLICE_COUNTS", (5,))
-    assert_same_rows(job(spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[job]))
+@runs(streams.trend_scores_restart)
+def test_both_runs_of_a_restarted_stream_emit(result):
+    assert {row["run_no"] for row in result} == {1, 2}

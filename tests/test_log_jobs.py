@@ -12,6 +12,7 @@ from groundswell.plans.log import messages, monitoring
 from groundswell.plans.scores import streams
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.jobs import runs
 from tests.support.samples import at, write_tables
 
 
@@ -30,9 +31,10 @@ def expected_scores(data_dir):
     return list(plain.score_history((m["arrived_at"], m["record"]) for m in decoded_log(data_dir)))
 
 
-def test_replay_expands_every_valid_record(spark, data_dir):
+@runs(messages.message_log_replay)
+def test_replay_expands_every_valid_record(result, data_dir):
     expected = [address(m) | plain.flat(m["record"]) for m in decoded_log(data_dir) if m["record"]]
-    assert_same_rows(messages.message_log_replay(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def test_resume_delivers_the_rest_and_then_nothing(spark, data_dir, tmp_path):
@@ -69,7 +71,8 @@ def test_archive_is_republished(spark, data_dir, tmp_path):
     assert json.loads((tmp_path / "rsvp.avsc").read_text()) == avro_schema()
 
 
-def test_ingest_files_every_message(spark, data_dir):
+@runs(messages.archive_ingest_stream)
+def test_ingest_files_every_message(result, data_dir):
     folders = defaultdict(list)
     for message in decoded_log(data_dir):
         mtime = plain.field(message, "record.mtime")
@@ -86,10 +89,11 @@ def test_ingest_files_every_message(spark, data_dir):
         }
         for folder, records in folders.items()
     ]
-    assert_same_rows(messages.archive_ingest_stream(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_audit(spark, data_dir):
+@runs(monitoring.message_log_audit)
+def test_audit(result, data_dir):
     partitions = defaultdict(list)
     for message in sorted(decoded_log(data_dir), key=lambda message: message["offset_no"]):
         partitions[message["partition_no"]].append(message)
@@ -109,7 +113,7 @@ def test_audit(spark, data_dir):
                 "payload_bytes": sum(len(m["payload"] or b"") for m in log),
             }
         )
-    assert_same_rows(monitoring.message_log_audit(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def test_invalid_messages_are_recovered(spark, tmp_path):
@@ -141,7 +145,8 @@ def test_invalid_messages_are_recovered(spark, tmp_path):
     assert_same_rows(recovered, expected)
 
 
-def test_key_balance(spark, data_dir):
+@runs(monitoring.message_key_balance)
+def test_key_balance(result, data_dir):
     log, expected = decoded_log(data_dir), []
     for path in ("message_key", *(f"record.{path}" for path in monitoring.CANDIDATE_KEYS)):
         keys = [plain.field(message, path) for message in log]
@@ -158,15 +163,17 @@ def test_key_balance(spark, data_dir):
                 "imbalance": max(loads.values()) * 64 / len(log),
             }
         )
-    assert_same_rows(monitoring.message_key_balance(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_log_is_scored(spark, data_dir):
-    assert_same_rows(streams.trend_scores_stream(spark, data_dir), expected_scores(data_dir))
+@runs(streams.trend_scores_stream)
+def test_log_is_scored(result, data_dir):
+    assert_same_rows(result, expected_scores(data_dir))
 
 
-def test_watching_counts_every_yes_once(spark, data_dir):
-    emitted = rows_of(streams.live_broker_trend_console(spark, data_dir).orderBy("emitted_at"))
+@runs(streams.live_broker_trend_console)
+def test_watching_counts_every_yes_once(result, data_dir):
+    emitted = sorted(result, key=lambda row: row["emitted_at"])
     assert max(Counter((row["event_id"], row["emitted_at"]) for row in emitted).values()) == 1
     counts = {row["event_id"]: row["yes_count"] for row in expected_scores(data_dir)}
     assert {row["event_id"]: row["yes_count"] for row in emitted} == counts

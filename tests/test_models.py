@@ -18,6 +18,7 @@ from groundswell.plans.places.hotspots import venue_hotspots
 from groundswell.plans.sql import ANSWERS
 from groundswell.plans.topics.models import suggest_missing_topics, topic_embeddings
 from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.jobs import runs
 from tests.support.samples import answer, write_tables
 
 MODELS = [
@@ -35,21 +36,30 @@ def select(data_dir, statement):
     return run_sql(data_dir, f"WITH {ANSWERS} {statement}")
 
 
+def only(names, rows):
+    return [{name: row[name] for name in names} for row in rows]
+
+
 def in_space(lat, lon):
     lat, lon = np.radians(lat), np.radians(lon)
     unit = [np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)]
     return EARTH_RADIUS_KM * np.column_stack(unit)
 
 
-@pytest.mark.parametrize("model", MODELS, ids=lambda model: model.__name__)
-def test_next_to_no_data_is_no_error(spark, empty_dir, tmp_path, model):
-    assert model(spark, empty_dir).isEmpty()
+@pytest.fixture(scope="module")
+def scant_dir(tmp_path_factory):
     venue = {"venue_id": 1, "lat": 1.0, "lon": 2.0}
     rows = [answer(n, n * 1_700_000, topics=["a"], venue=venue, member_id=1) for n in range(4)]
-    model(spark, write_tables(tmp_path, rsvps=rows)).collect()
+    return write_tables(tmp_path_factory.mktemp("scant"), rsvps=rows)
+
 
+@runs(*MODELS, on=["empty", "scant"])
+def test_next_to_no_data_is_no_error(result, tables):
+    assert len(result) <= {"empty": 0, "scant": 4}[tables]
 
-def test_forecast_covers_the_last_minutes_and_beats_repeating_them(spark, data_dir):
+
+@runs(forecast_event_demand)
+def test_forecast_covers_the_last_minutes_and_beats_repeating_them(result, data_dir):
     expected = select(
         data_dir,
         """, counts AS (
@@ -61,9 +71,8 @@ def test_forecast_covers_the_last_minutes_and_beats_repeating_them(spark, data_d
              ON f.event_id = c.event_id AND f.minute_no = c.minute_no + 1
            WHERE (SELECT max(batch_no) // 6 FROM answers) - c.minute_no BETWEEN 1 AND 30""",
     )
-    forecasts = forecast_event_demand(spark, data_dir)
-    assert_same_rows(forecasts.drop("forecast"), expected)
-    rows = pd.DataFrame(rows_of(forecasts))
+    assert_same_rows(only(expected[0], result), expected)
+    rows = pd.DataFrame(result)
     assert rows.forecast.between(0, 1e9).all()
     if len(rows) >= 500:
         errors = rows.forecast - rows.next_rows
@@ -84,7 +93,8 @@ def test_forecast_does_not_see_the_future(spark, tmp_path_factory):
     assert_same_rows(after, before)
 
 
-def test_cancellations_are_labelled(spark, data_dir):
+@runs(predict_cancellations)
+def test_cancellations_are_labelled(result, data_dir):
     expected = select(
         data_dir,
         """SELECT rsvp_id, rsvp_id % 5 = 0 AS is_test, coalesce(
@@ -94,13 +104,13 @@ def test_cancellations_are_labelled(spark, data_dir):
            FROM answers WHERE rsvp_id IS NOT NULL AND mtime IS NOT NULL
            GROUP BY rsvp_id HAVING bool_or(response = 'yes')""",
     )
-    predictions = rows_of(predict_cancellations(spark, data_dir))
-    assert all(0 <= row.pop("cancel_chance") <= 1 for row in predictions)
-    assert_same_rows(predictions, expected)
+    assert all(0 <= row.pop("cancel_chance") <= 1 for row in result)
+    assert_same_rows(result, expected)
 
 
-def test_cancel_chances_rank_held_out_rsvps(spark, large_dir):
-    held_out = pd.DataFrame(rows_of(predict_cancellations(spark, large_dir).where("is_test")))
+@runs(predict_cancellations, on=["large"])
+def test_cancel_chances_rank_held_out_rsvps(result):
+    held_out = pd.DataFrame(result).query("is_test")
     ranks = held_out.cancel_chance.rank()[held_out.cancelled]
     area = (ranks.mean() - (len(ranks) + 1) / 2) / (len(held_out) - len(ranks))
     assert area >= 0.65
@@ -119,16 +129,17 @@ def memberships(data_dir):
     return seen, later
 
 
-def recommendations(spark, data_dir):
+def recommendations(result):
     lists = defaultdict(list)
-    for row in rows_of(recommend_groups(spark, data_dir).orderBy("place")):
+    for row in sorted(result, key=lambda row: row["place"]):
         lists[row["member_id"]].append(row)
     return lists
 
 
-def test_every_member_is_recommended_new_groups(spark, awkward_dir):
-    seen, _ = memberships(awkward_dir)
-    groups, lists = set().union(*seen.values()), recommendations(spark, awkward_dir)
+@runs(recommend_groups)
+def test_every_member_is_recommended_new_groups(result, data_dir):
+    seen, _ = memberships(data_dir)
+    groups, lists = set().union(*seen.values()), recommendations(result)
     assert lists.keys() <= seen.keys()
     for member_id, own in seen.items():
         rows, size = lists[member_id], min(5, len(groups - own))
@@ -137,8 +148,9 @@ def test_every_member_is_recommended_new_groups(spark, awkward_dir):
         assert rows == sorted(rows, key=lambda row: -row["affinity"])
 
 
-def test_recommendations_beat_popularity(spark, shared_dir):
-    (seen, later), lists = memberships(shared_dir), recommendations(spark, shared_dir)
+@runs(recommend_groups, on=["shared", "large"])
+def test_recommendations_beat_popularity(result, data_dir):
+    (seen, later), lists = memberships(data_dir), recommendations(result)
     sizes = Counter(group_id for own in seen.values() for group_id in own)
     popular = sorted(sizes, key=lambda group_id: (-sizes[group_id], group_id))
     hits = sum(any(row["group_id"] in later[m] for row in lists[m]) for m in seen)
@@ -146,7 +158,8 @@ def test_recommendations_beat_popularity(spark, shared_dir):
     assert hits >= 1.5 * baseline
 
 
-def test_hotspots_are_a_fixed_point(spark, data_dir):
+@runs(venue_hotspots)
+def test_hotspots_are_a_fixed_point(result, data_dir):
     expected = select(
         data_dir,
         """SELECT venue.venue_id, arg_max(venue.lat, (arrived_at, message_id)) AS lat,
@@ -154,9 +167,8 @@ def test_hotspots_are_a_fixed_point(spark, data_dir):
            FROM rsvps WHERE response = 'yes' AND venue.venue_id IS NOT NULL AND abs(venue.lat) <= 90
              AND abs(venue.lon) <= 180 AND (venue.lat != 0 OR venue.lon != 0) GROUP BY ALL""",
     )
-    hotspots = venue_hotspots(spark, data_dir)
-    assert_same_rows(hotspots.select(*expected[0]), expected)
-    venues = pd.DataFrame(rows_of(hotspots))
+    assert_same_rows(only(expected[0], result), expected)
+    venues = pd.DataFrame(result)
     count = min(20, len(venues.drop_duplicates(["lat", "lon"])))
     assert set(venues.hotspot_no) == set(range(1, count + 1))
     points = in_space(venues.lat, venues.lon)
@@ -191,28 +203,28 @@ def described_events(data_dir):
     return {event["event_id"]: event for event in events}
 
 
-def test_events_without_topics_get_three(spark, data_dir):
+@runs(suggest_missing_topics)
+def test_events_without_topics_get_three(result, data_dir):
     events = described_events(data_dir)
     known = {topic for event in events.values() if not event["is_test"] for topic in event["own"]}
-    suggestions = rows_of(suggest_missing_topics(spark, data_dir))
-    assert len({(row["event_id"], row["topic"]) for row in suggestions}) == len(suggestions)
-    assert {row.pop("topic") for row in suggestions} <= known
+    assert len({(row["event_id"], row["topic"]) for row in result}) == len(result)
+    assert {row.pop("topic") for row in result} <= known
     expected = [
         {"event_id": event_id, "place": place, "is_test": event["is_test"]}
         for event_id, event in events.items()
         if event["is_test"] or not event["own"]
         for place in (1, 2, 3)
     ]
-    assert_same_rows(suggestions, expected)
+    assert_same_rows(result, expected)
 
 
-def test_suggestions_beat_the_commonest_topics(spark, large_dir):
-    events = described_events(large_dir)
+@runs(suggest_missing_topics, on=["large"])
+def test_suggestions_beat_the_commonest_topics(result, data_dir):
+    events = described_events(data_dir)
     counts = Counter(t for event in events.values() if not event["is_test"] for t in event["own"])
     commonest = {topic for topic, _ in counts.most_common(3)}
     baseline = sum(len(commonest & {*e["own"]}) for e in events.values() if e["is_test"])
-    suggestions = rows_of(suggest_missing_topics(spark, large_dir))
-    hits = sum(row["topic"] in events[row["event_id"]]["own"] for row in suggestions)
+    hits = sum(row["topic"] in events[row["event_id"]]["own"] for row in result)
     assert hits >= 2 * baseline
 
 

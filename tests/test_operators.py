@@ -6,25 +6,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from groundswell.operators import combining, components, ordered, skew
+from groundswell.operators import combining, components, ordered
 from groundswell.operators.ranking import by_score, top, with_overall_place
 from groundswell.operators.recurrence import with_recurrences
+from groundswell.operators.skew import fits_broadcast
 from groundswell.session import temporary_settings
-from groundswell.storage import measure
 from tests.support.compare import assert_same_rows
 
 
-@pytest.fixture(scope="module")
-def rows(spark):
-    """One key has a third of the rows; `step` is unique and has gaps."""
-    random = Random(9)
-    values = [
-        ("hot" if n % 3 == 0 else f"k{random.randrange(20)}", step, random.randrange(-9, 99))
-        for n, step in enumerate(random.sample(range(-1000, 1000), 600))
-    ]
-    return spark.createDataFrame(values, "key string, step long, value long").cache()
-
-
 @pytest.fixture
 def tiny_arrow_batches(spark):
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
@@ -44,36 +33,10 @@ def test_windows_in_blocks_equal_plain_windows(rows):
         assert_same_rows(blocked, rows.withColumn(blocked.columns[-1], plain.over(history)))
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.usefixtures("as_if_large")
-def test_salted_lookup_equals_a_plain_join(spark, rows, how):
-    with_nulls = rows.withColumn("key", F.when(F.col("value") > 20, F.col("key")))
-    table = spark.createDataFrame([("hot", 1), ("hot", 2), ("k1", 3), (None, 4)], ["key", "found"])
-    found = skew.lookup(with_nulls, table, ["key"], "step", how)
-    assert_same_rows(found, with_nulls.join(table, "key", how))
-
-
-@pytest.mark.usefixtures("as_if_large")
-def test_salts_split_the_hottest_keys_and_lose_no_others(rows, monkeypatch):
-    monkeypatch.setattr(skew, "MOST_HOT_KEYS", 2)
-    hot = skew.HotKeys(rows, ["key"])
-    joined = hot.spread(rows, "step").join(hot.copy(rows.select("key").distinct()), hot.join_keys)
-    sizes = [row["count"] for row in joined.groupBy(*hot.join_keys).count().collect()]
-    assert sum(sizes) == 600 and max(sizes) < 40
-
-
-@pytest.mark.usefixtures("as_if_large")
-def test_tiled_join_equals_a_plain_join(rows):
-    left = rows.where("value < 10").selectExpr("key", "step AS a")
-    right = rows.where("value > 80").selectExpr("key", "step AS b")
-    assert_same_rows(skew.tiled_join(left, right, "key", "a", "b"), left.join(right, "key"))
-
-
-def test_measuring_counts_long_values(spark):
-    rows = spark.range(10).selectExpr("id", "repeat('é', 500) AS text", "sequence(1, 999) AS list")
-    measured = measure(rows)
-    assert measured.row_count == measured.rows.count() == 10 and measured.byte_count > 40_000
-    assert measure(rows.where("id < 0"))[1:] == (0, 0)
+@pytest.mark.parametrize("value", ["repeat('é', 2000000)", "array(repeat('x', 4000000))"])
+def test_a_few_long_rows_are_not_broadcast(spark, value):
+    table = spark.range(10).selectExpr("id", f"{value} AS value")
+    assert fits_broadcast(table.where("id < 2")) and not fits_broadcast(table)
 
 
 @pytest.mark.usefixtures("tiny_arrow_batches")

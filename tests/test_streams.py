@@ -6,7 +6,7 @@ import pytest
 
 from groundswell.functions.decay import ScoreRule
 from groundswell.operators.scoring import roll_up, score_history
-from groundswell.schema import FEED_CHUNKS, SAVED_SCORES
+from groundswell.schema import FEED_CHUNKS, FEED_LINES, SAVED_SCORES
 from groundswell.sources.tables import load_answers
 from groundswell.streaming import archive, attendance, boards, producer, scoring, windows
 from groundswell.streaming.job import StreamJob
@@ -163,6 +163,19 @@ def test_a_board_is_published_once_despite_a_crash(feed):
     assert emitted(published, "event_id", "score") == [(0, "e", 1.0), (1, "e", 1.0)]
 
 
+def test_a_restarted_producer_leaves_its_messages_as_they_are(spark, tmp_path):
+    feed, seen = Feed(spark, tmp_path, FEED_LINES), []
+    for run_no, line_ids in enumerate([[1, 2], [], [3]], start=1):
+        for line_id in line_ids:
+            feed.land({"line_id": line_id, "arrived_at": at(0), "body": "{}"})
+        with feed.job() as job:
+            log = producer.publish_lines(feed.rows, feed.output, job, run_no)
+            job.catch_up()
+        seen.append(sorted(log.read().select("offset_no", "run_no", "message_key").collect()))
+    assert seen[0] == seen[1] == seen[2][:2]
+    assert [message[:2] for message in seen[2]] == [(1, 1), (2, 1), (3, 3)]
+
+
 def chunk(chunk_no, body):
     return {"connection_id": 1, "chunk_no": chunk_no, "arrived_at": at(chunk_no), "body": body}
 
