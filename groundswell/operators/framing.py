@@ -10,7 +10,9 @@ feed. So connections are split into segments that are scanned in parallel:
    shuffled again.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,26 +20,33 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import ArrayType, BooleanType
+from pyspark.sql.types import ArrayType
 
 from groundswell.functions import braces
 from groundswell.functions.times import floor_div
-from groundswell.schema import BYTES, INSTANT, INT, LONG, struct
+from groundswell.schema import BYTES, FLAG, INSTANT, INT, LONG, TEXT, struct
 from groundswell.storage import materialize
 
 SEGMENT_CHUNKS = 1024
+ENTRIES_PER_BATCH = 10_000
 
 _SEGMENT = ["connection_id", "segment_no"]
 _OBJECT = ["connection_id", "object_no"]
 _SUMMARY = struct(
     connection_id=LONG,
     segment_no=LONG,
-    objects_before=LONG,
+    first_object_no=LONG,
     size=LONG,
     outcomes=ArrayType(ArrayType(ArrayType(LONG))),
 )
 _ENTRY = struct(
-    connection_id=LONG, segment_no=LONG, mode=INT, depth=LONG, object_no=LONG, start_byte=LONG
+    connection_id=LONG,
+    segment_no=LONG,
+    mode=INT,
+    depth=LONG,
+    object_no=LONG,
+    start_byte=LONG,
+    ends_in_tail=FLAG,
 )
 _PIECE = struct(
     connection_id=LONG,
@@ -46,8 +55,7 @@ _PIECE = struct(
     body=BYTES,
     chunk_no=LONG,
     arrived_at=INSTANT,
-    opens=BooleanType(),
-    closes=BooleanType(),
+    kind=TEXT,
 )
 
 
@@ -57,19 +65,20 @@ def frame_objects(chunks: DataFrame, segment_chunks: int = SEGMENT_CHUNKS) -> Da
 
 
 def cut_pieces(chunks: DataFrame, segment_chunks: int = SEGMENT_CHUNKS) -> DataFrame:
-    """The part of each object in each segment, with the chunk that holds its last byte.
+    """The bytes of each object in each segment, with the chunk that holds the last of them.
 
-    `opens` and `closes` say whether a piece holds the object's first and last byte. To continue a
-    connection, give one of its first rows an `objects_before`, from which numbering goes on.
+    By `kind`, a piece is a 'whole' object, a 'part' of a complete one, or in the 'tail': the object
+    after a connection's last complete one, which is empty if it has not begun. To continue a
+    connection, put its tail before the new chunks, with `object_no` as `first_object_no`.
     """
-    objects_before = F.col("objects_before") if "objects_before" in chunks.columns else F.lit(0)
+    first_object_no = F.col("first_object_no") if "first_object_no" in chunks.columns else F.lit(1)
     segments = chunks.select(
         "connection_id",
         floor_div(F.col("chunk_no"), segment_chunks).alias("segment_no"),
         "chunk_no",
         "arrived_at",
         "body",
-        objects_before.cast("long").alias("objects_before"),
+        first_object_no.cast("long").alias("first_object_no"),
     ).groupBy(*_SEGMENT)
     entries = (
         segments.applyInArrow(_summarise_segment, _SUMMARY)
@@ -82,16 +91,15 @@ def cut_pieces(chunks: DataFrame, segment_chunks: int = SEGMENT_CHUNKS) -> DataF
 
 def complete_objects(pieces: DataFrame) -> DataFrame:
     """Put pieces together; bytes that are not UTF-8 become U+FFFD in `object_text`."""
-    whole = pieces.where("opens AND closes").select(*_OBJECT, "start_byte", "body", "arrived_at")
+    whole = pieces.where("kind = 'whole'").select(*_OBJECT, "start_byte", "body", "arrived_at")
     rejoined = (
-        pieces.where("NOT (opens AND closes)")
-        .join(_closing_pieces(pieces), _OBJECT, "left_semi")
+        pieces.where("kind = 'part'")
         .groupBy(*_OBJECT)
         .agg(F.expr("sort_array(collect_list(struct(start_byte, body, arrived_at))) AS parts"))
         .selectExpr(
             *_OBJECT,
             "parts[0].start_byte AS start_byte",
-            "aggregate(parts.body, X'', (head, tail) -> concat(head, tail)) AS body",
+            "aggregate(parts.body, X'', (head, rest) -> concat(head, rest)) AS body",
             "element_at(parts, -1).arrived_at AS arrived_at",
         )
     )
@@ -100,9 +108,9 @@ def complete_objects(pieces: DataFrame) -> DataFrame:
     )
 
 
-def unfinished_pieces(pieces: DataFrame) -> DataFrame:
-    """The pieces of each connection's last object, if its bytes end inside one."""
-    return pieces.where("NOT closes").join(_closing_pieces(pieces), _OBJECT, "left_anti")
+def tail_pieces(pieces: DataFrame) -> DataFrame:
+    """A tail is never put together: after one unmatched brace it is all the rest of the bytes."""
+    return pieces.where("kind = 'tail'")
 
 
 def frame_texts(rows: DataFrame, text: str = "body") -> DataFrame:
@@ -119,14 +127,10 @@ def frame_texts(rows: DataFrame, text: str = "body") -> DataFrame:
     return numbered.selectExpr(*others, "index + 1L AS object_no", "object_text")
 
 
-def _closing_pieces(pieces: DataFrame) -> DataFrame:
-    return pieces.where("closes AND NOT opens").select(*_OBJECT)
-
-
 def _summarise_segment(chunks: pa.Table) -> pa.Table:
     data = b"".join(chunks.sort_by("chunk_no")["body"].to_pylist())
     summary = {name: chunks[name][:1] for name in _SEGMENT} | {
-        "objects_before": [pc.max(chunks["objects_before"])],
+        "first_object_no": [pc.max(chunks["first_object_no"]).as_py() or 1],
         "size": [len(data)],
         "outcomes": [braces.outcomes(data)],
     }
@@ -134,33 +138,48 @@ def _summarise_segment(chunks: pa.Table) -> pa.Table:
 
 
 def _walk_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    connection = None
-    for batch in batches:
-        entries = []
-        for segment in batch.to_pylist():
-            if segment["connection_id"] != connection:
-                connection, object_no = segment["connection_id"], segment["objects_before"] + 1
-                mode, depth, start_byte = braces.OUTSIDE, 0, 0
-            entries.append((connection, segment["segment_no"], mode, depth, object_no, start_byte))
-            mode, depth, closed = braces.outcome_of(segment["outcomes"], mode, depth)
-            object_no += closed
-            start_byte += segment["size"]
-        yield pa.RecordBatch.from_struct_array(pa.array(entries, to_arrow_type(_ENTRY)))
+    summaries = chain.from_iterable(batch.to_pylist() for batch in batches)
+    connections = groupby(summaries, itemgetter("connection_id"))
+    entries = chain.from_iterable(_walk_connection(own) for _, own in connections)
+    for some in batched(entries, ENTRIES_PER_BATCH):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, to_arrow_type(_ENTRY)))
+
+
+def _walk_connection(summaries: Iterable[dict]) -> Iterator[tuple]:
+    """A segment ends in the tail unless a later one closes an object, so entries wait for that."""
+    mode, depth, object_no, start_byte = braces.OUTSIDE, 0, None, 0
+    waiting = []
+    for summary in summaries:
+        object_no = object_no or summary["first_object_no"]
+        entry = (*(summary[name] for name in _SEGMENT), mode, depth, object_no, start_byte)
+        mode, depth, closed = braces.outcome_of(summary["outcomes"], mode, depth)
+        if closed:
+            yield from ((*earlier, False) for earlier in waiting)
+            waiting.clear()
+        waiting.append(entry)
+        object_no += closed
+        start_byte += summary["size"]
+    yield from ((*entry, True) for entry in waiting)
 
 
 def _cut_segment(chunks: pa.Table, entries: pa.Table) -> pa.Table:
     chunks, (entry,) = chunks.sort_by("chunk_no"), entries.to_pylist()
     data = b"".join(chunks["body"].to_pylist())
     spans = list(braces.spans(data, entry["mode"], entry["depth"]))
-    starts, ends, modes_after, _ = np.array(spans, np.int64).reshape(-1, 4).T
+    bounds = [(span.start, span.end) for span in spans]
+    closed = sum(span.mode == braces.OUTSIDE for span in spans)
+    if entry["ends_in_tail"] and closed == len(spans):
+        bounds.append((len(data), len(data)))
+    starts, ends = np.array(bounds, np.int64).reshape(-1, 2).T
+    index = np.arange(len(bounds))
+    is_whole = (index < closed) & ((index > 0) | (entry["mode"] == braces.OUTSIDE))
+    is_tail = (index == closed) & entry["ends_in_tail"]
     chunk_ends = pc.binary_length(chunks["body"]).to_numpy().cumsum()
     last_chunks = chunks.drop_columns("body").take(np.searchsorted(chunk_ends, ends))
-    index = np.arange(len(spans))
     pieces = {name: last_chunks[name] for name in ("connection_id", "chunk_no", "arrived_at")} | {
         "object_no": entry["object_no"] + index,
         "start_byte": entry["start_byte"] + starts,
-        "body": [data[span.start : span.end] for span in spans],
-        "opens": (index > 0) | (entry["mode"] == braces.OUTSIDE),
-        "closes": modes_after == braces.OUTSIDE,
+        "body": [data[start:end] for start, end in bounds],
+        "kind": np.select([is_whole, is_tail], ["whole", "tail"], "part"),
     }
     return pa.table(pieces, schema=to_arrow_schema(_PIECE))

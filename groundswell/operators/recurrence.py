@@ -18,10 +18,9 @@ def with_recurrences(
 ) -> DataFrame:
     """Add one column for each named pair of factor and increment, and the columns `along`.
 
-    A null factor starts afresh from the increment, and every key's first row must have one, as it
-    does when the factor is derived from a `lag`. Rows stream through in sorted order with one
-    number of state per column, so no key is held in memory; and when the terms come from a window
-    over the same keys and order, its shuffle and sort are reused.
+    A null factor starts afresh from the increment. Factors must come from a window over the same
+    keys and order, such as a `lag`: that makes each key's first one null, and brings its rows
+    together. They stream by with one number of state per column, so no key is held in memory.
     """
     inputs = dict(along or {})
     names, kept = list(terms), list(dict.fromkeys([*rows.columns, *inputs]))
@@ -39,7 +38,7 @@ def with_recurrences(
                 result = result.append_column(name, pa.array(values, pa.float64()))
             yield result
 
-    in_order = rows.repartition(*keys).withColumns(inputs).sortWithinPartitions(*keys, order)
+    in_order = rows.withColumns(inputs).sortWithinPartitions(*keys, order)
     fields = [in_order.schema[name] for name in kept] + [StructField(n, DOUBLE) for n in names]
     return in_order.mapInArrow(scan, StructType(fields))
 

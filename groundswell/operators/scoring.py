@@ -69,6 +69,15 @@ def score_history(rollup: DataFrame, rule: ScoreRule = DEFAULT_RULE) -> DataFram
     return with_recurrences(rollup, ["event_id"], "batch_no", {"score": (factor, increment)}, along)
 
 
+def latest_scores(answers: DataFrame, *first_of: str, rule: ScoreRule = DEFAULT_RULE) -> DataFrame:
+    """Each event's last row of `score_history`, with the columns `first_of` that batch."""
+    rollup = roll_up(answers, *first_of, rule=rule)
+    if first_of:
+        # Blanked in earlier batches, so that they are not carried through the recurrence.
+        rollup = rollup.withColumns({n: F.when(is_last_batch(), F.col(n)) for n in first_of})
+    return score_history(rollup, rule).where("is_last")
+
+
 def newest_mtime(answers: DataFrame) -> Column:
     """The latest time of any scorable answer, which stands for 'now', as a scalar subquery."""
     return answers.where(is_scorable()).agg(F.max("mtime")).scalar()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from groundswell.functions.records import has
 from groundswell.operators.decoding import decode_json
 from groundswell.operators.drift import unknown_fields
-from groundswell.operators.framing import complete_objects, cut_pieces, unfinished_pieces
+from groundswell.operators.framing import complete_objects, cut_pieces, tail_pieces
 from groundswell.operators.ordered import with_previous
 from groundswell.sources.tables import load_for_decoding, load_table
 from groundswell.storage import materialize
@@ -34,7 +34,7 @@ def feed_connection_health(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("object_count"), F.count_if(~has("reason")).alias("valid_count"))
     )
     tails = (
-        unfinished_pieces(pieces)
+        tail_pieces(pieces)
         .groupBy("connection_id")
         .agg(F.sum(F.octet_length("body")).alias("unfinished_bytes"))
     )

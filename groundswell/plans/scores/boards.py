@@ -5,13 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from groundswell.functions.decay import DEFAULT_RULE, ScoreRule
 from groundswell.functions.records import has
 from groundswell.operators.ranking import by_score, top
-from groundswell.operators.scoring import (
-    newest_mtime,
-    roll_up,
-    score_history,
-    topic_board,
-    with_heat,
-)
+from groundswell.operators.scoring import latest_scores, newest_mtime, topic_board, with_heat
 from groundswell.sources.replay import replay_answers
 from groundswell.sources.tables import load_answers
 from groundswell.streaming.boards import BOARD_SIZE, publish_top_events, publish_top_topics
@@ -58,5 +52,4 @@ def country_top_topics(
 
 
 def _events_now(answers: DataFrame, rule: ScoreRule, *details: str) -> DataFrame:
-    latest = score_history(roll_up(answers, *details, rule=rule), rule).where("is_last")
-    return with_heat(latest, newest_mtime(answers), rule)
+    return with_heat(latest_scores(answers, *details, rule=rule), newest_mtime(answers), rule)

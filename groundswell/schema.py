@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -16,7 +17,7 @@ from pyspark.sql.types import (
 )
 
 TEXT, INT, LONG, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
-BYTES, INSTANT = BinaryType(), TimestampType()
+BYTES, FLAG, INSTANT = BinaryType(), BooleanType(), TimestampType()
 
 
 def struct(**fields: DataType) -> StructType:

@@ -13,6 +13,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Enough for all the generated code of a trigger, which would else be compiled again each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

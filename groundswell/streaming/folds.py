@@ -9,10 +9,10 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple
 
-from pyspark.sql.types import ArrayType, BooleanType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from groundswell.functions.decay import ScoreRule
-from groundswell.schema import DOUBLE, LONG, TEXT, struct
+from groundswell.schema import DOUBLE, FLAG, LONG, TEXT, struct
 
 # The number of the batch, before all others, that brings what an earlier run saved.
 SAVED_BATCH = -(2**63)
@@ -67,7 +67,7 @@ class RunningScore(Fold):
     """Emits the score after every batch. Topics are carried along as JSON."""
 
     STATE = struct(topics=TEXT, score=DOUBLE, last_mtime=LONG, yes_count=LONG)
-    EMITS = StructType([*struct(batch_no=LONG), *STATE, *struct(is_late=BooleanType())])
+    EMITS = StructType([*struct(batch_no=LONG), *STATE, *struct(is_late=FLAG)])
 
     def step(self, state: tuple | None, batch_no: int, batch: Batch) -> Step:
         if batch_no == SAVED_BATCH:

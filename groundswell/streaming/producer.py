@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from groundswell.functions.avro import avro_schema
 from groundswell.functions.records import has
 from groundswell.operators.decoding import decode_avro, decode_json, encode_messages
-from groundswell.operators.framing import complete_objects, cut_pieces, unfinished_pieces
+from groundswell.operators.framing import complete_objects, cut_pieces, tail_pieces
 from groundswell.schema import LOG_NAME, MESSAGES, PUBLISHED_MESSAGES
 from groundswell.sinks.tables import KeyedTable, append_once, newest_increment
 from groundswell.sources.broker import Broker
@@ -46,12 +46,14 @@ def publish_chunks(chunks: DataFrame, destination: str, job: StreamJob) -> Outpu
     def publish(new_chunks: DataFrame, trigger_no: int) -> None:
         if tails.has_applied(trigger_no):
             return
-        pending = new_chunks.withColumn("objects_before", F.lit(0).cast("long"))
+        pending = new_chunks
         if tails.exists():
-            pending = pending.unionByName(_tails_continued_by(new_chunks, tails))
+            continued = _tails_continued_by(new_chunks, tails)
+            pending = new_chunks.unionByName(continued, allowMissingColumns=True)
         with cached(cut_pieces(pending)) as pieces:
             append_once(_object_messages(pieces), destination, trigger_no)
-            tails.upsert(trigger_no, _tails_after(pending, pieces))
+            left_over = tail_pieces(pieces).selectExpr(*_CHUNK, "object_no AS first_object_no")
+            tails.upsert(trigger_no, left_over)
 
     write_avro_schema(SharedPath(job.spark, destination) / SCHEMA_FILE)
     job.for_each_trigger("publish", chunks.select(*_CHUNK), publish)
@@ -90,12 +92,3 @@ def _tails_continued_by(new_chunks: DataFrame, tails: KeyedTable) -> DataFrame:
     in_order = F.assert_true(F.col("chunk_no") < F.col("next_chunk_no"), complaint).isNull()
     continued = tails.read(starts.select("connection_id")).join(starts, "connection_id")
     return continued.where(in_order).drop("next_chunk_no")
-
-
-def _tails_after(chunks: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Per connection, the bytes of its unfinished object and an empty chunk that marks its end."""
-    unfinished = unfinished_pieces(pieces).selectExpr(*_CHUNK, "object_no - 1 AS objects_before")
-    closed = pieces.where("closes").selectExpr(*_CHUNK, "object_no AS objects_before")
-    latest = (F.max(name).alias(name) for name in ("chunk_no", "arrived_at", "objects_before"))
-    ends = chunks.unionByName(closed).groupBy("connection_id").agg(*latest)
-    return unfinished.unionByName(ends.withColumn("body", F.lit(b"")))

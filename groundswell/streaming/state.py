@@ -10,8 +10,9 @@ into buckets, and the states of a bucket are read and written together. A job wh
 known size sets `StreamJob.state_buckets` from it; otherwise every key has a bucket to itself.
 """
 
+import json
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from enum import Enum, auto
 
 import pandas as pd
@@ -136,9 +137,9 @@ class _Bucket:
     def __init__(self, fold: Fold, stored: GroupState, closing: Closing, lateness_ms: int):
         self._fold, self._stored = fold, stored
         self._closing, self._lateness_ms = closing, lateness_ms
-        states, open_batches = stored.getOption or ((), ())
+        states, open_batches = stored.getOption or ((), "[]")
         self._states = {row[0]: row[1:] for row in zip(*states)}
-        self._open = {row[:2]: Batch._make(row[2:]) for row in zip(*open_batches)}
+        self._open = {tuple(slot): Batch._make(batch) for slot, batch in json.loads(open_batches)}
         # Batches before the first have been emitted; those before the second are complete.
         self._first_unemitted = self._first_incomplete = SAVED_BATCH
         if closing == Closing.WITH_TRIGGER:
@@ -150,12 +151,9 @@ class _Bucket:
 
     @staticmethod
     def layout(fold: Fold) -> StructType:
-        """States and open batches have one list per field, which is the quickest to convert."""
-
-        def as_lists(fields: Iterable[StructField]) -> StructType:
-            return struct(**{field.name: ArrayType(field.dataType) for field in fields})
-
-        return struct(states=as_lists([_PART["key"], *fold.STATE]), open=as_lists(_PART))
+        """One list per field of the states, and the open batches as JSON: quickest to convert."""
+        lists = {field.name: ArrayType(field.dataType) for field in (_PART["key"], *fold.STATE)}
+        return struct(states=struct(**lists), open_batches=TEXT)
 
     def add(self, parts: pd.DataFrame) -> None:
         batch_nos = parts["batch_no"].to_numpy().clip(min=self._first_unemitted).tolist()
@@ -186,16 +184,10 @@ class _Bucket:
             self._stored.remove()
             return
         states = [(key, *state) for key, state in self._states.items()]
-        open_batches = [(*slot, *batch) for slot, batch in self._open.items()]
-        self._stored.update(
-            (_as_lists(states, 1 + len(self._fold.STATE)), _as_lists(open_batches, len(_PART)))
-        )
+        lists = tuple([row[n] for row in states] for n in range(1 + len(self._fold.STATE)))
+        self._stored.update((lists, json.dumps(list(self._open.items()))))
         due = [batch_no + 1 for batch_no, _ in self._open]
         if isinstance(self._fold, ExpiringFold):
             due += map(self._fold.expiry_batch, self._states.values())
         if due:
             self._stored.setTimeoutTimestamp(max(min(due) * self._fold.rule.batch_ms - 1, 1))
-
-
-def _as_lists(rows: Sequence[tuple], width: int) -> tuple[list, ...]:
-    return tuple([row[index] for row in rows] for index in range(width))

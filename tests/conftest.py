@@ -20,8 +20,6 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "8g",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any job that leans on the session's time zone fails.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
