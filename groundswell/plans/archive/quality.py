@@ -32,7 +32,11 @@ ODD_VALUES = {
 
 
 def record_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how often each field that scoring reads is missing or odd."""
+    """Count how often each field that scoring reads is missing or odd.
+
+    One row per window and field. A jump in `null_rows` or `odd_rows` is usually the first sign that
+    the feed has changed; `ODD_VALUES` says what is odd.
+    """
     profiles = [
         F.struct(
             F.lit(name).alias("field_name"),
@@ -52,7 +56,11 @@ def record_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how long answers take to arrive, to choose trigger lengths and lateness limits."""
+    """Estimate how long answers take to arrive, to choose trigger lengths and lateness limits.
+
+    One row per window. A delay runs from mtime to arrival, and is negative if the member's clock is
+    ahead. Count, least and greatest are exact; the quantiles come from a mergeable sketch.
+    """
     delay = F.try_subtract(F.unix_millis("arrived_at"), "mtime")
     percents = (50, 95, 99)
     quantiles = F.percentile_approx(delay, [p / 100 for p in percents], QUANTILE_ACCURACY)

@@ -15,7 +15,11 @@ from groundswell.streaming.attendance import VERSION_FIELDS, keep_current_rsvps
 
 
 def dedupe_rsvps_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the messages that repeat an answer sent within the ten minutes before."""
+    """Remove the messages that repeat an answer sent within the ten minutes before.
+
+    Scores count every message, so resends would inflate them. A dropped message still extends the
+    ten minutes, and a changed answer is no resend. One row per remaining message.
+    """
     with Replay(load_for_decoding(spark, data_dir, "rsvps"), "dedupe") as replay:
         remaining = drop_resends(replay.stream, replay.folder("rsvps"), replay.job)
         replay.play()
@@ -25,7 +29,11 @@ def dedupe_rsvps_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_rsvps_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the stream of answers into a table with the current version of every RSVP."""
+    """Merge the stream of answers into a table with the current version of every RSVP.
+
+    One row per RSVP: its version with the greatest mtime, the later arrival among equals, and the
+    time of its first. Rows without `rsvp_id` or mtime are quarantined.
+    """
     answers = load_answers(spark, data_dir).select("rsvp_id", *VERSION_FIELDS)
     with Replay(answers, "current-rsvps") as replay:
         table = keep_current_rsvps(
@@ -48,7 +56,12 @@ def event_catalog_upsert(
 
 
 def group_topic_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store which set of topics each group carried from when to when."""
+    """Store which set of topics each group carried from when to when.
+
+    This lets old scores be credited to the topics of their time. A version opens whenever the set
+    differs from that of the answer before, by mtime; order and repeats in a list are no change. The
+    current version has no `valid_to`.
+    """
     group = ["group_id"]
     sightings = materialize(
         load_answers(spark, data_dir)

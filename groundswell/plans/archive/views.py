@@ -10,7 +10,10 @@ from groundswell.sources.tables import load_answers
 
 
 def timestamp_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every answer with timestamps in place of epoch milliseconds."""
+    """Show every answer with timestamps in place of epoch milliseconds.
+
+    A time outside the years 1 to 9999 becomes null.
+    """
     return load_answers(spark, data_dir).select(
         "message_id",
         "rsvp_id",
@@ -22,7 +25,10 @@ def timestamp_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yes_short_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the yes answers as short records, and quarantine those that cannot be scored."""
+    """Store the yes answers as short records, and quarantine those that cannot be scored.
+
+    The stored table keeps topic names as a list; the result shows them as text.
+    """
     output = output_folder(spark, output, "short-records")
     answers = load_answers(spark, data_dir)
     VersionedTable(spark, f"{output}/quarantine").replace(unscorable(answers))

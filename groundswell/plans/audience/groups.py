@@ -37,7 +37,11 @@ def similar_groups_approx(
 
 
 def group_communities(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
-    """Sort groups into communities by passing labels between groups and their members."""
+    """Sort groups into communities by passing labels between groups and their members.
+
+    A community is an audience that could get a board of its own. One row per group, with the id of
+    the group whose label its community ended up with.
+    """
     audiences = _audiences(spark, data_dir)
     labels = propagate_labels(audiences.toDF("hub", "node"), iterations)
     communities = with_group_size(
@@ -50,7 +54,10 @@ def group_communities(spark: SparkSession, data_dir: str, iterations: int = 10)
 def recommend_groups(
     spark: SparkSession, data_dir: str, size: int = 5, held_out_ms: int = 30 * MINUTE_MS
 ) -> DataFrame:
-    """Recommend new groups to every member, learning from all but the last `held_out_ms`."""
+    """Recommend new groups to every member, learning from all but the last `held_out_ms`.
+
+    One row per member and `place`. The answers held out serve to check the result.
+    """
     answers = load_answers(spark, data_dir)
     end_us = answers.agg(F.max(F.unix_micros("arrived_at"))).first()[0] or 0
     cutoff = F.timestamp_micros(F.lit(end_us - held_out_ms * 1000))

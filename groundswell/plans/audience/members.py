@@ -14,7 +14,11 @@ from groundswell.storage import materialize
 def rapid_responders(
     spark: SparkSession, data_dir: str, least_events: int = 5, window_ms: int = MINUTE_MS
 ) -> DataFrame:
-    """Find members who say yes to at least `least_events` different events within one window."""
+    """Find members who say yes to at least `least_events` different events within one window.
+
+    Such accounts lift many scores at once. One row per member found, with their busiest window and
+    their totals.
+    """
     answers = load_answers(spark, data_dir).where(is_scorable() & has("member_id"))
     totals = answers.groupBy("member_id").agg(
         F.count_distinct("event_id").alias("event_count"), F.count("*").alias("yes_rows")
@@ -32,7 +36,11 @@ def rapid_responders(
 
 
 def linked_member_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group member accounts into persons, through identifiers that they share at other services."""
+    """Group member accounts into persons, through identifiers that they share at other services.
+
+    One person should not pass for a crowd. Links chain, and blank identifiers link nobody. One row
+    per member, with the least member id of the person.
+    """
     accounts = materialize(persons(load_answers(spark, data_dir)))
     return with_group_size(accounts, "person_id", "account_count", spread_by="member_id")
 

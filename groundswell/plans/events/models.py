@@ -11,19 +11,30 @@ from groundswell.sources.tables import load_answers
 
 
 def forecast_event_demand(spark: SparkSession, data_dir: str, test_minutes: int = 30) -> DataFrame:
-    """Forecast active events' next minute over the last whole minutes, beside what then came."""
+    """Forecast active events' next minute over the last whole minutes, beside what then came.
+
+    One row per event and minute of arrival in which it has a yes. The model never sees those
+    minutes, so the result is also its back-test.
+    """
     answers = load_answers(spark, data_dir)
     last_minute = answers.agg(F.max(arrival_slot(MINUTE_MS))).first()[0] or 0
     return forecast_next_minute(answers, last_minute - test_minutes, last_minute)
 
 
 def predict_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate for every yes its chance of being withdrawn; every fifth RSVP is held out."""
+    """Estimate for every yes its chance of being withdrawn; every fifth RSVP is held out.
+
+    One row per RSVP with a yes. It is `cancelled` if a 'no' follows its first yes, by mtime.
+    """
     return cancellation_chances(load_answers(spark, data_dir), is_test=F.col("rsvp_id") % 5 == 0)
 
 
 def detect_coordinated_boosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge for every event whether accounts acting together pushed up its trend score."""
+    """Judge for every event whether accounts acting together pushed up its trend score.
+
+    One row per event: its most suspicious minute, the `sign` seen there, the part of the score owed
+    to suspect accounts, and whether it `is_flagged`.
+    """
     boosts = find_boosts(load_answers(spark, data_dir))
     dated = boosts.withColumn("minute_no", slot_start(F.col("minute_no"), MINUTE_MS))
     return dated.withColumnRenamed("minute_no", "minute_start")

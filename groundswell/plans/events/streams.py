@@ -8,16 +8,24 @@ from groundswell.streaming.windows import count_event_minutes, rushes, track_act
 
 
 def event_headcount_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each event's expected attendance as members join, change guests and withdraw."""
+    """Keep each event's expected attendance as members join, change guests and withdraw.
+
+    Only a member's newest answer to an event counts. One row per event; `headcount` is the members
+    who say yes plus their guests, with missing or negative guests taken as none.
+    """
     fields = ("event_id", "member_id", "mtime", "response", "guests")
     with replay_answers(spark, data_dir, "headcounts", *fields) as replay:
         headcounts = keep_headcounts(replay.stream, replay.folder("headcounts"), replay.job)
         replay.play()
-    return headcounts.read()
+    return headcounts.read().drop("guest_sum")
 
 
 def quick_cancellations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match each 'no' with the 'yes' that it withdraws within ten minutes."""
+    """Match each 'no' with the 'yes' that it withdraws within ten minutes.
+
+    One row per RSVP and time of a 'no', with the latest earlier yes and how long that held. It does
+    not matter which of the two arrives first.
+    """
     with replay_answers(spark, data_dir, "cancelled", "rsvp_id", "mtime", "response") as replay:
         matches = match_cancellations(replay.stream, replay.folder("matches"), replay.job)
         replay.play()
@@ -25,7 +33,11 @@ def quick_cancellations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_minute_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count answers per event and minute, closing each minute two minutes after its end."""
+    """Count answers per event and minute, closing each minute two minutes after its end.
+
+    One row per event and minute of mtime, written once and never revised. Answers that arrive after
+    their minute has closed go to a side folder.
+    """
     with replay_answers(spark, data_dir, "minutes", "event_id", "mtime", "response") as replay:
         counts = count_event_minutes(
             replay.stream, replay.folder("counts"), replay.folder("late"), replay.job
@@ -35,7 +47,10 @@ def event_minute_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_rushes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each event's yes answers into rushes, separated by more than a minute of silence."""
+    """Split each event's yes answers into rushes, separated by more than a minute of silence.
+
+    One row per event and rush, by mtime. A late answer counts, and may join two rushes into one.
+    """
     with replay_answers(spark, data_dir, "rushes", "event_id", "mtime", "response") as replay:
         activity = track_activity(replay.stream, replay.folder("activity"), replay.job)
         replay.play()

@@ -17,31 +17,49 @@ from groundswell.streaming.job import StreamJob
 
 
 def frame_json_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut the chunked bytes of every connection into one text per outermost JSON object."""
+    """Cut the chunked bytes of every connection into one text per outermost JSON object.
+
+    Chunks may end anywhere, even inside a character. Objects are numbered per connection, whether
+    or not they are valid, and arrive with their last byte.
+    """
     return frame_objects(load_table(spark, data_dir, "feed_chunks"))
 
 
 def decode_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the landed lines that are valid records, with every field as a column."""
+    """Decode the landed lines that are valid records, with every field as a column.
+
+    One row per line that decodes whole; every other line is in `decode_json_rejects`.
+    """
     records = decode_json(load_for_decoding(spark, data_dir, "feed_lines")).where(~has("reason"))
     return with_lists_as_text(to_answers(records.select("line_id", "record")))
 
 
 def decode_json_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine the landed lines that are not valid records, each with its reason."""
+    """Quarantine the landed lines that are not valid records, each with its reason.
+
+    The reason is 'blank', 'malformed' or 'wrong_type', and the body is kept as it came.
+    """
     quarantine = VersionedTable(spark, output_folder(spark, output, "rejected-lines"))
     return quarantine.replace(_rejected_lines(spark, data_dir))
 
 
 def recover_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Win back the RSVPs in rejected lines that hold several objects, an array or a broken tail."""
+    """Win back the RSVPs in rejected lines that hold several objects, an array or a broken tail.
+
+    Each such line is framed by itself. One row per object that is a valid record with an `rsvp_id`,
+    which tells it from a fragment or an error body.
+    """
     objects = frame_texts(_rejected_lines(spark, data_dir).drop("reason"))
     answers = to_answers(decode_json(objects, "object_text")).where(has("rsvp_id"))
     return answers.select("line_id", "object_no", "rsvp_id", "event_id", "response", "mtime")
 
 
 def export_json_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the archive as JSON lines in the feed's format, and decode the files as a stream."""
+    """Write the archive as JSON lines in the feed's format, and decode the files as a stream.
+
+    The files can stand in for the feed, to load a new deployment. The result is what was read back,
+    so it shows that nothing is lost on the way.
+    """
     output = output_folder(spark, output, "feed-export")
     archive = archive_records(load_for_decoding(spark, data_dir, "rsvps"))
     to_json_lines(archive).write.text(f"{output}/lines")

@@ -13,7 +13,10 @@ from groundswell.storage import materialize
 
 
 def feed_connection_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per connection its status, size, undecodable objects, cut tail and longest stall."""
+    """Report per connection its status, size, undecodable objects, cut tail and longest stall.
+
+    The producer drops all of these in silence, so this is where they show. One row per connection.
+    """
     chunks = load_table(spark, data_dir, "feed_chunks")
     sized = chunks.withColumn("size", F.octet_length("body")).drop("body")
     silence = F.expr("(unix_micros(arrived_at) - unix_micros(previous.arrived_at)) div 1000")
@@ -46,5 +49,9 @@ def feed_connection_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fields that the feed sends but the record lacks, by JSON type and time seen."""
+    """List the fields that the feed sends but the record lacks, by JSON type and time seen.
+
+    The decoder ignores such fields, so this is how to learn that the schema should grow. One row
+    per dotted path and type.
+    """
     return unknown_fields(load_for_decoding(spark, data_dir, "feed_lines"))

@@ -14,7 +14,11 @@ from groundswell.streaming.scoring import score_messages
 
 
 def feed_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frame and decode the raw feed, and publish its valid records as keyed Avro messages."""
+    """Frame and decode the raw feed, and publish its valid records as keyed Avro messages.
+
+    One row per message, with a digest in place of its payload. Objects that were dropped leave gaps
+    in `object_no`.
+    """
     with Replay(_chunks_as_readable(spark, data_dir), "publish", by="readable_at") as replay:
         log = publish_chunks(replay.stream, replay.folder("log"), replay.job)
         replay.play()
@@ -29,7 +33,10 @@ def feed_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_publish_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the landed lines in two runs on one checkpoint, each record exactly once."""
+    """Publish the landed lines in two runs on one checkpoint, each record exactly once.
+
+    The job is stopped halfway and started again; `run_no` says which run published a message.
+    """
     with Replay(load_for_decoding(spark, data_dir, "feed_lines"), "publish-lines") as replay:
         publish_lines(replay.stream, replay.folder("log"), replay.job, run_no=1)
         replay.play_half()
@@ -41,7 +48,11 @@ def feed_publish_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_to_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run producer and scorer side by side, joined by the log, and give each event's last score."""
+    """Run producer and scorer side by side, joined by the log, and give each event's last score.
+
+    Each side has its own checkpoint. The scorer holds batches open for as long as any chunk had to
+    wait for an earlier one, so that every record counts in the batch of its own arrival.
+    """
     chunks = _chunks_as_readable(spark, data_dir)
     held_back = F.unix_millis("readable_at") - F.unix_millis("arrived_at")
     disorder_ms = chunks.agg(F.max(held_back)).first()[0] or 0

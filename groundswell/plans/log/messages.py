@@ -23,13 +23,19 @@ from groundswell.streaming.producer import write_avro_schema
 
 
 def message_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the whole log from its earliest offsets, with every field as a column."""
+    """Decode the whole log from its earliest offsets, with every field as a column.
+
+    One row per message with a valid payload, retries included. Other payloads are skipped.
+    """
     records = decode_avro(load_for_decoding(spark, data_dir, "rsvp_messages")).where(has("record"))
     return with_lists_as_text(to_answers(records.select("partition_no", "offset_no", "record")))
 
 
 def recover_invalid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say what each invalid payload holds, and win back the records in JSON or behind a header."""
+    """Say what each invalid payload holds, and win back the records in JSON or behind a header.
+
+    One row per invalid message; the record's fields are null if nothing could be read.
+    """
     decoded = decode_avro(load_for_decoding(spark, data_dir, "rsvp_messages"), ["rsvp_id"])
     recovered = to_answers(decode_foreign(decoded.where(~has("record")).drop("record")))
     fields = ["rsvp_id", "event_id", "response", "mtime"]
@@ -60,7 +66,11 @@ def message_log_resume(
 def encode_avro_messages(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Republish the archive as keyed Avro messages, with their schema, and check the round trip."""
+    """Republish the archive as keyed Avro messages, with their schema, and check the round trip.
+
+    One row per archive row, with a digest of its payload and the ids decoded from it. The job fails
+    if any written payload does not decode to its record.
+    """
     output = output_folder(spark, output, "republish")
     write_avro_schema(SharedPath(spark, output) / "rsvp.avsc")
     messages = encode_messages(archive_records(load_for_decoding(spark, data_dir, "rsvps")))
@@ -76,7 +86,11 @@ def encode_avro_messages(
 
 
 def archive_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the log into an archive laid out by day and hour, and count what each folder got."""
+    """Load the log into an archive laid out by day and hour, and count what each folder got.
+
+    Records are filed under the UTC hour of their mtime, however late they come. One row per hour,
+    one for records of 'unknown' time and one for the 'quarantine' of invalid payloads.
+    """
     with Replay(load_for_decoding(spark, data_dir, "rsvp_messages"), "archive") as replay:
         archive, quarantine = archive_messages(
             replay.stream, replay.folder("archive"), replay.folder("quarantine"), replay.job

@@ -14,13 +14,20 @@ CANDIDATE_KEYS = ("rsvp_id", "member.member_id", "event.event_id", "group.group_
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many messages each consumer has yet to handle in each partition, and how old."""
+    """Show how many messages each consumer has yet to handle in each partition, and how old.
+
+    One row per consumer and partition. Offsets have gaps, so pending messages are counted and not
+    subtracted. Where a consumer has stored nothing, all messages are pending.
+    """
     messages = load_table(spark, data_dir, "rsvp_messages")
     return lag(messages, load_table(spark, data_dir, "stored_offsets"))
 
 
 def offset_rewind_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each time a consumer's offset went back, and how many messages it got twice for it."""
+    """List each time a consumer's offset went back, and how many messages it got twice for it.
+
+    Those messages are what a consumer that is not idempotent has counted double.
+    """
     messages = load_table(spark, data_dir, "rsvp_messages")
     return rewinds(messages, load_table(spark, data_dir, "stored_offsets"))
 
@@ -51,7 +58,10 @@ def message_key_balance(spark: SparkSession, data_dir: str, partitions: int = 64
 
 
 def message_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit each partition for size, offset gaps, clock steps back, retries and bad payloads."""
+    """Audit each partition for size, offset gaps, clock steps back, retries and bad payloads.
+
+    One row per partition. A retry is a message whose key the partition has had before.
+    """
     messages = load_table(spark, data_dir, "rsvp_messages")
     sequence = (
         with_previous(messages, ["partition_no"], "offset_no", "arrived_at")

@@ -10,7 +10,11 @@ from groundswell.sources.tables import load_answers
 
 
 def venue_hotspots(spark: SparkSession, data_dir: str, hotspots: int = 20) -> DataFrame:
-    """Cluster the venues, weighted by their yes answers, into areas for local trend boards."""
+    """Cluster the venues, weighted by their yes answers, into areas for local trend boards.
+
+    One row per venue with a valid position, at the last one known, with its hotspot and that
+    hotspot's centre.
+    """
     venues = (
         load_answers(spark, data_dir)
         .withColumn("place", position("lat", "lon"))

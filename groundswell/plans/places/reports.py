@@ -51,7 +51,11 @@ def nearby_trending_events(
 
 
 def trend_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map the heat of yes answers on grids at three zoom levels, by venue or else by group."""
+    """Map the heat of yes answers on grids at three zoom levels, by venue or else by group.
+
+    One row per zoom level and occupied cell. Each answer decays continuously to the time of the
+    newest, so the total heat is the same at every level.
+    """
     finest = max(CELLS_PER_DEGREE)
     place = F.coalesce(position("lat", "lon"), position("group_lat", "group_lon"))
     fine_cell = [F.floor(place[axis] * finest).alias(axis) for axis in ("lat", "lon")]
@@ -77,7 +81,11 @@ def trend_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total yes answers, events and members by city, country and world."""
+    """Total yes answers, events and members by city, country and world.
+
+    These are the base against which local trends are read. `place_level` tells a total from a place
+    whose name is missing. Distinct counts are exact, so they do not add up between levels.
+    """
     answers = load_answers(spark, data_dir).where(is_yes())
     totals = [
         F.count("*").alias("yes_rows"),
@@ -94,7 +102,11 @@ def place_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_city_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace the order in which cities first say yes to each topic, and how long they take."""
+    """Trace the order in which cities first say yes to each topic, and how long they take.
+
+    One row per topic and city. The delay runs from the topic's first yes anywhere, and cities that
+    tie share their order.
+    """
     by_first_yes = Window.partitionBy("topic").orderBy("first_mtime")
     return (
         load_answers(spark, data_dir)

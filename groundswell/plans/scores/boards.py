@@ -16,7 +16,11 @@ _SCORED = ("response", "mtime", "event_id")
 def trending_events_stream(
     spark: SparkSession, data_dir: str, size: int = BOARD_SIZE, rule: ScoreRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Publish the hottest events of every batch."""
+    """Publish the hottest events of every batch.
+
+    One row per batch and `place`, among the events that the batch touches. Events are ranked by
+    `heat`, their score decayed to the batch's start.
+    """
     with replay_answers(spark, data_dir, "top-events", *_SCORED) as replay:
         boards = publish_top_events(replay.stream, replay.folder("boards"), replay.job, size, rule)
         replay.play()
@@ -26,7 +30,11 @@ def trending_events_stream(
 def trending_topics_stream(
     spark: SparkSession, data_dir: str, size: int = BOARD_SIZE, rule: ScoreRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Publish the hottest topics of every batch, from the scores of their events."""
+    """Publish the hottest topics of every batch, from the scores of their events.
+
+    One row per batch and `place`. A topic's score is the summed heat of the batch's events that
+    list it in their first answer there.
+    """
     with replay_answers(spark, data_dir, "top-topics", *_SCORED, "topic_names") as replay:
         boards = publish_top_topics(replay.stream, replay.folder("boards"), replay.job, size, rule)
         replay.play()
@@ -36,7 +44,10 @@ def trending_topics_stream(
 def current_top_events(
     spark: SparkSession, data_dir: str, size: int = 100, rule: ScoreRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Rank all events as of the newest answer, after decaying those that have gone quiet."""
+    """Rank all events as of the newest answer, after decaying those that have gone quiet.
+
+    One row per `place`. Events whose score has overflowed are left out.
+    """
     events = _events_now(load_answers(spark, data_dir), rule).selectExpr(
         "event_id", "heat AS current_score", "last_mtime", "yes_count"
     )
@@ -46,7 +57,11 @@ def current_top_events(
 def country_top_topics(
     spark: SparkSession, data_dir: str, size: int = BOARD_SIZE, rule: ScoreRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Rank each country's topics as of the newest answer, by the summed heat of their events."""
+    """Rank each country's topics as of the newest answer, by the summed heat of their events.
+
+    One row per country and `place`. An event has the country and topics of the first answer in its
+    last batch.
+    """
     events = _events_now(load_answers(spark, data_dir), rule, "group_country", "topic_names")
     return topic_board(events.where(has("group_country")), "group_country", size)
 

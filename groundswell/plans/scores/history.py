@@ -17,7 +17,11 @@ from groundswell.sources.tables import load_answers, load_table
 def event_batch_rollup(
     spark: SparkSession, data_dir: str, rule: ScoreRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Reduce yes answers to one row per event and batch, with the gap and decay that it brings."""
+    """Reduce yes answers to one row per event and batch, with the gap and decay that it brings.
+
+    These are the inputs of each score update, to explain a score. Gap and decay are null in an
+    event's first batch.
+    """
     return (
         roll_up(load_answers(spark, data_dir), "topic_names", rule=rule)
         .withColumns({"topics": joined("topic_names"), "gap": gap(rule)})
@@ -29,7 +33,11 @@ def event_batch_rollup(
 def trend_scores_backfill(
     spark: SparkSession, data_dir: str, rule: ScoreRule = DEFAULT_RULE, output: str | None = None
 ) -> DataFrame:
-    """Recompute and store the whole score history: the rows that the stream would have emitted."""
+    """Recompute and store the whole score history: the rows that the stream would have emitted.
+
+    One row per event and batch. A rerun replaces the history, and yes answers without mtime or
+    event are quarantined beside it.
+    """
     output = output_folder(spark, output, "backfill")
     answers = load_answers(spark, data_dir)
     VersionedTable(spark, f"{output}/quarantine").replace(unscorable(answers))
@@ -83,7 +91,11 @@ def weighted_mean_rate(
 def event_time_scores(
     spark: SparkSession, data_dir: str, rule: ScoreRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Chart each event's score by minute from answer times alone, with continuous decay."""
+    """Chart each event's score by minute from answer times alone, with continuous decay.
+
+    One row per event and minute with a yes, as of the minute's end. Neither batch cuts nor late
+    arrival affect it, which makes it the yardstick for the streamed score.
+    """
     minute_end = F.col("minute_end")
     next_minute = F.try_multiply(floor_div(F.col("mtime"), MINUTE_MS) + 1, F.lit(MINUTE_MS))
     minutes = (

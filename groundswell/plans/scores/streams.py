@@ -18,7 +18,11 @@ _STATE = ("score", "last_mtime", "yes_count")
 def trend_scores_stream(
     spark: SparkSession, data_dir: str, rule: ScoreRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Consume the message log, and emit each event's score after every batch that touches it."""
+    """Consume the message log, and emit each event's score after every batch that touches it.
+
+    This is the job of the `score` command. State never expires. Invalid payloads and yes answers
+    without mtime or event are quarantined.
+    """
     with Replay(load_for_decoding(spark, data_dir, "rsvp_messages"), "scores") as replay:
         scores = scoring.score_messages(
             replay.stream, replay.folder("scores"), replay.folder("quarantine"), replay.job, rule
@@ -46,7 +50,10 @@ def live_broker_trend_console(
 def trend_scores_restart(
     spark: SparkSession, data_dir: str, rule: ScoreRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Score the stream in two runs on one checkpoint; every row is emitted exactly once."""
+    """Score the stream in two runs on one checkpoint; every row is emitted exactly once.
+
+    The job is stopped halfway, even inside a batch, and started again; only `run_no` shows that.
+    """
     with replay_answers(spark, data_dir, "restart", *_SCORED, "topic_names") as replay:
         output = replay.folder("scores")
         scoring.score_events(replay.stream, output, replay.job, rule, run_no=1)
@@ -59,7 +66,11 @@ def trend_scores_restart(
 def trend_scores_clamped(
     spark: SparkSession, data_dir: str, rule: ScoreRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Score the stream with clocks that never go back, so that late batches inflate nothing."""
+    """Score the stream with clocks that never go back, so that late batches inflate nothing.
+
+    One row per event and batch. Late answers count in full, and `is_late` marks a batch whose
+    newest answer is older than the event's clock.
+    """
     with replay_answers(spark, data_dir, "clamped", *_SCORED) as replay:
         clamped = replace(rule, clamp=True)
         scores = scoring.score_events(replay.stream, replay.folder("scores"), replay.job, clamped)
@@ -70,7 +81,11 @@ def trend_scores_clamped(
 def trend_warm_start_stream(
     spark: SparkSession, data_dir: str, rule: ScoreRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Score the stream from the scores that an earlier deployment saved."""
+    """Score the stream from the scores that an earlier deployment saved.
+
+    One row per event and batch. Saved events that get no new answer stay in the state, but emit
+    nothing.
+    """
     saved = load_table(spark, data_dir, "saved_scores")
     with replay_answers(spark, data_dir, "warm-start", *_SCORED) as replay:
         output = replay.folder("scores")
@@ -82,7 +97,10 @@ def trend_warm_start_stream(
 def trend_state_snapshot(
     spark: SparkSession, data_dir: str, rule: ScoreRule = DEFAULT_RULE, output: str | None = None
 ) -> DataFrame:
-    """Score the stream to its end, and export its state as a table that a warm start can load."""
+    """Score the stream to its end, and export its state as a table that a warm start can load.
+
+    One row per event, read from the checkpoint and not from the emitted rows.
+    """
     with replay_answers(spark, data_dir, "snapshot", *_SCORED, "topic_names") as replay:
         scoring.score_events(replay.stream, replay.folder("scores"), replay.job, rule)
         replay.play()
@@ -94,7 +112,10 @@ def trend_state_snapshot(
 def trend_scores_expiring(
     spark: SparkSession, data_dir: str, rule: ScoreRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Score the stream but forget events after five silent minutes; one row for each life."""
+    """Score the stream but forget events after five silent minutes; one row for each life.
+
+    State then grows only with the events that are active. An event that comes back starts afresh.
+    """
     with replay_answers(spark, data_dir, "expiring", *_SCORED) as replay:
         lives = scoring.score_lives(replay.stream, replay.folder("lives"), replay.job, rule)
         replay.play()
@@ -104,7 +125,11 @@ def trend_scores_expiring(
 def small_state_trends_stream(
     spark: SparkSession, data_dir: str, rule: ScoreRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Score on the batch clock to within 0.001, dropping the state of events that have faded."""
+    """Score on the batch clock to within 0.001, dropping the state of events that have faded.
+
+    One row per event and batch. Decay follows arrivals and not mtime, so it is known in advance
+    when a score will no longer matter, and the stream can run for ever.
+    """
     with replay_answers(spark, data_dir, "fading", "response", "event_id") as replay:
         output = replay.folder("scores")
         scores = scoring.score_with_fading_state(replay.stream, output, replay.job, rule)
@@ -115,7 +140,10 @@ def small_state_trends_stream(
 def topic_trend_stream(
     spark: SparkSession, data_dir: str, rule: ScoreRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Keep the score per topic, and emit the topics that each batch touches."""
+    """Keep the score per topic, and emit the topics that each batch touches.
+
+    One row per topic and batch. A yes counts once for each of its topics, even without an event.
+    """
     with replay_answers(spark, data_dir, "topics", "response", "mtime", "topic_names") as replay:
         scores = scoring.score_topics(replay.stream, replay.folder("scores"), replay.job, rule)
         replay.play()
@@ -125,7 +153,11 @@ def topic_trend_stream(
 def unique_member_trend_stream(
     spark: SparkSession, data_dir: str, rule: ScoreRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Score events by distinct members, so that resends and edits cannot push an event up."""
+    """Score events by distinct members, so that resends and edits cannot push an event up.
+
+    Only a member's first yes to an event counts, and a later 'no' takes nothing back. One row per
+    event and batch.
+    """
     fields = ("response", "mtime", "event_id", "member_id")
     with replay_answers(spark, data_dir, "members", *fields) as replay:
         output = replay.folder("scores")

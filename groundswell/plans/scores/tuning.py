@@ -24,7 +24,10 @@ DEFAULT_ALPHA_PERCENT = 50
 
 
 def decay_setting_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each event's last and highest score under nine settings of period and decay."""
+    """Give each event's last and highest score under nine settings of period and decay.
+
+    One row per event and setting. Batch length and weight are the same in all.
+    """
     settings = {
         f"score_{period_ms}_{percent}": (period_ms, percent)
         for period_ms, percent in product(SWEPT_PERIODS_MS, SWEPT_DECAY_PERCENTS)
@@ -108,7 +111,10 @@ def score_state_growth(spark: SparkSession, data_dir: str, kept_minutes: int = 5
 def late_batch_audit(
     spark: SparkSession, data_dir: str, rule: ScoreRule = DEFAULT_RULE
 ) -> DataFrame:
-    """List the events that late batches inflated, with their peaks with and without clamping."""
+    """List the events that late batches inflated, with their peaks with and without clamping.
+
+    One row per event whose clock went back by a whole period or more.
+    """
     plain, clamped = replace(rule, clamp=False), replace(rule, clamp=True)
     terms = {"score": score_terms(plain), "clamped_score": score_terms(clamped)}
     rollup = roll_up(load_answers(spark, data_dir), rule=rule)

@@ -18,7 +18,11 @@ from groundswell.storage import materialize
 
 
 def suggest_missing_topics(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
-    """Suggest topics for events that have none, and for every fifth group's held-out events."""
+    """Suggest topics for events that have none, and for every fifth group's held-out events.
+
+    Without topics an event is missed by every topic trend. The model reads only the event's name.
+    One row per event and `place`; those marked `is_test` serve to check it.
+    """
     description = F.struct("event_name", "group_id", "topic_names")
     events = materialize(
         load_answers(spark, data_dir)
@@ -37,7 +41,10 @@ def suggest_missing_topics(spark: SparkSession, data_dir: str, size: int = 3) ->
 
 
 def topic_embeddings(spark: SparkSession, data_dir: str, trends: int = 2000) -> DataFrame:
-    """Learn a vector for every topic, and name the five nearest beside each of the top `trends`."""
+    """Learn a vector for every topic, and name the five nearest beside each of the top `trends`.
+
+    One row per topic that a group lists. Vectors have length 1, so a dot product is a cosine.
+    """
     answers = load_answers(spark, data_dir)
     embeddings = materialize(embed_topics(answers))
     counts = materialize(

@@ -26,7 +26,11 @@ REACH_SKETCH_BITS = 13
 
 
 def trending_spells(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
-    """Find the runs of minutes that each topic spent in the top ten, and how high it rose."""
+    """Find the runs of minutes that each topic spent in the top ten, and how high it rose.
+
+    Topics are ranked by their yes answers in each minute of mtime. One row per topic and unbroken
+    run.
+    """
     minutes = _topic_counts(load_answers(spark, data_dir), MINUTE_MS)
     boards = top(minutes, size, ["slot_no"], [F.desc("yes_rows"), "topic"])
     appearance_no = F.row_number().over(Window.partitionBy("topic").orderBy("slot_no"))
@@ -46,7 +50,10 @@ def trending_spells(spark: SparkSession, data_dir: str, size: int = 10) -> DataF
 def rising_topics(
     spark: SparkSession, data_dir: str, size: int = 10, window_ms: int = 10 * MINUTE_MS
 ) -> DataFrame:
-    """Rank the topics that gained the most yes answers from one window to the next."""
+    """Rank the topics that gained the most yes answers from one window to the next.
+
+    One row per window of mtime and `place`. Only topics that gained are ranked.
+    """
     history = Window.partitionBy("topic").orderBy("slot_no")
     is_adjacent = F.lag("slot_no").over(history) == F.col("slot_no") - 1
     previous_rows = F.when(is_adjacent, F.lag("yes_rows").over(history)).otherwise(0)
@@ -61,7 +68,11 @@ def rising_topics(
 
 
 def topic_reach_approx(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Estimate each topic's distinct members per hour and overall, from stored hourly sketches."""
+    """Estimate each topic's distinct members per hour and overall, from stored hourly sketches.
+
+    One row per topic and hour of arrival, and one for 'all'. Sketches merge, so any longer span can
+    be had later without reading the archive again.
+    """
     hour_ms = F.col("hour_no") * HOUR_MS
     hourly = (
         load_answers(spark, data_dir)
@@ -81,7 +92,11 @@ def topic_reach_approx(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def topic_burst_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert when a topic's yes answers in a minute jump above its decayed average."""
+    """Raise an alert when a topic's yes answers in a minute jump above its decayed average.
+
+    One row per topic and minute of arrival with at least five yes answers, and at least four times
+    the `baseline` of the ten minutes before.
+    """
     with replay_answers(spark, data_dir, "bursts", "response", "topic_names") as replay:
         alerts = alert_on_topic_bursts(replay.stream, replay.folder("alerts"), replay.job)
         replay.play()
@@ -89,7 +104,11 @@ def topic_burst_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_sliding_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each topic's yes answers in ten-minute windows that start every two minutes."""
+    """Count each topic's yes answers in ten-minute windows that start every two minutes.
+
+    This is the plain count to read beside the decayed score. One row per topic and window of mtime;
+    a late answer revises its windows.
+    """
     with replay_answers(spark, data_dir, "sliding", "response", "mtime", "topic_names") as replay:
         counts = count_topics_sliding(replay.stream, replay.folder("counts"), replay.job)
         replay.play()
@@ -99,7 +118,11 @@ def topic_sliding_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame
 def frequent_topics_stream(
     spark: SparkSession, data_dir: str, least_share: float = 0.004
 ) -> DataFrame:
-    """Report the most answered topics of the stream, from a summary of fixed size."""
+    """Report the most answered topics of the stream, from a summary of fixed size.
+
+    One row per topic that is certain to have `least_share` of all mentions. An estimate is never
+    too high, and too low by at most 0.05% of them.
+    """
     with replay_answers(spark, data_dir, "frequent", "response", "topic_names") as replay:
         summary = summarise_topics(replay.stream, replay.folder("summary"), replay.job)
         replay.play()

@@ -15,7 +15,11 @@ from groundswell.storage import materialize
 
 
 def topic_pair_affinity(spark: SparkSession, data_dir: str, least_events: int = 3) -> DataFrame:
-    """List the pairs of topics that share answered events, with their lift."""
+    """List the pairs of topics that share answered events, with their lift.
+
+    Lift is how many times more events list both than chance would have it. One row per pair with at
+    least `least_events` events.
+    """
     listings = _listings(load_answers(spark, data_dir).where(is_yes()), "event_id")
     event_count = listings.agg(F.count_distinct("element")).scalar()
     lift = F.col("shared") / F.col("size_a") * event_count / F.col("size_b")
@@ -26,14 +30,21 @@ def topic_pair_affinity(spark: SparkSession, data_dir: str, least_events: int =
 
 
 def topic_centrality(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
-    """Tell broad topics from niche ones, by PageRank over the groups that list them together."""
+    """Tell broad topics from niche ones, by PageRank over the groups that list them together.
+
+    One row per topic, with the number of topics that it is listed with. Centralities add up to 1.
+    """
     listings = _listings(load_answers(spark, data_dir), "group_id")
     ranks = co_membership_rank(listings.toDF("node", "hub"), iterations).toDF("topic", "centrality")
     return neighbour_counts(listings).withColumnRenamed("set_id", "topic").join(ranks, "topic")
 
 
 def topic_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge topics into families, linking two that share two groups and a tenth of their groups."""
+    """Merge topics into families, linking two that share two groups and a tenth of their groups.
+
+    A board can then show one trend once and not under many names. One row per topic; a family is
+    named after its least topic.
+    """
     listings = _listings(load_answers(spark, data_dir), "group_id")
     links = overlapping_pairs(listings, least_shared=2, least_jaccard=Fraction(1, 10))
     roots = connected_components(links.select("set_a", "set_b")).toDF("topic", "root")

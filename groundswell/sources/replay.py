@@ -1,5 +1,6 @@
 """Feeding a stored table to a streaming job, in arrival order."""
 
+import math
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from groundswell.storage import OwnFolders, SharedPath, work_folder
 from groundswell.streaming.job import StreamJob
 
 ROWS_PER_STATE_BUCKET = 25_000
+# Slices are only about equal, and a few rows over should not make another file.
+FILE_SLACK = 1.05
 
 LOCAL_CHECKPOINT_SETTINGS = {
     # Without Hadoop's native library, the defaults start several processes per checkpoint file.
@@ -40,8 +43,8 @@ class Replay:
         self._copy = self._own.claim(self._root / "input")
         self._staged, self._landed = self._copy / "staged", self._copy / "landed"
         self._slices = TimeSlices.of(rows, by, slices)
+        self._tasks = tasks_for(self.spark, self._slices.rows_per_slice)
         self._waiting = self._stage(rows)
-        self._tasks = tasks_for(self.spark, self._slices.row_count / len(self._waiting))
         self._jobs: list[StreamJob] = []
         self._landed.make_folder()
         self.stream = stream_folder(self.spark, self._landed.address, rows.schema)
@@ -92,8 +95,10 @@ class Replay:
 
     def _stage(self, rows: DataFrame) -> list[int]:
         if self._slices.row_count:
-            sliced = rows.withColumn("slice", self._slices.slice_no())
-            sliced.write.partitionBy("slice").parquet(self._staged.address)
+            # Each of the stream's tasks gets a file, even if the table could not be split.
+            file_rows = math.ceil(self._slices.rows_per_slice / self._tasks * FILE_SLACK)
+            writer = rows.withColumn("slice", self._slices.slice_no()).write.partitionBy("slice")
+            writer.option("maxRecordsPerFile", file_rows).parquet(self._staged.address)
         else:
             rows.write.parquet((self._staged / "slice=0").address)
         return self._staged.numbers("slice")

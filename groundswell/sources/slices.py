@@ -33,6 +33,10 @@ class TimeSlices:
         count = count or next((n for n in SLICE_COUNTS if n * wave >= row_count), finest)
         return cls(column, sorted({*starts[:: finest // count][1:], end}), row_count)
 
+    @property
+    def rows_per_slice(self) -> float:
+        return self.row_count / max(len(self.ends_us), 1)
+
     def slice_no(self) -> Column:
         micros = F.unix_micros(self.column)
         return sum(((micros > end).cast("int") for end in self.ends_us[:-1]), F.lit(0))

@@ -21,7 +21,8 @@ VERSION_FIELDS = (
 )
 
 _SEAT = ["event_id", "member_id"]
-_COUNTS = ["yes_members", "no_members", "other_members", "guest_total"]
+_COUNTS = ["yes_members", "no_members", "other_members", "guest_sum"]
+_GUEST_SUM = "decimal(38)"
 
 
 def current_rsvps_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -133,7 +134,9 @@ def _counts_of(answer: Column) -> list[Column]:
     """What one answer adds to each of `_COUNTS`; a null answer adds nothing."""
     yes, no = (answer["response"].eqNullSafe(word) for word in ("yes", "no"))
     guests = F.when(yes, F.greatest(answer["guests"], F.lit(0))).otherwise(0)
-    return [count.cast("long") for count in (yes, no, answer.isNotNull() & ~yes & ~no, guests)]
+    members = (is_so.cast("long") for is_so in (yes, no, answer.isNotNull() & ~yes & ~no))
+    # Wider than any answer's number, so that one absurd answer cannot stop the stream.
+    return [*members, guests.cast(_GUEST_SUM)]
 
 
 def _changed_headcounts(changes: DataFrame, headcounts: KeyedTable) -> DataFrame:
@@ -142,6 +145,9 @@ def _changed_headcounts(changes: DataFrame, headcounts: KeyedTable) -> DataFrame
     rows = rows.where(" OR ".join(f"{name} != 0" for name in _COUNTS))
     if headcounts.exists():
         stored = headcounts.read(rows.select("event_id").distinct())
-        rows = rows.unionByName(stored.drop("headcount"))
+        rows = rows.unionByName(stored.select(*rows.columns))
     totals = rows.groupBy("event_id").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-    return totals.withColumn("headcount", F.col("yes_members") + F.col("guest_total"))
+    guest_total = F.col("guest_sum").try_cast("long")
+    return totals.withColumns(
+        {"guest_total": guest_total, "headcount": F.try_add("yes_members", guest_total)}
+    )

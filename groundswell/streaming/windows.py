@@ -83,10 +83,8 @@ def count_topics_sliding(
         answers.where(is_yes() & has("mtime"))
         .select("mtime", each_topic())
         .withColumn("first_step", F.explode(F.sequence(step - (slides - 1), step)))
-        .groupBy("topic", "first_step")
+        .groupBy("topic", slot_start(F.col("first_step"), slide_ms).alias("window_start"))
         .agg(F.count("*").alias("yes_rows"), F.max("mtime").alias("last_mtime"))
-        .withColumn("first_step", slot_start(F.col("first_step"), slide_ms))
-        .withColumnRenamed("first_step", "window_start")
     )
     return job.upsert_changes("counts", counts, sliding_counts_table(job.spark, output))
 

@@ -228,6 +228,20 @@ def test_suggestions_beat_the_commonest_topics(result, data_dir):
     assert hits >= 2 * baseline
 
 
+@runs(topic_embeddings)
+def test_every_listed_topic_has_a_vector(result, data_dir):
+    listed = "SELECT DISTINCT unnest(topic_set) AS topic FROM answers WHERE group_id IS NOT NULL"
+    assert_same_rows(only(["topic"], result), select(data_dir, listed))
+    assert np.allclose(np.linalg.norm([row["embedding"] for row in result], axis=1), 1)
+
+
+@runs(detect_coordinated_boosts)
+def test_every_answered_event_is_judged(result, data_dir):
+    answered = "SELECT DISTINCT event_id FROM scorable WHERE member_id IS NOT NULL"
+    assert_same_rows(only(["event_id"], result), select(data_dir, answered))
+    assert all(0 <= row["suspect_score"] <= row["added_score"] for row in result)
+
+
 def test_embeddings_relate_topics_that_only_members_connect(spark, tmp_path):
     random, rows = Random(3), []
     for member_id in range(400):
