@@ -2,9 +2,11 @@
 
 import argparse
 import inspect
+import logging
 import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,9 +98,9 @@ def board(spark: SparkSession, args: Namespace) -> None:
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
-    """Load the message log into a typed archive, by day and hour."""
+    """Load the message log into a typed archive; its output folder serves as `--data-dir`."""
     with _job(spark, args) as job:
-        folders = f"{args.output}/archive", f"{args.output}/quarantine"
+        folders = f"{args.output}/rsvps.parquet", f"{args.output}/quarantine"
         archive.archive_messages(_messages(spark, args), *folders, job)
         _run(args, job)
 
@@ -210,6 +212,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     args.handler(SparkSession.getActiveSession() or build_session(args.master), args)
 
 
@@ -316,7 +320,7 @@ def _start_producer(spark: SparkSession, args: Namespace, log: str, job: StreamJ
         lines = stream_folder(spark, args.source, schema.FEED_LINES, args.limit)
     else:
         texts = stream_text(spark, args.source, args.limit)
-        lines = texts.withColumn("line_id", F.xxhash64("body"))
+        lines = texts.withColumn("line_id", F.xxhash64("arrived_at", "body"))
     return producer.publish_lines(lines, log, job)
 
 
@@ -338,8 +342,9 @@ def _start_scorer(args: Namespace, messages: DataFrame, job: StreamJob) -> None:
 def _run(args: Namespace, *jobs: StreamJob) -> None:
     """Let the started jobs, upstream ones first, run for as long as `--until` says."""
     if args.until == "stopped":
-        while all(job.keeps_running() for job in jobs):
-            pass
+        with suppress(KeyboardInterrupt):
+            while all(job.keeps_running() for job in jobs):
+                pass
     for job in jobs:
         if args.until == "caught-up":
             job.flush()

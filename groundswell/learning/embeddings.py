@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.functions.records import each_topic, has, is_yes
+from groundswell.functions.records import has, is_yes
+from groundswell.operators.answers import topic_listings
 from groundswell.operators.propagation import Links
 from groundswell.operators.ranking import top
 from groundswell.session import fixed_partitioning
@@ -31,7 +32,7 @@ def embed_topics(
 ) -> DataFrame:
     """Each `topic` that a group lists, with an `embedding` of length 1."""
     answers = answers.where(has("group_id"))
-    listings = materialize(answers.select(each_topic(), "group_id").distinct())
+    listings = materialize(topic_listings(answers, "group_id"))
     visits = materialize(_visits(answers, listings))
     axes = [f"axis_{n}" for n in range(dimensions)]
     means = [F.expr(f"sum({axis}) / count(*) AS {axis}") for axis in axes]

@@ -9,7 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.decay import is_finite
-from groundswell.functions.records import has, is_scorable, is_yes, joined, unscorable_reason
+from groundswell.functions.records import (
+    each_topic,
+    has,
+    is_scorable,
+    is_yes,
+    joined,
+    unscorable_reason,
+)
 from groundswell.schema import ARCHIVE_COLUMNS, SERVICES, leaves
 
 _COLUMN_NAMES = {
@@ -75,6 +82,13 @@ def unscorable(answers: DataFrame) -> DataFrame:
     return incomplete.select(*ids, unscorable_reason().alias("reason"))
 
 
+def topic_listings(answers: DataFrame, lister: str) -> DataFrame:
+    """Each `topic` with each event or group, by the column `lister`, that has ever listed it."""
+    # Answers repeat the same few lists, so it pays to drop the repeats before taking them apart.
+    lists = answers.where(has(lister)).select(lister, "topic_names").distinct()
+    return lists.select(each_topic(), lister).distinct()
+
+
 def wire_record() -> Column:
     """`record` without the null list elements that neither JSON records nor Avro allow."""
     topics = F.array_compact("record.group.group_topics")

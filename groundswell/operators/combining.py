@@ -1,15 +1,26 @@
 """Aggregation within each task, for streams in which a `groupBy` would keep state."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-# The Arrow batches, of 10,000 rows by default, that a task reduces at a time.
-BATCHES_IN_MEMORY = 50
+STRETCH_BYTES = 64 << 20
+
+
+def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A task's rows in tables of about `STRETCH_BYTES`, to work on one at a time."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= STRETCH_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def partial_totals(
@@ -21,8 +32,8 @@ def partial_totals(
     """
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stretch in batched(batches, BATCHES_IN_MEMORY):
-            yield from _reduced(pa.Table.from_batches(stretch), keys, order, totals).to_batches()
+        for stretch in stretches(batches):
+            yield from _reduced(stretch, keys, order, totals).to_batches()
 
     return rows.mapInArrow(combine, rows.schema.toNullable())
 

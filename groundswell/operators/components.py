@@ -6,7 +6,6 @@ few passes even for long chains.
 """
 
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.operators.combining import stretches
 from groundswell.operators.skew import lookup
 from groundswell.storage import materialize, materialize_as_table
 
-# The Arrow batches of links that a task holds in memory at once.
-BATCHES_IN_MEMORY = 100
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From a table of two columns, each linked `node` with the least node of its component, `root`.
@@ -35,8 +32,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for stretch in batched(batches, BATCHES_IN_MEMORY):
-        yield from _local_stars(pa.Table.from_batches(stretch)).to_batches()
+    for stretch in stretches(batches):
+        yield from _local_stars(stretch).to_batches()
 
 
 def _local_stars(links: pa.Table) -> pa.Table:

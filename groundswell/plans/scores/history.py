@@ -22,12 +22,8 @@ def event_batch_rollup(
     These are the inputs of each score update, to explain a score. Gap and decay are null in an
     event's first batch.
     """
-    return (
-        roll_up(load_answers(spark, data_dir), "topic_names", rule=rule)
-        .withColumns({"topics": joined("topic_names"), "gap": gap(rule)})
-        .withColumn("decay", rule.factor(F.col("gap")))
-        .drop("topic_names")
-    )
+    rollup = _roll_up_with_topics(load_answers(spark, data_dir), rule)
+    return rollup.withColumn("gap", gap(rule)).withColumn("decay", rule.factor(F.col("gap")))
 
 
 def trend_scores_backfill(
@@ -41,9 +37,7 @@ def trend_scores_backfill(
     output = output_folder(spark, output, "backfill")
     answers = load_answers(spark, data_dir)
     VersionedTable(spark, f"{output}/quarantine").replace(unscorable(answers))
-    rollup = roll_up(answers, "topic_names", rule=rule)
-    rollup = rollup.withColumn("topics", joined("topic_names")).drop("topic_names")
-    history = score_history(rollup, rule).select(
+    history = score_history(_roll_up_with_topics(answers, rule), rule).select(
         "event_id", "batch_no", "topics", "score", "last_mtime", "yes_count"
     )
     return VersionedTable(spark, f"{output}/history").replace(history)
@@ -119,3 +113,7 @@ def event_time_scores(
         {"yes_count": F.sum("yes_rows").over(history)},
     )
     return scored.select("event_id", "minute_end", "yes_rows", "score", "yes_count")
+
+
+def _roll_up_with_topics(answers: DataFrame, rule: ScoreRule) -> DataFrame:
+    return roll_up(answers.withColumn("topics", joined("topic_names")), "topics", rule=rule)

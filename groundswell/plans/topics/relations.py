@@ -5,7 +5,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundswell.functions.records import each_topic, has, is_yes
+from groundswell.functions.records import each_topic, is_yes
+from groundswell.operators.answers import topic_listings
 from groundswell.operators.components import connected_components
 from groundswell.operators.overlap import neighbour_counts, overlapping_pairs
 from groundswell.operators.propagation import co_membership_rank
@@ -81,5 +82,4 @@ def topic_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _listings(answers: DataFrame, lister: str) -> DataFrame:
     """Each topic, `set_id`, with each event or group, `element`, that has ever listed it."""
-    mentions = answers.where(has(lister)).select(each_topic(), lister)
-    return materialize(mentions.toDF("set_id", "element").distinct())
+    return materialize(topic_listings(answers, lister).toDF("set_id", "element"))

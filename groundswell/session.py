@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 LEAST_ROWS_PER_TASK = 12_500
 MOST_ROWS_PER_TASK = 1_000_000
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -25,7 +26,12 @@ def build_session(
     builder = SparkSession.builder.appName("groundswell")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains(_PARTITIONS):
+        # With the default of 200 state stores, one machine cannot keep up with its triggers.
+        spark.conf.set(_PARTITIONS, context.defaultParallelism)
+    return spark
 
 
 @contextmanager
@@ -59,7 +65,7 @@ def fixed_partitioning(spark: SparkSession, row_count: int) -> AbstractContextMa
     """
     settings = {
         "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": str(tasks_for(spark, row_count)),
+        _PARTITIONS: str(tasks_for(spark, row_count)),
         # Lets the equal stages of a loop share their compiled code.
         "spark.sql.codegen.useIdInClassName": "false",
     }

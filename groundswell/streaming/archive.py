@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.records import has
@@ -14,6 +14,8 @@ from groundswell.storage import SharedPath
 from groundswell.streaming.job import OutputFolder, StreamJob, cached
 
 RESEND_WINDOW_MS = 10 * MINUTE_MS
+# Leaves room for half a million partitions in a 64-bit message id.
+OFFSETS_PER_PARTITION = 1 << 44
 
 _ANSWER = ["rsvp_id", "mtime", "response", "lone_message"]
 
@@ -23,6 +25,7 @@ def archive_messages(
 ) -> tuple[OutputFolder, OutputFolder]:
     """Append records to `archive` by UTC `day` and `hour` of their mtime, and quarantine the rest.
 
+    The archive has the layout of the table `rsvps`, and also keeps each message's place in the log.
     Day and hour are null where mtime is missing or outside the years 1970 to 9999.
     """
     mtime = F.when(F.col("record.mtime").between(0, LATEST_MS), F.col("record.mtime"))
@@ -31,6 +34,7 @@ def archive_messages(
         decode_avro(messages)
         .where(has("record"))
         .select(
+            _message_id().alias("message_id"),
             *envelope,
             *archive_columns(),
             utc_day(mtime).alias("day"),
@@ -73,6 +77,13 @@ def drop_resends(
     return OutputFolder(job.spark, output, rsvps.schema)
 
 
+def _message_id() -> Column:
+    """Partition and offset as one number that sorts like them; a hash if they do not fit."""
+    first_id = F.try_multiply("partition_no", F.lit(OFFSETS_PER_PARTITION))
+    offset_no = F.when(F.col("offset_no").between(0, OFFSETS_PER_PARTITION - 1), F.col("offset_no"))
+    return F.coalesce(first_id + offset_no, F.xxhash64("partition_no", "offset_no"))
+
+
 def _slots(sendings: DataFrame, window_us: int) -> DataFrame:
     """Per answer and slot of one window, its last sending, its `first` row and if that `is_new`.
 

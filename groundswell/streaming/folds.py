@@ -22,7 +22,10 @@ Step = tuple[tuple, tuple | None]
 
 
 class Batch(NamedTuple):
-    """One key's answers in a batch, or in part of one. The first four fields are its first's."""
+    """One key's answers in a batch, or in the part of it that one task has read.
+
+    The first four fields describe the answer that arrived first, and sort in arrival order.
+    """
 
     arrived_us: int
     partition_no: int

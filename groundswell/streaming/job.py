@@ -1,26 +1,24 @@
 """Starting, stopping and ending the queries of one streaming job."""
 
 import logging
+import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from groundswell.functions.times import DAY_MS, LATEST_MS
 from groundswell.session import temporary_settings
 from groundswell.sinks.tables import KeyedTable, write_once
-from groundswell.sources.tables import read_folder, stream_folder, stream_text
+from groundswell.sources.tables import read_folder, stream_folder
 from groundswell.storage import SharedPath
+from groundswell.streaming.clock import END_OF_STREAM, TICK, with_clock
 
 _log = logging.getLogger(__name__)
 
-_END_OF_STREAM = "end"
-_END_OF_TIME_MS = LATEST_MS + 36_500 * DAY_MS
 _SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -65,9 +63,8 @@ class StreamJob:
     idle_triggers: bool = True
     state_buckets: int | None = None
     settings: Mapping[str, str] = field(default_factory=dict)
-    queries: list[StreamingQuery] = field(default_factory=list, init=False)
-    too_late_rows: int = field(default=0, init=False)
-    _counted: dict[str, int] = field(default_factory=dict, init=False)
+    queries: dict[str, StreamingQuery] = field(default_factory=dict, init=False)
+    _last_logged: dict[str, int] = field(default_factory=dict, init=False)
 
     def __post_init__(self) -> None:
         if not self.checkpoint:
@@ -81,20 +78,9 @@ class StreamJob:
         self.stop()
 
     def on_arrival_clock(self, rows: DataFrame) -> DataFrame:
-        """Put a watermark on `arrived_at` that `finish` can move past every window.
-
-        The end of the stream comes in as one row at the end of time, which only moves the clock.
-        """
+        """Put a watermark on `arrived_at` that `finish` can move past every window."""
         self._signals.make_folder()
-        # The column must be nullable, or the state's schema would depend on which input came first.
-        end_ms = F.when(F.col("body") == _END_OF_STREAM, _END_OF_TIME_MS)
-        signals = stream_text(self.spark, self._signals.address)
-        end = signals.select(F.timestamp_millis(end_ms).alias("arrived_at")).dropna()
-        return (
-            rows.unionByName(end, allowMissingColumns=True)
-            .withWatermark("arrived_at", f"{self.lateness_ms} milliseconds")
-            .where(F.unix_millis("arrived_at") < _END_OF_TIME_MS)
-        )
+        return with_clock(rows, self._signals.address, self.lateness_ms)
 
     def at_first_start(self, query: str, rows: DataFrame | None) -> DataFrame | None:
         """A stream that brings `rows` once, in the first trigger that `query` ever runs.
@@ -123,7 +109,7 @@ class StreamJob:
         writer = writer.option("checkpointLocation", f"{self.checkpoint}/{name}")
         writer = writer.trigger(processingTime=f"{round(self.trigger_seconds * 1000)} milliseconds")
         with temporary_settings(self.spark, {**_SETTINGS, **idle, **self.settings}):
-            self.queries.append(writer.start())
+            self.queries[name] = writer.start()
 
     def append(
         self, name: str, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
@@ -165,22 +151,21 @@ class StreamJob:
 
     def catch_up(self) -> None:
         """Wait until all input that is there has been handled."""
-        for query in self.queries:
+        for query in self.queries.values():
             query.processAllAvailable()
-        self._report_too_late()
 
     def flush(self) -> None:
         """Catch up, and emit what the input so far has closed."""
         self.catch_up()
         if not self.idle_triggers:
-            self._signal("tick")
+            self._signal(TICK)
 
     def finish(self) -> None:
         """End the stream for good: close what is open, emit it and stop.
 
         The next trigger must be able to take all remaining input; `drain` sees to that.
         """
-        self._signal(_END_OF_STREAM)
+        self._signal(END_OF_STREAM)
         self.flush()
         self.stop()
 
@@ -189,45 +174,35 @@ class StreamJob:
         self.catch_up()
         self.finish()
 
-    def keeps_running(self, seconds: int = 1) -> bool:
-        """Wait a while and say whether all queries still run; raises if one has failed."""
-        self._report_too_late()
-        return bool(self.queries) and not any(q.awaitTermination(seconds) for q in self.queries)
+    def keeps_running(self, seconds: float = 1) -> bool:
+        """Wait a while, log the progress, and say whether all queries run; raises if one failed."""
+        time.sleep(seconds)
+        is_running = bool(self.queries) and all(query.isActive for query in self.queries.values())
+        for name, query in self.queries.items():
+            if failure := query.exception():
+                raise failure
+            self._log_progress(name, query)
+        return is_running
 
     def stop(self) -> None:
         """Stop where the job can be restarted; open batches stay in its state."""
         while self.queries:
-            self.queries.pop().stop()
+            _, last_started = self.queries.popitem()
+            last_started.stop()
 
     def _signal(self, word: str) -> None:
         if self._signals.exists():
             (self._signals / uuid.uuid4().hex).write_text(word)
             self.catch_up()
 
-    def _report_too_late(self) -> None:
-        for query in self.queries:
-            for progress in query.recentProgress:
-                dropped = sum(step.numRowsDroppedByWatermark for step in progress.stateOperators)
-                if dropped and progress.batchId > self._counted.get(query.id, -1):
-                    self._counted[query.id] = progress.batchId
-                    self.too_late_rows += dropped
-                    _log.warning("%d rows came after their window closed; raise lateness", dropped)
-
-
-def has_ended(watermark_ms: int) -> bool:
-    """Whether `StreamJob.finish` has moved this watermark; the last input may come with it."""
-    return watermark_ms > LATEST_MS
-
-
-def on_same_clock(clocked: DataFrame, time: Column, name: str) -> Column:
-    """`time` as the column that the watermark of `clocked` is compared with."""
-    return time.alias(name, metadata=clocked.schema["arrived_at"].metadata)
-
-
-def with_nothing_late(clocked: DataFrame) -> DataFrame:
-    """Blank `arrived_at`, so that the watermark still fires timeouts but drops no row."""
-    undated = on_same_clock(clocked, F.lit(None).cast("timestamp"), "arrived_at")
-    return clocked.select(*(name for name in clocked.columns if name != "arrived_at"), undated)
+    def _log_progress(self, name: str, query: StreamingQuery) -> None:
+        latest, logged = query.lastProgress, self._last_logged.get(name)
+        if latest is None or not latest.numInputRows or latest.batchId == logged:
+            return
+        self._last_logged[name] = latest.batchId
+        _log.info("%s: %d rows in %d ms", name, latest.numInputRows, latest.batchDuration)
+        if dropped := sum(step.numRowsDroppedByWatermark for step in latest.stateOperators):
+            _log.warning("%s: %d groups came after they had closed; raise lateness", name, dropped)
 
 
 @contextmanager

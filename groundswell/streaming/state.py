@@ -24,8 +24,9 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from groundswell.functions.times import arrival_slot
 from groundswell.operators.combining import partial_totals
 from groundswell.schema import DOUBLE, LONG, TEXT, struct
+from groundswell.streaming.clock import has_ended, with_nothing_late
 from groundswell.streaming.folds import SAVED_BATCH, Batch, ExpiringFold, Fold
-from groundswell.streaming.job import StreamJob, has_ended, with_nothing_late
+from groundswell.streaming.job import StreamJob
 
 _SPARK_TYPES = {int: LONG, float: DOUBLE, str: TEXT}
 _BATCH_FIELDS = {name: _SPARK_TYPES[kind] for name, kind in Batch.__annotations__.items()}
@@ -140,7 +141,7 @@ class _Bucket:
         states, open_batches = stored.getOption or ((), "[]")
         self._states = {row[0]: row[1:] for row in zip(*states)}
         self._open = {tuple(slot): Batch._make(batch) for slot, batch in json.loads(open_batches)}
-        # Batches before the first have been emitted; those before the second are complete.
+        # Spark's watermark is 0 until a trigger has moved it; till then every batch is open.
         self._first_unemitted = self._first_incomplete = SAVED_BATCH
         if closing == Closing.WITH_TRIGGER:
             self._first_incomplete = math.inf
@@ -156,6 +157,7 @@ class _Bucket:
         return struct(states=struct(**lists), open_batches=TEXT)
 
     def add(self, parts: pd.DataFrame) -> None:
+        """Merge the tasks' totals into the open batches."""
         batch_nos = parts["batch_no"].to_numpy().clip(min=self._first_unemitted).tolist()
         totals = map(Batch._make, zip(*(parts[name].tolist() for name in Batch._fields)))
         for slot, part in zip(zip(batch_nos, parts["key"].tolist()), totals):

@@ -7,8 +7,9 @@ from groundswell.functions.decay import ScoreRule
 from groundswell.functions.records import each_topic, has, is_scorable, is_yes
 from groundswell.functions.times import MINUTE_MS, floor_div, slot_start
 from groundswell.sinks.tables import KeyedTable, newest_increment
+from groundswell.streaming.clock import on_same_clock
 from groundswell.streaming.folds import BurstAlerts
-from groundswell.streaming.job import OutputFolder, StreamJob, on_same_clock
+from groundswell.streaming.job import OutputFolder, StreamJob
 from groundswell.streaming.state import fold_batches
 
 RUSH_SILENCE_MS = MINUTE_MS
@@ -30,7 +31,8 @@ def count_event_minutes(
     """Append each event's answers per minute of mtime, `grace_ms` after that minute has ended.
 
     Answers that arrive later than that go to `late_output`. Lateness is judged by each row's own
-    arrival, so neither triggers nor a member's wrong clock can close a minute early.
+    arrival, so neither triggers nor a member's wrong clock can close a minute early. The source
+    must keep to the job's `lateness_ms`: an answer read after its minute has closed is only logged.
     """
     minute_start = slot_start(floor_div(F.col("mtime"), MINUTE_MS), MINUTE_MS)
     closes_at = F.timestamp_millis(F.unix_millis(minute_start) + MINUTE_MS + grace_ms)

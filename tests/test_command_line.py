@@ -75,12 +75,14 @@ def test_a_board_is_made_from_the_log(spark, stream, log):
     assert stored(spark, output, "place", "topic", "topic_score") == [(1, LONG_TOPIC, 1.5)]
 
 
-def test_a_followed_table_can_be_exported(spark, stream, tmp_path):
-    feed = Feed(spark, tmp_path)
-    feed.land(*ANSWERS)
-    output = stream("follow", "headcounts", "--source", feed.source)
-    cli.main(["export", "headcounts", "--source", str(output), "--output", feed.output])
-    assert stored(spark, feed.output, "yes_members", "no_members") == [(3, 1)]
+def test_the_ingested_archive_feeds_table_jobs_and_streams(spark, stream, log, tmp_path):
+    tables = stream("ingest", "--source", log, name="ingest")
+    cli.main(["backfill", "--data-dir", str(tables), "--output", f"{tmp_path}/backfill"])
+    assert stored(spark, tmp_path / "backfill/history", "topics", "score") == [(LONG_TOPIC, 1.5)]
+    clean = stream("dedupe", "--source", tables / "rsvps.parquet", name="dedupe")
+    counts = stream("follow", "headcounts", "--source", clean, name="follow")
+    cli.main(["export", "headcounts", "--source", str(counts), "--output", f"{tmp_path}/export"])
+    assert stored(spark, tmp_path / "export", "yes_members", "no_members") == [(3, 1)]
 
 
 def test_the_log_can_be_dumped(spark, log, tmp_path):

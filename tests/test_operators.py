@@ -41,7 +41,7 @@ def test_a_few_long_rows_are_not_broadcast(spark, value):
 
 @pytest.mark.usefixtures("tiny_arrow_batches")
 def test_long_chains_are_connected_across_tasks(spark, monkeypatch):
-    monkeypatch.setattr(components, "BATCHES_IN_MEMORY", 1)
+    monkeypatch.setattr(combining, "STRETCH_BYTES", 1)
     nodes = Random(10).sample(range(10_000), 400)
     chains = nodes[:300], nodes[300:]
     links = [link for chain in chains for link in zip(chain, chain[1:])] + [(nodes[0], nodes[0])]
@@ -60,7 +60,7 @@ def test_recurrence_runs_across_arrow_batches(rows):
 
 @pytest.mark.usefixtures("tiny_arrow_batches")
 def test_partial_totals_add_up_and_keep_the_first_row(rows, monkeypatch):
-    monkeypatch.setattr(combining, "BATCHES_IN_MEMORY", 5)
+    monkeypatch.setattr(combining, "STRETCH_BYTES", 1500)
     noted = rows.withColumn("note", F.expr("if(step % 2 = 0, array(string(step)), NULL)"))
     parts = combining.partial_totals(noted, ["key"], ["step"], {"value": "sum"})
     totals = F.sum("value"), F.min("step"), F.min_by("note", "step")

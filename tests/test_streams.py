@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from groundswell.functions.decay import ScoreRule
 from groundswell.operators.scoring import roll_up, score_history
@@ -198,6 +199,18 @@ def test_an_object_may_span_triggers_and_a_crash(spark, tmp_path):
     assert sorted(published) == [(1, "a"), (3, 'é}"')]
 
 
+def test_a_running_job_logs_what_it_drops_and_raises_what_goes_wrong(feed, caplog):
+    with feed.job() as job:
+        windows.count_event_minutes(feed.answers, feed.output, f"{feed.output}-late", job)
+        run_once(job, feed, answer(1, 900_000))
+        run_once(job, feed, answer(2, 0))
+        assert job.keeps_running(0) and "raise lateness" in caplog.text
+        (feed.source / "damaged.parquet").write_text("made up, and no Parquet")
+        with pytest.raises(StreamingQueryException, match="damaged.parquet"):
+            all(job.keeps_running(0.1) for _ in range(600))
+    assert not job.keeps_running(0)
+
+
 def test_a_job_needs_a_checkpoint(spark):
     with pytest.raises(ValueError, match="checkpoint"):
         StreamJob(spark, "")
