@@ -1,6 +1,7 @@
 """Stored tables and watched folders, always read with a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from groundswell import schema
@@ -18,6 +19,9 @@ TABLES = {
 
 # Stored bytes that are worth a task of their own when every row has to be decoded.
 DECODE_TASK_BYTES = 256 << 10
+# Stored bytes that take less time to shuffle than to find out whether it is needed.
+CHEAP_SHUFFLE_BYTES = 16 << 20
+ROW_GROUP_BYTES = 128 << 20
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,11 +30,14 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_for_decoding(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like `load_table`, but a table too small to give each core a split is spread over them."""
-    table = load_table(spark, data_dir, name)
+    """Like `load_table`, but a small table whose files leave most cores idle is spread out."""
+    table, cores = load_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
     size = SharedPath(spark, _address(data_dir, name)).size()
-    tasks = min(spark.sparkContext.defaultParallelism, size // DECODE_TASK_BYTES + 1)
-    return table.repartition(tasks) if 1 < tasks and size < tasks * (64 << 20) else table
+    tasks = min(cores, size // DECODE_TASK_BYTES + 1)
+    if tasks == 1 or size >= cores * ROW_GROUP_BYTES:
+        return table
+    is_worth_it = size < CHEAP_SHUFFLE_BYTES or 2 * _filled_splits(table) <= tasks
+    return table.repartition(tasks) if is_worth_it else table
 
 
 def load_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,5 +68,10 @@ def _address(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _filled_splits(table: DataFrame) -> int:
+    """A row group is read by one task, so other splits may be empty. This reads no column."""
+    return table.select(F.spark_partition_id()).distinct().count()
+
+
 def _rate_limit(max_files: int | None) -> dict[str, int]:
     return {"maxFilesPerTrigger": max_files} if max_files else {}
