@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from groundswell.functions.records import has
 from groundswell.functions.times import HOUR_MS
 from groundswell.operators.ordered import with_previous, with_running_total
-from groundswell.operators.skew import fits_broadcast, lookup
+from groundswell.operators.skew import fits_broadcast, lookup, tiled_join
 from groundswell.schema import STORED_OFFSETS
 from groundswell.storage import materialize
 
@@ -50,13 +50,9 @@ def lag(messages: DataFrame, stored_offsets: DataFrame) -> DataFrame:
         )
     )
     consumers = stored_offsets.select("consumer_name").distinct()
-    if not fits_broadcast(consumers):
-        raise ValueError("too many consumers to list each of them for every partition")
-    everyone = consumers.agg(F.collect_list("consumer_name")).scalar()
     is_pending = F.expr("stored_offset IS NULL OR end > stored_offset")
     return (
-        stretches.withColumn("everyone", everyone)
-        .withColumn("consumer_name", F.explode("everyone"))
+        _for_each_consumer(stretches, consumers)
         .join(stored, ["consumer_name", "partition_no"], "left")
         .groupBy("consumer_name", "partition_no", "stored_offset")
         .agg(
@@ -111,3 +107,13 @@ def advance(stored_offsets: DataFrame, handled: DataFrame, consumer: str) -> Dat
         .withColumns({"consumer_name": F.lit(consumer), "stored_at": stored_at})
     )
     return stored_offsets.unionByName(reached.select(*STORED_OFFSETS.names))
+
+
+def _for_each_consumer(rows: DataFrame, consumers: DataFrame) -> DataFrame:
+    """Repeat a partition's few rows for every consumer, as the report has a line for each pair."""
+    if fits_broadcast(consumers):
+        everyone = consumers.agg(F.collect_list("consumer_name")).scalar()
+        listed = rows.withColumn("consumer_name", everyone)
+        return listed.withColumn("consumer_name", F.explode("consumer_name"))
+    sides = (materialize(side.withColumn("log", F.lit(0))) for side in (rows, consumers))
+    return tiled_join(*sides, "log", "partition_no", "consumer_name").drop("log")

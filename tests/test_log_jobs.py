@@ -37,7 +37,8 @@ def test_replay_expands_every_valid_record(result, data_dir):
     assert_same_rows(result, expected)
 
 
-def test_resume_delivers_the_rest_and_then_nothing(spark, data_dir, tmp_path):
+@runs(messages.message_log_resume)
+def test_resume_delivers_the_rest_and_then_nothing(spark, job, data_dir, tmp_path):
     stored = sorted(
         (row["stored_at"], row["offset_no"], row["partition_no"])
         for row in plain.read_table(data_dir, "stored_offsets")
@@ -52,11 +53,12 @@ def test_resume_delivers_the_rest_and_then_nothing(spark, data_dir, tmp_path):
         for m in decoded_log(data_dir)
         if m["offset_no"] > positions.get(m["partition_no"], -(2**63))
     ]
-    assert_same_rows(messages.message_log_resume(spark, data_dir, output=str(tmp_path)), expected)
-    assert messages.message_log_resume(spark, data_dir, output=str(tmp_path)).isEmpty()
+    assert_same_rows(job(spark, data_dir, output=str(tmp_path)), expected)
+    assert job(spark, data_dir, output=str(tmp_path)).isEmpty()
 
 
-def test_archive_is_republished(spark, data_dir, tmp_path):
+@runs(messages.encode_avro_messages)
+def test_archive_is_republished(spark, job, data_dir, tmp_path):
     expected = []
     for row in plain.read_table(data_dir, "rsvps"):
         payload = plain.to_avro(plain.archived_record(row))
@@ -65,7 +67,7 @@ def test_archive_is_republished(spark, data_dir, tmp_path):
             | {"payload_size": len(payload), "payload_sha256": sha256(payload).hexdigest()}
             | {"event_id": plain.field(row, "event.event_id")}
         )
-    receipts = rows_of(messages.encode_avro_messages(spark, data_dir, str(tmp_path)))
+    receipts = rows_of(job(spark, data_dir, str(tmp_path)))
     assert len({row.pop("message_key") for row in receipts}) == len(receipts)
     assert_same_rows(receipts, expected)
     assert json.loads((tmp_path / "rsvp.avsc").read_text()) == avro_schema()
