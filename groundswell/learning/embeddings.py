@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from groundswell.storage import materialize
 
 DIMENSIONS = 32
 PASSES = 2
-MOST_SUBJECTS = 10_000
+MOST_TRENDS = 10_000
 SUBJECTS_AT_A_TIME = 256
 
 
@@ -52,21 +53,21 @@ def embed_topics(
     return _as_directions(vectors, axes)
 
 
-def nearest_topics(embeddings: DataFrame, subjects: DataFrame, size: int = 5) -> DataFrame:
-    """For each `topic` of `subjects`, the `size` most similar of all topics, found exactly.
+def nearest_topics(embeddings: DataFrame, trends: DataFrame, size: int = 5) -> DataFrame:
+    """The `size` most similar of all topics for each of `trends`, and of `trends` for the others.
 
-    The subjects' vectors go to every task, which keeps only its own best for each.
+    Both are exact. The trends' vectors go to every task, which keeps only its own best matches.
     """
-    wanted = embeddings.join(subjects, "topic", "left_semi").limit(MOST_SUBJECTS + 1).toArrow()
-    if len(wanted) > MOST_SUBJECTS:
-        raise ValueError(f"neighbours can be found for at most {MOST_SUBJECTS} topics at a time")
+    wanted = embeddings.join(trends, "topic", "left_semi").limit(MOST_TRENDS + 1).toArrow()
+    if len(wanted) > MOST_TRENDS:
+        raise ValueError(f"neighbours can be found for at most {MOST_TRENDS} trends at a time")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            by_name = batch.sort_by("topic")
-            for some in wanted.to_batches(SUBJECTS_AT_A_TIME):
-                # One more than asked for, as a subject also finds itself.
-                yield from _best_matches(some, by_name, size + 1)
+        for topics in map(pa.table, batches):
+            is_trend = pc.is_in(topics["topic"], wanted["topic"])
+            # One more than asked for, as a trend also finds itself.
+            yield from _best_matches(wanted, topics, size + 1)
+            yield from _best_matches(topics.filter(pc.invert(is_trend)), wanted, size)
 
     pairs = embeddings.mapInArrow(search, "topic string, related string, cosine double")
     return top(pairs.where("topic != related"), size, ["topic"], [F.desc("cosine"), "related"])
@@ -93,18 +94,19 @@ def _as_directions(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
     )
 
 
-def _best_matches(
-    subjects: pa.RecordBatch, others: pa.RecordBatch, size: int
-) -> Iterator[pa.RecordBatch]:
-    """Every subject's best match, then its second best, and so on; of equals, the earlier row."""
+def _best_matches(subjects: pa.Table, others: pa.Table, size: int) -> Iterator[pa.RecordBatch]:
+    """The subjects' best matches, then their second best, and so on; of equals, the least topic."""
     if not (len(subjects) and len(others)):
         return
-    left, right = (
-        side["embedding"].flatten().to_numpy().reshape(len(side), -1) for side in (subjects, others)
-    )
-    cosines, each = (left @ right.T).round(9), np.arange(len(subjects))
-    for _ in range(min(size, len(others))):
-        best = cosines.argmax(axis=1)
-        found = [subjects["topic"], others["topic"].take(best), cosines[each, best]]
-        yield pa.record_batch(found, ["topic", "related", "cosine"])
-        cosines[each, best] = -np.inf
+    (others,) = others.sort_by("topic").combine_chunks().to_batches()
+    for some in subjects.combine_chunks().to_batches(SUBJECTS_AT_A_TIME):
+        cosines, each = (_matrix(some) @ _matrix(others).T).round(9), np.arange(len(some))
+        for _ in range(min(size, len(others))):
+            best = cosines.argmax(axis=1)
+            found = [some["topic"], others["topic"].take(best), cosines[each, best]]
+            yield pa.record_batch(found, ["topic", "related", "cosine"])
+            cosines[each, best] = -np.inf
+
+
+def _matrix(topics: pa.RecordBatch) -> np.ndarray:
+    return topics["embedding"].flatten().to_numpy().reshape(len(topics), -1)

@@ -25,13 +25,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = links.toDF("node", "root")
     while True:
-        links = materialize(links.distinct().mapInArrow(_contract, links.schema.toNullable()))
+        links = materialize(links.distinct().mapInArrow(_join_up, links.schema.toNullable()))
         if _is_settled(links):
             return links
         links = _small_star(materialize_as_table(_large_star(links)))
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for stretch in stretches(batches):
         yield from _local_stars(stretch).to_batches()
 

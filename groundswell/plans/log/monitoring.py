@@ -36,7 +36,7 @@ def message_key_balance(spark: SparkSession, data_dir: str, partitions: int = 64
     """Show how evenly the log would fill `partitions` under each choice of message key.
 
     A key from the record keeps its messages in order, which the random key gives up. `imbalance` is
-    the price: the busiest partition's load over the mean. Keyless messages go round by offset.
+    the price: the busiest partition's load over the mean. Keyless messages are dealt by offset.
     """
     messages = load_for_decoding(spark, data_dir, "rsvp_messages")
     names = ["message_key", *(path.rpartition(".")[2] for path in CANDIDATE_KEYS)]

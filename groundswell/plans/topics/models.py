@@ -41,9 +41,10 @@ def suggest_missing_topics(spark: SparkSession, data_dir: str, size: int = 3) ->
 
 
 def topic_embeddings(spark: SparkSession, data_dir: str, trends: int = 2000) -> DataFrame:
-    """Learn a vector for every topic, and name the five nearest beside each of the top `trends`.
+    """Learn a vector for every topic, and name five related topics beside it.
 
-    One row per topic that a group lists. Vectors have length 1, so a dot product is a cosine.
+    One row per topic that a group lists. Vectors have length 1, so a dot product is a cosine. The
+    `trends` most answered topics get the nearest of all topics, and the others the nearest trends.
     """
     answers = load_answers(spark, data_dir)
     embeddings = materialize(embed_topics(answers))

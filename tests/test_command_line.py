@@ -6,7 +6,7 @@ import pytest
 
 from groundswell import cli
 from groundswell.functions.avro import avro_schema
-from groundswell.schema import MESSAGES
+from groundswell.schema import FEED_CHUNKS, MESSAGES
 from groundswell.session import temporary_settings
 from groundswell.sinks.tables import VersionedTable
 from groundswell.sources.broker import Broker, from_broker_rows, to_broker_rows
@@ -60,6 +60,19 @@ def test_text_lines_become_messages_and_scores(spark, stream, tmp_path):
     assert stored(spark, output / "scores", "event_id", "score") == [("e", 1.5)]
 
 
+def test_published_chunks_can_be_watched(spark, stream, tmp_path):
+    feed, data = Feed(spark, tmp_path, FEED_CHUNKS), json.dumps(RECORDS).encode()
+    feed.land(
+        *(
+            {"connection_id": 1, "chunk_no": n, "arrived_at": at(n), "body": data[n : n + 100]}
+            for n in range(0, len(data), 100)
+        )
+    )
+    log = stream("publish", "--source", feed.source, "--console", name="publish")
+    watched = stream("watch", "--source", log, name="watch")
+    assert stored(spark, watched, "topic_names", "score", "yes_count") == [([LONG_TOPIC], 1.5, 3)]
+
+
 def test_a_snapshot_starts_the_next_deployment(spark, stream, log, tmp_path):
     first = stream("score", "--source", log, name="first")
     assert stored(spark, first / "quarantine", "offset_no", "reason") == [(4, "invalid_payload")]

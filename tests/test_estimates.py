@@ -20,7 +20,7 @@ def exact(data_dir, select):
     return {row[:-1]: row[-1] for row in rows}
 
 
-@runs(topic_reach_approx)
+@runs(topic_reach_approx, on=["shared", "awkward", "large"])
 def test_reach_is_close(result, data_dir):
     truth = exact(
         data_dir,
@@ -59,7 +59,7 @@ def test_topic_summary_keeps_its_size_and_bound(spark, shared_dir):
         assert 0 <= count - summary.get(topic, 0) <= total / (counters + 1)
 
 
-@runs(arrival_delay_quantiles)
+@runs(arrival_delay_quantiles, on=["shared", "awkward", "large"])
 def test_delay_quantiles_have_the_right_rank(result, data_dir):
     truth = exact(
         data_dir,
@@ -91,3 +91,14 @@ def test_fading_state_costs_less_than_its_tolerance(result, data_dir):
         true = sum(0.5 * n * 0.5 ** (batch_no - then) for then, n in earlier[event_id])
         yes_rows, estimate = estimates[event_id, batch_no].values()
         assert yes_rows == rows and estimate >= 0.5 * rows and abs(estimate - true) <= 0.001
+
+
+@runs(
+    topic_reach_approx,
+    frequent_topics_stream,
+    arrival_delay_quantiles,
+    small_state_trends_stream,
+    on=["empty"],
+)
+def test_empty_tables_are_no_error(result):
+    assert result == []

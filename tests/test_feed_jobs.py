@@ -167,3 +167,19 @@ def test_schema_drift(result, data_dir):
         for (path, kind), times in seen.items()
     ]
     assert_same_rows(result, expected)
+
+
+@runs(
+    decoding.frame_json_objects,
+    decoding.decode_json_rejects,
+    decoding.recover_rejected_lines,
+    decoding.export_json_feed,
+    publishing.feed_publish_stream,
+    publishing.feed_publish_restart,
+    publishing.feed_to_trends_stream,
+    monitoring.feed_connection_health,
+    monitoring.feed_schema_drift,
+    on=["empty"],
+)
+def test_an_empty_feed_is_no_error(result):
+    assert result == []

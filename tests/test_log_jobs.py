@@ -179,3 +179,18 @@ def test_watching_counts_every_yes_once(result, data_dir):
     assert max(Counter((row["event_id"], row["emitted_at"]) for row in emitted).values()) == 1
     counts = {row["event_id"]: row["yes_count"] for row in expected_scores(data_dir)}
     assert {row["event_id"]: row["yes_count"] for row in emitted} == counts
+
+
+@runs(
+    messages.message_log_resume,
+    messages.encode_avro_messages,
+    messages.archive_ingest_stream,
+    messages.recover_invalid_messages,
+    monitoring.message_log_audit,
+    monitoring.message_key_balance,
+    streams.trend_scores_stream,
+    streams.live_broker_trend_console,
+    on=["empty"],
+)
+def test_an_empty_log_is_no_error(result):
+    assert result == []

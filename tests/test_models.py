@@ -58,7 +58,7 @@ def test_next_to_no_data_is_no_error(result, tables):
     assert len(result) <= {"empty": 0, "scant": 4}[tables]
 
 
-@runs(forecast_event_demand)
+@runs(forecast_event_demand, on=["shared", "awkward", "large"])
 def test_forecast_covers_the_last_minutes_and_beats_repeating_them(result, data_dir):
     expected = select(
         data_dir,
@@ -242,19 +242,22 @@ def test_every_answered_event_is_judged(result, data_dir):
     assert all(0 <= row["suspect_score"] <= row["added_score"] for row in result)
 
 
-def test_embeddings_relate_topics_that_only_members_connect(spark, tmp_path):
+@pytest.mark.parametrize("trends", [100, 60])
+def test_embeddings_relate_topics_that_only_members_connect(spark, tmp_path, trends):
     random, rows = Random(3), []
     for member_id in range(400):
         for own_no in random.sample(range(20), 4):
             group_id = member_id % 5 * 100 + own_no
             topics = [f"theme {member_id % 5} topic {own_no}"]
             rows.append(answer(len(rows), 0, member_id=member_id, group_id=group_id, topics=topics))
-    topics = rows_of(topic_embeddings(spark, write_tables(tmp_path, rsvps=rows)))
+    topics = rows_of(topic_embeddings(spark, write_tables(tmp_path, rsvps=rows), trends))
+    topics.sort(key=lambda row: (-row["yes_rows"], row["topic"]))
     vectors = np.array([row["embedding"] for row in topics])
     assert len(topics) == 100 and np.allclose(np.linalg.norm(vectors, axis=1), 1)
     same_theme = 0
-    for row, cosines in zip(topics, vectors @ vectors.T):
-        nearest = [topics[index]["topic"] for index in np.argsort(-cosines)[1:6]]
+    for own, (row, cosines) in enumerate(zip(topics, vectors @ vectors.T)):
+        ranked = np.argsort(-(cosines if own < trends else cosines[:trends]))
+        nearest = [topics[index]["topic"] for index in ranked if index != own][:5]
         assert row["related_topics"].split("|") == nearest
         same_theme += sum(other[:7] == row["topic"][:7] for other in nearest)
     assert same_theme >= 0.95 * 5 * len(topics)
