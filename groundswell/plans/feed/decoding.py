@@ -58,7 +58,7 @@ def export_json_feed(spark: SparkSession, data_dir: str, output: str | None = No
     """Write the archive as JSON lines in the feed's format, and decode the files as a stream.
 
     The files can stand in for the feed, to load a new deployment. The result is what was read back,
-    so it shows that nothing is lost on the way.
+    so it shows that nothing is lost on the way. `output` must not hold an earlier export.
     """
     output = output_folder(spark, output, "feed-export")
     archive = archive_records(load_for_decoding(spark, data_dir, "rsvps"))

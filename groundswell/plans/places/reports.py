@@ -25,12 +25,15 @@ def nearby_trending_events(
     """List for every city the hottest events within `radius_km`, whichever city hosts them.
 
     Positions are binned into cubes in space, which know no date line or poles. A city meets only
-    the events in the eight cubes that its surroundings can reach.
+    the events in the eight cubes that its surroundings can reach, and of those at one position only
+    the `size` hottest, since they are all equally far from it.
     """
     answers = _with_answer_heat(load_answers(spark, data_dir))
     events = answers.groupBy("event_id").agg(
         F.sum("heat").alias("heat"), _last_known(position("lat", "lon")).alias("venue")
     )
+    hottest_first = by_score("heat", "event_id")
+    contenders = top(events.where(has("venue")), size, ["venue"], hottest_first)
     cities = (
         answers.where(has(*_CITY))
         .groupBy(*_CITY)
@@ -39,7 +42,7 @@ def nearby_trending_events(
     corners = product((-radius_km, radius_km), repeat=3)
     reach = F.array_distinct(F.array(*(_cube("centre", 2 * radius_km, c) for c in corners)))
     nearby = lookup(
-        events.where(has("venue")).withColumn("cube", _cube("venue", 2 * radius_km)),
+        contenders.withColumn("cube", _cube("venue", 2 * radius_km)),
         cities.where(has("centre")).withColumn("cube", F.explode(reach)),
         ["cube"],
         spread_by="event_id",
@@ -47,7 +50,7 @@ def nearby_trending_events(
     distance = great_circle_km(F.col("centre"), F.col("venue")).alias("distance_km")
     entries = nearby.select(*_CITY, "event_id", "heat", distance)
     in_reach = entries.where(F.col("distance_km") <= radius_km)
-    return top(in_reach, size, _CITY, by_score("heat", "event_id"))
+    return top(in_reach, size, _CITY, hottest_first)
 
 
 def trend_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
