@@ -103,14 +103,15 @@ def test_restarts_keep_open_batches_and_apply_saved_scores_once(spark, feed):
 
 @pytest.mark.parametrize("start", [scoring.score_lives, scoring.score_with_fading_state])
 def test_silent_events_leave_the_state_while_the_stream_runs(spark, feed, start):
+    def held(job):
+        return [row.key for row in read_states(spark, f"{job.checkpoint}/scores").collect()]
+
     with feed.job() as job:
         start(feed.answers, feed.output, job)
         run_once(job, feed, answer(1, 0, "silent"), answer(2, 20_000, "busy"))
-        assert [row.key for row in read_states(spark, f"{job.checkpoint}/scores").collect()] == [
-            "silent"
-        ]
+        assert held(job) == ["silent"]
         run_once(job, feed, answer(3, 300_000, "busy"), answer(4, 311_000, "busy"))
-    assert [row.key for row in read_states(spark, f"{job.checkpoint}/scores").collect()] == ["busy"]
+    assert held(job) == ["busy"]
 
 
 def test_a_minute_closes_after_its_grace_and_later_answers_are_set_aside(spark, feed):
