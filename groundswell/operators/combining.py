@@ -1,6 +1,6 @@
 """Aggregation within each task, for streams in which a `groupBy` would keep state."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame
 STRETCH_BYTES = 64 << 20
 
 
-def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """A task's rows in tables of about `STRETCH_BYTES`, to work on one at a time."""
+def stretches(
+    batches: Iterable[pa.RecordBatch], stretch_bytes: int | None = None
+) -> Iterator[pa.Table]:
+    """A task's rows in tables of about so many bytes, to work on one at a time."""
     held, size = [], 0
-    for batch in batches:
+    for batch in filter(len, batches):
         held.append(batch)
         size += batch.nbytes
-        if size >= STRETCH_BYTES:
+        if size >= (stretch_bytes or STRETCH_BYTES):
             yield pa.Table.from_batches(held)
             held, size = [], 0
     if held:

@@ -31,6 +31,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = _small_star(materialize_as_table(_large_star(links)))
 
 
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Given the least node in reach of each node, the same once each `a` is linked to its `b`."""
+    root = root.copy()
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for stretch in stretches(batches):
         yield from _local_stars(stretch).to_batches()
@@ -40,12 +51,7 @@ def _local_stars(links: pa.Table) -> pa.Table:
     """Links that connect the same nodes, each going straight to the least node in reach."""
     nodes = pc.unique(pa.chunked_array(links["node"].chunks + links["root"].chunks)).sort()
     a, b = (pc.index_in(links[end], nodes).to_numpy() for end in ("node", "root"))
-    root = np.arange(len(nodes))
-    while (apart := root[a] != root[b]).any():
-        a, b = root[a[apart]], root[b[apart]]
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while (root != root[root]).any():
-            root = root[root]
+    root = unite(np.arange(len(nodes)), a, b)
     moved = np.flatnonzero(root != np.arange(len(nodes)))
     return pa.table({"node": nodes.take(moved), "root": nodes.take(root[moved])})
 

@@ -30,9 +30,14 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_for_decoding(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like `load_table`, but a small table whose files leave most cores idle is spread out."""
-    table, cores = load_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    size = SharedPath(spark, _address(data_dir, name)).size()
+    """Like `load_table`, for jobs that do much work on every row."""
+    return spread_out(load_table(spark, data_dir, name), _address(data_dir, name))
+
+
+def spread_out(table: DataFrame, address: str) -> DataFrame:
+    """The table stored at `address`, dealt anew if its few row groups leave most cores idle."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    size = SharedPath(table.sparkSession, address).size()
     tasks = min(cores, size // DECODE_TASK_BYTES + 1)
     if tasks == 1 or size >= cores * ROW_GROUP_BYTES:
         return table
