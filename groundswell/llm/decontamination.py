@@ -68,7 +68,9 @@ def flag_contamination(
     matches = reduce(DataFrame.union, map(stored, found))
     sizes = passages.groupBy(F.col("item_id").alias("sized")).count()
     shares = passages.join(sizes, F.col("item_id").eqNullSafe(F.col("sized")))
-    named = lookup(matches, shares.select("passage_id", "item_id", "count"), ["passage_id"], "doc_id")
+    named = lookup(
+        matches, shares.select("passage_id", "item_id", "count"), ["passage_id"], "doc_id"
+    )
     leaks = named.groupBy("doc_id", "item_id").agg(
         F.min("edits").alias("edits"), (F.count("*") / F.max("count")).alias("coverage")
     )

@@ -70,7 +70,7 @@ def stored(rows: DataFrame) -> DataFrame:
 def join_verdicts(
     rows: DataFrame, verdicts: DataFrame, how: str, keys: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """Join wide `rows` to narrow `verdicts`, without moving them if those are measured to be few."""
+    """Join wide `rows` to narrow `verdicts`, which are broadcast if measured to be small."""
     verdicts = stored(verdicts)
     side = F.broadcast(verdicts) if fits_broadcast(verdicts) else verdicts
     return rows.join(side, list(keys), how)

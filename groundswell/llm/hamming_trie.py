@@ -37,7 +37,7 @@ class BinaryTries:
         self._path = prints[self._first]
 
     def connect(self, a: np.ndarray, b: np.ndarray, budget: int) -> np.ndarray:
-        """Link the leaves of each root in `a` with those of its partner in `b`, which may be itself.
+        """Link the leaves of each root in `a` with those of its partner in `b`, or itself.
 
         Returns for each fingerprint the least one that it reaches by links, both by their places.
         """

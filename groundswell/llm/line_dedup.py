@@ -73,7 +73,9 @@ def _first_copies(lines: DataFrame) -> DataFrame:
     def half(shorter_by: int, is_first: bool) -> Column:
         width = F.col("chars") - shorter_by
         part = (F.left if is_first else F.right)("line", F.shiftright(width, 1))
-        return F.struct(width.alias("width"), F.xxhash64(width, F.lit(is_first), part).alias("half"))
+        return F.struct(
+            width.alias("width"), F.xxhash64(width, F.lit(is_first), part).alias("half")
+        )
 
     halves = F.array(*(half(by, is_first) for by in (0, 1) for is_first in (True, False)))
     keyed = lines.withColumn("chars", F.length("line")).select(
@@ -134,7 +136,9 @@ def _variants(stretches: DataFrame, most_edits: int) -> DataFrame:
     levels = [stretches.select(own, F.col("stretch").alias("variant"), nothing)]
     for _ in range(most_edits):
         first, last = F.coalesce(F.array_max("deleted"), F.lit(1)), F.length("variant")
-        placed = levels[-1].where(first <= last).withColumn("at", F.explode(F.sequence(first, last)))
+        placed = levels[-1].where(first <= last).withColumn(
+            "at", F.explode(F.sequence(first, last))
+        )
         variant = F.overlay("variant", F.lit(""), F.col("at"), 1).alias("variant")
         deleted = F.array_append("deleted", F.col("at")).alias("deleted")
         levels.append(placed.select("own", variant, deleted))
@@ -155,7 +159,8 @@ def _near_earlier(stretches: DataFrame, most_edits: int) -> DataFrame:
         & (F.col("other.context") == F.col("own.context"))
         & (F.levenshtein("other.stretch", "own.stretch") <= most_edits)
     )
-    return variants.join(offers.hint("merge"), "key").where(is_near).select("own.place.*").distinct()
+    pairs = variants.join(offers.hint("merge"), "key")
+    return pairs.where(is_near).select("own.place.*").distinct()
 
 
 def _rewrite(docs: DataFrame) -> DataFrame:

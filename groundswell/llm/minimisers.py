@@ -21,7 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.llm.documents import stored
-from groundswell.llm.texts import Texts, Words, cut_spans, expand, hash_spans, mix, pieces, run_starts
+from groundswell.llm.texts import (
+    Texts,
+    Words,
+    cut_spans,
+    expand,
+    hash_spans,
+    mix,
+    pieces,
+    run_starts,
+)
 from groundswell.operators.combining import stretches
 
 CHUNK_WINDOWS = 1 << 17
@@ -154,7 +163,9 @@ def _crowded_minimisers(texts: DataFrame, windows: Windows) -> Broadcast:
 
 
 def _pack(
-    batches: Iterator[pa.RecordBatch], windows: Windows, crowded: Broadcast, number: int, passes: int
+    batches: Iterator[
+        pa.RecordBatch
+    ], windows: Windows, crowded: Broadcast, number: int, passes: int
 ) -> Iterator[pa.RecordBatch]:
     def cut(piece: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         units, doc_ids = windows.units_of(piece["text"]), piece["doc_id"].to_numpy()

@@ -47,10 +47,10 @@ def plan_mix(
     `quality` is an expression of the columns of `docs`. Documents are taken whole, so a source
     misses its target by at most half of one. The same `seed` gives the same mix.
 
-    Returns `doc_id`, `source`, `size` (words), `source_size`, `target`, `copies` and `taken` (words,
-    repeats counted). A null text has size 0, and a null source is a source of its own. A weight
-    that is null or negative is 0, and a quality that is not positive puts a document last. Equal
-    keys go by id. Rows without an id are left out, and rows that share one count once.
+    Returns `doc_id`, `source`, `size` (words), `source_size`, `target`, `copies` and `taken`
+    (words, repeats counted). A null text has size 0, and a null source is a source of its own. A
+    weight that is null or negative is 0, and a quality that is not positive puts a document last.
+    Equal keys go by id. Rows without an id are left out, and rows that share one count once.
     """
     drawn = stored(_draw_keys(docs, quality, seed))
     sources = _ranked_sources(drawn).withColumns(
@@ -85,10 +85,10 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 def _draw_keys(docs: DataFrame, quality: Column, seed: int) -> DataFrame:
     """`name` stands for `source` in joins: it is never null, and sorts the null source last."""
     bounded = F.least(F.nanvl(F.zeroifnull(quality.cast("double")), F.lit(0)), F.lit(1e300))
-    more = F.col("source").cast("string"), F.greatest(bounded, F.lit(LEAST_QUALITY)).alias("quality")
+    positive = F.greatest(bounded, F.lit(LEAST_QUALITY)).alias("quality")
     # Drawn from the id, so that a task that is run again draws the same.
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / 2**52
-    return texts_of(docs, *more).select(
+    return texts_of(docs, F.col("source").cast("string"), positive).select(
         "doc_id",
         "source",
         F.coalesce(F.concat(F.lit("+"), "source"), F.lit("~")).alias("name"),

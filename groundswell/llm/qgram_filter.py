@@ -1,9 +1,10 @@
 """Finding short passages in long texts within an edit budget.
 
 By the q-gram lemma, a passage of m characters that matches with e edits shares at least
-`m + 1 - q * (e + 1)` of its q-grams with the text, on at most `e + 1` neighbouring diagonals. Shared
-q-grams are counted in bands of diagonals that overlap by half, and only bands that reach this bound
-are aligned (Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for Finding All ε-Matches").
+`m + 1 - q * (e + 1)` of its q-grams with the text, on at most `e + 1` neighbouring diagonals.
+Shared q-grams are counted in bands of diagonals that overlap by half, and only bands that reach
+this bound are aligned (Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for Finding All
+ε-Matches").
 """
 
 from collections.abc import Iterator, Sequence

@@ -43,7 +43,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to windows of 13 words from earlier ones, and a digest of the rest."""
+    """What documents lose to earlier ones in windows of 13 words, and a digest of the rest."""
     kept = dedup_substrings(load_texts(spark, data_dir), window_words=13)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 

@@ -70,7 +70,8 @@ def _fingerprints(
         words = Texts.of(piece["text"]).lowered().words()
         rows, starts, ends = words.shingles(shingle_words)
         ones = np.zeros((len(piece), 8, 8))
-        for chunk in (slice(at, at + _CHUNK_SHINGLES) for at in range(0, len(rows), _CHUNK_SHINGLES)):
+        for first in range(0, len(rows), _CHUNK_SHINGLES):
+            chunk = slice(first, first + _CHUNK_SHINGLES)
             shingles = cut_spans(words.data, starts[chunk], ends[chunk])
             hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
             # Counting the values of each byte is much cheaper than counting each bit.

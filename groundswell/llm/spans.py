@@ -44,4 +44,6 @@ class Cuts:
         base = self._offsets[self._rows]
         fields = [(edges - base).astype(np.int32) for edges in (self._starts, self._ends)]
         firsts = np.searchsorted(self._rows, np.arange(len(self._offsets))).astype(np.int32)
-        return pa.ListArray.from_arrays(firsts, pa.StructArray.from_arrays(fields, ["start", "end"]))
+        return pa.ListArray.from_arrays(
+            firsts, pa.StructArray.from_arrays(fields, ["start", "end"])
+        )

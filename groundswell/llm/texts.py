@@ -90,7 +90,7 @@ class Words:
         return _folded(hashes, range(size), end - start - size + 1)
 
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text and byte span of every `size` consecutive words, or of all if there are fewer."""
+        """The text and byte span of every `size` consecutive words, or of all if fewer."""
         counts = np.diff(self.offsets)
         rows, steps = expand(np.maximum(counts - size + 1, counts > 0))
         starts = self.offsets[rows] + steps

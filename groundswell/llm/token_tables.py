@@ -23,7 +23,7 @@ Tokenizer = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 def count_tokens(texts: DataFrame, tokenize: Tokenizer, mark: str) -> DataFrame:
-    """Each `token` with its `total` count, and its count in the rows where `mark` holds, `marked`."""
+    """Each `token` with its `total` count, and as `marked` that in the rows where `mark` holds."""
 
     def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -50,8 +50,8 @@ def sum_over_tokens(
 ) -> DataFrame:
     """Per `doc_id`, `n_tokens` and the sums of the `values` that `table` holds for its tokens.
 
-    `table` is stored, has a row for every `token` of the texts with its `total` count, and may be of
-    any size. The commonest tokens are looked up where the text lies. The others are joined by a
+    `table` is stored, has a row for every `token` of the texts with its `total` count, and may be
+    of any size. The commonest tokens are looked up where the text lies. The others are joined by a
     shuffle, in which no key can be hot, since each is rarer than all that were broadcast.
     """
     is_common = _is_common(table)
@@ -64,13 +64,16 @@ def sum_over_tokens(
         columns = {name: np.append(own, 0.0) for name, own in zip(values, shared.value[1:])}
         for piece in pieces(batches):
             tokens, offsets = tokenize(piece["text"])
-            ids, rows, places = piece["doc_id"].to_numpy(), owners(offsets), index.get_indexer(tokens)
+            ids, rows = piece["doc_id"].to_numpy(), owners(offsets)
+            places = index.get_indexer(tokens)
             sums = {
                 name: np.bincount(rows, column[places], len(ids)).astype(float)
                 for name, column in columns.items()
             }
             # These rows pass through the join unchanged; their id only spreads them over its tasks.
-            yield pa.record_batch({"doc_id": ids, "token": ids, "n_tokens": np.diff(offsets)} | sums)
+            yield pa.record_batch(
+                {"doc_id": ids, "token": ids, "n_tokens": np.diff(offsets)} | sums
+            )
             rare = np.flatnonzero(places < 0)
             yield pa.record_batch(
                 {"doc_id": ids[rows[rare]], "token": tokens[rare], "n_tokens": np.zeros_like(rare)}

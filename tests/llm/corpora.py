@@ -24,7 +24,9 @@ _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo zu ñe".split()
 
 
 def prose(random: Random, count: int) -> str:
-    return " ".join("".join(random.choices(_SYLLABLES, k=random.randint(1, 4))) for _ in range(count))
+    return " ".join(
+        "".join(random.choices(_SYLLABLES, k=random.randint(1, 4))) for _ in range(count)
+    )
 
 
 def edited(random: Random, text: str, edits: int) -> str:

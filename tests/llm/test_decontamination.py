@@ -18,7 +18,9 @@ def test_the_filter_loses_no_match_of_a_full_alignment(monkeypatch, error_rate):
     texts = ["", "ab" * 100, passages[5][:20], passages[5][20:]]
     for passage in passages * 12:
         quoted = edited(random, passage, int(len(passage) * error_rate) + random.randint(-1, 1))
-        texts.append(prose(random, random.choice([0, 5])) + quoted + prose(random, random.choice([0, 5])))
+        texts.append(
+            prose(random, random.choice([0, 5])) + quoted + prose(random, random.choice([0, 5]))
+        )
     found = {}
     for match in PassageIndex(passages, error_rate).matches(texts):
         for text, passage, edits in zip(*match):
@@ -47,8 +49,12 @@ def test_whole_edited_and_partial_quotes_are_found_in_blocks(spark, monkeypatch,
     }
     texts = {n: f"{prose(random, 99)} {quote} {prose(random, 9)}" for n, quote in quotes.items()}
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    flags = by_id(flag_contamination(documents(spark, texts | dict(enumerate(ODD_TEXTS))), benchmark))
-    leaks = {n: [leak["item_id"] for leak in row["leaks"]] for n, row in flags.items() if row["leaks"]}
+    flags = by_id(
+        flag_contamination(documents(spark, texts | dict(enumerate(ODD_TEXTS))), benchmark)
+    )
+    leaks = {
+        n: [leak["item_id"] for leak in row["leaks"]] for n, row in flags.items() if row["leaks"]
+    }
     assert leaks == {101: [1, 2], 102: [1, 2], 103: [1, 2], 104: [None], 105: [4]}
     assert {n for n, row in flags.items() if row["contaminated"]} == leaks.keys()
     assert flags[102]["leaks"][0] == {"item_id": 1, "edits": 0, "coverage": 1.0}

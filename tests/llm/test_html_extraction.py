@@ -22,7 +22,8 @@ LAYOUTS = [
     f"<div id=sidebar><p>{REMARK}</div>",
     f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div>© 2020 Example. All rights kept.</div>",
     f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td><a href=/>Imprint</a></table>",
-    f'<form><div class="has-sidebar"><article>{STORY}</article><aside>{REMARK}</aside></div></form>',
+    f'<form><div class="has-sidebar"><article>{STORY}</article>'
+    f"<aside>{REMARK}</aside></div></form>",
     f"<article><header><h1>A day out</h1><p>By someone</header><p>{FIRST}<p class=ad>Buy now"
     f"<h2>Later</h2><form>Your address<input></form><p hidden>Unseen<p>{SECOND}</article>",
     f"<ul>{LINKS}</ul>{STORY}<ul>{LINKS}</ul>",
@@ -84,7 +85,9 @@ def test_held_out_pages_are_extracted_well(spark, tree):
 
 def test_the_tree_reads_the_words_and_links_of_neighbours(tree):
     def used(node):
-        return {node.feature} | used(node.up_to) | used(node.above) if isinstance(node, Split) else set()
+        return {
+            node.feature
+        } | used(node.up_to) | used(node.above) if isinstance(node, Split) else set()
 
     assert {"words", "link_density", "previous_link_density", "next_words"} <= used(tree)
 

@@ -28,7 +28,9 @@ def test_ppm_equals_a_model_trained_symbol_by_symbol(docs, texts, order, few_bro
     assert scores.keys() == texts.keys()
     for doc_id, text in texts.items():
         score = model.score(text)
-        wanted = {"n_symbols": len(model.steps(text)), "score": score, "bits": -score / math.log10(2)}
+        wanted = {
+            "n_symbols": len(model.steps(text)), "score": score, "bits": -score / math.log10(2)
+        }
         assert scores[doc_id] == pytest.approx(wanted)
 
 

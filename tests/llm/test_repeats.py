@@ -41,7 +41,9 @@ def test_the_cover_has_every_difference():
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.lists(st.tuples(st.text("\x00ab", min_size=1, max_size=9), st.integers(1, 70)), min_size=1))
+@given(
+    st.lists(st.tuples(st.text("\x00ab", min_size=1, max_size=9), st.integers(1, 70)), min_size=1)
+)
 def test_the_buckets_make_the_whole_suffix_array(parts):
     data = "".join(part * times for part, times in parts[:6]).encode()
     with patch.object(difference_cover, "BUCKET_SUFFIXES", 100):
@@ -92,7 +94,9 @@ def test_windows_are_counted_exactly(docs, texts, either_way):
 
 def test_a_phrase_in_many_settings_does_not_fill_one_bucket(spark, crowded_buckets):
     random = Random(2)
-    docs = documents(spark, {n: f"{prose(random, 9)} hot spot {prose(random, 9)}" for n in range(600)})
+    docs = documents(
+        spark, {n: f"{prose(random, 9)} hot spot {prose(random, 9)}" for n in range(600)}
+    )
 
     def sizes(rows):
         yield pa.record_batch({"size": np.unique(rows["bucket"].to_numpy(), return_counts=True)[1]})

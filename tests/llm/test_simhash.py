@@ -25,7 +25,8 @@ def chains(seed: int, count: int) -> list[int]:
 def test_a_trie_joined_with_itself_links_what_all_pairs_would(monkeypatch, budget):
     monkeypatch.setattr(hamming_trie, "FRONTIER", 500)
     prints = sorted(set(chains(budget, 500)))
-    tries, root = BinaryTries(np.array(prints, np.uint64), np.array([0, len(prints)])), np.array([0])
+    tries = BinaryTries(np.array(prints, np.uint64), np.array([0, len(prints)]))
+    root = np.array([0])
     wanted = plain.hamming_classes(dict(enumerate(prints)), budget)
     assert dict(enumerate(tries.connect(root, root, budget))) == wanted
 
