@@ -20,13 +20,15 @@ from groundswell.functions.decay import DEFAULT_RULE, ScoreRule
 from groundswell.functions.records import has, is_scorable
 from groundswell.functions.times import MINUTE_MS, floor_div
 from groundswell.operators.identity import persons
+from groundswell.operators.overlap import overlapping_pairs
 from groundswell.operators.ranking import top
-from groundswell.operators.skew import lookup
+from groundswell.operators.skew import lookup, tiled_join
 from groundswell.storage import materialize
 
 SIGNS = ("linked", "lockstep", "rapid", "repeating")
 LEAST_ACCOMPLICES = 3
-HERD_CHANCE = 1e-4
+# How likely it is that chance alone gives a burst a partner in lockstep.
+HERD_CHANCE = 1e-2
 RAPID_EVENTS = 5
 REPEATED_ROWS = 3
 # A size class needs this many bursts before it is taken to show what is natural.
@@ -76,24 +78,13 @@ def find_boosts(
 
 
 def _accounts_with_signs(answers: DataFrame) -> DataFrame:
-    """One row per burst and account.
-
-    Accounts are never paired up. To find those in lockstep, each one names a witness, the burst of
-    another event that hashes lowest or highest among its own; accounts with much the same bursts
-    tend to name the same one.
-    """
+    """One row per burst and account."""
     visits = materialize(
         answers.where(is_scorable() & has("member_id"))
         .groupBy("event_id", floor_div(F.col("mtime"), MINUTE_MS).alias("minute_no"), "member_id")
         .agg(F.count("*").alias("yes_rows"))
     )
-    burst = F.struct(F.xxhash64("event_id").alias("event"), "minute_no")
-    members = visits.groupBy("member_id").agg(F.min(burst).alias("low"), F.max(burst).alias("high"))
-    witness = """CASE WHEN low.event != xxhash64(event_id) THEN xxhash64(low)
-                      WHEN high.event != xxhash64(event_id) THEN xxhash64(high) END AS witness"""
-    visits = lookup(visits, members.join(persons(answers), "member_id"), ["member_id"], "event_id")
-    visits = materialize(visits.selectExpr(*_BURST, "member_id", "person_id", "yes_rows", witness))
-
+    visits = materialize(lookup(visits, persons(answers), ["member_id"], "event_id"))
     crowds = {
         "linked": visits.groupBy(*_BURST, "person_id").count().where("count > 1"),
         "lockstep": _herds(visits),
@@ -109,17 +100,25 @@ def _accounts_with_signs(answers: DataFrame) -> DataFrame:
 
 
 def _herds(visits: DataFrame) -> DataFrame:
-    """The witnesses that more of a burst's accounts name than the sizes of the two explain."""
-    herds = visits.groupBy(*_BURST, "witness").count().where(F.col("count") >= LEAST_ACCOMPLICES)
-    sizes = visits.groupBy(*_BURST).agg(F.count("*").alias("accounts"))
-    everyone = visits.agg(F.count_distinct("member_id")).scalar()
-    namers = visits.groupBy("witness").agg(F.count_distinct("member_id").alias("namers"))
-    return (
-        herds.join(sizes, _BURST)
-        .join(namers.withColumn("rate", F.col("namers") / everyone), "witness")
-        .where(_surprise(F.col("count"), F.col("accounts"), F.col("rate")) > -math.log(HERD_CHANCE))
-        .select(*herds.columns)
+    """The accounts of each burst that it shares with one of another event, far beyond chance."""
+    burst = F.struct(*_BURST).alias("set_id")
+    members = visits.select(burst, F.col("member_id").alias("element"))
+    bursts, everyone = members.agg(*map(F.count_distinct, members.columns)).first()
+    smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    surprise = _surprise(F.col("shared"), smaller, larger / max(everyone, 1))
+    herds = (
+        overlapping_pairs(members, least_shared=LEAST_ACCOMPLICES)
+        .where("set_a.event_id != set_b.event_id")
+        .where(surprise > math.log(max(bursts, 1) / HERD_CHANCE))
+        .selectExpr(
+            "if(size_a < size_b, set_a, set_b) AS set_id", "if(size_a < size_b, set_b, set_a) AS other"
+        )
+    )
+    shared = tiled_join(materialize(herds), members, "set_id", "other", "element").join(
+        members.toDF("other", "element"), ["other", "element"], "left_semi"
     )
+    both = shared.select(F.inline(F.array("set_id", "other")), F.col("element").alias("member_id"))
+    return both.distinct()
 
 
 def _natural_rates(bursts: DataFrame) -> tuple[int, dict[str, Column]]:

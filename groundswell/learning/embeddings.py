@@ -7,15 +7,13 @@ partial sums, so neither a popular topic nor a busy member is a hot spot, and no
 formed.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.records import has, is_yes
+from groundswell.learning.neighbours import close_pairs
 from groundswell.operators.answers import topic_listings
 from groundswell.operators.propagation import Links
 from groundswell.operators.ranking import top
@@ -24,8 +22,6 @@ from groundswell.storage import materialize
 
 DIMENSIONS = 32
 PASSES = 2
-MOST_TRENDS = 10_000
-SUBJECTS_AT_A_TIME = 256
 
 
 def embed_topics(
@@ -53,23 +49,14 @@ def embed_topics(
     return _as_directions(vectors, axes)
 
 
-def nearest_topics(embeddings: DataFrame, trends: DataFrame, size: int = 5) -> DataFrame:
-    """The `size` most similar of all topics for each of `trends`, and of `trends` for the others.
-
-    Both are exact. The trends' vectors go to every task, which keeps only its own best matches.
-    """
-    wanted = embeddings.join(trends, "topic", "left_semi").limit(MOST_TRENDS + 1).toArrow()
-    if len(wanted) > MOST_TRENDS:
-        raise ValueError(f"neighbours can be found for at most {MOST_TRENDS} trends at a time")
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for topics in map(pa.table, batches):
-            is_trend = pc.is_in(topics["topic"], wanted["topic"])
-            # One more than asked for, as a trend also finds itself.
-            yield from _best_matches(wanted, topics, size + 1)
-            yield from _best_matches(topics.filter(pc.invert(is_trend)), wanted, size)
-
-    pairs = embeddings.mapInArrow(search, "topic string, related string, cosine double")
+def nearest_topics(embeddings: DataFrame, size: int = 5) -> DataFrame:
+    """For each `topic`, the `size` most similar that `close_pairs` finds, as `related`."""
+    # One more than asked for, as a topic also finds itself.
+    queries = embeddings.selectExpr(
+        "topic AS query", "embedding AS vector", f"{size + 1} AS wanted"
+    )
+    items = embeddings.selectExpr("topic AS item", "embedding AS vector", "0D AS bonus")
+    pairs = close_pairs(queries, items).toDF("topic", "related", "cosine")
     return top(pairs.where("topic != related"), size, ["topic"], [F.desc("cosine"), "related"])
 
 
@@ -92,21 +79,3 @@ def _as_directions(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
         .withColumn("length", length)
         .selectExpr("node AS topic", f"{scaled} AS embedding")
     )
-
-
-def _best_matches(subjects: pa.Table, others: pa.Table, size: int) -> Iterator[pa.RecordBatch]:
-    """The subjects' best matches, then their second best, and so on; of equals, the least topic."""
-    if not (len(subjects) and len(others)):
-        return
-    (others,) = others.sort_by("topic").combine_chunks().to_batches()
-    for some in subjects.combine_chunks().to_batches(SUBJECTS_AT_A_TIME):
-        cosines, each = (_matrix(some) @ _matrix(others).T).round(9), np.arange(len(some))
-        for _ in range(min(size, len(others))):
-            best = cosines.argmax(axis=1)
-            found = [some["topic"], others["topic"].take(best), cosines[each, best]]
-            yield pa.record_batch(found, ["topic", "related", "cosine"])
-            cosines[each, best] = -np.inf
-
-
-def _matrix(topics: pa.RecordBatch) -> np.ndarray:
-    return topics["embedding"].flatten().to_numpy().reshape(len(topics), -1)

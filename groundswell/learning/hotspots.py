@@ -1,10 +1,13 @@
 """Weighted k-means on the sphere.
 
 Lloyd's iterations run over all points, in Spark. Their start decides how good the result is, so it
-is the best of several k-means++ runs on a grid summary of bounded size. MLlib's k-means would keep
-neither centres on the surface nor clusters from falling empty.
+comes from k-means|| (Bahmani et al., "Scalable K-Means++", 2012): a few passes over all points draw
+candidates by their share of the cost, and the centres are chosen among those. MLlib's k-means draws
+without the weights, and keeps neither centres on the surface nor clusters from falling empty.
 """
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +15,13 @@ from pyspark.sql import functions as F
 from groundswell.functions.geo import EARTH_RADIUS_KM, in_space
 from groundswell.storage import materialize
 
-SUMMARY_CELLS = 12_000
+DRAWING_PASSES = 5
+DRAWS_PER_CLUSTER = 3
 SEEDINGS = 4
 SEEDING_CANDIDATES = 8
-SUMMARY_ITERATIONS = 50
+SEEDING_ITERATIONS = 50
 SETTLED_KM = 5.0
 
-# From a millimetre to cubes of which fewer than `SUMMARY_CELLS` cover the globe.
-_CELL_SIDES_KM = [1e-6 * 8**n for n in range(9)] + [70.0, 300.0]
 _AXES = ("x", "y", "z")
 
 
@@ -30,10 +32,10 @@ def cluster_positions(rows: DataFrame, weight: str, clusters: int, seed: int = 0
     """
     point = (F.round(axis, 6) for axis in in_space(F.struct("lat", "lon")))
     points = materialize(rows.withColumns({**dict(zip(_AXES, point)), "weight": F.col(weight)}))
-    cells, weights = _summary(points)
+    spots, weights = _candidates(points, clusters, seed)
     centres = np.zeros((1, 3))
-    if len(cells):
-        centres = _settle(points, _best_start(cells, weights, min(clusters, len(cells)), seed))
+    if len(spots):
+        centres = _settle(points, _best_start(spots, weights, min(clusters, len(spots)), seed))
     x, y, z = centres.T
     lat, lon = np.degrees(np.arctan2(z, np.hypot(x, y))), np.degrees(np.arctan2(y, x))
     return points.withColumn("hotspot_no", _nearest(centres)["index"] + 1).select(
@@ -46,24 +48,32 @@ def cluster_positions(rows: DataFrame, weight: str, clusters: int, seed: int = 0
 
 def _nearest(centres: np.ndarray) -> Column:
     """A struct of the `squared` distance to the nearest centre and its `index`."""
-    options = (
-        f"struct(pow(x - {x}D, 2) + pow(y - {y}D, 2) + pow(z - {z}D, 2) AS squared, {n} AS index)"
-        for n, (x, y, z) in enumerate(centres.tolist())
-    )
-    return F.expr(f"array_min(array({', '.join(options)}))")
+    listed = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
+
+    def option(centre: Column, index: Column) -> Column:
+        squared = sum((F.col(axis) - centre[n]) ** 2 for n, axis in enumerate(_AXES))
+        return F.struct(squared.alias("squared"), index.alias("index"))
+
+    return F.array_min(F.transform(listed, option))
 
 
 def _weighted_mean() -> Column:
     return F.array(*(F.expr(f"sum({axis} * weight) / sum(weight)") for axis in _AXES)).alias("mean")
 
 
-def _summary(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and weight of each cell of the finest grid that has few enough occupied cells."""
-    grids = [F.array(*(F.floor(F.col(axis) / side) for axis in _AXES)) for side in _CELL_SIDES_KM]
-    occupied = points.agg(*(F.approx_count_distinct(F.xxhash64(g), 0.1) for g in grids)).first()
-    grid = next((g for g, cells in zip(grids, occupied) if cells <= SUMMARY_CELLS), grids[-1])
-    cells = sorted(points.groupBy(grid).agg(_weighted_mean(), F.sum("weight")).collect())
-    return np.array([cell[1] for cell in cells]), np.array([cell[2] for cell in cells], float)
+def _candidates(points: DataFrame, clusters: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Different positions, each with the weight of all the points that it is nearest to."""
+    positions = materialize(points.groupBy(*_AXES).agg(F.sum("weight").alias("weight")))
+    drawn = np.empty((0, len(_AXES)))
+    for number in range(DRAWING_PASSES):
+        cost = F.col("weight") * (_nearest(drawn)["squared"] if len(drawn) else 1)
+        noise = F.xxhash64(*_AXES, F.lit([seed, number]))
+        uniform = (F.shiftrightunsigned(noise, 12) + 0.5) / 2**52
+        costly = positions.withColumn("cost", cost).where("cost > 0")
+        chosen = costly.orderBy(-F.log(uniform) / F.col("cost")).limit(DRAWS_PER_CLUSTER * clusters)
+        drawn = np.vstack([drawn, *chosen.select(*_AXES).collect()])
+    weights = sorted(positions.groupBy(_nearest(drawn)["index"]).sum("weight").collect())
+    return drawn, np.array([weight for _, weight in weights], float)
 
 
 def _settle(points: DataFrame, centres: np.ndarray) -> np.ndarray:
@@ -90,36 +100,36 @@ def _on_surface(means: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
     return np.divide(means * EARTH_RADIUS_KM, length, out=otherwise.copy(), where=length > 0)
 
 
-def _squared_distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return sum((cells[:, None, axis] - centres[None, :, axis]) ** 2 for axis in range(3))
+def _squared_distances(spots: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return sum((spots[:, None, axis] - centres[None, :, axis]) ** 2 for axis in range(3))
 
 
-def _best_start(cells: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> np.ndarray:
+def _best_start(spots: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> np.ndarray:
     random = np.random.default_rng(seed)
-    seedings = (_seed(cells, weights, clusters, random) for _ in range(SEEDINGS))
-    starts = [_refine(cells, weights, centres) for centres in seedings]
-    return min(starts, key=lambda centres: weights @ _squared_distances(cells, centres).min(axis=1))
+    seedings = (_seed(spots, weights, clusters, random) for _ in range(SEEDINGS))
+    starts = [_refine(spots, weights, centres) for centres in seedings]
+    return min(starts, key=lambda centres: weights @ _squared_distances(spots, centres).min(axis=1))
 
 
 def _seed(
-    cells: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
+    spots: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
 ) -> np.ndarray:
-    """Greedy k-means++: draw a few cells by their share of the cost, and keep the most helpful."""
-    chosen, squared = [], np.full(len(cells), (2 * EARTH_RADIUS_KM) ** 2)
+    """Greedy k-means++: draw a few spots by their share of the cost, and keep the most helpful."""
+    chosen, squared = [], np.full(len(spots), (2 * EARTH_RADIUS_KM) ** 2)
     for _ in range(clusters):
         cost = weights * squared
-        drawn = random.choice(len(cells), SEEDING_CANDIDATES, p=cost / cost.sum())
-        after = np.minimum(squared[:, None], _squared_distances(cells, cells[drawn]))
+        drawn = random.choice(len(spots), SEEDING_CANDIDATES, p=cost / cost.sum())
+        after = np.minimum(squared[:, None], _squared_distances(spots, spots[drawn]))
         best = (weights @ after).argmin()
         chosen.append(drawn[best])
         squared = after[:, best]
-    return cells[chosen]
+    return spots[chosen]
 
 
-def _refine(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(SUMMARY_ITERATIONS):
-        nearest = _squared_distances(cells, centres).argmin(axis=1)
-        sums = [np.bincount(nearest, axis * weights, len(centres)) for axis in cells.T]
+def _refine(spots: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    for _ in range(SEEDING_ITERATIONS):
+        nearest = _squared_distances(spots, centres).argmin(axis=1)
+        sums = [np.bincount(nearest, axis * weights, len(centres)) for axis in spots.T]
         before, centres = centres, _on_surface(np.column_stack(sums), centres)
         if np.array_equal(before, centres):
             break

@@ -1,103 +1,82 @@
 """Recommending groups to members.
 
-The model has sparse factors with topics between them. A group is described by the topics that it
-lists most often. A member is a mix of a few interests, the topics most common among their groups.
-An interest has a few favourites, the groups that members with that interest also answer. Popularity
-adds a little to every group's affinity, so that each member can be served.
-
-Under this model the best groups are found exactly, without pairing members with all groups: any
-group that is not a favourite has its popularity as affinity, and is reached in that order.
+Implicit ALS (Hu, Koren and Volinsky, 2008) learns a direction for every member and group from all
+memberships. A group's affinity for a member is the cosine of the two, weighted, plus the logarithm
+of its members. Not all pairs are scored: a member's candidates are the groups that lie near, and
+enough of the most popular ones that each member can be served.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.functions.records import each_topic, has, is_yes
+from groundswell.functions.records import has, is_yes
+from groundswell.learning.neighbours import close_pairs, dot
 from groundswell.operators.ranking import top, with_overall_place
-from groundswell.operators.skew import lookup, with_group_size
+from groundswell.operators.skew import lookup
+from groundswell.session import tasks_for
 from groundswell.storage import materialize
 
-TOPICS_PER_GROUP = 20
-INTERESTS_PER_MEMBER = 6
-FAVOURITES_PER_INTEREST = 10
-# An interest with few votes is trusted less, as if this many more had gone elsewhere.
-PRIOR_VOTES = 30.0
-POPULARITY_WEIGHT = 0.1
+FACTORISATION = {"rank": 16, "maxIter": 6, "regParam": 1.0, "alpha": 5.0, "seed": 0}
+COSINE_WEIGHT = 5.0
 
 
 def recommend(answers: DataFrame, size: int = 5) -> DataFrame:
     """For each member with a yes, the `size` groups of highest `affinity` that are new to them."""
     answers = answers.where(is_yes() & has("member_id", "group_id"))
     joined = materialize(answers.select("member_id", "group_id").distinct())
-    joined = materialize(with_group_size(joined, "member_id", "own_groups", spread_by="group_id"))
-    listings = materialize(_descriptions(answers))
-    groups = joined.groupBy("group_id").agg(F.count("*").alias("members"))
-    popularity = F.col("members") * POPULARITY_WEIGHT / max(joined.count(), 1)
-    groups = materialize(groups.withColumn("popularity", popularity))
-
-    interests = materialize(_interests(joined, listings))
-    favourites = _favourites(joined, listings, interests).join(groups, "group_id")
-    by_interest = lookup(interests, favourites, ["topic"], spread_by="member_id").selectExpr(
-        "member_id", "group_id", "popularity", "weight * share AS liking"
+    if joined.isEmpty():
+        return joined.selectExpr("member_id", "1 AS place", "group_id", "0D AS affinity")
+    members, groups = _with_vectors(joined)
+    queries = members.selectExpr("member_id AS query", "vector", f"count + {size} AS wanted")
+    near = close_pairs(
+        queries, groups.selectExpr("group_id AS item", "vector", "ln(count) AS bonus")
     )
     affinities = (
-        by_interest.unionByName(_most_popular(joined, groups, size))
+        near.toDF("member_id", "group_id", "affinity")
+        .union(_most_popular(members, groups, size))
         .groupBy("member_id", "group_id")
-        .agg(F.round(F.sum("liking") + F.max("popularity"), 12).alias("affinity"))
+        .agg(F.round(F.max("affinity"), 6).alias("affinity"))
         .join(joined, ["member_id", "group_id"], "left_anti")
     )
     return top(affinities, size, ["member_id"], [F.desc("affinity"), "group_id"])
 
 
-def _descriptions(answers: DataFrame) -> DataFrame:
-    """Of a fixed length, so a crowded group with ever new topics costs no more per member."""
-    mentions = answers.select("group_id", each_topic()).groupBy("group_id", "topic").count()
-    usual = top(mentions, TOPICS_PER_GROUP, ["group_id"], [F.desc("count"), "topic"])
-    return usual.select("group_id", "topic")
+def _with_vectors(joined: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members and groups with their `count` of memberships, `place` by that, and `vector`.
 
-
-def _interests(joined: DataFrame, listings: DataFrame) -> DataFrame:
-    """Of equally frequent topics the more widely listed wins, as more is known about it."""
-    listings = with_group_size(listings, "topic", "listers", spread_by="group_id")
-    counts = (
-        lookup(joined, listings, ["group_id"], spread_by="member_id")
-        .groupBy("member_id", "topic", "listers")
-        .agg(F.count("*").alias("mentions"))
+    ALS wants small integers for ids, so the places stand in for them.
+    """
+    members, groups = (
+        materialize(with_overall_place(joined.groupBy(name).count(), "count", name))
+        for name in ("member_id", "group_id")
     )
-    order = [F.desc("mentions"), F.desc("listers"), "topic"]
-    weight = F.col("mentions") / F.sum("mentions").over(Window.partitionBy("member_id"))
-    strongest = top(counts, INTERESTS_PER_MEMBER, ["member_id"], order)
-    return strongest.select("member_id", "topic", "mentions", weight.alias("weight"))
+    pairs = lookup(
+        joined, members.selectExpr("member_id", "place AS user"), ["member_id"], "group_id"
+    )
+    pairs = lookup(pairs, groups.selectExpr("group_id", "place AS item"), ["group_id"], "member_id")
+    blocks = tasks_for(joined.sparkSession, joined.count())
+    learner = ALS(implicitPrefs=True, **FACTORISATION).setNumBlocks(blocks)
+    model = learner.fit(pairs.withColumn("rating", F.lit(1.0)))
 
+    def scaled(rows: DataFrame, factors: DataFrame, length: float) -> DataFrame:
+        factors = factors.selectExpr("id AS place", "CAST(features AS array<double>) AS vector")
+        sized = factors.withColumn("norm", F.sqrt(dot("vector", "vector")))
+        vector = F.transform("vector", lambda x: F.zeroifnull(F.try_divide(x * length, "norm")))
+        return materialize(rows.join(sized.select("place", vector.alias("vector")), "place"))
 
-def _favourites(joined: DataFrame, listings: DataFrame, interests: DataFrame) -> DataFrame:
-    """A member votes for a group with the interests that their other groups show."""
-    votes = materialize(
-        lookup(joined.where("own_groups > 1"), interests, ["member_id"], spread_by="group_id")
-        .groupBy("topic", "group_id")
-        .agg(
-            F.expr("sum(mentions / (own_groups - 1)) AS if_unlisted"),
-            F.expr("sum((mentions - 1) / (own_groups - 1)) AS if_listed"),
-        )
-        .join(listings.withColumn("is_listed", F.lit(True)), ["topic", "group_id"], "left")
-        .selectExpr("topic", "group_id", "if(is_listed, if_listed, if_unlisted) AS votes")
-        .where("votes > 0")
-    )
-    totals = votes.groupBy("topic").agg((F.sum("votes") + PRIOR_VOTES).alias("total"))
-    order = [F.round("votes", 9).desc(), "group_id"]
-    best = top(votes, FAVOURITES_PER_INTEREST, ["topic"], order)
-    return best.join(totals, "topic").selectExpr("topic", "group_id", "votes / total AS share")
+    return scaled(members, model.userFactors, COSINE_WEIGHT), scaled(groups, model.itemFactors, 1.0)
 
 
-def _most_popular(joined: DataFrame, groups: DataFrame, size: int) -> DataFrame:
+def _most_popular(members: DataFrame, groups: DataFrame, size: int) -> DataFrame:
     """For each member, enough of the most popular groups that `size` of them must be new.
 
     The ranking is read in pages that grow with its depth, so that even a member of nearly all
     groups needs neither many pages nor long ones.
     """
-    ranked = with_overall_place(groups, "members", "group_id")
-    paged = ranked.select("group_id", "popularity", F.ceil(F.sqrt("place")).alias("page"))
-    pages = F.sequence(F.lit(1), F.ceil(F.sqrt(F.col("own_groups") + size)))
-    wanted = joined.drop("group_id").distinct().withColumn("page", F.explode(pages))
-    offered = lookup(wanted, paged, ["page"], spread_by="member_id")
-    return offered.selectExpr("member_id", "group_id", "popularity", "0D AS liking")
+    paged = groups.selectExpr(
+        "group_id", "vector AS own", "ln(count) AS bonus", "ceil(sqrt(place)) AS page"
+    )
+    pages = F.sequence(F.lit(1), F.ceil(F.sqrt(F.col("count") + size)))
+    offered = lookup(members.withColumn("page", F.explode(pages)), paged, ["page"], "member_id")
+    return offered.select("member_id", "group_id", dot("vector", "own") + F.col("bonus"))

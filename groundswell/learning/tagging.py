@@ -1,42 +1,64 @@
 """Suggesting topics from the words of an event's name.
 
-The model is sparse: each word is evidence for the few topics that it most often goes with. Every
-name also holds the empty word, whose topics are the commonest overall.
+Every topic has a prior: its share of all events. A word adds evidence for each topic that it goes
+with more often than the prior and chance explain. A word that is common in all kinds of events
+thus says nothing, which keeps the model sparse without dropping anything that it has learned.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.operators.ranking import top
 from groundswell.operators.skew import lookup
+from groundswell.storage import materialize
 
-TOPICS_PER_WORD = 10
 # A rare word is trusted less, as if it had been seen this many more times without the topic.
 PRIOR_EVENTS = 3
+# Chance explains a count up to so many standard deviations above the expected one.
+CHANCE_DEVIATIONS = 2
 
 
-def learn_word_topics(events: DataFrame) -> DataFrame:
-    """From `event_name` and the list `topics`, each `word`'s `evidence` for a `topic`.
+class TopicModel(NamedTuple):
+    """Both kinds of evidence are squared chances, so one telling word outweighs several vague."""
 
-    Evidence is the squared chance of the topic, so one telling word outweighs several vague ones.
-    """
+    priors: DataFrame
+    word_topics: DataFrame
+
+
+def learn_topic_model(events: DataFrame) -> TopicModel:
+    """From `event_name` and the list `topics`."""
+    shares = events.select(F.explode("topics").alias("topic")).groupBy("topic")
+    priors = materialize(shares.agg((F.count("*") / max(events.count(), 1)).alias("share")))
     words = events.select("topics", _each_word())
-    seen = words.groupBy("word").agg((F.count("*") + PRIOR_EVENTS).alias("seen"))
     together = words.select("word", F.explode("topics").alias("topic")).groupBy("word", "topic")
-    likeliest = top(together.count(), TOPICS_PER_WORD, ["word"], [F.desc("count"), "topic"])
-    return likeliest.join(seen, "word").selectExpr("word", "topic", "pow(count / seen, 2) evidence")
+    seen = words.groupBy("word").agg(F.count("*").alias("seen"))
+    counted = lookup(lookup(together.count(), seen, ["word"], "topic"), priors, ["topic"], "word")
+    expected = F.col("seen") * F.col("share")
+    # Among the many topics that meet a common word, some must do so a few times by chance alone.
+    explained = expected + CHANCE_DEVIATIONS * F.sqrt(expected) + F.log10("seen")
+    excess = (F.col("count") - explained) / (F.col("seen") + PRIOR_EVENTS)
+    evidence = counted.where(excess > 0).select("word", "topic", (excess**2).alias("evidence"))
+    return TopicModel(priors.selectExpr("topic", "share * share AS prior"), evidence)
+
 
+def suggest_topics(events: DataFrame, model: TopicModel, size: int = 3) -> DataFrame:
+    """For each `event_id`, the `size` topics with the most evidence, given its `event_name`.
 
-def suggest_topics(events: DataFrame, word_topics: DataFrame, size: int = 3) -> DataFrame:
-    """For each `event_id`, the `size` topics with the most evidence in its `event_name`."""
-    if size > TOPICS_PER_WORD:
-        raise ValueError(f"the model can promise at most {TOPICS_PER_WORD} suggestions")
-    evidence = (
-        lookup(events.select("event_id", _each_word()), word_topics, ["word"], "event_id")
+    A topic that no word speaks for can win only by its prior, so the `size` greatest suffice. They
+    are offered through the empty word, which every name has.
+    """
+    likeliest = model.priors.orderBy(F.desc("prior"), "topic").limit(size)
+    offers = model.word_topics.union(likeliest.selectExpr("''", "topic", "0D"))
+    sums = (
+        lookup(events.select("event_id", _each_word()), offers, ["word"], "event_id")
         .groupBy("event_id", "topic")
-        .agg(F.round(F.sum("evidence"), 12).alias("evidence"))
+        .agg(F.sum("evidence").alias("evidence"))
     )
-    return top(evidence, size, ["event_id"], [F.desc("evidence"), "topic"]).drop("evidence")
+    order = [F.round(F.col("evidence") + F.col("prior"), 12).desc(), "topic"]
+    best = top(lookup(sums, model.priors, ["topic"], "event_id"), size, ["event_id"], order)
+    return best.select("event_id", "place", "topic")
 
 
 def _each_word() -> Column:

@@ -12,7 +12,7 @@ from groundswell.functions.records import (
     topic_set,
 )
 from groundswell.learning.embeddings import embed_topics, nearest_topics
-from groundswell.learning.tagging import learn_word_topics, suggest_topics
+from groundswell.learning.tagging import learn_topic_model, suggest_topics
 from groundswell.sources.tables import load_answers
 from groundswell.storage import materialize
 
@@ -34,29 +34,27 @@ def suggest_missing_topics(spark: SparkSession, data_dir: str, size: int = 3) ->
         .withColumn("has_topics", F.expr("coalesce(array_size(topics) > 0, false)"))
         .withColumn("is_test", F.expr("has_topics AND group_id % 5 <=> 0"))
     )
-    word_topics = learn_word_topics(events.where("has_topics AND NOT is_test"))
+    model = learn_topic_model(events.where("has_topics AND NOT is_test"))
     asked = events.where("is_test OR NOT has_topics")
-    suggestions = suggest_topics(asked, word_topics, size)
+    suggestions = suggest_topics(asked, model, size)
     return suggestions.join(asked.select("event_id", "is_test"), "event_id")
 
 
-def topic_embeddings(spark: SparkSession, data_dir: str, trends: int = 2000) -> DataFrame:
+def topic_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a vector for every topic, and name five related topics beside it.
 
-    One row per topic that a group lists. Vectors have length 1, so a dot product is a cosine. The
-    `trends` most answered topics get the nearest of all topics, and the others the nearest trends.
+    One row per topic that a group lists. Vectors have length 1, so a dot product is a cosine. Any
+    topic can be related to any other; the search is approximate, and may pass over a nearer one.
     """
     answers = load_answers(spark, data_dir)
     embeddings = materialize(embed_topics(answers))
-    counts = materialize(
+    counts = (
         answers.select("response", each_topic())
         .groupBy("topic")
         .agg(F.count_if(is_yes()).alias("yes_rows"))
     )
     in_order = F.sort_array(F.collect_list(F.struct("place", "related")))["related"]
-    related = (
-        nearest_topics(embeddings, counts.orderBy(F.desc("yes_rows"), "topic").limit(trends))
-        .groupBy("topic")
-        .agg(joined(in_order).alias("related_topics"))
+    related = nearest_topics(embeddings).groupBy("topic").agg(
+        joined(in_order).alias("related_topics")
     )
     return counts.join(embeddings, "topic").join(related, "topic", "left")

@@ -8,6 +8,8 @@ import pandas as pd
 import pytest
 
 from groundswell.functions.geo import EARTH_RADIUS_KM
+from groundswell.learning.neighbours import BUCKET_ITEMS
+from groundswell.learning.tagging import learn_topic_model, suggest_topics
 from groundswell.plans.audience.groups import recommend_groups
 from groundswell.plans.events.models import (
     detect_coordinated_boosts,
@@ -116,6 +118,22 @@ def test_cancel_chances_rank_held_out_rsvps(result):
     assert area >= 0.65
 
 
+def test_a_cancel_chance_reads_nothing_later_than_its_yes(spark, tmp_path_factory):
+    random = Random(6)
+    rows = [answer(n, random.randrange(3_600_000), group_id=n % 4) for n in range(400)]
+    rows += [row | {"response": "no", "mtime": row["mtime"] + 1} for row in rows[::4] + rows[1::9]]
+    held_out = answer(1000, 3_700_000, group_id=1)
+    later = [answer(2000 + n, 3_700_001, response="no", rsvp_id=1000 + n) for n in range(50)]
+    later.append(answer(3000, 3_700_002, rsvp_id=1000, guests=5, group_id=0))
+    before, after = (
+        predict_cancellations(spark, write_tables(tmp_path_factory.mktemp("chance"), rsvps=table))
+        .where("rsvp_id = 1000")
+        .first()
+        for table in ([*rows, held_out], [*rows, held_out, *later])
+    )
+    assert after.cancelled and after.cancel_chance == pytest.approx(before.cancel_chance)
+
+
 def memberships(data_dir):
     """The groups of each member, before and in the last half hour."""
     seen, later = defaultdict(set), defaultdict(set)
@@ -228,6 +246,22 @@ def test_suggestions_beat_the_commonest_topics(result, data_dir):
     assert hits >= 2 * baseline
 
 
+def test_a_topic_that_is_far_down_for_every_word_can_win(spark):
+    words = [f"word{n}" for n in range(6)]
+    known = [
+        (word, [f"{word} {n}" for n in range(12)] + ["shared"] * (copy < 14))
+        for word in words
+        for copy in range(20)
+    ]
+    model = learn_topic_model(
+        spark.createDataFrame(known + [("", ["usual"])] * 400, ["event_name", "topics"])
+    )
+    asked = spark.createDataFrame(
+        [(1, " ".join(words)), (2, "unknown")], ["event_id", "event_name"]
+    )
+    assert sorted(suggest_topics(asked, model, 1).collect()) == [(1, 1, "shared"), (2, 1, "usual")]
+
+
 @runs(topic_embeddings)
 def test_every_listed_topic_has_a_vector(result, data_dir):
     listed = "SELECT DISTINCT unnest(topic_set) AS topic FROM answers WHERE group_id IS NOT NULL"
@@ -242,21 +276,35 @@ def test_every_answered_event_is_judged(result, data_dir):
     assert all(0 <= row["suspect_score"] <= row["added_score"] for row in result)
 
 
-@pytest.mark.parametrize("trends", [100, 60])
-def test_embeddings_relate_topics_that_only_members_connect(spark, tmp_path, trends):
+@runs(topic_embeddings, on=["large"])
+def test_related_topics_are_nearly_all_the_nearest(result):
+    vectors = np.array([row["embedding"] for row in result])
+    cosines, place = vectors @ vectors.T, {row["topic"]: n for n, row in enumerate(result)}
+    np.fill_diagonal(cosines, -2)
+    fifth_best = np.sort(cosines)[:, -5]
+    named = [row["related_topics"].split("|") for row in result]
+    hits = [
+        cosines[own, place[other]] >= fifth_best[own] - 1e-8
+        for own, others in enumerate(named)
+        for other in others
+        if len(others) == 5
+    ]
+    assert len(hits) > 4 * len(result) > 4 * BUCKET_ITEMS and np.mean(hits) >= 0.95
+
+
+def test_embeddings_relate_topics_that_only_members_connect(spark, tmp_path):
     random, rows = Random(3), []
     for member_id in range(400):
         for own_no in random.sample(range(20), 4):
             group_id = member_id % 5 * 100 + own_no
             topics = [f"theme {member_id % 5} topic {own_no}"]
             rows.append(answer(len(rows), 0, member_id=member_id, group_id=group_id, topics=topics))
-    topics = rows_of(topic_embeddings(spark, write_tables(tmp_path, rsvps=rows), trends))
-    topics.sort(key=lambda row: (-row["yes_rows"], row["topic"]))
+    topics = rows_of(topic_embeddings(spark, write_tables(tmp_path, rsvps=rows)))
     vectors = np.array([row["embedding"] for row in topics])
     assert len(topics) == 100 and np.allclose(np.linalg.norm(vectors, axis=1), 1)
     same_theme = 0
     for own, (row, cosines) in enumerate(zip(topics, vectors @ vectors.T)):
-        ranked = np.argsort(-(cosines if own < trends else cosines[:trends]))
+        ranked = np.argsort(-cosines)
         nearest = [topics[index]["topic"] for index in ranked if index != own][:5]
         assert row["related_topics"].split("|") == nearest
         same_theme += sum(other[:7] == row["topic"][:7] for other in nearest)
@@ -286,3 +334,23 @@ def test_staged_bursts_are_flagged_and_natural_ones_are_not(spark, tmp_path):
         "ring a": ("lockstep", 7.5),
         "ring b": ("lockstep", 7.5),
     }
+
+
+def test_rings_are_found_although_their_accounts_also_behave(spark, tmp_path):
+    # The accounts are made up for the test.
+    random = Random(5)
+    crowds = {
+        f"natural {n}": random.sample(range(3000), random.choice([1, 3, 25])) for n in range(300)
+    }
+    ordinary = list(crowds.values())
+    for ring in range(10):
+        accounts = range(5000 + 15 * ring, 5015 + 15 * ring)
+        for member_id in accounts:
+            for crowd in random.sample(ordinary, 10):
+                crowd.append(member_id)
+        crowds |= {f"staged {ring} {n}": accounts for n in range(2)}
+    visits = [(n, event_id, m) for n, (event_id, crowd) in enumerate(crowds.items()) for m in crowd]
+    rows = [answer(i, n % 60 * 60_000, e, member_id=m) for i, (n, e, m) in enumerate(visits)]
+    boosts = detect_coordinated_boosts(spark, write_tables(tmp_path, rsvps=rows))
+    flagged = {row.event_id for row in boosts.where("is_flagged").collect()}
+    assert flagged == {event_id for event_id in crowds if event_id.startswith("staged")}
