@@ -1,16 +1,17 @@
 """Consumers' positions in the message log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundswell.functions.records import has
 from groundswell.functions.times import HOUR_MS
 from groundswell.operators.ordered import with_previous, with_running_total
-from groundswell.operators.skew import fits_broadcast, lookup, tiled_join
+from groundswell.operators.skew import lookup
 from groundswell.schema import STORED_OFFSETS
 from groundswell.storage import materialize
 
 _READER = ["consumer_name", "partition_no"]
+_PENDING = "struct<pending_messages: bigint, oldest_pending: timestamp>"
 
 
 def positions(stored_offsets: DataFrame) -> DataFrame:
@@ -36,11 +37,12 @@ def lag(messages: DataFrame, stored_offsets: DataFrame) -> DataFrame:
 
     Without a position, the whole partition is pending. The log is not copied per consumer: it is
     counted in the stretches between a partition's positions, which are pending whole or not at all.
+    The only product is the report itself, which has a line for each consumer and partition.
     """
     stored = positions(stored_offsets).drop("stored_at")
     marks = stored.groupBy("partition_no").agg(F.collect_set("stored_offset").alias("marks"))
     mark_before = F.expr("array_max(filter(marks, mark -> mark < offset_no)) AS mark_before")
-    stretches = (
+    stretches = materialize(
         lookup(messages, marks, ["partition_no"], spread_by="offset_no", how="left")
         .groupBy("partition_no", mark_before)
         .agg(
@@ -49,18 +51,21 @@ def lag(messages: DataFrame, stored_offsets: DataFrame) -> DataFrame:
             F.min("arrived_at").alias("oldest"),
         )
     )
-    consumers = stored_offsets.select("consumer_name").distinct()
-    is_pending = F.expr("stored_offset IS NULL OR end > stored_offset")
-    return (
-        _for_each_consumer(stretches, consumers)
-        .join(stored, ["consumer_name", "partition_no"], "left")
-        .groupBy("consumer_name", "partition_no", "stored_offset")
-        .agg(
-            F.max("end").alias("last_offset"),
-            F.sum(F.when(is_pending, F.col("size")).otherwise(0)).alias("pending_messages"),
-            F.min(F.when(is_pending, F.col("oldest"))).alias("oldest_pending"),
-        )
+    from_the_end = Window.partitionBy("partition_no").orderBy(F.desc_nulls_last("mark_before"))
+    after = F.struct(
+        F.zeroifnull(F.sum("size").over(from_the_end)), F.min("oldest").over(from_the_end)
     )
+    behind = (
+        stored.withColumn("mark_before", F.col("stored_offset"))
+        .unionByName(stretches, allowMissingColumns=True)
+        .select(*stored.columns, after.cast(_PENDING).alias("after"))
+        .where(has("consumer_name"))
+    )
+    whole = F.struct(F.sum("size"), F.min("oldest")).cast(_PENDING).alias("whole")
+    partitions = stretches.groupBy("partition_no").agg(F.max("end").alias("last_offset"), whole)
+    lines = stored_offsets.select("consumer_name").distinct().crossJoin(partitions)
+    report = lines.join(behind, _READER, "left").withColumn("pending", F.coalesce("after", "whole"))
+    return report.select(*_READER, "stored_offset", "last_offset", "pending.*")
 
 
 def rewinds(messages: DataFrame, stored_offsets: DataFrame) -> DataFrame:
@@ -107,13 +112,3 @@ def advance(stored_offsets: DataFrame, handled: DataFrame, consumer: str) -> Dat
         .withColumns({"consumer_name": F.lit(consumer), "stored_at": stored_at})
     )
     return stored_offsets.unionByName(reached.select(*STORED_OFFSETS.names))
-
-
-def _for_each_consumer(rows: DataFrame, consumers: DataFrame) -> DataFrame:
-    """Repeat a partition's few rows for every consumer, as the report has a line for each pair."""
-    if fits_broadcast(consumers):
-        everyone = consumers.agg(F.collect_list("consumer_name")).scalar()
-        listed = rows.withColumn("consumer_name", everyone)
-        return listed.withColumn("consumer_name", F.explode("consumer_name"))
-    sides = (materialize(side.withColumn("log", F.lit(0))) for side in (rows, consumers))
-    return tiled_join(*sides, "log", "partition_no", "consumer_name").drop("log")

@@ -54,25 +54,38 @@ def overlapping_pairs(
 def neighbour_counts(memberships: DataFrame) -> DataFrame:
     """For each set, the `neighbour_count` of other sets that share an element with it.
 
-    The sets met through a set's most common element are counted by that element's frequency. Only
-    its other elements are followed, to find neighbours beyond those.
+    Sets with the same elements are counted once, by the least of them. The sets met through its
+    most common element are counted by that element's frequency. Only its other elements are
+    followed, to find neighbours beyond those.
     """
-    ranked = _with_element_rank(memberships)
+    digests = (F.bit_xor(F.xxhash64(F.lit(seed), "element")) for seed in range(2))
+    kinds = materialize(memberships.groupBy("set_id").agg(F.struct(*digests).alias("kind")))
+    leaders = materialize(
+        kinds.groupBy("kind").agg(F.min("set_id").alias("set_id"), F.count("*").alias("copies"))
+    )
+    members = materialize(lookup(memberships, leaders.drop("kind"), ["set_id"], "element"))
+    frequencies = members.groupBy("element").agg(F.sum("copies").alias("frequency"))
     commonest = (
-        ranked.groupBy("set_id")
+        lookup(members, frequencies, ["element"], spread_by="set_id")
+        .groupBy("set_id")
         .agg(F.expr("max(struct(frequency, element)) AS most"))
         .selectExpr("set_id", "most.element AS main", "most.frequency - 1 AS count")
     )
-    others = lookup(memberships, commonest.drop("count"), ["set_id"], spread_by="element")
-    neighbours = memberships.selectExpr("set_id AS neighbour", "element")
+    others = lookup(
+        members.drop("copies"), commonest.drop("count"), ["set_id"], spread_by="element"
+    )
+    neighbours = members.withColumnRenamed("set_id", "neighbour")
     beyond = (
         tiled_join(others.where("element != main"), neighbours, "element", "set_id", "neighbour")
-        .selectExpr("set_id", "neighbour", "main AS element")
+        .selectExpr("set_id", "neighbour", "copies", "main AS element")
         .distinct()
         .join(neighbours, ["neighbour", "element"], "left_anti")
     )
-    counts = commonest.drop("main").union(beyond.selectExpr("set_id", "1L"))
-    return counts.groupBy("set_id").agg(F.sum("count").alias("neighbour_count"))
+    parts = commonest.drop("main").union(beyond.select("set_id", "copies"))
+    counts = parts.groupBy("set_id").agg(F.sum("count").alias("neighbour_count"))
+    return lookup(kinds, leaders.join(counts, "set_id").drop("set_id"), ["kind"], "set_id").select(
+        "set_id", "neighbour_count"
+    )
 
 
 def _with_element_rank(memberships: DataFrame) -> DataFrame:
@@ -109,10 +122,9 @@ def _with_ignored_elements(candidates: DataFrame, members: DataFrame) -> DataFra
     """Complete `shared` by looking up the earlier set's ignored elements in the other set."""
     pair = ["set_a", "set_b", "size_a", "size_b"]
     ignored = members.where("rank > cutoff").selectExpr("set_id AS earlier", "element")
-    hits = (
-        candidates.join(ignored, "earlier")
-        .withColumn("set_id", F.expr("if(earlier = set_a, set_b, set_a)"))
-        .join(members.select("set_id", "element"), ["set_id", "element"], "left_semi")
+    asked = candidates.withColumn("set_id", F.expr("if(earlier = set_a, set_b, set_a)"))
+    hits = tiled_join(asked, ignored, "earlier", "set_id", "element").join(
+        members.select("set_id", "element"), ["set_id", "element"], "left_semi"
     )
     counts = candidates.select(*pair, "shared").union(hits.selectExpr(*pair, "1L"))
     return counts.groupBy(*pair).agg(F.sum("shared").alias("shared"))
