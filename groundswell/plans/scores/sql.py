@@ -222,3 +222,23 @@ fits AS (
 SELECT topic, yes_rows, first(alpha ORDER BY error, alpha) AS alpha_percent,
        min(error) AS best_error, min(error) FILTER (alpha = 50) AS default_error
 FROM fits GROUP BY ALL"""
+
+BOARD_DEMAND = f"""{_HISTORY},
+candidates AS (
+    SELECT *, (SELECT coalesce(sum(b.yes_rows), 0) FROM batches b
+               WHERE b.event_id = s.event_id AND b.batch_no - s.batch_no BETWEEN 1 AND 6) AS demand
+    FROM scores s WHERE isfinite(score)
+),
+boards AS (
+    FROM (SELECT batch_no, event_id, demand,
+                 unnest(['score', 'batch_rows', 'rows_so_far', 'demand']) AS ranked_by,
+                 unnest([{nine_digits("score")}, yes_rows, yes_count, demand]) AS measure
+          FROM candidates)
+    QUALIFY row_number() OVER (PARTITION BY batch_no, ranked_by
+                               ORDER BY measure DESC, event_id) <= 10
+)
+SELECT batch_no, b.ranked_by, count(*) AS event_count, sum(b.demand)::BIGINT AS demand_rows,
+       count(ideal.demand) AS hits
+FROM boards b LEFT JOIN (FROM boards WHERE ranked_by = 'demand' AND demand > 0) ideal
+    USING (batch_no, event_id)
+GROUP BY ALL"""

@@ -7,11 +7,12 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from groundswell.functions.decay import DEFAULT_RULE, ScoreRule
+from groundswell.functions.decay import DEFAULT_RULE, ScoreRule, is_finite, ranking_value
 from groundswell.functions.records import each_topic, is_scorable, is_yes
 from groundswell.functions.times import MINUTE_MS, arrival_slot, floor_div, slot_start
+from groundswell.operators.ranking import top
 from groundswell.operators.recurrence import with_recurrences
-from groundswell.operators.scoring import gap, roll_up, score_history, score_terms
+from groundswell.operators.scoring import event_history, gap, roll_up, score_history, score_terms
 from groundswell.sources.tables import load_answers
 from groundswell.storage import materialize
 
@@ -108,6 +109,49 @@ def score_state_growth(spark: SparkSession, data_dir: str, kept_minutes: int = 5
     return minutes.where("active_events > 0").drop("minute_no")
 
 
+def trend_board_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    size: int = 10,
+    horizon_batches: int = 6,
+    rule: ScoreRule = DEFAULT_RULE,
+) -> DataFrame:
+    """Compare how well the top events by score and by plain counts foretell the next minute.
+
+    An event's demand is its yes answers in the following `horizon_batches`. Each batch gets four
+    boards, `ranked_by` 'score', 'batch_rows', 'rows_so_far' and, as the ideal, 'demand'. One row
+    per board, with its summed demand, and its `hits`: the events in demand that the ideal has too.
+    """
+    ahead = event_history().rangeBetween(1, horizon_batches)
+    rollup = roll_up(load_answers(spark, data_dir), rule=rule)
+    history = score_history(
+        rollup.withColumn("demand", F.zeroifnull(F.sum("yes_rows").over(ahead))), rule
+    )
+    measures = {
+        "score": ranking_value(F.col("score")),
+        "batch_rows": F.col("yes_rows"),
+        "rows_so_far": F.col("yes_count"),
+        "demand": F.col("demand"),
+    }
+    each = F.explode(F.map_from_arrays(F.lit(list(measures)), F.array(*measures.values())))
+    entries = history.where(is_finite(F.col("score"))).select(
+        "batch_no", "event_id", "demand", each.alias("ranked_by", "measure")
+    )
+    boards = top(entries, size, ["batch_no", "ranked_by"], [F.desc("measure"), "event_id"])
+    is_ideal = F.bool_or(F.col("ranked_by") == "demand").over(
+        Window.partitionBy("batch_no", "event_id")
+    )
+    return (
+        boards.withColumn("is_hit", is_ideal & (F.col("demand") > 0))
+        .groupBy("batch_no", "ranked_by")
+        .agg(
+            F.count("*").alias("event_count"),
+            F.sum("demand").alias("demand_rows"),
+            F.count_if("is_hit").alias("hits"),
+        )
+    )
+
+
 def late_batch_audit(
     spark: SparkSession, data_dir: str, rule: ScoreRule = DEFAULT_RULE
 ) -> DataFrame:

@@ -58,6 +58,7 @@ STATEMENTS = {
     tuning.decay_setting_sweep: scores_sql.SCORES_BY_SETTING,
     tuning.batch_length_sweep: scores_sql.SCORES_BY_BATCH_LENGTH,
     tuning.score_state_growth: scores_sql.STATE_SIZES,
+    tuning.trend_board_backtest: scores_sql.BOARD_DEMAND,
     tuning.late_batch_audit: scores_sql.LATE_BATCHES,
     tuning.fit_smoothing_factor: scores_sql.BEST_SMOOTHING_FACTORS,
     movement.trending_spells: topics_sql.TRENDING_SPELLS,
