@@ -18,10 +18,22 @@ from groundswell.operators.answers import archive_records, to_answers
 from groundswell.operators.decoding import decode_avro
 from groundswell.plans.scores.history import trend_scores_backfill
 from groundswell.session import build_session
+from groundswell.sinks.console import print_rows
 from groundswell.sinks.tables import VersionedTable
 from groundswell.sources.broker import Broker
-from groundswell.sources.tables import read_folder, stream_folder, stream_text
-from groundswell.streaming import archive, attendance, boards, frequent, producer, scoring, windows
+from groundswell.sources.tables import read_folder, stream_folder, stream_numbered_lines
+from groundswell.streaming import (
+    archive,
+    attendance,
+    boards,
+    frequent,
+    pacing,
+    producer,
+    scoring,
+    tailing,
+    windows,
+)
+from groundswell.streaming.connections import GAP_WAIT_MS
 from groundswell.streaming.job import OutputFolder, StreamJob
 
 # The streams that `follow` runs over archive rows, each with the folders that it writes.
@@ -66,7 +78,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 def score(spark: SparkSession, args: Namespace) -> None:
     """Keep a trend score per event from the message log, and append it after every batch."""
     with _job(spark, args) as job:
-        _start_scorer(args, _messages(spark, args), job)
+        _start_scorer(args, _messages(args, job), job)
         _run(args, job)
 
 
@@ -81,16 +93,33 @@ def trends(spark: SparkSession, args: Namespace) -> None:
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Print the scores of the events that each trigger touches."""
     with _job(spark, args) as job:
-        scores = scoring.score_each_trigger(_messages(spark, args), args.output, job, _rule(args))
-        job.show(scores.follow())
+        scoring.score_each_trigger(_messages(args, job), args.output, job, _rule(args))
+        _run(args, job)
+
+
+def tail(spark: SparkSession, args: Namespace) -> None:
+    """Print and store every record that comes after the log's latest offsets."""
+    with _job(spark, args) as job:
+        tailing.deliver_messages(_messages(args, job), args.output, job, not args.quiet)
+        _run(args, job)
+
+
+def pace(spark: SparkSession, args: Namespace) -> None:
+    """Like `score`, but close batches on the slowest of partitions that are read unevenly."""
+    with _job(spark, args) as job:
+        if args.broker or args.starting == "latest":
+            messages = _messages(args, job).withColumn("poll_no", F.lit(None).cast("long"))
+        else:
+            messages = stream_folder(spark, args.source, schema.POLLED_MESSAGES, args.limit)
+        pacing.score_at_slowest_pace(messages, args.output, job, args.idle_polls, _rule(args))
         _run(args, job)
 
 
 def board(spark: SparkSession, args: Namespace) -> None:
     """Append the top events or topics of every batch of the message log."""
     start = boards.publish_top_events if args.of == "events" else boards.publish_top_topics
-    answers = scoring.answers_to_score(_messages(spark, args))
     with _job(spark, args) as job:
+        answers = scoring.answers_to_score(_messages(args, job))
         published = start(answers, args.output, job, args.size, _rule(args))
         if args.console:
             job.show(published.follow())
@@ -101,7 +130,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the message log into a typed archive; its output folder serves as `--data-dir`."""
     with _job(spark, args) as job:
         folders = f"{args.output}/rsvps.parquet", f"{args.output}/quarantine"
-        archive.archive_messages(_messages(spark, args), *folders, job)
+        archive.archive_messages(_messages(args, job), *folders, job)
         _run(args, job)
 
 
@@ -156,7 +185,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
     if args.output:
         VersionedTable(spark, args.output).replace(result)
     else:
-        result.show(truncate=False)
+        print_rows(result)
 
 
 def table_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -189,6 +218,15 @@ def build_parser() -> argparse.ArgumentParser:
     command(score, _log_options, _stream_options, _scorer_options)
     command(trends, _feed_options, _stream_options, _scorer_options)
     command(watch, _log_options, _stream_options, _rule_options)
+    following = command(tail, _log_options, _stream_options)
+    following.add_argument("--quiet", action="store_true", help="store without printing")
+    following.set_defaults(starting="latest")
+    command(pace, _log_options, _stream_options, _rule_options).add_argument(
+        "--idle-polls",
+        type=int,
+        default=pacing.IDLE_POLLS,
+        help="after so many polls without a message, a partition is no longer waited for",
+    )
     ranking = command(board, _log_options, _stream_options, _rule_options, _console_option)
     ranking.add_argument("of", choices=["events", "topics"])
     ranking.add_argument("--size", type=int, default=boards.BOARD_SIZE)
@@ -241,6 +279,12 @@ def _feed_options(parser: argparse.ArgumentParser) -> None:
         default="chunks",
         help="Parquet shaped like feed_chunks or feed_lines, or text with one record per line",
     )
+    parser.add_argument(
+        "--gap-wait-ms",
+        type=int,
+        default=GAP_WAIT_MS,
+        help="how long chunks wait for an earlier one that has not landed",
+    )
 
 
 def _broker_options(parser: argparse.ArgumentParser) -> None:
@@ -253,7 +297,11 @@ def _log_options(parser: argparse.ArgumentParser) -> None:
     where.add_argument("--source", help="a folder of messages")
     where.add_argument("--broker", help="Kafka bootstrap servers")
     parser.add_argument("--topic", default=schema.LOG_NAME)
-    parser.add_argument("--starting", default="latest", help="the offsets a new stream starts at")
+    parser.add_argument(
+        "--starting",
+        choices=["earliest", "latest"],
+        help="where a new stream starts; by default a broker and `tail` start at the latest",
+    )
 
 
 def _stream_options(parser: argparse.ArgumentParser) -> None:
@@ -266,9 +314,6 @@ def _stream_options(parser: argparse.ArgumentParser) -> None:
         default=StreamJob.lateness_ms,
         help="how long a batch is held open for messages that are read out of order",
     )
-    parser.add_argument(
-        "--state-buckets", type=int, help="share rows of state; aim for 1,000 keys in each"
-    )
     parser.add_argument("--limit", type=int, help="the most files or messages per trigger")
     parser.add_argument(
         "--until",
@@ -297,30 +342,26 @@ def _rule(args: Namespace) -> ScoreRule:
 
 
 def _job(spark: SparkSession, args: Namespace, subfolder: str = "") -> StreamJob:
-    return StreamJob(
-        spark,
-        args.checkpoint + subfolder,
-        trigger_seconds=args.trigger_seconds,
-        lateness_ms=args.lateness_ms,
-        state_buckets=args.state_buckets,
-    )
+    return StreamJob(spark, args.checkpoint + subfolder, args.trigger_seconds, args.lateness_ms)
 
 
-def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+def _messages(args: Namespace, job: StreamJob) -> DataFrame:
     if args.broker:
-        return Broker(args.broker, args.topic).subscribe(spark, args.starting, args.limit)
-    return stream_folder(spark, args.source, schema.MESSAGES, args.limit)
+        broker = Broker(args.broker, args.topic)
+        return broker.subscribe(job.spark, args.starting or "latest", args.limit)
+    if args.starting == "latest":
+        return tailing.subscribe_from_latest(args.source, job, args.limit)
+    return stream_folder(job.spark, args.source, schema.MESSAGES, args.limit)
 
 
 def _start_producer(spark: SparkSession, args: Namespace, log: str, job: StreamJob) -> OutputFolder:
     if args.format == "chunks":
         chunks = stream_folder(spark, args.source, schema.FEED_CHUNKS, args.limit)
-        return producer.publish_chunks(chunks, log, job)
+        return producer.publish_chunks(chunks, log, job, args.gap_wait_ms)
     if args.format == "lines":
         lines = stream_folder(spark, args.source, schema.FEED_LINES, args.limit)
     else:
-        texts = stream_text(spark, args.source, args.limit)
-        lines = texts.withColumn("line_id", F.xxhash64("arrived_at", "body"))
+        lines = stream_numbered_lines(spark, args.source, args.limit)
     return producer.publish_lines(lines, log, job)
 
 

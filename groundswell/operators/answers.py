@@ -17,6 +17,7 @@ from groundswell.functions.records import (
     joined,
     unscorable_reason,
 )
+from groundswell.functions.times import LATEST_MS, utc_day, utc_hour
 from groundswell.schema import ARCHIVE_COLUMNS, SERVICES, leaves
 
 _COLUMN_NAMES = {
@@ -51,6 +52,12 @@ def archive_columns() -> list[Column]:
     return [F.col("record")[field].alias(column) for field, column in ARCHIVE_COLUMNS.items()]
 
 
+def filing_time(mtime: Column) -> dict[str, Column]:
+    """The UTC `day` and `hour` of a record's folder; null outside the years 1970 to 9999."""
+    mtime = F.when(mtime.between(0, LATEST_MS), mtime)
+    return {"day": utc_day(mtime), "hour": utc_hour(mtime)}
+
+
 def to_answers(records: DataFrame) -> DataFrame:
     """Replace `record` by its leaves, and keep the other columns."""
     fields = [

@@ -6,8 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 STRETCH_BYTES = 64 << 20
+GROUPS_PER_TASK = 16
 
 
 def stretches(
@@ -35,25 +37,34 @@ def partial_totals(
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stretch in stretches(batches):
-            yield from _reduced(stretch, keys, order, totals).to_batches()
+            yield from reduce_by_key(stretch, keys, order, totals).to_batches()
 
     return rows.mapInArrow(combine, rows.schema.toNullable())
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each key in each trigger. A hot key is reduced before the shuffle."""
+    """The first row of each key in each trigger. A hot key is reduced before the shuffle.
+
+    A stream cannot be sorted, but it can be grouped. So the keys are hashed into many groups for
+    each task, which holds the first rows of one group at a time.
+    """
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if candidates := list(batches):
-            yield from _reduced(pa.Table.from_batches(candidates), keys, order, {}).to_batches()
+        firsts = []
+        for stretch in stretches(batch.drop_columns("_group") for batch in batches):
+            firsts = [reduce_by_key(pa.concat_tables([*firsts, stretch]), keys, order, {})]
+        yield from firsts[0].to_batches()
 
-    candidates = partial_totals(rows, keys, order, {}).repartition(*keys)
-    return candidates.mapInArrow(pick, candidates.schema)
+    groups = GROUPS_PER_TASK * rows.sparkSession.sparkContext.defaultParallelism
+    candidates = partial_totals(rows, keys, order, {})
+    grouped = candidates.withColumn("_group", F.pmod(F.xxhash64(*keys), F.lit(groups)))
+    return grouped.groupBy("_group").applyInArrow(pick, candidates.schema)
 
 
-def _reduced(
+def reduce_by_key(
     table: pa.Table, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, str]
 ) -> pa.Table:
+    """What `partial_totals` does to one table."""
     ranked = pc.sort_indices(table, [(name, "ascending") for name in order])
     ranks = np.empty(len(table), np.int64)
     ranks[ranked.to_numpy()] = np.arange(len(table))

@@ -1,13 +1,16 @@
 """From JSON text and Avro payloads to typed records, and from records to messages."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from groundswell.functions import strict_json
 from groundswell.functions.avro import from_payload, to_payload
-from groundswell.operators.answers import to_answers, wire_record
+from groundswell.functions.records import has
+from groundswell.operators.answers import to_answers
+from groundswell.operators.framing import frame_texts
 from groundswell.schema import RECORD
 
 # Headers that other producers put before an Avro record: the bytes they start with, and their size.
@@ -32,6 +35,12 @@ def decode_json(rows: DataFrame, text: str = "body") -> DataFrame:
     return fence(decoded, "record", "reason")
 
 
+def recover_answers(rejected_lines: DataFrame) -> DataFrame:
+    """The valid records in rejected lines. An `rsvp_id` tells one from a fragment or an error."""
+    objects = frame_texts(rejected_lines.drop("reason"))
+    return to_answers(decode_json(objects, "object_text")).where(has("rsvp_id"))
+
+
 def decode_avro(messages: DataFrame, fields: Iterable[str] = RECORD.names) -> DataFrame:
     """Add `record`, with the dotted paths in `fields`; it is null where `payload` is invalid."""
     return fence(messages.withColumn("record", from_payload("payload", fields)), "record")
@@ -83,7 +92,20 @@ def payload_digest() -> list[Column]:
 
 def record_fingerprint() -> Column:
     """A hash of `record` as the wire carries it, which tells null from empty at every depth."""
-    return F.xxhash64(F.to_json(wire_record()))
+
+    def parts(path: str, kind: DataType) -> Iterator[str]:
+        yield f"isnull({path})"
+        if isinstance(kind, StructType):
+            for field in kind:
+                yield from parts(f"{path}.{field.name}", field.dataType)
+        elif isinstance(kind, ArrayType):
+            # A hash skips nulls, and so the null elements, which the wire cannot carry.
+            item = ", ".join(parts("item", kind.elementType))
+            yield f"transform({path}, item -> nvl2(item, xxhash64({item}), NULL))"
+        else:
+            yield path
+
+    return F.expr(f"xxhash64({', '.join(parts('record', RECORD))})")
 
 
 def fence(rows: DataFrame, *names: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Cutting the bytes of feed connections into JSON objects.
 
 Where an object ends depends on every byte before it, yet one connection may carry much of the
-feed. So connections are split into segments that are scanned in parallel:
+feed. So connections are dealt out in blocks of chunks, and those are split by their bytes into
+segments, which are scanned in parallel:
 
 1. Each segment is summarised by what it does to a scan entering it in any state.
 2. A walk over a connection's summaries, which hold none of its bytes, gives each segment its true
@@ -17,37 +18,30 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from groundswell.functions import braces
-from groundswell.functions.times import floor_div
+from groundswell.functions.times import truncating_div
 from groundswell.schema import BYTES, FLAG, INSTANT, INT, LONG, TEXT, struct
 from groundswell.storage import materialize
 
-SEGMENT_CHUNKS = 1024
+BLOCK_CHUNKS = 1024
+SEGMENT_BYTES = 1 << 20
 ENTRIES_PER_BATCH = 10_000
+# A connection that is not among so many of the longest has too small a share to hold up a stage.
+MOST_SPARSE_CONNECTIONS = 10_000
 
-_SEGMENT = ["connection_id", "segment_no"]
+_BLOCK = ["connection_id", "block_no"]
+_SEGMENT = struct(connection_id=LONG, block_no=LONG, segment_no=LONG)
 _OBJECT = ["connection_id", "object_no"]
-_SUMMARY = struct(
-    connection_id=LONG,
-    segment_no=LONG,
-    first_object_no=LONG,
-    size=LONG,
-    outcomes=ArrayType(ArrayType(ArrayType(LONG))),
-)
-_ENTRY = struct(
-    connection_id=LONG,
-    segment_no=LONG,
-    mode=INT,
-    depth=LONG,
-    object_no=LONG,
-    start_byte=LONG,
-    ends_in_tail=FLAG,
+_SCAN = struct(mode=INT, depth=LONG, object_no=LONG, start_byte=LONG)
+_SUMMARY = StructType(
+    [*_SEGMENT, *struct(size=LONG, outcomes=ArrayType(ArrayType(ArrayType(LONG))))]
 )
+_ENTRY = StructType([*_SEGMENT, *_SCAN, *struct(ends_in_tail=FLAG)])
 _PIECE = struct(
     connection_id=LONG,
     object_no=LONG,
@@ -56,37 +50,40 @@ _PIECE = struct(
     chunk_no=LONG,
     arrived_at=INSTANT,
     kind=TEXT,
+    mode=INT,
+    depth=LONG,
 )
 
 
-def frame_objects(chunks: DataFrame, segment_chunks: int = SEGMENT_CHUNKS) -> DataFrame:
+def frame_objects(chunks: DataFrame) -> DataFrame:
     """One row per complete outermost object of each connection, valid JSON or not."""
-    return complete_objects(materialize(cut_pieces(chunks, segment_chunks)))
+    return complete_objects(materialize(cut_pieces(chunks)))
 
 
-def cut_pieces(chunks: DataFrame, segment_chunks: int = SEGMENT_CHUNKS) -> DataFrame:
-    """The bytes of each object in each segment, with the chunk that holds the last of them.
+def cut_pieces(chunks: DataFrame, scans: DataFrame | None = None) -> DataFrame:
+    """The bytes of each object in each segment, with the last chunk and the scan's state after it.
 
     By `kind`, a piece is a 'whole' object, a 'part' of a complete one, or in the 'tail': the object
-    after a connection's last complete one, which is empty if it has not begun. To continue a
-    connection, put its tail before the new chunks, with `object_no` as `first_object_no`.
+    after a connection's last complete one, which is empty if it has not begun. A connection that
+    is in `scans` goes on from the `mode`, `depth`, `object_no` and `start_byte` given there.
     """
-    first_object_no = F.col("first_object_no") if "first_object_no" in chunks.columns else F.lit(1)
-    segments = chunks.select(
-        "connection_id",
-        floor_div(F.col("chunk_no"), segment_chunks).alias("segment_no"),
-        "chunk_no",
-        "arrived_at",
-        "body",
-        first_object_no.cast("long").alias("first_object_no"),
-    ).groupBy(*_SEGMENT)
+    segments = _segments(chunks)
+    summaries = segments.mapInArrow(_summarise, _SUMMARY)
+    if scans is not None:
+        resumed = scans.select("connection_id", F.struct(*_SCAN.names).alias("resumed"))
+        summaries = summaries.unionByName(resumed, allowMissingColumns=True)
+    entry = F.struct("segment_no", F.struct(*_SCAN.names, "ends_in_tail"))
     entries = (
-        segments.applyInArrow(_summarise_segment, _SUMMARY)
-        .repartition("connection_id")
-        .sortWithinPartitions(*_SEGMENT)
+        summaries.repartition("connection_id")
+        .sortWithinPartitions(*_SEGMENT.names)
         .mapInArrow(_walk_summaries, _ENTRY)
+        .groupBy(*_BLOCK)
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("entries"))
     )
-    return segments.cogroup(entries.groupBy(*_SEGMENT)).applyInArrow(_cut_segment, _PIECE)
+    # An inner join would add a filter to this side, and the two would no longer share a shuffle.
+    entered = segments.join(entries.hint("shuffle_hash"), _BLOCK, "left")
+    ready = entered.selectExpr("connection_id", "chunks", "entries[segment_no] AS entry")
+    return ready.mapInArrow(_cut_segments, _PIECE)
 
 
 def complete_objects(pieces: DataFrame) -> DataFrame:
@@ -116,25 +113,60 @@ def tail_pieces(pieces: DataFrame) -> DataFrame:
 def frame_texts(rows: DataFrame, text: str = "body") -> DataFrame:
     """One row per complete object within each text, numbered by `object_no` from 1."""
 
-    @F.udf("array<string>", useArrow=True)
-    def objects_in(data: bytes) -> list[str]:
+    def complete(data: bytes) -> list[str]:
         closed = (span for span in braces.spans(data) if span.mode == braces.OUTSIDE)
         return [data[span.start : span.end].decode(errors="replace") for span in closed]
 
+    @F.arrow_udf("array<string>")
+    def objects_in(texts: pa.Array) -> pa.Array:
+        return pa.array(
+            [complete(data or b"") for data in texts.to_pylist()], pa.list_(pa.string())
+        )
+
     others = [name for name in rows.columns if name != text]
     objects = F.posexplode(objects_in(F.col(text).cast("binary"))).alias("index", "object_text")
     numbered = rows.select(*others, objects)
     return numbered.selectExpr(*others, "index + 1L AS object_no", "object_text")
 
 
-def _summarise_segment(chunks: pa.Table) -> pa.Table:
-    data = b"".join(chunks.sort_by("chunk_no")["body"].to_pylist())
-    summary = {name: chunks[name][:1] for name in _SEGMENT} | {
-        "first_object_no": [pc.max(chunks["first_object_no"]).as_py() or 1],
-        "size": [len(data)],
-        "outcomes": [braces.outcomes(data)],
-    }
-    return pa.table(summary, schema=to_arrow_schema(_SUMMARY))
+def _segments(chunks: DataFrame) -> DataFrame:
+    """The `chunks` of each segment in order. It ends with the one that reaches `SEGMENT_BYTES`.
+
+    A block spans `BLOCK_CHUNKS` numbers, or as many more as a long connection's numbers lie apart.
+    """
+    count, span = F.count("*"), F.max("chunk_no").cast("double") - F.min("chunk_no")
+    width = F.least(span / count * BLOCK_CHUNKS, F.lit(2.0**62)).cast("long")
+    sparse = (
+        chunks.groupBy("connection_id")
+        .agg(count.alias("count"), width.alias("width"))
+        .where((F.col("count") > BLOCK_CHUNKS) & (F.col("width") > BLOCK_CHUNKS))
+        .orderBy(F.desc("count"), "connection_id")
+        .limit(MOST_SPARSE_CONNECTIONS)
+    )
+    in_block = Window.partitionBy(*_BLOCK).orderBy("chunk_no")
+    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    bytes_before = F.zeroifnull(F.sum(F.octet_length("body")).over(earlier))
+    in_order = F.sort_array(F.collect_list(F.struct("chunk_no", "arrived_at", "body")))
+    return (
+        chunks.join(F.broadcast(sparse), "connection_id", "left")
+        .withColumn("block_no", F.expr(f"chunk_no div nvl(width, {BLOCK_CHUNKS})"))
+        .withColumn("segment_no", truncating_div(bytes_before, SEGMENT_BYTES))
+        .groupBy(*_SEGMENT.names)
+        .agg(in_order.alias("chunks"))
+    )
+
+
+def _bytes_of(chunks: pa.StructArray) -> bytes:
+    return b"".join(chunks.field("body").to_pylist())
+
+
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        contents = (_bytes_of(chunks.values) for chunks in batch["chunks"])
+        sizes, outcomes = zip(*((len(data), braces.outcomes(data)) for data in contents))
+        summaries = {name: batch[name] for name in _SEGMENT.names}
+        summaries |= {"size": sizes, "outcomes": outcomes}
+        yield pa.record_batch(summaries, schema=to_arrow_schema(_SUMMARY))
 
 
 def _walk_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,11 +179,13 @@ def _walk_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _walk_connection(summaries: Iterable[dict]) -> Iterator[tuple]:
     """A segment ends in the tail unless a later one closes an object, so entries wait for that."""
-    mode, depth, object_no, start_byte = braces.OUTSIDE, 0, None, 0
+    mode, depth, object_no, start_byte = braces.OUTSIDE, 0, 1, 0
     waiting = []
     for summary in summaries:
-        object_no = object_no or summary["first_object_no"]
-        entry = (*(summary[name] for name in _SEGMENT), mode, depth, object_no, start_byte)
+        if resumed := summary.get("resumed"):
+            mode, depth, object_no, start_byte = resumed.values()
+            continue
+        entry = (*(summary[name] for name in _SEGMENT.names), mode, depth, object_no, start_byte)
         mode, depth, closed = braces.outcome_of(summary["outcomes"], mode, depth)
         if closed:
             yield from ((*earlier, False) for earlier in waiting)
@@ -162,24 +196,32 @@ def _walk_connection(summaries: Iterable[dict]) -> Iterator[tuple]:
     yield from ((*entry, True) for entry in waiting)
 
 
-def _cut_segment(chunks: pa.Table, entries: pa.Table) -> pa.Table:
-    chunks, (entry,) = chunks.sort_by("chunk_no"), entries.to_pylist()
-    data = b"".join(chunks["body"].to_pylist())
+def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    layout = to_arrow_schema(_PIECE)
+    for batch in batches:
+        for connection_id, chunks, entry in zip(*batch.columns):
+            pieces = _cut_segment(chunks.values, entry.as_py())
+            pieces["connection_id"] = pa.repeat(connection_id, len(pieces["body"]))
+            yield pa.record_batch(pieces, schema=layout)
+
+
+def _cut_segment(chunks: pa.StructArray, entry: dict) -> dict:
+    data = _bytes_of(chunks)
     spans = list(braces.spans(data, entry["mode"], entry["depth"]))
-    bounds = [(span.start, span.end) for span in spans]
     closed = sum(span.mode == braces.OUTSIDE for span in spans)
     if entry["ends_in_tail"] and closed == len(spans):
-        bounds.append((len(data), len(data)))
-    starts, ends = np.array(bounds, np.int64).reshape(-1, 2).T
-    index = np.arange(len(bounds))
+        spans.append(braces.Span(len(data), len(data), braces.OUTSIDE, 0))
+    starts, ends, modes, depths = np.array(spans, np.int64).reshape(-1, 4).T
+    index = np.arange(len(spans))
     is_whole = (index < closed) & ((index > 0) | (entry["mode"] == braces.OUTSIDE))
     is_tail = (index == closed) & entry["ends_in_tail"]
-    chunk_ends = pc.binary_length(chunks["body"]).to_numpy().cumsum()
-    last_chunks = chunks.drop_columns("body").take(np.searchsorted(chunk_ends, ends))
-    pieces = {name: last_chunks[name] for name in ("connection_id", "chunk_no", "arrived_at")} | {
+    chunk_ends = pc.binary_length(chunks.field("body")).to_numpy().cumsum()
+    last_chunks = np.where(is_tail, len(chunks) - 1, np.searchsorted(chunk_ends, ends))
+    return {name: chunks.field(name).take(last_chunks) for name in ("chunk_no", "arrived_at")} | {
         "object_no": entry["object_no"] + index,
         "start_byte": entry["start_byte"] + starts,
-        "body": [data[start:end] for start, end in bounds],
+        "body": [data[span.start : span.end] for span in spans],
         "kind": np.select([is_whole, is_tail], ["whole", "tail"], "part"),
+        "mode": modes.astype(np.int32),
+        "depth": depths,
     }
-    return pa.table(pieces, schema=to_arrow_schema(_PIECE))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from groundswell.functions.records import arrival_order, has, joined, topic_set
 from groundswell.operators.ordered import with_next, with_previous, with_row_number
+from groundswell.sinks.compacted_archive import CompactedArchive
 from groundswell.sinks.event_catalog import EventCatalog
 from groundswell.sinks.tables import VersionedTable, output_folder
 from groundswell.sources.replay import Replay
@@ -48,13 +49,27 @@ def event_catalog_upsert(
 ) -> DataFrame:
     """Build the table of event names, times and places from increments of the archive.
 
-    Run again on the same `output`, it merges just the answers that have arrived since.
+    Run again on the same `output`, it merges just the answers that it has not had.
     """
     catalog = EventCatalog(spark, output_folder(spark, output, "event-catalog"))
     catalog.catch_up(load_answers(spark, data_dir))
     return catalog.read()
 
 
+def archive_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Append the answers to an archive in increments, and rewrite its many files as a few.
+
+    Each hour's files are ordered by event, so a replay of one event reads little. Rows that were
+    stored twice become one. Run again on the same `output`, it rewrites only the hours that gained
+    rows. One row per message, with its `folder` and the number of its file there.
+    """
+    archive = CompactedArchive(spark, output_folder(spark, output, "compaction"))
+    archive.catch_up(load_for_decoding(spark, data_dir, "rsvps"))
+    archive.compact()
+    fields = ["arrived_at", "rsvp_id", "event.event_id", "response", "mtime"]
+    return archive.read().select("message_id", "folder", "file_no", *fields)
+
+
 def group_topic_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store which set of topics each group carried from when to when.
 

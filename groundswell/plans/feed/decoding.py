@@ -9,8 +9,8 @@ from groundswell.operators.answers import (
     to_json_lines,
     with_lists_as_text,
 )
-from groundswell.operators.decoding import decode_json
-from groundswell.operators.framing import frame_objects, frame_texts
+from groundswell.operators.decoding import decode_json, recover_answers
+from groundswell.operators.framing import frame_objects
 from groundswell.sinks.tables import VersionedTable, output_folder
 from groundswell.sources.tables import load_for_decoding, load_table, stream_text
 from groundswell.streaming.job import StreamJob
@@ -49,8 +49,7 @@ def recover_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     Each such line is framed by itself. One row per object that is a valid record with an `rsvp_id`,
     which tells it from a fragment or an error body.
     """
-    objects = frame_texts(_rejected_lines(spark, data_dir).drop("reason"))
-    answers = to_answers(decode_json(objects, "object_text")).where(has("rsvp_id"))
+    answers = recover_answers(_rejected_lines(spark, data_dir))
     return answers.select("line_id", "object_no", "rsvp_id", "event_id", "response", "mtime")
 
 

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.operators.decoding import payload_digest, with_decoded_fields
-from groundswell.operators.ordered import with_running_max
 from groundswell.operators.ranking import top
-from groundswell.operators.skew import lookup
 from groundswell.sources.replay import Replay
 from groundswell.sources.tables import load_for_decoding, load_table
+from groundswell.streaming.connections import GAP_WAIT_MS
 from groundswell.streaming.producer import publish_chunks, publish_lines
 from groundswell.streaming.scoring import score_messages
 
@@ -19,7 +18,7 @@ def feed_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per message, with a digest in place of its payload. Objects that were dropped leave gaps
     in `object_no`.
     """
-    with Replay(_chunks_as_readable(spark, data_dir), "publish", by="readable_at") as replay:
+    with Replay(load_table(spark, data_dir, "feed_chunks"), "publish") as replay:
         log = publish_chunks(replay.stream, replay.folder("log"), replay.job)
         replay.play()
     return with_decoded_fields(log.read(), "rsvp_id").select(
@@ -50,14 +49,11 @@ def feed_publish_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_to_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run producer and scorer side by side, joined by the log, and give each event's last score.
 
-    Each side has its own checkpoint. The scorer holds batches open for as long as any chunk had to
-    wait for an earlier one, so that every record counts in the batch of its own arrival.
+    Each side has its own checkpoint. The scorer holds batches open for as long as the producer may
+    hold a chunk behind a gap, so that every record counts in the batch of its own arrival.
     """
-    chunks = _chunks_as_readable(spark, data_dir)
-    held_back = F.unix_millis("readable_at") - F.unix_millis("arrived_at")
-    disorder_ms = chunks.agg(F.max(held_back)).first()[0] or 0
-    with Replay(chunks, "feed-to-trends", by="readable_at") as replay:
-        scorer = replay.add_job("scorer-checkpoint", lateness_ms=disorder_ms + 1)
+    with Replay(load_table(spark, data_dir, "feed_chunks"), "feed-to-trends") as replay:
+        scorer = replay.add_job("scorer-checkpoint", lateness_ms=GAP_WAIT_MS + 1)
         log = publish_chunks(replay.stream, replay.folder("log"), replay.job)
         scores = score_messages(
             log.follow(), replay.folder("scores"), replay.folder("quarantine"), scorer
@@ -66,15 +62,3 @@ def feed_to_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         scorer.finish()
     latest = top(scores.read(), 1, ["event_id"], [F.desc("batch_no")])
     return latest.select("event_id", "batch_no", "score", "last_mtime", "yes_count")
-
-
-def _chunks_as_readable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chunks with `readable_at`: when they and all before them in the connection had come.
-
-    That is their own arrival for all but a few, which are found without moving any bytes.
-    """
-    chunks, chunk = load_table(spark, data_dir, "feed_chunks"), ["connection_id", "chunk_no"]
-    timed = with_running_max(chunks, ["connection_id"], "chunk_no", "arrived_at", "readable_at")
-    held_back = timed.where("readable_at > arrived_at").select(*chunk, "readable_at")
-    marked = lookup(chunks, held_back, chunk, spread_by="chunk_no", how="left")
-    return marked.withColumn("readable_at", F.coalesce("readable_at", "arrived_at"))

@@ -1,5 +1,7 @@
 """Writing and reading the Avro messages of the log."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,13 @@ from groundswell.operators.decoding import (
     record_fingerprint,
 )
 from groundswell.sinks.tables import VersionedTable, append_once, output_folder
-from groundswell.sources.replay import Replay
+from groundswell.sources.replay import SUBSCRIBED_AT, Replay, replay_growing_log
 from groundswell.sources.tables import load_for_decoding, load_table
 from groundswell.storage import SharedPath
 from groundswell.streaming.archive import archive_messages
+from groundswell.streaming.job import StreamJob
 from groundswell.streaming.producer import write_avro_schema
+from groundswell.streaming.tailing import deliver_messages, subscribe_from_latest
 
 
 def message_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +35,28 @@ def message_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_lists_as_text(to_answers(records.select("partition_no", "offset_no", "record")))
 
 
+def message_log_tail_stream(
+    spark: SparkSession,
+    data_dir: str,
+    subscribed_at: datetime = SUBSCRIBED_AT,
+    trigger_seconds: float = StreamJob.trigger_seconds,
+    console: bool = True,
+) -> DataFrame:
+    """Join a growing log at its latest offsets, and print and store what is new every 10 seconds.
+
+    This is the job of the `tail` command. What the log held at `subscribed_at` is skipped; the rest
+    lands while the job runs on the wall clock. One row per delivered message, valid or not, with
+    the offset that its partition was `started_after`.
+    """
+    with replay_growing_log(spark, data_dir, "tail", subscribed_at, trigger_seconds) as replay:
+        messages = subscribe_from_latest(replay.source, replay.job)
+        delivered = deliver_messages(messages, replay.folder("messages"), replay.job, console)
+        replay.play_live()
+    answers = to_answers(delivered.read().withColumn("is_valid", has("record")))
+    fields = ["rsvp_id", "event_id", "response", "mtime", "trigger_no"]
+    return answers.select("partition_no", "offset_no", "started_after", "is_valid", *fields)
+
+
 def recover_invalid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say what each invalid payload holds, and win back the records in JSON or behind a header.
 

@@ -48,7 +48,8 @@ def trend_table_upsert(
 ) -> DataFrame:
     """Merge increments of the archive into a table of current scores that starts as saved.
 
-    Run again on the same `output`, it merges just the answers that have arrived since.
+    Run again on the same `output`, it merges just the answers that it has not had, however early
+    they arrived.
     """
     table = ScoreTable(spark, output_folder(spark, output, "score-table"), rule)
     table.create(load_table(spark, data_dir, "saved_scores"))

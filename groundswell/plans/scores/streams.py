@@ -1,15 +1,20 @@
 """The scoring streams, run over stored messages and answers."""
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from groundswell.functions.decay import DEFAULT_RULE, ScoreRule
 from groundswell.functions.records import joined
 from groundswell.sinks.tables import VersionedTable
-from groundswell.sources.replay import Replay, replay_answers
+from groundswell.sources.replay import SUBSCRIBED_AT, Replay, replay_answers, replay_growing_log
 from groundswell.sources.tables import load_for_decoding, load_table
 from groundswell.streaming import scoring
+from groundswell.streaming.job import StreamJob
+from groundswell.streaming.pacing import IDLE_POLLS, score_at_slowest_pace
+from groundswell.streaming.tailing import subscribe_from_latest
 
 _SCORED = ("response", "mtime", "event_id")
 _STATE = ("score", "last_mtime", "yes_count")
@@ -31,19 +36,41 @@ def trend_scores_stream(
     return scores.read().select("event_id", "batch_no", _topics(), *_STATE)
 
 
-def live_broker_trend_console(
-    spark: SparkSession, data_dir: str, rule: ScoreRule = DEFAULT_RULE
+def trend_scores_disordered_stream(
+    spark: SparkSession, data_dir: str, idle_polls: int = IDLE_POLLS, rule: ScoreRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Print the events that each trigger touches, with the stored log standing in for a broker.
+    """Score a log whose partitions are read at different speeds, at the pace of the slowest.
 
-    This is the job of the `watch` command. Each trigger is one batch, so the scores depend on where
-    triggers fall; the counts do not.
+    This is the job of the `pace` command. A batch closes once every partition that was heard from
+    in the last `idle_polls` has passed it. One row per event and batch; `moved_rows` are answers
+    that count there because their own batch had closed.
     """
-    with Replay(load_for_decoding(spark, data_dir, "rsvp_messages"), "watch", slices=4) as replay:
-        output = replay.folder("scores")
-        scores = scoring.score_each_trigger(replay.stream, output, replay.job, rule)
-        replay.job.show(scores.follow())
+    log = load_for_decoding(spark, data_dir, "polled_messages")
+    with Replay(log, "paced", order=F.col("poll_no")) as replay:
+        output = replay.folder("output")
+        scores = score_at_slowest_pace(replay.stream, output, replay.job, idle_polls, rule)
         replay.play()
+    return scores.read().select("event_id", "batch_no", *_STATE, "moved_rows")
+
+
+def live_broker_trend_console(
+    spark: SparkSession,
+    data_dir: str,
+    rule: ScoreRule = DEFAULT_RULE,
+    subscribed_at: datetime = SUBSCRIBED_AT,
+    trigger_seconds: float = StreamJob.trigger_seconds,
+) -> DataFrame:
+    """Join a growing log at its latest offsets, and print the touched events every 10 seconds.
+
+    This is the job of the `watch` command, with a folder standing in for the broker. What the log
+    held at `subscribed_at` is skipped. The rest lands while the job runs on the wall clock, and
+    then it is stopped. Each trigger is one batch, so the scores depend on where triggers fall; the
+    counts do not.
+    """
+    with replay_growing_log(spark, data_dir, "watch", subscribed_at, trigger_seconds) as replay:
+        messages = subscribe_from_latest(replay.source, replay.job)
+        scores = scoring.score_each_trigger(messages, replay.folder("scores"), replay.job, rule)
+        replay.play_live()
     return scores.read().select("emitted_at", "event_id", _topics(), *_STATE)
 
 
@@ -119,7 +146,7 @@ def trend_scores_expiring(
     with replay_answers(spark, data_dir, "expiring", *_SCORED) as replay:
         lives = scoring.score_lives(replay.stream, replay.folder("lives"), replay.job, rule)
         replay.play()
-    return lives.read()
+    return lives.read().drop("moved_rows")
 
 
 def small_state_trends_stream(
@@ -134,7 +161,7 @@ def small_state_trends_stream(
         output = replay.folder("scores")
         scores = scoring.score_with_fading_state(replay.stream, output, replay.job, rule)
         replay.play()
-    return scores.read()
+    return scores.read().drop("moved_rows")
 
 
 def topic_trend_stream(
@@ -147,7 +174,7 @@ def topic_trend_stream(
     with replay_answers(spark, data_dir, "topics", "response", "mtime", "topic_names") as replay:
         scores = scoring.score_topics(replay.stream, replay.folder("scores"), replay.job, rule)
         replay.play()
-    return scores.read()
+    return scores.read().drop("moved_rows")
 
 
 def unique_member_trend_stream(
@@ -163,7 +190,7 @@ def unique_member_trend_stream(
         output = replay.folder("scores")
         scores = scoring.score_distinct_members(replay.stream, output, replay.job, rule)
         replay.play()
-    return scores.read()
+    return scores.read().drop("moved_rows")
 
 
 def _topics() -> Column:

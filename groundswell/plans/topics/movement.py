@@ -100,7 +100,7 @@ def topic_burst_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     with replay_answers(spark, data_dir, "bursts", "response", "topic_names") as replay:
         alerts = alert_on_topic_bursts(replay.stream, replay.folder("alerts"), replay.job)
         replay.play()
-    return alerts.read()
+    return alerts.read().drop("moved_rows")
 
 
 def topic_sliding_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

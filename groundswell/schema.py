@@ -73,6 +73,7 @@ FEED_LINES = struct(line_id=LONG, arrived_at=INSTANT, body=TEXT)
 MESSAGES = struct(
     partition_no=LONG, offset_no=LONG, arrived_at=INSTANT, message_key=TEXT, payload=BYTES
 )
+POLLED_MESSAGES = StructType([*MESSAGES, StructField("poll_no", LONG)])
 PUBLISHED_MESSAGES = StructType([*MESSAGES, StructField("log_name", TEXT)])
 SAVED_SCORES = struct(
     event_id=TEXT, event_topics=ArrayType(TEXT), score=DOUBLE, last_mtime=LONG, yes_count=LONG

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.functions.records import has
+from groundswell.sinks.ledger import Ledger
 from groundswell.sinks.tables import FIRST_INCREMENT, KeyedTable
-from groundswell.sources.slices import increments
 
 DETAILS = ("event_name", "event_time", "event_url", "venue_name", "group_id", "group_name")
 
@@ -19,11 +19,13 @@ class EventCatalog:
 
     def __init__(self, spark: SparkSession, address: str):
         self._table = KeyedTable(spark, address, _newest_details)
+        self._ledger = Ledger(spark, f"{address}/input")
 
     def catch_up(self, answers: DataFrame) -> None:
-        """Apply what has arrived since the last run, in increments numbered by arrival time."""
-        for last_arrival_us, increment in increments(answers, self._table.last_increment()):
-            self.upsert(last_arrival_us, increment)
+        """Apply the answers that no earlier run has, whenever they arrived."""
+        rows = answers.select("message_id", "arrived_at", "event_id", "mtime", *DETAILS)
+        for number, increment in self._ledger.increments(rows, self._table.last_increment()):
+            self.upsert(number, increment)
         if not self._table.exists():
             self.upsert(FIRST_INCREMENT, answers)
 

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.functions.decay import DEFAULT_RULE, ScoreRule
+from groundswell.functions.records import is_scorable
+from groundswell.functions.times import arrival_slot
 from groundswell.operators.scoring import event_history, roll_up, score_history
+from groundswell.sinks.ledger import Ledger
 from groundswell.sinks.tables import FIRST_INCREMENT, KeyedTable, newest_increment
-from groundswell.sources.slices import increments
+from groundswell.storage import materialize
 
 _SCORE = "struct<score: double, last_mtime: bigint, yes_count: bigint>"
 _BATCH = "struct<batch_no: bigint, yes_rows: bigint>"
@@ -16,11 +19,13 @@ class ScoreTable:
     """One row per event, with its score and its `outcome`: 'kept', 'inserted' or 'updated'.
 
     An increment may end inside a batch. So each row also holds its `last_batch` and the score
-    `before` it, from which that batch is applied again when more of it comes.
+    `before` it, from which that batch is applied again when more of it comes. An event that gets
+    an answer for an earlier batch is scored again from its `saved` score.
     """
 
     def __init__(self, spark: SparkSession, address: str, rule: ScoreRule = DEFAULT_RULE):
-        self._table = KeyedTable(spark, address, newest_increment("event_id"))
+        self._table = KeyedTable(spark, address, newest_increment("event_id"), keys=["event_id"])
+        self._ledger = Ledger(spark, f"{address}/input")
         self._rule = rule
 
     def create(self, saved_scores: DataFrame) -> None:
@@ -35,35 +40,61 @@ class ScoreTable:
             f"CAST(NULL AS {_BATCH}) AS last_batch",
             f"CAST(struct(score, last_mtime, yes_count) AS {_SCORE}) AS before",
         )
-        self._table.upsert(FIRST_INCREMENT, rows)
+        self._table.upsert(FIRST_INCREMENT, rows.withColumn("saved", F.col("before")))
 
     def catch_up(self, answers: DataFrame) -> None:
-        """Apply what has arrived since the last run, in increments numbered by arrival time."""
-        for last_arrival_us, increment in increments(answers, self._table.last_increment()):
-            self.upsert(last_arrival_us, increment)
+        """Apply the answers that no earlier run has, whenever they arrived."""
+        fields = ["message_id", "arrived_at", "event_id", "response", "mtime", "topic_names"]
+        rows, is_first_run = answers.where(is_scorable()).select(*fields), self._ledger.is_empty()
+        for number, increment in self._ledger.increments(rows, self._table.last_increment()):
+            self.upsert(number, increment, None if is_first_run else self._ledger.before(number))
 
-    def upsert(self, increment_no: int, answers: DataFrame) -> None:
-        """Apply increments in arrival order, by rising number. A number counts only once."""
+    def upsert(
+        self, increment_no: int, answers: DataFrame, earlier: DataFrame | None = None
+    ) -> None:
+        """Apply increments by rising number. A number counts only once.
+
+        Without the answers that were applied `earlier`, increments must come in arrival order.
+        """
+        stored = materialize(self._table.read(answers.select("event_id").distinct()))
+        if earlier is not None:
+            stored, answers = _rewound(stored, answers, earlier, self._rule)
         batches = roll_up(answers, "topic_names", rule=self._rule)
-        stored = self._table.read(batches.select("event_id").distinct())
         history = score_history(_continue_from(stored, batches), self._rule)
         before = F.lag(F.struct("score", "last_mtime", "yes_count")).over(event_history())
-        was_saved = F.bool_or("was_saved").over(event_history())
-        latest = history.withColumns({"before": before, "was_saved": was_saved}).where("is_last")
-        rows = latest.selectExpr(
+        latest = history.withColumn("before", before).where("is_last")
+        rows = latest.join(stored.select("event_id", "saved"), "event_id", "left").selectExpr(
             "event_id",
             "topic_names AS event_topics",
             "score",
             "last_mtime",
             "yes_count",
-            "if(was_saved, 'updated', 'inserted') AS outcome",
+            "nvl2(saved, 'updated', 'inserted') AS outcome",
             "struct(batch_no, yes_rows) AS last_batch",
             "before",
+            "saved",
         )
         self._table.upsert(increment_no, rows)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("last_batch", "before")
+        return self._table.read().drop("last_batch", "before", "saved")
+
+
+def _rewound(
+    stored: DataFrame, answers: DataFrame, earlier: DataFrame, rule: ScoreRule
+) -> tuple[DataFrame, DataFrame]:
+    """Take events that have passed a new answer back to the start, and add all their answers."""
+    firsts = answers.groupBy("event_id").agg(
+        F.min(arrival_slot(rule.batch_ms)).alias("first_batch")
+    )
+    has_passed = F.col("first_batch") <= F.col("last_batch.batch_no")
+    judged = stored.join(firsts, "event_id")
+    start = {
+        "before": F.when(has_passed, F.col("saved")).otherwise(F.col("before")),
+        "last_batch": F.when(~has_passed, F.col("last_batch")),
+    }
+    again = earlier.join(judged.where(has_passed), "event_id", "left_semi")
+    return judged.withColumns(start), answers.unionByName(again)
 
 
 def _continue_from(stored: DataFrame, batches: DataFrame) -> DataFrame:
@@ -73,7 +104,6 @@ def _continue_from(stored: DataFrame, batches: DataFrame) -> DataFrame:
         "before.score AS saved_score",
         "before.last_mtime",
         "before.yes_count AS yes_rows",
-        "outcome != 'inserted' AS was_saved",
     )
     reopened = stored.where("last_batch IS NOT NULL").selectExpr(
         "event_id", "last_batch.*", "last_mtime", "event_topics AS topic_names", "false AS is_new"

@@ -4,10 +4,10 @@ A reader sees a write whole or not at all, and nothing is ever overwritten. Each
 writer at a time.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,19 +17,22 @@ Merge = Callable[[DataFrame], DataFrame]
 
 # The number of an increment that precedes every other, for the rows that a table starts with.
 FIRST_INCREMENT = -(2**63)
+SHARDS = 1024
 
 
-def write_once(rows: DataFrame, target: SharedPath) -> DataFrame:
+def write_once(rows: DataFrame, target: SharedPath, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the folder `target`, unless an earlier attempt has, and return what it holds."""
     if not target.exists():
         with target.drafted() as draft:
-            rows.write.parquet(draft.address)
+            rows.write.partitionBy(*partition_by).parquet(draft.address)
     return target.spark.read.schema(rows.schema).parquet(target.address)
 
 
-def append_once(rows: DataFrame, folder: str, part_no: int) -> DataFrame:
+def append_once(
+    rows: DataFrame, folder: str, part_no: int, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Add a numbered part to a folder; adding the same number again changes nothing."""
-    return write_once(rows, SharedPath(rows.sparkSession, folder) / f"part={part_no}")
+    return write_once(rows, SharedPath(rows.sparkSession, folder) / f"part={part_no}", partition_by)
 
 
 def output_folder(spark: SparkSession, given: str | None, purpose: str) -> str:
@@ -55,19 +58,52 @@ class VersionedTable:
         return self._root.spark.read.parquet((self._root / f"version={self.version()}").address)
 
 
+class CarriedTable:
+    """Rows that each trigger of a stream hands on to the next."""
+
+    def __init__(self, spark: SparkSession, address: str, layout: StructType):
+        self._root, self._layout = SharedPath(spark, address), layout
+        self._own = OwnFolders()
+
+    def before(self, trigger_no: int) -> DataFrame:
+        """What the latest earlier trigger left. A trigger that is repeated finds the same."""
+        earlier = [number for number in self._root.numbers("trigger") if number < trigger_no]
+        if not earlier:
+            return self._root.spark.createDataFrame([], self._layout).limit(0)
+        folder = self._root / f"trigger={earlier[-1]}"
+        return self._root.spark.read.schema(self._layout).parquet(folder.address)
+
+    def store(self, trigger_no: int, rows: DataFrame) -> None:
+        folder = self._root / f"trigger={trigger_no}"
+        if not folder.exists():
+            write_once(rows.select(*self._layout.names), self._own.claim(folder))
+        for number in self._root.numbers("trigger")[:-2]:
+            self._own.release(self._root / f"trigger={number}")
+
+
 class KeyedTable:
     """A table kept current by numbered upserts.
 
     An upsert stores only its own rows, so its cost follows the increment and not the table. `merge`
     reduces the stored rows of a key, which carry their `increment_no`, to the current ones. It is
-    applied on reading, and for good once `most_parts` parts have piled up. Parts that this object
-    wrote are removed one such compaction later, so that a reader has time to finish.
+    applied on reading, and for good once `most_parts` parts have piled up: to the changes alone
+    while they are small beside the table, and else to all of it. Parts that this object wrote are
+    removed one such compaction later, so that a reader has time to finish.
+
+    With `keys`, files are sorted by a shard of their hash, so a read of a few keys skips the pages
+    of all other shards.
     """
 
-    def __init__(self, spark: SparkSession, address: str, merge: Merge, most_parts: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        address: str,
+        merge: Merge,
+        most_parts: int = 16,
+        keys: Sequence[str] = (),
+    ):
         self._root = SharedPath(spark, address)
-        self._merge = merge
-        self._most_parts = most_parts
+        self._merge, self._most_parts, self._keys = merge, most_parts, keys
         self._layout: StructType | None = None
         self._own = OwnFolders()
         self._superseded: list[SharedPath] = []
@@ -86,13 +122,16 @@ class KeyedTable:
         """Apply already merged `rows`, unless this increment or a later one has been applied."""
         if self.has_applied(increment_no):
             return
-        self._layout = rows.schema
         parts = self._parts()
         if 0 < len(parts) < self._most_parts:
-            write_once(rows, self._own.claim(self._root / f"changes={increment_no}"))
+            self._write(rows, f"changes={increment_no}")
             return
-        whole = self._merged({**self._read_parts(parts), increment_no: rows})
-        write_once(whole, self._own.claim(self._root / f"whole={increment_no}"))
+        label, sizes = "whole", [folder.size() for folder in parts.values()]
+        if len(parts) > 2 and 4 * sum(sizes[1:]) < sizes[0]:
+            label = "merged"
+            del parts[min(parts)]
+        merged = self._merged({**self._read_parts(parts), increment_no: rows})
+        self._write(merged, f"{label}={increment_no}")
         for folder in self._superseded:
             self._own.release(folder)
         self._superseded = list(parts.values())
@@ -102,23 +141,41 @@ class KeyedTable:
         parts = self._parts()
         if not parts:
             raise FileNotFoundError(f"no table at {self._root.address}")
-        return self._merged(self._read_parts(parts), matching)
+        is_wanted = F.lit(True)
+        if self._keys and matching is not None:
+            shards = [shard for (shard,) in matching.select(self._shard()).distinct().collect()]
+            is_wanted = F.col("_shard").isin(shards) if 2 * len(shards) < SHARDS else is_wanted
+        return self._merged(self._read_parts(parts, is_wanted), matching)
+
+    def _shard(self) -> Column:
+        return F.pmod(F.xxhash64(*self._keys), F.lit(SHARDS))
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        if self._keys:
+            rows = rows.withColumn("_shard", self._shard()).sortWithinPartitions("_shard")
+        self._layout = rows.schema
+        write_once(rows, self._own.claim(self._root / name))
 
     def _parts(self) -> dict[int, SharedPath]:
         """The folders that make up the table now, by increment."""
         wholes = self._root.numbers("whole")
         if not wholes:
             return {}
-        base = wholes[-1]
-        later = (number for number in self._root.numbers("changes") if number > base)
-        names = {base: f"whole={base}"} | {number: f"changes={number}" for number in later}
-        return {number: self._root / name for number, name in names.items()}
-
-    def _read_parts(self, parts: dict[int, SharedPath]) -> dict[int, DataFrame]:
+        labels = {wholes[-1]: "whole"}
+        labels |= {n: "merged" for n in self._root.numbers("merged")[-1:] if n > max(labels)}
+        labels |= {n: "changes" for n in self._root.numbers("changes") if n > max(labels)}
+        return {number: self._root / f"{label}={number}" for number, label in labels.items()}
+
+    def _read_parts(
+        self, parts: dict[int, SharedPath], is_wanted: Column | str = "true"
+    ) -> dict[int, DataFrame]:
         reader = self._root.spark.read
         if self._layout is not None:
             reader = reader.schema(self._layout)
-        return {number: reader.parquet(folder.address) for number, folder in parts.items()}
+        return {
+            number: reader.parquet(folder.address).where(is_wanted).drop("_shard")
+            for number, folder in parts.items()
+        }
 
     def _merged(self, parts: dict[int, DataFrame], matching: DataFrame | None = None) -> DataFrame:
         numbered = (part.withColumn("increment_no", F.lit(n)) for n, part in parts.items())

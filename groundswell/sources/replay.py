@@ -1,17 +1,21 @@
 """Feeding a stored table to a streaming job, in arrival order."""
 
 import math
+from datetime import UTC, datetime
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from groundswell.operators.ordered import with_running_max
 from groundswell.session import tasks_for
-from groundswell.sources.slices import TimeSlices
-from groundswell.sources.tables import load_answers, stream_folder
-from groundswell.storage import OwnFolders, SharedPath, work_folder
+from groundswell.sources.slices import Slices
+from groundswell.sources.tables import load_answers, load_table, stream_folder
+from groundswell.storage import OwnFolders, SharedPath, materialize, work_folder
 from groundswell.streaming.job import StreamJob
 
-ROWS_PER_STATE_BUCKET = 25_000
+# When a consumer subscribes to a replayed log, unless it is told another time.
+SUBSCRIBED_AT = datetime(2024, 5, 31, 23, 30, tzinfo=UTC)
 # Slices are only about equal, and a few rows over should not make another file.
 FILE_SLACK = 1.05
 
@@ -38,19 +42,25 @@ class Replay:
     """
 
     def __init__(
-        self, rows: DataFrame, purpose: str, by: str = "arrived_at", slices: int | None = None
+        self,
+        rows: DataFrame,
+        purpose: str,
+        order: Column | None = None,
+        least_slices: int = 2,
+        trigger_seconds: float = 0,
     ):
-        self.spark = rows.sparkSession
+        self.spark, self._trigger_seconds = rows.sparkSession, trigger_seconds
         self._root = SharedPath(self.spark, work_folder(self.spark, purpose))
         self._own = OwnFolders()
         self._copy = self._own.claim(self._root / "input")
         self._staged, self._landed = self._copy / "staged", self._copy / "landed"
-        self._slices = TimeSlices.of(rows, by, slices)
+        self._slices = Slices.of(rows, order, least_slices)
         self._tasks = tasks_for(self.spark, self._slices.rows_per_slice)
         self._waiting = self._stage(rows)
         self._jobs: list[StreamJob] = []
         self._landed.make_folder()
-        self.stream = stream_folder(self.spark, self._landed.address, rows.schema)
+        self.source = self._landed.address
+        self.stream = stream_folder(self.spark, self.source, rows.schema)
         self.job = self.add_job("checkpoint")
 
     def __enter__(self) -> Self:
@@ -66,17 +76,16 @@ class Replay:
         return (self._root / name).address
 
     def add_job(self, name: str, lateness_ms: int = 1) -> StreamJob:
-        """A job with its own checkpoint that triggers as soon as, and only when, input lands."""
+        """A job with its own checkpoint that runs a trigger only when input has landed."""
         settings = {"spark.sql.shuffle.partitions": str(self._tasks)}
         if self._root.is_local():
             settings |= LOCAL_CHECKPOINT_SETTINGS
         job = StreamJob(
             self.spark,
             self.folder(name),
-            trigger_seconds=0,
+            trigger_seconds=self._trigger_seconds,
             lateness_ms=lateness_ms,
             idle_triggers=False,
-            state_buckets=max(4 * self._tasks, self._slices.row_count // ROWS_PER_STATE_BUCKET),
             settings=settings,
         )
         self._jobs.append(job)
@@ -89,6 +98,13 @@ class Replay:
             self._land_next()
         self.job.finish()
 
+    def play_live(self) -> None:
+        """After the started job's first trigger, land a slice for each next one, and stop it."""
+        self.job.await_trigger()
+        while self._waiting:
+            self.job.await_trigger(self._land_next)
+        self.job.stop()
+
     def play_half(self) -> None:
         """Feed the started job half of what is left, and stop it where it can be restarted."""
         self._feed(len(self._waiting) // 2)
@@ -118,3 +134,15 @@ def replay_answers(spark: SparkSession, data_dir: str, purpose: str, *fields: st
     """A replay of every row of the archive, with just the `fields` that the job reads."""
     answers = load_answers(spark, data_dir).select("message_id", "arrived_at", *fields)
     return Replay(answers, purpose)
+
+
+def replay_growing_log(
+    spark: SparkSession, data_dir: str, purpose: str, since: datetime, trigger_seconds: float
+) -> Replay:
+    """A replay of the log whose partitions grow by offset, and have grown until `since` already."""
+    log = load_table(spark, data_dir, "rsvp_messages")
+    timed = materialize(with_running_max(log, ["partition_no"], "offset_no", "arrived_at", "due"))
+    is_new = F.col("due") >= since
+    replay = Replay(timed.where(is_new), purpose, F.unix_micros("due"), 3, trigger_seconds)
+    timed.where(~is_new).write.parquet(f"{replay.source}/backlog")
+    return replay

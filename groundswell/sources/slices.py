@@ -1,5 +1,6 @@
-"""Cutting a stored table into slices of time."""
+"""Cutting a stored table into slices of a bounded size, in arrival order."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
@@ -7,49 +8,51 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.session import MOST_ROWS_PER_TASK
-
-# Each slice revisits what the earlier ones have stored, so a larger table gets larger slices.
-SLICE_COUNTS = (2, 4, 8)
+# A slice has about so many rows for each core, at most. A larger table gets more slices.
+ROWS_PER_CORE = 250_000
 
 
 @dataclass(frozen=True)
-class TimeSlices:
-    """Stretches of a table's time span that hold about equally many rows."""
+class Slices:
+    """Ranges of an integer `order` that hold about equally many rows. Ties stay together."""
 
-    column: str
-    ends_us: list[int]
+    order: Column
+    ends: list[int]
     row_count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str = "arrived_at", count: int | None = None) -> Self:
-        """Without `count`, as few slices as let the cluster take each in one wave of tasks."""
-        micros, finest = F.unix_micros(column), count or max(SLICE_COUNTS)
-        quantiles = F.percentile_approx(micros, [n / finest for n in range(finest)], 1000)
-        starts, end, row_count = rows.agg(quantiles, F.max(micros), F.count("*")).first()
-        if not row_count:
-            return cls(column, [], 0)
-        wave = rows.sparkSession.sparkContext.defaultParallelism * MOST_ROWS_PER_TASK
-        count = count or next((n for n in SLICE_COUNTS if n * wave >= row_count), finest)
-        return cls(column, sorted({*starts[:: finest // count][1:], end}), row_count)
+    def of(cls, rows: DataFrame, order: Column | None = None, least: int = 2) -> Self:
+        """At `least` so many slices, by `arrived_at` unless another `order` is given."""
+        order = F.unix_micros("arrived_at") if order is None else order
+
+        def ends(count: int) -> Column:
+            return F.percentile_approx(order, [n / count for n in range(1, count + 1)], 500 * count)
+
+        found, row_count = rows.agg(ends(least), F.count("*")).first()
+        most_rows = rows.sparkSession.sparkContext.defaultParallelism * ROWS_PER_CORE
+        if row_count > least * most_rows:
+            (found,) = rows.agg(ends(math.ceil(row_count / most_rows))).first()
+        return cls(order, sorted(set(found or ())), row_count)
 
     @property
     def rows_per_slice(self) -> float:
-        return self.row_count / max(len(self.ends_us), 1)
+        return self.row_count / max(len(self.ends), 1)
 
     def slice_no(self) -> Column:
-        micros = F.unix_micros(self.column)
-        return sum(((micros > end).cast("int") for end in self.ends_us[:-1]), F.lit(0))
-
-
-def increments(rows: DataFrame, after_us: int | None) -> Iterator[tuple[int, DataFrame]]:
-    """The rows that arrived after `after_us`, in slices by time, each with its last arrival."""
-
-    def arrived_after(micros: int | None) -> Column:
-        if micros is None:
-            return F.lit(True)
-        return F.col("arrived_at") > F.timestamp_micros(F.lit(micros))
-
-    for end_us in TimeSlices.of(rows.where(arrived_after(after_us))).ends_us:
-        yield end_us, rows.where(arrived_after(after_us) & ~arrived_after(end_us))
-        after_us = end_us
+        def bisect(first: int, last: int) -> Column:
+            if first >= last:
+                return F.lit(first)
+            middle = (first + last) // 2
+            earlier = F.when(self.order <= self.ends[middle], bisect(first, middle))
+            return earlier.otherwise(bisect(middle + 1, last))
+
+        return bisect(0, len(self.ends) - 1)
+
+
+def in_slices(rows: DataFrame) -> Iterator[DataFrame]:
+    """The slices of `rows` by arrival, each as a filter that a scan can use."""
+    is_later = F.lit(True)
+    for end in Slices.of(rows).ends:
+        is_within = F.col("arrived_at") <= F.timestamp_micros(F.lit(end))
+        yield rows.where(is_later & is_within)
+        is_later = ~is_within

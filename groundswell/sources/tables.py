@@ -1,5 +1,9 @@
 """Stored tables and watched folders, always read with a declared schema."""
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,6 +15,7 @@ from groundswell.storage import SharedPath
 TABLES = {
     "rsvps": schema.RSVPS,
     "rsvp_messages": schema.MESSAGES,
+    "polled_messages": schema.POLLED_MESSAGES,
     "feed_chunks": schema.FEED_CHUNKS,
     "feed_lines": schema.FEED_LINES,
     "saved_scores": schema.SAVED_SCORES,
@@ -69,6 +74,33 @@ def stream_text(spark: SparkSession, folder: str, max_files: int | None = None)
     return lines.selectExpr("_metadata.file_modification_time AS arrived_at", "value AS body")
 
 
+def stream_numbered_lines(
+    spark: SparkSession, folder: str, max_files: int | None = None
+) -> DataFrame:
+    """Like `stream_text`, with a `file_id` from the path, and a `line_id` that rises in the file.
+
+    Each split of a file counts on from twice its first byte, which no earlier split can reach.
+    """
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = Counter()
+        for batch in batches:
+            line_ids = []
+            for split in zip(batch["file_id"].to_pylist(), batch["line_id"].to_pylist()):
+                seen[split] += 1
+                line_ids.append(split[1] + seen[split])
+            yield batch.set_column(1, "line_id", pa.array(line_ids, pa.int64()))
+
+    reader = spark.readStream.options(**_rate_limit(max_files))
+    lines = reader.text(folder).selectExpr(
+        "shiftrightunsigned(xxhash64(_metadata.file_path), 1) AS file_id",
+        "2 * _metadata.file_block_start AS line_id",
+        "_metadata.file_modification_time AS arrived_at",
+        "value AS body",
+    )
+    return lines.mapInArrow(number, lines.schema.toNullable())
+
+
 def _address(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 

@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.records import has
-from groundswell.functions.times import LATEST_MS, MINUTE_MS, floor_div, utc_day, utc_hour
-from groundswell.operators.answers import archive_columns
+from groundswell.functions.times import MINUTE_MS, floor_div
+from groundswell.operators.answers import archive_columns, filing_time
 from groundswell.operators.decoding import decode_avro
 from groundswell.sinks.tables import KeyedTable, append_once
-from groundswell.storage import SharedPath
 from groundswell.streaming.job import OutputFolder, StreamJob, cached
 
 RESEND_WINDOW_MS = 10 * MINUTE_MS
@@ -26,26 +25,29 @@ def archive_messages(
     """Append records to `archive` by UTC `day` and `hour` of their mtime, and quarantine the rest.
 
     The archive has the layout of the table `rsvps`, and also keeps each message's place in the log.
-    Day and hour are null where mtime is missing or outside the years 1970 to 9999.
+    Day and hour are null where mtime is missing or outside the years 1970 to 9999. Each trigger is
+    decoded once, and adds one part to either folder.
     """
-    mtime = F.when(F.col("record.mtime").between(0, LATEST_MS), F.col("record.mtime"))
     envelope = [name for name in messages.columns if name != "payload"]
-    records = (
-        decode_avro(messages)
-        .where(has("record"))
-        .select(
-            _message_id().alias("message_id"),
-            *envelope,
-            *archive_columns(),
-            utc_day(mtime).alias("day"),
-            utc_hour(mtime).alias("hour"),
-        )
-    )
-    invalid = decode_avro(messages, ["rsvp_id"]).where(~has("record")).drop("record")
-    return (
-        job.append("archive", records, archive, partition_by=["day", "hour"]),
-        job.append("quarantine", invalid, quarantine),
+    filed = filing_time(F.col("record.mtime"))
+
+    def records(rows: DataFrame) -> DataFrame:
+        valid = rows.where(has("record")).withColumns({"message_id": _message_id(), **filed})
+        return valid.select("message_id", *envelope, *archive_columns(), *filed)
+
+    def write(trigger_rows: DataFrame, trigger_no: int) -> None:
+        with cached(trigger_rows) as rows:
+            append_once(records(rows), archive, trigger_no, list(filed))
+            append_once(rows.where(~has("record")).drop("record"), quarantine, trigger_no)
+
+    decoded = decode_avro(messages)
+    folders = (
+        job.folder_of_parts(archive, records(decoded).schema),
+        job.folder_of_parts(quarantine, messages.schema),
     )
+    only_if_invalid = F.when(~has("record"), F.col("payload"))
+    job.for_each_trigger("archive", decoded.withColumn("payload", only_if_invalid), write)
+    return folders
 
 
 def drop_resends(
@@ -72,16 +74,20 @@ def drop_resends(
             append_once(slots.where("is_new").select("first.*"), output, trigger_no)
             memory.upsert(trigger_no, forget(slots))
 
-    SharedPath(job.spark, output).make_folder()
+    remaining = job.folder_of_parts(output, rsvps.schema)
     job.for_each_trigger("dedupe", rsvps, append_firsts)
-    return OutputFolder(job.spark, output, rsvps.schema)
+    return remaining
 
 
 def _message_id() -> Column:
-    """Partition and offset as one number that sorts like them; a hash if they do not fit."""
+    """Partition and offset as one number that sorts like them.
+
+    If they do not fit, the offset counts on from a hash of the partition, which keeps its order.
+    """
     first_id = F.try_multiply("partition_no", F.lit(OFFSETS_PER_PARTITION))
     offset_no = F.when(F.col("offset_no").between(0, OFFSETS_PER_PARTITION - 1), F.col("offset_no"))
-    return F.coalesce(first_id + offset_no, F.xxhash64("partition_no", "offset_no"))
+    hashed = F.try_add(F.shiftright(F.xxhash64("partition_no"), 1), "offset_no")
+    return F.coalesce(first_id + offset_no, hashed, F.xxhash64("partition_no", "offset_no"))
 
 
 def _slots(sendings: DataFrame, window_us: int) -> DataFrame:

@@ -32,7 +32,7 @@ def current_rsvps_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def headcounts_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The output of `keep_headcounts`."""
-    return KeyedTable(spark, folder, newest_increment("event_id"))
+    return KeyedTable(spark, folder, newest_increment("event_id"), keys=["event_id"])
 
 
 def cancellations_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -64,7 +64,7 @@ def keep_headcounts(answers: DataFrame, output: str, job: StreamJob) -> KeyedTab
     for now; the event's other members are not added up again.
     """
     headcounts = headcounts_table(job.spark, output)
-    seats = KeyedTable(job.spark, f"{job.checkpoint}/seats", _current_answers)
+    seats = KeyedTable(job.spark, f"{job.checkpoint}/seats", _current_answers, keys=_SEAT)
 
     def update(rows: DataFrame, trigger_no: int) -> None:
         rows = rows.withColumn("is_stored", F.lit(False))

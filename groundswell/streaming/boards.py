@@ -9,7 +9,6 @@ from groundswell.functions.decay import DEFAULT_RULE, ScoreRule
 from groundswell.operators.ranking import by_score, top
 from groundswell.operators.scoring import topic_board, with_heat
 from groundswell.sinks.tables import append_once
-from groundswell.storage import SharedPath
 from groundswell.streaming.job import OutputFolder, StreamJob
 from groundswell.streaming.scoring import event_scores
 from groundswell.streaming.state import Closing
@@ -59,6 +58,6 @@ def _publish_boards(
     """
     scores = event_scores(answers, job, rule, Closing.IN_STEP)
     events = with_heat(scores, F.col("batch_no") * rule.batch_ms, rule)
-    SharedPath(job.spark, output).make_folder()
+    boards = job.folder_of_parts(output, rank(events).schema)
     job.for_each_trigger("boards", events, lambda rows, n: append_once(rank(rows), output, n))
-    return OutputFolder(job.spark, output, rank(events).schema)
+    return boards

@@ -30,6 +30,13 @@ def with_clock(rows: DataFrame, signal_folder: str, lateness_ms: int) -> DataFra
     )
 
 
+def with_end(rows: DataFrame, signal_folder: str) -> DataFrame:
+    """The same rows, and at the end one more, which alone has `is_end` set."""
+    signals = stream_text(rows.sparkSession, signal_folder)
+    end = signals.where(F.col("body") == END_OF_STREAM).select(F.lit(True).alias("is_end"))
+    return rows.withColumn("is_end", F.lit(False)).unionByName(end, allowMissingColumns=True)
+
+
 def has_ended(watermark_ms: int) -> bool:
     """Whether the end has moved this watermark; the last input may still come in that trigger."""
     return watermark_ms > LATEST_MS

@@ -24,7 +24,8 @@ Step = tuple[tuple, tuple | None]
 class Batch(NamedTuple):
     """One key's answers in a batch, or in the part of it that one task has read.
 
-    The first four fields describe the answer that arrived first, and sort in arrival order.
+    The first four fields describe the answer that arrived first. `moved_rows` are those of the
+    `yes_rows` whose own batch had closed when they were read.
     """
 
     arrived_us: int
@@ -32,13 +33,10 @@ class Batch(NamedTuple):
     message_id: int
     topics: str
     yes_rows: int
+    moved_rows: int
     last_mtime: int
     saved_score: float
 
-    def merge(self, other: "Batch") -> "Batch":
-        yes_rows, newest = self.yes_rows + other.yes_rows, max(self.last_mtime, other.last_mtime)
-        return Batch(*min(self, other)[:4], yes_rows, newest, self.saved_score + other.saved_score)
-
 
 @dataclass(frozen=True)
 class Fold(ABC):
@@ -70,7 +68,7 @@ class RunningScore(Fold):
     """Emits the score after every batch. Topics are carried along as JSON."""
 
     STATE = struct(topics=TEXT, score=DOUBLE, last_mtime=LONG, yes_count=LONG)
-    EMITS = StructType([*struct(batch_no=LONG), *STATE, *struct(is_late=FLAG)])
+    EMITS = StructType([*struct(batch_no=LONG), *STATE, *struct(is_late=FLAG, moved_rows=LONG)])
 
     def step(self, state: tuple | None, batch_no: int, batch: Batch) -> Step:
         if batch_no == SAVED_BATCH:
@@ -79,7 +77,7 @@ class RunningScore(Fold):
         is_late = clock is not None and batch.last_mtime < clock
         score, clock = self.rule.advance(score, clock, batch.yes_rows, batch.last_mtime)
         state = (batch.topics, score, clock, count + batch.yes_rows)
-        return state, (batch_no, *state, is_late)
+        return state, (batch_no, *state, is_late, batch.moved_rows)
 
 
 @dataclass(frozen=True)
@@ -87,7 +85,12 @@ class ScoreLives(ExpiringFold):
     """Forgets a key after `silent_batches` without answers, and emits each life when it ends."""
 
     STATE = EMITS = struct(
-        first_batch=LONG, last_batch=LONG, score=DOUBLE, last_mtime=LONG, yes_count=LONG
+        first_batch=LONG,
+        last_batch=LONG,
+        score=DOUBLE,
+        last_mtime=LONG,
+        yes_count=LONG,
+        moved_rows=LONG,
     )
 
     silent_batches: int
@@ -103,9 +106,10 @@ class ScoreLives(ExpiringFold):
         ended = None
         if state and batch_no >= self.expiry_batch(state):
             ended, state = state, None
-        first_batch, _, score, clock, count = state or (batch_no, None, 0.0, None, 0)
+        first_batch, _, score, clock, count, moved = state or (batch_no, None, 0.0, None, 0, 0)
         score, clock = self.rule.advance(score, clock, batch.yes_rows, batch.last_mtime)
-        return (first_batch, batch_no, score, clock, count + batch.yes_rows), ended
+        counts = count + batch.yes_rows, moved + batch.moved_rows
+        return (first_batch, batch_no, score, clock, *counts), ended
 
 
 @dataclass(frozen=True)
@@ -113,7 +117,7 @@ class FadingScore(ExpiringFold):
     """Decays by one period per batch, and forgets a key once that costs less than `tolerance`."""
 
     STATE = struct(batch_no=LONG, score=DOUBLE)
-    EMITS = struct(batch_no=LONG, yes_rows=LONG, score_estimate=DOUBLE)
+    EMITS = struct(batch_no=LONG, yes_rows=LONG, score_estimate=DOUBLE, moved_rows=LONG)
 
     tolerance: float
 
@@ -130,7 +134,7 @@ class FadingScore(ExpiringFold):
         last_batch, score = state or (batch_no, 0.0)
         score *= (1 - self.rule.decay) ** (batch_no - last_batch)
         score += self.rule.weight * batch.yes_rows
-        return (batch_no, score), (batch_no, batch.yes_rows, score)
+        return (batch_no, score), (batch_no, batch.yes_rows, score, batch.moved_rows)
 
 
 @dataclass(frozen=True)
@@ -141,7 +145,7 @@ class BurstAlerts(ExpiringFold):
     """
 
     STATE = struct(batch_no=LONG, recent_rows=ArrayType(LONG))
-    EMITS = struct(batch_no=LONG, yes_rows=LONG, baseline=DOUBLE)
+    EMITS = struct(batch_no=LONG, yes_rows=LONG, baseline=DOUBLE, moved_rows=LONG)
 
     least_rows: int
     ratio: float
@@ -160,4 +164,4 @@ class BurstAlerts(ExpiringFold):
         kept = 1 - self.rule.decay
         baseline = math.fsum(rows * kept**age for age, rows in enumerate(earlier, start=1))
         is_burst = batch.yes_rows >= self.ratio * baseline
-        return state, (batch_no, batch.yes_rows, baseline) if is_burst else None
+        return state, (batch_no, batch.yes_rows, baseline, batch.moved_rows) if is_burst else None

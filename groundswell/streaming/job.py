@@ -3,19 +3,24 @@
 import logging
 import time
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from operator import eq
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from groundswell.session import temporary_settings
-from groundswell.sinks.tables import KeyedTable, write_once
+from groundswell.sinks.console import print_rows
+from groundswell.sinks.tables import KeyedTable, append_once, write_once
 from groundswell.sources.tables import read_folder, stream_folder
 from groundswell.storage import SharedPath
-from groundswell.streaming.clock import END_OF_STREAM, TICK, with_clock
+from groundswell.streaming.clock import END_OF_STREAM, TICK, with_clock, with_end
+
+BUCKETS_PER_PARTITION = 4
 
 _log = logging.getLogger(__name__)
 
@@ -52,8 +57,8 @@ class StreamJob:
     Starting a job again on the same `checkpoint` and outputs resumes it. `lateness_ms` is how far
     a row's `arrived_at` may lie behind that of rows in earlier triggers; a batch or window is held
     open that much longer. Without `idle_triggers`, what one trigger closes is emitted only by the
-    next that has input. `state_buckets` lets keys share rows of state, which is faster when most
-    keys are active in each trigger; a checkpoint keeps the number that it was started with.
+    next that has input. `state_buckets` is the number of calls into Python in which a trigger
+    folds its keys, by default a few for each shuffle partition; a checkpoint keeps its first.
     """
 
     spark: SparkSession
@@ -64,6 +69,7 @@ class StreamJob:
     state_buckets: int | None = None
     settings: Mapping[str, str] = field(default_factory=dict)
     queries: dict[str, StreamingQuery] = field(default_factory=dict, init=False)
+    _has_watermark: bool = field(default=False, init=False)
     _last_logged: dict[str, int] = field(default_factory=dict, init=False)
 
     def __post_init__(self) -> None:
@@ -80,8 +86,14 @@ class StreamJob:
     def on_arrival_clock(self, rows: DataFrame) -> DataFrame:
         """Put a watermark on `arrived_at` that `finish` can move past every window."""
         self._signals.make_folder()
+        self._has_watermark = True
         return with_clock(rows, self._signals.address, self.lateness_ms)
 
+    def with_end(self, rows: DataFrame) -> DataFrame:
+        """Add `is_end`, which is true in one more row that `finish` sends."""
+        self._signals.make_folder()
+        return with_end(rows, self._signals.address)
+
     def at_first_start(self, query: str, rows: DataFrame | None) -> DataFrame | None:
         """A stream that brings `rows` once, in the first trigger that `query` ever runs.
 
@@ -96,29 +108,58 @@ class StreamJob:
         layout = self.spark.read.parquet(folder.address).schema
         return stream_folder(self.spark, folder.address, layout)
 
-    def pinned_state_buckets(self) -> int | None:
+    def pinned_state_buckets(self) -> int:
         """The `state_buckets` of the checkpoint's first run; another would lose every state."""
-        root = SharedPath(self.spark, self.checkpoint)
+        root, key = SharedPath(self.spark, self.checkpoint), "spark.sql.shuffle.partitions"
         if not root.numbers("state_buckets"):
-            (root / f"state_buckets={self.state_buckets or 0}").make_folder()
-        return root.numbers("state_buckets")[0] or None
+            usual = BUCKETS_PER_PARTITION * int(self.settings.get(key) or self.spark.conf.get(key))
+            (root / f"state_buckets={self.state_buckets or usual}").make_folder()
+        return root.numbers("state_buckets")[0]
 
     def start(self, name: str, writer: DataStreamWriter) -> None:
         """Start one query, with the subfolder `name` of the checkpoint."""
+        if any(signal.startswith(END_OF_STREAM) for signal in self._signals.names()):
+            raise ValueError(
+                f"the stream of {self.checkpoint} was drained, which closed its batches for good;"
+                " use a new checkpoint, and carry scores over with `snapshot` and `--saved-scores`"
+            )
         idle = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.idle_triggers).lower()}
         writer = writer.option("checkpointLocation", f"{self.checkpoint}/{name}")
         writer = writer.trigger(processingTime=f"{round(self.trigger_seconds * 1000)} milliseconds")
         with temporary_settings(self.spark, {**_SETTINGS, **idle, **self.settings}):
             self.queries[name] = writer.start()
 
-    def append(
-        self, name: str, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
-    ) -> OutputFolder:
+    def append(self, name: str, rows: DataFrame, folder: str) -> OutputFolder:
         """Append every row to a Parquet folder, exactly once."""
-        writer = rows.writeStream.format("parquet").option("path", folder)
-        self.start(name, writer.partitionBy(*partition_by))
+        self.start(name, rows.writeStream.format("parquet").option("path", folder))
         return OutputFolder(self.spark, folder, rows.schema)
 
+    def append_and_show(
+        self,
+        name: str,
+        rows: DataFrame,
+        folder: str,
+        shown: Callable[[DataFrame], DataFrame] | None,
+    ) -> OutputFolder:
+        """Append every row with its `trigger_no`, and print `shown` of them in the same trigger."""
+
+        def numbered(some: DataFrame, trigger_no: int) -> DataFrame:
+            return some.withColumn("trigger_no", F.lit(trigger_no).cast("long"))
+
+        def write(trigger_rows: DataFrame, trigger_no: int) -> None:
+            written = append_once(numbered(trigger_rows, trigger_no), folder, trigger_no)
+            if shown:
+                print_rows(shown(written))
+
+        output = self.folder_of_parts(folder, numbered(rows, 0).schema)
+        self.for_each_trigger(name, rows, write)
+        return output
+
+    def folder_of_parts(self, folder: str, layout: StructType) -> OutputFolder:
+        """A folder for `append_once`, which can be read and followed before its first part."""
+        SharedPath(self.spark, folder).make_folder()
+        return OutputFolder(self.spark, folder, layout)
+
     def for_each_trigger(
         self,
         name: str,
@@ -144,10 +185,9 @@ class StreamJob:
         self.for_each_trigger(name, aggregate, lambda rows, n: table.upsert(n, rows), "update")
         return table
 
-    def show(self, rows: DataFrame, most_rows: int = 20) -> None:
-        """Print each trigger's rows, with no value cut short."""
-        writer = rows.writeStream.format("console").options(truncate=False, numRows=most_rows)
-        self.start("console", writer)
+    def show(self, rows: DataFrame) -> None:
+        """Print all rows of each trigger, with no value cut short."""
+        self.start("console", rows.writeStream.foreachBatch(lambda some, _: print_rows(some)))
 
     def catch_up(self) -> None:
         """Wait until all input that is there has been handled."""
@@ -157,13 +197,14 @@ class StreamJob:
     def flush(self) -> None:
         """Catch up, and emit what the input so far has closed."""
         self.catch_up()
-        if not self.idle_triggers:
+        if self._has_watermark and not self.idle_triggers:
             self._signal(TICK)
 
     def finish(self) -> None:
         """End the stream for good: close what is open, emit it and stop.
 
-        The next trigger must be able to take all remaining input; `drain` sees to that.
+        The next trigger must be able to take all remaining input; `drain` sees to that. A job that
+        held anything open refuses to start on this checkpoint again.
         """
         self._signal(END_OF_STREAM)
         self.flush()
@@ -184,6 +225,19 @@ class StreamJob:
             self._log_progress(name, query)
         return is_running
 
+    def await_trigger(self, land: Callable[[], None] | None = None) -> None:
+        """Wait for the first trigger, or for the one that takes what `land` adds in one step."""
+
+        def positions() -> list[list[str]]:
+            reports = (query.lastProgress for query in self.queries.values())
+            return [[each.endOffset for each in last.sources] if last else [] for last in reports]
+
+        before = positions() if land else [[]] * len(self.queries)
+        if land:
+            land()
+        while self.keeps_running(0.1) and any(map(eq, positions(), before)):
+            pass
+
     def stop(self) -> None:
         """Stop where the job can be restarted; open batches stay in its state."""
         while self.queries:
@@ -192,7 +246,7 @@ class StreamJob:
 
     def _signal(self, word: str) -> None:
         if self._signals.exists():
-            (self._signals / uuid.uuid4().hex).write_text(word)
+            (self._signals / f"{word}-{uuid.uuid4().hex}").write_text(word)
             self.catch_up()
 
     def _log_progress(self, name: str, query: StreamingQuery) -> None:
@@ -201,8 +255,6 @@ class StreamJob:
             return
         self._last_logged[name] = latest.batchId
         _log.info("%s: %d rows in %d ms", name, latest.numInputRows, latest.batchDuration)
-        if dropped := sum(step.numRowsDroppedByWatermark for step in latest.stateOperators):
-            _log.warning("%s: %d groups came after they had closed; raise lateness", name, dropped)
 
 
 @contextmanager

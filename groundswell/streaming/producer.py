@@ -12,51 +12,47 @@ from pyspark.sql import functions as F
 from groundswell.functions.avro import avro_schema
 from groundswell.functions.records import has
 from groundswell.operators.decoding import decode_avro, decode_json, encode_messages
-from groundswell.operators.framing import complete_objects, cut_pieces, tail_pieces
 from groundswell.schema import LOG_NAME, MESSAGES, PUBLISHED_MESSAGES
-from groundswell.sinks.tables import KeyedTable, append_once, newest_increment
+from groundswell.sinks.tables import append_once
 from groundswell.sources.broker import Broker
 from groundswell.storage import SharedPath
-from groundswell.streaming.job import OutputFolder, StreamJob, cached
+from groundswell.streaming.connections import GAP_WAIT_MS, frame_stream
+from groundswell.streaming.job import OutputFolder, StreamJob
 
 # Readers of the folder skip a name that starts with an underscore.
 SCHEMA_FILE = "_rsvp.avsc"
-
-_CHUNK = ["connection_id", "chunk_no", "arrived_at", "body"]
+MISSED_CHUNKS = "_missed/chunks"
 
 
 def publish_lines(
     lines: DataFrame, destination: str, job: StreamJob, run_no: int = 1
 ) -> OutputFolder:
-    """Publish each line that is one valid record, at the offset of its `line_id`."""
+    """Publish each line that is one valid record, at the offset of its `line_id`.
+
+    The partition is the line's `file_id` if it has one, and else 0.
+    """
     write_avro_schema(SharedPath(job.spark, destination) / SCHEMA_FILE)
-    texts = lines.selectExpr("0L AS partition_no", "line_id AS offset_no", "arrived_at", "body")
+    partition = f"{'file_id' if 'file_id' in lines.columns else '0L'} AS partition_no"
+    texts = lines.selectExpr(partition, "line_id AS offset_no", "arrived_at", "body")
     return job.append("publish", _messages(texts).withColumn("run_no", F.lit(run_no)), destination)
 
 
-def publish_chunks(chunks: DataFrame, destination: str, job: StreamJob) -> OutputFolder:
+def publish_chunks(
+    chunks: DataFrame, destination: str, job: StreamJob, gap_wait_ms: int = GAP_WAIT_MS
+) -> OutputFolder:
     """Frame raw bytes and publish the valid records; the partition is the connection.
 
-    A message's offset is its object's number. A connection's chunks may come in any order within a
-    trigger, but not across triggers. Each trigger is framed in parallel; what it leaves unfinished
-    is stored beside the checkpoint, and goes in front of that connection's next bytes.
+    A message's offset is its object's number. Chunks may land in any order: those behind a gap wait
+    for it, up to `gap_wait_ms` of arrival time. One that misses its turn even so is kept in
+    `MISSED_CHUNKS` below the destination, and stops nothing.
     """
-    tails = KeyedTable(job.spark, f"{job.checkpoint}/tails", newest_increment("connection_id"))
-
-    def publish(new_chunks: DataFrame, trigger_no: int) -> None:
-        if tails.has_applied(trigger_no):
-            return
-        pending = new_chunks
-        if tails.exists():
-            continued = _tails_continued_by(new_chunks, tails)
-            pending = new_chunks.unionByName(continued, allowMissingColumns=True)
-        with cached(cut_pieces(pending)) as pieces:
-            append_once(_object_messages(pieces), destination, trigger_no)
-            left_over = tail_pieces(pieces).selectExpr(*_CHUNK, "object_no AS first_object_no")
-            tails.upsert(trigger_no, left_over)
+
+    def publish(objects: DataFrame, trigger_no: int) -> None:
+        names = {"connection_id": "partition_no", "object_no": "offset_no", "object_text": "body"}
+        append_once(_messages(objects.withColumnsRenamed(names)), destination, trigger_no)
 
     write_avro_schema(SharedPath(job.spark, destination) / SCHEMA_FILE)
-    job.for_each_trigger("publish", chunks.select(*_CHUNK), publish)
+    frame_stream(chunks, publish, f"{destination}/{MISSED_CHUNKS}", job, gap_wait_ms)
     return OutputFolder(job.spark, destination, PUBLISHED_MESSAGES)
 
 
@@ -79,16 +75,3 @@ def forward_to_broker(messages: OutputFolder, broker: Broker, job: StreamJob) ->
 def _messages(texts: DataFrame) -> DataFrame:
     messages = encode_messages(decode_json(texts).where(~has("reason")))
     return messages.select(*MESSAGES.names, F.lit(LOG_NAME).alias("log_name"))
-
-
-def _object_messages(pieces: DataFrame) -> DataFrame:
-    names = {"connection_id": "partition_no", "object_no": "offset_no", "object_text": "body"}
-    return _messages(complete_objects(pieces).withColumnsRenamed(names))
-
-
-def _tails_continued_by(new_chunks: DataFrame, tails: KeyedTable) -> DataFrame:
-    starts = new_chunks.groupBy("connection_id").agg(F.min("chunk_no").alias("next_chunk_no"))
-    complaint = F.format_string("chunks of connection %d landed out of order", "connection_id")
-    in_order = F.assert_true(F.col("chunk_no") < F.col("next_chunk_no"), complaint).isNull()
-    continued = tails.read(starts.select("connection_id")).join(starts, "connection_id")
-    return continued.where(in_order).drop("next_chunk_no")

@@ -11,17 +11,28 @@ from groundswell.functions.records import each_topic, has, is_scorable, is_yes,
 from groundswell.operators.answers import to_answers
 from groundswell.operators.combining import first_per_key
 from groundswell.operators.decoding import decode_avro, with_decoded_fields
+from groundswell.sinks.tables import append_once
 from groundswell.streaming.folds import FadingScore, RunningScore, ScoreLives
-from groundswell.streaming.job import OutputFolder, StreamJob
+from groundswell.streaming.job import OutputFolder, StreamJob, cached
 from groundswell.streaming.state import Closing, fold_batches, read_states
 
 _SCORES_QUERY = "scores"
+_JUDGED_FIELDS = ("response", "mtime", "event.event_id")
+_TOPIC_FIELD = "group.group_topics.topic_name"
 
 
 def answers_to_score(messages: DataFrame) -> DataFrame:
     """What scoring reads of each message. Within a partition, the offset is the `message_id`."""
-    fields = ("response", "mtime", "event.event_id", "group.group_topics.topic_name")
-    return with_decoded_fields(messages, *fields).withColumnRenamed("offset_no", "message_id")
+    answers = with_decoded_fields(messages, *_JUDGED_FIELDS, _TOPIC_FIELD)
+    return answers.withColumnRenamed("offset_no", "message_id")
+
+
+def judged_answers(messages: DataFrame, *more_fields: str) -> DataFrame:
+    """Each message with its decoded answer, and the `reason` if it has to be set aside."""
+    decoded = decode_avro(messages, (*_JUDGED_FIELDS, *more_fields))
+    answers = to_answers(decoded.withColumn("is_invalid", F.isnull("record")))
+    reason = F.when(F.col("is_invalid"), "invalid_payload").otherwise(unscorable_reason())
+    return answers.withColumn("reason", reason).drop("is_invalid")
 
 
 def event_scores(
@@ -64,31 +75,49 @@ def score_messages(
     rule: ScoreRule = DEFAULT_RULE,
     saved_scores: DataFrame | None = None,
 ) -> OutputFolder:
-    """Score the message log. Invalid payloads and unscorable yes answers go to `quarantine`."""
-    scores = score_events(answers_to_score(messages), output, job, rule, saved_scores)
-    job.append("quarantine", unusable_messages(messages), quarantine)
-    return scores
+    """Score the message log. Invalid payloads and unscorable yes answers go to `quarantine`.
 
+    The log is read and decoded once: what is set aside passes through the scoring step as JSON.
+    """
+    answers = judged_answers(messages, _TOPIC_FIELD).where(is_scorable() | has("reason"))
+    message = F.struct(*messages.columns, "reason").withField(
+        "arrived_at", F.unix_micros("arrived_at")
+    )
+    layout = answers.select(message).schema[0].dataType
+    marks = {"aside": F.when(has("reason"), F.to_json(message)), "message_id": F.col("offset_no")}
+    saved = job.at_first_start(_SCORES_QUERY, saved_scores)
+    emitted = fold_batches(
+        answers.withColumns(marks), "event_id", RunningScore(rule), job, saved=saved
+    )
 
-def unusable_messages(messages: DataFrame) -> DataFrame:
-    """The messages that scoring has to set aside, unchanged, each with its `reason`."""
-    decoded = decode_avro(messages, ("response", "mtime", "event.event_id"))
-    answers = to_answers(decoded.withColumn("is_invalid", F.isnull("record")))
-    reason = F.when(F.col("is_invalid"), "invalid_payload").otherwise(unscorable_reason())
-    return answers.select(*messages.columns, reason.alias("reason")).where(has("reason"))
+    def scores(rows: DataFrame) -> DataFrame:
+        named = rows.where(~has("aside")).withColumn("topic_names", _topic_names())
+        return named.drop("topics", "aside")
+
+    def write(trigger_rows: DataFrame, trigger_no: int) -> None:
+        with cached(trigger_rows) as rows:
+            append_once(scores(rows), output, trigger_no)
+            aside = rows.where(has("aside")).select(F.inline(F.array(F.from_json("aside", layout))))
+            unchanged = aside.withColumn("arrived_at", F.timestamp_micros("arrived_at"))
+            append_once(unchanged, quarantine, trigger_no)
+
+    folder = job.folder_of_parts(output, scores(emitted).schema)
+    job.for_each_trigger(_SCORES_QUERY, emitted, write)
+    return folder
 
 
 def score_each_trigger(
     messages: DataFrame, output: str, job: StreamJob, rule: ScoreRule = DEFAULT_RULE
 ) -> OutputFolder:
-    """Score with each trigger as one batch, and emit the touched events at once.
+    """Score with each trigger as one batch, and store and print the touched events at once.
 
     Nothing waits for a batch to close, at the price of scores that depend on where triggers fall.
     `emitted_at` is the trigger's wall-clock time.
     """
     scores = event_scores(answers_to_score(messages), job, rule, Closing.WITH_TRIGGER)
-    stamped = scores.withColumn("emitted_at", F.timestamp_millis("batch_no")).drop("batch_no")
-    return job.append(_SCORES_QUERY, stamped, output)
+    stamped = scores.withColumn("emitted_at", F.timestamp_millis("batch_no"))
+    touched = stamped.drop("batch_no", "moved_rows")
+    return job.append_and_show(_SCORES_QUERY, touched, output, lambda rows: rows)
 
 
 def score_topics(

@@ -3,34 +3,51 @@
 Each task first reduces its answers to one row per key and batch, so a hot key shrinks before the
 only shuffle. The stateful step adds these parts up, holds a batch open until the arrival clock has
 passed it, and then folds it into its key's state. So where triggers fall makes no difference. An
-answer whose batch has closed all the same is not lost: it counts in the oldest batch still open.
+answer whose batch has closed all the same is not lost: it counts in the oldest batch still open,
+and in that batch's `moved_rows`.
 
 A call into Python costs milliseconds, while a step of a fold costs microseconds. So keys are hashed
-into buckets, and the states of a bucket are read and written together. A job whose input has a
-known size sets `StreamJob.state_buckets` from it; otherwise every key has a bucket to itself.
+into a few buckets, with one call for each. States are stored by key all the same, and a trigger
+reads and writes only those of the keys that it touches.
 """
 
-import json
 import math
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator
 from enum import Enum, auto
+from itertools import groupby
+from operator import itemgetter
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming.stateful_processor import (
+    ExpiredTimerInfo,
+    StatefulProcessor,
+    StatefulProcessorHandle,
+    TimerValues,
+)
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from groundswell.functions.times import arrival_slot
-from groundswell.operators.combining import partial_totals
-from groundswell.schema import DOUBLE, LONG, TEXT, struct
+from groundswell.operators.combining import partial_totals, reduce_by_key
+from groundswell.schema import BYTES, DOUBLE, LONG, TEXT, struct
 from groundswell.streaming.clock import has_ended, with_nothing_late
 from groundswell.streaming.folds import SAVED_BATCH, Batch, ExpiringFold, Fold
 from groundswell.streaming.job import StreamJob
 
+PAGE_ROWS = 10_000
+
 _SPARK_TYPES = {int: LONG, float: DOUBLE, str: TEXT}
 _BATCH_FIELDS = {name: _SPARK_TYPES[kind] for name, kind in Batch.__annotations__.items()}
-_PART = struct(batch_no=LONG, key=TEXT, **_BATCH_FIELDS)
+_PART = struct(key=TEXT, batch_no=LONG, **_BATCH_FIELDS)
+_SLOT = ["key", "batch_no"]
+_ARRIVAL = ["arrived_us", "partition_no", "message_id"]
+_TOTALS = {"yes_rows": "sum", "moved_rows": "sum", "last_mtime": "max", "saved_score": "sum"}
+_STATES = "states"
 
 
 class Closing(Enum):
@@ -54,66 +71,65 @@ def fold_batches(
 ) -> DataFrame:
     """The rows that `fold` emits for each `key`.
 
-    `mtime` and `topic_names` are totalled if the answers have them. `saved` is a stream shaped like
-    `saved_scores` that brings all its rows in the first trigger.
+    `mtime`, `topic_names` and `moved_rows` are totalled if the answers have them, and a `batch_no`
+    of theirs stands in for that of their arrival. A row with a text in a column `aside` is not
+    folded: it comes out at once with just that, so that one pass over the input serves two outputs.
+    `saved` is a stream shaped like `saved_scores` that brings all its rows in the first trigger.
     """
     is_clocked = closing != Closing.WITH_TRIGGER
-    trigger_ms = F.unix_millis(F.current_timestamp())
-    parts = _parts(answers, key, arrival_slot(fold.rule.batch_ms) if is_clocked else trigger_ms)
+    if "batch_no" not in answers.columns:
+        trigger_ms = F.unix_millis(F.current_timestamp())
+        batch_no = arrival_slot(fold.rule.batch_ms) if is_clocked else trigger_ms
+        answers = answers.withColumn("batch_no", batch_no)
+    parts = _parts(answers, key)
     if saved is not None:
         parts = parts.union(_saved_parts(saved))
     if is_clocked:
         dated = parts.withColumn("arrived_at", F.timestamp_micros("arrived_us"))
         parts = with_nothing_late(job.on_arrival_clock(dated))
-    lateness_ms, buckets = job.lateness_ms, job.pinned_state_buckets()
-    emits = StructType([_PART["key"], *fold.EMITS])
-
-    def update(
-        _: tuple, frames: Iterable[pd.DataFrame], stored: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        bucket = _Bucket(fold, stored, closing, lateness_ms)
-        for frame in () if stored.hasTimedOut else frames:
-            bucket.add(frame)
-        rows = bucket.advance()
-        bucket.save()
-        if rows:
-            yield pd.DataFrame(rows, columns=emits.names)
-
-    bucket_no = F.pmod(F.xxhash64("key"), F.lit(buckets)) if buckets else F.xxhash64("key")
-    timeouts = GroupStateTimeout.EventTimeTimeout if is_clocked else GroupStateTimeout.NoTimeout
+    emits = StructType([_PART["key"], *fold.EMITS, *struct(aside=TEXT)])
+    processor = _Bucket(fold, closing, job.lateness_ms, emits.names)
+    bucket_no = F.pmod(F.xxhash64("key", "aside"), F.lit(job.pinned_state_buckets()))
     emitted = (
         parts.withColumn("bucket_no", bucket_no)
         .groupBy("bucket_no")
-        .applyInPandasWithState(update, emits, _Bucket.layout(fold), "append", timeouts)
+        .transformWithStateInPandas(
+            processor, emits, "append", "eventTime" if is_clocked else "none"
+        )
     )
     # A score that has overflowed to NaN comes back from pandas as null.
     scores = [field.name for field in fold.EMITS if field.dataType == DOUBLE]
-    return emitted.fillna(math.nan, scores).withColumnRenamed("key", key)
+    emitted = emitted.fillna(math.nan, scores).withColumnRenamed("key", key)
+    return emitted if "aside" in answers.columns else emitted.drop("aside")
 
 
 def read_states(spark: SparkSession, query_checkpoint: str) -> DataFrame:
     """Each `key` with its state, as of the last trigger of a query whose only state is a fold's."""
-    stored = spark.read.format("statestore").load(query_checkpoint)
-    return stored.selectExpr("inline(arrays_zip(value.groupState.states.*))")
+    stored = spark.read.format("statestore").option("stateVarName", _STATES).load(query_checkpoint)
+    return stored.select("user_map_key.key", "user_map_value.*")
 
 
-def _parts(answers: DataFrame, key: str, batch_no: Column) -> DataFrame:
+def _parts(answers: DataFrame, key: str) -> DataFrame:
     """Each task's totals per key and batch. Only columns that the answers have are reduced."""
-    columns = {
-        "key": F.col(key),
-        "batch_no": batch_no,
-        "arrived_us": F.unix_micros("arrived_at"),
-        "yes_rows": F.lit(1).cast("long"),
+    optional = {
+        "mtime": F.col("mtime").alias("last_mtime"),
+        "moved_rows": F.col("moved_rows"),
+        "aside": F.col("aside"),
     }
-    order, totals = ["arrived_us"], {"yes_rows": "sum"}
-    if "mtime" in answers.columns:
-        columns["last_mtime"], totals["last_mtime"] = F.col("mtime"), "max"
     if "topic_names" in answers.columns:
-        tie_breakers = [name for name in ("partition_no", "message_id") if name in answers.columns]
-        columns |= {"topics": F.to_json("topic_names"), **{n: F.col(n) for n in tie_breakers}}
-        order += tie_breakers
-    rows = answers.select(*(column.alias(name) for name, column in columns.items()))
-    return _filled(partial_totals(rows, ["key", "batch_no"], order, totals))
+        optional |= {name: F.col(name) for name in ("partition_no", "message_id")}
+        optional["topic_names"] = F.to_json("topic_names").alias("topics")
+    rows = answers.select(
+        F.col(key).alias("key"),
+        "batch_no",
+        F.unix_micros("arrived_at").alias("arrived_us"),
+        F.lit(1).cast("long").alias("yes_rows"),
+        *(column for name, column in optional.items() if name in answers.columns),
+    )
+    keys = [name for name in (*_SLOT, "aside") if name in rows.columns]
+    order = [name for name in _ARRIVAL if name in rows.columns]
+    totals = {name: how for name, how in _TOTALS.items() if name in rows.columns}
+    return _filled(partial_totals(rows, keys, order, totals))
 
 
 def _saved_parts(saved: DataFrame) -> DataFrame:
@@ -129,67 +145,127 @@ def _filled(parts: DataFrame) -> DataFrame:
         blank = F.lit("null" if field.dataType == TEXT else 0).cast(field.dataType)
         return F.coalesce(field.name, blank) if field.name in parts.columns else blank
 
-    return parts.select(*(value(field).alias(field.name) for field in _PART))
+    aside = F.col("aside") if "aside" in parts.columns else F.lit(None).cast(TEXT)
+    return parts.select(*(value(field).alias(field.name) for field in _PART), aside.alias("aside"))
+
 
+class _Bucket(StatefulProcessor):
+    """Keeps a bucket's states by key, the parts of its open batches, and its keys by expiry."""
 
-class _Bucket:
-    """The states and the open batches of the keys in one bucket, during one call."""
+    def __init__(self, fold: Fold, closing: Closing, lateness_ms: int, columns: list[str]):
+        self._fold, self._closing = fold, closing
+        self._lateness_ms, self._columns = lateness_ms, columns
+        self._layout = to_arrow_schema(_PART)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._handle = handle
+        self._states = handle.getMapState(_STATES, struct(key=TEXT), self._fold.STATE)
+        self._open = handle.getListState("open_parts", struct(page=BYTES))
+        if isinstance(self._fold, ExpiringFold):
+            keys = struct(keys=ArrayType(TEXT))
+            self._expiring = handle.getMapState("expiring", struct(batch_no=LONG), keys)
+
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
+    ) -> Iterator[pd.DataFrame]:
+        first_unemitted, first_incomplete = self._horizon(timerValues)
+        parts = []
+        for frame in rows:
+            is_aside = frame["aside"].notna()
+            aside = frame["aside"][is_aside].repeat(frame["yes_rows"][is_aside])
+            blanks = [None] * (len(self._columns) - 1)
+            yield from self._frames([(*blanks, text) for text in aside])
+            parts.append(self._moved_up(frame[~is_aside], first_unemitted))
+            if self._closing == Closing.PROMPTLY:
+                clock_ms = int(frame["arrived_us"].max()) // 1000 - self._lateness_ms
+                first_incomplete = max(first_incomplete, clock_ms // self._fold.rule.batch_ms)
+        yield from self._frames(self._advance(parts, first_incomplete))
 
-    def __init__(self, fold: Fold, stored: GroupState, closing: Closing, lateness_ms: int):
-        self._fold, self._stored = fold, stored
-        self._closing, self._lateness_ms = closing, lateness_ms
-        states, open_batches = stored.getOption or ((), "[]")
-        self._states = {row[0]: row[1:] for row in zip(*states)}
-        self._open = {tuple(slot): Batch._make(batch) for slot, batch in json.loads(open_batches)}
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[pd.DataFrame]:
+        _, first_incomplete = self._horizon(timerValues)
+        yield from self._frames(self._advance([], first_incomplete))
+
+    def _horizon(self, times: TimerValues) -> tuple[int, float]:
+        """The first batch that can still take answers, and the first that is not complete."""
+        if self._closing == Closing.WITH_TRIGGER:
+            return SAVED_BATCH, math.inf
         # Spark's watermark is 0 until a trigger has moved it; till then every batch is open.
-        self._first_unemitted = self._first_incomplete = SAVED_BATCH
-        if closing == Closing.WITH_TRIGGER:
-            self._first_incomplete = math.inf
-        elif watermark_ms := stored.getCurrentWatermarkMs():
-            self._first_incomplete = watermark_ms // fold.rule.batch_ms
-            if not has_ended(watermark_ms):
-                self._first_unemitted = self._first_incomplete
-
-    @staticmethod
-    def layout(fold: Fold) -> StructType:
-        """One list per field of the states, and the open batches as JSON: quickest to convert."""
-        lists = {field.name: ArrayType(field.dataType) for field in (_PART["key"], *fold.STATE)}
-        return struct(states=struct(**lists), open_batches=TEXT)
-
-    def add(self, parts: pd.DataFrame) -> None:
-        """Merge the tasks' totals into the open batches."""
-        batch_nos = parts["batch_no"].to_numpy().clip(min=self._first_unemitted).tolist()
-        totals = map(Batch._make, zip(*(parts[name].tolist() for name in Batch._fields)))
-        for slot, part in zip(zip(batch_nos, parts["key"].tolist()), totals):
-            known = self._open.get(slot)
-            self._open[slot] = part if known is None else known.merge(part)
-        if self._closing == Closing.PROMPTLY:
-            clock_ms = int(parts["arrived_us"].max()) // 1000 - self._lateness_ms
-            reached = clock_ms // self._fold.rule.batch_ms
-            self._first_incomplete = max(self._first_incomplete, reached)
-
-    def advance(self) -> list[tuple]:
-        """Fold the complete batches, drop the expired states, and return what they emit."""
-        fold, states, now, emitted = self._fold, self._states, self._first_incomplete, []
-        for slot in sorted(slot for slot in self._open if slot[0] < now):
-            batch_no, key = slot
-            states[key], row = fold.step(states.get(key), batch_no, self._open.pop(slot))
-            emitted.append((key, row))
-        if isinstance(fold, ExpiringFold):
-            expired = [key for key, state in states.items() if fold.expiry_batch(state) <= now]
-            emitted += [(key, fold.on_expiry(states.pop(key))) for key in expired]
-        return [(key, *row) for key, row in emitted if row]
-
-    def save(self) -> None:
-        """Store what is left, and ask to be called when a batch can close or a state expire."""
-        if not (self._states or self._open):
-            self._stored.remove()
-            return
-        states = [(key, *state) for key, state in self._states.items()]
-        lists = tuple([row[n] for row in states] for n in range(1 + len(self._fold.STATE)))
-        self._stored.update((lists, json.dumps(list(self._open.items()))))
-        due = [batch_no + 1 for batch_no, _ in self._open]
+        if not (watermark_ms := times.getCurrentWatermarkInMs()):
+            return SAVED_BATCH, SAVED_BATCH
+        reached = watermark_ms // self._fold.rule.batch_ms
+        return SAVED_BATCH if has_ended(watermark_ms) else reached, reached
+
+    def _moved_up(self, parts: pd.DataFrame, first_unemitted: int) -> pa.RecordBatch:
+        columns = {name: parts[name].to_numpy() for name in _PART.names}
+        has_closed = columns["batch_no"] < first_unemitted
+        columns["moved_rows"] = np.where(has_closed, columns["yes_rows"], columns["moved_rows"])
+        columns["batch_no"] = np.maximum(columns["batch_no"], first_unemitted)
+        return pa.record_batch(columns, schema=self._layout)
+
+    def _advance(self, parts: list[pa.RecordBatch], first_incomplete: float) -> list[tuple]:
+        """Fold the complete batches, store the others, and return what is to be emitted."""
+        stored = (pa.py_buffer(page) for (page,) in self._open.get())
+        held = [pa.ipc.read_record_batch(page, self._layout) for page in stored]
+        totals = pa.Table.from_batches(held + parts, self._layout)
+        totals = reduce_by_key(totals, _SLOT, _ARRIVAL, _TOTALS)
+        batch_nos = totals["batch_no"].to_numpy()
+        is_open = batch_nos >= first_incomplete
+        if pages := totals.filter(is_open).to_batches(PAGE_ROWS):
+            self._open.put([(page.serialize().to_pybytes(),) for page in pages])
+        elif held:
+            self._open.clear()
+        states, emitted = self._fold_in(totals.filter(~is_open))
+        due = [int(batch_nos[is_open].min()) + 1] if is_open.any() else []
         if isinstance(self._fold, ExpiringFold):
-            due += map(self._fold.expiry_batch, self._states.values())
-        if due:
-            self._stored.setTimeoutTimestamp(max(min(due) * self._fold.rule.batch_ms - 1, 1))
+            emitted += self._expire(states, first_incomplete)
+            due += (batch_no for (batch_no,) in self._expiring.keys())
+        for key, state in states.items():
+            self._states.updateValue((key,), state)
+        self._wake_up_at(min(due, default=None))
+        return [(key, *row, None) for key, row in emitted if row]
+
+    def _fold_in(self, totals: pa.Table) -> tuple[dict[str, tuple], list[tuple]]:
+        """The new state of each key, and the rows that its steps give."""
+        in_order = totals.sort_by([(name, "ascending") for name in _SLOT])
+        rows = zip(*(column.to_numpy().tolist() for column in in_order))
+        states, emitted = {}, []
+        for key, own in groupby(rows, itemgetter(0)):
+            state = self._states.getValue((key,))
+            for _, batch_no, *batch in own:
+                state, row = self._fold.step(state, batch_no, Batch(*batch))
+                emitted.append((key, row))
+            states[key] = state
+        return states, emitted
+
+    def _expire(self, touched: dict[str, tuple], now: float) -> list[tuple]:
+        """Drop the states that have expired, also from `touched`, and file the others by expiry."""
+        fold, doubtful, filed = self._fold, set(touched), defaultdict(list)
+        for entry in [entry for entry in self._expiring.keys() if entry[0] <= now]:
+            doubtful.update(*self._expiring.getValue(entry))
+            self._expiring.removeKey(entry)
+        emitted = []
+        for key in doubtful:
+            state = touched.get(key) or self._states.getValue((key,))
+            if state and fold.expiry_batch(state) <= now:
+                emitted.append((key, fold.on_expiry(touched.pop(key, state))))
+                self._states.removeKey((key,))
+            elif key in touched:
+                filed[(fold.expiry_batch(state),)].append(key)
+        for entry, keys in filed.items():
+            (known,) = self._expiring.getValue(entry) or ([],)
+            self._expiring.updateValue(entry, ([*known, *keys],))
+        return emitted
+
+    def _wake_up_at(self, batch_no: int | None) -> None:
+        """Ask for one call, when the watermark reaches the start of that batch."""
+        if self._closing != Closing.WITH_TRIGGER:
+            for timer_ms in list(self._handle.listTimers()):
+                self._handle.deleteTimer(timer_ms)
+            if batch_no is not None:
+                self._handle.registerTimer(max(batch_no * self._fold.rule.batch_ms, 1))
+
+    def _frames(self, rows: list[tuple]) -> Iterator[pd.DataFrame]:
+        for start in range(0, len(rows), PAGE_ROWS):
+            yield pd.DataFrame(rows[start : start + PAGE_ROWS], columns=self._columns)

@@ -6,14 +6,21 @@ from pyspark.sql import functions as F
 from groundswell.functions.decay import ScoreRule
 from groundswell.functions.records import each_topic, has, is_scorable, is_yes
 from groundswell.functions.times import MINUTE_MS, floor_div, slot_start
-from groundswell.sinks.tables import KeyedTable, newest_increment
+from groundswell.operators.combining import partial_totals
+from groundswell.schema import INSTANT, LONG, TEXT, struct
+from groundswell.sinks.tables import CarriedTable, KeyedTable, append_once, newest_increment
 from groundswell.streaming.clock import on_same_clock
 from groundswell.streaming.folds import BurstAlerts
-from groundswell.streaming.job import OutputFolder, StreamJob
+from groundswell.streaming.job import OutputFolder, StreamJob, cached
 from groundswell.streaming.state import fold_batches
 
 RUSH_SILENCE_MS = MINUTE_MS
 
+_COUNTS = ("yes_rows", "no_rows", "other_rows")
+_MINUTE_PART = struct(
+    event_id=TEXT, minute_start=INSTANT, arrived_at=INSTANT, **dict.fromkeys(_COUNTS, LONG)
+)
+
 
 def sliding_counts_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The output of `count_topics_sliding`."""
@@ -31,25 +38,40 @@ def count_event_minutes(
     """Append each event's answers per minute of mtime, `grace_ms` after that minute has ended.
 
     Answers that arrive later than that go to `late_output`. Lateness is judged by each row's own
-    arrival, so neither triggers nor a member's wrong clock can close a minute early. The source
-    must keep to the job's `lateness_ms`: an answer read after its minute has closed is only logged.
+    arrival, so neither triggers nor a member's wrong clock can close a minute early. An answer that
+    arrived in time, but is read more than the job's `lateness_ms` out of order and after its minute
+    has closed, goes there too; `reason` tells the two apart.
+
+    A watermark would drop such an answer without a trace. So a first query, whose clock is never
+    behind the watermark, sorts the answers, and passes on the totals of those that still count.
     """
+    closes_ms = F.unix_millis("minute_start") + MINUTE_MS + grace_ms
+    clock = CarriedTable(job.spark, f"{job.checkpoint}/clock", struct(arrived_at=INSTANT))
+    parts = job.folder_of_parts(f"{job.checkpoint}/parts", _MINUTE_PART)
+
+    def sort_out(trigger_rows: DataFrame, trigger_no: int) -> None:
+        before, newest = clock.before(trigger_no), F.max("arrived_at").alias("arrived_at")
+        closed_ms = before.agg(F.max(F.unix_millis("arrived_at"))).scalar() - job.lateness_ms
+        on_time = F.coalesce(F.unix_millis("arrived_at") < closes_ms, F.lit(False))
+        reason = F.when(~on_time, "arrived_late").when(closes_ms <= closed_ms, "read_late")
+        yes_rows, no_rows = F.count_if(is_yes()), F.count_if(F.col("response") == "no")
+        with cached(trigger_rows.withColumn("reason", reason)) as rows:
+            append_once(rows.where(has("reason")), late_output, trigger_no)
+            minutes = rows.where(~has("reason")).groupBy("event_id", "minute_start")
+            totals = minutes.agg(newest, yes_rows, no_rows, F.count("*") - yes_rows - no_rows)
+            passed = append_once(totals.toDF(*_MINUTE_PART.names), parts.address, trigger_no)
+        clock.store(trigger_no, before.union(passed.select("arrived_at")).agg(newest))
+
     minute_start = slot_start(floor_div(F.col("mtime"), MINUTE_MS), MINUTE_MS)
-    closes_at = F.timestamp_millis(F.unix_millis(minute_start) + MINUTE_MS + grace_ms)
-    on_time = F.coalesce(F.col("arrived_at") < closes_at, F.lit(False))
-    used = answers.where(has("mtime", "event_id"))
-    clocked = job.on_arrival_clock(
-        used.where(on_time).select("arrived_at", "event_id", "mtime", "response")
-    )
-    deadline = on_same_clock(clocked, closes_at, "closes_at")
-    yes_rows, no_rows = F.count_if(is_yes()), F.count_if(F.col("response") == "no")
-    timed = clocked.select(deadline, "event_id", minute_start.alias("minute_start"), "response")
-    counts = timed.groupBy("closes_at", "event_id", "minute_start").agg(
-        yes_rows.alias("yes_rows"),
-        no_rows.alias("no_rows"),
-        (F.count("*") - yes_rows - no_rows).alias("other_rows"),
+    used = answers.where(has("mtime", "event_id")).withColumn("minute_start", minute_start)
+    job.for_each_trigger("late", used, sort_out)
+    clocked = job.on_arrival_clock(parts.follow())
+    deadline = on_same_clock(clocked, F.timestamp_millis(closes_ms), "closes_at")
+    counts = (
+        clocked.select(deadline, "event_id", "minute_start", *_COUNTS)
+        .groupBy("closes_at", "event_id", "minute_start")
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
     )
-    job.append("late", used.where(~on_time), late_output)
     return job.append("minutes", counts.drop("closes_at"), output)
 
 
@@ -80,13 +102,18 @@ def count_topics_sliding(
 
     No window ever closes, so a late answer counts however late it is.
     """
-    step = floor_div(F.col("mtime"), slide_ms)
+    mentions = answers.where(is_yes() & has("mtime")).select(
+        each_topic(),
+        floor_div(F.col("mtime"), slide_ms).alias("step"),
+        "mtime",
+        F.lit(1).cast("long").alias("rows"),
+    )
+    step = F.col("step")
     counts = (
-        answers.where(is_yes() & has("mtime"))
-        .select("mtime", each_topic())
+        partial_totals(mentions, ["topic", "step"], ["mtime"], {"rows": "sum", "mtime": "max"})
         .withColumn("first_step", F.explode(F.sequence(step - (slides - 1), step)))
         .groupBy("topic", slot_start(F.col("first_step"), slide_ms).alias("window_start"))
-        .agg(F.count("*").alias("yes_rows"), F.max("mtime").alias("last_mtime"))
+        .agg(F.sum("rows").alias("yes_rows"), F.max("mtime").alias("last_mtime"))
     )
     return job.upsert_changes("counts", counts, sliding_counts_table(job.spark, output))
 

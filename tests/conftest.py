@@ -93,11 +93,11 @@ def module_results(spark, request):
 
 
 @pytest.fixture(scope="module")
-def as_if_large():
+def as_if_large(spark):
     """Lowers the limits so far that small tables are salted, tiled and sliced like huge ones."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "ROWS_PER_SALT", 8)
         patch.setattr(skew, "TILE_ROWS", 3)
         patch.setattr(skew, "BROADCAST_BYTES", -1)
-        patch.setattr(slices, "SLICE_COUNTS", (5,))
+        patch.setattr(slices, "ROWS_PER_CORE", 340 / spark.sparkContext.defaultParallelism)
         yield

@@ -1,5 +1,6 @@
 """Comparing tables as bags of rows."""
 
+import json
 import math
 from datetime import UTC, datetime
 
@@ -13,6 +14,11 @@ def rows_of(table: DataFrame) -> list[dict]:
     return table.toArrow().to_pylist()
 
 
+def printed(capsys) -> list[dict]:
+    """The rows that the console has shown."""
+    return [json.loads(line) for line in capsys.readouterr().out.split("\n")[:-1]]
+
+
 def run_sql(data_dir: str, statement: str) -> list[dict]:
     with duckdb.connect() as connection:
         for name in TABLES:

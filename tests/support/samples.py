@@ -81,7 +81,7 @@ def answer(message_id, arrival_ms, event_id="e", mtime=None, response="yes", **d
 
 
 def write_tables(folder, **rows):
-    """Write all six tables; those that are not given are empty."""
+    """Write all tables; those that are not given are empty."""
     for name, schema in TABLES.items():
         table = pa.Table.from_pylist(rows.get(name, []), to_arrow_schema(schema))
         pq.write_table(table, folder / f"{name}.parquet")
@@ -121,6 +121,7 @@ def write_awkward_tables(folder, seed=7):
             for _ in range(30)
         ]
         + [{"consumer_name": "idle", "partition_no": 0, "offset_no": None, "stored_at": at(0)}],
+        polled_messages=list(_polled(random, _messages(random, rsvps[:900]))),
     )
 
 
@@ -214,6 +215,14 @@ def _messages(random, rsvps):
         }
 
 
+def _polled(random, messages):
+    """Partitions that keep up, lag, are read in bursts, or all at once."""
+    for message in messages:
+        own = (message["arrived_at"] - EPOCH) // timedelta(seconds=10)
+        polls = [own + random.choice([-1, 0, 0, 9]), own + 5, own + -own % 13, own + -own % 100]
+        yield message | {"poll_no": polls[message["partition_no"]]}
+
+
 def _chunks(random, rsvps):
     for connection_id in range(8):
         texts = [_json(random, row).encode() for row in random.sample(rsvps, 4 * connection_id)]

@@ -1,18 +1,23 @@
 """The commands, from landed files to what they write and print. The feed here is made up."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from groundswell import cli
 from groundswell.functions.avro import avro_schema
 from groundswell.schema import FEED_CHUNKS, MESSAGES
 from groundswell.session import temporary_settings
-from groundswell.sinks.tables import VersionedTable
+from groundswell.sinks.tables import VersionedTable, write_once
 from groundswell.sources.broker import Broker, from_broker_rows, to_broker_rows
 from groundswell.sources.replay import LOCAL_CHECKPOINT_SETTINGS
+from groundswell.storage import SharedPath
 from groundswell.streaming.producer import SCHEMA_FILE
 from tests.support import plain
+from tests.support.compare import printed
 from tests.support.feeding import Feed
 from tests.support.samples import answer, at, write_tables
 
@@ -51,13 +56,53 @@ def stored(spark, folder, *names):
     return [tuple(row) for row in spark.read.parquet(str(folder)).select(*names).collect()]
 
 
-def test_text_lines_become_messages_and_scores(spark, stream, tmp_path):
+def test_text_lines_become_messages_and_scores(spark, stream, tmp_path, capsys):
     (tmp_path / "feed").mkdir()
     (tmp_path / "feed" / "lines.txt").write_text("\n".join([*map(json.dumps, RECORDS), "{cut"]))
     output = stream("trends", "--source", tmp_path / "feed", "--format", "text", "--console")
     assert len(stored(spark, output / "log", "payload")) == len(RECORDS)
     assert json.loads((output / "log" / SCHEMA_FILE).read_text()) == avro_schema()
     assert stored(spark, output / "scores", "event_id", "score") == [("e", 1.5)]
+    assert [(row["score"], row["topic_names"]) for row in printed(capsys)] == [(1.5, [LONG_TOPIC])]
+
+
+def test_equal_lines_keep_their_own_offsets_and_are_all_printed(spark, stream, tmp_path, capsys):
+    (tmp_path / "feed").mkdir()
+    ids = [number % 7 for number in range(60)]
+    for name in ("a.txt", "b.txt"):
+        (tmp_path / "feed" / name).write_text("\n".join(f'{{"rsvp_id": {n}}}' for n in ids))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        log = stream("publish", "--source", tmp_path / "feed", "--format", "text", "--console")
+    messages = sorted(stored(spark, log, "partition_no", "offset_no", "payload"))
+    assert len({message[:2] for message in messages}) == len(messages)
+    assert [plain.from_avro(payload)["rsvp_id"] for *_, payload in messages] == ids * 2
+    assert sorted(record["rsvp_id"] for record in printed(capsys)) == sorted(ids * 2)
+
+
+def test_a_command_runs_from_the_latest_offsets_until_it_is_stopped(spark, log, tmp_path, capsys):
+    output, checkpoint = tmp_path / "output", tmp_path / "checkpoint"
+    options = [
+        "--source", log, "--output", output, "--checkpoint", checkpoint, "--trigger-seconds", 1
+    ]
+
+    def await_trigger(number):
+        while not ((checkpoint / f"deliver/commits/{number}").exists() or running.done()):
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(
+            cli.tail, spark, cli.build_parser().parse_args(["tail", *map(str, options)])
+        )
+        await_trigger(0)
+        later = spark.read.parquet(str(log)).withColumn("offset_no", F.col("offset_no") + 2)
+        write_once(later, SharedPath(spark, str(log)) / "later")
+        await_trigger(1)
+        assert not running.done()
+        for query in spark.streams.active:
+            query.stop()
+        running.result()
+    assert sorted(stored(spark, output, "offset_no", "started_after")) == [(5, 4), (6, 4)]
+    assert [record["rsvp_id"] for record in printed(capsys)] == [3]
 
 
 def test_published_chunks_can_be_watched(spark, stream, tmp_path):
@@ -83,9 +128,10 @@ def test_a_snapshot_starts_the_next_deployment(spark, stream, log, tmp_path):
     assert stored(spark, second / "scores", "score", "yes_count") == [(4.5, 6)]
 
 
-def test_a_board_is_made_from_the_log(spark, stream, log):
+def test_a_board_is_made_from_the_log(spark, stream, log, capsys):
     output = stream("board", "topics", "--source", log, "--size", 1, "--console")
     assert stored(spark, output, "place", "topic", "topic_score") == [(1, LONG_TOPIC, 1.5)]
+    assert [row["topic"] for row in printed(capsys)] == [LONG_TOPIC]
 
 
 def test_the_ingested_archive_feeds_table_jobs_and_streams(spark, stream, log, tmp_path):

@@ -15,8 +15,8 @@ from pyspark.sql.types import ArrayType, StructType
 from groundswell.functions import braces
 from groundswell.functions.avro import avro_schema, to_payload
 from groundswell.functions.strict_json import has_regular_shape
+from groundswell.operators import framing
 from groundswell.operators.decoding import decode_avro, decode_json
-from groundswell.operators.framing import frame_objects
 from groundswell.schema import DOUBLE, LONG, RECORD, TEXT
 from groundswell.sources.tables import load_table
 from tests.support import plain
@@ -71,13 +71,29 @@ def test_a_scan_may_be_cut_anywhere(data, cuts):
     assert found == plain.frame(data)[0]
 
 
-@pytest.mark.parametrize("segment_chunks", [1, 50])
-def test_segments_of_any_length_frame_the_same_objects(spark, awkward_dir, segment_chunks):
-    framed = frame_objects(load_table(spark, awkward_dir, "feed_chunks"), segment_chunks)
+@pytest.mark.parametrize("chunks, size", [(1, 10**6), (50, 10**6), (1000, 1), (20, 700)])
+def test_segments_of_any_length_frame_the_same_objects(
+    spark, awkward_dir, monkeypatch, chunks, size
+):
+    monkeypatch.setattr(framing, "BLOCK_CHUNKS", chunks)
+    monkeypatch.setattr(framing, "SEGMENT_BYTES", size)
+    framed = framing.frame_objects(load_table(spark, awkward_dir, "feed_chunks"))
     expected = plain.framed_objects(plain.read_table(awkward_dir, "feed_chunks"))
     assert_same_rows(framed, list(expected))
 
 
+@pytest.mark.parametrize("spacing, size, most_segments", [(10**9, 1, 6), (1, 5000, 24)])
+def test_segments_follow_the_bytes_and_not_the_numbers(spark, spacing, size, most_segments):
+    chunks = spark.range(4096).selectExpr(
+        "1L AS connection_id",
+        f"id * {spacing} AS chunk_no",
+        "timestamp_seconds(id) AS arrived_at",
+        f"binary(if(id = 0, '{{', repeat(' ', {size}))) AS body",
+    )
+    sizes = [row[0] for row in framing.cut_pieces(chunks).selectExpr("length(body)").collect()]
+    assert len(sizes) <= most_segments and max(sizes) <= framing.SEGMENT_BYTES + size
+
+
 def test_damaged_json_is_judged_like_the_plain_decoder(spark):
     random, texts = Random(5), []
     fillers = ["", *'{}[],:"\\ \n\f\x0b-+.0eE\x00', "null", "true", "1.0", '"7"', "NaN", "{}", "//"]

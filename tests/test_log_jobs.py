@@ -7,14 +7,23 @@ from hashlib import sha256
 from itertools import pairwise
 from zlib import crc32
 
+import pytest
+
 from groundswell.functions.avro import avro_schema
 from groundswell.plans.log import messages, monitoring
 from groundswell.plans.scores import streams
+from groundswell.schema import MESSAGES, POLLED_MESSAGES
+from groundswell.sources.replay import SUBSCRIBED_AT
+from groundswell.streaming.pacing import score_at_slowest_pace
+from groundswell.streaming.tailing import deliver_messages, subscribe_from_latest
 from tests.support import plain
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, printed, rows_of
+from tests.support.feeding import Feed
 from tests.support.jobs import runs
 from tests.support.samples import at, write_tables
 
+BATCH = timedelta(seconds=10)
+
 
 def decoded_log(data_dir):
     """The messages in arrival order, each with its `record` or None."""
@@ -173,12 +182,127 @@ def test_log_is_scored(result, data_dir):
     assert_same_rows(result, expected_scores(data_dir))
 
 
-@runs(streams.live_broker_trend_console)
-def test_watching_counts_every_yes_once(result, data_dir):
-    emitted = sorted(result, key=lambda row: row["emitted_at"])
-    assert max(Counter((row["event_id"], row["emitted_at"]) for row in emitted).values()) == 1
-    counts = {row["event_id"]: row["yes_count"] for row in expected_scores(data_dir)}
-    assert {row["event_id"]: row["yes_count"] for row in emitted} == counts
+def paced(data_dir, idle_polls=12):
+    """The polled messages with `record`, `own_batch` and the `batch_no` that they count in."""
+    polls, progress, last_heard, first_open = defaultdict(list), {}, {}, -(2**63)
+    for message in plain.read_table(data_dir, "polled_messages"):
+        polls[message["poll_no"]].append(message)
+    for poll_no, polled in sorted(polls.items()):
+        for message in polled:
+            own = (message["arrived_at"] - plain.EPOCH) // BATCH
+            partition_no = message["partition_no"]
+            progress[partition_no] = max(own, progress.get(partition_no, own))
+            last_heard[partition_no] = poll_no
+            record = plain.from_avro(message["payload"])
+            yield message | {"record": record, "own_batch": own, "batch_no": max(own, first_open)}
+        active = (progress[p] for p, heard in last_heard.items() if poll_no - heard < idle_polls)
+        first_open = max(first_open, min(active))
+
+
+def paced_scores(log):
+    arrivals = [(plain.EPOCH + m["batch_no"] * BATCH, m["record"]) for m in log]
+    moved = [m for m, a in zip(log, arrivals) if m["own_batch"] < m["batch_no"] and [*plain.score_history([a])]]
+    counts = Counter((m["record"]["event"]["event_id"], m["batch_no"]) for m in moved)
+    scores = list(plain.score_history(arrivals))
+    for row in scores:
+        row["moved_rows"] = counts[row["event_id"], row["batch_no"]]
+        del row["topics"]
+    return scores, [address(m) | {n: m[n] for n in ("own_batch", "batch_no")} for m in moved]
+
+
+@runs(streams.trend_scores_disordered_stream)
+def test_a_disordered_log_is_scored_at_the_slowest_pace(result, data_dir):
+    scores, moved = paced_scores(list(paced(data_dir)))
+    assert moved
+    assert_same_rows(result, scores)
+
+
+def test_pacing_survives_a_restart_and_triggers_that_end_inside_a_poll(
+    spark, awkward_dir, tmp_path
+):
+    feed, log = Feed(spark, tmp_path, POLLED_MESSAGES), list(paced(awkward_dir, idle_polls=3))
+    cuts = [n for n in range(1, len(log)) if log[n - 1]["poll_no"] == log[n]["poll_no"]][200::250]
+    emitted = []
+    for start, end in pairwise([0, *cuts, len(log)]):
+        feed.land(*log[start:end])
+        with feed.job() as job:
+            output = score_at_slowest_pace(feed.rows, feed.output, job, idle_polls=3)
+            job.drain() if end == len(log) else job.catch_up()
+        emitted.append(output.read().count())
+    scores, moved = paced_scores(log)
+    assert 0 < emitted[0] < emitted[1] < len(scores)
+    assert_same_rows(output.read().select(*scores[0]), scores)
+    assert_same_rows(spark.read.parquet(f"{feed.output}/moved").drop("part"), moved)
+    invalid = spark.read.parquet(f"{feed.output}/quarantine").where("reason = 'invalid_payload'")
+    assert invalid.count() == sum(message["record"] is None for message in log)
+
+
+def after_subscription(data_dir, moment):
+    """The messages from each partition's first at `moment` on, with the offset before that."""
+    started_after, is_live = {}, set()
+    for message in sorted(decoded_log(data_dir), key=lambda message: message["offset_no"]):
+        if message["arrived_at"] >= moment:
+            is_live.add(message["partition_no"])
+        if message["partition_no"] in is_live:
+            yield message | {"started_after": started_after.get(message["partition_no"])}
+        else:
+            started_after[message["partition_no"]] = message["offset_no"]
+
+
+@runs(messages.message_log_tail_stream)
+def test_tailing_skips_the_backlog_and_prints_every_record(spark, job, data_dir, capsys):
+    rows = rows_of(job(spark, data_dir, subscribed_at=at(2_000_000), trigger_seconds=0.5))
+    log = list(after_subscription(data_dir, at(2_000_000)))
+    triggers = sorted(
+        (row["partition_no"], row["offset_no"], row.pop("trigger_no")) for row in rows
+    )
+    assert all(a[2] <= b[2] for a, b in pairwise(triggers) if a[0] == b[0])
+    expected = [
+        address(m)
+        | {"started_after": m["started_after"], "is_valid": m["record"] is not None}
+        | {name: plain.field(m["record"], name) for name in ("rsvp_id", "response", "mtime")}
+        | {"event_id": plain.field(m["record"], "event.event_id")}
+        for m in log
+    ]
+    assert 20 < len(log) < len(decoded_log(data_dir)) and len({t for *_, t in triggers}) > 1
+    assert_same_rows(rows, expected)
+    records = [m["record"] for m in log if m["record"]]
+    assert sorted(map(plain.to_avro, printed(capsys))) == sorted(map(plain.to_avro, records))
+
+
+def test_a_restarted_tail_delivers_what_landed_during_the_stop(spark, tmp_path):
+    feed = Feed(spark, tmp_path, MESSAGES)
+    for offset_no in range(3):
+        feed.land({"partition_no": 0, "offset_no": offset_no, "arrived_at": at(0)})
+        with feed.job() as job:
+            delivered = deliver_messages(
+                subscribe_from_latest(str(feed.source), job), feed.output, job
+            )
+            job.catch_up()
+            assert job.keeps_running(0)
+    assert sorted(
+        delivered.read().select("offset_no", "started_after").collect()
+    ) == [(1, 0), (2, 0)]
+
+
+def test_watching_scores_and_prints_each_trigger_on_the_wall_clock(spark, shared_dir, capsys):
+    watched = streams.live_broker_trend_console(spark, shared_dir)
+    emitted, states = rows_of(watched.orderBy("emitted_at")), {}
+    for row in emitted:
+        score, clock, count = states.get(row["event_id"], (0.0, row["last_mtime"], 0))
+        decayed = score * 0.5 ** int((row["last_mtime"] - clock) / 10_000)
+        assert row["score"] == pytest.approx(decayed + (row["yes_count"] - count) / 2)
+        states[row["event_id"]] = row["score"], row["last_mtime"], row["yes_count"]
+    arrivals = (
+        (m["arrived_at"], m["record"]) for m in after_subscription(shared_dir, SUBSCRIBED_AT)
+    )
+    counts = {row["event_id"]: row["yes_count"] for row in plain.score_history(arrivals)}
+    assert {event_id: count for event_id, (*_, count) in states.items()} == counts
+    triggers = sorted({row["emitted_at"] for row in emitted})
+    assert [round((b - a).total_seconds() / 10) > 0 for a, b in pairwise(triggers)] == [True, True]
+    shown = sorted((line["event_id"], line["yes_count"], line["score"]) for line in printed(capsys))
+    assert shown == sorted((row["event_id"], row["yes_count"], row["score"]) for row in emitted)
+    assert len(shown) > 20 * len(triggers)
 
 
 @runs(
@@ -189,7 +313,9 @@ def test_watching_counts_every_yes_once(result, data_dir):
     monitoring.message_log_audit,
     monitoring.message_key_balance,
     streams.trend_scores_stream,
+    streams.trend_scores_disordered_stream,
     streams.live_broker_trend_console,
+    messages.message_log_tail_stream,
     on=["empty"],
 )
 def test_an_empty_log_is_no_error(result):

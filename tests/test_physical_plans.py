@@ -47,7 +47,7 @@ def test_each_row_is_decoded_once(spark, shared_dir, plan_of, job):
 def test_framing_shuffles_the_bytes_once(spark, shared_dir, plan_of):
     with fixed_partitioning(spark, 100_000):
         plan = plan_of(cut_pieces(load_table(spark, shared_dir, "feed_chunks")))
-    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+    assert len(re.findall(r"FileScan parquet \[[^]]*body", plan)) == 1 and "ReusedExchange" in plan
 
 
 def test_an_iteration_moves_values_but_not_links(spark, plan_of):

@@ -1,18 +1,22 @@
 """What the streams do from trigger to trigger: hold, emit, forget, stop and resume."""
 
 import math
+from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from groundswell.functions.decay import ScoreRule
 from groundswell.operators.scoring import roll_up, score_history
-from groundswell.schema import FEED_CHUNKS, FEED_LINES, SAVED_SCORES
+from groundswell.schema import FEED_CHUNKS, FEED_LINES, MESSAGES, SAVED_SCORES
 from groundswell.sources.tables import load_answers
 from groundswell.streaming import archive, attendance, boards, producer, scoring, windows
+from groundswell.streaming.connections import IDLE_MS
 from groundswell.streaming.job import StreamJob
 from groundswell.streaming.state import read_states
 from tests.support import plain
+from tests.support.compare import assert_same_rows
 from tests.support.feeding import Feed
 from tests.support.samples import START_MS, answer, at, write_tables
 
@@ -80,8 +84,30 @@ def test_an_answer_for_a_closed_batch_counts_in_the_oldest_open_one(feed):
         run_once(job, feed, answer(1, 0), answer(2, 35_000, "other"))
         run_once(job, feed, answer(3, 1_000))
         job.finish()
-    expected = [(0, "e", 1), (3, "e", 2), (3, "other", 1)]
-    assert emitted(scores, "event_id", "yes_count") == expected
+    expected = [(0, "e", 1, 0), (3, "e", 2, 1), (3, "other", 1, 0)]
+    assert emitted(scores, "event_id", "yes_count", "moved_rows") == expected
+
+
+def test_a_trigger_writes_only_the_states_that_it_touches(feed):
+    def changelog_bytes(version):
+        return sum(log.stat().st_size for log in Path(job.checkpoint).rglob(f"{version}.changelog"))
+
+    with feed.job(idle_triggers=False) as job:
+        scoring.score_events(feed.answers, feed.output, job)
+        run_once(job, feed, *(answer(n, 0, str(n)) for n in range(3000)), answer(-1, 20_000))
+        for minute in (1, 2, 3):
+            run_once(job, feed, *(answer(n, minute * 60_000, str(n)) for n in range(10)))
+    assert 0 < changelog_bytes(4) < (changelog_bytes(1) + changelog_bytes(2)) / 10
+
+
+@pytest.mark.parametrize("start", [scoring.score_events, windows.count_event_minutes])
+def test_a_drained_checkpoint_is_refused(feed, start):
+    folders = [feed.output, f"{feed.output}-late"][: 1 + (start is windows.count_event_minutes)]
+    with feed.job() as job:
+        start(feed.answers, *folders, job)
+        job.drain()
+    with feed.job() as job, pytest.raises(ValueError, match="drained.*snapshot"):
+        start(feed.answers, *folders, job)
 
 
 def test_restarts_keep_open_batches_and_apply_saved_scores_once(spark, feed):
@@ -126,6 +152,82 @@ def test_a_minute_closes_after_its_grace_and_later_answers_are_set_aside(spark,
     assert spark.read.format("statestore").load(f"{job.checkpoint}/minutes").count() == 1
 
 
+def test_an_answer_in_time_that_is_read_after_its_minute_is_set_aside(spark, feed):
+    late = f"{feed.output}-late"
+    with feed.job() as job:
+        counts = windows.count_event_minutes(feed.answers, feed.output, late, job)
+        run_once(job, feed, answer(1, 0), answer(2, 900_000))
+        run_once(job, feed, answer(3, 1), answer(4, 800_000))
+        job.finish()
+    assert sorted(row.yes_rows for row in counts.read().collect()) == [1, 1, 1]
+    assert spark.read.parquet(late).select("message_id", "reason").collect() == [(3, "read_late")]
+
+
+def test_sliding_counts_emit_at_each_trigger_what_it_changed(spark, feed):
+    with feed.job() as job:
+        table = windows.count_topics_sliding(feed.answers, feed.output, job)
+        run_once(job, feed, answer(1, 0, topics=["a", "b"]))
+        assert [row.yes_rows for row in table.read().collect()] == [1] * 10
+        run_once(job, feed, answer(2, 1, topics=["a"]))
+    changes = spark.read.parquet(f"{feed.output}/changes=1").select("topic", "yes_rows")
+    assert changes.collect() == [("a", 2)] * 5
+
+
+def test_answers_without_a_version_are_quarantined(spark, feed):
+    quarantine = f"{feed.output}-quarantine"
+    with feed.job() as job:
+        table = attendance.keep_current_rsvps(feed.answers, feed.output, quarantine, job)
+        run_once(
+            job, feed, answer(1, 0), answer(2, 0, rsvp_id=None), answer(3, 0) | {"mtime": None}
+        )
+    assert [row.message_id for row in table.read().collect()] == [1]
+    assert sorted(row.message_id for row in spark.read.parquet(quarantine).collect()) == [2, 3]
+
+
+def message(offset_no, payload):
+    place = {"partition_no": 7, "offset_no": offset_no, "arrived_at": at(offset_no + 0.001)}
+    return place | {"message_key": f"key é{offset_no}", "payload": payload}
+
+
+def test_the_scorer_sets_messages_aside_unchanged_in_one_pass(spark, tmp_path):
+    # The damaged payload is made up for the test.
+    yes = {"response": "yes", "mtime": 5, "event": {"event_id": "e"}}
+    reasons = {
+        plain.to_avro(yes): None,
+        plain.to_avro({"response": "no"}): None,
+        plain.to_avro(yes | {"mtime": None}): "missing_mtime",
+        plain.to_avro(yes | {"event": None}): "missing_event_id",
+        b"\xff\x00damaged": "invalid_payload",
+        None: "invalid_payload",
+    }
+    log = [message(*numbered) for numbered in enumerate(reasons)] * 2
+    feed, quarantine = Feed(spark, tmp_path, MESSAGES), str(tmp_path / "quarantine")
+    with feed.job() as job:
+        scores = scoring.score_messages(feed.rows, feed.output, quarantine, job)
+        assert len(job.queries) == 1
+        feed.land(*log)
+        job.drain()
+    assert emitted(scores, "yes_count") == [(0, 2)]
+    unusable = [m | {"reason": reasons[m["payload"]]} for m in log if reasons[m["payload"]]]
+    assert_same_rows(spark.read.parquet(quarantine).drop("part"), unusable)
+
+
+def test_ingest_loses_and_doubles_nothing_in_a_crash(spark, tmp_path):
+    # The damaged payloads are made up for the test.
+    payloads = [plain.to_avro({"mtime": START_MS}), b"damaged", plain.to_avro({}), b""]
+    log = [message(*numbered) for numbered in enumerate(payloads)]
+    feed, folders = Feed(spark, tmp_path, MESSAGES), [str(tmp_path / name) for name in "ab"]
+    with feed.job() as job:
+        archive.archive_messages(feed.rows, *folders, job)
+        run_once(job, feed, *log[:2])
+    feed.crash_before_last_commit()
+    with feed.job() as job:
+        records, quarantine = archive.archive_messages(feed.rows, *folders, job)
+        run_once(job, feed, *log[2:])
+    assert sorted(records.read().select("offset_no", "hour").collect()) == [(0, 23), (2, None)]
+    assert_same_rows(quarantine.read(), log[1::2])
+
+
 def test_resends_are_dropped_after_a_crash_and_old_sendings_are_forgotten(spark, feed):
     def sending(message_id, minute):
         return answer(message_id, minute * 60_000, mtime=0, rsvp_id=1)
@@ -182,6 +284,10 @@ def chunk(chunk_no, body):
     return {"connection_id": 1, "chunk_no": chunk_no, "arrived_at": at(chunk_no), "body": body}
 
 
+def published(log, field):
+    return sorted((m.offset_no, plain.from_avro(m.payload)[field]) for m in log.read().collect())
+
+
 def test_an_object_may_span_triggers_and_a_crash(spark, tmp_path):
     feed = Feed(spark, tmp_path, FEED_CHUNKS)
     with feed.job() as job:
@@ -192,20 +298,63 @@ def test_an_object_may_span_triggers_and_a_crash(spark, tmp_path):
         log = producer.publish_chunks(feed.rows, feed.output, job)
         run_once(job, feed, chunk(2, b"\xa9}\\"))
         run_once(job, feed, chunk(3, b'""}'))
-        feed.land(chunk(0, b"{}"))
-        with pytest.raises(Exception, match="landed out of order"):
-            job.catch_up()
-    messages = log.read().collect()
-    published = [(m.offset_no, plain.from_avro(m.payload)["response"]) for m in messages]
-    assert sorted(published) == [(1, "a"), (3, 'é}"')]
+    assert published(log, "response") == [(1, "a"), (3, 'é}"')]
+
+
+def test_chunks_wait_for_an_earlier_one_and_a_stray_one_stops_nothing(spark, tmp_path):
+    feed = Feed(spark, tmp_path, FEED_CHUNKS)
+    with feed.job() as job:
+        log = producer.publish_chunks(feed.rows, feed.output, job)
+        run_once(job, feed, chunk(1, b'{"rsvp_id": 1'), chunk(3, b"4}"))
+        assert published(log, "rsvp_id") == []
+        run_once(job, feed, chunk(2, b"23"))
+        assert published(log, "rsvp_id") == [(1, 1234)]
+        run_once(job, feed, chunk(0, b'{"rsvp_id": 9}'), *[chunk(4, b'{"rsvp_id": 5}')] * 2)
+    assert published(log, "rsvp_id") == [(1, 1234), (2, 5)]
+    missed = spark.read.parquet(f"{feed.output}/{producer.MISSED_CHUNKS}")
+    assert missed.select("chunk_no", "body").collect() == [(0, b'{"rsvp_id": 9}')]
+
+
+def test_a_gap_is_taken_as_real_after_the_wait_or_at_the_end(spark, tmp_path):
+    feed = Feed(spark, tmp_path, FEED_CHUNKS)
+    with feed.job() as job:
+        log = producer.publish_chunks(feed.rows, feed.output, job, gap_wait_ms=100)
+        run_once(job, feed, chunk(0, b'{"rsvp_id": 1'), chunk(5, b"2}"), chunk(104, b'{"rsvp_id"'))
+        assert published(log, "rsvp_id") == []
+        run_once(job, feed, chunk(105, b": 3}"))
+        assert published(log, "rsvp_id") == [(1, 12)]
+        job.finish()
+    assert published(log, "rsvp_id") == [(1, 12), (2, 3)]
+
+
+def test_an_unmatched_brace_costs_each_trigger_only_its_own_bytes(spark, tmp_path):
+    feed, random = Feed(spark, tmp_path, FEED_CHUNKS), Random(0)
+    fillers = [random.randbytes(20_000).hex() for _ in range(3)]
+    with feed.job() as job:
+        log = producer.publish_chunks(feed.rows, feed.output, job)
+        for chunk_no, text in enumerate(['{"response": "', *fillers, '"}']):
+            run_once(job, feed, chunk(chunk_no, text.encode()))
+    stored = sum(file.stat().st_size for file in Path(job.checkpoint).rglob("*.parquet"))
+    assert stored < 1.5 * len("".join(fillers))
+    assert published(log, "response") == [(1, "".join(fillers))]
+
+
+def test_a_silent_connection_is_forgotten(spark, tmp_path):
+    feed = Feed(spark, tmp_path, FEED_CHUNKS)
+    with feed.job() as job:
+        producer.publish_chunks(feed.rows, feed.output, job)
+        run_once(job, feed, chunk(0, b"{"))
+        run_once(job, feed, chunk(0, b"{") | {"connection_id": 2, "arrived_at": at(IDLE_MS)})
+    kept = spark.read.parquet(f"{job.checkpoint}/connections/trigger=1")
+    assert [row.connection_id for row in kept.collect()] == [2]
 
 
-def test_a_running_job_logs_what_it_drops_and_raises_what_goes_wrong(feed, caplog):
+def test_a_running_job_logs_its_progress_and_raises_what_goes_wrong(feed, caplog):
+    caplog.set_level("INFO", "groundswell")
     with feed.job() as job:
-        windows.count_event_minutes(feed.answers, feed.output, f"{feed.output}-late", job)
-        run_once(job, feed, answer(1, 900_000))
-        run_once(job, feed, answer(2, 0))
-        assert job.keeps_running(0) and "raise lateness" in caplog.text
+        job.append("copy", feed.rows, feed.output)
+        run_once(job, feed, answer(1, 900_000), answer(2, 0))
+        assert job.keeps_running(0) and "copy: 2 rows" in caplog.text
         (feed.source / "damaged.parquet").write_text("made up, and no Parquet")
         with pytest.raises(StreamingQueryException, match="damaged.parquet"):
             all(job.keeps_running(0.1) for _ in range(600))

@@ -8,8 +8,9 @@ from groundswell.plans.archive.upkeep import event_catalog_upsert
 from groundswell.plans.scores import sql as scores_sql
 from groundswell.plans.scores.history import trend_scores_backfill, trend_table_upsert
 from groundswell.session import temporary_settings
+from groundswell.sinks.ledger import Ledger
 from groundswell.sinks.tables import KeyedTable, VersionedTable, newest_increment
-from groundswell.sources.slices import TimeSlices
+from groundswell.sources import slices
 from groundswell.storage import OwnFolders, SharedPath, work_folder
 from tests.support import plain
 from tests.support.compare import assert_same_rows, run_sql
@@ -100,7 +101,47 @@ def test_a_later_run_merges_just_what_is_new(spark, awkward_dir, tmp_path, job,
         assert_same_rows(job(spark, awkward_dir, output=output), run_sql(awkward_dir, statement))
 
 
-def test_slices_are_even_despite_a_stray_time(spark):
-    rows = spark.range(1000).selectExpr("timestamp_seconds(if(id = 0, -1e9, id)) AS arrived_at")
-    sizes = rows.groupBy(TimeSlices.of(rows, count=4).slice_no()).count().collect()
-    assert len(sizes) == 4 and all(240 < size < 260 for _, size in sizes)
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (trend_table_upsert, scores_sql.UPSERTED_SCORES),
+        (event_catalog_upsert, archive_sql.EVENT_CATALOG),
+    ],
+    ids=["scores", "catalog"],
+)
+def test_a_later_run_merges_tied_and_earlier_rows(spark, awkward_dir, tmp_path, job, statement):
+    rows, saved = (plain.read_table(awkward_dir, name) for name in ("rsvps", "saved_scores"))
+    tied = answer(9999, 0, "tied") | {"arrived_at": max(row["arrived_at"] for row in rows[::2])}
+    for run_no, landed in enumerate([rows[::2], [*rows, tied]]):
+        (folder := tmp_path / str(run_no)).mkdir()
+        data_dir = write_tables(folder, rsvps=landed, saved_scores=saved)
+        result = job(spark, data_dir, output=str(tmp_path / "output"))
+    assert_same_rows(result, run_sql(data_dir, statement))
+
+
+def test_an_increment_that_was_stored_but_not_applied_comes_again(spark, tmp_path):
+    rows = spark.range(10).selectExpr("timestamp_seconds(id) AS arrived_at")
+    ledger = Ledger(spark, str(tmp_path))
+    next(ledger.increments(rows, None))
+    assert [(n, part.count()) for n, part in ledger.increments(rows, None)] == [(0, 5), (1, 5)]
+    assert not list(ledger.increments(rows, 1))
+
+
+def test_small_upserts_neither_rewrite_nor_scan_a_large_table(spark, tmp_path, capsys):
+    table = keyed_table(spark, tmp_path, most_parts=3, keys=["id"])
+    table.upsert(0, values(spark, 0, 50_000, 0))
+    for number in range(1, 7):
+        table.upsert(number, values(spark, number, number + 2, number))
+    assert SharedPath(spark, str(tmp_path)).numbers("whole") == [0]
+    some = table.read(spark.range(0, 10, 3))
+    assert dict(some.collect()) == {0: 0, 3: 3, 6: 6, 9: 0}
+    some.explain("formatted")
+    assert "PushedFilters: [In(_shard" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("count", [4, 25])
+def test_slices_are_bounded_and_even_despite_a_stray_time(spark, monkeypatch, count):
+    monkeypatch.setattr(slices, "ROWS_PER_CORE", 250 / spark.sparkContext.defaultParallelism)
+    rows = spark.range(250 * count).selectExpr("timestamp_seconds(if(id = 0, -1e9, id)) arrived_at")
+    sizes = rows.groupBy(slices.Slices.of(rows).slice_no()).count().collect()
+    assert len(sizes) == count and all(240 < size < 260 for _, size in sizes)
