@@ -111,7 +111,8 @@ def _herds(visits: DataFrame) -> DataFrame:
         .where("set_a.event_id != set_b.event_id")
         .where(surprise > math.log(max(bursts, 1) / HERD_CHANCE))
         .selectExpr(
-            "if(size_a < size_b, set_a, set_b) AS set_id", "if(size_a < size_b, set_b, set_a) AS other"
+            "if(size_a < size_b, set_a, set_b) AS set_id",
+            "if(size_a < size_b, set_b, set_a) AS other",
         )
     )
     shared = tiled_join(materialize(herds), members, "set_id", "other", "element").join(

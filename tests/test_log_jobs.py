@@ -201,7 +201,8 @@ def paced(data_dir, idle_polls=12):
 
 def paced_scores(log):
     arrivals = [(plain.EPOCH + m["batch_no"] * BATCH, m["record"]) for m in log]
-    moved = [m for m, a in zip(log, arrivals) if m["own_batch"] < m["batch_no"] and [*plain.score_history([a])]]
+    scorable = (m for m, arrival in zip(log, arrivals) if any(plain.score_history([arrival])))
+    moved = [m for m in scorable if m["own_batch"] < m["batch_no"]]
     counts = Counter((m["record"]["event"]["event_id"], m["batch_no"]) for m in moved)
     scores = list(plain.score_history(arrivals))
     for row in scores:

@@ -253,13 +253,12 @@ def test_a_topic_that_is_far_down_for_every_word_can_win(spark):
         for word in words
         for copy in range(20)
     ]
-    model = learn_topic_model(
-        spark.createDataFrame(known + [("", ["usual"])] * 400, ["event_name", "topics"])
-    )
+    known += [("", [f"usual {n % 3}"]) for n in range(400)]
+    model = learn_topic_model(spark.createDataFrame(known, ["event_name", "topics"]))
     asked = spark.createDataFrame(
         [(1, " ".join(words)), (2, "unknown")], ["event_id", "event_name"]
     )
-    assert sorted(suggest_topics(asked, model, 1).collect()) == [(1, 1, "shared"), (2, 1, "usual")]
+    assert sorted(suggest_topics(asked, model, 1).collect()) == [(1, 1, "shared"), (2, 1, "usual 0")]
 
 
 @runs(topic_embeddings)

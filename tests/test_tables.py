@@ -123,8 +123,8 @@ def test_an_increment_that_was_stored_but_not_applied_comes_again(spark, tmp_pat
     rows = spark.range(10).selectExpr("timestamp_seconds(id) AS arrived_at")
     ledger = Ledger(spark, str(tmp_path))
     next(ledger.increments(rows, None))
-    assert [(n, part.count()) for n, part in ledger.increments(rows, None)] == [(0, 5), (1, 5)]
-    assert not list(ledger.increments(rows, 1))
+    sizes = {number: part.count() for number, part in ledger.increments(rows, None)}
+    assert sizes == {0: 5, 1: 3, 2: 2} and not list(ledger.increments(rows, 2))
 
 
 def test_small_upserts_neither_rewrite_nor_scan_a_large_table(spark, tmp_path, capsys):
