@@ -230,9 +230,9 @@ class _Bucket(StatefulProcessor):
         """The new state of each key, and the rows that its steps give."""
         in_order = totals.sort_by([(name, "ascending") for name in _SLOT])
         rows = zip(*(column.to_numpy().tolist() for column in in_order))
-        states, emitted = {}, []
+        states, emitted, has_states = {}, [], self._states.exists()
         for key, own in groupby(rows, itemgetter(0)):
-            state = self._states.getValue((key,))
+            state = self._states.getValue((key,)) if has_states else None
             for _, batch_no, *batch in own:
                 state, row = self._fold.step(state, batch_no, Batch(*batch))
                 emitted.append((key, row))
