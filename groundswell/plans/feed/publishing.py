@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groundswell.functions.times import DAY_MS
 from groundswell.operators.decoding import payload_digest, with_decoded_fields
 from groundswell.operators.ranking import top
 from groundswell.sources.replay import Replay
@@ -12,14 +13,15 @@ from groundswell.streaming.producer import publish_chunks, publish_lines
 from groundswell.streaming.scoring import score_messages
 
 
-def feed_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_publish_stream(spark: SparkSession, data_dir: str, gap_wait_ms: int = DAY_MS) -> DataFrame:
     """Frame and decode the raw feed, and publish its valid records as keyed Avro messages.
 
     One row per message, with a digest in place of its payload. Objects that were dropped leave gaps
-    in `object_no`.
+    in `object_no`. A stored feed has an end, so a missing chunk can be waited for much longer than
+    in a live one.
     """
     with Replay(load_table(spark, data_dir, "feed_chunks"), "publish") as replay:
-        log = publish_chunks(replay.stream, replay.folder("log"), replay.job)
+        log = publish_chunks(replay.stream, replay.folder("log"), replay.job, gap_wait_ms)
         replay.play()
     return with_decoded_fields(log.read(), "rsvp_id").select(
         F.col("partition_no").alias("connection_id"),
@@ -46,15 +48,17 @@ def feed_publish_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feed_to_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_to_trends_stream(
+    spark: SparkSession, data_dir: str, gap_wait_ms: int = GAP_WAIT_MS
+) -> DataFrame:
     """Run producer and scorer side by side, joined by the log, and give each event's last score.
 
     Each side has its own checkpoint. The scorer holds batches open for as long as the producer may
     hold a chunk behind a gap, so that every record counts in the batch of its own arrival.
     """
     with Replay(load_table(spark, data_dir, "feed_chunks"), "feed-to-trends") as replay:
-        scorer = replay.add_job("scorer-checkpoint", lateness_ms=GAP_WAIT_MS + 1)
-        log = publish_chunks(replay.stream, replay.folder("log"), replay.job)
+        scorer = replay.add_job("scorer-checkpoint", lateness_ms=gap_wait_ms + 1)
+        log = publish_chunks(replay.stream, replay.folder("log"), replay.job, gap_wait_ms)
         scores = score_messages(
             log.follow(), replay.folder("scores"), replay.folder("quarantine"), scorer
         )

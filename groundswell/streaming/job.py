@@ -206,6 +206,9 @@ class StreamJob:
         The next trigger must be able to take all remaining input; `drain` sees to that. A job that
         held anything open refuses to start on this checkpoint again.
         """
+        # A watermark takes effect a trigger late, so only there can the end not overtake the input.
+        if len(self.queries) > 1 or not self._has_watermark:
+            self.catch_up()
         self._signal(END_OF_STREAM)
         self.flush()
         self.stop()

@@ -39,7 +39,7 @@ from groundswell.streaming.clock import has_ended, with_nothing_late
 from groundswell.streaming.folds import SAVED_BATCH, Batch, ExpiringFold, Fold
 from groundswell.streaming.job import StreamJob
 
-PAGE_ROWS = 10_000
+FRAME_ROWS = 10_000
 
 _SPARK_TYPES = {int: LONG, float: DOUBLE, str: TEXT}
 _BATCH_FIELDS = {name: _SPARK_TYPES[kind] for name, kind in Batch.__annotations__.items()}
@@ -150,7 +150,7 @@ def _filled(parts: DataFrame) -> DataFrame:
 
 
 class _Bucket(StatefulProcessor):
-    """Keeps a bucket's states by key, the parts of its open batches, and its keys by expiry."""
+    """Keeps a bucket's states by key, its open totals by batch, and its keys by expiry."""
 
     def __init__(self, fold: Fold, closing: Closing, lateness_ms: int, columns: list[str]):
         self._fold, self._closing = fold, closing
@@ -160,7 +160,7 @@ class _Bucket(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._handle = handle
         self._states = handle.getMapState(_STATES, struct(key=TEXT), self._fold.STATE)
-        self._open = handle.getListState("open_parts", struct(page=BYTES))
+        self._open = handle.getMapState("open_batches", struct(batch_no=LONG), struct(totals=BYTES))
         if isinstance(self._fold, ExpiringFold):
             keys = struct(keys=ArrayType(TEXT))
             self._expiring = handle.getMapState("expiring", struct(batch_no=LONG), keys)
@@ -206,18 +206,9 @@ class _Bucket(StatefulProcessor):
 
     def _advance(self, parts: list[pa.RecordBatch], first_incomplete: float) -> list[tuple]:
         """Fold the complete batches, store the others, and return what is to be emitted."""
-        stored = (pa.py_buffer(page) for (page,) in self._open.get())
-        held = [pa.ipc.read_record_batch(page, self._layout) for page in stored]
-        totals = pa.Table.from_batches(held + parts, self._layout)
-        totals = reduce_by_key(totals, _SLOT, _ARRIVAL, _TOTALS)
-        batch_nos = totals["batch_no"].to_numpy()
-        is_open = batch_nos >= first_incomplete
-        if pages := totals.filter(is_open).to_batches(PAGE_ROWS):
-            self._open.put([(page.serialize().to_pybytes(),) for page in pages])
-        elif held:
-            self._open.clear()
-        states, emitted = self._fold_in(totals.filter(~is_open))
-        due = [int(batch_nos[is_open].min()) + 1] if is_open.any() else []
+        complete, still_open = self._add_up(parts, first_incomplete)
+        states, emitted = self._fold_in(complete)
+        due = [batch_no + 1 for batch_no in still_open]
         if isinstance(self._fold, ExpiringFold):
             emitted += self._expire(states, first_incomplete)
             due += (batch_no for (batch_no,) in self._expiring.keys())
@@ -226,6 +217,25 @@ class _Bucket(StatefulProcessor):
         self._wake_up_at(min(due, default=None))
         return [(key, *row, None) for key, row in emitted if row]
 
+    def _add_up(
+        self, parts: list[pa.RecordBatch], first_incomplete: float
+    ) -> tuple[pa.Table, set[int]]:
+        """The totals of the complete batches, and the numbers of the open ones."""
+        held = {batch_no for (batch_no,) in self._open.keys()}
+        touched = {batch_no for part in parts for batch_no in part["batch_no"].unique().to_pylist()}
+        still_open = {batch_no for batch_no in held | touched if batch_no >= first_incomplete}
+        stored = (self._open.getValue((batch_no,)) for batch_no in held - (still_open - touched))
+        earlier = [pa.ipc.read_record_batch(pa.py_buffer(data), self._layout) for (data,) in stored]
+        totals = pa.Table.from_batches(earlier + parts, self._layout)
+        totals = reduce_by_key(totals, _SLOT, _ARRIVAL, _TOTALS)
+        batch_nos = totals["batch_no"].to_numpy()
+        for batch_no in still_open & touched:
+            (own,) = totals.filter(batch_nos == batch_no).combine_chunks().to_batches()
+            self._open.updateValue((batch_no,), (own.serialize().to_pybytes(),))
+        for batch_no in held - still_open:
+            self._open.removeKey((batch_no,))
+        return totals.filter(batch_nos < first_incomplete), still_open
+
     def _fold_in(self, totals: pa.Table) -> tuple[dict[str, tuple], list[tuple]]:
         """The new state of each key, and the rows that its steps give."""
         in_order = totals.sort_by([(name, "ascending") for name in _SLOT])
@@ -267,5 +277,5 @@ class _Bucket(StatefulProcessor):
                 self._handle.registerTimer(max(batch_no * self._fold.rule.batch_ms, 1))
 
     def _frames(self, rows: list[tuple]) -> Iterator[pd.DataFrame]:
-        for start in range(0, len(rows), PAGE_ROWS):
-            yield pd.DataFrame(rows[start : start + PAGE_ROWS], columns=self._columns)
+        for start in range(0, len(rows), FRAME_ROWS):
+            yield pd.DataFrame(rows[start : start + FRAME_ROWS], columns=self._columns)
