@@ -60,14 +60,17 @@ def frame_objects(chunks: DataFrame) -> DataFrame:
     return complete_objects(materialize(cut_pieces(chunks)))
 
 
-def cut_pieces(chunks: DataFrame, scans: DataFrame | None = None) -> DataFrame:
+def cut_pieces(
+    chunks: DataFrame, scans: DataFrame | None = None, may_have_gaps: bool = True
+) -> DataFrame:
     """The bytes of each object in each segment, with the last chunk and the scan's state after it.
 
     By `kind`, a piece is a 'whole' object, a 'part' of a complete one, or in the 'tail': the object
     after a connection's last complete one, which is empty if it has not begun. A connection that
     is in `scans` goes on from the `mode`, `depth`, `object_no` and `start_byte` given there.
     """
-    segments = _segments(chunks)
+    dense = chunks.withColumn("width", F.lit(BLOCK_CHUNKS))
+    segments = _segments(_with_block_width(chunks) if may_have_gaps else dense)
     summaries = segments.mapInArrow(_summarise, _SUMMARY)
     if scans is not None:
         resumed = scans.select("connection_id", F.struct(*_SCAN.names).alias("resumed"))
@@ -129,11 +132,8 @@ def frame_texts(rows: DataFrame, text: str = "body") -> DataFrame:
     return numbered.selectExpr(*others, "index + 1L AS object_no", "object_text")
 
 
-def _segments(chunks: DataFrame) -> DataFrame:
-    """The `chunks` of each segment in order. It ends with the one that reaches `SEGMENT_BYTES`.
-
-    A block spans `BLOCK_CHUNKS` numbers, or as many more as a long connection's numbers lie apart.
-    """
+def _with_block_width(chunks: DataFrame) -> DataFrame:
+    """A block spans `BLOCK_CHUNKS` numbers, or more where a long connection's lie far apart."""
     count, span = F.count("*"), F.max("chunk_no").cast("double") - F.min("chunk_no")
     width = F.least(span / count * BLOCK_CHUNKS, F.lit(2.0**62)).cast("long")
     sparse = (
@@ -143,13 +143,17 @@ def _segments(chunks: DataFrame) -> DataFrame:
         .orderBy(F.desc("count"), "connection_id")
         .limit(MOST_SPARSE_CONNECTIONS)
     )
+    return chunks.join(F.broadcast(sparse), "connection_id", "left").fillna(BLOCK_CHUNKS, "width")
+
+
+def _segments(chunks: DataFrame) -> DataFrame:
+    """The `chunks` of each segment in order. It ends with the one that reaches `SEGMENT_BYTES`."""
     in_block = Window.partitionBy(*_BLOCK).orderBy("chunk_no")
     earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
     bytes_before = F.zeroifnull(F.sum(F.octet_length("body")).over(earlier))
     in_order = F.sort_array(F.collect_list(F.struct("chunk_no", "arrived_at", "body")))
     return (
-        chunks.join(F.broadcast(sparse), "connection_id", "left")
-        .withColumn("block_no", F.expr(f"chunk_no div nvl(width, {BLOCK_CHUNKS})"))
+        chunks.withColumn("block_no", F.expr("chunk_no div width"))
         .withColumn("segment_no", truncating_div(bytes_before, SEGMENT_BYTES))
         .groupBy(*_SEGMENT.names)
         .agg(in_order.alias("chunks"))

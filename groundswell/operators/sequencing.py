@@ -1,6 +1,6 @@
 """Deciding which of a connection's chunks may be framed, when they can land in any order."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from groundswell.operators.skew import lookup
@@ -8,23 +8,22 @@ from groundswell.operators.skew import lookup
 _CHUNK = ["connection_id", "chunk_no"]
 
 
-def is_unbroken(chunks: DataFrame, framed: DataFrame) -> bool:
-    """Whether the chunks of every connection follow on from its start or its `last_framed`."""
-    following = F.coalesce(F.col("first") == F.try_add("last_framed", F.lit(1)), F.col("is_start"))
-    is_whole = F.try_subtract("last", "first").eqNullSafe(F.col("count") - 1)
+def survey(chunks: DataFrame, framed: DataFrame) -> Row:
+    """The `newest_ms` of the chunks' arrivals, or None, and whether they are `unbroken`.
+
+    They are if those of each connection follow on from its start or its `last_framed`, once each.
+    """
+    first, count = F.min("chunk_no"), F.count("chunk_no")
+    start = F.min(F.when(_is_start(), F.col("chunk_no")))
+    follows = first.eqNullSafe(F.coalesce(F.try_add(F.max("last_framed"), F.lit(1)), start))
+    is_whole = F.try_subtract(F.max("chunk_no"), first).eqNullSafe(count - 1)
+    unbroken = (count == 0) | follows & is_whole & (F.count_distinct("chunk_no") == count)
     return (
-        chunks.groupBy("connection_id")
-        .agg(
-            F.min("chunk_no").alias("first"),
-            F.max("chunk_no").alias("last"),
-            F.count("*").alias("count"),
-            F.count_distinct("chunk_no").alias("different"),
-            F.min(F.when(_is_start(), F.col("chunk_no"))).alias("start"),
-        )
-        .withColumn("is_start", F.col("start").eqNullSafe(F.col("first")))
-        .join(framed, "connection_id", "left")
-        .where(~(following & is_whole & (F.col("different") == F.col("count"))))
-        .isEmpty()
+        chunks.unionByName(framed, allowMissingColumns=True)
+        .groupBy("connection_id")
+        .agg(F.max(F.unix_millis("arrived_at")).alias("newest_ms"), unbroken.alias("unbroken"))
+        .selectExpr("max(newest_ms) AS newest_ms", "bool_and(unbroken) AS unbroken")
+        .first()
     )
 
 

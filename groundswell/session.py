@@ -1,9 +1,11 @@
 """Creating a Spark session, changing its settings for a while, and sizing its work."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 LEAST_ROWS_PER_TASK = 12_500
@@ -16,6 +18,8 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Enough for all the generated code of a trigger, which would else be compiled again each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the line of Python behind every column slows down the plans that each trigger builds.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -50,6 +54,14 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent actions at the same time, so that one is planned while another computes."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in running:
+        action.result()
+
+
 def tasks_for(spark: SparkSession, row_count: float) -> int:
     """How many tasks so many rows are worth, where adaptive execution cannot decide it."""
     cores = spark.sparkContext.defaultParallelism

@@ -7,15 +7,16 @@ closes. So a trigger costs its own bytes, even after a brace that is never match
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions import braces
 from groundswell.functions.records import has
 from groundswell.functions.times import DAY_MS, MINUTE_MS
 from groundswell.operators.framing import complete_objects, cut_pieces, tail_pieces
-from groundswell.operators.sequencing import is_unbroken, with_turns
+from groundswell.operators.sequencing import survey, with_turns
 from groundswell.schema import BYTES, INSTANT, INT, LONG, struct
+from groundswell.session import side_by_side
 from groundswell.sinks.tables import CarriedTable, append_once
 from groundswell.storage import SharedPath
 from groundswell.streaming.job import StreamJob, cached
@@ -61,11 +62,11 @@ def frame_stream(
         before = carried.before(trigger_no)
         scans, waiting = before.where(~has("body")), before.where(has("body")).select(*_CHUNK)
         ready = rows.where("NOT is_end").select(*_CHUNK).union(waiting)
-        if ready.isEmpty():
-            return
-        now_ms = rows.agg(F.max(F.unix_millis("arrived_at"))).scalar()
         framed = scans.selectExpr("connection_id", "chunk_no AS last_framed")
-        if is_unbroken(ready, framed):
+        now_ms, is_unbroken = survey(ready, framed)
+        if now_ms is None:
+            return
+        if is_unbroken:
             waiting = waiting.limit(0)
         else:
             has_waited = F.unix_millis("arrived_at") + gap_wait_ms <= now_ms
@@ -75,11 +76,17 @@ def frame_stream(
                 for turn in ("ready", "waiting", "missed")
             )
             append_once(missed, quarantine, trigger_no)
-        with cached(cut_pieces(ready, scans)) as pieces:
-            deliver(complete_objects(_with_closed_tails(pieces, scans, tails)), trigger_no)
-            append_once(tail_pieces(pieces).where("length(body) > 0"), tails.address, trigger_no)
-            after = _scans_after(pieces, scans, trigger_no).where(_is_recent(now_ms))
-            carried.store(trigger_no, after.unionByName(waiting, allowMissingColumns=True))
+        with cached(cut_pieces(ready, scans, may_have_gaps=not is_unbroken)) as pieces:
+            objects = complete_objects(_with_closed_tails(pieces, scans, tails))
+            unfinished = tail_pieces(pieces).where("length(body) > 0")
+            is_recent = F.unix_millis("arrived_at") > now_ms - IDLE_MS
+            after = _scans_after(pieces, scans, trigger_no).where(is_recent)
+            side_by_side(
+                job.spark,
+                lambda: deliver(objects, trigger_no),
+                lambda: append_once(unfinished, tails.address, trigger_no),
+                lambda: carried.store(trigger_no, after.unionByName(waiting, True)),
+            )
 
     job.for_each_trigger("publish", job.with_end(chunks.select(*_CHUNK)), frame)
 
@@ -113,7 +120,3 @@ def _scans_after(pieces: DataFrame, scans: DataFrame, trigger_no: int) -> DataFr
         .agg(latest.alias("latest"), (-earliest_of_last_object.since).alias("tail_since"))
         .select("connection_id", "latest.*", "tail_since")
     )
-
-
-def _is_recent(now_ms: Column) -> Column:
-    return F.coalesce(F.unix_millis("arrived_at") + IDLE_MS > now_ms, F.lit(True))

@@ -7,10 +7,12 @@ answer whose batch has closed all the same is not lost: it counts in the oldest
 and in that batch's `moved_rows`.
 
 A call into Python costs milliseconds, while a step of a fold costs microseconds. So keys are hashed
-into a few buckets, with one call for each. States are stored by key all the same, and a trigger
-reads and writes only those of the keys that it touches.
+into a few buckets, with one call for each. States are stored by key all the same, so a trigger
+costs no more for the keys that lie idle. Only a bucket's most recent states are kept together,
+which spares busy keys two trips to the store in every trigger.
 """
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Iterator
@@ -39,7 +41,8 @@ from groundswell.streaming.clock import has_ended, with_nothing_late
 from groundswell.streaming.folds import SAVED_BATCH, Batch, ExpiringFold, Fold
 from groundswell.streaming.job import StreamJob
 
-FRAME_ROWS = 10_000
+PAGE_ROWS = 10_000
+RECENT_KEYS = 1024
 
 _SPARK_TYPES = {int: LONG, float: DOUBLE, str: TEXT}
 _BATCH_FIELDS = {name: _SPARK_TYPES[kind] for name, kind in Batch.__annotations__.items()}
@@ -47,7 +50,6 @@ _PART = struct(key=TEXT, batch_no=LONG, **_BATCH_FIELDS)
 _SLOT = ["key", "batch_no"]
 _ARRIVAL = ["arrived_us", "partition_no", "message_id"]
 _TOTALS = {"yes_rows": "sum", "moved_rows": "sum", "last_mtime": "max", "saved_score": "sum"}
-_STATES = "states"
 
 
 class Closing(Enum):
@@ -105,8 +107,15 @@ def fold_batches(
 
 def read_states(spark: SparkSession, query_checkpoint: str) -> DataFrame:
     """Each `key` with its state, as of the last trigger of a query whose only state is a fold's."""
-    stored = spark.read.format("statestore").option("stateVarName", _STATES).load(query_checkpoint)
-    return stored.select("user_map_key.key", "user_map_value.*")
+
+    def variable(name: str) -> DataFrame:
+        return spark.read.format("statestore").option("stateVarName", name).load(query_checkpoint)
+
+    idle = variable("idle").select("user_map_key.key", "user_map_value.*")
+    recent = variable("recent").select(
+        F.inline(F.from_json("value.states", ArrayType(idle.schema)))
+    )
+    return recent.union(idle.join(recent, "key", "left_anti"))
 
 
 def _parts(answers: DataFrame, key: str) -> DataFrame:
@@ -149,8 +158,40 @@ def _filled(parts: DataFrame) -> DataFrame:
     return parts.select(*(value(field).alias(field.name) for field in _PART), aside.alias("aside"))
 
 
+class _States:
+    """A bucket's states: the `RECENT_KEYS` last written as one value, and the rest by key."""
+
+    def __init__(self, handle: StatefulProcessorHandle, layout: StructType):
+        self._idle = handle.getMapState("idle", struct(key=TEXT), layout)
+        self._stored = handle.getValueState("recent", struct(states=TEXT))
+        self._fields = ["key", *layout.names]
+
+    def __enter__(self) -> None:
+        (text,) = self._stored.get() or ("[]",)
+        self._recent = {key: tuple(state) for key, *state in map(dict.values, json.loads(text))}
+        self._has_idle = self._idle.exists()
+
+    def __exit__(self, *_: object) -> None:
+        for key in list(self._recent)[:-RECENT_KEYS]:
+            self._idle.updateValue((key,), self._recent.pop(key))
+        rows = [dict(zip(self._fields, (key, *state))) for key, state in self._recent.items()]
+        self._stored.update((json.dumps(rows),))
+
+    def get(self, key: str) -> tuple | None:
+        return self._recent.get(key) or (self._idle.getValue((key,)) if self._has_idle else None)
+
+    def put(self, key: str, state: tuple) -> None:
+        self._recent.pop(key, None)
+        self._recent[key] = state
+
+    def remove(self, key: str) -> None:
+        self._recent.pop(key, None)
+        if self._has_idle:
+            self._idle.removeKey((key,))
+
+
 class _Bucket(StatefulProcessor):
-    """Keeps a bucket's states by key, its open totals by batch, and its keys by expiry."""
+    """Keeps a bucket's states, the totals of its open batches, and its keys by expiry."""
 
     def __init__(self, fold: Fold, closing: Closing, lateness_ms: int, columns: list[str]):
         self._fold, self._closing = fold, closing
@@ -159,8 +200,8 @@ class _Bucket(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._handle = handle
-        self._states = handle.getMapState(_STATES, struct(key=TEXT), self._fold.STATE)
-        self._open = handle.getMapState("open_batches", struct(batch_no=LONG), struct(totals=BYTES))
+        self._states = _States(handle, self._fold.STATE)
+        self._open = handle.getListState("open_totals", struct(page=BYTES))
         if isinstance(self._fold, ExpiringFold):
             keys = struct(keys=ArrayType(TEXT))
             self._expiring = handle.getMapState("expiring", struct(batch_no=LONG), keys)
@@ -207,60 +248,57 @@ class _Bucket(StatefulProcessor):
     def _advance(self, parts: list[pa.RecordBatch], first_incomplete: float) -> list[tuple]:
         """Fold the complete batches, store the others, and return what is to be emitted."""
         complete, still_open = self._add_up(parts, first_incomplete)
-        states, emitted = self._fold_in(complete)
-        due = [batch_no + 1 for batch_no in still_open]
-        if isinstance(self._fold, ExpiringFold):
-            emitted += self._expire(states, first_incomplete)
-            due += (batch_no for (batch_no,) in self._expiring.keys())
-        for key, state in states.items():
-            self._states.updateValue((key,), state)
+        due = (still_open[:1] + 1).tolist()
+        with self._states:
+            emitted = self._fold_in(complete)
+            if isinstance(self._fold, ExpiringFold):
+                emitted += self._expire({key for key, _ in emitted}, first_incomplete)
+                due += (batch_no for (batch_no,) in self._expiring.keys())
         self._wake_up_at(min(due, default=None))
         return [(key, *row, None) for key, row in emitted if row]
 
     def _add_up(
         self, parts: list[pa.RecordBatch], first_incomplete: float
-    ) -> tuple[pa.Table, set[int]]:
-        """The totals of the complete batches, and the numbers of the open ones."""
-        held = {batch_no for (batch_no,) in self._open.keys()}
-        touched = {batch_no for part in parts for batch_no in part["batch_no"].unique().to_pylist()}
-        still_open = {batch_no for batch_no in held | touched if batch_no >= first_incomplete}
-        stored = (self._open.getValue((batch_no,)) for batch_no in held - (still_open - touched))
-        earlier = [pa.ipc.read_record_batch(pa.py_buffer(data), self._layout) for (data,) in stored]
-        totals = pa.Table.from_batches(earlier + parts, self._layout)
+    ) -> tuple[pa.Table, np.ndarray]:
+        """The totals of the complete batches, and the numbers of the open ones in order."""
+        stored = (pa.py_buffer(page) for (page,) in self._open.get())
+        held = [pa.ipc.read_record_batch(page, self._layout) for page in stored]
+        totals = pa.Table.from_batches(held + parts, self._layout)
         totals = reduce_by_key(totals, _SLOT, _ARRIVAL, _TOTALS)
         batch_nos = totals["batch_no"].to_numpy()
-        for batch_no in still_open & touched:
-            (own,) = totals.filter(batch_nos == batch_no).combine_chunks().to_batches()
-            self._open.updateValue((batch_no,), (own.serialize().to_pybytes(),))
-        for batch_no in held - still_open:
-            self._open.removeKey((batch_no,))
-        return totals.filter(batch_nos < first_incomplete), still_open
-
-    def _fold_in(self, totals: pa.Table) -> tuple[dict[str, tuple], list[tuple]]:
-        """The new state of each key, and the rows that its steps give."""
+        is_open = batch_nos >= first_incomplete
+        if is_open.any():
+            pages = totals.filter(is_open).to_batches(PAGE_ROWS)
+            self._open.put([(page.serialize().to_pybytes(),) for page in pages])
+        elif held:
+            self._open.clear()
+        return totals.filter(~is_open), np.unique(batch_nos[is_open])
+
+    def _fold_in(self, totals: pa.Table) -> list[tuple]:
+        """Take each key through its batches, and give the key and row of every step."""
         in_order = totals.sort_by([(name, "ascending") for name in _SLOT])
         rows = zip(*(column.to_numpy().tolist() for column in in_order))
-        states, emitted, has_states = {}, [], self._states.exists()
+        emitted = []
         for key, own in groupby(rows, itemgetter(0)):
-            state = self._states.getValue((key,)) if has_states else None
+            state = self._states.get(key)
             for _, batch_no, *batch in own:
                 state, row = self._fold.step(state, batch_no, Batch(*batch))
                 emitted.append((key, row))
-            states[key] = state
-        return states, emitted
+            self._states.put(key, state)
+        return emitted
 
-    def _expire(self, touched: dict[str, tuple], now: float) -> list[tuple]:
-        """Drop the states that have expired, also from `touched`, and file the others by expiry."""
+    def _expire(self, touched: set[str], now: float) -> list[tuple]:
+        """Drop the states that have expired, and file the other `touched` keys by their expiry."""
         fold, doubtful, filed = self._fold, set(touched), defaultdict(list)
         for entry in [entry for entry in self._expiring.keys() if entry[0] <= now]:
             doubtful.update(*self._expiring.getValue(entry))
             self._expiring.removeKey(entry)
         emitted = []
         for key in doubtful:
-            state = touched.get(key) or self._states.getValue((key,))
+            state = self._states.get(key)
             if state and fold.expiry_batch(state) <= now:
-                emitted.append((key, fold.on_expiry(touched.pop(key, state))))
-                self._states.removeKey((key,))
+                emitted.append((key, fold.on_expiry(state)))
+                self._states.remove(key)
             elif key in touched:
                 filed[(fold.expiry_batch(state),)].append(key)
         for entry, keys in filed.items():
@@ -277,5 +315,5 @@ class _Bucket(StatefulProcessor):
                 self._handle.registerTimer(max(batch_no * self._fold.rule.batch_ms, 1))
 
     def _frames(self, rows: list[tuple]) -> Iterator[pd.DataFrame]:
-        for start in range(0, len(rows), FRAME_ROWS):
-            yield pd.DataFrame(rows[start : start + FRAME_ROWS], columns=self._columns)
+        for start in range(0, len(rows), PAGE_ROWS):
+            yield pd.DataFrame(rows[start : start + PAGE_ROWS], columns=self._columns)

@@ -8,6 +8,7 @@ import pytest
 from groundswell.operators import skew
 from groundswell.session import build_session
 from groundswell.sources import slices
+from groundswell.streaming import state
 from tests.support.compare import rows_of
 from tests.support.samples import write_awkward_tables, write_tables
 
@@ -99,5 +100,6 @@ def as_if_large(spark):
         patch.setattr(skew, "ROWS_PER_SALT", 8)
         patch.setattr(skew, "TILE_ROWS", 3)
         patch.setattr(skew, "BROADCAST_BYTES", -1)
+        patch.setattr(state, "RECENT_KEYS", 2)
         patch.setattr(slices, "ROWS_PER_CORE", 340 / spark.sparkContext.defaultParallelism)
         yield

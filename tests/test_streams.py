@@ -33,6 +33,12 @@ WORKED_EXAMPLE = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def few_recent_keys(monkeypatch):
+    """So that even a handful of keys make their way to the store and back."""
+    monkeypatch.setattr("groundswell.streaming.state.RECENT_KEYS", 1)
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     return Feed(spark, tmp_path)
