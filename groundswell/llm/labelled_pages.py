@@ -72,6 +72,8 @@ class _Composer:
             lambda: own(1, 8),
             lambda: own(1, 7, "h2") + own(15, 90),
             lambda: own(6, 40, pick(["blockquote", "pre"])),
+            lambda: f"<aside>{self._plain(1, 60)}</aside>",
+            lambda: f'<div class="advert">{self._plain(1, 8)}{self._plain(1, 30)}</div>',
             lambda: f"<ul>{''.join(own(1, 12, 'li') for _ in range(pick([2, 3, 4])))}</ul>",
         ]
         if self._layout == "semantic":

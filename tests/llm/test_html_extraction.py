@@ -68,10 +68,13 @@ def test_pages_without_content_are_empty(spark, tree):
     assert extracted(spark, tree, pages) == [""] * len(pages)
 
 
-def test_an_article_keeps_blocks_of_any_length(spark, tree):
+def test_an_article_keeps_its_blocks_and_drops_its_adverts_at_any_length(spark, tree):
     random = Random(3)
     lines = [prose(random, random.choice([1, 2, 5, 30, 500])) for _ in range(400)]
-    assert extracted(spark, tree, [f"<article><p>{'<p>'.join(lines)}"]) == ["\n".join(lines)]
+    tags = random.choices(["<p>", "<p>", "<p class=ad>"], k=len(lines))
+    page = "<article>" + "".join(tag + line for tag, line in zip(tags, lines))
+    own = (line for tag, line in zip(tags, lines) if tag == "<p>")
+    assert extracted(spark, tree, [page]) == ["\n".join(own)]
 
 
 def test_held_out_pages_are_extracted_well(spark, tree):
