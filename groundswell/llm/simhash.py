@@ -52,15 +52,18 @@ def fingerprint_classes(prints: DataFrame, most_differing_bits: int) -> DataFram
     if not 0 <= most_differing_bits <= 64 - EXACT_BLOCKS:
         raise ValueError(f"most_differing_bits must be between 0 and {64 - EXACT_BLOCKS}")
     # However many documents share a fingerprint, only the first of them enters the tries.
-    leaves = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    first, copies = F.min("doc_id").alias("node"), F.count("*").alias("copies")
+    leaves = stored(prints.groupBy("fingerprint").agg(first, copies))
     tiles = _tiles(leaves, most_differing_bits).repartition("meeting")
     join = partial(_join_tries, budget=most_differing_bits)
     links = tiles.sortWithinPartitions("meeting").mapInArrow(join, "node long, root long")
-    classes = leaves.join(connected_components(stored(links)), "node", "left").select(
-        "fingerprint", F.coalesce("root", "node").alias("component_id")
+    classes = (
+        leaves.join(connected_components(stored(links)), "node", "left")
+        .where("copies > 1 OR root IS NOT NULL")
+        .select("fingerprint", F.coalesce("root", "node").alias("root"))
     )
-    labelled = lookup(prints, classes, ["fingerprint"], "doc_id")
-    return labelled.select("doc_id", "fingerprint", "component_id")
+    labelled = lookup(prints, classes, ["fingerprint"], "doc_id", "left")
+    return labelled.selectExpr("doc_id", "fingerprint", "nvl(root, doc_id) AS component_id")
 
 
 def _fingerprints(
