@@ -5,8 +5,9 @@ context, the model escapes to the next shorter one, where the symbols already ru
 excluded. Escapes are estimated by Howard's method D, and a shorter context counts a symbol once for
 each longer context in which it was new (update exclusion).
 
-The trie branches on the bytes before a symbol, nearest first, so it falls into independent subtries
-below its second level. Each is built in a task, which prices every gram that the corpus has in it.
+The trie branches on the bytes before a symbol, nearest first, so it falls into subtries at its
+third level. A task builds some of them, is given their parents, and prices every gram that the
+corpus has in them. Only the two levels above the parents are the same in all tasks.
 """
 
 from collections.abc import Mapping
@@ -24,7 +25,8 @@ from groundswell.llm.token_tables import count_tokens, sum_over_tokens
 # Stands before and after each text. UTF-8 never uses this byte.
 BOUNDARY = 0xFF
 SYMBOLS = 256
-_SUBTRIE_DEPTH = 2
+SUBTRIE_DEPTH = 3
+GRAMS_PER_SHARD = 1 << 18
 
 # One level of the trie: its grams and their counts. A gram is a context and the symbol after it,
 # read as a little-endian number, so dropping the lowest byte leads to the parent.
@@ -35,14 +37,14 @@ def score_with_ppm(docs: DataFrame, is_training: Column, order: int = 4) -> Data
     """Score every document by a byte model of all those for which `is_training` holds.
 
     A text is its UTF-8 bytes, with A-Z in lower case, and one end symbol. `order` is the longest
-    context, from 2 to 6 bytes. A task holds one subtrie, which has at most `256 ** (order - 1)`
-    grams however large the corpus is.
+    context, from 2 to 6 bytes. A subtrie is never split, but has at most `256 ** (order - 2)`
+    grams, or 256, however large the corpus is.
 
     Returns `doc_id`, `n_symbols`, `score` (the log10 probability of the text) and `bits` (its code
     length). A null or empty text is the end alone; without training texts every symbol costs 8
     bits. Rows without an id are left out, and rows that share one count once.
     """
-    if not _SUBTRIE_DEPTH <= order <= 6:
+    if not 2 <= order <= 6:
         raise ValueError("order must be between 2 and 6")
     texts = texts_of(docs, F.coalesce(is_training, F.lit(False)).alias("is_training"))
     tokenize = partial(_grams, order=order)
@@ -64,20 +66,39 @@ def _grams(column: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _price_grams(counts: DataFrame, order: int) -> DataFrame:
     """Each gram with the log10 probability of its symbol after its context, as `score`."""
-    at_subtrie_root = F.shiftright("token", 8 * (order - _SUBTRIE_DEPTH))
-    roots = counts.where("marked > 0").select(at_subtrie_root.alias("gram")).distinct()
-    # The level above the subtries has at most 256 * 256 grams.
-    above = roots.groupBy(F.shiftright("gram", 8)).count().toArrow()
-    top = _levels((above[0].to_numpy(), above[1].to_numpy()), _SUBTRIE_DEPTH - 1, 0)
-
-    def price(subtrie: pa.Table) -> pa.Table:
-        grams, seen = subtrie["token"].to_numpy(), subtrie["marked"].to_numpy()
-        trie = top | _levels((grams[seen > 0], seen[seen > 0]), order, _SUBTRIE_DEPTH)
-        scores = _log10_probabilities(trie, grams, order)
-        return subtrie.select(["token", "total"]).append_column("score", [scores])
-
-    subtries = counts.withColumn("subtrie", at_subtrie_root % SYMBOLS**_SUBTRIE_DEPTH)
-    return subtries.groupBy("subtrie").applyInArrow(price, "token long, total long, score double")
+    depth = min(SUBTRIE_DEPTH, order)
+
+    def cut_to(context_bytes: int) -> Column:
+        return F.shiftright("token", 8 * (order - context_bytes))
+
+    def level_above(grams: DataFrame) -> DataFrame:
+        return grams.groupBy(F.shiftright("gram", 8).alias("gram")).count()
+
+    roots = counts.where("marked > 0").select(cut_to(depth).alias("gram")).distinct()
+    parents = stored(level_above(roots))
+    # This level has at most 256 * 256 grams.
+    top = _levels(_as_level(level_above(parents).toArrow()), depth - 2, 0)
+
+    def price(subtries: pa.Table, own_parents: pa.Table) -> pa.Table:
+        grams, seen = subtries["token"].to_numpy(), subtries["marked"].to_numpy()
+        below = _levels((grams[seen > 0], seen[seen > 0]), order, depth)
+        scores = _log10_probabilities(
+            top | {depth - 1: _as_level(own_parents)} | below, grams, order
+        )
+        return subtries.select(["token", "total"]).append_column("score", [scores])
+
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(4 * tasks, counts.count() // GRAMS_PER_SHARD)
+    dealt = counts.withColumn("shard", F.pmod(F.xxhash64(cut_to(depth) % SYMBOLS**depth), shards))
+    parent_contexts = SYMBOLS ** (depth - 1)
+    needed = dealt.select("shard", (cut_to(depth - 1) % parent_contexts).alias("node")).distinct()
+    given = needed.join(parents.withColumn("node", F.col("gram") % parent_contexts), "node")
+    both = dealt.groupBy("shard").cogroup(stored(given).groupBy("shard"))
+    return both.applyInArrow(price, "token long, total long, score double")
+
+
+def _as_level(grams: pa.Table) -> Level:
+    return grams["gram"].to_numpy(), grams["count"].to_numpy()
 
 
 def _levels(deepest: Level, depth: int, least_depth: int) -> dict[int, Level]:
