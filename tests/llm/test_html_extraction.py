@@ -88,9 +88,9 @@ def test_held_out_pages_are_extracted_well(spark, tree):
 
 def test_the_tree_reads_the_words_and_links_of_neighbours(tree):
     def used(node):
-        return {
-            node.feature
-        } | used(node.up_to) | used(node.above) if isinstance(node, Split) else set()
+        if not isinstance(node, Split):
+            return set()
+        return {node.feature} | used(node.up_to) | used(node.above)
 
     assert {"words", "link_density", "previous_link_density", "next_words"} <= used(tree)
 

@@ -36,9 +36,8 @@ def test_sources_reach_their_targets_by_whole_epochs_first(plan):
     assert targets["tiny"] == 3 * sizes["tiny"] and targets["hot"] < sizes["hot"]
     for row in rows:
         source = row["source"]
-        assert (
-            row["source_size"], row["target"]
-        ) == pytest.approx((sizes[source], targets[source]))
+        assert row["source_size"] == sizes[source]
+        assert row["target"] == pytest.approx(targets[source])
         assert row["copies"] - targets[source] // max(sizes[source], 1) in (0, 1)
         assert row["taken"] == row["copies"] * row["size"] <= 3 * row["size"]
         assert abs(taken[source] - targets[source]) <= 20
@@ -60,9 +59,8 @@ def test_the_mix_has_a_row_for_each_copy(sourced, plan):
 def test_documents_are_drawn_by_their_quality(spark):
     docs = spark.range(30_000).selectExpr("id AS doc_id", "'w' AS text", "'s' AS source")
     quality = F.lit([1.0, 4.0, 0.0])[(F.col("doc_id") % 3).cast("int")]
-    shares = plan_mix(
-        docs, F.lit(1), quality, share=0.25
-    ).groupBy(F.col("doc_id") % 3).avg("copies")
+    plan = plan_mix(docs, F.lit(1), quality, share=0.25)
+    shares = plan.groupBy(F.col("doc_id") % 3).avg("copies")
     low, high, last = (share for _, share in sorted(shares.collect()))
     # A key with the weight w stays above any cut with the chance p ** w.
     assert 1 - high == pytest.approx((1 - low) ** 4, abs=0.03) and last == 0
