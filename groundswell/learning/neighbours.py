@@ -53,16 +53,14 @@ def close_pairs(queries: DataFrame, items: DataFrame) -> DataFrame:
 def _projected(rows: DataFrame, name: str) -> DataFrame:
     """Each bucket has a direction of its own. A nudge by the row's name parts equal vectors."""
     direction = "transform(vector, (x, axis) -> xxhash64(bucket, axis) / pow(2, 63))"
-    return rows.withColumn(
-        "position", dot("vector", direction) + F.xxhash64("bucket", name) / 2.0**93
-    )
+    nudge = F.xxhash64("bucket", name) / 2.0**93
+    return rows.withColumn("position", dot("vector", direction) + nudge)
 
 
 def _halved(rows: DataFrame, cuts: DataFrame, name: str) -> DataFrame:
     half = F.xxhash64("bucket", F.col("position") > F.col("median"))
-    return lookup(
-        rows, cuts, ["bucket"], name
-    ).withColumn("bucket", half).drop("position", "median")
+    judged = lookup(rows, cuts, ["bucket"], name)
+    return judged.withColumn("bucket", half).drop("position", "median")
 
 
 def _best_in_bucket(queries: pa.Table, items: pa.Table) -> pa.Table:

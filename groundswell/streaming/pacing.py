@@ -23,6 +23,7 @@ IDLE_POLLS = 12
 
 # A partition's latest poll, its greatest batch, and the first batch that was open at that poll.
 _PROGRESS = struct(partition_no=LONG, poll_no=LONG, progress=LONG, first_open=LONG)
+_MOVED = ("partition_no", "offset_no", "own_batch", "batch_no")
 _SETTLED = struct(
     event_id=TEXT, response=TEXT, mtime=LONG, batch_no=LONG, moved_rows=LONG, arrived_at=INSTANT
 )
@@ -50,37 +51,36 @@ def score_at_slowest_pace(
         before = partitions.before(trigger_no)
         last_poll, was_open = before.agg(F.max("poll_no"), F.max("first_open")).first()
         poll_no = F.greatest(F.coalesce("poll_no", F.lit(trigger_no)), F.lit(last_poll))
+        places = {"poll_no": poll_no, "own_batch": arrival_slot(rule.batch_ms)}
         with cached(rows) as answers:
             unusable = answers.where(has("reason")).select(*messages.columns, "reason")
             append_once(unusable, f"{output}/quarantine", trigger_no)
-            polled = answers.withColumns(
-                {"poll_no": poll_no, "own_batch": arrival_slot(rule.batch_ms)}
-            )
+            polled = answers.withColumns(places)
             steps = materialize(_steps(polled, before))
             polls = materialize(_open_batches(steps, idle_polls, last_poll, was_open))
-            counted = lookup(polled.where(is_scorable()), polls, ["poll_no"], "offset_no")
-            counted = counted.withColumn("batch_no", F.greatest("own_batch", "first_open"))
-            is_moved = F.col("batch_no") > F.col("own_batch")
-            moved = counted.where(is_moved).select(
-                "partition_no", "offset_no", "own_batch", "batch_no"
-            )
+            counted = _counted(polled.where(is_scorable()), polls, rule)
+            moved = counted.where("moved_rows > 0").select(*_MOVED)
             append_once(moved, f"{output}/moved", trigger_no)
-            clock = F.coalesce(F.lit(polls.agg(F.max("first_open")).first()[0]), F.lit(0))
-            stamps = {
-                "moved_rows": is_moved.cast("long"),
-                "arrived_at": slot_start(clock.cast("long"), rule.batch_ms),
-            }
-            append_once(
-                counted.withColumns(stamps).select(*_SETTLED.names), settled.address, trigger_no
-            )
-            partitions.store(
-                trigger_no, steps.where(~has("next_poll")).join(polls, "poll_no", "left")
-            )
+            append_once(counted.select(*_SETTLED.names), settled.address, trigger_no)
+        partitions.store(trigger_no, steps.where(~has("next_poll")).join(polls, "poll_no", "left"))
 
     job.for_each_trigger("settle", judged_answers(messages), settle)
     return score_events(settled.follow(), f"{output}/scores", job, rule)
 
 
+def _counted(answers: DataFrame, polls: DataFrame, rule: ScoreRule) -> DataFrame:
+    """Add `batch_no` and `moved_rows`, and make `arrived_at` the start of the first open batch."""
+    (first_open,) = polls.agg(F.zeroifnull(F.max("first_open"))).first()
+    batch_no = F.greatest("own_batch", "first_open")
+    return lookup(answers, polls, ["poll_no"], "offset_no").withColumns(
+        {
+            "batch_no": batch_no,
+            "moved_rows": (batch_no > F.col("own_batch")).cast("long"),
+            "arrived_at": slot_start(F.lit(first_open).cast("long"), rule.batch_ms),
+        }
+    )
+
+
 def _steps(polled: DataFrame, before: DataFrame) -> DataFrame:
     """Each partition's `progress` after each of its polls, and its `next_poll`."""
     history = Window.partitionBy("partition_no").orderBy("poll_no")

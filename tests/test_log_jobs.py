@@ -281,9 +281,8 @@ def test_a_restarted_tail_delivers_what_landed_during_the_stop(spark, tmp_path):
             )
             job.catch_up()
             assert job.keeps_running(0)
-    assert sorted(
-        delivered.read().select("offset_no", "started_after").collect()
-    ) == [(1, 0), (2, 0)]
+    offsets = delivered.read().select("offset_no", "started_after")
+    assert sorted(offsets.collect()) == [(1, 0), (2, 0)]
 
 
 def test_watching_scores_and_prints_each_trigger_on_the_wall_clock(spark, shared_dir, capsys):

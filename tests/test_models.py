@@ -258,9 +258,8 @@ def test_a_topic_that_is_far_down_for_every_word_can_win(spark):
     asked = spark.createDataFrame(
         [(1, " ".join(words)), (2, "unknown")], ["event_id", "event_name"]
     )
-    assert sorted(
-        suggest_topics(asked, model, 1).collect()
-    ) == [(1, 1, "shared"), (2, 1, "usual 0")]
+    best = suggest_topics(asked, model, size=1)
+    assert sorted(best.collect()) == [(1, 1, "shared"), (2, 1, "usual 0")]
 
 
 @runs(topic_embeddings)

@@ -1,12 +1,13 @@
 """The operators that split hot groups give what their plain counterparts give."""
 
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from groundswell.operators import combining, components, ordered
+from groundswell.operators import combining, components, offsets, ordered, overlap
 from groundswell.operators.ranking import by_score, top, with_overall_place
 from groundswell.operators.recurrence import with_recurrences
 from groundswell.operators.skew import fits_broadcast
@@ -70,6 +71,42 @@ def test_partial_totals_add_up_and_keep_the_first_row(rows, monkeypatch):
     assert_same_rows(combining.first_per_key(noted, ["key"], ["step"]), firsts)
 
 
+def test_first_rows_are_picked_in_small_groups(spark):
+    def at_most_a_twentieth(table, *args):
+        assert len(table) <= 500
+        return reduce_by_key(table, *args)
+
+    reduce_by_key, rows = combining.reduce_by_key, spark.range(10_000, numPartitions=20)
+    with patch.object(combining, "reduce_by_key", at_most_a_twentieth):
+        assert combining.first_per_key(rows, ["id"], ["id"]).count() == 10_000
+
+
+def test_sets_with_the_same_elements_are_not_paired(spark):
+    twins = spark.range(400_000).selectExpr("id div 2 AS set_id", "id % 2 AS element")
+    counts = overlap.neighbour_counts(twins).groupBy("neighbour_count").count()
+    assert counts.collect() == [(199_999, 200_000)]
+
+
+def test_both_joins_of_an_overlap_are_tiled(spark):
+    sets = spark.range(30).selectExpr("id % 3 AS set_id", "id div 3 AS element")
+    with patch.object(overlap, "tiled_join", wraps=overlap.tiled_join) as join:
+        pairs = overlap.overlapping_pairs(sets, least_shared=4)
+    assert [call.args[2] for call in join.call_args_list] == ["element", "earlier"]
+    assert [pair.shared for pair in pairs.collect()] == [10, 10, 10]
+
+
+def test_lag_is_not_quadratic_in_the_consumers(spark):
+    log = spark.range(20).selectExpr("0L partition_no", "id * 100 offset_no", "now() arrived_at")
+    stored = spark.range(2000).selectExpr(
+        "string(id) AS consumer_name", "0L AS partition_no", "id AS offset_no", "now() AS stored_at"
+    )
+    frame = type(log)
+    with patch.object(frame, "crossJoin", autospec=True, side_effect=frame.crossJoin) as product:
+        report = offsets.lag(log, stored)
+    assert [side.count() for side in product.call_args.args] == [2000, 1]
+    assert report.where("pending_messages = 19 - stored_offset div 100").count() == 2000
+
+
 def test_scores_equal_to_nine_digits_are_ranked_by_name(spark):
     scores = [("b", 0.1 + 0.2), ("a", 0.3), ("c", 0.300000001), ("\U0001f388", 0.0), ("￮", 0.0)]
     board = top(spark.createDataFrame(scores, ["name", "score"]), 4, [], by_score("score", "name"))

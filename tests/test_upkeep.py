@@ -130,7 +130,6 @@ def test_yes_answers_that_make_no_short_record_are_quarantined(spark, tmp_path):
         answer(4, 0, None, 0, "no"),
     ]
     yes_short_records(spark, write_tables(tmp_path, rsvps=rows), str(tmp_path / "output"))
-    set_aside = VersionedTable(
-        spark, f"{tmp_path}/output/quarantine"
-    ).read().select("message_id", "reason")
+    quarantine = VersionedTable(spark, f"{tmp_path}/output/quarantine")
+    set_aside = quarantine.read().select("message_id", "reason")
     assert sorted(set_aside.collect()) == [(2, "missing_event_id"), (3, "missing_mtime")]
