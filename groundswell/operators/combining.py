@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 STRETCH_BYTES = 64 << 20
 GROUPS_PER_TASK = 16
@@ -53,10 +54,12 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         firsts = []
         for stretch in stretches(batch.drop_columns("_group") for batch in batches):
             firsts = [reduce_by_key(pa.concat_tables([*firsts, stretch]), keys, order, {})]
-        yield from firsts[0].to_batches()
+        # Timestamps come in the session's time zone, but are expected back in UTC.
+        yield from firsts[0].cast(layout).to_batches()
 
     groups = GROUPS_PER_TASK * rows.sparkSession.sparkContext.defaultParallelism
     candidates = partial_totals(rows, keys, order, {})
+    layout = to_arrow_schema(candidates.schema)
     grouped = candidates.withColumn("_group", F.pmod(F.xxhash64(*keys), F.lit(groups)))
     return grouped.groupBy("_group").applyInArrow(pick, candidates.schema)
 

@@ -49,7 +49,7 @@ def test_frequent_topics_are_reported(result, data_dir):
 def test_topic_summary_keeps_its_size_and_bound(spark, shared_dir):
     counters = 30
     truth = exact(shared_dir, "SELECT topic, count(*) FROM mentions GROUP BY topic")
-    with Replay(load_answers(spark, shared_dir), "summary", slices=4) as replay:
+    with Replay(load_answers(spark, shared_dir), "summary", least_slices=4) as replay:
         table = summarise_topics(replay.stream, replay.folder("summary"), replay.job, counters)
         replay.play()
     summary = dict(table.read().collect())

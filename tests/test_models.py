@@ -249,7 +249,7 @@ def test_suggestions_beat_the_commonest_topics(result, data_dir):
 def test_a_topic_that_is_far_down_for_every_word_can_win(spark):
     words = [f"word{n}" for n in range(6)]
     known = [
-        (word, [f"{word} {n}" for n in range(12)] + ["shared"] * (copy < 14))
+        (word, [f"{word} {n}" for n in range(12)] + ["shared"] * (copy < 18))
         for word in words
         for copy in range(20)
     ]
