@@ -8,7 +8,7 @@ from groundswell.operators.skew import lookup
 _CHUNK = ["connection_id", "chunk_no"]
 
 
-def survey(chunks: DataFrame, framed: DataFrame) -> Row:
+def take_stock(chunks: DataFrame, framed: DataFrame) -> Row:
     """The `newest_ms` of the chunks' arrivals, or None, and whether they are `unbroken`.
 
     They are if those of each connection follow on from its start or its `last_framed`, once each.

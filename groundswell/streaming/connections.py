@@ -14,7 +14,7 @@ from groundswell.functions import braces
 from groundswell.functions.records import has
 from groundswell.functions.times import DAY_MS, MINUTE_MS
 from groundswell.operators.framing import complete_objects, cut_pieces, tail_pieces
-from groundswell.operators.sequencing import survey, with_turns
+from groundswell.operators.sequencing import take_stock, with_turns
 from groundswell.schema import BYTES, INSTANT, INT, LONG, struct
 from groundswell.session import side_by_side
 from groundswell.sinks.tables import CarriedTable, append_once
@@ -63,7 +63,7 @@ def frame_stream(
         scans, waiting = before.where(~has("body")), before.where(has("body")).select(*_CHUNK)
         ready = rows.where("NOT is_end").select(*_CHUNK).union(waiting)
         framed = scans.selectExpr("connection_id", "chunk_no AS last_framed")
-        now_ms, is_unbroken = survey(ready, framed)
+        now_ms, is_unbroken = take_stock(ready, framed)
         if now_ms is None:
             return
         if is_unbroken:
