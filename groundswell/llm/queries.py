@@ -67,7 +67,8 @@ def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFram
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, with sources weighted 5, 2, 1 in turn."""
-    return plan_mix(load_texts(spark, data_dir), repeating_weights(SOURCE_WEIGHTS), prose_quality())
+    plan = plan_mix(load_texts(spark, data_dir), repeating_weights(SOURCE_WEIGHTS), prose_quality())
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
