@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from groundswell.operators.combining import stretches
 from groundswell.operators.skew import lookup
-from groundswell.storage import materialize, materialize_as_table
+from groundswell.storage import materialize, materialize_as_table, scratch_tables
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,12 +23,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Roots themselves get no row.
     """
-    links = links.toDF("node", "root")
-    while True:
-        links = materialize(links.distinct().mapInArrow(_join_up, links.schema.toNullable()))
-        if _is_settled(links):
-            return links
-        links = _small_star(materialize_as_table(_large_star(links)))
+    links = _joined_up(links.toDF("node", "root"))
+    while not _is_settled(links):
+        with scratch_tables():
+            links = _joined_up(_small_star(materialize_as_table(_large_star(links))))
+    return links
 
 
 def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -42,6 +41,10 @@ def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
+def _joined_up(links: DataFrame) -> DataFrame:
+    return materialize(links.distinct().mapInArrow(_join_up, links.schema.toNullable()))
+
+
 def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for stretch in stretches(batches):
         yield from _local_stars(stretch).to_batches()

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,21 +68,43 @@ class OwnFolders:
     """Keeps track of the folders that one run has made, and removes no others."""
 
     def __init__(self) -> None:
-        self._made: set[str] = set()
+        self._made: dict[str, SharedPath] = {}
 
     def claim(self, folder: SharedPath) -> SharedPath:
         """Note a folder that the caller is about to make."""
         if folder.exists():
             raise FileExistsError(folder.address)
-        self._made.add(folder.address)
+        self._made[folder.address] = folder
         return folder
 
     def release(self, folder: SharedPath) -> None:
         """Remove the folder if this run made it."""
-        if folder.address in self._made:
-            self._made.remove(folder.address)
+        if self._made.pop(folder.address, None):
             folder._files.delete(folder._path, True)
 
+    def release_all(self) -> None:
+        for folder in list(self._made.values()):
+            self.release(folder)
+
+
+_scratch: ContextVar[OwnFolders | None] = ContextVar("scratch", default=None)
+
+
+@contextmanager
+def scratch_tables() -> Iterator[None]:
+    """Remove the tables that `materialize_as_table` makes within the block, on leaving it.
+
+    So whatever is computed from them must be written or checkpointed inside the block. Tables of
+    other threads are not touched.
+    """
+    own = OwnFolders()
+    outer = _scratch.set(own)
+    try:
+        yield
+    finally:
+        _scratch.reset(outer)
+        own.release_all()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may go without one."""
@@ -113,5 +136,7 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the estimate of its plan, which a loop of self-joins squares every time.
     """
     folder = work_folder(rows.sparkSession, "table")
+    if own := _scratch.get():
+        own.claim(SharedPath(rows.sparkSession, folder))
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

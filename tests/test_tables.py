@@ -11,7 +11,13 @@ from groundswell.session import temporary_settings
 from groundswell.sinks.ledger import Ledger
 from groundswell.sinks.tables import KeyedTable, VersionedTable, newest_increment
 from groundswell.sources import slices
-from groundswell.storage import OwnFolders, SharedPath, work_folder
+from groundswell.storage import (
+    OwnFolders,
+    SharedPath,
+    materialize_as_table,
+    scratch_tables,
+    work_folder,
+)
 from tests.support import plain
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.samples import answer, at, write_tables
@@ -145,3 +151,17 @@ def test_slices_are_bounded_and_even_despite_a_stray_time(spark, monkeypatch, co
     rows = spark.range(250 * count).selectExpr("timestamp_seconds(if(id = 0, -1e9, id)) arrived_at")
     sizes = rows.groupBy(slices.Slices.of(rows).slice_no()).count().collect()
     assert len(sizes) == count and all(240 < size < 260 for _, size in sizes)
+
+
+def test_a_scratch_block_removes_its_own_tables_and_no_others(spark):
+    def table():
+        return SharedPath(spark, materialize_as_table(spark.range(3)).inputFiles()[0])
+
+    before = table()
+    with scratch_tables():
+        outer = table()
+        with pytest.raises(KeyError), scratch_tables():
+            inner = table()
+            raise KeyError
+        assert outer.exists() and not inner.exists()
+    assert before.exists() and table().exists() and not outer.exists()
