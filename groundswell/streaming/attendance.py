@@ -1,12 +1,13 @@
 """Streams that follow answers as members change them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groundswell.functions.records import has, version_order
 from groundswell.functions.times import MINUTE_MS, floor_div
 from groundswell.sinks.tables import KeyedTable, append_once, newest_increment
 from groundswell.streaming.job import StreamJob, cached
+from groundswell.streaming.newest import changes_of_newest
 
 CANCELLATION_WINDOW_MS = 10 * MINUTE_MS
 
@@ -59,28 +60,30 @@ def keep_current_rsvps(
 def keep_headcounts(answers: DataFrame, output: str, job: StreamJob) -> KeyedTable:
     """Keep each event's expected attendance; every trigger upserts the events that it changes.
 
-    A member's current answer is stored under event and member, so a crowded event is spread over
+    A member's current answer is state under event and member, so a crowded event is spread over
     the cluster. A trigger takes back what its members counted for before, and adds what they count
-    for now; the event's other members are not added up again.
+    for now; the event's other members are not read.
     """
     headcounts = headcounts_table(job.spark, output)
-    seats = KeyedTable(job.spark, f"{job.checkpoint}/seats", _current_answers, keys=_SEAT)
-
-    def update(rows: DataFrame, trigger_no: int) -> None:
-        rows = rows.withColumn("is_stored", F.lit(False))
-        if seats.exists():
-            stored = seats.read(rows.select(*_SEAT).distinct())
-            rows = rows.unionByName(stored.withColumn("is_stored", F.lit(True)))
-        before = F.max(F.when(F.col("is_stored"), F.col("answer"))).alias("before")
-        compared = rows.groupBy(*_SEAT).agg(before, F.max("answer").alias("answer"))
-        with cached(compared.where("NOT before <=> answer")) as changes:
-            # The counts go first, so that the seats still yield the changes to a repeated trigger.
-            headcounts.upsert(trigger_no, _changed_headcounts(changes, headcounts))
-            seats.upsert(trigger_no, changes.drop("before"))
-
-    answer = F.struct("mtime", "arrived_at", "message_id", "response", "guests").alias("answer")
-    usable = answers.where(has(*_SEAT, "mtime")).select(*_SEAT, answer)
-    job.for_each_trigger("headcounts", usable, update)
+
+    def update(changes: DataFrame, trigger_no: int) -> None:
+        with cached(_net_changes(changes)) as net:
+            headcounts.upsert(trigger_no, _changed_headcounts(net, headcounts))
+
+    yes, no = (F.col("response").eqNullSafe(word) for word in ("yes", "no"))
+    versions = answers.where(has(*_SEAT, "mtime")).select(
+        *_SEAT,
+        "mtime",
+        F.unix_micros("arrived_at").alias("arrived_us"),
+        "message_id",
+        yes.alias("is_yes"),
+        no.alias("is_no"),
+        F.when(yes, F.greatest("guests", F.lit(0))).otherwise(0).alias("guests"),
+    )
+    ordered = versions.withColumns(
+        {name: F.coalesce(name, F.lit(-(2**63))) for name in ("arrived_us", "message_id")}
+    )
+    job.for_each_trigger("headcounts", changes_of_newest(ordered, _SEAT, job), update)
     return headcounts
 
 
@@ -126,25 +129,19 @@ def _newest_versions(versions: DataFrame) -> DataFrame:
     return merged.select("rsvp_id", "newest.*", "first_mtime")
 
 
-def _current_answers(seats: DataFrame) -> DataFrame:
-    return seats.groupBy(*_SEAT).agg(F.max("answer").alias("answer"))
-
-
-def _counts_of(answer: Column) -> list[Column]:
-    """What one answer adds to each of `_COUNTS`; a null answer adds nothing."""
-    yes, no = (answer["response"].eqNullSafe(word) for word in ("yes", "no"))
-    guests = F.when(yes, F.greatest(answer["guests"], F.lit(0))).otherwise(0)
-    members = (is_so.cast("long") for is_so in (yes, no, answer.isNotNull() & ~yes & ~no))
+def _net_changes(changes: DataFrame) -> DataFrame:
+    """What signed answers add to each of `_COUNTS`, for the events where that is not all 0."""
+    yes, no = F.col("is_yes"), F.col("is_no")
     # Wider than any answer's number, so that one absurd answer cannot stop the stream.
-    return [*members, guests.cast(_GUEST_SUM)]
+    shares = (yes, no, 1 - yes - no, F.col("guests").cast(_GUEST_SUM))
+    sums = (F.sum(F.col("sign") * share).alias(name) for name, share in zip(_COUNTS, shares))
+    net = changes.groupBy("event_id").agg(*sums)
+    return net.where(" OR ".join(f"{name} != 0" for name in _COUNTS))
 
 
-def _changed_headcounts(changes: DataFrame, headcounts: KeyedTable) -> DataFrame:
-    pairs = zip(_COUNTS, _counts_of(F.col("answer")), _counts_of(F.col("before")))
-    rows = changes.select("event_id", *((new - old).alias(name) for name, new, old in pairs))
-    rows = rows.where(" OR ".join(f"{name} != 0" for name in _COUNTS))
+def _changed_headcounts(rows: DataFrame, headcounts: KeyedTable) -> DataFrame:
     if headcounts.exists():
-        stored = headcounts.read(rows.select("event_id").distinct())
+        stored = headcounts.read(rows.select("event_id"))
         rows = rows.unionByName(stored.select(*rows.columns))
     totals = rows.groupBy("event_id").agg(*(F.sum(name).alias(name) for name in _COUNTS))
     guest_total = F.col("guest_sum").try_cast("long")

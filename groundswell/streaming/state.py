@@ -158,7 +158,7 @@ def _filled(parts: DataFrame) -> DataFrame:
     return parts.select(*(value(field).alias(field.name) for field in _PART), aside.alias("aside"))
 
 
-class _States:
+class BucketStates:
     """A bucket's states: the `RECENT_KEYS` last written as one value, and the rest by key."""
 
     def __init__(self, handle: StatefulProcessorHandle, layout: StructType):
@@ -200,7 +200,7 @@ class _Bucket(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._handle = handle
-        self._states = _States(handle, self._fold.STATE)
+        self._states = BucketStates(handle, self._fold.STATE)
         self._open = handle.getListState("open_totals", struct(page=BYTES))
         if isinstance(self._fold, ExpiringFold):
             keys = struct(keys=ArrayType(TEXT))

@@ -261,6 +261,18 @@ def test_headcounts_survive_a_crash_and_emit_only_changes(spark, feed):
     assert spark.read.parquet(f"{feed.output}/changes=1").count() == 1
 
 
+def test_headcounts_take_back_stored_answers_and_ignore_overtaken_ones(spark, feed):
+    with feed.job(state_buckets=1) as job:
+        table = attendance.keep_headcounts(feed.answers, feed.output, job)
+        run_once(job, feed, *(answer(n, 5000, guests=2**62 - n) for n in range(1, 5)))
+        run_once(job, feed, *(answer(10 + n, 6000, member_id=n, response="no") for n in (1, 2, 3)))
+        run_once(job, feed, answer(20, 0, member_id=1), answer(21, 0, member_id=4, response="no"))
+    (row,) = table.read().collect()
+    assert (row.yes_members, row.no_members, row.guest_total) == (1, 3, 2**62 - 4)
+    assert spark.read.parquet(f"{feed.output}/changes=2").isEmpty()
+    assert read_states(spark, f"{job.checkpoint}/headcounts").count() == 4
+
+
 def test_a_board_is_published_once_despite_a_crash(feed):
     with feed.job() as job:
         published = boards.publish_top_events(feed.answers, feed.output, job, size=1)
