@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from groundswell.operators.skew import fits_broadcast
 from groundswell.session import temporary_settings
 from groundswell.sources.tables import spread_out
-from groundswell.storage import materialize_as_table
+from groundswell.storage import materialize, materialize_as_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -28,14 +28,27 @@ def load_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> D
 def one_per_id(rows: DataFrame, key: str = "doc_id", by: str = "text") -> DataFrame:
     """One row for each `key` that is not null: that with the greatest `by`, then the greatest JSON.
 
-    Finding out that no key is repeated reads that column alone, and spares a shuffle of the texts.
+    The repeated keys are found from that column alone. If they are few enough to broadcast, only
+    their rows are shuffled, and only once however often the result is read.
     """
+
+    def greatest(some: DataFrame) -> DataFrame:
+        wrapped = some.select(key, F.struct("*").alias("row"))
+        best = F.max_by("row", F.struct(F.col("row")[by], F.to_json("row")))
+        return wrapped.groupBy(key).agg(best.alias("row")).select("row.*")
+
     rows = rows.where(F.col(key).isNotNull())
-    if not rows.groupBy(key).count().where("count > 1").count():
+    repeated = rows.groupBy(key).count().where("count > 1").select(F.col(key).alias("repeated"))
+    if not repeated.count():
         return rows
-    wrapped = rows.select(key, F.struct("*").alias("row"))
-    greatest = F.max_by("row", F.struct(F.col("row")[by], F.to_json("row")))
-    return wrapped.groupBy(key).agg(greatest.alias("row")).select("row.*")
+    repeated = stored(repeated)
+    if not fits_broadcast(repeated):
+        return greatest(rows)
+    single, several = (
+        rows.join(F.broadcast(repeated), rows[key] == repeated["repeated"], how)
+        for how in ("left_anti", "left_semi")
+    )
+    return single.union(materialize(greatest(several)))
 
 
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
