@@ -54,9 +54,12 @@ def _publish_boards(
 ) -> OutputFolder:
     """A batch closes for all events in the same trigger, so that trigger can rank it whole.
 
-    Ranking is by heat at the batch's start, which undoes the inflation of a late batch.
+    Ranking is by heat at the batch's start, which undoes the inflation of a late batch. Answers
+    that were read after their batch had closed count in a later board; each trigger reports them as
+    `moved_rows` in the query's progress and in the job's log.
     """
-    scores = event_scores(answers, job, rule, Closing.IN_STEP)
+    moved = F.zeroifnull(F.sum("moved_rows")).alias("moved_rows")
+    scores = event_scores(answers, job, rule, Closing.IN_STEP).observe("disorder", moved)
     events = with_heat(scores, F.col("batch_no") * rule.batch_ms, rule)
     boards = job.folder_of_parts(output, rank(events).schema)
     job.for_each_trigger("boards", events, lambda rows, n: append_once(rank(rows), output, n))

@@ -253,11 +253,16 @@ class StreamJob:
             self.catch_up()
 
     def _log_progress(self, name: str, query: StreamingQuery) -> None:
-        latest, logged = query.lastProgress, self._last_logged.get(name)
-        if latest is None or not latest.numInputRows or latest.batchId == logged:
+        latest, logged = query.lastProgress, self._last_logged.get(name, -1)
+        if latest is None or latest.batchId == logged:
             return
-        self._last_logged[name] = latest.batchId
-        _log.info("%s: %d rows in %d ms", name, latest.numInputRows, latest.batchDuration)
+        for report in query.recentProgress:
+            # A report without a sink step only says that the query is waiting for input.
+            if report.batchId > logged and "addBatch" in report.durationMs:
+                self._last_logged[name] = report.batchId
+                _log.info("%s: %d rows in %d ms", name, report.numInputRows, report.batchDuration)
+                for counts in filter(any, report.observedMetrics.values()):
+                    _log.warning("%s: %s", name, counts.asDict())
 
 
 @contextmanager

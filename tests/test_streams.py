@@ -273,6 +273,15 @@ def test_headcounts_take_back_stored_answers_and_ignore_overtaken_ones(spark, fe
     assert read_states(spark, f"{job.checkpoint}/headcounts").count() == 4
 
 
+def test_a_board_reports_the_answers_that_it_counts_in_a_later_batch(feed, caplog):
+    with feed.job() as job:
+        boards.publish_top_events(feed.answers, feed.output, job)
+        run_once(job, feed, answer(1, 0), answer(2, 30_000))
+        run_once(job, feed, answer(3, 1), answer(4, 2), answer(5, 60_000))
+        assert job.keeps_running()
+    assert caplog.text.count("moved_rows") == 1 and "{'moved_rows': 2}" in caplog.text
+
+
 def test_a_board_is_published_once_despite_a_crash(feed):
     with feed.job() as job:
         published = boards.publish_top_events(feed.answers, feed.output, job, size=1)
