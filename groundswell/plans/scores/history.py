@@ -117,4 +117,5 @@ def event_time_scores(
 
 
 def _roll_up_with_topics(answers: DataFrame, rule: ScoreRule) -> DataFrame:
-    return roll_up(answers.withColumn("topics", joined("topic_names")), "topics", rule=rule)
+    rollup = roll_up(answers, "topic_names", rule=rule)
+    return rollup.withColumn("topics", joined("topic_names")).drop("topic_names")
