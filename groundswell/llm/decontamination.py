@@ -5,30 +5,32 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.llm.documents import stored, texts_of
 from groundswell.llm.qgram_filter import PassageIndex
-from groundswell.llm.texts import pieces
+from groundswell.llm.texts import pieces, run_starts
 from groundswell.operators.skew import lookup
 
-# The passages that are broadcast at once. A larger benchmark takes one scan for each such block.
-BLOCK_PASSAGES = 1 << 15
+# The passages whose items are broadcast at once. A larger benchmark takes a scan for each block.
+BLOCK_PASSAGES = 1 << 20
+_MERGE_AFTER = 64
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """When a document counts as holding an item.
 
-    Items are cut into passages of `passage_chars` that overlap by half; a shorter item is one
-    passage. A passage matches if some part of the document is within `error_rate` of its length in
-    edits, with case and the amount of white space ignored. Items shorter than `least_chars` occur
-    in any text by chance, and are not looked for.
+    A passage is any stretch of an item with `passage_chars` or more, wherever it begins; a shorter
+    item is one passage. A passage matches if some part of the document is within `error_rate` of
+    its length in edits, with case and the amount of white space ignored. Items shorter than
+    `least_chars` occur in any text by chance, and are not looked for.
     """
 
-    passage_chars: int = 80
+    passage_chars: int = 50
     error_rate: float = 0.1
     least_chars: int = 20
 
@@ -36,14 +38,6 @@ class MatchRule:
         if not (0 <= self.error_rate < 0.5 and 1 <= self.least_chars <= self.passage_chars):
             raise ValueError("need 0 <= error_rate < 0.5 and 1 <= least_chars <= passage_chars")
 
-    def passages(self, item: str | None) -> set[str]:
-        text = normalise(item or "")
-        if len(text) < self.least_chars:
-            return set()
-        last = max(len(text) - self.passage_chars, 0)
-        starts = [*range(0, last, math.ceil(self.passage_chars / 2)), last]
-        return {text[start : start + self.passage_chars] for start in starts}
-
 
 def normalise(text: str) -> str:
     return " ".join(text.lower().split())
@@ -55,24 +49,23 @@ def flag_contamination(
     """Say of every document whether it holds a passage of `benchmark` (`item_id`, `text`).
 
     Returns `doc_id`, `contaminated` and `leaks`, which lists by `item_id` each item found: `edits`
-    of its best passage, and `coverage`, the share of its passages that match. A null text is empty
-    and matches nothing. Items with equal texts are all listed, rows of one item are taken together,
-    and items without an id count as one. Documents without an id are left out, and rows that share
-    one count once.
+    of its best passage, and `coverage`, the share of the places where a passage can begin at which
+    one of under twice the least length matches. A null text is empty and matches nothing. Items
+    with equal texts are all listed, rows of one item are taken together, and items without an id
+    count as one. Documents without an id are left out, and rows that share one count once.
     """
     texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
-    passages = stored(_cut_items(benchmark, rule))
-    blocks = max(math.ceil(passages.count() / BLOCK_PASSAGES), 1)
-    block = F.pmod("passage_id", F.lit(blocks))
-    found = (_search(texts, passages.where(block == number), rule) for number in range(blocks))
+    items = stored(_normalised_items(benchmark, rule))
+    rows, passages = items.agg(F.count("*"), F.zeroifnull(F.sum("passages"))).first()
+    blocks = max(min(math.ceil((passages + rows * rule.passage_chars) / BLOCK_PASSAGES), rows), 1)
+    block = F.pmod("text_id", F.lit(blocks))
+    found = (_search(texts, items.where(block == number), rule) for number in range(blocks))
     matches = reduce(DataFrame.union, map(stored, found))
-    sizes = passages.groupBy(F.col("item_id").alias("sized")).count()
-    shares = passages.join(sizes, F.col("item_id").eqNullSafe(F.col("sized")))
-    named = lookup(
-        matches, shares.select("passage_id", "item_id", "count"), ["passage_id"], "doc_id"
-    )
+    sizes = items.groupBy(F.col("item_id").alias("sized")).agg(F.sum("passages").alias("count"))
+    shares = items.join(sizes, F.col("item_id").eqNullSafe(F.col("sized")))
+    named = lookup(matches, shares.select("text_id", "item_id", "count"), ["text_id"], "doc_id")
     leaks = named.groupBy("doc_id", "item_id").agg(
-        F.min("edits").alias("edits"), (F.count("*") / F.max("count")).alias("coverage")
+        F.min("edits").alias("edits"), (F.sum("matched") / F.max("count")).alias("coverage")
     )
     listed = F.sort_array(F.collect_list(F.struct("item_id", "edits", "coverage"))).alias("leaks")
     return texts.join(leaks.groupBy("doc_id").agg(listed), "doc_id", "left").select(
@@ -82,31 +75,53 @@ def flag_contamination(
     )
 
 
-def _cut_items(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    @F.arrow_udf("array<string>")
-    def passages_of(items: pa.Array) -> pa.Array:
-        cut = [sorted(rule.passages(item)) for item in items.to_pylist()]
-        return pa.array(cut, pa.list_(pa.string()))
+def _normalised_items(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
+    """Each item's different texts, with a `text_id` and their number of `passages`."""
+
+    @F.arrow_udf("string")
+    def normalised(items: pa.Array) -> pa.Array:
+        return pa.array([normalise(item or "") for item in items.to_pylist()], pa.string())
 
-    passage = F.explode(passages_of(F.make_valid_utf8(F.col("text").cast("string"))))
-    passages = benchmark.select("item_id", passage.alias("passage")).distinct()
-    return passages.withColumn("passage_id", F.xxhash64("passage"))
+    text = normalised(F.make_valid_utf8(F.col("text").cast("string")))
+    items = benchmark.select("item_id", text.alias("text")).distinct()
+    passages = F.greatest(F.length("text") - rule.passage_chars + 1, F.lit(1))
+    return items.where(F.length("text") >= rule.least_chars).withColumns(
+        {"text_id": F.xxhash64("text"), "passages": passages}
+    )
 
 
-def _search(texts: DataFrame, passages: DataFrame, rule: MatchRule) -> DataFrame:
-    """The fewest `edits` of each pair of `doc_id` and `passage_id` that matches."""
-    block = passages.select("passage_id", "passage").distinct().toArrow()
+def _search(texts: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame:
+    """How many passages of each `text_id` are `matched` in each `doc_id`, and the fewest `edits`."""
+    block = items.select("text_id", "text").distinct().toArrow()
     shared = texts.sparkSession.sparkContext.broadcast(block)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = shared.value["passage_id"].to_numpy()
-        index = PassageIndex(shared.value["passage"].to_pylist(), rule.error_rate)
+        ids = shared.value["text_id"].to_numpy()
+        index = PassageIndex(shared.value["text"].to_pylist(), rule.error_rate, rule.passage_chars)
         for piece in pieces(batches):
-            normalised = list(map(normalise, piece["text"].to_pylist()))
-            for rows, found, edits in index.matches(normalised):
-                doc_ids = piece["doc_id"].take(rows)
-                yield pa.record_batch({"doc_id": doc_ids, "passage_id": ids[found], "edits": edits})
+            found = [np.empty((3, 0), np.int64)]
+            for match in index.matches(list(map(normalise, piece["text"].to_pylist()))):
+                found.append(np.array(match))
+                if len(found) > _MERGE_AFTER:
+                    found = [_fewest_edits(found)]
+            rows, passages, edits = _fewest_edits(found)
+            owners = index.items_of(passages)
+            firsts = run_starts(rows << 32 | owners)
+            yield pa.record_batch(
+                {
+                    "doc_id": piece["doc_id"].take(rows[firsts]),
+                    "text_id": ids[owners[firsts]],
+                    "edits": np.minimum.reduceat(edits, firsts).astype(np.int32),
+                    "matched": np.diff(firsts, append=len(rows)),
+                }
+            )
 
     searched = texts.where(F.lit(len(block) > 0))
-    matches = searched.mapInArrow(search, "doc_id long, passage_id long, edits int")
-    return matches.groupBy("doc_id", "passage_id").agg(F.min("edits").alias("edits"))
+    return searched.mapInArrow(search, "doc_id long, text_id long, edits int, matched long")
+
+
+def _fewest_edits(found: list[np.ndarray]) -> np.ndarray:
+    """Of matches by text, passage and edits, the best for each text and passage, in their order."""
+    matches = np.hstack(found)
+    matches = matches[:, np.lexsort(matches[::-1])]
+    return matches[:, run_starts(matches[0] << 32 | matches[1])]

@@ -1,17 +1,19 @@
-"""Finding short passages in long texts within an edit budget.
+"""Finding passages of items in long texts within an edit budget, wherever in the item they begin.
 
 By the q-gram lemma, a passage of m characters that matches with e edits shares at least
 `m + 1 - q * (e + 1)` of its q-grams with the text, on at most `e + 1` neighbouring diagonals.
-Shared q-grams are counted in bands of diagonals that overlap by half, and only bands that reach
-this bound are aligned (Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for Finding All
-ε-Matches").
+Shared q-grams are counted along whole items, in bands of diagonals that overlap by half, and only
+passages that reach this bound in a band are aligned (Rasmussen, Stoye and Myers, "Efficient q-Gram
+Filters for Finding All ε-Matches").
+
+A match of twice the least length has a half that matches too, so no longer one needs aligning.
 """
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from groundswell.llm.texts import Texts, offsets_of, run_starts
+from groundswell.llm.texts import Texts, expand, offsets_of, run_starts
 
 LONGEST_GRAM = 12
 CHUNK_CHARS = 1 << 17
@@ -19,28 +21,58 @@ CHUNK_CHARS = 1 << 17
 MOST_HITS = 1 << 21
 BANDS_AT_A_TIME = 1 << 12
 
+# Grams are so short that edits spoil at most this share of a passage; chance seldom fills the rest.
+_SPOILED_SHARE = 0.85
 # Stands between texts, and is no part of any, as their white space has been normalised.
 _GAP = "\n"
 
 
 class PassageIndex:
-    """Passages, each of which may differ from a text by `error_rate` of its characters."""
-
-    def __init__(self, passages: Sequence[str], error_rate: float):
-        self._lengths = np.array([len(passage) for passage in passages])
-        self._budgets = np.floor(self._lengths * error_rate + 1e-9).astype(np.int64)
-        self._longest = int(self._lengths.max())
-        padded = "".join(passage.ljust(self._longest, _GAP) for passage in passages)
-        self._chars = _code_points(padded).reshape(-1, self._longest)
+    """The passages of items, each of which may differ from a text by `error_rate` of its length.
+
+    A passage begins at every place of an item from which `passage_chars` are left, and matches if
+    it does so at that length or a greater one. A shorter item is one passage, as is every item
+    without `passage_chars`. Passages are numbered through all items.
+    """
+
+    def __init__(self, items: Sequence[str], error_rate: float, passage_chars: int | None = None):
+        self._lengths = np.array([len(item) for item in items])
+        self._chars, self._offsets = _code_points("".join(items)), offsets_of(self._lengths)
+        longest_item = int(self._lengths.max())
+        least = min(passage_chars or longest_item, longest_item)
+        self._longest = min(2 * least - 1, longest_item)
+        self._budgets = np.floor(np.arange(self._longest + 1) * error_rate + 1e-9).astype(np.int64)
+        # Of the lengths with one budget, the shortest matches whenever another does.
+        _, steps = np.unique(self._budgets[least:], return_index=True)
+        self._sizes = np.minimum(least + steps[:, None], self._lengths)
+        self._first_passages = offsets_of(self._lengths - self._sizes[0] + 1)
+        parts = self._budgets[self._sizes] + 1
+        gram_sizes = (self._sizes * _SPOILED_SHARE // parts).min(axis=0).astype(np.int64)
+        gram_sizes = gram_sizes.clip(1, LONGEST_GRAM)
+        self._least_shared = self._sizes + 1 - gram_sizes * parts
         # Bands begin at every multiple of this many diagonals, and are twice as wide.
-        self._half_band = max(int(self._budgets.max()), 1)
-        gram_sizes = np.minimum(self._lengths // (self._budgets + 1), LONGEST_GRAM)
-        self._least_shared = self._lengths + 1 - gram_sizes * (self._budgets + 1)
+        self._half_band = max(int(self._budgets[-1]), 1)
+        self._reach = self._longest + self._half_band
+        # Each item has half bands of its own, and an empty one parts them from those of the next.
+        halves = (CHUNK_CHARS + self._reach + self._lengths) // self._half_band + 2
+        self._first_halves = offsets_of(halves)
+        self._origins = self._first_halves[:-1] * self._half_band + self._lengths
+        self._row_bits = (longest_item + self._longest).bit_length()
         self._tables = [
-            _GramTable(self._chars, self._lengths * (gram_sizes == q), int(q), self._half_band)
+            _GramTable(
+                self._chars,
+                self._offsets,
+                np.flatnonzero(gram_sizes == q),
+                self._origins,
+                int(q),
+                int(self._least_shared[:, gram_sizes == q].min()),
+            )
             for q in np.unique(gram_sizes)
         ]
 
+    def items_of(self, passages: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._first_passages, passages, "right") - 1
+
     def matches(self, texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Arrays of text, passage and edits. A pair may recur; its fewest edits are among them."""
         # Wide enough that no band, with its margin, reaches two texts or the array's edge.
@@ -50,65 +82,104 @@ class PassageIndex:
         for table in self._tables:
             for chunk in range(0, len(chars), CHUNK_CHARS):
                 end = min(chunk + CHUNK_CHARS, len(chars))
-                for passages, diagonals in self._dense_bands(table, chars, chunk, end):
-                    edits, ends = self._align(chars, passages, diagonals)
-                    fits = edits <= self._budgets[passages]
-                    yield np.searchsorted(starts, ends[fits]) - 1, passages[fits], edits[fits]
+                for items, rows, diagonals in self._candidates(table, chars, chunk, end):
+                    fits, edits, ends = self._align(chars, items, rows, diagonals)
+                    passages = self._first_passages[items[fits]] + rows[fits]
+                    yield np.searchsorted(starts, ends) - 1, passages, edits
 
-    def _dense_bands(
+    def _candidates(
         self, table: "_GramTable", chars: np.ndarray, start: int, end: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Passage and first diagonal of the bands that may hold a match that begins in a range."""
-        reach = self._longest + self._half_band
-        places, firsts, counts = table.look_up(chars[start : end + reach])
-        if counts.sum() > MOST_HITS and end - start > reach:
-            yield from self._dense_bands(table, chars, start, (start + end) // 2)
-            yield from self._dense_bands(table, chars, (start + end) // 2, end)
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Item, first row and band's first diagonal of all that may match from within a range."""
+        places, firsts, counts = table.look_up(chars[start : end + self._reach])
+        if counts.sum() > MOST_HITS and end - start > self._reach:
+            yield from self._candidates(table, chars, start, (start + end) // 2)
+            yield from self._candidates(table, chars, (start + end) // 2, end)
             return
-        hits = np.sort(table.half_bands(places, firsts, counts))
-        edges = run_starts(hits)
-        halves, shared = hits[edges], np.diff(edges, append=len(hits))
-        shared[:-1] += shared[1:] * (np.diff(halves) == 1)
-        dense = halves[shared >= self._least_shared[halves >> 32]]
+        diagonals, rows = table.hits(places, firsts, counts)
+        hits = np.sort(diagonals // self._half_band << self._row_bits | rows)
+        halves, ahead = hits >> self._row_bits, table.least_shared - 1
+        lowest = halves[: max(len(halves) - ahead, 0)]
+        dense = lowest[halves[ahead:] - lowest <= 1]
+        dense = dense[run_starts(dense)]
         for at in range(0, len(dense), BANDS_AT_A_TIME):
-            bands = dense[at : at + BANDS_AT_A_TIME]
-            yield bands >> 32, start + (bands & 0xFFFFFFFF) * self._half_band - self._longest
+            found = self._dense_passages(hits, dense[at : at + BANDS_AT_A_TIME], table.q)
+            for first in range(0, found.shape[1], BANDS_AT_A_TIME):
+                items, rows, diagonals = found[:, first : first + BANDS_AT_A_TIME]
+                yield items, rows, start + diagonals
+
+    def _dense_passages(self, hits: np.ndarray, bands: np.ndarray, q: int) -> np.ndarray:
+        """Item, first row and first diagonal of the passages with enough `hits` in these bands."""
+        bits, mask = self._row_bits, (1 << self._row_bits) - 1
+        items = np.searchsorted(self._first_halves, bands, "right") - 1
+        firsts, ends = np.searchsorted(hits, [bands << bits, (bands + 2) << bits])
+        own, steps = expand(ends - firsts)
+        cells = np.sort(own << bits | hits[firsts[own] + steps] & mask)
+        cells = cells[run_starts(cells)]
+        owners, tops = items[cells >> bits], cells & ~mask
+        # A passage must span a hit and the one that, counted from there, completes its share.
+        sizes, last = self._sizes[:, owners], np.arange(len(cells)) + self._least_shared[:, owners]
+        completing = np.append(cells, (len(bands) + 1) << bits).take(last - 1, mode="clip")
+        lows = np.maximum(completing + q - sizes, tops)
+        highs = np.minimum(cells, tops + self._lengths[owners] - sizes) + 1
+        starts = _union(lows[lows < highs], highs[lows < highs])
+        diagonals = bands * self._half_band - self._origins[items]
+        return np.array([items[starts >> bits], starts & mask, diagonals[starts >> bits]])
 
     def _align(
-        self, chars: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The fewest edits with which each passage fits in its band, and where it then ends.
+        self, chars: np.ndarray, items: np.ndarray, rows: np.ndarray, diagonals: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which passages fit in their bands, with how few edits, and where they then end.
 
         The band gets a margin on its left, for a match whose first diagonals share no q-gram.
         """
-        width, left = 3 * self._half_band, diagonals - self._half_band
-        region = chars.take(left + np.arange(self._longest + width)[:, None], mode="clip")
-        wanted, lengths = self._chars[passages].T, self._lengths[passages]
-        costs = np.zeros((width, len(passages)), np.int32)
-        final = costs.copy()
-        for row in range(lengths.max()):
-            following = costs + (region[row : row + width] != wanted[row])
+        width, left = 3 * self._half_band, diagonals + rows - self._half_band
+        firsts, least = self._offsets[items] + rows, self._sizes[0, items]
+        most = np.minimum(self._lengths[items] - rows, self._longest)
+        edits, ends, live = np.full(len(items), -1), left.copy(), np.arange(len(items))
+        region = chars.take(left + np.arange(width)[:, None], mode="clip")
+        costs = np.zeros(region.shape, np.min_scalar_type(self._longest + width))
+        for size in range(1, self._longest + 1):
+            following = costs + (region != self._chars.take(firsts[live] + size - 1, mode="clip"))
             np.minimum(following[:-1], costs[1:] + 1, out=following[:-1])
             # Runs of inserted characters, by doubling; longer ones would exceed the budget.
             for step in (1 << power for power in range(self._half_band.bit_length())):
                 np.minimum(following[step:], following[:-step] + step, out=following[step:])
-            costs = following
-            np.copyto(final, costs, where=lengths == row + 1)
-        return final.min(axis=0), left + lengths + final.argmin(axis=0)
+            costs, best = following, following.min(axis=0)
+            is_open = (edits[live] < 0) & (size <= most[live]) & (best <= self._budgets[-1])
+            fits = is_open & (size >= least[live]) & (best <= self._budgets[size])
+            edits[live[fits]] = best[fits]
+            ends[live[fits]] += size + costs[:, fits].argmin(axis=0)
+            if not is_open.any():
+                break
+            if 2 * is_open.sum() < len(live):
+                live, costs, region = (part.compress(is_open, -1) for part in (live, costs, region))
+            entering = chars.take(left[live] + size + width - 1, mode="clip")
+            region = np.vstack([region[1:], entering])
+        fits = edits >= 0
+        return fits, edits[fits], ends[fits]
 
 
 class _GramTable:
-    """Where the q-grams of passages lie, by their hashes. A clash of hashes only adds a hit."""
-
-    def __init__(self, chars: np.ndarray, lengths: np.ndarray, q: int, half_band: int):
-        longest = chars.shape[1]
-        passages, offsets = np.nonzero(np.arange(longest) <= lengths[:, None] - q)
-        self._q, self._half_band = q, half_band
-        self._bits = min(len(offsets).bit_length() + 4, 23)
-        slots = self._slots(chars.ravel())[passages * longest + offsets]
+    """Where the q-grams of some items lie, by their hashes. A clash of hashes only adds a hit."""
+
+    def __init__(
+        self,
+        chars: np.ndarray,
+        offsets: np.ndarray,
+        items: np.ndarray,
+        origins: np.ndarray,
+        q: int,
+        least_shared: int,
+    ):
+        own, rows = expand(np.diff(offsets)[items] - q + 1)
+        self.q, self.least_shared = q, least_shared
+        self._bits = min(len(rows).bit_length() + 4, 23)
+        slots = self._slots(chars)[offsets[items[own]] + rows]
         self._starts = offsets_of(np.bincount(slots, minlength=1 << self._bits)).astype(np.int32)
         self._is_used = np.diff(self._starts) > 0
-        self._entries = ((passages << 32) * half_band + longest - offsets)[np.argsort(slots)]
+        order = np.argsort(slots)
+        self._diagonals, self._rows = (origins[items[own]] - rows)[order], rows[order]
 
     def look_up(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The places whose q-gram is in the table, with their first entry and their entries."""
@@ -118,17 +189,28 @@ class _GramTable:
         firsts = self._starts[slots]
         return places, firsts, self._starts[slots + 1] - firsts
 
-    def half_bands(self, places: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """For each shared q-gram, its passage in the upper 32 bits and its half band below."""
+    def hits(
+        self, places: np.ndarray, firsts: np.ndarray, counts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each shared q-gram, its diagonal from its item's origin, and its row in the item."""
         offsets = offsets_of(counts)
         entries = np.repeat(firsts - offsets[:-1], counts) + np.arange(offsets[-1])
-        return (self._entries[entries] + np.repeat(places, counts)) // self._half_band
+        return self._diagonals[entries] + np.repeat(places, counts), self._rows[entries]
 
     def _slots(self, chars: np.ndarray) -> np.ndarray:
         low_bytes = Texts(chars.astype(np.uint8), np.array([0, len(chars)]))
-        hashes = low_bytes.gram_hashes(0, len(chars), self._q)
+        hashes = low_bytes.gram_hashes(0, len(chars), self.q)
         return (hashes >> np.uint64(64 - self._bits)).view(np.int64)
 
 
+def _union(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each number that lies in one of some ranges, once."""
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    starts[1:] = np.maximum(starts[1:], ends[:-1])
+    ranges, steps = expand(ends - starts)
+    return starts[ranges] + steps
+
+
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)

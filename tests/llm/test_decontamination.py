@@ -2,6 +2,7 @@ from random import Random
 
 import pytest
 
+from corpus_pipeline import drop_repeated_lines
 from groundswell.llm import decontamination, qgram_filter
 from groundswell.llm.decontamination import flag_contamination
 from groundswell.llm.qgram_filter import PassageIndex
@@ -59,3 +60,51 @@ def test_whole_edited_and_partial_quotes_are_found_in_blocks(spark, monkeypatch,
     assert {n for n, row in flags.items() if row["contaminated"]} == leaks.keys()
     assert flags[102]["leaks"][0] == {"item_id": 1, "edits": 0, "coverage": 1.0}
     assert flags[104]["leaks"][0]["coverage"] < 0.5
+
+
+def flagged(spark, docs, item):
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    flags = by_id(flag_contamination(docs, benchmark))
+    return {doc_id for doc_id, row in flags.items() if row["contaminated"]}
+
+
+def test_excerpts_are_found_at_every_offset(spark):
+    item = prose(Random(10), 50)
+    quotes = [item[at : at + size] for size in (50, 65, 80) for at in range(len(item) - size + 1)]
+    # Damage that is made up for the test: too much for 50 characters, but not for these 80.
+    quotes.append(f"{item[17:53]}{'#' * 8}{item[61:97]}")
+    texts = {n: f"0123456789{quote}9876543210" for n, quote in enumerate(quotes)}
+    assert flagged(spark, documents(spark, texts | {-1: item[20:64]}), item) == texts.keys()
+
+
+def test_an_item_is_found_after_line_dedup_has_cut_it(spark):
+    random = Random(11)
+    first, middle, last = (prose(random, 30)[:size] for size in (101, 55, 90))
+    item = f"{first}\n{middle}\n{last}"
+    docs = documents(spark, {1: f"{first}\n{last}", 2: item, 3: prose(random, 40)})
+    left = drop_repeated_lines(spark, docs, "")
+    assert by_id(left)[2]["text"] == middle and flagged(spark, left, item) == {1, 2}
+
+
+@pytest.mark.parametrize("error_rate", [0, 0.1, 0.25])
+def test_the_filter_loses_no_passage_of_any_offset_or_length(monkeypatch, error_rate):
+    for name, value in {"CHUNK_CHARS": 150, "MOST_HITS": 100, "BANDS_AT_A_TIME": 20}.items():
+        monkeypatch.setattr(qgram_filter, name, value)
+    random, least = Random(12), 12
+    items = [prose(random, 20)[:size] for size in (8, 12, 17, 36)] + ["ab" * 8]
+    texts = ["", "ab" * 12]
+    for item in items * 4:
+        quote = edited(random, item[random.randrange(5) :], random.randrange(5))
+        texts.append(prose(random, random.randrange(2)) + quote + prose(random, 1))
+    found, wanted = {}, {}
+    for match in PassageIndex(items, error_rate, least).matches(texts):
+        for text, passage, edits in zip(*match):
+            found[text, passage] = min(edits, found.get((text, passage), edits))
+    tails = [item[at:] for item in items for at in range(max(len(item) - least, 0) + 1)]
+    for text_no, text in enumerate(texts):
+        for passage_no, tail in enumerate(tails):
+            for size in range(min(least, len(tail)), min(2 * least - 1, len(tail)) + 1):
+                edits = plain.edit_distance(tail[:size], text, anywhere=True)
+                if edits <= size * error_rate:
+                    wanted.setdefault((text_no, passage_no), edits)
+    assert wanted and found == wanted
