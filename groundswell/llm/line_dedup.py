@@ -6,13 +6,15 @@ variants are emitted as hashed keys, equal keys are joined, and the edit distanc
 A variant can only find a partner if another line has the same text on both sides of the deleted
 place. With one edit that is tested before the variant is spelled out: first for the halves of each
 line, then for ever shorter stretches. This loses no pair, and makes a line of n characters cost
-n log n and not n squared.
+n log n and not n squared. Lines that differ in one word are narrowed in the same way, by words.
 
 Everything here is a DataFrame function; no Python runs on the executors.
 """
 
 import math
-from functools import reduce
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,16 +22,53 @@ from pyspark.sql import functions as F
 from groundswell.llm.documents import WORD, bind, join_verdicts, one_per_id, stored, whole_rows
 from groundswell.operators.skew import lookup
 
-# Stretches are cut into at most `FAN_OUT` parts at a time, until they have `STRETCH_CHARS`.
-STRETCH_CHARS = 32
+# Stretches are cut into at most `FAN_OUT` parts at a time, until they have `STRETCH_UNITS`.
+STRETCH_UNITS = 32
 FAN_OUT = 16
 
 _PLACE = ("doc_id", "line_no")
 
 
-def dedup_lines(docs: DataFrame, most_edits: int = 1, keep_emptied: bool = True) -> DataFrame:
+@dataclass(frozen=True)
+class _Units:
+    """How to take a line as a sequence of characters or words, of which it needs `least`."""
+
+    name: str
+    least: int
+    of: Callable[[Column], Column]
+    size: Callable[[Column], Column]
+    cut: Callable[[Column, Column, Column], Column]
+
+    def first(self, units: Column, count: Column) -> Column:
+        return F.concat_ws(" ", self.cut(units, F.lit(1), count))
+
+    def last(self, units: Column, count: Column) -> Column:
+        return F.concat_ws(" ", self.cut(units, self.size(units) - count + 1, count))
+
+
+_CHARS = _Units("chars", 0, lambda line: line, F.length, F.substr)
+
+
+def _words(least: int) -> _Units:
+    def words_of(line: Column) -> Column:
+        for blank in "\t\v\f\r":
+            line = F.replace(line, F.lit(blank), F.lit(" "))
+        return F.array_remove(F.split(line, " "), "")
+
+    return _Units("words", least, words_of, F.array_size, F.slice)
+
+
+def dedup_lines(
+    docs: DataFrame,
+    most_edits: int = 1,
+    keep_emptied: bool = True,
+    word_edit_from: int | None = None,
+) -> DataFrame:
     """Remove each line that is within `most_edits` characters of an earlier line of the corpus.
 
+    With `word_edit_from`, a line also goes if it differs from an earlier one by one changed, added
+    or dropped word of any length, where both have at least so many words.
+
     Lines end at `\\n`, and are ordered by `doc_id` and then by their place. They are judged on the
     input, so a line goes even if the one it resembles goes too. Lines without a word always stay.
     With two or more edits all of a line's `length ** most_edits` variants are emitted, which suits
@@ -43,11 +82,15 @@ def dedup_lines(docs: DataFrame, most_edits: int = 1, keep_emptied: bool = True)
     lines = docs.select(
         F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     ).where(F.col("line").rlike(WORD))
-    originals = stored(_first_copies(lines))
-    marks = originals.select(*_PLACE, F.lit(False).alias("is_near"))
+    by_words = [] if word_edit_from is None else [_words(word_edit_from)]
+    originals = stored(_first_copies(lines, [_CHARS, *by_words]))
+    found = [_word_from_earlier(_narrow_stretches(lines, originals, by), by) for by in by_words]
     if most_edits > 0:
         stretches = (_narrow_stretches if most_edits == 1 else _whole_lines)(lines, originals)
-        marks = marks.union(_near_earlier(stretches, most_edits).select(*_PLACE, F.lit(True)))
+        found.append(_near_earlier(stretches, most_edits))
+    marks = originals.select(*_PLACE, F.lit(False).alias("is_near"))
+    if found:
+        marks = marks.union(reduce(DataFrame.union, found).distinct().select(*_PLACE, F.lit(True)))
     line_nos, near = F.collect_list("line_no"), F.when(F.col("is_near"), F.col("line_no"))
     verdicts = marks.groupBy("doc_id").agg(
         F.array_except(line_nos, F.collect_list(near)).alias("kept"), F.count(near).alias("n_near")
@@ -63,25 +106,31 @@ def _digest(*parts: Column | str) -> Column:
     return F.unhex(F.sha2(F.concat(*parts), 256))
 
 
-def _first_copies(lines: DataFrame) -> DataFrame:
-    """The earliest place of each different line, with the keys of its `halves`. No text moves.
+def _first_copies(lines: DataFrame, kinds: Sequence[_Units]) -> DataFrame:
+    """The earliest place of each different line, with the keys of its halves. No text moves."""
+    copy = F.struct(*_PLACE, *(_halves(by).alias(by.name) for by in kinds))
+    keyed = lines.select(_digest("line").alias("digest"), copy.alias("copy"))
+    return keyed.groupBy("digest").agg(F.min("copy").alias("first")).select("first.*")
+
+
+def _halves(by: _Units) -> Column:
+    """Two lines within one edit share their first or their last half, measured on the shorter one.
 
-    Two lines within one edit share their first or their last half, measured on the shorter one. So
-    a line has halves for its own `width`, and for that of a partner one character shorter.
+    So a line has halves for its own `width`, and for that of a partner one unit shorter.
     """
 
-    def half(shorter_by: int, is_first: bool) -> Column:
-        width = F.col("chars") - shorter_by
-        part = (F.left if is_first else F.right)("line", F.shiftright(width, 1))
-        return F.struct(
-            width.alias("width"), F.xxhash64(width, F.lit(is_first), part).alias("half")
-        )
+    def halves(units: Column, size: Column) -> Column:
+        def half(shorter_by: int, is_first: bool) -> Column:
+            width = size - shorter_by
+            part = (by.first if is_first else by.last)(units, F.shiftright(width, 1))
+            return F.struct(
+                width.alias("width"), F.xxhash64(width, F.lit(is_first), part).alias("half")
+            )
 
-    halves = F.array(*(half(by, is_first) for by in (0, 1) for is_first in (True, False)))
-    keyed = lines.withColumn("chars", F.length("line")).select(
-        _digest("line").alias("digest"), F.struct(*_PLACE, halves.alias("halves")).alias("copy")
-    )
-    return keyed.groupBy("digest").agg(F.min("copy").alias("first")).select("first.*")
+        keys = F.array(*(half(less, is_first) for less in (0, 1) for is_first in (True, False)))
+        return F.filter(keys, lambda key: key["width"] >= by.least)
+
+    return bind(by.of(F.col("line")), lambda units: bind(by.size(units), partial(halves, units)))
 
 
 def _shared(rows: DataFrame, key: str) -> DataFrame:
@@ -95,32 +144,33 @@ def _whole_lines(lines: DataFrame, originals: DataFrame) -> DataFrame:
     return firsts.select(*_PLACE, F.lit(b"").alias("context"), F.col("line").alias("stretch"))
 
 
-def _narrow_stretches(lines: DataFrame, originals: DataFrame) -> DataFrame:
+def _narrow_stretches(lines: DataFrame, originals: DataFrame, by: _Units = _CHARS) -> DataFrame:
     """Every short `stretch` of a line outside which it equals another line.
 
     `context` is a SHA-256 digest of all that lies outside, so lines with the same context are as
     many edits apart as their stretches.
     """
-    halves = originals.select(*_PLACE, F.inline("halves"))
+    halves = originals.select(*_PLACE, F.inline(by.name))
     suspects = _shared(halves, "half").select(*_PLACE, "width").distinct()
     context = _digest(F.col("width").cast("string")).alias("context")
     whole = join_verdicts(lines, suspects, "inner", _PLACE)
-    stretches = stored(whole.select(*_PLACE, context, "width", F.col("line").alias("stretch")))
+    stretch = by.of(F.col("line")).alias("stretch")
+    stretches = stored(whole.select(*_PLACE, context, "width", stretch))
     widest = stretches.agg(F.max("width")).first()[0] or 0
-    while widest > STRETCH_CHARS:
-        stretches = _shared(stored(_split(stretches)), "context")
+    while widest > STRETCH_UNITS:
+        stretches = _shared(stored(_split(stretches, by)), "context")
         widest = math.ceil(widest / FAN_OUT)
     return stretches
 
 
-def _split(stretches: DataFrame) -> DataFrame:
-    """Cut stretches into parts by their `width`. A character beyond that goes to each in turn."""
-    width = F.col("width")
-    parts = F.least(F.greatest(F.ceil(width / STRETCH_CHARS), F.lit(1)), F.lit(FAN_OUT))
+def _split(stretches: DataFrame, by: _Units) -> DataFrame:
+    """Cut stretches into parts by their `width`. A unit beyond that goes to each in turn."""
+    width, stretch = F.col("width"), F.col("stretch")
+    parts = F.least(F.greatest(F.ceil(width / STRETCH_UNITS), F.lit(1)), F.lit(FAN_OUT))
     numbered = stretches.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
     start, end = (F.floor((F.col("part") + edge) * width / parts).cast("int") for edge in (0, 1))
-    outside = F.concat_ws(":", start, F.left("stretch", start), F.right("stretch", width - end))
-    inside = F.substr("stretch", start + 1, F.length("stretch") - width + end - start)
+    outside = F.concat_ws("\n", start, by.first(stretch, start), by.last(stretch, width - end))
+    inside = by.cut(stretch, start + 1, by.size(stretch) - width + end - start)
     return numbered.select(
         *_PLACE,
         _digest("context", outside.cast("binary")).alias("context"),
@@ -160,7 +210,26 @@ def _near_earlier(stretches: DataFrame, most_edits: int) -> DataFrame:
         & (F.levenshtein("other.stretch", "own.stretch") <= most_edits)
     )
     pairs = variants.join(offers.hint("merge"), "key")
-    return pairs.where(is_near).select("own.place.*").distinct()
+    return pairs.where(is_near).select("own.place.*")
+
+
+def _word_from_earlier(stretches: DataFrame, by: _Units) -> DataFrame:
+    """The places of the lines that agree with an earlier one around a gap of one word or none."""
+    stretch, at = F.col("stretch"), F.col("at")
+    after = by.size(stretch) - at - F.col("gap")
+    gaps = (
+        stretches.withColumn("at", F.explode(F.sequence(F.lit(0), by.size(stretch))))
+        .withColumn("gap", F.explode(F.sequence(by.size(stretch) - F.col("width"), F.lit(1))))
+        .where(after >= 0)
+    )
+    around = F.concat_ws("\n", by.first(stretch, at), by.last(stretch, after))
+    key = _digest("context", around.cast("binary")).alias("key")
+    variants = stored(gaps.select(key, *_PLACE))
+    firsts = variants.groupBy("key").agg(
+        F.min(F.struct(*_PLACE)).alias("first"), F.max(F.struct(*_PLACE)).alias("last")
+    )
+    pairs = lookup(variants, firsts.where("first < last").drop("last"), ["key"], "doc_id")
+    return pairs.where(F.col("first") < F.struct(*_PLACE)).select(*_PLACE)
 
 
 def _rewrite(docs: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ from groundswell.llm.toxicity import score_toxicity
 from groundswell.llm.unigram import score_with_unigrams
 
 SOURCE_WEIGHTS = (5, 2, 1)
+# In a line of fewer words, one word is too much of its meaning to be an edit.
+WORD_EDIT_FROM = 5
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +62,9 @@ def suffix_dedup_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that are within one edit of an earlier line."""
+    """Each document without the lines that are within one character or word of an earlier line."""
     docs = load_texts(spark, data_dir).select("doc_id", "text")
-    return dedup_lines(docs, most_edits=1).drop("document")
+    return dedup_lines(docs, most_edits=1, word_edit_from=WORD_EDIT_FROM).drop("document")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@ from random import Random
 
 import pytest
 
+from corpus_pipeline import drop_repeated_lines
 from groundswell.llm.line_dedup import dedup_lines
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
@@ -47,3 +48,31 @@ def test_one_edit_is_found_at_every_place_in_either_direction(spark, tight_limit
     left = dedup_lines(documents(spark, dict(enumerate(texts))), keep_emptied=False)
     originals = range(0, len(texts) - 3, 2)
     assert by_id(left).keys() == {*originals, len(texts) - 2, len(texts) - 1}
+
+
+def test_a_changed_word_is_found_at_every_place_but_two_are_not(spark, tight_limits):
+    random, texts, near = Random(5), ["see you next spring", "see you next winter"], set()
+    for length in (6, 32, 33, 65, 600):
+        for at in range(0, length + 1, 1 if length < 100 else 75):
+            for put, cut in ((["added"], 0), ([], 1), (["changed"], 1), (["two", "words"], 1)):
+                words = [f"{word}{len(texts)}" for word in prose(random, length).split()]
+                texts += [" ".join(words), " ".join(words[:at] + put + words[at + cut :])]
+                near |= {len(texts) - 1} if len(put) < 2 else set()
+    left = drop_repeated_lines(spark, documents(spark, dict(enumerate(texts))), "")
+    assert by_id(left).keys() == set(range(len(texts))) - near
+
+
+def test_word_and_character_edits_together_equal_a_comparison_of_all_pairs(spark):
+    random, choices = Random(6), ["a", "b", "a:b", "long", "a\t b\r"]
+    lines = [" ".join(random.choices(choices, k=random.randint(1, 9))) for _ in range(200)]
+
+    def is_near(line, other):
+        words, others = line.split(), other.split()
+        by_word = min(len(words), len(others)) >= 5 and plain.edit_distance(words, others) <= 1
+        return by_word or plain.is_within(line, other, 1)
+
+    result = by_id(dedup_lines(documents(spark, dict(enumerate(lines))), word_edit_from=5))
+    for number, line in enumerate(lines):
+        goes = any(is_near(line, other) for other in lines[:number])
+        assert result[number]["n_removed"] == goes
+        assert result[number]["n_near"] == (goes and line not in lines[:number])
