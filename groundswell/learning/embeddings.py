@@ -50,7 +50,7 @@ def embed_topics(
 
 
 def nearest_topics(embeddings: DataFrame, size: int = 5) -> DataFrame:
-    """For each `topic`, the `size` most similar that `close_pairs` finds, as `related`."""
+    """For each `topic`, the `size` most similar others, as `related`."""
     # One more than asked for, as a topic also finds itself.
     queries = embeddings.selectExpr(
         "topic AS query", "embedding AS vector", f"{size + 1} AS wanted"

@@ -1,9 +1,10 @@
-"""The best matches among many vectors, without comparing all pairs.
+"""The exact best matches among many vectors.
 
-The items are halved again and again, at the median of a random projection, until no bucket has more
-than about `BUCKET_ITEMS`. A query follows the same cuts, and is compared with the items of its
-bucket. Several such trees make up for neighbours that a cut has parted (Dasgupta and Freund,
-"Random Projection Trees and Low Dimensional Manifolds", 2008).
+Every tile of queries meets every tile of items, so no task holds more than one of each. There the
+items are halved again and again, until no bucket has more than `BUCKET_ITEMS`. A bucket's centre,
+radius and greatest bonus bound what its items can score, and a query skips only the buckets that
+cannot reach what it has already found (Ram and Gray, "Maximum Inner-Product Search Using Cone
+Trees", 2012). Vectors that form no clusters leave little to skip, and then all pairs are scored.
 """
 
 import math
@@ -14,12 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from groundswell.operators.skew import HotKeys, lookup
+from groundswell.operators.skew import salt_of
 from groundswell.schema import DOUBLE, struct
-from groundswell.storage import materialize
 
 BUCKET_ITEMS = 256
-QUERIES_AT_A_TIME = 4096
+QUERIES_AT_A_TIME = 1024
+TILE_QUERIES = 1 << 13
+TILE_ITEMS = 1 << 16
+# Scores are compared to so many decimals, so that the order of a sum cannot break a tie.
+DECIMALS = 9
+
+# The rows of some queries, the rows of items, and the score of each such pair.
+_Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
+_NO_MATCHES = np.empty(0, int), np.empty(0, int), np.empty(0)
 
 
 def dot(a: str, b: str) -> Column:
@@ -29,54 +37,86 @@ def dot(a: str, b: str) -> Column:
 def close_pairs(queries: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs of `query` and `item` with their `score`: the dot product plus the item's `bonus`.
 
-    Both tables are stored and have a `vector`. Each query gets its `wanted` best of every tree.
+    Both tables are stored and have a `vector`. Each query gets its `wanted` best of every tile of
+    items, which include its `wanted` best of all. Of equals, the lesser item is the better.
     """
-    depth = math.ceil(math.log2(max(items.count() / BUCKET_ITEMS, 1)))
-    roots = F.explode(F.sequence(F.lit(0), F.lit(2 * depth)))
-    queries, items = (side.withColumn("bucket", roots) for side in (queries, items))
-    for _ in range(depth):
-        items = materialize(_projected(items, "item"))
-        median = F.percentile_approx("position", 0.5).alias("median")
-        cuts = materialize(items.groupBy("bucket").agg(median))
-        queries = _halved(_projected(queries, "query"), cuts, "query")
-        items = _halved(items, cuts, "item")
-    queries = materialize(queries)
-    hot = HotKeys(queries, ["bucket"])
+    rows = max(math.ceil(queries.count() / TILE_QUERIES), 1)
+    columns = max(math.ceil(items.count() / TILE_ITEMS), 1)
+
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    tiled = (
+        queries.withColumn("row", salt_of("query", rows)).withColumn("column", each_of(columns)),
+        items.withColumn("row", each_of(rows)).withColumn("column", salt_of("item", columns)),
+    )
+    # A fixed number of tasks, since tiles are small to read but large to compute.
     asking, offered = (
-        side.groupBy(*hot.join_keys) for side in (hot.spread(queries, "query"), hot.copy(items))
+        side.repartition(rows * columns, "row", "column").groupBy("row", "column") for side in tiled
     )
     layout = StructType([queries.schema["query"], items.schema["item"], *struct(score=DOUBLE)])
-    pairs = asking.cogroup(offered).applyInArrow(_best_in_bucket, layout.toNullable())
-    return pairs.groupBy("query", "item").agg(F.max("score").alias("score"))
-
-
-def _projected(rows: DataFrame, name: str) -> DataFrame:
-    """Each bucket has a direction of its own. A nudge by the row's name parts equal vectors."""
-    direction = "transform(vector, (x, axis) -> xxhash64(bucket, axis) / pow(2, 63))"
-    nudge = F.xxhash64("bucket", name) / 2.0**93
-    return rows.withColumn("position", dot("vector", direction) + nudge)
+    return asking.cogroup(offered).applyInArrow(_best_in_tile, layout.toNullable())
 
 
-def _halved(rows: DataFrame, cuts: DataFrame, name: str) -> DataFrame:
-    half = F.xxhash64("bucket", F.col("position") > F.col("median"))
-    judged = lookup(rows, cuts, ["bucket"], name)
-    return judged.withColumn("bucket", half).drop("position", "median")
-
-
-def _best_in_bucket(queries: pa.Table, items: pa.Table) -> pa.Table:
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    items = items.sort_by("item")
-    for start in range(0, len(queries) if len(items) else 0, QUERIES_AT_A_TIME):
-        some = queries.slice(start, QUERIES_AT_A_TIME)
-        scores = (_matrix(some) @ _matrix(items).T + items["bonus"].to_numpy()).round(9)
-        ranked = np.argsort(-scores, axis=1, kind="stable")
-        rows, places = np.nonzero(np.arange(len(items)) < some["wanted"].to_numpy()[:, None])
-        found.append((start + rows, ranked[rows, places], scores[rows, ranked[rows, places]]))
+def _best_in_tile(queries: pa.Table, items: pa.Table) -> pa.Table:
+    found, items = [_NO_MATCHES], items.sort_by("item")
+    if len(queries) and len(items):
+        index = _Buckets(_matrix(items), items["bonus"].to_numpy())
+        for start in range(0, len(queries), QUERIES_AT_A_TIME):
+            some = queries.slice(start, QUERIES_AT_A_TIME)
+            rows, columns, scores = index.best(_matrix(some), some["wanted"].to_numpy())
+            found.append((start + rows, columns, scores))
     rows, columns, scores = map(np.concatenate, zip(*found))
     return pa.table(
         {"query": queries["query"].take(rows), "item": items["item"].take(columns), "score": scores}
     )
 
 
+class _Buckets:
+    """Items in buckets of similar ones, those with the greatest bonus first."""
+
+    def __init__(self, vectors: np.ndarray, bonuses: np.ndarray):
+        self._vectors, self._bonuses, self._buckets = vectors, bonuses, []
+        parts = _halved(np.column_stack([vectors, bonuses]), np.arange(len(vectors)))
+        for own in sorted(parts, key=lambda own: -bonuses[own].max()):
+            centre = vectors[own].mean(axis=0)
+            self._buckets.append((own, centre, np.linalg.norm(vectors[own] - centre, axis=1).max()))
+
+    def best(self, asked: np.ndarray, wanted: np.ndarray) -> _Matches:
+        lengths, floors = np.linalg.norm(asked, axis=1), np.full(len(asked), -np.inf)
+        found, unranked = [_NO_MATCHES], 0
+        for own, centre, radius in self._buckets:
+            bonuses = self._bonuses[own]
+            active = np.flatnonzero(asked @ centre + lengths * radius + bonuses.max() >= floors)
+            scores = asked[active] @ self._vectors[own].T + bonuses
+            rows, columns = np.divmod(np.flatnonzero(scores >= floors[active, None]), len(own))
+            found.append((active[rows], own[columns], scores[rows, columns].round(DECIMALS)))
+            unranked += len(rows)
+            if unranked > wanted.sum():
+                found, unranked = [_leading(found, wanted)], 0
+                rows, _, scores = found[0]
+                counts = np.bincount(rows, minlength=len(asked))
+                is_full = (counts == wanted) & (counts > 0)
+                floors[is_full] = scores[counts.cumsum()[is_full] - 1] - 10.0**-DECIMALS
+        return _leading(found, wanted)
+
+
+def _halved(points: np.ndarray, own: np.ndarray) -> list[np.ndarray]:
+    """Cut the points `own` into buckets, each time at the median of their widest axis."""
+    if len(own) <= BUCKET_ITEMS:
+        return [own]
+    ordered = own[np.argsort(points[own, points[own].var(axis=0).argmax()])]
+    return [bucket for half in np.array_split(ordered, 2) for bucket in _halved(points, half)]
+
+
+def _leading(found: list[_Matches], wanted: np.ndarray) -> _Matches:
+    """The `wanted` best matches of each query, by query and then from the best."""
+    rows, columns, scores = map(np.concatenate, zip(*found))
+    order = np.lexsort((columns, -scores, rows))
+    ranked = rows[order]
+    kept = order[np.arange(len(order)) - np.searchsorted(ranked, ranked) < wanted[ranked]]
+    return rows[kept], columns[kept], scores[kept]
+
+
 def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)

@@ -2,8 +2,7 @@
 
 Implicit ALS (Hu, Koren and Volinsky, 2008) learns a direction for every member and group from all
 memberships. A group's affinity for a member is the cosine of the two, weighted, plus the logarithm
-of its members. Not all pairs are scored: a member's candidates are the groups that lie near, and
-enough of the most popular ones that each member can be served.
+of its members. The search for the best groups is exact (see `neighbours`).
 """
 
 from pyspark.ml.recommendation import ALS
@@ -34,9 +33,7 @@ def recommend(answers: DataFrame, size: int = 5) -> DataFrame:
     )
     affinities = (
         near.toDF("member_id", "group_id", "affinity")
-        .union(_most_popular(members, groups, size))
-        .groupBy("member_id", "group_id")
-        .agg(F.round(F.max("affinity"), 6).alias("affinity"))
+        .withColumn("affinity", F.round("affinity", 6))
         .join(joined, ["member_id", "group_id"], "left_anti")
     )
     return top(affinities, size, ["member_id"], [F.desc("affinity"), "group_id"])
@@ -66,17 +63,3 @@ def _with_vectors(joined: DataFrame) -> tuple[DataFrame, DataFrame]:
         return materialize(rows.join(sized.select("place", vector.alias("vector")), "place"))
 
     return scaled(members, model.userFactors, COSINE_WEIGHT), scaled(groups, model.itemFactors, 1.0)
-
-
-def _most_popular(members: DataFrame, groups: DataFrame, size: int) -> DataFrame:
-    """For each member, enough of the most popular groups that `size` of them must be new.
-
-    The ranking is read in pages that grow with its depth, so that even a member of nearly all
-    groups needs neither many pages nor long ones.
-    """
-    paged = groups.selectExpr(
-        "group_id", "vector AS own", "ln(count) AS bonus", "ceil(sqrt(place)) AS page"
-    )
-    pages = F.sequence(F.lit(1), F.ceil(F.sqrt(F.col("count") + size)))
-    offered = lookup(members.withColumn("page", F.explode(pages)), paged, ["page"], "member_id")
-    return offered.select("member_id", "group_id", dot("vector", "own") + F.col("bonus"))

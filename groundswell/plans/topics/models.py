@@ -44,7 +44,7 @@ def topic_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a vector for every topic, and name five related topics beside it.
 
     One row per topic that a group lists. Vectors have length 1, so a dot product is a cosine. Any
-    topic can be related to any other; the search is approximate, and may pass over a nearer one.
+    topic can be related to any other, and the search passes over no nearer one.
     """
     answers = load_answers(spark, data_dir)
     embeddings = materialize(embed_topics(answers))
