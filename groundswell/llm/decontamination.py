@@ -91,7 +91,7 @@ def _normalised_items(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
 
 
 def _search(texts: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame:
-    """How many passages of each `text_id` are `matched` in each `doc_id`, and the fewest `edits`."""
+    """How many passages of a `text_id` are `matched` in each `doc_id`, and the fewest `edits`."""
     block = items.select("text_id", "text").distinct().toArrow()
     shared = texts.sparkSession.sparkContext.broadcast(block)
 
