@@ -1,13 +1,35 @@
 """Printing tables of any length."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.operators.combining import stretches
+
+PAGE_BYTES = 8 << 20
+
+_CODEC = "zstd"
+_LEVEL = 9
+
 
 def print_rows(rows: DataFrame) -> None:
-    """Print every row whole, as a line of JSON. Only one partition is fetched at a time."""
-    lines = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-    for (line,) in lines.toLocalIterator():
-        # One write for each line, so that those of several streams do not run into each other.
-        print(f"{line}\n", end="")
+    """Print every row whole, as a line of JSON.
+
+    The lines reach the driver in compressed pages. Only one partition is fetched at a time, and
+    only one page of it is unpacked.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in stretches(batches, PAGE_BYTES):
+            text = "".join(f"{line}\n" for line in stretch[0].to_pylist()).encode()
+            page = pa.Codec(_CODEC, _LEVEL).compress(text, asbytes=True)
+            yield pa.record_batch({"size": [len(text)], "page": [page]})
+
+    lines = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line"))
+    for size, page in lines.mapInArrow(pack, "size long, page binary").toLocalIterator():
+        for line in pa.decompress(page, size, _CODEC, asbytes=True).splitlines(keepends=True):
+            # One write for each line, so that those of several streams do not run into each other.
+            print(line.decode(), end="")
     print(end="", flush=True)
