@@ -1,13 +1,16 @@
 """The exact best matches among many vectors.
 
-Every tile of queries meets every tile of items, so no task holds more than one of each. There the
-items are halved again and again, until no bucket has more than `BUCKET_ITEMS`. A bucket's centre,
-radius and greatest bonus bound what its items can score, and a query skips only the buckets that
-cannot reach what it has already found (Ram and Gray, "Maximum Inner-Product Search Using Cone
-Trees", 2012). Vectors that form no clusters leave little to skip, and then all pairs are scored.
+The tile of items with the greatest bonus is broadcast, and searched where the queries lie. Only the
+queries that a further item could still serve better are shuffled: each tile of them meets each
+further tile of items, so no task holds more than one of either. Within a tile, the items are halved
+again and again, until no bucket has more than `BUCKET_ITEMS`. A bucket's centre, radius and
+greatest bonus bound what its items can score, and a query skips only the buckets that cannot reach
+what it has already found (Ram and Gray, "Maximum Inner-Product Search Using Cone Trees", 2012).
+Equal bonuses and vectors that form no clusters leave little to skip, and then all pairs are scored.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +20,11 @@ from pyspark.sql.types import StructType
 
 from groundswell.operators.skew import salt_of
 from groundswell.schema import DOUBLE, struct
+from groundswell.storage import materialize_as_table
 
 BUCKET_ITEMS = 256
 QUERIES_AT_A_TIME = 1024
-TILE_QUERIES = 1 << 13
+TILE_QUERIES = 1 << 16
 TILE_ITEMS = 1 << 16
 # Scores are compared to so many decimals, so that the order of a sum cannot break a tie.
 DECIMALS = 9
@@ -37,9 +41,40 @@ def dot(a: str, b: str) -> Column:
 def close_pairs(queries: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs of `query` and `item` with their `score`: the dot product plus the item's `bonus`.
 
-    Both tables are stored and have a `vector`. Each query gets its `wanted` best of every tile of
-    items, which include its `wanted` best of all. Of equals, the lesser item is the better.
+    Both tables are stored and have a `vector`. A query's pairs include its `wanted` best of all. Of
+    equals, the lesser item is the better.
     """
+    fields = [queries.schema["query"], items.schema["item"], *struct(score=DOUBLE)]
+    layout = StructType(fields).toNullable()
+    leading = items.orderBy(F.desc("bonus"), "item").limit(TILE_ITEMS).toArrow()
+    shared = queries.sparkSession.sparkContext.broadcast(leading)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _best_for(batches, shared.value)
+
+    pairs = queries.withColumn("floor", F.lit(-math.inf)).mapInArrow(search, layout)
+    if len(leading) < TILE_ITEMS:
+        return pairs
+    bonus, item = (leading[name][-1].as_py() for name in ("bonus", "item"))
+    is_later_tie = (F.col("bonus") == bonus) & (F.col("item") > item)
+    further = items.where((F.col("bonus") < bonus) | is_later_tie)
+    pairs = materialize_as_table(pairs)
+    unsettled = materialize_as_table(_unsettled(queries, pairs, further))
+    return pairs.union(_tiled_pairs(unsettled, further, layout))
+
+
+def _unsettled(queries: DataFrame, pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """The queries whose `floor`, the last wanted score of their `pairs`, an item may yet reach."""
+    length = F.sqrt(dot("vector", "vector"))
+    longest, bonus = items.agg(F.max(length), F.max("bonus")).first()
+    found = pairs.groupBy("query").agg(F.count("*").alias("found"), F.min("score").alias("least"))
+    floor = F.when(F.col("found") == F.col("wanted"), F.col("least") - 10.0**-DECIMALS)
+    floored = queries.join(found, "query", "left").withColumn("floor", floor.otherwise(-math.inf))
+    return floored.where(length * longest + bonus >= F.col("floor")).drop("found", "least")
+
+
+def _tiled_pairs(queries: DataFrame, items: DataFrame, layout: StructType) -> DataFrame:
+    """Each query's `wanted` best of every tile of items, as far as they reach its `floor`."""
     rows = max(math.ceil(queries.count() / TILE_QUERIES), 1)
     columns = max(math.ceil(items.count() / TILE_ITEMS), 1)
 
@@ -54,22 +89,28 @@ def close_pairs(queries: DataFrame, items: DataFrame) -> DataFrame:
     asking, offered = (
         side.repartition(rows * columns, "row", "column").groupBy("row", "column") for side in tiled
     )
-    layout = StructType([queries.schema["query"], items.schema["item"], *struct(score=DOUBLE)])
-    return asking.cogroup(offered).applyInArrow(_best_in_tile, layout.toNullable())
+    return asking.cogroup(offered).applyInArrow(_best_in_tile, layout)
 
 
 def _best_in_tile(queries: pa.Table, items: pa.Table) -> pa.Table:
-    found, items = [_NO_MATCHES], items.sort_by("item")
-    if len(queries) and len(items):
-        index = _Buckets(_matrix(items), items["bonus"].to_numpy())
-        for start in range(0, len(queries), QUERIES_AT_A_TIME):
-            some = queries.slice(start, QUERIES_AT_A_TIME)
-            rows, columns, scores = index.best(_matrix(some), some["wanted"].to_numpy())
-            found.append((start + rows, columns, scores))
-    rows, columns, scores = map(np.concatenate, zip(*found))
-    return pa.table(
-        {"query": queries["query"].take(rows), "item": items["item"].take(columns), "score": scores}
+    layout = pa.schema(
+        {"query": queries["query"].type, "item": items["item"].type, "score": pa.float64()}
     )
+    return pa.Table.from_batches(_best_for(queries.to_batches(), items), layout)
+
+
+def _best_for(queries: Iterable[pa.RecordBatch], items: pa.Table) -> Iterator[pa.RecordBatch]:
+    items, index = items.sort_by("item"), None
+    names = items["item"].combine_chunks()
+    for batch in queries:
+        for start in range(0, len(batch) if len(items) else 0, QUERIES_AT_A_TIME):
+            index = index or _Buckets(_matrix(items), items["bonus"].to_numpy())
+            some = batch.slice(start, QUERIES_AT_A_TIME)
+            wanted, floors = (some[name].to_numpy() for name in ("wanted", "floor"))
+            rows, columns, scores = index.best(_matrix(pa.table(some)), wanted, floors)
+            yield pa.record_batch(
+                {"query": some["query"].take(rows), "item": names.take(columns), "score": scores}
+            )
 
 
 class _Buckets:
@@ -77,17 +118,19 @@ class _Buckets:
 
     def __init__(self, vectors: np.ndarray, bonuses: np.ndarray):
         self._vectors, self._bonuses, self._buckets = vectors, bonuses, []
+        self._longest = np.linalg.norm(vectors, axis=1).max()
         parts = _halved(np.column_stack([vectors, bonuses]), np.arange(len(vectors)))
         for own in sorted(parts, key=lambda own: -bonuses[own].max()):
             centre = vectors[own].mean(axis=0)
             self._buckets.append((own, centre, np.linalg.norm(vectors[own] - centre, axis=1).max()))
 
-    def best(self, asked: np.ndarray, wanted: np.ndarray) -> _Matches:
-        lengths, floors = np.linalg.norm(asked, axis=1), np.full(len(asked), -np.inf)
+    def best(self, asked: np.ndarray, wanted: np.ndarray, floors: np.ndarray) -> _Matches:
+        lengths, floors = np.linalg.norm(asked, axis=1), floors.copy()
         found, unranked = [_NO_MATCHES], 0
         for own, centre, radius in self._buckets:
             bonuses = self._bonuses[own]
-            active = np.flatnonzero(asked @ centre + lengths * radius + bonuses.max() >= floors)
+            reach = np.minimum(asked @ centre + lengths * radius, lengths * self._longest)
+            active = np.flatnonzero(reach + bonuses.max() >= floors)
             scores = asked[active] @ self._vectors[own].T + bonuses
             rows, columns = np.divmod(np.flatnonzero(scores >= floors[active, None]), len(own))
             found.append((active[rows], own[columns], scores[rows, columns].round(DECIMALS)))

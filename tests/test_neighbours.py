@@ -33,3 +33,21 @@ def test_ties_go_to_the_lesser_item_across_tiles_and_buckets(spark, monkeypatch)
     monkeypatch.setattr(neighbours, "TILE_ITEMS", 1000)
     vectors = np.random.default_rng(2).integers(-1, 2, (3100, 3)).astype(float)
     assert_exact(spark, vectors[:100], vectors[100:], np.zeros(3000))
+
+
+def test_only_queries_that_the_leading_tile_leaves_open_are_shuffled(spark, monkeypatch):
+    """The leading items all point one way, so the ten queries that point the other stay open."""
+    monkeypatch.setattr(neighbours, "TILE_ITEMS", 100)
+    tiled, shuffled = neighbours._tiled_pairs, []
+
+    def counted(queries, *more):
+        shuffled.append(queries.count())
+        return tiled(queries, *more)
+
+    monkeypatch.setattr(neighbours, "_tiled_pairs", counted)
+    angles = np.append(np.linspace(-0.1, 0.1, 100), np.linspace(0, 6, 400))
+    offered = np.column_stack([np.cos(angles), np.sin(angles)])
+    asked = 5 * np.vstack([offered[:90], -offered[90:100]])
+    assert_exact(spark, asked, offered, np.repeat([2.0, 0.0], [100, 400]))
+    assert_exact(spark, asked, offered[:100], np.zeros(100))
+    assert shuffled == [10, 0]
