@@ -83,7 +83,7 @@ def keep_headcounts(answers: DataFrame, output: str, job: StreamJob) -> KeyedTab
     ordered = versions.withColumns(
         {name: F.coalesce(name, F.lit(-(2**63))) for name in ("arrived_us", "message_id")}
     )
-    job.for_each_trigger("headcounts", changes_of_newest(ordered, _SEAT, job), update)
+    job.for_each_trigger("headcounts", changes_of_newest(ordered, _SEAT), update, "update")
     return headcounts
 
 

@@ -1,73 +1,44 @@
 """Turning a stream of versions into the changes of each key's newest version.
 
-The newest versions lie in Spark's state store, by key, so a trigger costs only as much as the keys
-that it touches. As in `state`, each task reduces its rows before the shuffle, and keys are hashed
-into buckets with one call into Python for each.
+The versions lie in the state of a streaming aggregate, by key, so a trigger costs only as much as
+the keys that it touches, and no state passes through Python. Each task reduces its rows before the
+shuffle. So a key's state grows with the triggers and tasks that it occurs in, not with its rows.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import (
-    StatefulProcessor,
-    StatefulProcessorHandle,
-    TimerValues,
-)
 
 from groundswell.operators.combining import partial_totals
-from groundswell.schema import LONG, TEXT, struct
-from groundswell.streaming.job import StreamJob
-from groundswell.streaming.state import BucketStates
 
 
-def changes_of_newest(versions: DataFrame, keys: Sequence[str], job: StreamJob) -> DataFrame:
+def changes_of_newest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each version that becomes its key's newest with `sign` 1, and the one it replaces with -1.
 
     All columns but the `keys` are integers without nulls, and the greater row is the newer version.
     So a repeated or overtaken version changes nothing, and a sum of `sign` times any value of the
-    versions is, after every trigger, that value's sum over the newest ones.
+    versions is, after every trigger, that value's sum over the newest ones. Write the stream in
+    update mode.
     """
     fields = [name for name in versions.columns if name not in keys]
     # Complements sort the other way round, so that the first row of a key is its newest.
     flipped = [F.bitwise_not(F.col(name).cast("long")).alias(name) for name in fields]
-    keyed = versions.select(F.to_json(F.struct(*keys)).alias("key"), *flipped)
-    emits = struct(key=TEXT, **dict.fromkeys(fields, LONG), sign=LONG)
-    changes = (
-        partial_totals(keyed, ["key"], fields, {})
-        .withColumn("bucket_no", F.pmod(F.xxhash64("key"), F.lit(job.pinned_state_buckets())))
-        .groupBy("bucket_no")
-        .transformWithStateInPandas(_Firsts(fields), emits, "append", "none")
+    # A trigger has one time for all its rows, and keeps it if it is repeated after a crash.
+    trigger = F.unix_micros(F.current_timestamp())
+    offer = F.struct(trigger.alias("trigger"), F.struct(*flipped).alias("version"))
+
+    def newest(is_now: bool) -> Column:
+        offers = F.filter("offers", lambda each: (each["trigger"] == trigger) == is_now)
+        return F.array_max(offers["version"])
+
+    old, new = F.col("old"), F.col("new")
+    signed = F.array(new.withField("sign", F.lit(1)), old.withField("sign", F.lit(-1)))
+    return (
+        partial_totals(versions.select(*keys, *flipped), keys, fields, {})
+        .withColumn("offer", offer)
+        .groupBy(*keys)
+        .agg(F.collect_list("offer").alias("offers"))
+        .select(*keys, newest(False).alias("old"), newest(True).alias("new"))
+        .select(*keys, F.inline(F.when(old.isNull() | (new > old), F.array_compact(signed))))
     )
-    key = F.from_json("key", versions.select(*keys).schema)
-    return changes.withColumn("key", key).select("key.*", *flipped, "sign")
-
-
-class _Firsts(StatefulProcessor):
-    """Keeps the least row of each key of a bucket."""
-
-    def __init__(self, fields: list[str]):
-        self._fields = fields
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._states = BucketStates(handle, struct(**dict.fromkeys(self._fields, LONG)))
-
-    def handleInputRows(
-        self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
-    ) -> Iterator[pd.DataFrame]:
-        for frame in rows:
-            with self._states:
-                changes = list(self._changes(frame))
-            if changes:
-                yield pd.DataFrame(changes, columns=["key", *self._fields, "sign"])
-
-    def _changes(self, frame: pd.DataFrame) -> Iterator[tuple]:
-        offers = zip(*(frame[name].tolist() for name in self._fields))
-        for key, offered in zip(frame["key"].tolist(), offers):
-            held = self._states.get(key)
-            if held is None or offered < held:
-                self._states.put(key, offered)
-                yield key, *offered, 1
-                if held is not None:
-                    yield key, *held, -1

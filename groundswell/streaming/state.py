@@ -106,7 +106,9 @@ def fold_batches(
 
 
 def read_states(spark: SparkSession, query_checkpoint: str) -> DataFrame:
-    """Each `key` with its state, as of the last trigger of a query whose only state is a fold's."""
+    """Each `key` with its state, as of the last trigger of a query with one fold or aggregate."""
+    if spark.read.format("state-metadata").load(query_checkpoint).first()[1] == "stateStoreSave":
+        return spark.read.format("statestore").load(query_checkpoint).select("key", "value.*")
 
     def variable(name: str) -> DataFrame:
         return spark.read.format("statestore").option("stateVarName", name).load(query_checkpoint)
