@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 STRETCH_BYTES = 64 << 20
+# Reducing a stretch takes several times its size, in every worker of an executor.
+COMBINE_BYTES = 8 << 20
 GROUPS_PER_TASK = 16
 
 
@@ -37,7 +39,7 @@ def partial_totals(
     """
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stretch in stretches(batches):
+        for stretch in stretches(batches, COMBINE_BYTES):
             yield from reduce_by_key(stretch, keys, order, totals).to_batches()
 
     return rows.mapInArrow(combine, rows.schema.toNullable())

@@ -15,9 +15,9 @@ which spares busy keys two trips to the store in every trigger.
 import json
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from enum import Enum, auto
-from itertools import groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -247,17 +247,17 @@ class _Bucket(StatefulProcessor):
         columns["batch_no"] = np.maximum(columns["batch_no"], first_unemitted)
         return pa.record_batch(columns, schema=self._layout)
 
-    def _advance(self, parts: list[pa.RecordBatch], first_incomplete: float) -> list[tuple]:
-        """Fold the complete batches, store the others, and return what is to be emitted."""
+    def _advance(self, parts: list[pa.RecordBatch], first_incomplete: float) -> Iterator[tuple]:
+        """Fold the complete batches, store the others, and give what is to be emitted."""
         complete, still_open = self._add_up(parts, first_incomplete)
         due = (still_open[:1] + 1).tolist()
         with self._states:
-            emitted = self._fold_in(complete)
+            yield from ((key, *row, None) for key, row in self._fold_in(complete) if row)
             if isinstance(self._fold, ExpiringFold):
-                emitted += self._expire({key for key, _ in emitted}, first_incomplete)
+                ended = self._expire(set(complete["key"].unique().to_pylist()), first_incomplete)
+                yield from ((key, *row, None) for key, row in ended if row)
                 due += (batch_no for (batch_no,) in self._expiring.keys())
         self._wake_up_at(min(due, default=None))
-        return [(key, *row, None) for key, row in emitted if row]
 
     def _add_up(
         self, parts: list[pa.RecordBatch], first_incomplete: float
@@ -276,18 +276,22 @@ class _Bucket(StatefulProcessor):
             self._open.clear()
         return totals.filter(~is_open), np.unique(batch_nos[is_open])
 
-    def _fold_in(self, totals: pa.Table) -> list[tuple]:
-        """Take each key through its batches, and give the key and row of every step."""
-        in_order = totals.sort_by([(name, "ascending") for name in _SLOT])
-        rows = zip(*(column.to_numpy().tolist() for column in in_order))
-        emitted = []
+    def _fold_in(self, totals: pa.Table) -> Iterator[tuple]:
+        """Take each key through its batches, and give the key and row of every step.
+
+        Only one page of the totals at a time becomes Python objects.
+        """
+        pages = totals.sort_by([(name, "ascending") for name in _SLOT]).to_batches(PAGE_ROWS)
+        rows = chain.from_iterable(
+            zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in page.columns))
+            for page in pages
+        )
         for key, own in groupby(rows, itemgetter(0)):
             state = self._states.get(key)
             for _, batch_no, *batch in own:
                 state, row = self._fold.step(state, batch_no, Batch(*batch))
-                emitted.append((key, row))
+                yield key, row
             self._states.put(key, state)
-        return emitted
 
     def _expire(self, touched: set[str], now: float) -> list[tuple]:
         """Drop the states that have expired, and file the other `touched` keys by their expiry."""
@@ -316,6 +320,6 @@ class _Bucket(StatefulProcessor):
             if batch_no is not None:
                 self._handle.registerTimer(max(batch_no * self._fold.rule.batch_ms, 1))
 
-    def _frames(self, rows: list[tuple]) -> Iterator[pd.DataFrame]:
-        for start in range(0, len(rows), PAGE_ROWS):
-            yield pd.DataFrame(rows[start : start + PAGE_ROWS], columns=self._columns)
+    def _frames(self, rows: Iterable[tuple]) -> Iterator[pd.DataFrame]:
+        for page in batched(rows, PAGE_ROWS):
+            yield pd.DataFrame(list(page), columns=self._columns)
