@@ -1,6 +1,6 @@
 """An archive by day and hour that takes small appends, and is compacted into few ordered files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -11,11 +11,18 @@ from groundswell.operators.skew import lookup
 from groundswell.schema import INT, LONG, RSVPS, struct
 from groundswell.sinks.tables import write_once
 from groundswell.sources.slices import in_slices
-from groundswell.storage import OwnFolders, SharedPath, materialize
+from groundswell.storage import (
+    OwnFolders,
+    SharedPath,
+    materialize,
+    materialize_as_table,
+    scratch_tables,
+)
 
 FILE_ROWS = 1_000_000
 
 _FOLDER = ["day", "hour"]
+_FILE = [*_FOLDER, "file_no"]
 _ORDER = ["event.event_id", "arrived_at", "message_id"]
 _STORED = StructType([*RSVPS, *struct(part=LONG, day=DateType(), hour=INT, file_no=INT)])
 
@@ -54,11 +61,9 @@ class CompactedArchive:
             return
         gained = self._appended_since().select("folder").distinct()
         old = lookup(self.read(), gained, ["folder"], "message_id", "left_semi").drop("file_no")
-        new = old.dropDuplicates(["message_id"]).join(_file_numbers(old), "message_id")
-        files = [*_FOLDER, "file_no"]
-        with (self._compacted / f"part={part_no}").drafted() as draft:
-            ordered = new.drop("folder").repartition(*files).sortWithinPartitions(*files, *_ORDER)
-            ordered.write.partitionBy(*files).parquet(draft.address)
+        with scratch_tables(), (self._compacted / f"part={part_no}").drafted() as draft:
+            new = _once_in_order(_file_numbers(old).drop("folder"))
+            new.write.partitionBy(*_FILE).parquet(draft.address)
             _assert_same_messages(old, self._rows(draft))
         for number in self._appended.numbers("part"):
             self._own.release(self._appended / f"part={number}")
@@ -86,15 +91,43 @@ class CompactedArchive:
 
 
 def _file_numbers(rows: DataFrame) -> DataFrame:
-    """Each message's file. Only keys are ranked, in ranges, so one hour may hold any share."""
-    keys = rows.select("folder", *_ORDER).distinct()
-    in_order = keys.repartitionByRange(*keys.columns).sortWithinPartitions(*keys.columns)
-    placed = materialize(in_order.withColumn("position", F.monotonically_increasing_id()))
-    ranked = with_row_number(placed, ["folder"], "position", "rank")
-    return ranked.select(
-        "message_id", F.ceil(F.col("rank") / FILE_ROWS).cast("int").alias("file_no")
+    """Add each row's `file_no`, by a binary search among the keys at which later files start.
+
+    Only keys are ranked, in ranges, so one hour may hold any share. The rows stay where they are.
+    """
+    keys = rows.select("folder", *_ORDER)
+    in_order = keys.repartitionByRange(*keys.columns).distinct().sortWithinPartitions(*keys.columns)
+    placed = materialize_as_table(in_order.withColumn("position", F.monotonically_increasing_id()))
+    ranked = with_row_number(placed.select("folder", "position"), ["folder"], "position", "rank")
+    firsts = ranked.where(f"rank > 1 AND (rank - 1) % {FILE_ROWS} = 0").select("position")
+    starts = (
+        placed.join(F.broadcast(firsts), "position")
+        .groupBy("folder")
+        .agg(F.sort_array(F.collect_list(F.struct(*keys.columns[1:]))).alias("starts"))
+        .withColumn("bits", F.sequence(F.length(F.bin(F.size("starts"))) - 1, F.lit(0)))
     )
 
+    def step(passed: Column, bit: Column) -> Column:
+        more = passed + F.pow(2, bit).cast("int")
+        return F.when(F.get("starts", more - 1) <= F.struct(*_ORDER), more).otherwise(passed)
+
+    file_no = 1 + F.zeroifnull(F.aggregate("bits", F.lit(0), step))
+    beside = rows.join(F.broadcast(starts), "folder", "left")
+    return beside.select(*rows.columns, file_no.alias("file_no"))
+
+
+def _once_in_order(rows: DataFrame) -> DataFrame:
+    """Each file's rows in one task, in order and without copies, by a single shuffle.
+
+    They are sorted before it too: an event's rows share most of their text, which then compresses.
+    """
+    order = [*_FILE, "_event_id", *_ORDER[1:]]
+    keyed = rows.withColumn("_event_id", F.col(_ORDER[0]))
+    placed = keyed.sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
+    copy_no = F.row_number().over(Window.partitionBy(*order).orderBy("_at"))
+    firsts = placed.repartition(*_FILE).withColumn("_copy_no", copy_no).where("_copy_no = 1")
+    return firsts.sortWithinPartitions(*order).select(*rows.columns)
+
 
 def _assert_same_messages(old: DataFrame, new: DataFrame) -> None:
     """Every different old row must be among the new ones exactly once, and no other."""
@@ -103,6 +136,7 @@ def _assert_same_messages(old: DataFrame, new: DataFrame) -> None:
         new.select("message_id", digest, F.lit(True))
     )
     is_intact = (F.count_if("is_new") == 1) & (F.count("*") > 1)
-    faults = sides.groupBy("message_id", "digest").agg(is_intact.alias("is_intact"))
+    is_intact &= F.min("digest") == F.max("digest")
+    faults = sides.groupBy("message_id").agg(is_intact.alias("is_intact"))
     if fault := faults.where("NOT is_intact").first():
         raise ValueError(f"compaction would lose or change message {fault.message_id}")

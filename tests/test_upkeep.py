@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from groundswell.plans.archive.upkeep import archive_compaction
 from groundswell.plans.archive.views import yes_short_records
@@ -133,3 +134,23 @@ def test_yes_answers_that_make_no_short_record_are_quarantined(spark, tmp_path):
     quarantine = VersionedTable(spark, f"{tmp_path}/output/quarantine")
     set_aside = quarantine.read().select("message_id", "reason")
     assert sorted(set_aside.collect()) == [(2, "missing_event_id"), (3, "missing_mtime")]
+
+
+def test_compaction_shuffles_whole_records_once_and_stores_them_in_order(
+    spark, awkward_dir, tmp_path, monkeypatch, capsys
+):
+    monkeypatch.setattr(compacted_archive, "FILE_ROWS", 70)
+    archive, write = CompactedArchive(spark, str(tmp_path)), DataFrameWriter.parquet
+    archive.catch_up(load_table(spark, awkward_dir, "rsvps"))
+
+    def explained(writer, address):
+        writer._df.explain("formatted")
+        write(writer, address)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    archive.compact()
+    steps = capsys.readouterr().out.split("\n\n")
+    assert sum(") Exchange" in step and "venue" in step for step in steps) == 1
+    files = [pq.ParquetFile(path).read().to_pylist() for path in tmp_path.rglob("*.parquet")]
+    assert max(map(len, files)) == 70
+    assert all(keys == sorted(keys) for keys in (list(map(file_order, rows)) for rows in files))
