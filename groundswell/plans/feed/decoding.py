@@ -53,15 +53,20 @@ def recover_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select("line_id", "object_no", "rsvp_id", "event_id", "response", "mtime")
 
 
-def export_json_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_json_feed(
+    spark: SparkSession, data_dir: str, output: str | None = None, compression: str = "gzip"
+) -> DataFrame:
     """Write the archive as JSON lines in the feed's format, and decode the files as a stream.
 
     The files can stand in for the feed, to load a new deployment. The result is what was read back,
     so it shows that nothing is lost on the way. `output` must not hold an earlier export.
+
+    Plain lines take many times the archive's room, so the text files are compressed unless
+    `compression` is 'none'. The commands that read lines take either kind.
     """
     output = output_folder(spark, output, "feed-export")
     archive = archive_records(load_for_decoding(spark, data_dir, "rsvps"))
-    to_json_lines(archive).write.text(f"{output}/lines")
+    to_json_lines(archive).write.text(f"{output}/lines", compression=compression)
     records = decode_json(stream_text(spark, f"{output}/lines")).where(~has("reason"))
     answers = with_lists_as_text(to_answers(records.select("record")))
     with StreamJob(spark, f"{output}/checkpoint", trigger_seconds=0) as job:

@@ -1,5 +1,6 @@
 """The jobs on the raw feed, against a plain implementation of its formats."""
 
+import gzip
 from collections import defaultdict
 from datetime import timedelta
 from hashlib import sha256
@@ -88,6 +89,17 @@ def test_export_loses_nothing(result, data_dir):
     assert_same_rows(result, list(map(plain.flat, records)))
 
 
+def test_exported_files_are_the_plain_lines_compressed(spark, awkward_dir, tmp_path):
+    decoding.export_json_feed(spark, awkward_dir, str(tmp_path / "packed"))
+    decoding.export_json_feed(spark, awkward_dir, str(tmp_path / "plain"), compression="none")
+    packed, text = (
+        b"".join(path.read_bytes() for path in tmp_path.glob(f"{name}/lines/part-*"))
+        for name in ("packed", "plain")
+    )
+    assert sorted(gzip.decompress(packed).splitlines()) == sorted(text.splitlines())
+    assert 4 * len(packed) < len(text)
+
+
 @runs(publishing.feed_publish_stream)
 def test_valid_objects_are_published(result, data_dir):
     expected = [
