@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundswell.operators.ordered import with_running_max
-from groundswell.session import tasks_for
+from groundswell.session import tasks_for, temporary_settings
 from groundswell.sources.slices import Slices
 from groundswell.sources.tables import load_answers, load_table, stream_folder
 from groundswell.storage import OwnFolders, SharedPath, materialize, work_folder
@@ -21,6 +21,9 @@ FILE_SLACK = 1.05
 
 # The copy is read only once, so it is not worth packing tightly.
 _QUICK_COPY = {"compression": "lz4_raw", "parquet.enable.dictionary": "false"}
+# A task keeps a file with small row groups open for each slice. Else it would sort all its rows.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20)}
 
 LOCAL_CHECKPOINT_SETTINGS = {
     # Without Hadoop's native library, the defaults start several processes per checkpoint file.
@@ -115,7 +118,9 @@ class Replay:
             # Each of the stream's tasks gets a file, even if the table could not be split.
             file_rows = math.ceil(self._slices.rows_per_slice / self._tasks * FILE_SLACK)
             writer = rows.withColumn("slice", self._slices.slice_no()).write.partitionBy("slice")
-            writer.options(maxRecordsPerFile=file_rows, **_QUICK_COPY).parquet(self._staged.address)
+            writer = writer.options(**_QUICK_COPY, **_SMALL_ROW_GROUPS)
+            with temporary_settings(self.spark, _OPEN_FILES):
+                writer.option("maxRecordsPerFile", file_rows).parquet(self._staged.address)
         else:
             rows.write.parquet((self._staged / "slice=0").address)
         return self._staged.numbers("slice")
