@@ -14,12 +14,13 @@ Everything here is a DataFrame function; no Python runs on the executors.
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.llm.documents import WORD, bind, join_verdicts, one_per_id, stored, whole_rows
+from groundswell.operators.decoding import fence
 from groundswell.operators.skew import lookup
 
 # Stretches are cut into at most `FAN_OUT` parts at a time, until they have `STRETCH_UNITS`.
@@ -31,13 +32,20 @@ _PLACE = ("doc_id", "line_no")
 
 @dataclass(frozen=True)
 class _Units:
-    """How to take a line as a sequence of characters or words, of which it needs `least`."""
+    """How to take a line as a sequence of characters or words, of which it needs `least`.
+
+    `plain` spells the units as one text. From that, `count` and `ends` give their number and the
+    first and last so many, which is much cheaper than taking the line apart.
+    """
 
     name: str
     least: int
     of: Callable[[Column], Column]
     size: Callable[[Column], Column]
     cut: Callable[[Column, Column, Column], Column]
+    plain: Callable[[Column], Column]
+    count: Callable[[Column], Column]
+    ends: Callable[[Column, Column, Column], tuple[Column, Column]]
 
     def first(self, units: Column, count: Column) -> Column:
         return F.concat_ws(" ", self.cut(units, F.lit(1), count))
@@ -46,16 +54,33 @@ class _Units:
         return F.concat_ws(" ", self.cut(units, self.size(units) - count + 1, count))
 
 
-_CHARS = _Units("chars", 0, lambda line: line, F.length, F.substr)
+def _end_chars(line: Column, size: Column, count: Column) -> tuple[Column, Column]:
+    return F.substr(line, F.lit(1), count), F.substr(line, size - count + 1, count)
+
+
+_CHARS = _Units(
+    "chars", 0, lambda line: line, F.length, F.substr, lambda line: line, F.length, _end_chars
+)
 
 
 def _words(least: int) -> _Units:
-    def words_of(line: Column) -> Column:
+    def plain(line: Column) -> Column:
         for blank in "\t\v\f\r":
             line = F.replace(line, F.lit(blank), F.lit(" "))
-        return F.array_remove(F.split(line, " "), "")
+        return F.trim(F.regexp_replace(line, "  +", " "))
+
+    def words_of(line: Column) -> Column:
+        return F.split(plain(line), " ")
+
+    def count(text: Column) -> Column:
+        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))) + 1
+
+    def ends(text: Column, _: Column, count: Column) -> tuple[Column, Column]:
+        return tuple(
+            F.call_function("substring_index", text, F.lit(" "), n) for n in (count, -count)
+        )
 
-    return _Units("words", least, words_of, F.array_size, F.slice)
+    return _Units("words", least, words_of, F.array_size, F.slice, plain, count, ends)
 
 
 def dedup_lines(
@@ -81,13 +106,16 @@ def dedup_lines(
     docs = one_per_id(docs)
     lines = docs.select(
         F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    ).where(F.col("line").rlike(WORD))
+    )
     by_words = [] if word_edit_from is None else [_words(word_edit_from)]
-    originals = stored(_first_copies(lines, [_CHARS, *by_words]))
-    found = [_word_from_earlier(_narrow_stretches(lines, originals, by), by) for by in by_words]
-    if most_edits > 0:
-        stretches = (_narrow_stretches if most_edits == 1 else _whole_lines)(lines, originals)
-        found.append(_near_earlier(stretches, most_edits))
+    kinds = [_CHARS, *by_words] if most_edits == 1 else by_words
+    originals = stored(_first_copies(lines.where(_has_word(F.col("line"))), kinds))
+    suspects = stored(_suspects(lines, originals, kinds)) if kinds else None
+    found = [_word_from_earlier(_narrow_stretches(suspects, by), by) for by in by_words]
+    if most_edits == 1:
+        found.append(_near_earlier(_narrow_stretches(suspects, _CHARS), most_edits))
+    elif most_edits > 1:
+        found.append(_near_earlier(_whole_lines(lines, originals), most_edits))
     marks = originals.select(*_PLACE, F.lit(False).alias("is_near"))
     if found:
         marks = marks.union(reduce(DataFrame.union, found).distinct().select(*_PLACE, F.lit(True)))
@@ -106,9 +134,18 @@ def _digest(*parts: Column | str) -> Column:
     return F.unhex(F.sha2(F.concat(*parts), 256))
 
 
+def _has_word(line: Column) -> Column:
+    """Nearly every line starts with a word, which shows without a search."""
+    return (line >= "!") | line.rlike(WORD)
+
+
 def _first_copies(lines: DataFrame, kinds: Sequence[_Units]) -> DataFrame:
     """The earliest place of each different line, with the keys of its halves. No text moves."""
-    copy = F.struct(*_PLACE, *(_halves(by).alias(by.name) for by in kinds))
+    for by in kinds:
+        sized = lines.withColumn("plain", by.plain(F.col("line")))
+        sized = sized.withColumn("size", by.count(F.col("plain")))
+        lines = sized.select(*lines.columns, _halves(by).alias(by.name))
+    copy = F.struct(*_PLACE, *(by.name for by in kinds))
     keyed = lines.select(_digest("line").alias("digest"), copy.alias("copy"))
     return keyed.groupBy("digest").agg(F.min("copy").alias("first")).select("first.*")
 
@@ -116,21 +153,15 @@ def _first_copies(lines: DataFrame, kinds: Sequence[_Units]) -> DataFrame:
 def _halves(by: _Units) -> Column:
     """Two lines within one edit share their first or their last half, measured on the shorter one.
 
-    So a line has halves for its own `width`, and for that of a partner one unit shorter.
+    So a line has two `keys` for its own `size`, and two for that of a partner one unit shorter.
     """
-
-    def halves(units: Column, size: Column) -> Column:
-        def half(shorter_by: int, is_first: bool) -> Column:
-            width = size - shorter_by
-            part = (by.first if is_first else by.last)(units, F.shiftright(width, 1))
-            return F.struct(
-                width.alias("width"), F.xxhash64(width, F.lit(is_first), part).alias("half")
-            )
-
-        keys = F.array(*(half(less, is_first) for less in (0, 1) for is_first in (True, False)))
-        return F.filter(keys, lambda key: key["width"] >= by.least)
-
-    return bind(by.of(F.col("line")), lambda units: bind(by.size(units), partial(halves, units)))
+    plain, size = F.col("plain"), F.col("size")
+    keys = (
+        F.xxhash64(F.lit(by.name), width, F.lit(side), half)
+        for width in (size, size - 1)
+        for side, half in enumerate(by.ends(plain, size, F.shiftright(width, 1)))
+    )
+    return F.struct(size, F.array(*keys).alias("keys"))
 
 
 def _shared(rows: DataFrame, key: str) -> DataFrame:
@@ -144,19 +175,36 @@ def _whole_lines(lines: DataFrame, originals: DataFrame) -> DataFrame:
     return firsts.select(*_PLACE, F.lit(b"").alias("context"), F.col("line").alias("stretch"))
 
 
-def _narrow_stretches(lines: DataFrame, originals: DataFrame, by: _Units = _CHARS) -> DataFrame:
+def _suspects(lines: DataFrame, originals: DataFrame, kinds: Sequence[_Units]) -> DataFrame:
+    """Each `line` that shares a half with another, all fetched in one pass over the texts.
+
+    For each kind of unit, it has the least and the most width at which it does, or nulls.
+    """
+
+    def sharing(by: _Units) -> DataFrame:
+        keys = F.posexplode(f"{by.name}.keys").alias("key_no", "half")
+        width = F.col("size") - F.shiftright("key_no", 1)
+        halves = originals.select(*_PLACE, f"{by.name}.size", keys).where(width >= by.least)
+        return _shared(halves, "half").select(*_PLACE, width.alias(by.name))
+
+    ends = {"least": F.min, "most": F.max}
+    widths = (of(by.name).alias(f"{by.name}_{end}") for by in kinds for end, of in ends.items())
+    shared = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(sharing, kinds))
+    return join_verdicts(lines, shared.groupBy(*_PLACE).agg(*widths), "inner", _PLACE)
+
+
+def _narrow_stretches(suspects: DataFrame, by: _Units) -> DataFrame:
     """Every short `stretch` of a line outside which it equals another line.
 
     `context` is a SHA-256 digest of all that lies outside, so lines with the same context are as
     many edits apart as their stretches.
     """
-    halves = originals.select(*_PLACE, F.inline(by.name))
-    suspects = _shared(halves, "half").select(*_PLACE, "width").distinct()
+    least, most = (F.col(f"{by.name}_{end}") for end in ("least", "most"))
     context = _digest(F.col("width").cast("string")).alias("context")
-    whole = join_verdicts(lines, suspects, "inner", _PLACE)
-    stretch = by.of(F.col("line")).alias("stretch")
-    stretches = stored(whole.select(*_PLACE, context, "width", stretch))
-    widest = stretches.agg(F.max("width")).first()[0] or 0
+    whole = suspects.withColumn("width", F.explode(F.sequence(least, most)))
+    stretches = whole.select(*_PLACE, context, "width", by.of(F.col("line")).alias("stretch"))
+    stretches = fence(stretches, "stretch")
+    widest = suspects.agg(F.max(most)).first()[0] or 0
     while widest > STRETCH_UNITS:
         stretches = _shared(stored(_split(stretches, by)), "context")
         widest = math.ceil(widest / FAN_OUT)

@@ -1,6 +1,7 @@
+import pyarrow as pa
 import pytest
 
-from groundswell.llm.documents import one_per_id
+from groundswell.llm.documents import one_per_id, stored
 
 
 @pytest.fixture
@@ -18,3 +19,13 @@ def test_a_repeated_id_moves_no_other_text(repeating, capsys):
 
 def test_too_many_repeated_ids_to_broadcast_give_the_same_rows(repeating, tight_limits):
     assert set(one_per_id(repeating).collect()) == {("b", 1, "z"), (None, 2, "x")}
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": [len(batch)], "size": [batch.nbytes]})
+
+    texts = spark.range(2000, numPartitions=1).selectExpr("rpad(id, 10000, 'x') AS text")
+    rows, sizes = zip(*stored(texts.mapInArrow(measure, "rows long, size long")).collect())
+    assert sum(rows) == 2000 and max(sizes) < 4 << 20

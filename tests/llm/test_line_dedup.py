@@ -1,6 +1,7 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_repeated_lines
 from groundswell.llm.line_dedup import dedup_lines
@@ -76,3 +77,22 @@ def test_word_and_character_edits_together_equal_a_comparison_of_all_pairs(spark
         goes = any(is_near(line, other) for other in lines[:number])
         assert result[number]["n_removed"] == goes
         assert result[number]["n_near"] == (goes and line not in lines[:number])
+
+
+def test_suspects_by_word_and_by_character_are_fetched_in_one_pass(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def counted(text):
+        reads.add(1)
+        return text
+
+    def passes(**options):
+        before = reads.value
+        dedup_lines(docs, **options)
+        return reads.value - before
+
+    texts = {1: "a b c d e\nlong", 2: " a  b\tc d other\r\nlung"}
+    docs = documents(spark, texts).withColumn("text", counted("text"))
+    assert passes(word_edit_from=5) == passes()
+    assert by_id(dedup_lines(docs, word_edit_from=5))[2]["n_near"] == 2
