dedupe_rsvps_stream: read remembered sendings once per trigger

Symptom: Every trigger after the first read the remembered sendings three times and its cached slots four times.
Evidence: On 1,000,000 rows in two triggers, 5,215,080 rows were read in 25 stages; the upsert merged the stored sendings into rows that already held them, and so expired them a second time.
Fix: The next sendings come from the trigger's occupied slots alone, so the stored ones are not scanned or merged again. The checkpoint's layout and the rows kept are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 894 -> 909 s, shuffle 5.19 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 40.29 -> 31.89 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 5058 -> 4389 s, shuffle 43.40 -> 35.65 GB, spill 0.00 -> 0.00 GB, read 272.12 -> 199.12 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 979 -> 848 s, shuffle 5.19 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 40.30 -> 31.89 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -59,8 +59,13 @@ def drop_resends(
     lacking one of the first two matches only its own copies. Between triggers only the answers'
     last sendings are remembered, for as long as another could still follow.
     """
+
+    def without_stored(sendings: DataFrame) -> DataFrame:
+        """An upsert already holds the stored sendings that still count, so skip their files."""
+        return sendings.where(F.col("increment_no") > memory.last_increment())
+
     forget = partial(_recent_sendings, horizon_ms=window_ms + job.lateness_ms)
-    memory = KeyedTable(job.spark, f"{job.checkpoint}/sendings", forget, most_parts=1)
+    memory = KeyedTable(job.spark, f"{job.checkpoint}/sendings", without_stored, most_parts=1)
     lone_message = F.when(~has("rsvp_id", "mtime"), F.col("message_id")).alias("lone_message")
 
     def append_firsts(rows: DataFrame, trigger_no: int) -> None:
@@ -94,8 +99,8 @@ def _slots(sendings: DataFrame, window_us: int) -> DataFrame:
     """Per answer and slot of one window, its last sending, its `first` row and if that `is_new`.
 
     A slot's other rows repeat the first, so even a flood of resends shrinks before the shuffle. The
-    time of each sending is also filed in the next slot, to judge the first row there. Remembered
-    sendings have only a time.
+    time of each sending is also filed in the next slot, to judge the first row there; a slot with
+    nothing else is left out. Remembered sendings have only a time.
     """
     slot_no = floor_div(F.col("sent_us"), window_us)
     own = F.struct(slot_no.alias("slot_no"), "row")
@@ -111,6 +116,7 @@ def _slots(sendings: DataFrame, window_us: int) -> DataFrame:
             F.min_by("row", arrival).alias("first"),
             (F.bool_or(has("row")) & ~is_repeat).alias("is_new"),
         )
+        .where(F.col("slot_no").eqNullSafe(slot_no))
     )
 
 
