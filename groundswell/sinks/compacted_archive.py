archive_compaction: stop sorting a whole split of records in a task

Symptom: Appending and compacting spill to disk once a scan's split holds more whole records than a task has room for.
Evidence: Whole records, about 1 KB each in memory, were sorted three times. On 1,000,000 rows a task held 138 MB to append and 155 MB before the shuffle, both growing with the split, and 554 MB to order an output file.
Fix: Appends keep a file open for each hour instead of sorting, with 8 MB row groups and zstd in place of dictionaries. Compaction reads them in splits of at most 16 MB, and its partitions grow with the bytes gained. Compacted files keep their cuts and format.
Effect: at 1 GB of input CPU 1413 -> 1167 s, shuffle 2.32 -> 2.43 GB, spill 1.40 -> 0.85 GB, read 4.64 -> 4.52 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 1242 -> 1074 MB; at 6 GB of input CPU 6664 -> 5732 s, shuffle 15.76 -> 16.01 GB, spill 15.20 -> 6.89 GB, read 37.67 -> 36.27 GB, longest task 34 -> 35 s, peak JVM execution memory of a task 1913 -> 1946 MB; with hot keys, at 1 GB of input CPU 1178 -> 1228 s, shuffle 2.32 -> 2.43 GB, spill 1.40 -> 0.85 GB, read 4.64 -> 4.52 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 1242 -> 1074 MB.

@@ -9,6 +9,7 @@ from groundswell.operators.answers import filing_time
 from groundswell.operators.ordered import with_row_number
 from groundswell.operators.skew import lookup
 from groundswell.schema import INT, LONG, RSVPS, struct
+from groundswell.session import temporary_settings
 from groundswell.sinks.tables import write_once
 from groundswell.sources.slices import in_slices
 from groundswell.storage import (
@@ -20,6 +21,18 @@ from groundswell.storage import (
 )
 
 FILE_ROWS = 1_000_000
+# Stored bytes whose records one task sorts. In memory they take over ten times the room.
+SORT_TASK_BYTES = 16 << 20
+
+_APPEND_SETTINGS = {
+    # A task keeps a file open for each hour. Else it would sort all its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # An open file holds its row group in memory, and a scan cannot split one.
+    "parquet.block.size": str(SORT_TASK_BYTES // 2),
+    # It would also hold a dictionary for each column; zstd packs about as tightly without them.
+    "parquet.enable.dictionary": "false",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 _FOLDER = ["day", "hour"]
 _FILE = [*_FOLDER, "file_no"]
@@ -49,7 +62,8 @@ class CompactedArchive:
     def append(self, rsvps: DataFrame) -> None:
         part_no = self._last_part(self._appended, self._compacted) + 1
         part = self._own.claim(self._appended / f"part={part_no}")
-        write_once(rsvps.withColumns(filing_time(F.col("mtime"))), part, _FOLDER)
+        with temporary_settings(rsvps.sparkSession, _APPEND_SETTINGS):
+            write_once(rsvps.withColumns(filing_time(F.col("mtime"))), part, _FOLDER)
 
     def compact(self) -> None:
         """Rewrite the folders that have gained rows, with each message once and in event order.
@@ -63,7 +77,8 @@ class CompactedArchive:
         old = lookup(self.read(), gained, ["folder"], "message_id", "left_semi").drop("file_no")
         with scratch_tables(), (self._compacted / f"part={part_no}").drafted() as draft:
             new = _once_in_order(_file_numbers(old).drop("folder"))
-            new.write.partitionBy(*_FILE).parquet(draft.address)
+            with temporary_settings(draft.spark, _small_sorts(draft.spark, self._bytes_gained())):
+                new.write.partitionBy(*_FILE).parquet(draft.address)
             _assert_same_messages(old, self._rows(draft))
         for number in self._appended.numbers("part"):
             self._own.release(self._appended / f"part={number}")
@@ -79,6 +94,10 @@ class CompactedArchive:
     def _appended_since(self) -> DataFrame:
         return self._rows(self._appended).where(F.col("part") > self._last_part(self._compacted))
 
+    def _bytes_gained(self) -> int:
+        done, numbers = self._last_part(self._compacted), self._appended.numbers("part")
+        return sum((self._appended / f"part={n}").size() for n in numbers if n > done)
+
     @staticmethod
     def _last_part(*roots: SharedPath) -> int:
         return max((number for root in roots for number in root.numbers("part")), default=-1)
@@ -129,6 +148,17 @@ def _once_in_order(rows: DataFrame) -> DataFrame:
     return firsts.sortWithinPartitions(*order).select(*rows.columns)
 
 
+def _small_sorts(spark: SparkSession, stored_bytes: int) -> dict[str, str]:
+    """Settings that cut a scan and its shuffle into parts of `SORT_TASK_BYTES`, unless finer."""
+    usual = spark._jsparkSession.sessionState().conf()
+    split_bytes = min(usual.filesMaxPartitionBytes(), SORT_TASK_BYTES)
+    partitions = max(usual.numShufflePartitions(), stored_bytes // SORT_TASK_BYTES)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+
+
 def _assert_same_messages(old: DataFrame, new: DataFrame) -> None:
     """Every different old row must be among the new ones exactly once, and no other."""
     digest = F.xxhash64(F.to_json(F.struct(*RSVPS.names)), "arrived_at", "folder").alias("digest")
